@@ -1 +1,7 @@
-"""Column-level building blocks: strict JSON, loose spellings, UTC times and nested values."""
+"""Expression builders: strict JSON, loose spellings, UTC times and nested values.
+
+Everything here takes and returns Spark SQL expression text, for ``selectExpr``, ``where`` or
+``F.expr``. Typing one table takes hundreds of expression nodes, and a string reaches the JVM in one
+call where a ``Column`` tree needs several per node. No expression depends on the session's time
+zone or ANSI mode.
+"""

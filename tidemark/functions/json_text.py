@@ -9,71 +9,97 @@ would not print back as written are carried through the variant as marked string
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tidemark.functions.sql import let, literal
 
 # A Unicode noncharacter: reserved for a program's own use, so it does not occur in exchanged text.
 NUMBER_MARK = "\ufdd0"
 
-# Removing every match from a value's text, or from JSON text, restores the numbers as written.
-MARKS = f'"?{NUMBER_MARK}"?'
-
 _LOSSY_NUMBER = r"-0|-?\d++(?:\.\d*0|(?:\.\d++)?[eE][+-]?\d++)|-?[\d.]{38,}+"
 _HAS_LOSSY_NUMBER = rf"[:,\[]\s*+(?=[-\d])(?:{_LOSSY_NUMBER})\s*+[,}}\]]"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _WELL_FORMED = r"(?=-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?[\s,}\]])"
 _TO_MARK = rf"{_WELL_FORMED}(?:{_LOSSY_NUMBER})(?=[\s,}}\]])"
-_NEXT_LOSSY_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_TO_MARK})[-+.\deE]++)*+)({_TO_MARK})'
-
-Reader = Callable[[str, str], Column]
+_UP_TO_LOSSY_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_TO_MARK})[-+.\deE]++)*+)({_TO_MARK})'
 
 
-def parse_json(text: Column, pick: Callable[[Reader], Column] | None = None) -> Column:
-    """Parse ``text`` once; null unless it is exactly one JSON value with no key given twice.
+@dataclass(frozen=True)
+class Json:
+    """A place inside a variant. Stepping into it copies nothing until a value is asked for."""
 
-    By default the result is the whole value as a variant. ``pick`` avoids that copy: it is called
-    with a function ``read(path, type)``, such as ``read(".data", "array<variant>")``, and builds the
-    result from the parts it needs.
-    """
-    boxed = F.concat(F.lit("["), text, F.lit(f',"{NUMBER_MARK}"]'))
-    marked = F.regexp_replace(boxed, _NEXT_LOSSY_NUMBER, f'$1"{NUMBER_MARK}$2{NUMBER_MARK}"')
-    parsed = F.try_parse_json(F.when(boxed.rlike(_HAS_LOSSY_NUMBER), marked).otherwise(boxed))
+    root: str
+    path: str = "$"
 
-    def unbox(box: Column) -> Column:
-        def read(path: str, data_type: str) -> Column:
-            return F.try_variant_get(box, f"$[0]{path}", data_type)
+    def __getitem__(self, key: str) -> Json:
+        if '"' in key and "'" in key:
+            raise ValueError(f"a JSON key with both kinds of quote cannot be addressed: {key}")
+        step = f"['{key}']" if '"' in key else f'["{key}"]'
+        return Json(self.root, self.path + step)
 
-        complete = F.try_variant_get(box, "$[1]", "string") == NUMBER_MARK
-        return F.when(complete, pick(read) if pick else read("", "variant"))
+    def cast(self, data_type: str) -> str:
+        """The value as ``data_type``; null if it is absent or has another shape."""
+        return f"try_variant_get({self.root}, {literal(self.path)}, {literal(data_type)})"
 
-    return F.transform(F.array(parsed), unbox)[0]
+    @property
+    def variant(self) -> str:
+        return self.root if self.path == "$" else self.cast("variant")
 
+    @property
+    def text(self) -> str:
+        """A string as it is and anything else as JSON; null if absent or JSON null."""
+        return self.cast("string")
 
-def json_text(value: Column) -> Column:
-    """A value from `parse_json` as compact JSON with sorted keys and numbers as written."""
-    unopened = F.replace(F.to_json(value), F.lit(f'"{NUMBER_MARK}'))
-    return F.replace(unopened, F.lit(f'{NUMBER_MARK}"'))
+    @property
+    def items(self) -> str:
+        """The elements of an array; null for anything else."""
+        return self.cast("array<variant>")
 
+    @property
+    def fields(self) -> str:
+        """The fields of an object as a map; null for anything else."""
+        return self.cast("map<string,variant>")
 
-def json_fields(value: Column, path: str = "$") -> Column:
-    """The fields of the object at ``path`` as ``map<string,variant>``; null for anything else."""
-    return F.try_variant_get(value, path, "map<string,variant>")
+    @property
+    def keys(self) -> str:
+        """The keys of an object, without copying its values; null for anything else."""
+        return f"map_keys({self.cast('map<string,struct<>>')})"
 
+    @property
+    def is_object(self) -> str:
+        return f"({self.cast('struct<>')} IS NOT NULL)"
 
-def json_keys(value: Column, path: str = "$") -> Column:
-    """The keys of the object at ``path``, without copying its values; null for anything else."""
-    return F.map_keys(F.try_variant_get(value, path, "map<string,struct<>>"))
 
+def parse_json(text: str, pick: Callable[[Json], str] = lambda document: document.variant) -> str:
+    """Parse ``text`` once; null unless it is exactly one JSON value with no key given twice.
 
-def json_kind(value: Column) -> Column:
-    """The JSON type of a value: null, bool, number, text, array or object."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind.isNull() | (kind == "VOID"), "null")
-        .when(kind == "BOOLEAN", "bool")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when((kind == "STRING") & ~value.cast("string").startswith(NUMBER_MARK), "text")
-        .otherwise("number")
-    )
+    The result is the whole value as a variant, or whatever ``pick`` builds from parts of it.
+    """
+    boxed = f"""concat('[', {text}, ',"{NUMBER_MARK}"]')"""
+    marked = f"""regexp_replace({boxed}, r'{_UP_TO_LOSSY_NUMBER}', '$1"{NUMBER_MARK}$2{NUMBER_MARK}"')"""
+    parsed = f"try_parse_json(IF({boxed} RLIKE r'{_HAS_LOSSY_NUMBER}', {marked}, {boxed}))"
+    reached_end = f"{Json('_box', '$[1]').text} = '{NUMBER_MARK}'"
+    return let("_box", parsed, f"IF({reached_end}, {pick(Json('_box', '$[0]'))}, NULL)")
+
+
+def unmarked(text: str) -> str:
+    """A value's text, or JSON text, with its numbers restored as they were written."""
+    return f"""regexp_replace({text}, '"?{NUMBER_MARK}"?', '')"""
+
+
+def json_text(variant: str) -> str:
+    """A parsed value as compact JSON with sorted keys."""
+    return f"""replace(replace(to_json({variant}), '"{NUMBER_MARK}'), '{NUMBER_MARK}"')"""
+
+
+def json_kind(variant: str) -> str:
+    """The JSON type of a parsed value: null, bool, number, text, array or object."""
+    is_marked = f"startswith(CAST({variant} AS STRING), '{NUMBER_MARK}')"
+    kind = f"""CASE _type
+        WHEN 'STRING' THEN IF({is_marked}, 'number', 'text')
+        WHEN 'VOID' THEN 'null'
+        WHEN 'BOOLEAN' THEN 'bool'
+        WHEN 'OBJECT' THEN 'object'
+        WHEN 'ARRAY' THEN 'array'
+        ELSE 'number' END"""
+    return let("_type", f"substring_index(schema_of_variant({variant}), '<', 1)", kind)

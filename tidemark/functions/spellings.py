@@ -1,9 +1,6 @@
 """How loosely spelled JSON values are read as each scalar type.
 
-Every rule maps a `Loose` value to a Spark SQL expression that is null when the value is null or
-unreadable. Rules are SQL text rather than ``Column`` trees because a wide schema needs hundreds of
-them, and one parsed string is far cheaper to build than thousands of calls into the JVM. None of
-them depends on the session's time zone or ANSI mode.
+Every rule maps a `Loose` value to an expression that is null when the value is null or unreadable.
 """
 
 from __future__ import annotations
@@ -12,26 +9,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-from tidemark.functions.json_text import MARKS, NUMBER_MARK
+from tidemark.functions.json_text import NUMBER_MARK, unmarked
+from tidemark.functions.sql import matches
+from tidemark.functions.times import YEAR, instant
 
 # Texts that mean false, in any case. The empty text is false as well.
 FALSE_WORDS = ("false", "f", "no", "n", "0")
 
-# Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
-EPOCH_RANGE = (-62135596800, 253402300799)
+# Epoch seconds at the start of the years 1 and 10000.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_800)
 
-_DIGITS = r"[+-]?(?:\d+\.?\d*|\.\d+)"
-_NUMBER = rf"[ {NUMBER_MARK}]*{_DIGITS}(?:[eE][+-]?\d+)?[ {NUMBER_MARK}]*"
-_YEAR = r"(?!0000)\d{4}"
-_DAY = rf"{_YEAR}-\d\d-\d\d"
-_CLOCK = r"\d\d:\d\d:\d\d"
-_LOCAL_TIME = rf"{_DAY}[T ]{_CLOCK}(?:\.\d+)?"
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_PADDING = f"[ {NUMBER_MARK}]*"
+_DIGITS = rf"{_PADDING}[+-]?\d+(?:\.\d*)?{_PADDING}"
+_NUMBER = rf"{_PADDING}[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?{_PADDING}"
+_MARKED_ZERO = rf"{NUMBER_MARK}-?0(?:\.0+)?(?:e.*)?{NUMBER_MARK}"
+_YEAR_FIRST = rf"{YEAR}([-/])\d\d?\1\d\d?"
+_MONTH_FIRST = rf"(\d\d?)/(\d\d?)/({YEAR})"
+_DAY_FIRST = rf"(\d\d?)-(\d\d?)-({YEAR})"
+_BASE64 = "[A-Za-z0-9+/]*+={0,2}"
+_HEX = "[0-9A-Fa-f]*+"
+_INTEGER_LIST = r"\[[\d,]*+\]"
 
 
 @dataclass(frozen=True)
 class Loose:
-    """One JSON value, as two SQL expressions.
+    """One JSON value, as two expressions.
 
     ``text`` is the value cast to a string and is cheap to repeat. ``variant`` is the value itself;
     rules look at it only where the text is ambiguous, as between ``true`` and ``"true"``.
@@ -40,103 +42,89 @@ class Loose:
     text: str
     variant: str
 
-    def is_a(self, kind: str) -> str:
-        return f"schema_of_variant({self.variant}) = '{kind}'"
+    def is_a(self, variant_type: str) -> str:
+        return f"schema_of_variant({self.variant}) = '{variant_type}'"
+
+    @property
+    def is_marked_number(self) -> str:
+        return f"startswith({self.text}, '{NUMBER_MARK}')"
 
     @property
     def is_text(self) -> str:
-        return f"({self.is_a('STRING')} AND NOT startswith({self.text}, '{NUMBER_MARK}'))"
+        return f"{self.is_a('STRING')} AND NOT {self.is_marked_number}"
 
     @property
-    def number(self) -> str:
+    def digits(self) -> str:
         return f"replace({self.text}, '{NUMBER_MARK}')"
 
 
-def _matches(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'^(?:{pattern})\z'"
-
-
-def _string(value: Loose, _: T.DataType) -> str:
+def _string(value: Loose, _: str) -> str:
+    """Text as it is, numbers as written, booleans as True and False, the rest as compact JSON."""
     text = value.text
     return f"""CASE
-        WHEN {text} IN ('true', 'false') AND {value.is_a("BOOLEAN")}
-            THEN IF({text} = 'true', 'True', 'False')
-        WHEN contains({text}, '{NUMBER_MARK}') THEN regexp_replace({text}, '{MARKS}', '')
+        WHEN {text} IN ('true', 'false') AND {value.is_a("BOOLEAN")} THEN IF({text} = 'true', 'True', 'False')
+        WHEN contains({text}, '{NUMBER_MARK}') THEN {unmarked(text)}
         ELSE {text} END"""
 
 
-def _integer(value: Loose, data_type: T.DataType) -> str:
+def _integer(value: Loose, target: str) -> str:
     """Cut toward zero. Only a JSON number may have an exponent; digits never pass through a double."""
-    text, name = value.text, data_type.simpleString()
-    whole_part = f"substring_index({value.number}, '.', 1)"
     return f"""CASE
-        WHEN {_matches(text, rf"[ {NUMBER_MARK}]*[+-]?\d+(?:\.\d*)?[ {NUMBER_MARK}]*")}
-            THEN try_cast({whole_part} AS {name})
-        WHEN startswith({text}, '{NUMBER_MARK}')
-            THEN try_cast(try_cast({value.number} AS DECIMAL(38, 18)) AS {name})
-        WHEN {value.is_a("BOOLEAN")} THEN CAST({text} = 'true' AS {name}) END"""
+        WHEN {matches(value.text, _DIGITS)} THEN try_cast(substring_index({value.digits}, '.', 1) AS {target})
+        WHEN {value.is_marked_number} THEN try_cast(try_cast({value.digits} AS DECIMAL(38, 18)) AS {target})
+        WHEN {value.text} IS NOT NULL AND {value.is_a("BOOLEAN")} THEN CAST({value.text} = 'true' AS {target})
+        END"""
 
 
-def _floating(value: Loose, data_type: T.DataType) -> str:
-    name = data_type.simpleString()
-    number = f"try_cast({value.number} AS {name})"
+def _floating(value: Loose, target: str) -> str:
+    number = f"try_cast({value.digits} AS {target})"
     return f"""CASE
-        WHEN {_matches(value.text, _NUMBER)} AND abs({number}) < {name}('inf') THEN {number}
-        WHEN {value.is_a("BOOLEAN")} THEN CAST({value.text} = 'true' AS {name}) END"""
+        WHEN {matches(value.text, _NUMBER)} AND abs({number}) < {target}('inf') THEN {number}
+        WHEN {value.is_a("BOOLEAN")} THEN CAST({value.text} = 'true' AS {target}) END"""
 
 
-def _decimal(value: Loose, data_type: T.DataType) -> str:
-    number = f"try_cast({value.number} AS {data_type.simpleString()})"
-    return f"IF({_matches(value.text, _NUMBER)}, {number}, NULL)"
+def _decimal(value: Loose, target: str) -> str:
+    return f"IF({matches(value.text, _NUMBER)}, try_cast({value.digits} AS {target}), NULL)"
 
 
-def _boolean(value: Loose, _: T.DataType) -> str:
-    zero = rf"{NUMBER_MARK}-?0(?:\.0+)?(?:e.*)?{NUMBER_MARK}"
-    is_false = _matches(value.text, f"(?i)|{'|'.join(FALSE_WORDS)}|{zero}")
+def _boolean(value: Loose, _: str) -> str:
+    """False for the false words, zero and anything empty; true for everything else."""
+    is_false = matches(value.text, f"(?i)|{'|'.join(FALSE_WORDS)}|{_MARKED_ZERO}")
     is_empty = f"{value.text} IN ('[]', '{{}}') AND NOT {value.is_a('STRING')}"
-    return f"NOT ({is_false} OR ({is_empty}))"
+    return f"(NOT ({is_false} OR {is_empty}))"
 
 
-def instant_sql(text: str) -> str:
-    """The instant that a text spells, taken as UTC when it names no zone; null if it spells none."""
-    return f"""try_cast(CASE
-        WHEN {_matches(text, _LOCAL_TIME + _ZONE)} THEN {text}
-        WHEN {_matches(text, rf"{_LOCAL_TIME}|{_YEAR}/\d\d/\d\d {_CLOCK}")}
-            THEN concat(replace({text}, '/', '-'), 'Z')
-        WHEN {_matches(text, _DAY)} THEN concat({text}, 'T00:00:00Z') END AS TIMESTAMP_LTZ)"""
-
-
-def _timestamp(value: Loose, _: T.DataType) -> str:
-    seconds = f"try_cast({value.number} AS DECIMAL(18, 6))"
-    first, last = EPOCH_RANGE
+def _timestamp(value: Loose, _: str) -> str:
+    """A JSON number is epoch seconds; digits in quotes are not."""
+    seconds = f"try_cast({value.digits} AS DECIMAL(18, 6))"
+    first, beyond = EPOCH_RANGE
     return f"""CASE
-        WHEN {value.is_text} THEN {instant_sql(value.text)}
-        WHEN {seconds} >= {first} AND {seconds} < {last + 1} THEN timestamp_seconds({seconds}) END"""
+        WHEN {value.is_text} THEN {instant(value.text)}
+        WHEN {seconds} >= {first} AND {seconds} < {beyond} THEN timestamp_seconds({seconds}) END"""
 
 
-def _date(value: Loose, _: T.DataType) -> str:
+def _date(value: Loose, _: str) -> str:
+    """Y-m-d, Y/m/d, m/d/Y, d-m-Y, or the date of a datetime as written, whatever its offset."""
     text = value.text
-    month_first = rf"(\d\d?)/(\d\d?)/({_YEAR})"
-    day_first = rf"(\d\d?)-(\d\d?)-({_YEAR})"
     return f"""try_cast(CASE
-        WHEN {_matches(text, rf"{_YEAR}([-/])\d\d?\1\d\d?")} THEN replace({text}, '/', '-')
-        WHEN {_matches(text, month_first)} THEN regexp_replace({text}, r'{month_first}', '$3-$1-$2')
-        WHEN {_matches(text, day_first)} THEN regexp_replace({text}, r'{day_first}', '$3-$2-$1')
-        WHEN {instant_sql(text)} IS NOT NULL THEN left({text}, 10) END AS DATE)"""
+        WHEN {matches(text, _YEAR_FIRST)} THEN replace({text}, '/', '-')
+        WHEN {matches(text, _MONTH_FIRST)} THEN regexp_replace({text}, r'{_MONTH_FIRST}', '$3-$1-$2')
+        WHEN {matches(text, _DAY_FIRST)} THEN regexp_replace({text}, r'{_DAY_FIRST}', '$3-$2-$1')
+        WHEN {instant(text)} IS NOT NULL THEN left({text}, 10) END AS DATE)"""
 
 
-def _binary(value: Loose, data_type: T.DataType) -> str:
+def _binary(value: Loose, target: str) -> str:
+    """Text as base64, else hex, else UTF-8; a list of integers as bytes; the rest by its text."""
     text = value.text
     numbers = f"try_cast({value.variant} AS ARRAY<INT>)"
     return f"""CASE
         WHEN {value.is_text} THEN CASE
-            WHEN length({text}) % 4 = 0 AND {_matches(text, "[A-Za-z0-9+/]*+={0,2}")}
-                THEN unbase64({text})
-            WHEN length({text}) % 2 = 0 AND {_matches(text, "[0-9A-Fa-f]*+")} THEN unhex({text})
+            WHEN length({text}) % 4 = 0 AND {matches(text, _BASE64)} THEN unbase64({text})
+            WHEN length({text}) % 2 = 0 AND {matches(text, _HEX)} THEN unhex({text})
             ELSE CAST({text} AS BINARY) END
-        WHEN NOT startswith({text}, '[') THEN CAST({_string(value, data_type)} AS BINARY)
-        WHEN {_matches(text, r"\[[\d,]*+\]")} AND forall({numbers}, byte -> byte <= 255)
-            THEN unhex(array_join(transform({numbers}, byte -> lpad(hex(byte), 2, '0')), '')) END"""
+        WHEN NOT startswith({text}, '[') THEN CAST({_string(value, target)} AS BINARY)
+        WHEN {matches(text, _INTEGER_LIST)} AND forall({numbers}, _byte -> _byte <= 255)
+            THEN unhex(array_join(transform({numbers}, _byte -> lpad(hex(_byte), 2, '0')), '')) END"""
 
 
 _RULES = {
@@ -156,13 +144,8 @@ _RULES = {
 
 
 def read_scalar(value: Loose, data_type: T.DataType) -> str:
-    """SQL that reads ``value`` as ``data_type``."""
+    """Read ``value`` as a scalar type."""
     rule = _RULES.get(type(data_type))
     if rule is None:
         raise TypeError(f"no rule reads JSON as {data_type.simpleString()}")
-    return rule(value, data_type)
-
-
-def reads_anything(data_type: T.DataType) -> bool:
-    """Whether every JSON value has a reading as ``data_type``."""
-    return isinstance(data_type, (T.StringType, T.BooleanType, T.VariantType))
+    return rule(value, data_type.simpleString())

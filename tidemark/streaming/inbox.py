@@ -1,0 +1,63 @@
+"""Sort one mixed stream of landed pages into a queue per table and feed.
+
+Pages of all tables land together. Were each table to stream them itself, a sync of sixteen tables
+would scan the landing sixteen times. The inbox scans it once, without parsing anything, and each
+destination then reads only its own queues, at its own pace.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from tidemark.functions.sql import any_of, first_match, literal
+from tidemark.sinks.folder import TableFolder
+from tidemark.sources.landing import LANDED_SCHEMAS, Landing
+from tidemark.sources.pages import PAGES
+from tidemark.streaming.feed import start_batches
+
+
+class PageInbox:
+    """Queues of raw pages. A position in a queue is the number of its batches that have been read."""
+
+    def __init__(self, landing: Landing, path: str):
+        self._landing = landing
+        self._folder = TableFolder(landing.spark, path)
+
+    def collect(self, feeds: Mapping[str, str]) -> None:
+        """Bring the queues of ``feeds``, names with disjoint conditions on pages, up to date.
+
+        Feeds that are first asked for together share one stream for good. A feed that is added later
+        starts a stream of its own, which reads the landing from the beginning.
+        """
+        with self._folder.commit():
+            readers = self._folder.notes.setdefault("readers", [])
+            known = {name for reader in readers for name in reader["feeds"]}
+            if added := {name: condition for name, condition in feeds.items() if name not in known}:
+                readers.append({"feeds": added, "batch": -1})
+        for number, reader in enumerate(readers):
+            if reader["feeds"].keys() & feeds.keys():
+                self._run_reader(number, reader["feeds"])
+
+    def positions(self, feeds: Mapping[str, str]) -> dict[str, int]:
+        """The end of each feed's queue."""
+        return {name: len(self._folder.paths(name)) for name in feeds}
+
+    def read(self, feeds: Mapping[str, str], after: Mapping[str, int] | None = None) -> DataFrame:
+        """The pages of these feeds that follow the given positions."""
+        paths = [path for name in feeds for path in self._folder.paths(name)[(after or {}).get(name, 0) :]]
+        return self._landing.spark.read.schema(LANDED_SCHEMAS[PAGES]).parquet(*paths)
+
+    def _run_reader(self, number: int, feeds: Mapping[str, str]) -> None:
+        queue = first_match({condition: literal(name) for name, condition in feeds.items()})
+
+        def sort(pages: DataFrame, batch: int) -> None:
+            with self._folder.commit():
+                reader = self._folder.notes["readers"][number]
+                if batch > reader["batch"]:
+                    self._folder.distribute(pages, queue)
+                    reader["batch"] = batch
+
+        pages = self._landing.stream(PAGES).where(any_of(feeds.values()))
+        start_batches(pages, f"{self._folder.path}/checkpoints/{number}", sort).awaitTermination()

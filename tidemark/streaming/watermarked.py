@@ -1,0 +1,29 @@
+"""Stateful operators whose state is bounded by an event-time watermark.
+
+They suit feeds whose lateness has a known limit, such as the overlap of a lookback: nothing is read
+back from the destination. Rows later than the limit are dropped by Spark. Where no row may be lost,
+use `tidemark.sinks.appends.DistinctTable` and `tidemark.sinks.statistics.PeriodStatisticsTable`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.operators.series import PERIOD_START, measured, summary_columns, whole_minutes
+from tidemark.sinks.statistics import SampleColumns
+
+
+def dedupe_overlap(stream: DataFrame, keys: Sequence[str], time: str, lookback_seconds: int) -> DataFrame:
+    """Pass each key on once, remembering it for ``lookback_seconds`` of event time."""
+    return stream.withWatermark(time, f"{lookback_seconds} seconds").dropDuplicatesWithinWatermark(list(keys))
+
+
+def closed_period_summaries(samples: DataFrame, columns: SampleColumns, period_seconds: int, delay_seconds: int) -> DataFrame:
+    """Emit each period's statistics once, when the newest sample is ``delay_seconds`` past its end."""
+    distinct = dedupe_overlap(measured(samples, columns.time, columns.value), [columns.sample_id], columns.time, delay_seconds)
+    period = F.window(columns.time, f"{whole_minutes(period_seconds)} seconds")
+    summaries = distinct.groupBy(*columns.series, period).agg(*summary_columns(columns.value))
+    return summaries.withColumn("window", F.col("window.start")).withColumnRenamed("window", PERIOD_START)
