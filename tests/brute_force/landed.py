@@ -60,6 +60,11 @@ class Record:
         return [as_string(item.get("id", "") if isinstance(item, dict) else item) for item in listed]
 
 
+def missing_context(page: dict) -> list[str]:
+    needs_context = page["service"] == "code" and page["source_table"] in _PER_REPOSITORY
+    return [name for name in REPOSITORY if needs_context and page[name] is None]
+
+
 def last_seen(profile: Record):
     text = profile["$properties.$last_seen"] or ""
     return instant(text) if re.fullmatch(r"\d{4}-\d\d-\d\d( [\d:]{8}|T[\d:]{8}(\.\d{1,6})?Z?)", text) else None
@@ -159,9 +164,7 @@ class Landed:
             return [(row, 0, parse(row["payload"])) for row in self.rows("custom_records")]
         found = []
         for page in self.rows("api_pages"):
-            lacks_context = page["service"] == "code" and page["source_table"] in _PER_REPOSITORY
-            lacks_context &= any(page[name] is None for name in REPOSITORY)
-            if f"{page['service']}.{page['source_table']}" == table and not lacks_context:
+            if f"{page['service']}.{page['source_table']}" == table and not missing_context(page):
                 records = self.delivered(page) or []
                 records = list(_comments(records)) if table == "helpdesk.ticket_comments" else records
                 found += [(page, position, raw) for position, raw in enumerate(records, 1)]

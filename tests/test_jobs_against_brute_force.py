@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 
 from tests.brute_force.changes import Change, components, guard, history, latest, snapshot_history
-from tests.brute_force.landed import DELETABLE, KINDS, Landed, last_seen
+from tests.brute_force.landed import DELETABLE, KINDS, Landed, last_seen, missing_context
 from tests.brute_force.values import EPOCH, Number, as_string, compact, faults, instant, parse
 from tests.support import assert_same_rows
 from tidemark.jobs import across_services, audits, billing, code, collaborators, crm, cursors, custom, helpdesk, pages, usage
@@ -202,6 +202,11 @@ def archived_deletes(landed):
             yield *record.pick("page_id position source_table id"), when, max(time for _, time in recent)
 
 
+@expects(crm.stream_delete_feed)
+def contact_deletes(landed):
+    return [(c.key, c.sequence, *c.row.pick("page_id position")) for c in landed.changes("crm.contacts") if c.is_delete]
+
+
 @expects(crm.crm_association_groups)
 def association_groups(landed):
     objects = [r.pick("source_table id") for name in landed.tables("crm") for r in landed.current(f"crm.{name}")]
@@ -367,6 +372,20 @@ def drift(landed):
     return [(*key, len(numbers), min(numbers), max(numbers)) for key, numbers in syncs.items()]
 
 
+@expects(pages.page_fault_report)
+def page_faults(landed):
+    syncs = defaultdict(list)
+    for page in landed.rows("api_pages"):
+        table, records = (page["service"], page["source_table"]), landed.delivered(page)
+        found = [("$", "broken_page")] if records is None else []
+        for raw in records or []:
+            found += faults(raw, [] if table[1] == "ticket_comments" else landed.schemas[".".join(table)])
+            found += [(name, "missing") for name in missing_context(page)]
+        for fault in found:
+            syncs[*table, *fault].append(page["sync_no"])
+    return [(*key, len(numbers), min(numbers), max(numbers)) for key, numbers in syncs.items()]
+
+
 @expects(pages.audit_page_sequences)
 def incomplete_reads(landed):
     reads = defaultdict(list)
@@ -399,6 +418,17 @@ def read_audit(landed):
         yield *load, len(writes), len(read[load]), found, len(read[load]) >= len(writes) == found
 
 
+@expects(audits.audit_table_growth)
+def growth(landed):
+    written = Counter((row["sync_no"], row["account"]) for row in distinct(landed.rows("crm_writes"), "write_id"))
+    newest_first = sorted(picked(landed.live("crm.contacts"), "sync_no account id"), reverse=True)
+    added = Counter({key: (sync_no, account) for sync_no, account, key in newest_first}.values())
+    for sync_no, account in written | added:
+        size = sum(count for (number, owner), count in added.items() if owner == account and number <= sync_no)
+        wrote, grew = written[sync_no, account], added[sync_no, account]
+        yield account, sync_no, wrote, grew, grew - wrote, size
+
+
 @expects(audits.audit_orphan_references)
 def orphans(landed):
     parents = {

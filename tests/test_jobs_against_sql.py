@@ -43,8 +43,10 @@ JOBS = [
     metrics.metric_hourly_rollup,
     metrics.metric_period_statistics,
     metrics.metric_series_discovery,
+    metrics.stream_distinct_samples,
     metrics.stream_metric_upsert,
     metrics.stream_period_statistics,
+    metrics.stream_windowed_statistics,
     metrics.sync_metrics_source,
 ]
 

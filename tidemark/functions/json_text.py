@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from tidemark.functions.sql import let, literal
+from tidemark.functions.sql import let, literal, quoted
 
 # A Unicode noncharacter: reserved for a program's own use, so it does not occur in exchanged text.
 NUMBER_MARK = "\ufdd0"
@@ -29,21 +29,27 @@ class Json:
     """A place inside a variant. Stepping into it copies nothing until a value is asked for."""
 
     root: str
-    path: str = "$"
+    start: str = "$"
+    steps: tuple[str, ...] = ()
 
     def __getitem__(self, key: str) -> Json:
-        if '"' in key and "'" in key:
-            raise ValueError(f"a JSON key with both kinds of quote cannot be addressed: {key}")
-        step = f"['{key}']" if '"' in key else f'["{key}"]'
-        return Json(self.root, self.path + step)
+        return Json(self.root, self.start, (*self.steps, key))
 
     def cast(self, data_type: str) -> str:
-        """The value as ``data_type``; null if it is absent or has another shape."""
-        return f"try_variant_get({self.root}, {literal(self.path)}, {literal(data_type)})"
+        """The value as ``data_type``; null if it is absent or has another shape.
+
+        Keys are followed by casting to nested structs rather than by a JSON path. That allows any key,
+        and Spark throws and catches an exception for every absent step of a path, which doubles the
+        cost of typing a sparse record.
+        """
+        for key in reversed(self.steps):
+            data_type = f"struct<{quoted(key)}:{data_type}>"
+        outer = f"try_variant_get({self.root}, '{self.start}', {literal(data_type)})"
+        return ".".join([outer, *map(quoted, self.steps)])
 
     @property
     def variant(self) -> str:
-        return self.root if self.path == "$" else self.cast("variant")
+        return self.root if self.start == "$" and not self.steps else self.cast("variant")
 
     @property
     def text(self) -> str:

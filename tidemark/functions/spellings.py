@@ -72,8 +72,7 @@ def _integer(value: Loose, target: str) -> str:
     return f"""CASE
         WHEN {matches(value.text, _DIGITS)} THEN try_cast(substring_index({value.digits}, '.', 1) AS {target})
         WHEN {value.is_marked_number} THEN try_cast(try_cast({value.digits} AS DECIMAL(38, 18)) AS {target})
-        WHEN {value.text} IS NOT NULL AND {value.is_a("BOOLEAN")} THEN CAST({value.text} = 'true' AS {target})
-        END"""
+        WHEN {value.is_a("BOOLEAN")} THEN CAST({value.text} = 'true' AS {target}) END"""
 
 
 def _floating(value: Loose, target: str) -> str:
@@ -148,4 +147,4 @@ def read_scalar(value: Loose, data_type: T.DataType) -> str:
     rule = _RULES.get(type(data_type))
     if rule is None:
         raise TypeError(f"no rule reads JSON as {data_type.simpleString()}")
-    return rule(value, data_type.simpleString())
+    return f"IF({value.text} IS NULL, NULL, {rule(value, data_type.simpleString())})"

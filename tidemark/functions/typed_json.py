@@ -16,8 +16,6 @@ from tidemark.functions.sql import any_of, let, quoted, struct_of
 # Field metadata that names the JSON key of a field whose column is called something else.
 JSON_KEY = "json_key"
 
-STRING_MAP = T.MapType(T.StringType(), T.StringType())
-
 _ALWAYS_READABLE = (T.StringType, T.BooleanType, T.VariantType)
 _NOT_OUTLINED = (T.ArrayType, T.MapType, T.VariantType)
 

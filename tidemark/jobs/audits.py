@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.functions.sql import array_of, literal, struct_of
 from tidemark.jobs import collaborators, tickets
 from tidemark.jobs.common import union_all
-from tidemark.operators.audits import audit_keys, audit_reads
+from tidemark.operators.audits import audit_growth, audit_keys, audit_reads
 from tidemark.operators.conform import Columns
 from tidemark.operators.joins import lookup, reconcile_rows
 from tidemark.runtime import materialize
@@ -50,6 +50,13 @@ def audit_incremental_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_reads(landing.read(WRITES).distinct(), read, ["account", "sync_no"], CONTACT_MAPPING)
 
 
+def audit_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and sync, whether the contacts grew by as many as were written, and by how many more."""
+    landing = Landing(spark, data_dir)
+    read = SourceCatalog(landing).read("crm.contacts").selectExpr(f"{ORIGIN}.account", SYNC_NO, "id")
+    return audit_growth(landing.read(WRITES).distinct(), read, "account", "sync_no", "id")
+
+
 def audit_keys_and_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every load of the typed feeds for null keys, null cursors and repeated keys."""
     landing = Landing(spark, data_dir)

@@ -15,16 +15,18 @@ from tidemark.functions.times import instant
 from tidemark.functions.typed_json import json_key
 from tidemark.jobs.common import sync_and_list, sync_one
 from tidemark.operators.changes import INTERVAL, IS_DELETE
-from tidemark.operators.conform import Columns
+from tidemark.operators.conform import RECORD, Columns
 from tidemark.operators.groups import connected_groups
 from tidemark.operators.joins import lookup
 from tidemark.plans.spec import ScdType, TableEntry
 from tidemark.plans.sync import sync_through
 from tidemark.runtime import materialize, new_folder
+from tidemark.sinks.appends import AppendTable
 from tidemark.sources.crm import ASSOCIATIONS, CATALOG, DELETABLE, association_rows, crm_tables
 from tidemark.sources.landing import Landing
-from tidemark.sources.pages import RECORD, PageTable, current_together, read_together
+from tidemark.sources.pages import PageTable, current_together, read_together
 from tidemark.sources.table import ORIGIN, SEQUENCE, SYNC_NO, Mode
+from tidemark.streaming.feed import catch_up
 
 _VALUE_COLUMNS = {"long_value": T.LongType(), "bool_value": T.BooleanType(), "string_value": T.StringType()}
 
@@ -111,6 +113,15 @@ def crm_archived_deletes(spark: SparkSession, data_dir: str, cursor: datetime =
     return lookup(recent, recent.groupBy("source_table").agg(F.expr("max(deleted_at) AS next_cursor")), ["source_table"])
 
 
+def stream_delete_feed(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Stream the deletions of contacts into a log of their own, for erasing them from other systems."""
+    landing, tables = _open(spark, data_dir)
+    contacts, log = tables["contacts"], AppendTable(spark, f"{workspace or new_folder(spark)}/tables/contact_deletes")
+    deletes = contacts.sequenced(contacts.read_deletes(landing, streaming=True))
+    catch_up(deletes.selectExpr("id", f"{SEQUENCE} AS deleted_at", f"{ORIGIN}.page_id", f"{ORIGIN}.position"), log)
+    return log.read()
+
+
 def crm_association_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the current objects that associations connect, directly or over any number of steps.
 

@@ -12,6 +12,7 @@ from tidemark.functions.times import SECONDS_PER_DAY, period_start, plus_seconds
 from tidemark.jobs.common import sync_one
 from tidemark.operators.conform import conform, valid_rows
 from tidemark.operators.slices import Fetch, extract_partitioned, time_slices
+from tidemark.plans.spec import ScdType, TableEntry
 from tidemark.runtime import new_folder
 from tidemark.sinks.appends import AppendTable
 from tidemark.sources.archive import archive_fetch
@@ -44,16 +45,17 @@ def sync_custom_source(spark: SparkSession, data_dir: str, workspace: str | None
 
 def conform_records(spark: SparkSession, data_dir: str, fields: str = RECORDS.fields) -> DataFrame:
     """Every distinct delivered record that is valid under ``fields``, typed."""
-    return valid_rows(_checked_records(Landing(spark, data_dir), fields))
+    records = RECORDS.lines(Landing(spark, data_dir)).select("record_id", RECORDS.text).distinct()
+    return valid_rows(conform(records, RECORDS.text, fields))
 
 
 def quarantine_invalid_records(
     spark: SparkSession, data_dir: str, workspace: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the valid records, quarantine the others, and list each fault. ``strict`` fails on any fault."""
-    records = AppendTable(spark, f"{workspace or new_folder(spark)}/tables/checked_records", strict=strict)
-    records.apply(_checked_records(Landing(spark, data_dir), RECORDS.fields), {"load": 1})
-    return records.quarantine().selectExpr("record_id", f"inline({FAULTS})")
+    entry = TableEntry(RECORDS, "record_log", scd_type=ScdType.APPEND_ONLY, strict=strict)
+    rejected = sync_one(Landing(spark, data_dir), entry, workspace).quarantine()
+    return rejected.selectExpr(f"{ORIGIN}.record_id", f"inline({FAULTS})").distinct()
 
 
 def backfill_partitioned_extract(
@@ -63,6 +65,7 @@ def backfill_partitioned_extract(
 
     ``fetch`` yields ``record_id`` and ``payload`` for a slice; by default it reads the connector's
     archive. Sources repeat records, so copies are removed, by Spark rather than within a slice.
+    A backfill that has finished is not repeated in the same workspace.
     """
     landing = Landing(spark, data_dir)
     fetch = fetch or archive_fetch(landing.path(RECORDS.landed), "landed_at", ["record_id", "payload"])
@@ -74,7 +77,3 @@ def backfill_partitioned_extract(
     landed = AppendTable(spark, f"{workspace or new_folder(spark)}/landed/{RECORDS.landed}")
     landed.apply(extract_partitioned(days, fetch, "record_id BIGINT, payload STRING").distinct(), {"backfill": 1})
     return landed.read().selectExpr("record_id", "slice_start", "slice_end", "payload")
-
-
-def _checked_records(landing: Landing, fields: str) -> DataFrame:
-    return conform(RECORDS.lines(landing).select("record_id", RECORDS.text).distinct(), RECORDS.text, fields)

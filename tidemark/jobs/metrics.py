@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.reshape import cleaned_pairs
-from tidemark.functions.times import period_start, plus_seconds
+from tidemark.functions.times import SECONDS_PER_DAY, period_start, plus_seconds
 from tidemark.jobs.common import replayed, sync_one
+from tidemark.operators.changes import ChangeRules
 from tidemark.operators.cursors import DEFAULT_LOOKBACK_SECONDS, NEXT_CURSOR
-from tidemark.operators.series import STATISTICS, find_gaps, long_form, measured, period_summaries
+from tidemark.operators.series import PERIOD_START, STATISTICS, find_gaps, long_form, measured, period_summaries
 from tidemark.plans.spec import TableEntry
 from tidemark.runtime import new_folder
+from tidemark.sinks.appends import AppendTable
+from tidemark.sinks.changes import LatestTable
 from tidemark.sinks.cursors import CursorTable
 from tidemark.sinks.statistics import PeriodStatisticsTable, SampleColumns
 from tidemark.sources.landing import Landing
@@ -30,6 +33,7 @@ from tidemark.sources.metrics import (
 )
 from tidemark.sources.table import ORIGIN, Mode
 from tidemark.streaming.feed import catch_up
+from tidemark.streaming.watermarked import dedupe_overlap, windowed_summaries
 
 SAMPLES = "metric_samples"
 SAMPLE = SampleColumns(
@@ -42,6 +46,9 @@ SAMPLE = SampleColumns(
 
 _PRODUCTION_ZONE = {"Stage": "prod", "Zone": "a"}
 
+# Samples run up to a few hours late; the default watermark stays far enough behind to drop none.
+_LONGEST_DELAY_SECONDS = 7 * SECONDS_PER_DAY
+
 
 def sync_metrics_source(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Append every fetched point with its series and statistic, then save each listing's next cursor."""
@@ -73,6 +80,33 @@ def stream_period_statistics(
     return statistics.read()
 
 
+def stream_distinct_samples(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, lookback_seconds: int = _LONGEST_DELAY_SECONDS
+) -> DataFrame:
+    """Append each sample once, remembering ids in streaming state only for the length of the lookback."""
+    landing, workspace = replayed(spark, data_dir, workspace)
+    samples = AppendTable(spark, f"{workspace}/tables/distinct_samples")
+    catch_up(dedupe_overlap(landing.stream(SAMPLES), [SAMPLE.sample_id], SAMPLE.received, lookback_seconds), samples)
+    return samples.read()
+
+
+def stream_windowed_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    period_seconds: int = 300,
+    delay_seconds: int = _LONGEST_DELAY_SECONDS,
+) -> DataFrame:
+    """Keep running statistics of open periods in streaming state, and upsert each as it changes."""
+    landing, workspace = replayed(spark, data_dir, workspace)
+    # A period only gains samples, so its count tells the newer of two updates.
+    rules = ChangeRules([*SAMPLE.series, PERIOD_START], sequence_by="sample_count")
+    statistics = LatestTable(spark, f"{workspace}/tables/windowed_statistics", rules)
+    samples = with_clean_dimensions(landing.stream(SAMPLES))
+    catch_up(windowed_summaries(samples, SAMPLE, period_seconds, delay_seconds), statistics)
+    return statistics.read()
+
+
 def metric_period_statistics(
     spark: SparkSession, data_dir: str, period_seconds: int = 300, statistics: Sequence[str] = ALL_STATISTICS
 ) -> DataFrame:

@@ -2,36 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.faults import RAW
+from tidemark.functions.faults import FAULTS, RAW
 from tidemark.functions.json_text import json_text
 from tidemark.functions.sql import array_of, first_match, literal
 from tidemark.functions.typed_json import json_key
 from tidemark.jobs.common import replayed
 from tidemark.operators.audits import incomplete_reads
-from tidemark.operators.conform import add_faults
+from tidemark.operators.conform import RECORD, add_faults, rejected_rows
 from tidemark.plans.router import PageRouter
 from tidemark.runtime import new_folder
 from tidemark.sinks.appends import AppendTable
 from tidemark.sources import pages
 from tidemark.sources.catalog import SourceCatalog
 from tidemark.sources.landing import Landing
-from tidemark.sources.pages import BROKEN_PAGE, PAGES, RECORD, PageTable
+from tidemark.sources.pages import BROKEN_PAGE, PAGES, PageTable
+from tidemark.streaming.feed import catch_up
 
 
 def unwrap_pages(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Store every record of every page as raw JSON, whatever its envelope, and quarantine broken pages."""
-    landed, tables = _all_pages(spark, data_dir)
+    landed, tables = _all_pages(spark, data_dir, streaming=True)
     records = pages.unwrap_pages(landed, tables).selectExpr(
         *["page_id", "position", "service", "source_table", RAW],
         f"array_size({RECORD.keys}) AS field_count",
         f"{json_text(RECORD.variant)} AS record_json",
     )
     stored = AppendTable(spark, f"{workspace or new_folder(spark)}/tables/raw_records")
-    stored.apply(add_faults(records, [BROKEN_PAGE]), {"load": 1})
+    catch_up(add_faults(records, [BROKEN_PAGE]), stored)
     return stored.read()
 
 
@@ -57,7 +58,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         pages.unwrap_pages(landed, tables)
         .selectExpr("service", "source_table", "sync_no", f"explode({dropped}) AS field")
         .groupBy("service", "source_table", "field")
-        .agg(F.expr("count(*) AS records"), F.expr("min(sync_no) AS first_sync_no"), F.expr("max(sync_no) AS last_sync_no"))
+        .agg(*_occurrences())
     )
 
 
@@ -67,9 +68,31 @@ def audit_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return incomplete_reads(landed, is_whole=f"{pages.page_records(tables)} IS NOT NULL")
 
 
-def _all_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[PageTable]]:
+def page_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the faults of all tables by field and reason, to show which declarations no longer fit.
+
+    It is a dry run of every page table's typing in a single scan, and stores nothing.
+    """
+    landed, tables = _all_pages(spark, data_dir)
+    return (
+        rejected_rows(pages.type_records(landed, tables))
+        .selectExpr("service", "source_table", "sync_no", f"inline({FAULTS})")
+        .groupBy("service", "source_table", "field", "reason")
+        .agg(*_occurrences())
+    )
+
+
+def _occurrences() -> list[Column]:
+    return [
+        F.expr("count(*) AS records"),
+        F.expr("min(sync_no) AS first_sync_no"),
+        F.expr("max(sync_no) AS last_sync_no"),
+    ]
+
+
+def _all_pages(spark: SparkSession, data_dir: str, streaming: bool = False) -> tuple[DataFrame, list[PageTable]]:
     landing = Landing(spark, data_dir)
-    return landing.spread(PAGES, landing.read(PAGES)), SourceCatalog(landing).delivered()
+    return landing.spread(PAGES, landing.scan(PAGES, streaming)), SourceCatalog(landing).delivered()
 
 
 def _keys(schema: T.StructType) -> str:

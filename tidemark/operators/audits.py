@@ -60,6 +60,26 @@ def audit_reads(written: DataFrame, read: DataFrame, by: Sequence[str], mapping:
     )
 
 
+def audit_growth(written: DataFrame, read: DataFrame, scope: str, load: str, key: str) -> DataFrame:
+    """Per scope and load: the rows ``written``, the keys ``added`` for the first time, and the ``size`` reached.
+
+    Where nothing else creates rows, ``unexplained`` is 0. Below 0, written rows went missing.
+    """
+    by = [quoted(scope), quoted(load)]
+    first_seen = read.groupBy(key).agg(F.expr(f"min(struct({quoted(load)}, {quoted(scope)})) AS seen")).select("seen.*")
+    return (
+        written.selectExpr(*by, "true AS is_write")
+        .union(first_seen.selectExpr(*by, "false"))
+        .groupBy(*by)
+        .agg(F.expr("count_if(is_write) AS written"), F.expr("count_if(NOT is_write) AS added"))
+        .selectExpr(
+            "*",
+            "added - written AS unexplained",
+            f"sum(added) OVER (PARTITION BY {quoted(scope)} ORDER BY {quoted(load)}) AS size",
+        )
+    )
+
+
 def incomplete_reads(pages: DataFrame, is_whole: str) -> DataFrame:
     """The paged reads that lack a whole page or stopped while the service still announced more.
 

@@ -17,6 +17,9 @@ from tidemark.functions.json_text import Json, parse_json
 from tidemark.functions.sql import aliased, quoted, struct_of
 from tidemark.functions.typed_json import read_json, record_faults
 
+# The parsed record while a row is being typed.
+RECORD = Json("_json")
+
 Columns = dict[str, str]
 
 # Rearranges a table's columns, given as names and expressions, with the parsed record at hand.
@@ -56,18 +59,18 @@ def conform(rows: DataFrame, column: str, fields: T.StructType | str, shape: Sha
     Fields declared ``NOT NULL`` are required. The result has the other input columns and one column
     per declared field, or else the columns that ``shape`` makes of the declared ones.
     """
-    schema, source, record = as_schema(fields), Json("_json"), "_record"
+    schema, record = as_schema(fields), "_record"
     columns = declared_columns(record, schema)
     if shape:
-        columns = shape(columns, source)
+        columns = shape(columns, RECORD)
     else:
         others = {name: quoted(name) for name in rows.columns if name != column}
         if clashes := others.keys() & columns.keys():
             raise ValueError(f"declared fields clash with input columns: {sorted(clashes)}")
         columns = others | columns
-    parsed = computed_once(rows, {source.root: parse_json(quoted(column))})
-    typed = computed_once(parsed, {record: read_json(source, schema)})
-    checked = computed_once(typed, {FAULTS: record_faults(source, record, schema)})
+    parsed = computed_once(rows, {RECORD.root: parse_json(quoted(column))})
+    typed = computed_once(parsed, {record: read_json(RECORD, schema)})
+    checked = computed_once(typed, {FAULTS: record_faults(RECORD, record, schema)})
     return checked.selectExpr(*aliased(columns), FAULTS, f"IF({IS_REJECTED}, {quoted(column)}, NULL) AS {RAW}")
 
 

@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.sql import literal
+from tidemark.functions.sql import literal, quoted
 from tidemark.operators.snapshots import versions_of
 from tidemark.plans.spec import TableEntry, entries_from_spec
 from tidemark.runtime import in_parallel
@@ -93,7 +93,7 @@ def sync_report(entries: Iterable[TableEntry], destinations: Mapping[str, Destin
         mode = entry.source.mode
         scd_type = None if mode is Mode.APPEND else 2 if entry.keeps_history else 1
         return destinations[entry.name].read().selectExpr(
-            f"{literal(entry.name)} AS destination",
+            f"{literal(entry.name_parts[-1])} AS destination",
             f"{literal(mode)} AS mode",
             f"int({literal(scd_type)}) AS scd_type",
             "count(*) AS stored_rows",
@@ -102,6 +102,14 @@ def sync_report(entries: Iterable[TableEntry], destinations: Mapping[str, Destin
     return reduce(DataFrame.union, map(report, entries))
 
 
+def publish(entries: Iterable[TableEntry], destinations: Mapping[str, Destination]) -> None:
+    """Point a view in Spark's catalog, named like each destination, at an export of its current rows."""
+    for entry in entries:
+        destination, name = destinations[entry.name], ".".join(map(quoted, entry.name_parts))
+        rows = f"SELECT * FROM parquet.{quoted(destination.export())}"
+        destination.folder.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+
+
 def open_inbox(landing: Landing, workspace: str) -> PageInbox:
     """The queues of raw pages that a workspace's destinations read from."""
     return PageInbox(landing, f"{workspace}/inbox")

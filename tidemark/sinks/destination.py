@@ -16,6 +16,7 @@ from tidemark.operators.conform import add_faults
 from tidemark.sinks.folder import EVERYTHING, TableFolder
 
 RECEIVED, REJECTED, ROWS = "received", "rejected", "rows"
+_EXPORT = "export"
 
 # Recent batches are folded into a table's bulk once they reach this share of its size, so a batch
 # costs in proportion to its own size however large the table has grown.
@@ -103,6 +104,14 @@ class Destination:
         """The rows that were set aside, with their faults."""
         return self.folder.read(REJECTED)
 
+    def export(self) -> str:
+        """A plain Parquet folder with exactly the table's rows, for other tools. It is rewritten only after a change."""
+        if self.folder.notes.get("exported") != self.folder.version:
+            with self.folder.commit():
+                self.folder.replace(_EXPORT, self.read())
+                self.folder.notes["exported"] = self.folder.version + 1
+        return self.folder.paths(_EXPORT)[0]
+
     def reset(self) -> None:
         """Discard all rows and progress, so that the next run loads the table from scratch."""
         with self.folder.commit():

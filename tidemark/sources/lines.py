@@ -13,9 +13,9 @@ from tidemark.functions.faults import IS_VALID
 from tidemark.functions.json_text import Json
 from tidemark.functions.sql import matches, quoted, struct_of
 from tidemark.operators.changes import union_feeds
-from tidemark.operators.conform import Columns, Shape, as_declared, as_schema, conform
+from tidemark.operators.conform import Columns, Shape, as_declared, conform
 from tidemark.sources.landing import Landing
-from tidemark.sources.table import ORIGIN, Mode, SourceTable
+from tidemark.sources.table import ORIGIN, JsonTable, Mode
 
 
 def is_blank(text: str) -> str:
@@ -24,33 +24,28 @@ def is_blank(text: str) -> str:
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
-class LineTable(SourceTable):
+class LineTable(JsonTable):
     """A table read from the ``text`` column of a landed table. Declare one to add your own source.
 
-    fields: the declared fields of a record, as DDL or a schema; ``NOT NULL`` marks the required ones.
     landed, landed_schema: the landed table, and its columns as DDL unless it is a standard one.
     origin: its columns that give the landing order, plus ``sync_no`` for a snapshot table.
     deletes: for mode ``cdc_with_deletes``, a landed table of the same layout whose records delete
         their key. Of their fields only key and cursor are read.
     """
 
-    fields: T.StructType | str
     landed: str
     text: str
     origin: Sequence[str]
     landed_schema: str | None = None
     deletes: str | None = None
-    shape: Shape = as_declared
     skip_blank: bool = False
 
     def __post_init__(self) -> None:
         super().__post_init__()
         if self.mode is Mode.CDC_WITH_DELETES and not self.deletes:
             raise ValueError(f"{self.full_name} needs a landed table of deletes in mode {self.mode}")
-
-    @property
-    def schema(self) -> T.StructType:
-        return as_schema(self.fields)
+        if self.mode is Mode.SNAPSHOT and "sync_no" not in self.origin:
+            raise ValueError(f"{self.full_name} needs sync_no among its origin columns in mode {self.mode}")
 
     def checked(self, landing: Landing, streaming: bool = False) -> DataFrame:
         upserts = self.check(self.lines(landing, streaming))

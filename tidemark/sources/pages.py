@@ -15,16 +15,14 @@ from tidemark.functions.reshape import value_at
 from tidemark.functions.sql import aliased, any_of, array_of, first_match, let, literal, struct_of
 from tidemark.functions.typed_json import read_json, record_faults
 from tidemark.operators.changes import IS_DELETE, ChangeRules, latest_state
-from tidemark.operators.conform import Columns, Shape, as_declared, as_schema, computed_once, declared_columns, valid_rows
+from tidemark.operators.conform import RECORD, Columns, computed_once, declared_columns, valid_rows
 from tidemark.operators.joins import IS_PARENT, Link
 from tidemark.sources.landing import Landing
-from tidemark.sources.table import ORIGIN, SEQUENCE, Mode, SourceTable
+from tidemark.sources.table import ORIGIN, SEQUENCE, JsonTable, Mode
 
 PAGES = "api_pages"
 LIVE, ARCHIVED = "live", "archived"
 
-# The parsed record in a row of `unwrap_pages`.
-RECORD = Json("_json")
 BROKEN_PAGE = Fault(WHOLE_RECORD, "broken_page", "position IS NULL")
 
 _ORIGIN = "struct(fetched_at, page_id, position, sync_no, account)"
@@ -49,26 +47,19 @@ def array_under(key: str) -> Envelope:
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
-class PageTable(SourceTable):
+class PageTable(JsonTable):
     """A table read from response pages.
 
-    fields: the declared fields of a record, as DDL or a schema; ``NOT NULL`` marks the required ones.
     context: columns of the page, set from the request, that every record needs and inherits.
     landed_as: the ``source_table`` of its pages, where that is not its name.
     has_archive: the service lists deleted records in an ``archived`` feed.
     """
 
-    fields: T.StructType | str
     envelope: Envelope
     context: Sequence[str] = ()
-    shape: Shape = as_declared
     landed_as: str | None = None
     has_archive: bool = False
 
-    @property
-    def schema(self) -> T.StructType:
-        return as_schema(self.fields)
-
     @property
     def owns_page(self) -> str:
         """Whether a page belongs to this table, in any feed."""
@@ -93,11 +84,6 @@ class PageTable(SourceTable):
     def checked(self, landing: Landing, streaming: bool = False) -> DataFrame:
         return self.check(landing.scan(PAGES, streaming))
 
-    def check_fields(self, landing: Landing) -> None:
-        """Planning a table is costly, and not needed when keys and cursor are plain declared columns."""
-        if not {*self.keys, *filter(None, [self.cursor])} <= self.columns("_record0").keys():
-            super().check_fields(landing)
-
     def check(self, pages: DataFrame) -> DataFrame:
         """One checked row per record, and per broken page, of those pages that are this table's."""
         typed = type_records(pages.where(any_of(self.feeds.values())), [self])

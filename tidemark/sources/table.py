@@ -14,7 +14,7 @@ from tidemark.functions.nested import type_at
 from tidemark.functions.sql import field_path
 from tidemark.functions.times import instant
 from tidemark.operators.changes import IS_DELETE, ChangeRules, latest_state, without_deletes
-from tidemark.operators.conform import valid_rows
+from tidemark.operators.conform import RECORD, Columns, Shape, as_declared, as_schema, declared_columns, valid_rows
 from tidemark.operators.snapshots import newest_snapshot, versions_of
 from tidemark.sources.landing import Landing
 
@@ -117,8 +117,6 @@ class SourceTable(ABC):
             type_at(schema, key)
         if self.cursor:
             self.sequence(schema)
-        if self.mode is Mode.SNAPSHOT:
-            type_at(schema, SYNC_NO)
 
     def assemble(self, records: DataFrame) -> DataFrame:
         """The table's rows from its valid records, which differ only for tables joined from two requests."""
@@ -135,3 +133,29 @@ class SourceTable(ABC):
     def incomplete(self, records: DataFrame) -> DataFrame | None:
         """Valid records that `assemble` could not complete, as rejected rows; None if that cannot happen."""
         return None
+
+
+@dataclass(frozen=True, kw_only=True, eq=False)
+class JsonTable(SourceTable):
+    """A table whose records are loose JSON.
+
+    fields: the declared fields of a record, as DDL or a schema; ``NOT NULL`` marks the required ones.
+    shape: makes the table's columns from the declared ones.
+    """
+
+    fields: T.StructType | str
+    shape: Shape = as_declared
+
+    @property
+    def schema(self) -> T.StructType:
+        return as_schema(self.fields)
+
+    def columns(self, record: str) -> Columns:
+        """The table's columns in terms of a typed record."""
+        return self.shape(declared_columns(record, self.schema), RECORD)
+
+    def check_fields(self, landing: Landing) -> None:
+        """Planning the table is costly, and only needed to look inside its columns or at its origin."""
+        paths = {*self.keys, *filter(None, [self.cursor])}
+        if not paths <= self.columns("record").keys():
+            super().check_fields(landing)

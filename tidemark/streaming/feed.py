@@ -15,9 +15,13 @@ STREAM = "stream"
 def start_batches(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object], every: str | None = None
 ) -> StreamingQuery:
-    """Pass each micro-batch to ``handle``: until caught up, or for good at an interval such as ``"1 minute"``."""
+    """Pass each micro-batch to ``handle``: until caught up, or for good at an interval such as ``"1 minute"``.
+
+    A batch holds the new rows, or for an aggregation the groups that changed.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def start_feed(stream: DataFrame, destination: Destination, feed: str = STREAM, every: str | None = None) -> StreamingQuery:

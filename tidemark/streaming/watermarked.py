@@ -21,9 +21,10 @@ def dedupe_overlap(stream: DataFrame, keys: Sequence[str], time: str, lookback_s
     return stream.withWatermark(time, f"{lookback_seconds} seconds").dropDuplicatesWithinWatermark(list(keys))
 
 
-def closed_period_summaries(samples: DataFrame, columns: SampleColumns, period_seconds: int, delay_seconds: int) -> DataFrame:
-    """Emit each period's statistics once, when the newest sample is ``delay_seconds`` past its end."""
-    distinct = dedupe_overlap(measured(samples, columns.time, columns.value), [columns.sample_id], columns.time, delay_seconds)
+def windowed_summaries(samples: DataFrame, columns: SampleColumns, period_seconds: int, delay_seconds: int) -> DataFrame:
+    """Running statistics per series and tumbling period, forgotten ``delay_seconds`` after the period ends."""
+    counted = measured(samples, columns.time, columns.value)
+    distinct = dedupe_overlap(counted, [columns.sample_id], columns.time, delay_seconds)
     period = F.window(columns.time, f"{whole_minutes(period_seconds)} seconds")
     summaries = distinct.groupBy(*columns.series, period).agg(*summary_columns(columns.value))
     return summaries.withColumn("window", F.col("window.start")).withColumnRenamed("window", PERIOD_START)
