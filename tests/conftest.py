@@ -11,6 +11,7 @@ from tidemark.sources.landing import LANDED_SCHEMAS
 
 # The suite runs thousands of tiny tasks, for which the quick compiler and simple collector are fastest.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=512m -Xms2g"
+_PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 def pytest_addoption(parser):
@@ -26,6 +27,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
+        # Without Hadoop's native library every checksum file costs a forked process.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_CHECKPOINT_FILES,
         SHARED_FOLDER_SETTING: str(scratch / "shared"),
         # Far from UTC and with a clock change in March, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",

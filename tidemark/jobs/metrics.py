@@ -33,7 +33,7 @@ from tidemark.sources.metrics import (
 )
 from tidemark.sources.table import ORIGIN, Mode
 from tidemark.streaming.feed import catch_up
-from tidemark.streaming.watermarked import dedupe_overlap, windowed_summaries
+from tidemark.streaming.watermarked import dedupe_overlap, stateful_session, windowed_summaries
 
 SAMPLES = "metric_samples"
 SAMPLE = SampleColumns(
@@ -84,7 +84,7 @@ def stream_distinct_samples(
     spark: SparkSession, data_dir: str, workspace: str | None = None, lookback_seconds: int = _LONGEST_DELAY_SECONDS
 ) -> DataFrame:
     """Append each sample once, remembering ids in streaming state only for the length of the lookback."""
-    landing, workspace = replayed(spark, data_dir, workspace)
+    landing, workspace = replayed(stateful_session(spark), data_dir, workspace or new_folder(spark))
     samples = AppendTable(spark, f"{workspace}/tables/distinct_samples")
     catch_up(dedupe_overlap(landing.stream(SAMPLES), [SAMPLE.sample_id], SAMPLE.received, lookback_seconds), samples)
     return samples.read()
@@ -98,7 +98,7 @@ def stream_windowed_statistics(
     delay_seconds: int = _LONGEST_DELAY_SECONDS,
 ) -> DataFrame:
     """Keep running statistics of open periods in streaming state, and upsert each as it changes."""
-    landing, workspace = replayed(spark, data_dir, workspace)
+    landing, workspace = replayed(stateful_session(spark), data_dir, workspace or new_folder(spark))
     # A period only gains samples, so its count tells the newer of two updates.
     rules = ChangeRules([*SAMPLE.series, PERIOD_START], sequence_by="sample_count")
     statistics = LatestTable(spark, f"{workspace}/tables/windowed_statistics", rules)

@@ -105,9 +105,12 @@ class Timeline:
         """The last non-null ``value`` up to and including the row."""
         return self._scan(rows, name, value, _LAST_KNOWN)
 
+    @property
+    def _window(self) -> str:
+        return f"PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(self.order)}"
+
     def _scan(self, rows: DataFrame, name: str, value: str, scan: _Scan) -> DataFrame:
-        window = f"PARTITION BY {', '.join(self.keys)} ORDER BY {', '.join(self.order)}"
-        return rows.selectExpr("*", f"{scan.within.format(value=value, window=window)} AS {quoted(name)}")
+        return rows.selectExpr("*", f"{scan.within.format(value=value, window=self._window)} AS {quoted(name)}")
 
 
 class _SplitTimeline(Timeline):
@@ -121,8 +124,7 @@ class _SplitTimeline(Timeline):
             .agg(F.expr(f"{summary} AS _summary"))
             .selectExpr("_key", "_range", f"{carry} AS _carry")
         )
-        window = f"PARTITION BY _key, _range ORDER BY {', '.join(self.order)}"
-        result = scan.combine.format(within=scan.within.format(value=value, window=window), window=window)
+        result = scan.combine.format(within=scan.within.format(value=value, window=self._window), window=self._window)
         return rows.join(carried, ["_key", "_range"]).selectExpr("* EXCEPT (_carry)", f"{result} AS {quoted(name)}")
 
 
@@ -147,7 +149,7 @@ def along_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], walk:
     ranged = hot_rows.selectExpr(
         "* EXCEPT (_key)", f"{tuple_of(['_key'])} AS _key", f"{_range_number(hot_rows, order, hot)} AS _range"
     )
-    return walked.unionByName(walk(ranged, _SplitTimeline(["_key"], order)).drop("_key", "_range"))
+    return walked.unionByName(walk(ranged, _SplitTimeline(["_key", "_range"], order)).drop("_key", "_range"))
 
 
 class _HotKeys(NamedTuple):

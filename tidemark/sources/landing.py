@@ -50,7 +50,7 @@ LANDED_SCHEMAS = {
 DEFAULT_BATCH_BYTES = 1 << 40
 
 # Compressed JSON keeps a core busy at far fewer bytes than Spark's smallest file split.
-_JSON_BYTES_PER_TASK = 256 << 10
+_BYTES_WORTH_A_TASK = 256 << 10
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 _ARRIVAL_COLUMNS = ("landed_at", "received_at", "fetched_at")
@@ -79,11 +79,16 @@ class Landing:
 
     def spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Share rows of a small landed table among the cores before parsing. Large ones are left as split."""
-        cores = self.spark.sparkContext.defaultParallelism
-        size = Files(self.spark, self.root).size(self.path(name))
-        tasks = min(cores, size // _JSON_BYTES_PER_TASK)
+        size = self._size(name)
+        tasks = self._useful_tasks(size)
         return rows.repartition(tasks, rows.columns[0]) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else rows
 
+    def _size(self, name: str) -> int:
+        return Files(self.spark, self.root).size(self.path(name))
+
+    def _useful_tasks(self, size: int) -> int:
+        return max(1, min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK))
+
     def _stream_path(self, path: str, schema: str, **limit: int) -> DataFrame:
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         source = path if Files(self.spark, path).is_folder(path) else f"{path[:-1]}[{path[-1]}]"
@@ -113,9 +118,9 @@ class ReplayedLanding(Landing):
         folder = TableFolder(self.spark, f"{self._workspace}/deliveries/{name}")
         if not folder.paths(name):
             arrival = next(column for column in _ARRIVAL_COLUMNS if column in as_schema(schema).names)
-            splits = math.ceil(Files(self.spark, self.root).size(self.path(name)) / _SMALLEST_SPLIT_BYTES)
+            files = self._batches * self._useful_tasks(self._size(name) // self._batches)
             with folder.commit():
-                folder.append(name, self.read(name, schema).repartitionByRange(max(self._batches, splits), arrival))
+                folder.append(name, self.read(name, schema).repartitionByRange(files, arrival))
                 self._stamp_in_name_order(folder.paths(name)[0])
         return folder.paths(name)[0]
 

@@ -9,13 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.series import PERIOD_START, measured, summary_columns, whole_minutes
 from tidemark.sinks.statistics import SampleColumns
 
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A sibling session whose new streams keep one state store per core.
+
+    Every store is written in every batch and their number is fixed for good, so the many shuffle
+    partitions that suit batch jobs, where Spark coalesces them, would only add overhead here.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return session
+
+
 def dedupe_overlap(stream: DataFrame, keys: Sequence[str], time: str, lookback_seconds: int) -> DataFrame:
     """Pass each key on once, remembering it for ``lookback_seconds`` of event time."""
     return stream.withWatermark(time, f"{lookback_seconds} seconds").dropDuplicatesWithinWatermark(list(keys))
