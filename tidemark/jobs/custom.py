@@ -59,7 +59,7 @@ def quarantine_invalid_records(
 
 
 def backfill_partitioned_extract(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, fetch: Fetch | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, fetch: Fetch | None = None, shards: int = 1
 ) -> DataFrame:
     """Fetch every UTC day of the connector's past in parallel, and land the raw records.
 
@@ -68,12 +68,15 @@ def backfill_partitioned_extract(
     A backfill that has finished is not repeated in the same workspace.
     """
     landing = Landing(spark, data_dir)
-    fetch = fetch or archive_fetch(landing.path(RECORDS.landed), "landed_at", ["record_id", "payload"])
+    if fetch is None:
+        fetch = archive_fetch(landing.path(RECORDS.landed), "landed_at", ["record_id", "payload"])
+        shards = landing.tasks_for(RECORDS.landed)
     span = landing.read(RECORDS.landed).selectExpr(
         f"{period_start('min(landed_at)', SECONDS_PER_DAY)} AS first_midnight",
         f"{plus_seconds(period_start('max(landed_at)', SECONDS_PER_DAY), SECONDS_PER_DAY)} AS last_midnight",
     )
     days = time_slices(span, "first_midnight", "last_midnight", SECONDS_PER_DAY).select("slice_start", "slice_end")
     landed = AppendTable(spark, f"{workspace or new_folder(spark)}/landed/{RECORDS.landed}")
-    landed.apply(extract_partitioned(days, fetch, "record_id BIGINT, payload STRING").distinct(), {"backfill": 1})
+    records = extract_partitioned(days, fetch, "record_id BIGINT, payload STRING", shards)
+    landed.apply(records.distinct(), {"backfill": 1})
     return landed.read().selectExpr("record_id", "slice_start", "slice_end", "payload")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.functions.times import SECONDS_PER_DAY, micros_between, period_start, plus_seconds
 
-Fetch = Callable[[dict[str, Any]], Iterable[Mapping[str, Any]]]
+Fetch = Callable[[dict[str, Any]], Iterable[dict[str, Any]]]
 
 _RECORDS_PER_BATCH = 2_000
 
@@ -47,21 +47,28 @@ def time_slices(ranges: DataFrame, start: str, end: str, seconds: int = 3600) ->
     )
 
 
-def extract_partitioned(slices: DataFrame, fetch: Fetch, fields: str, tasks: int | None = None) -> DataFrame:
-    """Call ``fetch`` on the executors for every row of ``slices`` and collect what it yields as rows.
+def extract_partitioned(
+    slices: DataFrame, fetch: Fetch, fields: str, shards: int = 1, tasks: int | None = None
+) -> DataFrame:
+    """Call ``fetch`` on the executors for every row of ``slices``, and turn what it yields into rows.
 
     ``fetch`` gets the slice, a time range or a parent id, as a dict and yields dicts with the DDL
     ``fields``. The slice's own columns are added to each. Records are passed on in small batches, so
     a slice may be far larger than memory. An exception fails the task, and in the end the job: a slice
-    is retried but never skipped. ``tasks`` bounds how many calls hit the source at once.
+    is retried but never skipped.
+
+    shards: for a source that can serve a slice in disjoint parts, how many calls share each slice, so
+        that a large one is not left to a single task. The dict says which ``shard`` of how many ``shards``.
+    tasks: bounds how many calls hit the source at once; by default one per core.
     """
     schema = T.StructType([*slices.schema, *T.StructType.fromDDL(fields)])
-    arrow_schema, batch_size = to_arrow_schema(schema), _RECORDS_PER_BATCH
+    arrow_schema = to_arrow_schema(schema)
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in batch.to_pylist():
-                for records in itertools.batched(fetch(dict(piece)), batch_size):
-                    yield pa.RecordBatch.from_pylist([{**record, **piece} for record in records], arrow_schema)
+                for records in itertools.batched(fetch({**piece, "shards": shards}), _RECORDS_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist([piece | record for record in records], arrow_schema)
 
-    return slices.repartition(tasks or slices.sparkSession.sparkContext.defaultParallelism).mapInArrow(fetch_all, schema)
+    calls = slices.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
+    return calls.repartition(tasks or slices.sparkSession.sparkContext.defaultParallelism).mapInArrow(fetch_all, schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from typing import Any
 
+import pyarrow as pa
 import pyarrow.dataset as ds
 
 from tidemark.operators.slices import Fetch
@@ -13,15 +14,20 @@ from tidemark.operators.slices import Fetch
 def archive_fetch(path: str, time_column: str, columns: Sequence[str]) -> Fetch:
     """Yield ``columns`` of the archived rows in a half-open slice, as a service's export endpoint would.
 
-    Row groups outside the slice are skipped by their statistics, and the rest are streamed.
+    Shards share out the files, or the row groups if files are few. Row groups outside the slice are
+    skipped by their statistics, and the rest are streamed.
     """
 
     def fetch(piece: dict[str, Any]) -> Iterator[dict[str, Any]]:
         archive = ds.dataset(path, format="parquet")
         stored_as = archive.schema.field(time_column).type
-        start, end = (ds.scalar(piece[bound]).cast(stored_as) for bound in ("slice_start", "slice_end"))
+        start, end = (pa.scalar(piece[bound]).cast(stored_as) for bound in ("slice_start", "slice_end"))
         within = (ds.field(time_column) >= start) & (ds.field(time_column) < end)
-        for batch in archive.to_batches(columns=list(columns), filter=within, use_threads=False):
-            yield from batch.to_pylist()
+        parts = sorted(archive.get_fragments(), key=lambda file: file.path)
+        if len(parts) < piece["shards"]:
+            parts = [group for file in parts for group in file.split_by_row_group(within)]
+        for part in parts[piece["shard"] :: piece["shards"]]:
+            for batch in part.to_batches(columns=list(columns), filter=within, use_threads=False):
+                yield from batch.to_pylist()
 
     return fetch

@@ -79,15 +79,16 @@ class Landing:
 
     def spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Share rows of a small landed table among the cores before parsing. Large ones are left as split."""
-        size = self._size(name)
-        tasks = self._useful_tasks(size)
-        return rows.repartition(tasks, rows.columns[0]) if tasks > 1 + size // _SMALLEST_SPLIT_BYTES else rows
+        tasks, splits = self.tasks_for(name), 1 + self.size(name) // _SMALLEST_SPLIT_BYTES
+        return rows.repartition(tasks, rows.columns[0]) if tasks > splits else rows
 
-    def _size(self, name: str) -> int:
+    def size(self, name: str) -> int:
+        """The bytes landed in a table."""
         return Files(self.spark, self.root).size(self.path(name))
 
-    def _useful_tasks(self, size: int) -> int:
-        return max(1, min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK))
+    def tasks_for(self, name: str) -> int:
+        """How many tasks a landed table can keep busy, at most one per core."""
+        return max(1, min(self.spark.sparkContext.defaultParallelism, self.size(name) // _BYTES_WORTH_A_TASK))
 
     def _stream_path(self, path: str, schema: str, **limit: int) -> DataFrame:
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
@@ -118,7 +119,7 @@ class ReplayedLanding(Landing):
         folder = TableFolder(self.spark, f"{self._workspace}/deliveries/{name}")
         if not folder.paths(name):
             arrival = next(column for column in _ARRIVAL_COLUMNS if column in as_schema(schema).names)
-            files = self._batches * self._useful_tasks(self._size(name) // self._batches)
+            files = self._batches * math.ceil(self.tasks_for(name) / self._batches)
             with folder.commit():
                 folder.append(name, self.read(name, schema).repartitionByRange(files, arrival))
                 self._stamp_in_name_order(folder.paths(name)[0])
