@@ -22,7 +22,16 @@ KINDS = {
     **dict.fromkeys(["calls", "emails", "meetings", "tasks", "notes"], ["contacts", "companies", "deals", "tickets"]),
 }
 REPOSITORY = ("repository_owner", "repository_name")
-_PER_REPOSITORY = {"issues", "pull_requests", "comments", "commits", "reviews", "branches", "assignees", "collaborators"}
+_PER_REPOSITORY = {
+    "issues",
+    "pull_requests",
+    "comments",
+    "commits",
+    "reviews",
+    "branches",
+    "assignees",
+    "collaborators",
+}
 
 
 @dataclass
@@ -70,6 +79,21 @@ def last_seen(profile: Record):
     return instant(text) if re.fullmatch(r"\d{4}-\d\d-\d\d( [\d:]{8}|T[\d:]{8}(\.\d{1,6})?Z?)", text) else None
 
 
+def _changed_at(record: Record):
+    return instant((record["feed"] == "archived" and record["archivedAt"]) or record["updatedAt"])
+
+
+# The key, the cursor field and the sequence of change-feed tables.
+_DEFAULTS = {
+    **dict.fromkeys(["code", "helpdesk"], ("id", "updated_at", lambda record: instant(record["updated_at"]))),
+    "billing": ("id", "created", lambda record: record["created"]),
+    "crm": ("id", "updatedAt", _changed_at),
+    "custom": ("id", "updated_at", lambda record: record["updated_at"]),
+    "usage.events": ("properties.$insert_id", None, lambda record: record["properties.time"]),
+    "usage.engage": ("$distinct_id", None, last_seen),
+}
+
+
 def newest(records: list[Record], among: list[Record] | None = None) -> list[Record]:
     highest = max((record["sync_no"] for record in (records if among is None else among)), default=None)
     return [record for record in records if record["sync_no"] == highest]
@@ -114,13 +138,7 @@ class Landed:
     def changes(self, table: str, key: str | None = None, sequence=None) -> list[Change]:
         """A change-feed table by its default key and cursor, unless others are given."""
         service, _, name = table.partition(".")
-        default_key, cursor, default_sequence = {
-            "billing": ("id", "created", lambda record: record["created"]),
-            "crm": ("id", "updatedAt", lambda r: instant((r["feed"] == "archived" and r["archivedAt"]) or r["updatedAt"])),
-            "custom": ("id", "updated_at", lambda record: record["updated_at"]),
-            "usage.events": ("properties.$insert_id", None, lambda record: record["properties.time"]),
-            "usage.engage": ("$distinct_id", None, last_seen),
-        }.get(table if service == "usage" else service, ("id", "updated_at", lambda record: instant(record["updated_at"])))
+        default_key, cursor, default_sequence = _DEFAULTS[table if service == "usage" else service]
         uncompared = {"associations", None if sequence else cursor}
         return [
             Change(
@@ -142,20 +160,30 @@ class Landed:
 
     def reviews(self) -> list[Record]:
         known = {(*pull.pick(" ".join(REPOSITORY)), str(pull["number"])) for pull in self.valid("code.pull_requests")}
-        return [review for review in self.valid("code.reviews") if review.pick("repository_owner repository_name parent") in known]
+        return [
+            review
+            for review in self.valid("code.reviews")
+            if review.pick("repository_owner repository_name parent") in known
+        ]
 
     def teams(self) -> list[tuple[Record, str]]:
         summaries, logins = self.valid("code.teams"), {}
         for login, slug in (summary.pick("organization.login slug") for summary in newest(summaries)):
             if login and slug:
                 logins[f"{login}/{slug}"] = min(login, logins.get(f"{login}/{slug}", login))
-        details = [detail for detail in newest(self.valid("code.team_details"), summaries) if detail["parent"] in logins]
+        details = [
+            detail for detail in newest(self.valid("code.team_details"), summaries) if detail["parent"] in logins
+        ]
         return [(detail, logins[detail["parent"]]) for detail in last_landed(details, "id")]
 
     def members(self) -> list[tuple[Record, Record]]:
         cohorts = {str(cohort["id"]): cohort for cohort in self.snapshot("usage.cohorts") if cohort["id"]}
         listed = self.snapshot("usage.cohort_members", "parent $distinct_id")
-        return [(member, cohorts[member["parent"]]) for member in listed if member["$distinct_id"] and member["parent"] in cohorts]
+        return [
+            (member, cohorts[member["parent"]])
+            for member in listed
+            if member["$distinct_id"] and member["parent"] in cohorts
+        ]
 
     def _raw(self, table: str):
         if table == "usage.events":

@@ -70,7 +70,14 @@ class LandingZone(Landing):
         """A row of ``api_pages`` that landed after all earlier ones. A body that is not text is written as JSON."""
         number, (service, name) = next(self._numbers), table.split(".")
         return {
-            **{"page_id": number, "read_id": number, "page_no": 1, "has_more": False, "account": "acme", "feed": "live"},
+            **{
+                "page_id": number,
+                "read_id": number,
+                "page_no": 1,
+                "has_more": False,
+                "account": "acme",
+                "feed": "live",
+            },
             **{"service": service, "source_table": name, "sync_no": sync_no, "fetched_at": at(number)},
             **{"repository_owner": "acme", "repository_name": "site"},
             "body": body if body is None or isinstance(body, str) else json.dumps(body),

@@ -36,7 +36,10 @@ def random_feed(seed: int, size: int) -> list[tuple]:
     rng = random.Random(seed)
     keys = ["hot"] * 10 + [None, *"abcdefghijklmnopqrs"]
     sequences = [None, *range(size // 5)]
-    return [(rng.choice(keys), rng.choice(sequences), rng.random() < 0.15, n, rng.choice(["A", "A", "B", None])) for n in range(size)]
+    return [
+        (rng.choice(keys), rng.choice(sequences), rng.random() < 0.15, n, rng.choice(["A", "A", "B", None]))
+        for n in range(size)
+    ]
 
 
 def expected_latest(rows):
@@ -44,7 +47,9 @@ def expected_latest(rows):
 
 
 def expected_history(rows):
-    return [(c.key, c.payload, c.sequence, end, end is None) for c, end in brute.history(brute.Change(*row) for row in rows)]
+    return [
+        (c.key, c.payload, c.sequence, end, end is None) for c, end in brute.history(brute.Change(*row) for row in rows)
+    ]
 
 
 def versions(table):
@@ -58,7 +63,9 @@ def test_stories(spark):
         for number, (value, seq) in enumerate(changes.split())
     ]
     feed = frame(spark, FEED, rows)
-    assert_same_rows(latest_state(feed, RULES).select("key", "value"), [(key, v) for key, (_, v, _) in STORIES.items() if v])
+    assert_same_rows(
+        latest_state(feed, RULES).select("key", "value"), [(key, v) for key, (_, v, _) in STORIES.items() if v]
+    )
     intervals = [(key, *version, version[2] is None) for key, (_, _, listed) in STORIES.items() for version in listed]
     assert_same_rows(versions(history(feed, RULES)), intervals)
 
@@ -75,7 +82,12 @@ def test_random_feeds_match_brute_force(spark, session_settings, hot_key_rows):
 def test_map_order_matters_neither_in_keys_nor_in_payloads(spark):
     schema = "key MAP<STRING, INT>, seq INT, nested ARRAY<STRUCT<tags: MAP<STRING, INT>>>"
     one_way, other_way = [("a", 1), ("b", None)], [("b", None), ("a", 1)]
-    rows = [(one_way, 1, [{"tags": one_way}]), (other_way, 2, [{"tags": other_way}]), (one_way, 3, [{"tags": None}]), (one_way, 4, [None])]
+    rows = [
+        (one_way, 1, [{"tags": one_way}]),
+        (other_way, 2, [{"tags": other_way}]),
+        (one_way, 3, [{"tags": None}]),
+        (one_way, 4, [None]),
+    ]
     intervals = history(frame(spark, schema, rows), ChangeRules(["key"], "seq"))
     assert rows_of(intervals, "valid_from", "valid_to") == [(1, 3), (3, 4), (4, None)]
 
@@ -90,17 +102,25 @@ def test_nested_sequence_and_uncompared_columns_open_no_version(spark):
 def test_content_breaks_ties_when_nothing_else_does(spark):
     rows = [("k", 1, value) for value in "BCA"]
     for order in (rows, rows[::-1]):
-        assert rows_of(latest_state(frame(spark, "key STRING, seq INT, value STRING", order), ChangeRules(["key"], "seq"))) == [("k", 1, "C")]
+        assert rows_of(
+            latest_state(frame(spark, "key STRING, seq INT, value STRING", order), ChangeRules(["key"], "seq"))
+        ) == [("k", 1, "C")]
 
 
 def test_a_delete_feed_needs_only_key_and_sequence(spark):
     upserts = frame(spark, "key STRING, seq INT, value STRING", [("a", 1, "A")])
-    assert rows_of(union_feeds(upserts, frame(spark, "seq INT, key STRING", [(2, "a")]))) == [("a", 1, "A", False), ("a", 2, None, True)]
+    assert rows_of(union_feeds(upserts, frame(spark, "seq INT, key STRING", [(2, "a")]))) == [
+        ("a", 1, "A", False),
+        ("a", 2, None, True),
+    ]
 
 
 def test_field_changes_do_not_reach_across_a_delete(spark):
     rows = [("k", seq, value == "-", seq, value) for seq, value in enumerate(["A", None, None, "-", "B", "b"])]
-    assert rows_of(field_changes(frame(spark, FEED, rows), RULES, ["value"])) == [("k", 1, "value", "A", None), ("k", 5, "value", "B", "b")]
+    assert rows_of(field_changes(frame(spark, FEED, rows), RULES, ["value"])) == [
+        ("k", 1, "value", "A", None),
+        ("k", 5, "value", "B", "b"),
+    ]
 
 
 def test_merge_counts_ignore_stale_changes_and_touches(spark):

@@ -146,7 +146,9 @@ def test_any_key_can_be_declared(spark):
 
 def test_long_texts_are_kept_whole(spark):
     long_text = 'say \\"1.0\\", ' * 100_000
-    checked = conform(texts(spark, [f'{{"a": "{long_text}", "b": {[1.5] * 50_000}, "c": 1.0}}']), "text", "a STRING, c STRING")
+    checked = conform(
+        texts(spark, [f'{{"a": "{long_text}", "b": {[1.5] * 50_000}, "c": 1.0}}']), "text", "a STRING, c STRING"
+    )
     assert rows_of(valid_rows(checked)) == [(0, long_text.replace("\\", ""), "1.0")]
 
 
@@ -158,7 +160,15 @@ def test_unusable_schemas_are_refused(spark):
 
 
 def test_json_text_and_kind_see_numbers_as_written(spark):
-    kinds = {"1.50": "number", "7": "number", '"1.50"': "text", "null": "null", "true": "bool", "[1E2]": "array", "{}": "object"}
+    kinds = {
+        "1.50": "number",
+        "7": "number",
+        '"1.50"': "text",
+        "null": "null",
+        "true": "bool",
+        "[1E2]": "array",
+        "{}": "object",
+    }
     parsed = texts(spark, kinds).selectExpr(f"{parse_json('text')} AS value")
     assert dict(rows_of(parsed, json_text("value"), json_kind("value"))) == kinds
 
@@ -171,10 +181,14 @@ def test_random_records_match_brute_force(spark):
         kind = rng.random() if depth else 1
         if kind < 0.2:
             return record(["name", "qty", "address", "city"], depth - 1)
-        return f"[{','.join(value(depth - 1) for _ in range(rng.randrange(3)))}]" if kind < 0.35 else rng.choice(scalars)
+        if kind < 0.35:
+            return f"[{','.join(value(depth - 1) for _ in range(rng.randrange(3)))}]"
+        return rng.choice(scalars)
 
     def record(names, depth, fixed=()):
-        return "{" + ",".join([*fixed, *(f'"{name}":{value(depth)}' for name in rng.sample(names, rng.randrange(3)))]) + "}"
+        return "{" + ",".join(
+            [*fixed, *(f'"{name}":{value(depth)}' for name in rng.sample(names, rng.randrange(3)))]
+        ) + "}"
 
     lines = [record(schema.names[1:], 3, ['"id":1']) for _ in range(3000)]
     checked, parsed = conform(texts(spark, lines), "text", schema), list(enumerate(map(values.parse, lines)))

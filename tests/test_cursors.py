@@ -40,7 +40,9 @@ def test_a_run_that_stops_before_saving_its_cursors_can_be_repeated(spark, tmp_p
         run_by_cursor(frame(spark, "scope STRING, id INT, time TIMESTAMP", rows), number, configured, table, cursors)
         return rows_of(table.read(), "id"), rows_of(cursors.read())
 
-    configured = frame(spark, "scope STRING, read_from TIMESTAMP, lookback_seconds INT", [("a", at(10), 60), ("idle", at(3), 0)])
+    configured = frame(
+        spark, "scope STRING, read_from TIMESTAMP, lookback_seconds INT", [("a", at(10), 60), ("idle", at(3), 0)]
+    )
     first = [("a", 1, at(9)), ("a", 2, at(20)), ("new", 3, None), ("new", None, at(20))]
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(CursorTable, "save", lambda *_: 1 / 0)
@@ -53,7 +55,12 @@ def test_a_run_that_stops_before_saving_its_cursors_can_be_repeated(spark, tmp_p
 def test_time_slices_abut_and_none_is_empty(spark):
     spans = [(0, at(0), at(120)), (1, at(0.5), at(61)), (2, at(5), at(5)), (3, at(9), at(5)), (4, None, at(5))]
     slices = time_slices(frame(spark, "id INT, a TIMESTAMP, b TIMESTAMP", spans), "a", "b").drop("a", "b")
-    assert rows_of(slices) == [(0, 1, at(0), at(60)), (0, 2, at(60), at(120)), (1, 1, at(0.5), at(60.5)), (1, 2, at(60.5), at(61))]
+    assert rows_of(slices) == [
+        (0, 1, at(0), at(60)),
+        (0, 2, at(60), at(120)),
+        (1, 1, at(0.5), at(60.5)),
+        (1, 2, at(60.5), at(61)),
+    ]
 
 
 def test_day_slices_include_both_ends(spark):

@@ -122,7 +122,10 @@ def test_period_statistics_count_a_sample_once_and_set_late_ones_aside(spark, tm
     columns = SampleColumns(["series"], "id", "time", "received", "value")
     on_the_deadline, too_late = (1, "cpu", at(0), at(7), 1.0), (2, "cpu", at(1), at(7.01), 50.0)
     unusable = [(3, "cpu", None, at(1), 1.0), (4, "cpu", at(1), at(1), float("nan")), (5, "cpu", at(1), at(1), None)]
-    for batch in ([(6, "cpu", at(600), at(601), 9.0), on_the_deadline, too_late], [on_the_deadline, (7, "cpu", at(1.9), at(2), 3.0), *unusable]):
+    for batch in (
+        [(6, "cpu", at(600), at(601), 9.0), on_the_deadline, too_late],
+        [on_the_deadline, (7, "cpu", at(1.9), at(2), 3.0), *unusable],
+    ):
         table = PeriodStatisticsTable(spark, str(tmp_path), columns, period_seconds=125, lateness_seconds=300)
         table.apply(frame(spark, "id INT, series STRING, time TIMESTAMP, received TIMESTAMP, value DOUBLE", batch))
     assert rows_of(table.read()) == [("cpu", at(0), 2, 4.0, 2.0, 1.0, 3.0), ("cpu", at(600), 1, 9.0, 9.0, 9.0, 9.0)]

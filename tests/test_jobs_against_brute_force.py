@@ -12,7 +12,19 @@ from tests.brute_force.changes import Change, components, guard, history, latest
 from tests.brute_force.landed import DELETABLE, KINDS, Landed, last_seen, missing_context
 from tests.brute_force.values import EPOCH, Number, as_string, compact, faults, instant, parse
 from tests.support import assert_same_rows
-from tidemark.jobs import across_services, audits, billing, code, collaborators, crm, cursors, custom, helpdesk, pages, usage
+from tidemark.jobs import (
+    across_services,
+    audits,
+    billing,
+    code,
+    collaborators,
+    crm,
+    cursors,
+    custom,
+    helpdesk,
+    pages,
+    usage,
+)
 from tidemark.sources.catalog import SourceCatalog
 from tidemark.sources.helpdesk import TICKET_COMMENTS
 from tidemark.sources.landing import Landing
@@ -49,8 +61,14 @@ def code_tables(landed):
     stored = {name: landed.current(f"code.{name}") for name in ("issues", "pull_requests", "comments")}
     for name in ("repositories", "branches", "assignees", "collaborators", "organizations", "users"):
         stored[name] = landed.snapshot(f"code.{name}", keys.get(name, "id"))
-    stored |= {"commits": landed.valid("code.commits"), "reviews": landed.reviews(), "teams": [t for t, _ in landed.teams()]}
-    return [(name, "/".join(map(str, r.pick(keys.get(name, "id")))), r["page_id"]) for name in stored for r in stored[name]]
+    stored |= {
+        "commits": landed.valid("code.commits"),
+        "reviews": landed.reviews(),
+        "teams": [t for t, _ in landed.teams()],
+    }
+    return [
+        (name, "/".join(map(str, r.pick(keys.get(name, "id")))), r["page_id"]) for name in stored for r in stored[name]
+    ]
 
 
 @expects(code.code_issues_sync)
@@ -66,13 +84,18 @@ def pull_request_versions(landed):
 
 @expects(code.code_commits_append)
 def commits(landed):
-    signatures = " ".join(f"commit.{who}.{what}" for who in ("author", "committer") for what in ("name", "email", "date"))
+    signatures = " ".join(
+        f"commit.{who}.{what}" for who in ("author", "committer") for what in ("name", "email", "date")
+    )
     return picked(landed.valid("code.commits"), f"sha {REPO} commit.message {signatures} author")
 
 
 @expects(code.code_reviews_append)
 def reviews(landed):
-    return [(*r.pick(f"id {REPO}"), int(r["parent"]), *r.pick("state body user.login submitted_at")) for r in landed.reviews()]
+    return [
+        (*r.pick(f"id {REPO}"), int(r["parent"]), *r.pick("state body user.login submitted_at"))
+        for r in landed.reviews()
+    ]
 
 
 @expects(code.code_repositories_snapshot)
@@ -114,7 +137,9 @@ def customers(landed):
 
 @expects(billing.billing_charges_sync)
 def charges(landed):
-    details = " ".join(f"payment_method_details.{path}" for path in ("type", "card.brand", "card.last4", "card.checks.cvc_check"))
+    details = " ".join(
+        f"payment_method_details.{path}" for path in ("type", "card.brand", "card.last4", "card.checks.cvc_check")
+    )
     columns = f"id created amount amount_refunded currency status paid customer {details} outcome.risk_score"
     return picked(landed.current("billing.charges"), columns)
 
@@ -174,7 +199,9 @@ def custom_objects(landed):
     for name, prop, kind in (row.values() for row in landed.rows("crm_properties") if row["object_type"] not in KINDS):
         slot = {"number": 0, "bool": 1}.get(kind.lower(), 2)
         for record in landed.current(f"crm.{name}"):
-            yield name, record["id"], prop, *(record[f"properties.{prop}"] if slot == index else None for index in range(3))
+            yield name, record["id"], prop, *(
+                record[f"properties.{prop}"] if slot == index else None for index in range(3)
+            )
 
 
 @expects(crm.crm_schema_evolution)
@@ -182,9 +209,14 @@ def widened_contacts(landed):
     narrow = landed.schemas["crm.contacts"].fromJson(landed.schemas["crm.contacts"].jsonValue())
     properties = narrow["properties"].dataType
     properties.fields = [field for field in properties if field.name not in ("lead_score", "opted_out")]
-    first = [c for c in Landed(landed.data_dir, {"crm.contacts": narrow}).changes("crm.contacts") if c.row["sync_no"] <= 3]
+    first = [
+        c for c in Landed(landed.data_dir, {"crm.contacts": narrow}).changes("crm.contacts") if c.row["sync_no"] <= 3
+    ]
     second = [c for c in landed.changes("crm.contacts") if c.row["sync_no"] > 3]
-    return [c.row.pick("id sync_no properties.email properties.lead_score properties.opted_out") for c in latest(first + second)]
+    return [
+        c.row.pick("id sync_no properties.email properties.lead_score properties.opted_out")
+        for c in latest(first + second)
+    ]
 
 
 @expects(crm.crm_association_ids)
@@ -210,20 +242,28 @@ def contact_deletes(landed):
 @expects(crm.crm_association_groups)
 def association_groups(landed):
     objects = [r.pick("source_table id") for name in landed.tables("crm") for r in landed.current(f"crm.{name}")]
-    links = [((name, own), (kind, other)) for _, _, kind, name, own, others in association_ids(landed) for other in others]
+    links = [
+        ((name, own), (kind, other)) for _, _, kind, name, own, others in association_ids(landed) for other in others
+    ]
     return [(*node, min(map(":".join, group)), len(group)) for node, group in components(objects, links).items()]
 
 
 @expects(helpdesk.sync_helpdesk_source)
 def helpdesk_tables(landed):
     names = landed.tables("helpdesk")
-    return [(name, c.key, c.sequence, c.row["page_id"]) for name in names for c in latest(landed.changes(f"helpdesk.{name}"))]
+    return [
+        (name, c.key, c.sequence, c.row["page_id"])
+        for name in names
+        for c in latest(landed.changes(f"helpdesk.{name}"))
+    ]
 
 
 @expects(helpdesk.helpdesk_tickets_sync)
 def helpdesk_tickets(landed):
     plain = "id updated_at subject status priority requester_id assignee_id is_public"
-    return picked(landed.current("helpdesk.tickets"), f"{plain} tags collaborator_ids via satisfaction_rating custom_fields")
+    return picked(
+        landed.current("helpdesk.tickets"), f"{plain} tags collaborator_ids via satisfaction_rating custom_fields"
+    )
 
 
 @expects(helpdesk.helpdesk_comments_sync)
@@ -248,12 +288,16 @@ def usage_tables(landed):
     yield from (("events", r["properties.$insert_id"], r["line_id"], r.stamp) for r in landed.current("usage.events"))
     yield from (("engage", r["$distinct_id"], r["page_id"], r.stamp) for r in landed.current("usage.engage"))
     yield from (("cohorts", str(r["id"]), r["page_id"], r.stamp) for r in landed.snapshot("usage.cohorts"))
-    yield from (("cohort_members", "/".join(r.pick("parent $distinct_id")), r["page_id"], r.stamp) for r, _ in landed.members())
+    yield from (
+        ("cohort_members", "/".join(r.pick("parent $distinct_id")), r["page_id"], r.stamp) for r, _ in landed.members()
+    )
 
 
 @expects(usage.usage_events_sync)
 def events(landed):
-    standard = " ".join(f"properties.{name}" for name in ("time", "distinct_id", "$browser", "$browser_version", "$screen_width"))
+    standard = " ".join(
+        f"properties.{name}" for name in ("time", "distinct_id", "$browser", "$browser_version", "$screen_width")
+    )
     for event in landed.current("usage.events"):
         rest = {name: as_string(value) for name, value in custom_of(event.raw["properties"], EVENT_PROPERTIES).items()}
         yield *event.pick(f"properties.$insert_id event {standard}"), rest, event.stamp
@@ -263,7 +307,9 @@ def events(landed):
 def profiles(landed):
     standard = " ".join(f"$properties.${name}" for name in ("first_name", "email", "country_code", "last_seen"))
     for profile in landed.current("usage.engage"):
-        yield *profile.pick(f"$distinct_id {standard}"), custom_of(profile["$properties"], PROFILE_PROPERTIES), profile.stamp
+        yield *profile.pick(f"$distinct_id {standard}"), custom_of(
+            profile["$properties"], PROFILE_PROPERTIES
+        ), profile.stamp
 
 
 @expects(usage.usage_cohort_members_snapshot)
@@ -277,7 +323,9 @@ def memberships(landed):
     records = landed.valid("usage.cohort_members")
     held = [r for r in records if r["$distinct_id"] and r.pick("sync_no parent") in cohorts]
     listed = [Change((int(r["parent"]), r["$distinct_id"]), r["sync_no"], False, 0, 0) for r in held]
-    return [(*c.key, c.sequence, end, end is None) for c, end in snapshot_history(listed, {r["sync_no"] for r in records})]
+    return [
+        (*c.key, c.sequence, end, end is None) for c, end in snapshot_history(listed, {r["sync_no"] for r in records})
+    ]
 
 
 @expects(usage.export_line_statistics)
@@ -285,10 +333,15 @@ def line_counts(landed):
     counts = defaultdict(Counter)
     for line in landed.rows("export_lines"):
         text = (line["line_text"] or "").strip(" \t\r\n")
-        counts[line["chunk_id"]].update(["total", "parsed" if isinstance(parse(text), dict) else "malformed" if text else "blank"])
+        counts[line["chunk_id"]].update(
+            ["total", "parsed" if isinstance(parse(text), dict) else "malformed" if text else "blank"]
+        )
     for event in landed.valid("usage.events"):
         counts[event["chunk_id"]]["valid"] += 1
-    return [(chunk, *(n[kind] for kind in ("total", "blank", "parsed", "malformed", "valid"))) for chunk, n in counts.items()]
+    return [
+        (chunk, *(n[kind] for kind in ("total", "blank", "parsed", "malformed", "valid")))
+        for chunk, n in counts.items()
+    ]
 
 
 @expects(usage.custom_property_profile)
@@ -298,7 +351,9 @@ def property_profile(landed):
         for name, value in custom_of(event.raw["properties"], EVENT_PROPERTIES).items():
             seen[name].append((event["event"], value))
     for name, uses in seen.items():
-        by_kind = [sum(isinstance(value, kind) for _, value in uses) for kind in (type(None), bool, Number, str, (dict, list))]
+        by_kind = [
+            sum(isinstance(value, kind) for _, value in uses) for kind in (type(None), bool, Number, str, (dict, list))
+        ]
         yield name, len(uses), *by_kind, len({event for event, _ in uses} - {None})
 
 
@@ -326,7 +381,10 @@ def custom_table(landed):
 
 @expects(custom.conform_records)
 def typed_records(landed):
-    return [(record["record_id"], *record.typed.values()) for record in distinct(landed.valid("custom.records"), "record_id")]
+    return [
+        (record["record_id"], *record.typed.values())
+        for record in distinct(landed.valid("custom.records"), "record_id")
+    ]
 
 
 @expects(custom.quarantine_invalid_records)
@@ -366,7 +424,9 @@ def drift(landed):
             event_fields = ["id", "ticket_id", "created_at", "updated_at", "child_events"]
             dropped = raw.keys() - (event_fields if name == "ticket_comments" else schema.names)
             if service == "crm" and isinstance(raw.get("properties"), dict):
-                dropped |= {f"properties.{key}" for key in raw["properties"].keys() - schema["properties"].dataType.names}
+                dropped |= {
+                    f"properties.{key}" for key in raw["properties"].keys() - schema["properties"].dataType.names
+                }
             for field in dropped:
                 syncs[service, name, field].append(page["sync_no"])
     return [(*key, len(numbers), min(numbers), max(numbers)) for key, numbers in syncs.items()]
@@ -401,7 +461,13 @@ def incomplete_reads(landed):
 
 @expects(audits.reconcile_written_rows)
 def lost_writes(landed):
-    synced, names = set(picked(landed.current("crm.contacts"), CONTACT)), ("write_id", "account", "email", "firstname", "lastname")
+    synced, names = set(picked(landed.current("crm.contacts"), CONTACT)), (
+        "write_id",
+        "account",
+        "email",
+        "firstname",
+        "lastname",
+    )
     written = {tuple(row[name] for name in names) for row in landed.rows("crm_writes")}
     return [write for write in written if write[2:] not in synced]
 
@@ -469,7 +535,9 @@ def people(landed):
         [r["$properties.$email"] for r in landed.current("usage.engage")],
     ]
     counts = [Counter((email or "").strip(" ").translate(lower) for email in emails) for emails in addresses]
-    return [(email, *(n[email] for n in counts), sum(email in n for n in counts)) for email in set().union(*counts) - {""}]
+    return [
+        (email, *(n[email] for n in counts), sum(email in n for n in counts)) for email in set().union(*counts) - {""}
+    ]
 
 
 @expects(cursors.initial_load_horizon)
@@ -487,10 +555,16 @@ def first_load(landed):
 @expects(cursors.sync_by_cursor)
 def polled_tickets(landed):
     cursor = {row["subdomain"]: row["cursor_at"] or row["start_at"] for row in landed.rows("sync_cursors")}
-    lookback = {row["subdomain"]: row["lookback_seconds"] for row in landed.rows("sync_cursors") if row["lookback_seconds"] is not None}
+    lookback = {
+        row["subdomain"]: row["lookback_seconds"]
+        for row in landed.rows("sync_cursors")
+        if row["lookback_seconds"] is not None
+    }
     stored = []
     for sync_no in sorted({row["sync_no"] for row in landed.rows("ticket_changes")}):
-        offered = [(row, cursor.get(row["subdomain"])) for row in landed.rows("ticket_changes") if row["sync_no"] == sync_no]
+        offered = [
+            (row, cursor.get(row["subdomain"])) for row in landed.rows("ticket_changes") if row["sync_no"] == sync_no
+        ]
         for row in (row for row, bound in offered if not bound or (row["updated_at"] and row["updated_at"] >= bound)):
             stored.append(Change(row["ticket_id"], row["updated_at"], False, row["delivery_id"], None, row))
             if row["updated_at"]:

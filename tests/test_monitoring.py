@@ -21,7 +21,9 @@ def test_lag_quantiles_are_real_lags_near_their_rank(spark, data_dir, duck):
     assert [row[:3] for row in result] == [(sync_no, len(lags), lags[-1]) for sync_no, lags in sorted(exact.items())]
     for sync_no, count, _, *estimates in result:
         for share, estimate in zip((0.5, 0.95, 0.99), estimates, strict=True):
-            ranks = range(bisect.bisect_left(exact[sync_no], estimate) + 1, bisect.bisect_right(exact[sync_no], estimate) + 1)
+            ranks = range(
+                bisect.bisect_left(exact[sync_no], estimate) + 1, bisect.bisect_right(exact[sync_no], estimate) + 1
+            )
             assert any(abs(rank - share * count) <= 0.002 * count + 1 for rank in ranks)
 
 
@@ -56,7 +58,9 @@ def test_sketches_hold_with_far_more_keys_than_they_track(spark):
 
 
 def test_the_forecast_is_about_as_good_as_the_mean_on_held_out_days(spark, data_dir, duck):
-    daily = "SELECT subdomain, (landed_at AT TIME ZONE 'UTC')::DATE, count(DISTINCT delivery_id) FROM ticket_changes GROUP BY ALL"
+    daily = """
+        SELECT subdomain, (landed_at AT TIME ZONE 'UTC')::DATE, count(DISTINCT delivery_id)
+        FROM ticket_changes GROUP BY ALL"""
     volumes, trained = Counter({(scope, day): count for scope, day, count in duck.sql(daily).fetchall()}), Counter()
     for (scope, day), count in volumes.items():
         if date(2025, 3, 1) <= day <= date(2025, 3, 23):
@@ -70,6 +74,10 @@ def test_the_forecast_is_about_as_good_as_the_mean_on_held_out_days(spark, data_
 
 
 def test_the_forecast_does_not_look_ahead(spark):
-    rows = [("a", date(2025, 3, day), volume) for day, volume in [(1, 9), (3, 3), (4, 1000)]] + [("new", date(2025, 3, 4), 1)]
-    forecast = forecast_volume(frame(spark, "scope STRING, day DATE, volume BIGINT", rows), "scope", date(2025, 3, 1), 3, 2)
+    rows = [("a", date(2025, 3, day), volume) for day, volume in [(1, 9), (3, 3), (4, 1000)]] + [
+        ("new", date(2025, 3, 4), 1)
+    ]
+    forecast = forecast_volume(
+        frame(spark, "scope STRING, day DATE, volume BIGINT", rows), "scope", date(2025, 3, 1), 3, 2
+    )
     assert rows_of(forecast) == [("a", date(2025, 3, 4), 1000, 3.5), ("a", date(2025, 3, 5), 0, 3.5)]

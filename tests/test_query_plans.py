@@ -38,7 +38,9 @@ def test_typing_parses_each_page_once_in_the_jvm_and_filters_at_the_scan(spark,
 
 
 def test_latest_state_is_reduced_before_its_only_shuffle(spark, data_dir, plan_of):
-    plan = plan_of(latest_state(Landing(spark, data_dir).read(tickets.CHANGES), tickets.RULES).select("ticket_id", "status"))
+    plan = plan_of(
+        latest_state(Landing(spark, data_dir).read(tickets.CHANGES), tickets.RULES).select("ticket_id", "status")
+    )
     assert shuffles(plan) == 1 and "Partial" in plan.partition("Exchange")[2] and "subject" not in plan
 
 

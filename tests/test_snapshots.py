@@ -42,7 +42,13 @@ def test_a_snapshot_replaces_the_table_and_its_changes_are_classified(spark, tmp
     table = SnapshotTable(spark, str(tmp_path), RULES)
     table.apply(frame(spark, LISTING, [(9, 0, 0, "long gone")]))
     table.apply(frame(spark, LISTING, [(1, 1, 1, None), (2, 1, 2, "a"), (3, 1, 3, "a")]))
-    table.apply(frame(spark, LISTING, [(1, 2, 4, None), (2, 2, 5, "a"), (2, 2, 6, "A"), (4, 2, 7, "b"), (4, 2, 7, "b"), (None, 2, 8, "c")]))
+    table.apply(
+        frame(
+            spark,
+            LISTING,
+            [(1, 2, 4, None), (2, 2, 5, "a"), (2, 2, 6, "A"), (4, 2, 7, "b"), (4, 2, 7, "b"), (None, 2, 8, "c")],
+        )
+    )
     assert rows_of(table.read(), "key", "value") == [(1, None), (2, "A"), (4, "b")]
     changes = [(1, "unchanged", None), (2, "updated", "A"), (3, "deleted", "a"), (4, "inserted", "b")]
     assert rows_of(table.last_changes(), "key", "change", "value") == changes

@@ -43,7 +43,9 @@ def test_runs_load_only_what_is_new_and_tables_can_join_later(zone):
         zone.page("code.commits", [{"sha": "a"}]),
     )
     sync_tables(zone, [code.ISSUES], zone.workspace)
-    zone.land_pages(zone.page("code.issues", [issue(1, 4), issue(2, 5, "closed")]), zone.page("code.commits", [{"sha": "a"}]))
+    zone.land_pages(
+        zone.page("code.issues", [issue(1, 4), issue(2, 5, "closed")]), zone.page("code.commits", [{"sha": "a"}])
+    )
     stored = sync_tables(zone, [code.ISSUES, code.COMMITS], zone.workspace)
 
     assert rows_of(stored["issues"].read(), "id", "state") == [(1, "closed"), (2, "closed")]
@@ -88,7 +90,11 @@ def test_an_early_delete_is_remembered_and_the_catalog_may_grow(zone):
     spec = spec_of("crm.contacts")
     zone.land("crm_properties", [("contacts", "Score", "string")])
     zone.land_pages(
-        zone.page("crm.contacts", {"results": [contact("a", 1, archivedAt="2025-03-05"), contact("b", 3, archivedAt="")]}, feed="archived"),
+        zone.page(
+            "crm.contacts",
+            {"results": [contact("a", 1, archivedAt="2025-03-05"), contact("b", 3, archivedAt="")]},
+            feed="archived",
+        ),
         zone.page("crm.contacts", {"results": [contact("c", 1)]}),
     )
     sync_spec(zone, spec, zone.workspace)
@@ -117,7 +123,9 @@ def test_children_wait_for_parents_that_land_in_a_later_run(zone):
     assert rows_of(stored["reviews"].read(), "id", "pull_number") == [(0, 7)]
     assert rows_of(stored["teams"].quarantine(), "slug", "_faults[0].reason") == [("ops", "no_detail")]
 
-    zone.land_pages(zone.page("code.pull_requests", [issue(8, 1)]), zone.page("code.team_details", {"id": 2}, parent="acme/ops"))
+    zone.land_pages(
+        zone.page("code.pull_requests", [issue(8, 1)]), zone.page("code.team_details", {"id": 2}, parent="acme/ops")
+    )
     stored = sync_tables(zone, [code.REVIEWS, code.TEAMS], zone.workspace)
     assert rows_of(stored["reviews"].read(), "id", "pull_number") == [(0, 7), (1, 8)]
     assert rows_of(stored["reviews"].waiting(), "id") == [(2,), (3,)]
@@ -161,10 +169,18 @@ def test_members_follow_the_current_cohorts(zone):
 
 def test_scope_options_apply_to_the_current_version(zone):
     zone.land_pages(
-        zone.page("code.issues", [issue(1, 2, url="u"), issue(2, 2), issue(2, 3, "closed"), issue(3, 1), issue(4, 2, None)]),
+        zone.page(
+            "code.issues", [issue(1, 2, url="u"), issue(2, 2), issue(2, 3, "closed"), issue(3, 1), issue(4, 2, None)]
+        ),
         zone.page("code.issues", [issue(5, 2)], repository_name="other"),
     )
-    options = {"state": "open", "repo": ["site"], "owner": "all", "start_date": "2025-03-02", "extra_fields": "url STRING"}
+    options = {
+        "state": "open",
+        "repo": ["site"],
+        "owner": "all",
+        "start_date": "2025-03-02",
+        "extra_fields": "url STRING",
+    }
     stored = sync_spec(zone, spec_of("issues", table_configuration=options), zone.workspace)
     assert rows_of(stored["issues"].read(), "id", "url") == [(1, "u")]
 
@@ -184,7 +200,9 @@ def test_a_source_of_ones_own_with_a_delete_feed(zone):
         text="body",
         origin=["number"],
     )
-    zone.land("orders", [(key, json.dumps({"order": {"id": key}, "revision": 1, "total": 5})) for key in (1, 2)], layout)
+    zone.land(
+        "orders", [(key, json.dumps({"order": {"id": key}, "revision": 1, "total": 5})) for key in (1, 2)], layout
+    )
     zone.land("cancellations", [(3, '{"order": {"id": "1"}, "revision": "2"}')], layout)
     stored = sync_spec(zone, spec_of("shop.orders"), zone.workspace, declared=[orders])["orders"]
     assert rows_of(stored.read(), "order.id") == [(2,)] and stored.quarantine().isEmpty()
@@ -208,7 +226,10 @@ def test_a_source_of_ones_own_with_a_delete_feed(zone):
         (spec_of("issues", table_configuration={"colour": "red"}), "no option"),
         (spec_of("issues", table_configuration={"start_date": "soon"}), "soon"),
         (spec_of("users", table_configuration={"mode": "cdc"}), "needs a cursor"),
-        ({"objects": [{"table": {"source_table": name}} for name in ("code.users", "helpdesk.users")]}, "several entries"),
+        (
+            {"objects": [{"table": {"source_table": name}} for name in ("code.users", "helpdesk.users")]},
+            "several entries",
+        ),
     ],
 )
 def test_a_bad_specification_is_refused_before_any_write(zone, spec, complaint):
@@ -223,7 +244,11 @@ def test_names_are_qualified_only_by_both_catalog_and_schema():
 
 
 def test_the_router_quarantines_pages_of_unlisted_tables(zone):
-    zone.land_pages(zone.page("code.commits", [{"sha": "a"}, None]), zone.page("code.commits", []), zone.page("code.gists", [{"id": 1}]))
+    zone.land_pages(
+        zone.page("code.commits", [{"sha": "a"}, None]),
+        zone.page("code.commits", []),
+        zone.page("code.gists", [{"id": 1}]),
+    )
     router = PageRouter(zone, [code.COMMITS], zone.workspace)
     router.run()
     assert rows_of(router.totals()) == [("code", "commits", "live", 2, 0, 1, 1), ("code", "gists", "live", 1, 1, 0, 0)]
@@ -232,7 +257,12 @@ def test_the_router_quarantines_pages_of_unlisted_tables(zone):
 def test_the_command_line_syncs_and_publishes(spark, zone, tmp_path, capsys):
     zone.land_pages(zone.page("code.issues", [issue(1, 1), issue(1, 2, "closed")]))
     spec = tmp_path / "spec.yaml"
-    spec.write_text("objects: [{table: {source_table: code.issues, destination_catalog: spark_catalog, destination_schema: default}}]")
+    spec.write_text("""
+        objects:
+          - table:
+              source_table: code.issues
+              destination_catalog: spark_catalog
+              destination_schema: default""")
     main(["sync", str(spec), "--landing", zone.root, "--workspace", zone.workspace, "--publish"])
     main(["tables", "--landing", zone.root])
     assert rows_of(spark.table("spark_catalog.default.issues"), "id", "state") == [(1, "closed")]

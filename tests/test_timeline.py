@@ -16,21 +16,39 @@ def test_split_windows_are_exact_and_no_part_is_large(spark, session_settings):
     rng = random.Random(3)
     # Nearly all times fall into one second, with outliers years away, so equal-width ranges would fail.
     times = [None, at(-9e6), *(at(n / 1e6) for n in range(1, 600)), at(9e6)]
-    timelines = {key: [(time, rng.choice([None, None, rng.randrange(1000)])) for time in times[:size]] for key, size in [(1, 602), (None, 300), (2, 5)]}
+    timelines = {
+        key: [(time, rng.choice([None, None, rng.randrange(1000)])) for time in times[:size]]
+        for key, size in [(1, 602), (None, 300), (2, 5)]
+    }
 
     def everything(rows, line):
         for name in ("previous", "following", "maximum", "last_known"):
             rows = getattr(line, name)(rows, name, "value")
-        return line.number(rows, "number").selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(line.keys)}) AS part_size")
+        return line.number(rows, "number").selectExpr(
+            "*", f"count(*) OVER (PARTITION BY {', '.join(line.keys)}) AS part_size"
+        )
 
-    rows = frame(spark, "key INT, time TIMESTAMP, value INT", [(key, *row) for key, line in timelines.items() for row in line])
+    rows = frame(
+        spark, "key INT, time TIMESTAMP, value INT", [(key, *row) for key, line in timelines.items() for row in line]
+    )
     result = rows_of(along_keys(rows, ["key"], ["time"], everything))
     expected = []
     for key, line in timelines.items():
         padded = [None, *(value for _, value in line), None]
         for number, (time, value) in enumerate(line, 1):
             known = [None, *(seen for seen in padded[: number + 1] if seen is not None)]
-            expected.append((key, time, value, padded[number - 1], padded[number + 1], max(known[1:], default=None), known[-1], number))
+            expected.append(
+                (
+                    key,
+                    time,
+                    value,
+                    padded[number - 1],
+                    padded[number + 1],
+                    max(known[1:], default=None),
+                    known[-1],
+                    number,
+                )
+            )
     assert_same_rows([row[:-1] for row in result], expected)
     assert max(row[-1] for row in result) < 100
 
@@ -69,6 +87,12 @@ def test_reconciling_matches_null_with_null_and_text_exactly(spark):
 def test_groups_follow_long_chains_and_large_stars(spark):
     rng, nodes = random.Random(11), list(range(300))
     chain, star = rng.sample(nodes[:60], 60), [(199, leaf) for leaf in range(60, 199)]
-    links = [*zip(chain, chain[1:], strict=False), *star, *star[:9], (250, 250), *(rng.sample(nodes[200:], 2) for _ in range(50))]
+    links = [
+        *zip(chain, chain[1:], strict=False),
+        *star,
+        *star[:9],
+        (250, 250),
+        *(rng.sample(nodes[200:], 2) for _ in range(50)),
+    ]
     grouped = connected_groups(frame(spark, "node INT", zip(nodes)), "node", frame(spark, "a INT, b INT", links))
     assert_same_rows(grouped, [(node, min(group), len(group)) for node, group in components(nodes, links).items()])

@@ -69,7 +69,9 @@ def sync_from_spec(
     return sync_report(entries, sync_tables(landing, entries, workspace or new_folder(spark)))
 
 
-def read_any_source_table(spark: SparkSession, data_dir: str, table: str = "crm.contacts", streaming: bool = False) -> DataFrame:
+def read_any_source_table(
+    spark: SparkSession, data_dir: str, table: str = "crm.contacts", streaming: bool = False
+) -> DataFrame:
     """The valid delivered rows of the source table ``service.name``, typed, in batch or as a stream."""
     return SourceCatalog(Landing(spark, data_dir)).read(table, streaming)
 

@@ -35,7 +35,9 @@ REFERENCES = (
 )
 
 
-def reconcile_written_rows(spark: SparkSession, data_dir: str, mapping: Mapping[str, str] = CONTACT_MAPPING) -> DataFrame:
+def reconcile_written_rows(
+    spark: SparkSession, data_dir: str, mapping: Mapping[str, str] = CONTACT_MAPPING
+) -> DataFrame:
     """The contacts written to the CRM that no current synced contact matches."""
     landing = Landing(spark, data_dir)
     written = landing.read(WRITES).select("write_id", "account", *mapping).distinct()

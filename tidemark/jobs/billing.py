@@ -19,7 +19,10 @@ from tidemark.sources.table import ORIGIN
 def sync_billing_source(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep all sixteen billing tables current, and list their rows."""
     return sync_and_list(
-        Landing(spark, data_dir), billing.TABLES, workspace, lambda _: ["id", "created", "livemode", f"{ORIGIN}.page_id"]
+        Landing(spark, data_dir),
+        billing.TABLES,
+        workspace,
+        lambda _: ["id", "created", "livemode", f"{ORIGIN}.page_id"],
     )
 
 
@@ -75,7 +78,9 @@ def billing_daily_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = [billing.CHARGES, billing.REFUNDS, billing.BALANCE_TRANSACTIONS]
     movements = current_together(read_together(Landing(spark, data_dir), tables, _money_movement))
     totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("gross", "refunded", "fees")]
-    charges = movements.groupBy("charge").agg(F.expr("max(created) AS created"), F.expr("max(currency) AS currency"), *totals)
+    charges = movements.groupBy("charge").agg(
+        F.expr("max(created) AS created"), F.expr("max(currency) AS currency"), *totals
+    )
     return (
         charges.where("created IS NOT NULL")
         .groupBy(F.expr(f"{epoch_date('created')} AS day"), "currency")

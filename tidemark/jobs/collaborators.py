@@ -17,10 +17,14 @@ RULES = ChangeRules([*REPOSITORY, "user_id"], "sync_no", tie_breakers=["row_id"]
 _PAYLOAD = ("login", "user_type", "site_admin", "permissions")
 
 
-def snapshot_apply_changes(spark: SparkSession, data_dir: str, workspace: str | None = None, allow_empty: bool = False) -> DataFrame:
+def snapshot_apply_changes(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, allow_empty: bool = False
+) -> DataFrame:
     """Make the stored table match the newest snapshot, and say how each key changed from the one before."""
     snapshots = Landing(spark, data_dir).read(SNAPSHOTS)
-    stored = SnapshotTable(spark, f"{workspace or new_folder(spark)}/tables/collaborators", RULES, allow_empty=allow_empty)
+    stored = SnapshotTable(
+        spark, f"{workspace or new_folder(spark)}/tables/collaborators", RULES, allow_empty=allow_empty
+    )
     for sync_no in versions_of(snapshots, "sync_no")[-2:]:
         stored.apply(snapshots.where(f"sync_no = {sync_no}"), {"sync_no": sync_no})
     changes = stored.last_changes() if stored.is_loaded else snapshot_changes(snapshots, snapshots, RULES)
@@ -37,4 +41,6 @@ def snapshot_history(spark: SparkSession, data_dir: str, workspace: str | None =
 
 def snapshot_deletion_guard(spark: SparkSession, data_dir: str, max_deleted_share: float = 0.5) -> DataFrame:
     """Accept or refuse each repository's listing in each sync, so a cut-short one cannot pass for deletions."""
-    return guard_deletions(Landing(spark, data_dir).read(SNAPSHOTS), REPOSITORY, "user_id", "sync_no", max_deleted_share)
+    return guard_deletions(
+        Landing(spark, data_dir).read(SNAPSHOTS), REPOSITORY, "user_id", "sync_no", max_deleted_share
+    )

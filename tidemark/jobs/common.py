@@ -24,12 +24,16 @@ def sync_one(landing: Landing, entry: TableEntry | SourceTable, workspace: str |
 
 
 def sync_and_list(
-    landing: Landing, tables: Sequence[SourceTable], workspace: str | None, columns: Callable[[SourceTable], Iterable[str]]
+    landing: Landing,
+    tables: Sequence[SourceTable],
+    workspace: str | None,
+    columns: Callable[[SourceTable], Iterable[str]],
 ) -> DataFrame:
     """Sync the tables, then list every stored row as ``source_table`` and the chosen columns."""
     stored = sync_tables(landing, tables, workspace or new_folder(landing.spark))
     return union_all(
-        stored[table.name].read().selectExpr(f"{literal(table.name)} AS source_table", *columns(table)) for table in tables
+        stored[table.name].read().selectExpr(f"{literal(table.name)} AS source_table", *columns(table))
+        for table in tables
     )
 
 

@@ -28,7 +28,7 @@ from tidemark.sources.pages import PageTable, current_together, read_together
 from tidemark.sources.table import ORIGIN, SEQUENCE, SYNC_NO, Mode
 from tidemark.streaming.feed import catch_up
 
-_VALUE_COLUMNS = {"long_value": T.LongType(), "bool_value": T.BooleanType(), "string_value": T.StringType()}
+_VALUE_COLUMNS = {T.LongType(): "long_value", T.BooleanType(): "bool_value", T.StringType(): "string_value"}
 
 
 def sync_crm_source(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -36,7 +36,12 @@ def sync_crm_source(spark: SparkSession, data_dir: str, workspace: str | None =
 
     def columns(table: PageTable) -> list[str]:
         filled = array_of(f"properties.{quoted(field.name)} IS NOT NULL" for field in _properties(table))
-        return ["id", f"{SEQUENCE} AS updated_at", f"{ORIGIN}.page_id", f"size(array_remove({filled}, false)) AS filled_properties"]
+        return [
+            "id",
+            f"{SEQUENCE} AS updated_at",
+            f"{ORIGIN}.page_id",
+            f"size(array_remove({filled}, false)) AS filled_properties",
+        ]
 
     landing, tables = _open(spark, data_dir)
     return sync_and_list(landing, list(tables.values()), workspace, columns)
@@ -62,18 +67,18 @@ def crm_custom_objects_sync(spark: SparkSession, data_dir: str, workspace: str |
     """Sync the object types that only the catalog knows, and list them with one row per property."""
 
     def as_row(field: T.StructField) -> str:
-        values = {
-            name: f"properties.{quoted(field.name)}" if field.dataType == kind else f"CAST(NULL AS {kind.simpleString()})"
-            for name, kind in _VALUE_COLUMNS.items()
-        }
+        values = {name: f"CAST(NULL AS {kind.simpleString()})" for kind, name in _VALUE_COLUMNS.items()}
+        values[_VALUE_COLUMNS[field.dataType]] = f"properties.{quoted(field.name)}"
         return struct_of({"property_name": literal(json_key(field)), **values})
 
     landing, tables = _open(spark, data_dir)
     custom = [table for name, table in tables.items() if name not in ASSOCIATIONS]
     if not custom:
-        names = {"object_type": T.StringType(), "id": T.StringType(), "property_name": T.StringType(), **_VALUE_COLUMNS}
-        return spark.createDataFrame([], T.StructType([T.StructField(*field) for field in names.items()]))
-    listed = sync_and_list(landing, custom, workspace, lambda table: ["id", f"inline({array_of(map(as_row, _properties(table)))})"])
+        values = ", ".join(f"{name} {kind.simpleString()}" for kind, name in _VALUE_COLUMNS.items())
+        return spark.createDataFrame([], f"object_type STRING, id STRING, property_name STRING, {values}")
+    listed = sync_and_list(
+        landing, custom, workspace, lambda table: ["id", f"inline({array_of(map(as_row, _properties(table)))})"]
+    )
     return listed.withColumnRenamed("source_table", "object_type")
 
 
@@ -101,7 +106,9 @@ def crm_association_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.selectExpr(f"{ORIGIN}.page_id", f"{ORIGIN}.position", "kind", "source_table", "id", "associated_ids")
 
 
-def crm_archived_deletes(spark: SparkSession, data_dir: str, cursor: datetime = datetime(2025, 3, 11, tzinfo=UTC)) -> DataFrame:
+def crm_archived_deletes(
+    spark: SparkSession, data_dir: str, cursor: datetime = datetime(2025, 3, 11, tzinfo=UTC)
+) -> DataFrame:
     """The deletions strictly after the delete cursor, with each object type's next cursor."""
     landing, tables = _open(spark, data_dir)
     deletable = [table for name, table in tables.items() if name in DELETABLE]
@@ -110,7 +117,9 @@ def crm_archived_deletes(spark: SparkSession, data_dir: str, cursor: datetime =
         f"{ORIGIN}.page_id", f"{ORIGIN}.position", "source_table", "id", f"{instant('archived_at')} AS deleted_at"
     )
     recent = materialize(deletes.where(f"deleted_at > {literal(cursor)}"))
-    return lookup(recent, recent.groupBy("source_table").agg(F.expr("max(deleted_at) AS next_cursor")), ["source_table"])
+    return lookup(
+        recent, recent.groupBy("source_table").agg(F.expr("max(deleted_at) AS next_cursor")), ["source_table"]
+    )
 
 
 def stream_delete_feed(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:

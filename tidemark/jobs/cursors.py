@@ -12,7 +12,14 @@ from tidemark.functions.sql import literal
 from tidemark.functions.times import epoch_date, utc_date
 from tidemark.jobs.metrics import SAMPLES
 from tidemark.jobs.tickets import CHANGES, RULES
-from tidemark.operators.cursors import READ_FROM, catch_up_pages, lookback_misses, next_batch, next_cursors, since_cursor
+from tidemark.operators.cursors import (
+    READ_FROM,
+    catch_up_pages,
+    lookback_misses,
+    next_batch,
+    next_cursors,
+    since_cursor,
+)
 from tidemark.operators.slices import day_slices, time_slices
 from tidemark.operators.snapshots import versions_of
 from tidemark.plans.cursor_loop import run_by_cursor
@@ -71,16 +78,26 @@ def initial_load_horizon(spark: SparkSession, data_dir: str, as_of: datetime = A
     events = (
         EVENTS.read(landing)
         .where(f"{epoch_date('properties.time')} BETWEEN {first_day} AND {last_day}")
-        .selectExpr("'events' AS source_table", f"{ORIGIN}.line_id AS row_id", "timestamp_seconds(properties.time) AS occurred_at")
+        .selectExpr(
+            "'events' AS source_table",
+            f"{ORIGIN}.line_id AS row_id",
+            "timestamp_seconds(properties.time) AS occurred_at",
+        )
+    )
+    samples = landing.read(SAMPLES).where(
+        f"sampled_at >= {literal(as_of - METRIC_HORIZON)} AND sampled_at < {literal(as_of)}"
     )
-    samples = landing.read(SAMPLES).where(f"sampled_at >= {literal(as_of - METRIC_HORIZON)} AND sampled_at < {literal(as_of)}")
     return events.union(samples.selectExpr("'metrics'", "sample_id", "sampled_at").distinct())
 
 
-def next_change_batch(spark: SparkSession, data_dir: str, cursor: datetime = datetime(2025, 3, 11, tzinfo=UTC)) -> DataFrame:
+def next_change_batch(
+    spark: SparkSession, data_dir: str, cursor: datetime = datetime(2025, 3, 11, tzinfo=UTC)
+) -> DataFrame:
     """The oldest changes at or after the cursor, as many as one batch may hold, in a total order."""
     pending = Landing(spark, data_dir).read(CHANGES).where(f"{RULES.has_key} AND updated_at >= {literal(cursor)}")
-    return next_batch(pending.selectExpr("delivery_id", "ticket_id", "updated_at", "subdomain", "status"), _CURSOR_ORDER)
+    return next_batch(
+        pending.selectExpr("delivery_id", "ticket_id", "updated_at", "subdomain", "status"), _CURSOR_ORDER
+    )
 
 
 def catch_up_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +112,14 @@ def backfill_time_slices(spark: SparkSession, data_dir: str, as_of: datetime = A
     days = day_slices(bounds, f"coalesce({READ_FROM}, {literal(as_of - EVENT_HORIZON)})", end, days=7)
     hours = time_slices(bounds, f"coalesce({READ_FROM}, {literal(as_of - METRIC_HORIZON)})", end, seconds=3600)
     columns = ("slice_no", "slice_start", "slice_end")
-    return days.selectExpr("subdomain", "'days' AS kind", *columns).union(hours.selectExpr("subdomain", "'hours'", *columns))
+    return days.selectExpr("subdomain", "'days' AS kind", *columns).union(
+        hours.selectExpr("subdomain", "'hours'", *columns)
+    )
 
 
-def lookback_miss_report(spark: SparkSession, data_dir: str, lookbacks: Sequence[int] = (0, 300, 3600, 86400)) -> DataFrame:
+def lookback_miss_report(
+    spark: SparkSession, data_dir: str, lookbacks: Sequence[int] = (0, 300, 3600, 86400)
+) -> DataFrame:
     """How many versions each connection would never read under each lookback, because they land too late."""
     changes = Landing(spark, data_dir).read(CHANGES).where(f"{RULES.has_key} AND updated_at IS NOT NULL")
     versions = changes.groupBy("subdomain", "ticket_id", "updated_at").agg(F.expr("min(landed_at) AS arrived_at"))
@@ -106,4 +127,6 @@ def lookback_miss_report(spark: SparkSession, data_dir: str, lookbacks: Sequence
 
 
 def _configured_bounds(landing: Landing) -> DataFrame:
-    return landing.read("sync_cursors").selectExpr("subdomain", f"coalesce(cursor_at, start_at) AS {READ_FROM}", "lookback_seconds")
+    return landing.read("sync_cursors").selectExpr(
+        "subdomain", f"coalesce(cursor_at, start_at) AS {READ_FROM}", "lookback_seconds"
+    )

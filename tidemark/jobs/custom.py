@@ -40,7 +40,9 @@ RECORDS = LineTable(
 def sync_custom_source(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Type the connector's records by its declared schema and keep the latest of each key."""
     stored = sync_one(Landing(spark, data_dir), RECORDS, workspace).read()
-    return stored.selectExpr("id", "updated_at", "name", "quantity", "price", "active", "due", "tags", f"{ORIGIN}.record_id")
+    return stored.selectExpr(
+        "id", "updated_at", "name", "quantity", "price", "active", "due", "tags", f"{ORIGIN}.record_id"
+    )
 
 
 def conform_records(spark: SparkSession, data_dir: str, fields: str = RECORDS.fields) -> DataFrame:

@@ -40,4 +40,6 @@ def comments_with_ticket_version(spark: SparkSession, data_dir: str) -> DataFram
     versions = helpdesk.TICKETS.read(landing).selectExpr(
         "id AS ticket_id", f"{instant('updated_at')} AS ticket_updated_at", "status", "assignee_id", ORIGIN
     )
-    return as_of_join(comments, versions, "ticket_id", at="commented_at", valid_from="ticket_updated_at", tie_breaker=ORIGIN)
+    return as_of_join(
+        comments, versions, "ticket_id", at="commented_at", valid_from="ticket_updated_at", tie_breaker=ORIGIN
+    )

@@ -71,11 +71,17 @@ def stream_metric_upsert(spark: SparkSession, data_dir: str, workspace: str | No
 
 
 def stream_period_statistics(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, period_seconds: int = 125, lateness_seconds: int = 300
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    period_seconds: int = 125,
+    lateness_seconds: int = 300,
 ) -> DataFrame:
     """Maintain statistics per series and period over the stream of samples, setting late samples aside."""
     landing, workspace = replayed(spark, data_dir, workspace)
-    statistics = PeriodStatisticsTable(spark, f"{workspace}/tables/period_statistics", SAMPLE, period_seconds, lateness_seconds)
+    statistics = PeriodStatisticsTable(
+        spark, f"{workspace}/tables/period_statistics", SAMPLE, period_seconds, lateness_seconds
+    )
     catch_up(with_clean_dimensions(landing.stream(SAMPLES)), statistics)
     return statistics.read()
 

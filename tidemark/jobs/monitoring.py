@@ -20,7 +20,10 @@ LOW_VOLUME_SHARE = 0.25
 def delivery_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sync, how many seconds changes took to land: the exact maximum and three estimated quantiles."""
     changes = Landing(spark, data_dir).read(CHANGES).where("updated_at IS NOT NULL")
-    lags = changes.selectExpr("delivery_id", "sync_no", f"{micros_between('updated_at', 'landed_at')} / 1e6 AS lag").distinct()
+    lags = (
+        changes.selectExpr("delivery_id", "sync_no", f"{micros_between('updated_at', 'landed_at')} / 1e6 AS lag")
+        .distinct()
+    )
     figures = quantiles(lags, "sync_no", "lag", {"p50_lag": 0.5, "p95_lag": 0.95, "p99_lag": 0.99})
     return figures.withColumnsRenamed({"count": "deliveries", "max": "max_lag"})
 
@@ -37,7 +40,11 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.015
 
 
 def forecast_sync_volume(
-    spark: SparkSession, data_dir: str, first_day: date = date(2025, 3, 1), training_days: int = 23, forecast_days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2025, 3, 1),
+    training_days: int = 23,
+    forecast_days: int = 7,
 ) -> DataFrame:
     """Learn each connection's usual daily volume, and flag later days on which it delivered far too little."""
     changes = Landing(spark, data_dir).read(CHANGES)
@@ -45,4 +52,6 @@ def forecast_sync_volume(
         F.expr("count(DISTINCT delivery_id) AS volume")
     )
     forecast = forecast_volume(volumes, "subdomain", first_day, training_days, forecast_days)
-    return forecast.selectExpr("*", f"expected >= {MIN_EXPECTED_VOLUME} AND delivered < expected * {LOW_VOLUME_SHARE} AS is_low")
+    return forecast.selectExpr(
+        "*", f"expected >= {MIN_EXPECTED_VOLUME} AND delivered < expected * {LOW_VOLUME_SHARE} AS is_low"
+    )

@@ -48,10 +48,9 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that services send and the declared schemas drop: top-level keys and CRM properties."""
     landed, tables = _all_pages(spark, data_dir)
     declared = first_match({table.owns_page: _keys(table.schema) for table in tables})
-    catalogued = first_match(
-        {table.owns_page: _keys(table.schema["properties"].dataType) for table in tables if table.service == "crm"}
-    )
-    properties = f"array_except(IF(service = 'crm', {RECORD['properties'].keys}, NULL), CAST({catalogued} AS ARRAY<STRING>))"
+    crm = [table for table in tables if table.service == "crm"]
+    catalogued = first_match({table.owns_page: _keys(table.schema["properties"].dataType) for table in crm})
+    properties = f"array_except({RECORD['properties'].keys}, CAST({catalogued} AS ARRAY<STRING>))"
     nested = f"transform(coalesce({properties}, array()), name -> concat('properties.', name))"
     dropped = f"array_union(array_except({RECORD.keys}, {declared}), {nested})"
     return (

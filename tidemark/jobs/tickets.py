@@ -144,7 +144,9 @@ def tickets_as_of(spark: SparkSession, data_dir: str, as_of: datetime = datetime
 def ticket_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old and new value of every edit to a ticket's main fields, derived from its after-images."""
     fields = ["status", "priority", "subject", "assignee_id", "organization_id"]
-    changes = _both_feeds(Landing(spark, data_dir)).selectExpr("ticket_id", "updated_at", "delivery_id", IS_DELETE, *fields)
+    changes = _both_feeds(Landing(spark, data_dir)).selectExpr(
+        "ticket_id", "updated_at", "delivery_id", IS_DELETE, *fields
+    )
     return field_changes(changes, RULES, fields)
 
 
@@ -171,10 +173,14 @@ def ticket_daily_backlog(
     )
 
 
-def ticket_time_in_status(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 31, tzinfo=UTC)) -> DataFrame:
+def ticket_time_in_status(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 31, tzinfo=UTC)
+) -> DataFrame:
     """How long, in microseconds, and in how many spells each ticket held each status before the cutoff."""
     end, held = literal(cutoff), f"IF({IS_DELETE}, NULL, struct(status))"
-    changes = _both_feeds(Landing(spark, data_dir)).selectExpr("ticket_id", "updated_at", "delivery_id", IS_DELETE, "status")
+    changes = _both_feeds(Landing(spark, data_dir)).selectExpr(
+        "ticket_id", "updated_at", "delivery_id", IS_DELETE, "status"
+    )
 
     def neighbours(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.following(timeline.previous(rows, "held_before", held), "until", "updated_at")

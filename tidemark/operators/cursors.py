@@ -66,7 +66,9 @@ def next_batch(
     """
     place = tuple_of(map(quoted, order))
     if after is not None:
-        pending = pending.where(f"{quoted(order[0])} >= {literal(after[0])} AND {place} > {tuple_of(map(literal, after))}")
+        pending = pending.where(
+            f"{quoted(order[0])} >= {literal(after[0])} AND {place} > {tuple_of(map(literal, after))}"
+        )
     oldest = pending.orderBy(*order).limit(_HEADROOM * size)
     taken, distinct = oldest.selectExpr("count(*)", f"count(DISTINCT {place})").first()
     candidates = oldest if taken < _HEADROOM * size or distinct >= size else pending
@@ -84,13 +86,19 @@ def catch_up_pages(
     """Cut each scope's distinct rows into pages and batches, with ``last_<column>`` to resume after each."""
     columns = [quoted(name) for name in order]
     numbered = along_keys(
-        backlog.select(scope, *order), [quoted(scope)], columns, lambda rows, line: line.number(rows.distinct(), "_number")
+        backlog.select(scope, *order),
+        [quoted(scope)],
+        columns,
+        lambda rows, line: line.number(rows.distinct(), "_number"),
     )
     pages = numbered.groupBy(scope, F.expr(f"(_number - 1) div {page_size} + 1 AS page_no")).agg(
         F.expr("int(count(*)) AS changes"), *(F.max_by(name, "_number").alias(f"last_{name}") for name in order)
     )
     return pages.selectExpr(
-        quoted(scope), "page_no", f"(page_no - 1) div {pages_per_batch} + 1 AS batch_no", f"* EXCEPT ({quoted(scope)}, page_no)"
+        quoted(scope),
+        "page_no",
+        f"(page_no - 1) div {pages_per_batch} + 1 AS batch_no",
+        f"* EXCEPT ({quoted(scope)}, page_no)",
     )
 
 
@@ -104,11 +112,20 @@ def lookback_misses(
     """
     sequence = quoted(sequence_by)
     marked = along_keys(
-        versions, [quoted(scope)], [quoted(arrived_at), sequence], lambda rows, line: line.maximum(rows, "_mark", sequence)
+        versions,
+        [quoted(scope)],
+        [quoted(arrived_at), sequence],
+        lambda rows, line: line.maximum(rows, "_mark", sequence),
     )
     behind = micros_between(sequence, "_mark")
     counts = array_of(
-        struct_of({"lookback_seconds": str(seconds), "versions": "count(*)", "missed": f"count_if({behind} > {seconds} * 1000000L)"})
+        struct_of(
+            {
+                "lookback_seconds": str(seconds),
+                "versions": "count(*)",
+                "missed": f"count_if({behind} > {seconds} * 1000000L)",
+            }
+        )
         for seconds in lookbacks
     )
     return marked.groupBy(scope).agg(F.expr(f"{counts} AS counts")).selectExpr(quoted(scope), "inline(counts)")

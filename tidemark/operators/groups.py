@@ -54,4 +54,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node either points at one centre or is a centre that points nowhere."""
     ends = edges.selectExpr("stack(2, high, 1, low, 0) AS (node, points)")
-    return ends.groupBy("node").agg(F.expr("max(points) = 1 AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    return (
+        ends.groupBy("node")
+        .agg(F.expr("max(points) = 1 AND count(*) > 1 AS unsettled"))
+        .where("unsettled")
+        .isEmpty()
+    )

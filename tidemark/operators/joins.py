@@ -103,6 +103,9 @@ def as_of_join(
     events = materialize(dated.unionByName(asking, allowMissingColumns=True))
     # Versions have no _spread and so precede the rows of their instant, which it spreads over ranges.
     answered = along_keys(
-        events, ["_id"], ["_time", "_spread", "_tie"], lambda some, timeline: timeline.last_known(some, "_then", "_version")
+        events,
+        ["_id"],
+        ["_time", "_spread", "_tie"],
+        lambda some, timeline: timeline.last_known(some, "_then", "_version"),
     )
     return answered.where("_row IS NOT NULL").select("_row.*", "_then.*")

@@ -55,7 +55,9 @@ def hot_keys(changes: DataFrame, load: str, key: str, min_share: float) -> DataF
     )
 
 
-def forecast_volume(volumes: DataFrame, scope: str, first_day: date, training_days: int, forecast_days: int) -> DataFrame:
+def forecast_volume(
+    volumes: DataFrame, scope: str, first_day: date, training_days: int, forecast_days: int
+) -> DataFrame:
     """Learn each scope's usual daily volume, and set it beside what the following days ``delivered``.
 
     ``volumes`` has at most one row of ``day`` and ``volume`` per scope and day; a missing day is 0. The
@@ -70,7 +72,9 @@ def forecast_volume(volumes: DataFrame, scope: str, first_day: date, training_da
         .agg(F.expr("map_from_entries(collect_list(struct(offset, volume))) AS volumes"))
     )
     volume = "coalesce(try_element_at(volumes, offset), 0)"
-    learned = by_day.selectExpr("*", f"sort_array(transform(sequence(0, {training_days - 1}), offset -> {volume})) AS seen")
+    learned = by_day.selectExpr(
+        "*", f"sort_array(transform(sequence(0, {training_days - 1}), offset -> {volume})) AS seen"
+    )
     mean = f"aggregate(seen, 0L, (total, one) -> total + one) / {training_days}"
     median = f"(seen[{(training_days - 1) // 2}] + seen[{training_days // 2}]) / 2"
     ahead = f"explode(sequence({training_days}, {training_days + forecast_days - 1})) AS offset"

@@ -46,7 +46,8 @@ def explode_series(results: DataFrame, times: str, values: str) -> DataFrame:
     paired_times = f"slice({quoted(times)}, 1, coalesce(array_size({quoted(values)}), 0))"
     point = struct_of({"position": "_index + 1", "timestamp": "_time", "value": f"{quoted(values)}[_index]"})
     return results.selectExpr(
-        f"* EXCEPT ({quoted(times)}, {quoted(values)})", f"inline(transform({paired_times}, (_time, _index) -> {point}))"
+        f"* EXCEPT ({quoted(times)}, {quoted(values)})",
+        f"inline(transform({paired_times}, (_time, _index) -> {point}))",
     )
 
 
@@ -90,15 +91,22 @@ def long_form(summaries: DataFrame, series: Sequence[str], statistics: Sequence[
     """`period_summaries` as one row of ``timestamp``, ``statistic`` and ``value`` per wanted statistic."""
     if unknown := set(statistics) - STATISTICS.keys():
         raise ValueError(f"unknown statistics {sorted(unknown)}; choose from {list(STATISTICS)}")
-    rows = array_of(struct_of({"statistic": literal(name), "value": f"double({STATISTICS[name]})"}) for name in statistics)
+    rows = array_of(
+        struct_of({"statistic": literal(name), "value": f"double({STATISTICS[name]})"}) for name in statistics
+    )
     return summaries.selectExpr(*map(quoted, series), f"{PERIOD_START} AS timestamp", f"inline({rows})")
 
 
-def find_gaps(points: DataFrame, series: Sequence[str], time: str, period_seconds: int = DEFAULT_PERIOD_SECONDS) -> DataFrame:
+def find_gaps(
+    points: DataFrame, series: Sequence[str], time: str, period_seconds: int = DEFAULT_PERIOD_SECONDS
+) -> DataFrame:
     """The holes between consecutive times of each series: ``gap_start``, ``gap_end``, ``missing_periods``."""
     keys, period = [quoted(name) for name in series], period_seconds * 1_000_000
     paired = along_keys(
-        points.select(*series, time), keys, [quoted(time)], lambda rows, line: line.following(rows.distinct(), "gap_end", quoted(time))
+        points.select(*series, time),
+        keys,
+        [quoted(time)],
+        lambda rows, line: line.following(rows.distinct(), "gap_end", quoted(time)),
     )
     apart = micros_between(quoted(time), "gap_end")
     return paired.where(f"{apart} > {period}").selectExpr(

@@ -162,12 +162,21 @@ def _fold_verdicts(versions: str, version: str, max_deleted_share: float) -> str
     bit = "shiftleft(1, size(_state.verdicts))"
     is_listed, is_stored = f"_pattern.bits & {bit} != 0", "_pattern.bits & _state.stored_bit != 0"
     counts = struct_of(
-        {"listed": members(is_listed), "stored": members(is_stored), "gone": members(f"{is_stored} AND NOT {is_listed}")}
+        {
+            "listed": members(is_listed),
+            "stored": members(is_stored),
+            "gone": members(f"{is_stored} AND NOT {is_listed}"),
+        }
     )
     accepted = f"(_counts.listed > 0 AND _counts.gone <= {max_deleted_share} * _counts.stored)"
-    judged = verdict("_version", "_counts.listed", "_counts.gone", accepted, f"IF({accepted}, _counts.listed, _counts.stored)")
+    judged = verdict(
+        "_version", "_counts.listed", "_counts.gone", accepted, f"IF({accepted}, _counts.listed, _counts.stored)"
+    )
     step = struct_of(
-        {"stored_bit": f"IF({accepted}, {bit}, _state.stored_bit)", "verdicts": f"array_append(_state.verdicts, {judged})"}
+        {
+            "stored_bit": f"IF({accepted}, {bit}, _state.stored_bit)",
+            "verdicts": f"array_append(_state.verdicts, {judged})",
+        }
     )
     # The list starts with one null of the verdict's type, so its length is the next version's bit.
     blank = f"IF(false, {verdict(f'get({versions}, 0)', '0L', '0L', 'false', '0L')}, NULL)"

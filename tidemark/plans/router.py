@@ -41,10 +41,19 @@ class PageRouter:
         self._landing, self._workspace = landing, workspace
         common = {"mode": Mode.APPEND, "keys": (), "shape": _with_route}
         logs = [
-            PageTable(**common, service=table.service, name=table.name, fields=table.fields, envelope=table.envelope, context=table.context)
+            PageTable(
+                **common,
+                service=table.service,
+                name=table.name,
+                fields=table.fields,
+                envelope=table.envelope,
+                context=table.context,
+            )
             for table in tables
         ]
-        rest = _Unlisted(**common, service="unlisted", name="pages", fields="id STRING", envelope=lambda _: "NULL", listed=tables)
+        rest = _Unlisted(
+            **common, service="unlisted", name="pages", fields="id STRING", envelope=lambda _: "NULL", listed=tables
+        )
         self._tables = [*logs, rest]
         self.logs: dict[str, Destination] = {}
 
@@ -56,7 +65,11 @@ class PageRouter:
     def totals(self) -> DataFrame:
         """Pages, broken pages, valid and invalid records per service, table and feed, counted in what was written."""
         feeds = {name: condition for table in self._tables for name, condition in table.inputs.items()}
-        pages = open_inbox(self._landing, self._workspace).read(feeds).selectExpr(f"{_ROUTE_VALUE} AS {_ROUTE}", "'page' AS kind")
+        pages = (
+            open_inbox(self._landing, self._workspace)
+            .read(feeds)
+            .selectExpr(f"{_ROUTE_VALUE} AS {_ROUTE}", "'page' AS kind")
+        )
         valid = self._written(RECEIVED).selectExpr(_ROUTE, "'valid'")
         rejected = self._written(REJECTED).selectExpr(_ROUTE, f"IF({ORIGIN}.position IS NULL, 'broken', 'invalid')")
         return (

@@ -113,7 +113,11 @@ class TableEntry:
             return checked.where(f"{IS_REJECTED} OR {all_of(wanted)}") if wanted else checked
         if wanted:
             outside = f"{is_delete(schema)} OR {all_of(wanted)} IS NOT TRUE"
-            checked = checked.selectExpr("*", f"{outside} AS _outside").drop(IS_DELETE).withColumnRenamed("_outside", IS_DELETE)
+            checked = (
+                checked.selectExpr("*", f"{outside} AS _outside")
+                .drop(IS_DELETE)
+                .withColumnRenamed("_outside", IS_DELETE)
+            )
         return source.sequenced(checked)
 
 
@@ -151,7 +155,9 @@ def entries_from_spec(spec: Mapping[str, Any], catalog: SourceCatalog) -> list[T
         options = dict(stated.get("table_configuration") or {})
         table = _redeclared(table, options.pop("mode", None), options.pop("extra_fields", None))
         choices = {key: options.pop(key) for key in _CHOICES if key in options}
-        entries.append(TableEntry(table, **{key: stated.get(key) for key in _DESTINATION_KEYS}, **choices, scope=options))
+        entries.append(
+            TableEntry(table, **{key: stated.get(key) for key in _DESTINATION_KEYS}, **choices, scope=options)
+        )
     return entries
 
 

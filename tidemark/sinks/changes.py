@@ -48,12 +48,16 @@ class AuditedLatestTable(LatestTable):
 
     def merges(self) -> DataFrame:
         """Per batch: ``merge_no``, each feed's position, ``inserted``, ``updated``, ``deleted``, ``live_rows``."""
-        return self.folder.read(_MERGES).selectExpr("*", "sum(inserted - deleted) OVER (ORDER BY merge_no) AS live_rows")
+        return self.folder.read(_MERGES).selectExpr(
+            "*", "sum(inserted - deleted) OVER (ORDER BY merge_no) AS live_rows"
+        )
 
     def _merge(self, first_new: int) -> None:
         counts = merge_counts(self.received(slice(first_new)), self.received(slice(first_new, None)), self.rules)
         labels = {"merge_no": len(self.folder.paths(_MERGES)) + 1, **self.progress}
-        self.folder.append(_MERGES, counts.selectExpr(*(f"{at}L AS {quoted(name)}" for name, at in labels.items()), "*"))
+        self.folder.append(
+            _MERGES, counts.selectExpr(*(f"{at}L AS {quoted(name)}" for name, at in labels.items()), "*")
+        )
         super()._merge(first_new)
 
 

@@ -105,7 +105,7 @@ class Destination:
         return self.folder.read(REJECTED)
 
     def export(self) -> str:
-        """A plain Parquet folder with exactly the table's rows, for other tools. It is rewritten only after a change."""
+        """A plain Parquet folder of the table's rows for other tools, written anew only after a change."""
         if self.folder.notes.get("exported") != self.folder.version:
             with self.folder.commit():
                 self.folder.replace(_EXPORT, self.read())

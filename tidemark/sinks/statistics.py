@@ -36,7 +36,9 @@ class PeriodStatisticsTable(DistinctTable):
     last periods are not withheld, and late samples can be inspected.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: SampleColumns, period_seconds: int, lateness_seconds: int):
+    def __init__(
+        self, spark: SparkSession, path: str, columns: SampleColumns, period_seconds: int, lateness_seconds: int
+    ):
         self._columns, self._period, self._lateness = columns, whole_minutes(period_seconds), lateness_seconds
         rules = ChangeRules([columns.sample_id], columns.received, tie_breakers=[columns.sample_id])
         settings = {**asdict(columns), "period": self._period, "lateness": lateness_seconds}

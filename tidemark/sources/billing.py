@@ -13,7 +13,9 @@ _MONEY = "amount BIGINT, currency STRING"
 
 def _table(name: str, fields: str) -> PageTable:
     common = "id STRING NOT NULL, object STRING, created BIGINT, livemode BOOLEAN"
-    return PageTable(service="billing", name=name, cursor="created", envelope=array_under("data"), fields=f"{common}, {fields}")
+    return PageTable(
+        service="billing", name=name, cursor="created", envelope=array_under("data"), fields=f"{common}, {fields}"
+    )
 
 
 CUSTOMERS = _table(
@@ -42,7 +44,8 @@ INVOICES = _table(
 )
 
 SUBSCRIPTIONS = _table(
-    "subscriptions", "customer STRING, status STRING, current_period_end BIGINT, cancel_at_period_end BOOLEAN, items STRING"
+    "subscriptions",
+    "customer STRING, status STRING, current_period_end BIGINT, cancel_at_period_end BOOLEAN, items STRING",
 )
 
 REFUNDS = _table("refunds", f"{_MONEY}, charge STRING, status STRING, reason STRING")
@@ -70,7 +73,8 @@ TABLES = (
     _table("products", "name STRING, active BOOLEAN, deleted BOOLEAN"),
     _table(
         "prices",
-        "product STRING, unit_amount BIGINT, currency STRING, recurring STRUCT<interval: STRING, interval_count: BIGINT>",
+        """product STRING, unit_amount BIGINT, currency STRING,
+        recurring STRUCT<interval: STRING, interval_count: BIGINT>""",
     ),
     _table("plans", f"product STRING, {_MONEY}, interval STRING"),
 )

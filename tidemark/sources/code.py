@@ -103,7 +103,9 @@ BRANCHES = PageTable(
 ASSIGNEES = PageTable(**_PER_REPOSITORY, name="assignees", mode=Mode.SNAPSHOT, keys=[*REPOSITORY, "id"], fields=_MEMBER)
 
 COLLABORATORS = replace(
-    ASSIGNEES, name="collaborators", fields=f"{_MEMBER}, permissions STRUCT<admin: BOOLEAN, push: BOOLEAN, pull: BOOLEAN>"
+    ASSIGNEES,
+    name="collaborators",
+    fields=f"{_MEMBER}, permissions STRUCT<admin: BOOLEAN, push: BOOLEAN, pull: BOOLEAN>",
 )
 
 ORGANIZATIONS = PageTable(
@@ -114,7 +116,11 @@ ORGANIZATIONS = PageTable(
 )
 
 USERS = PageTable(
-    service="code", name="users", mode=Mode.SNAPSHOT, envelope=single_object, fields=f"{_MEMBER}, name STRING, email STRING"
+    service="code",
+    name="users",
+    mode=Mode.SNAPSHOT,
+    envelope=single_object,
+    fields=f"{_MEMBER}, name STRING, email STRING",
 )
 
 
@@ -182,7 +188,18 @@ TEAMS = _DetailedListing(
     scopes={"org": "substring_index(_team, '/', 1)"},
 )
 
-_UNJOINED = (ISSUES, PULL_REQUESTS, COMMENTS, COMMITS, REPOSITORIES, BRANCHES, ASSIGNEES, COLLABORATORS, ORGANIZATIONS, USERS)
+_UNJOINED = (
+    ISSUES,
+    PULL_REQUESTS,
+    COMMENTS,
+    COMMITS,
+    REPOSITORIES,
+    BRANCHES,
+    ASSIGNEES,
+    COLLABORATORS,
+    ORGANIZATIONS,
+    USERS,
+)
 
 TABLES = (*_UNJOINED, REVIEWS, TEAMS)
 DELIVERED = (*_UNJOINED, REVIEWS, TEAM_SUMMARIES, TEAM_DETAILS)

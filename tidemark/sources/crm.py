@@ -64,9 +64,13 @@ def association_rows(records: DataFrame) -> DataFrame:
 
     ``records`` has the delivered ``associations`` object as a variant. Custom types give no rows.
     """
-    kinds = first_match({f"source_table = '{name}'": array_of(map(literal, kinds)) for name, kinds in ASSOCIATIONS.items()})
+    kinds = first_match(
+        {f"source_table = '{name}'": array_of(map(literal, kinds)) for name, kinds in ASSOCIATIONS.items()}
+    )
     ids = first_match({f"kind = '{kind}'": association_ids(Json("associations")[kind]) for kind in _ALL_KINDS})
-    return records.selectExpr("*", f"explode({kinds}) AS kind").selectExpr("* EXCEPT (associations)", f"{ids} AS associated_ids")
+    return records.selectExpr("*", f"explode({kinds}) AS kind").selectExpr(
+        "* EXCEPT (associations)", f"{ids} AS associated_ids"
+    )
 
 
 def _table(object_type: str, properties: Mapping[str, T.DataType]) -> PageTable:

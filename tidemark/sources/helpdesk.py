@@ -16,15 +16,18 @@ INHERITED = ("id", "ticket_id", "created_at", "updated_at")
 
 def _table(name: str, fields: str) -> PageTable:
     common = "id BIGINT NOT NULL, created_at STRING, updated_at STRING"
-    return PageTable(service="helpdesk", name=name, cursor="updated_at", envelope=array_under(name), fields=f"{common}, {fields}")
+    return PageTable(
+        service="helpdesk", name=name, cursor="updated_at", envelope=array_under(name), fields=f"{common}, {fields}"
+    )
 
 
 def _comments_in_events(response: Json) -> str:
     """The comments of all ticket events on a page, in order. An event that is no object stays, to be rejected."""
-    event, child = Json("_event"), Json("_child")
-    comments = f"filter(coalesce({event['child_events'].items}, array()), _child -> {child['event_type'].text} = 'Comment')"
+    events, event, child = response["ticket_events"].items, Json("_event"), Json("_child")
+    children = f"coalesce({event['child_events'].items}, array())"
+    comments = f"filter({children}, _child -> {child['event_type'].text} = 'Comment')"
     completed = f"transform({comments}, _child -> {with_inherited(child, event, INHERITED)})"
-    return f"flatten(transform({response['ticket_events'].items}, _event -> IF({event.is_object}, {completed}, array(_event))))"
+    return f"flatten(transform({events}, _event -> IF({event.is_object}, {completed}, array(_event))))"
 
 
 TICKETS = _table(
@@ -35,13 +38,15 @@ TICKETS = _table(
 )
 
 USERS = _table(
-    "users", "email STRING, name STRING, role STRING, organization_id BIGINT, active BOOLEAN, user_fields MAP<STRING, STRING>"
+    "users",
+    "email STRING, name STRING, role STRING, organization_id BIGINT, active BOOLEAN, user_fields MAP<STRING, STRING>",
 )
 
 ORGANIZATIONS = _table("organizations", "name STRING, domain_names ARRAY<STRING>")
 
 TICKET_COMMENTS = replace(
-    _table("ticket_comments", "ticket_id BIGINT, type STRING, body STRING, author_id BIGINT"), envelope=_comments_in_events
+    _table("ticket_comments", "ticket_id BIGINT, type STRING, body STRING, author_id BIGINT"),
+    envelope=_comments_in_events,
 )
 
 TICKET_EVENTS = replace(

@@ -30,14 +30,16 @@ LANDED_SCHEMAS = {
         delivery_id BIGINT, ticket_id BIGINT, updated_at TIMESTAMP_LTZ, subdomain STRING, organization_id BIGINT,
         assignee_id BIGINT, status STRING, priority STRING, subject STRING, tags ARRAY<STRING>,
         via STRUCT<channel: STRING, rel: STRING>, sync_no INT, landed_at TIMESTAMP_LTZ""",
-    "ticket_deletes": "ticket_id BIGINT, updated_at TIMESTAMP_LTZ, subdomain STRING, sync_no INT, landed_at TIMESTAMP_LTZ",
+    "ticket_deletes": """
+        ticket_id BIGINT, updated_at TIMESTAMP_LTZ, subdomain STRING, sync_no INT, landed_at TIMESTAMP_LTZ""",
     "sync_cursors": "subdomain STRING, cursor_at TIMESTAMP_LTZ, start_at TIMESTAMP_LTZ, lookback_seconds INT",
     "collaborator_snapshots": """
         row_id BIGINT, sync_no INT, fetched_at TIMESTAMP_LTZ, repository_owner STRING, repository_name STRING,
         user_id BIGINT, login STRING, user_type STRING, site_admin BOOLEAN,
         permissions STRUCT<admin: BOOLEAN, push: BOOLEAN, pull: BOOLEAN>""",
     "metric_series": f"""
-        listing_id BIGINT, list_position INT, region STRING, namespace STRING, metric_name STRING, dimensions {_PAIRS}""",
+        listing_id BIGINT, list_position INT, region STRING, namespace STRING, metric_name STRING,
+        dimensions {_PAIRS}""",
     "metric_results": """
         result_id BIGINT, listing_id BIGINT, query_id STRING, fetched_at TIMESTAMP_LTZ, unit STRING,
         point_times ARRAY<TIMESTAMP_LTZ>, point_values ARRAY<DOUBLE>""",

@@ -71,7 +71,17 @@ class PointTable(SourceTable):
 
     def checked(self, landing: Landing, streaming: bool = False) -> DataFrame:
         points = result_points(landing.scan(RESULTS, streaming), listed_series(landing), self.statistics)
-        columns = ["namespace", "metric_name", "timestamp", "value", "statistic", "unit", "dimensions", "region", ORIGIN]
+        columns = [
+            "namespace",
+            "metric_name",
+            "timestamp",
+            "value",
+            "statistic",
+            "unit",
+            "dimensions",
+            "region",
+            ORIGIN,
+        ]
         return add_faults(points.selectExpr(*columns), missing(["timestamp"]))
 
 

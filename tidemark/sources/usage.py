@@ -150,7 +150,9 @@ COHORT_MEMBERS = _Membership(
     envelope=array_under("results"),
     fields="`$distinct_id` STRING NOT NULL",
     shape=_member,
-    parent=replace(COHORTS, shape=lambda columns, _: {"cohort_id": f"nullif({columns['id']}, 0)", "_sync_no": "sync_no"}),
+    parent=replace(
+        COHORTS, shape=lambda columns, _: {"cohort_id": f"nullif({columns['id']}, 0)", "_sync_no": "sync_no"}
+    ),
     link=Link(on=["cohort_id", "_sync_no"]),
     scopes={"cohort_id": "cohort_id"},
 )

@@ -24,7 +24,9 @@ def start_batches(
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def start_feed(stream: DataFrame, destination: Destination, feed: str = STREAM, every: str | None = None) -> StreamingQuery:
+def start_feed(
+    stream: DataFrame, destination: Destination, feed: str = STREAM, every: str | None = None
+) -> StreamingQuery:
     """Start applying a stream to a destination.
 
     After a stop Spark replays the batch that it had not yet marked as done. The destination records

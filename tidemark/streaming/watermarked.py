@@ -32,7 +32,9 @@ def dedupe_overlap(stream: DataFrame, keys: Sequence[str], time: str, lookback_s
     return stream.withWatermark(time, f"{lookback_seconds} seconds").dropDuplicatesWithinWatermark(list(keys))
 
 
-def windowed_summaries(samples: DataFrame, columns: SampleColumns, period_seconds: int, delay_seconds: int) -> DataFrame:
+def windowed_summaries(
+    samples: DataFrame, columns: SampleColumns, period_seconds: int, delay_seconds: int
+) -> DataFrame:
     """Running statistics per series and tumbling period, forgotten ``delay_seconds`` after the period ends."""
     counted = measured(samples, columns.time, columns.value)
     distinct = dedupe_overlap(counted, [columns.sample_id], columns.time, delay_seconds)
