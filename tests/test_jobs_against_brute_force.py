@@ -552,6 +552,19 @@ def first_load(landed):
             yield "metrics", sample["sample_id"], sample["sampled_at"]
 
 
+@expects(cursors.next_request_cursors)
+def request_cursors(landed):
+    tables = [f"{service}.{name}" for service in ("billing", "crm", "helpdesk") for name in landed.tables(service)]
+    times = defaultdict(list)
+    for table in [*tables, "usage.engage", "code.issues", "code.pull_requests", "code.comments"]:
+        lookback = timedelta(seconds=300 * table.startswith("code."))
+        for change in landed.changes(table):
+            when = EPOCH + timedelta(seconds=change.sequence) if isinstance(change.sequence, int) else change.sequence
+            request = (*change.row.pick(f"service source_table account {REPO}"), change.is_delete)
+            times[request] += [when - lookback] if when else []
+    return [(*request, max(reached, default=None)) for request, reached in times.items()]
+
+
 @expects(cursors.sync_by_cursor)
 def polled_tickets(landed):
     cursor = {row["subdomain"]: row["cursor_at"] or row["start_at"] for row in landed.rows("sync_cursors")}

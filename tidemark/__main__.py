@@ -51,9 +51,8 @@ def _sync(catalog: SourceCatalog, arguments: argparse.Namespace) -> None:
 
 
 def _list_tables(catalog: SourceCatalog, _: argparse.Namespace) -> None:
-    for service in catalog.services():
-        for table in catalog.tables(service):
-            print(table.full_name, table.mode, ",".join(table.keys), table.cursor or "", sep="\t")
+    for table in catalog.all_tables():
+        print(table.full_name, table.mode, ",".join(table.keys), table.cursor or "", sep="\t")
 
 
 def _load_spec(path: Path) -> Any:

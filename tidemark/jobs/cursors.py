@@ -12,7 +12,10 @@ from tidemark.functions.sql import literal
 from tidemark.functions.times import epoch_date, utc_date
 from tidemark.jobs.metrics import SAMPLES
 from tidemark.jobs.tickets import CHANGES, RULES
+from tidemark.operators.changes import IS_DELETE
+from tidemark.operators.conform import Columns
 from tidemark.operators.cursors import (
+    NEXT_CURSOR,
     READ_FROM,
     catch_up_pages,
     lookback_misses,
@@ -26,7 +29,9 @@ from tidemark.plans.cursor_loop import run_by_cursor
 from tidemark.runtime import materialize, new_folder
 from tidemark.sinks.changes import LatestTable
 from tidemark.sinks.cursors import CursorTable
+from tidemark.sources.catalog import SourceCatalog
 from tidemark.sources.landing import Landing
+from tidemark.sources.pages import PageTable, read_together
 from tidemark.sources.table import ORIGIN
 from tidemark.sources.usage import EVENTS
 
@@ -38,6 +43,7 @@ METRIC_HORIZON = timedelta(minutes=60)
 AS_OF = datetime(2025, 3, 30, 23, 30, tzinfo=UTC)
 
 _CURSOR_ORDER = ("updated_at", "ticket_id", "delivery_id")
+_REQUEST_SCOPE = ("account", "repository_owner", "repository_name")
 
 
 def sync_by_cursor(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -71,6 +77,27 @@ def advance_cursors(spark: SparkSession, data_dir: str, workspace: str | None =
     return advanced.withColumnRenamed("newest", "max_updated_at")
 
 
+def next_request_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the fetcher of each paged change feed should resume: its newest landed change, less its lookback.
+
+    There is one cursor per account, table and repository, and a separate one for deletes. It comes from
+    the valid records that have landed, never from the clock.
+    """
+
+    def request(table: PageTable, columns: Columns) -> Columns:
+        resume_at = f"{table.cursor_value(columns)} - {table.lookback_seconds}"
+        return {**{name: name for name in _REQUEST_SCOPE}, "resume_at": resume_at}
+
+    landing = Landing(spark, data_dir)
+    tables = SourceCatalog(landing).all_tables()
+    feeds = [table for table in tables if isinstance(table, PageTable) and table.mode.is_change_feed]
+    return (
+        read_together(landing, feeds, request)
+        .groupBy("service", "source_table", *_REQUEST_SCOPE, IS_DELETE)
+        .agg(F.expr(f"timestamp_seconds(max(try_cast(resume_at AS DECIMAL(18, 6)))) AS {NEXT_CURSOR}"))
+    )
+
+
 def initial_load_horizon(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """What a first load takes: events of the last ten whole UTC days and today, and an hour of metrics."""
     landing = Landing(spark, data_dir)

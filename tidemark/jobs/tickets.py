@@ -46,28 +46,36 @@ _LATEST = ("ticket_id", "updated_at", "delivery_id", *PAYLOAD)
 _VERSION = ("ticket_id", *INTERVAL, *PAYLOAD)
 
 
-def cdc_latest_state(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def cdc_latest_state(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, rules: ChangeRules = RULES
+) -> DataFrame:
     """The latest row of each ticket, whatever the order in which its changes arrived."""
-    changes = _set_null_keys_aside(Landing(spark, data_dir).read(CHANGES), workspace)
-    return latest_state(changes, RULES).selectExpr(*_LATEST)
+    changes = _set_null_keys_aside(Landing(spark, data_dir).read(CHANGES), rules, workspace)
+    return latest_state(changes, rules).selectExpr(*_LATEST)
 
 
-def cdc_latest_with_deletes(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def cdc_latest_with_deletes(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, rules: ChangeRules = RULES
+) -> DataFrame:
     """The latest row of each ticket that has not been deleted since."""
-    changes = _set_null_keys_aside(_both_feeds(Landing(spark, data_dir)), workspace)
-    return latest_state(changes, RULES).selectExpr(*_LATEST)
+    changes = _set_null_keys_aside(_both_feeds(Landing(spark, data_dir)), rules, workspace)
+    return latest_state(changes, rules).selectExpr(*_LATEST)
 
 
-def cdc_history(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def cdc_history(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, rules: ChangeRules = RULES
+) -> DataFrame:
     """Every version of each ticket with the interval in which it was valid."""
-    changes = _set_null_keys_aside(Landing(spark, data_dir).read(CHANGES), workspace)
-    return history(changes, RULES).selectExpr(*_VERSION)
+    changes = _set_null_keys_aside(Landing(spark, data_dir).read(CHANGES), rules, workspace)
+    return history(changes, rules).selectExpr(*_VERSION)
 
 
-def cdc_history_with_deletes(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def cdc_history_with_deletes(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, rules: ChangeRules = RULES
+) -> DataFrame:
     """Ticket history in which a delete closes a version and a later upsert opens another."""
-    changes = _set_null_keys_aside(_both_feeds(Landing(spark, data_dir)), workspace)
-    return history(changes, RULES).selectExpr(*_VERSION)
+    changes = _set_null_keys_aside(_both_feeds(Landing(spark, data_dir)), rules, workspace)
+    return history(changes, rules).selectExpr(*_VERSION)
 
 
 def cdc_merge_by_sync(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -200,10 +208,10 @@ def _both_feeds(landing: Landing) -> DataFrame:
     return union_feeds(landing.read(CHANGES), landing.read(DELETES))
 
 
-def _set_null_keys_aside(changes: DataFrame, workspace: str | None) -> DataFrame:
-    """Quarantine the rows without a ticket, which Parquet statistics find cheaply, and return the others."""
+def _set_null_keys_aside(changes: DataFrame, rules: ChangeRules, workspace: str | None) -> DataFrame:
+    """Write the rows without a key to the workspace's quarantine, and return the others."""
     spark = changes.sparkSession
     quarantine = TableFolder(spark, f"{workspace or new_folder(spark)}/quarantine/{CHANGES}")
     with quarantine.commit():
-        quarantine.replace(REJECTED, add_faults(changes.where(f"NOT {RULES.has_key}"), missing(RULES.keys)))
-    return changes.where(RULES.has_key)
+        quarantine.replace(REJECTED, add_faults(changes.where(f"NOT {rules.has_key}"), missing(rules.keys)))
+    return changes.where(rules.has_key)

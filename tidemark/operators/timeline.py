@@ -125,7 +125,9 @@ class _SplitTimeline(Timeline):
             .selectExpr("_key", "_range", f"{carry} AS _carry")
         )
         result = scan.combine.format(within=scan.within.format(value=value, window=self._window), window=self._window)
-        return rows.join(carried, ["_key", "_range"]).selectExpr("* EXCEPT (_carry)", f"{result} AS {quoted(name)}")
+        # Every row has a match; the left join only ensures that it is never the rows that are broadcast.
+        joined = rows.join(carried, ["_key", "_range"], "left")
+        return joined.selectExpr("* EXCEPT (_carry)", f"{result} AS {quoted(name)}")
 
 
 Walk = Callable[[DataFrame, Timeline], DataFrame]

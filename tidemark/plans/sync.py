@@ -82,7 +82,9 @@ def sync_through(landing: Landing, entry: TableEntry, workspace: str, sync_no: i
         pages = pages.where(f"sync_no > {destination.progress['sync_no']}")
     if sync_no is None:
         sync_no = max(versions_of(pages, "sync_no"), default=destination.progress.get("sync_no", 0))
-    destination.apply(entry.prepare(entry.source.check(pages.where(f"sync_no <= {sync_no}"))), {"sync_no": sync_no})
+    batch, reached = entry.prepare(entry.source.check(pages.where(f"sync_no <= {sync_no}"))), {"sync_no": sync_no}
+    # With nothing new the batch is empty, and applying it only adds newly declared columns.
+    destination.apply(batch, None if destination.has_applied(reached) else reached)
     return destination
 
 

@@ -38,9 +38,10 @@ class DistinctTable(KeyedDestination):
         earliest, latest = (incoming.selectExpr(f"{bound}({sequence})").scalar() for bound in ("min", "max"))
         stored = self.received(slice(first_new))
         nearby = stored.where(stored[sequence].between(earliest, latest)).selectExpr(f"{change} AS _change")
-        # Narrowing the stored side first lets a small batch be broadcast, which an anti join alone cannot do.
-        known = lookup(nearby, incoming.selectExpr(f"{change} AS _change"), ["_change"], "left_semi")
-        self.folder.replace(RECEIVED, lookup(incoming, known, {"_change": change}, "left_anti"), keep=first_new)
+        # An anti join would shuffle all of these. Hashes, which a batch can usually broadcast, thin them out first.
+        hashes = incoming.selectExpr(f"xxhash64({change}) AS _hash")
+        suspects = lookup(nearby, hashes, {"_hash": "xxhash64(_change)"}, "left_semi")
+        self.folder.replace(RECEIVED, lookup(incoming, suspects, {"_change": change}, "left_anti"), keep=first_new)
 
 
 class ChildTable(Destination):

@@ -36,6 +36,9 @@ class SourceCatalog:
         declared = {table.name: table for table in self._known.values() if table.service == service}
         return list({**(self._crm if service == "crm" else {}), **declared}.values())
 
+    def all_tables(self) -> list[SourceTable]:
+        return [table for service in self.services() for table in self.tables(service)]
+
     def table(self, full_name: str) -> SourceTable:
         """The table called ``service.name``."""
         service, _, name = full_name.partition(".")

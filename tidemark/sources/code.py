@@ -11,6 +11,7 @@ from tidemark.functions.json_text import Json
 from tidemark.functions.reshape import flatten_paths
 from tidemark.functions.sql import plain_number
 from tidemark.operators.conform import Columns, add_faults
+from tidemark.operators.cursors import DEFAULT_LOOKBACK_SECONDS
 from tidemark.operators.joins import Link, children_of
 from tidemark.operators.snapshots import newest_snapshot, versions_of
 from tidemark.sources.pages import LinkedTable, PageTable, bare_array, single_object
@@ -31,6 +32,7 @@ ISSUES = PageTable(
     **_WITH_STATE,
     name="issues",
     cursor="updated_at",
+    lookback_seconds=DEFAULT_LOOKBACK_SECONDS,
     fields=f"""
         id BIGINT NOT NULL, number BIGINT NOT NULL, title STRING, body STRING, state STRING, locked BOOLEAN,
         comments BIGINT, created_at STRING, updated_at STRING, closed_at STRING, user {_USER},
@@ -42,6 +44,7 @@ PULL_REQUESTS = PageTable(
     **_WITH_STATE,
     name="pull_requests",
     cursor="updated_at",
+    lookback_seconds=DEFAULT_LOOKBACK_SECONDS,
     fields=f"""
         id BIGINT NOT NULL, number BIGINT NOT NULL, state STRING, title STRING, draft BOOLEAN, created_at STRING,
         updated_at STRING, closed_at STRING, merged_at STRING, user {_USER},
@@ -52,6 +55,7 @@ COMMENTS = PageTable(
     **_PER_REPOSITORY,
     name="comments",
     cursor="updated_at",
+    lookback_seconds=DEFAULT_LOOKBACK_SECONDS,
     fields=f"id BIGINT NOT NULL, issue_url STRING, body STRING, user {_USER}, created_at STRING, updated_at STRING",
 )
 

@@ -53,12 +53,14 @@ class PageTable(JsonTable):
     context: columns of the page, set from the request, that every record needs and inherits.
     landed_as: the ``source_table`` of its pages, where that is not its name.
     has_archive: the service lists deleted records in an ``archived`` feed.
+    lookback_seconds: how far before the newest change its next request should start, to catch late ones.
     """
 
     envelope: Envelope
     context: Sequence[str] = ()
     landed_as: str | None = None
     has_archive: bool = False
+    lookback_seconds: int = 0
 
     @property
     def owns_page(self) -> str:
@@ -97,6 +99,13 @@ class PageTable(JsonTable):
         """The table's columns in terms of a typed record and its page."""
         return self.shape({**declared_columns(record, self.schema), **{name: name for name in self.context}}, RECORD)
 
+    def cursor_value(self, columns: Columns) -> str:
+        """The cursor among `columns` as an exact number; a time delivered as text gives epoch seconds."""
+        value = value_at(self.cursor, columns)
+        if isinstance(type_at(self.schema, self.cursor), T.StringType):
+            value = f"unix_micros({let('_text', value, self.read_time('_text'))}) * 0.000001"
+        return f"CAST({value} AS DECIMAL(25, 6))"
+
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class LinkedTable(PageTable):
@@ -196,11 +205,8 @@ def current_together(records: DataFrame) -> DataFrame:
 
 def _change_columns(table: PageTable, columns: Columns) -> Columns:
     """Key, sequence and delete flag in types that every table can share."""
-    sequence = value_at(table.cursor, columns)
-    if isinstance(type_at(table.schema, table.cursor), T.StringType):
-        sequence = f"unix_micros({let('_text', sequence, table.read_time('_text'))})"
     return {
         "_key": array_of(f"string({value_at(key, columns)})" for key in table.keys),
-        SEQUENCE: sequence,
+        SEQUENCE: table.cursor_value(columns),
         IS_DELETE: f"feed = '{ARCHIVED}'" if table.mode is Mode.CDC_WITH_DELETES else "false",
     }
