@@ -139,7 +139,7 @@ class Landed:
         """A change-feed table by its default key and cursor, unless others are given."""
         service, _, name = table.partition(".")
         default_key, cursor, default_sequence = _DEFAULTS[table if service == "usage" else service]
-        uncompared = {"associations", None if sequence else cursor}
+        uncompared = {"associations", "archivedAt", None if sequence else cursor}
         return [
             Change(
                 record[key or default_key],

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pytest
 
+from tests.support import LandingZone
 from tidemark.runtime import SHARED_FOLDER_SETTING, session_builder
 from tidemark.sources.landing import LANDED_SCHEMAS
 
@@ -54,6 +57,20 @@ def duck(data_dir):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def job_results(request, spark, data_dir) -> dict[Callable, Future]:
+    """The result of each ``job`` that the module's selected tests ask for, computed side by side to save time."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    jobs = [item.callspec.params["job"] for item in tests if "job_results" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(lambda run: run(spark, data_dir).toArrow(), job) for job in jobs}
+
+
+@pytest.fixture
+def zone(spark, tmp_path) -> LandingZone:
+    return LandingZone(spark, tmp_path)
+
+
 @pytest.fixture
 def session_settings(spark):
     """Change session settings for one test."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import json
 import math
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -34,19 +35,18 @@ def frame(spark, schema: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), as_schema(schema))
 
 
-def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame | pa.Table | Iterable, *columns: str) -> list[tuple]:
     """A result as sorted tuples, with structs and maps as dicts."""
     if isinstance(result, DataFrame):
         result = (result.selectExpr(*columns) if columns else result).toArrow()
-    values = [column.to_pylist(maps_as_pydicts="strict") for column in result.columns]
-    return sorted((_in_utc(row) for row in zip(*values, strict=True)), key=_sort_key)
+    if isinstance(result, pa.Table):
+        result = zip(*(column.to_pylist(maps_as_pydicts="strict") for column in result.columns), strict=True)
+    return sorted((_in_utc(tuple(row)) for row in result), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame | list[tuple], expected) -> None:
-    """The same rows as often, in any order. Floats may differ by summation order."""
-    actual = rows_of(actual) if isinstance(actual, DataFrame) else sorted(actual, key=_sort_key)
-    is_table = isinstance(expected, (DataFrame, pa.Table))
-    expected = rows_of(expected) if is_table else sorted((_in_utc(tuple(row)) for row in expected), key=_sort_key)
+def assert_same_rows(actual, expected) -> None:
+    """Two results or lists of rows hold the same rows as often. Floats may differ by summation order."""
+    actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in itertools.zip_longest(actual, expected):
         assert _same(got, wanted), f"{len(actual)} rows against {len(expected)} expected; got {got}, expected {wanted}"
 
@@ -64,7 +64,9 @@ class LandingZone(Landing):
     def land(self, name: str, rows, schema: str | None = None) -> None:
         folder = Path(self.path(name))
         folder.mkdir(exist_ok=True)
-        pq.write_table(arrow_table(schema or LANDED_SCHEMAS[name], rows), folder / f"{next(self._numbers):05d}.parquet")
+        draft = folder / "_draft"
+        pq.write_table(arrow_table(schema or LANDED_SCHEMAS[name], rows), draft)
+        draft.rename(folder / f"{next(self._numbers):05d}.parquet")
 
     def page(self, table: str, body, sync_no: int = 1, **columns) -> dict:
         """A row of ``api_pages`` that landed after all earlier ones. A body that is not text is written as JSON."""

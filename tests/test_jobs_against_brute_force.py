@@ -600,5 +600,5 @@ def landed(spark, data_dir):
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_matches_brute_force(job, spark, data_dir, landed):
-    assert_same_rows(job(spark, data_dir), EXPECTED[job](landed))
+def test_job_matches_brute_force(job, job_results, landed):
+    assert_same_rows(job_results[job].result(), EXPECTED[job](landed))

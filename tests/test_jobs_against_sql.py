@@ -54,19 +54,18 @@ JOBS = [
 SAME_AS = {"stream_history": "cdc_history_with_deletes", "stream_latest_state": "cdc_latest_with_deletes"}
 
 
-def check(job, spark, data_dir, duck):
+def check(job, result, duck):
     expected = duck.sql(plain_sql(SAME_AS.get(job.__name__, job.__name__))).to_arrow_table()
-    result = job(spark, data_dir)
-    assert result.columns == expected.column_names
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(job, spark, data_dir, duck):
-    check(job, spark, data_dir, duck)
+def test_job_matches_its_sql(job, job_results, duck):
+    check(job, job_results[job].result(), duck)
 
 
 @pytest.mark.parametrize("job", WINDOWED, ids=lambda job: job.__name__)
 def test_splitting_hot_keys_changes_no_row(job, spark, data_dir, duck, session_settings):
     session_settings({HOT_KEY_ROWS_SETTING: "40", "spark.sql.shuffle.partitions": "40"})
-    check(job, spark, data_dir, duck)
+    check(job, job(spark, data_dir).toArrow(), duck)

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import LandingZone, rows_of
+from tests.support import rows_of
 from tidemark import LineTable, Mode, ScdType, TableEntry, sync_spec, sync_tables
 from tidemark.__main__ import main
 from tidemark.plans.router import PageRouter
@@ -19,11 +19,6 @@ from tidemark.sources import code, usage
 from tidemark.sources.helpdesk import TICKET_FEED
 
 
-@pytest.fixture
-def zone(spark, tmp_path):
-    return LandingZone(spark, tmp_path)
-
-
 def issue(number, day, state="open", **more):
     return {"id": number, "number": number, "state": state, "updated_at": f"2025-03-{day:02d}T00:00:00Z", **more}
 

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 
 from tidemark.functions.sql import let, literal, quoted
 
-# A Unicode noncharacter: reserved for a program's own use, so it does not occur in exchanged text.
-NUMBER_MARK = "\ufdd0"
+# Two Unicode noncharacters: those are reserved for a program's own use and not meant for exchange.
+NUMBER_MARK = "\ufdd0\ufdef"
 
 _LOSSY_NUMBER = r"-0|-?\d++(?:\.\d*0|(?:\.\d++)?[eE][+-]?\d++)|-?[\d.]{38,}+"
 _HAS_LOSSY_NUMBER = rf"[:,\[]\s*+(?=[-\d])(?:{_LOSSY_NUMBER})\s*+[,}}\]]"

@@ -7,7 +7,7 @@ from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.sql import literal, quoted
 from tidemark.operators.snapshots import versions_of
@@ -54,7 +54,7 @@ def sync_tables(
 
     def checked_destination(entry: TableEntry) -> Destination:
         entry.source.check_fields(landing)
-        destination = open_destination(landing, entry, workspace)
+        destination = open_destination(landing.spark, entry, workspace)
         if entry.name not in full_refresh:
             destination.check_settings()
         return destination
@@ -76,7 +76,7 @@ def sync_through(landing: Landing, entry: TableEntry, workspace: str, sync_no: i
     This suits a landing whose syncs are complete when they are loaded; progress is the sync number.
     """
     entry.source.check_fields(landing)
-    destination = open_destination(landing, entry, workspace, progress_by="sync_no")
+    destination = open_destination(landing.spark, entry, workspace, progress_by="sync_no")
     pages = landing.read(PAGES)
     if "sync_no" in destination.progress:
         pages = pages.where(f"sync_no > {destination.progress['sync_no']}")
@@ -94,7 +94,8 @@ def sync_report(entries: Iterable[TableEntry], destinations: Mapping[str, Destin
     def report(entry: TableEntry) -> DataFrame:
         mode = entry.source.mode
         scd_type = None if mode is Mode.APPEND else 2 if entry.keeps_history else 1
-        return destinations[entry.name].read().selectExpr(
+        rows = destinations[entry.name].read()
+        return rows.selectExpr(
             f"{literal(entry.name_parts[-1])} AS destination",
             f"{literal(mode)} AS mode",
             f"int({literal(scd_type)}) AS scd_type",
@@ -117,9 +118,9 @@ def open_inbox(landing: Landing, workspace: str) -> PageInbox:
     return PageInbox(landing, f"{workspace}/inbox")
 
 
-def open_destination(landing: Landing, entry: TableEntry, workspace: str, **settings: str) -> Destination:
+def open_destination(spark: SparkSession, entry: TableEntry, workspace: str, **settings: str) -> Destination:
     """The destination that an entry writes to, of the kind that its mode and history type call for."""
-    spark, table = landing.spark, entry.source
+    table = entry.source
     path = f"{workspace}/tables/{entry.name}"
     settings |= {"source": table.full_name, "mode": table.mode, "scope": dict(entry.scope)}
     options = {"strict": entry.strict, "settings": settings}

@@ -95,7 +95,7 @@ def _table(object_type: str, properties: Mapping[str, T.DataType]) -> PageTable:
         fields=T.StructType([*as_schema(_COMMON_FIELDS), T.StructField("properties", _property_struct(properties))]),
         shape=shape,
         # Incremental reads omit associations, so their absence is no change.
-        uncompared=kinds,
+        uncompared=[*kinds, "archivedAt"],
     )
 
 

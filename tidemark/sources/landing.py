@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,11 +110,13 @@ class ReplayedLanding(Landing):
     def __init__(self, spark: SparkSession, root: str, workspace: str, batches: int = 3):
         super().__init__(spark, root)
         self._workspace, self._batches = workspace, batches
+        self._cutting = threading.Lock()
 
     def stream(self, name: str, schema: str | None = None) -> DataFrame:
         schema, path = schema or LANDED_SCHEMAS[name], self.path(name)
         if not Files(self.spark, path).is_folder(path):
-            path = self._deliveries(name, schema)
+            with self._cutting:
+                path = self._deliveries(name, schema)
         files = len(self.spark.read.schema(schema).parquet(path).inputFiles())
         return self._stream_path(path, schema, maxFilesPerTrigger=max(1, math.ceil(files / self._batches)))
 

@@ -156,6 +156,8 @@ class JsonTable(SourceTable):
 
     def check_fields(self, landing: Landing) -> None:
         """Planning the table is costly, and only needed to look inside its columns or at its origin."""
-        paths = {*self.keys, *filter(None, [self.cursor])}
-        if not paths <= self.columns("record").keys():
+        columns = self.columns("record").keys()
+        if IS_DELETE in columns:
+            raise ValueError(f"{IS_DELETE} marks the rows of a delete feed; rename that column of {self.full_name}")
+        if not {*self.keys, *filter(None, [self.cursor])} <= columns:
             super().check_fields(landing)

@@ -32,9 +32,14 @@ def start_feed(
     After a stop Spark replays the batch that it had not yet marked as done. The destination records
     each batch's number under the name ``feed`` together with its rows, and so skips it if it had it.
     """
+
+    def apply(batch: DataFrame, number: int) -> None:
+        if not destination.apply(batch, {feed: number}):
+            # A stateful operator upstream only saves its state when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+
     destination.check_settings()
-    checkpoint = destination.checkpoint(feed)
-    return start_batches(stream, checkpoint, lambda batch, number: destination.apply(batch, {feed: number}), every)
+    return start_batches(stream, destination.checkpoint(feed), apply, every)
 
 
 def catch_up(stream: DataFrame, destination: Destination, feed: str = STREAM) -> None:
