@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -84,17 +85,18 @@ def test_the_landing_may_be_partitioned_by_table(zone):
     assert rows_of(commits.read(), "sha", "_origin.sync_no") == [("a", 4)]
 
 
-def test_polling_resumes_each_connection_from_its_own_offset(spark, tmp_path):
-    orders = LineTable(
-        service="shop",
-        name="orders",
-        mode="append",
-        fields="id STRING NOT NULL",
-        landed="orders",
-        text="payload",
-        origin=["sync_no", "position"],
-    )
+ORDERS = LineTable(
+    service="shop",
+    name="orders",
+    mode="append",
+    fields="id STRING NOT NULL, revision INT",
+    landed="orders",
+    text="payload",
+    origin=["sync_no", "position"],
+)
+
 
+def test_polling_resumes_each_connection_from_its_own_offset(spark, tmp_path):
     def poll(available):
         def read(connection, offset):
             shop, start = connection["shop"], offset.get("next", 0)
@@ -103,7 +105,7 @@ def test_polling_resumes_each_connection_from_its_own_offset(spark, tmp_path):
             end = min(start + 2, available[shop])
             return ({"id": f"{shop}{number}"} for number in range(start, end)), {"next": end}
 
-        stored = sync_by_polling(frame(spark, "shop STRING", zip(available)), read, TableEntry(orders), str(tmp_path))
+        stored = sync_by_polling(frame(spark, "shop STRING", zip(available)), TableEntry(ORDERS), str(tmp_path), read)
         return " ".join(key for (key,) in rows_of(stored.read(), "id"))
 
     assert poll({"a": 3, "b": 1}) == "a0 a1 a2 b0"
@@ -111,3 +113,14 @@ def test_polling_resumes_each_connection_from_its_own_offset(spark, tmp_path):
         poll({"a": 4, "b": None})
     assert poll({"a": 4}) == "a0 a1 a2 a3 b0"
     assert poll({"a": 4, "b": 2, "c": 0}) == "a0 a1 a2 a3 b0 b1"
+
+
+def test_polling_a_delete_feed_and_a_source_without_offsets(spark, tmp_path):
+    def listing(*keys):
+        return lambda *_: ([{"id": key, "revision": 1} for key in keys], None)
+
+    entry = TableEntry(replace(ORDERS, mode="cdc_with_deletes", cursor="revision", deletes="cancellations"))
+    with pytest.raises(ValueError, match="read_deletes"):
+        sync_by_polling(spark.range(1), entry, str(tmp_path), listing("a", "b"))
+    stored = sync_by_polling(spark.range(1), entry, str(tmp_path), listing("a", "b"), listing("a"))
+    assert rows_of(stored.read(), "id") == [("b",)]

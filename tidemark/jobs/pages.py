@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.faults import FAULTS, RAW
 from tidemark.functions.json_text import json_text
-from tidemark.functions.sql import array_of, first_match, literal
-from tidemark.functions.typed_json import json_key
 from tidemark.jobs.common import replayed
 from tidemark.operators.audits import incomplete_reads
 from tidemark.operators.conform import RECORD, add_faults, rejected_rows
@@ -18,6 +15,7 @@ from tidemark.runtime import new_folder
 from tidemark.sinks.appends import AppendTable
 from tidemark.sources import pages
 from tidemark.sources.catalog import SourceCatalog
+from tidemark.sources.drift import dropped_fields, suggested_types
 from tidemark.sources.landing import Landing
 from tidemark.sources.pages import BROKEN_PAGE, PAGES, PageTable
 from tidemark.streaming.feed import catch_up
@@ -46,19 +44,13 @@ def stream_page_router(spark: SparkSession, data_dir: str, workspace: str | None
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that services send and the declared schemas drop: top-level keys and CRM properties."""
-    landed, tables = _all_pages(spark, data_dir)
-    declared = first_match({table.owns_page: _keys(table.schema) for table in tables})
-    crm = [table for table in tables if table.service == "crm"]
-    catalogued = first_match({table.owns_page: _keys(table.schema["properties"].dataType) for table in crm})
-    properties = f"array_except({RECORD['properties'].keys}, CAST({catalogued} AS ARRAY<STRING>))"
-    nested = f"transform(coalesce({properties}, array()), name -> concat('properties.', name))"
-    dropped = f"array_union(array_except({RECORD.keys}, {declared}), {nested})"
-    return (
-        pages.unwrap_pages(landed, tables)
-        .selectExpr("service", "source_table", "sync_no", f"explode({dropped}) AS field")
-        .groupBy("service", "source_table", "field")
-        .agg(*_occurrences())
-    )
+    dropped = dropped_fields(*_all_pages(spark, data_dir))
+    return dropped.groupBy("service", "source_table", "field").agg(*_occurrences())
+
+
+def suggest_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A type for every field that is delivered but not declared, ready for a table's ``extra_fields``."""
+    return suggested_types(*_all_pages(spark, data_dir))
 
 
 def audit_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +84,3 @@ def _occurrences() -> list[Column]:
 def _all_pages(spark: SparkSession, data_dir: str, streaming: bool = False) -> tuple[DataFrame, list[PageTable]]:
     landing = Landing(spark, data_dir)
     return landing.spread(PAGES, landing.scan(PAGES, streaming)), SourceCatalog(landing).delivered()
-
-
-def _keys(schema: T.StructType) -> str:
-    return array_of(literal(json_key(field)) for field in schema)

@@ -26,6 +26,9 @@ from tidemark.runtime import materialize
 HOT_KEY_ROWS_SETTING = "spark.tidemark.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
+# Bounds the hot keys and, at twice as many, their ranges. Any other key has under 1/10000 of the rows.
+_MAX_HOT_KEYS = 10_000
+
 _SAMPLES_PER_HOT_KEY = 50
 _SAMPLES_PER_RANGE = 10
 _SEED = 1
@@ -164,7 +167,7 @@ def _find_hot_keys(keyed: DataFrame) -> _HotKeys:
     """Keys that would fill more than half of an average task: at most two per shuffle partition."""
     settings = keyed.sparkSession.conf
     smallest = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    most = 2 * int(settings.get("spark.sql.shuffle.partitions"))
+    most = min(2 * int(settings.get("spark.sql.shuffle.partitions")), _MAX_HOT_KEYS)
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / smallest)
     sample = keyed.selectExpr("xxhash64(_key) AS hash").sample(fraction, _SEED)
     largest = sample.rollup("hash").count().orderBy(F.desc("count")).take(most + 1)

@@ -23,8 +23,8 @@ from tidemark.sinks.folder import TableFolder
 Offset = dict[str, Any]
 
 # Given a connection and an offset, at first {}, returns some records and the offset after them.
-# Returning the same offset again means that the connection has caught up.
-Reader = Callable[[dict[str, Any], Offset], tuple[Iterable[Any], Offset]]
+# The same offset again means that it has caught up. With None for an offset, every poll reads it whole.
+Reader = Callable[[dict[str, Any], Offset], tuple[Iterable[Any], Offset | None]]
 
 _RECORDS, _OFFSETS = "records", "offsets"
 
@@ -64,19 +64,27 @@ class PolledFeed:
             folder.distribute(fetched.unionByName(resting, allowMissingColumns=True), route)
 
 
-def sync_by_polling(connections: DataFrame, read: Reader, entry: TableEntry, workspace: str) -> Destination:
+def sync_by_polling(
+    connections: DataFrame, entry: TableEntry, workspace: str, read: Reader, read_deletes: Reader | None = None
+) -> Destination:
     """Poll every connection, then load what is new into the entry's destination.
 
     The entry's table is a `LineTable` with the text ``payload`` and the origin ``sync_no`` and
-    ``position``. Records are stored before they are typed, so a load that fails fetches nothing twice.
+    ``position``. Mode ``cdc_with_deletes`` also needs ``read_deletes``, which has offsets of its own.
+    Records are stored before they are typed, so a load that fails fetches nothing twice.
     """
-    spark = connections.sparkSession
+    spark, table = connections.sparkSession, entry.source
+    readers = dict(zip(table.feeds, (read, read_deletes), strict=False))
+    if None in readers.values():
+        raise ValueError(f"{table.full_name} needs read_deletes in mode {table.mode}")
     destination = open_destination(spark, entry, workspace, progress_by="poll")
     destination.check_settings()
-    feed = PolledFeed(spark, f"{workspace}/landed/{entry.table.landed}")
-    feed.poll(connections, read)
-    records = feed.records(after=destination.progress.get("poll", 0))
-    destination.apply(entry.prepare(entry.source.check(records)), {"poll": feed.position})
+
+    feeds = {name: PolledFeed(spark, f"{workspace}/landed/{name}") for name in readers}
+    for name, feed in feeds.items():
+        feed.poll(connections, readers[name])
+    records = [feed.records(after=destination.progress.get(name, 0)) for name, feed in feeds.items()]
+    destination.apply(entry.prepare(table.check(*records)), {name: feed.position for name, feed in feeds.items()})
     return destination
 
 

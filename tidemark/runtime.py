@@ -65,8 +65,12 @@ def in_parallel[Item, Result](
 ) -> list[Result]:
     """Submit independent Spark jobs side by side, so that small tables do not leave the cluster idle.
 
-    Every item is attempted; the first failure is raised once the others have finished.
+    Every item is attempted. The first failure is raised once all have finished, with a note for each other.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    if failures := [job.exception() for job in running if job.exception()]:
+        for other in failures[1:]:
+            failures[0].add_note(f"another job failed too: {other!r}")
+        raise failures[0]
     return [job.result() for job in running]

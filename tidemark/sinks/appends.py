@@ -38,6 +38,8 @@ class DistinctTable(KeyedDestination):
         earliest, latest = (incoming.selectExpr(f"{bound}({sequence})").scalar() for bound in ("min", "max"))
         stored = self.received(slice(first_new))
         nearby = stored.where(stored[sequence].between(earliest, latest)).selectExpr(f"{change} AS _change")
+        if nearby.isEmpty():
+            return
         # An anti join would shuffle all of these. Hashes, which a batch can usually broadcast, thin them out first.
         hashes = incoming.selectExpr(f"xxhash64({change}) AS _hash")
         suspects = lookup(nearby, hashes, {"_hash": "xxhash64(_change)"}, "left_semi")

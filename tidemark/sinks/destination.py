@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -22,6 +23,8 @@ _EXPORT = "export"
 # costs in proportion to its own size however large the table has grown.
 DEFAULT_MERGE_SHARE = 0.5
 
+_log = logging.getLogger(__name__)
+
 
 class RejectedRowsError(ValueError):
     """A strict destination was given rows with faults."""
@@ -80,6 +83,7 @@ class Destination:
         """Store one batch of plain or checked rows; False if ``progress`` shows it to be a replay."""
         self.check_settings()
         if self.has_applied(progress or {}):
+            _log.info("%s already holds the batch at %s", self.folder.path, progress)
             return False
         checked = self._screen(batch)
         with self.folder.commit():
@@ -88,6 +92,7 @@ class Destination:
             self.folder.notes["progress"] = {**self.progress, **(progress or {})}
             self._merge(first_new)
             self.folder.notes["settings"] = self._stored_settings()
+        _log.info("%s is at version %d, progress %s", self.folder.path, self.folder.version, self.progress)
         return True
 
     def read(self) -> DataFrame:
@@ -130,7 +135,10 @@ class Destination:
         for name in (RECEIVED, REJECTED):
             self.folder.declare(name, checked.schema)
         self.folder.distribute(checked, f"IF({IS_REJECTED}, '{REJECTED}', '{RECEIVED}')")
-        if self._strict and len(self.folder.paths(REJECTED)) > rejected_before:
+        if len(self.folder.paths(REJECTED)) == rejected_before:
+            return
+        _log.info("%s quarantines rows in %s", self.folder.path, self.folder.paths(REJECTED)[-1])
+        if self._strict:
             example = self.folder.read(REJECTED, slice(rejected_before, None)).first()[FAULTS][0]
             raise RejectedRowsError(f"the batch has faulty rows, such as {example.field}: {example.reason}")
 

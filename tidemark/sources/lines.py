@@ -48,16 +48,21 @@ class LineTable(JsonTable):
             raise ValueError(f"{self.full_name} needs sync_no among its origin columns in mode {self.mode}")
 
     def checked(self, landing: Landing, streaming: bool = False) -> DataFrame:
-        upserts = self.check(self.lines(landing, streaming))
-        if self.mode is not Mode.CDC_WITH_DELETES:
+        return self.check(*(self.lines(landing, streaming, name) for name in self.feeds))
+
+    @property
+    def feeds(self) -> list[str]:
+        """The landed tables that the table's mode reads."""
+        return [self.landed, self.deletes] if self.mode is Mode.CDC_WITH_DELETES else [self.landed]
+
+    def check(self, lines: DataFrame, delete_lines: DataFrame | None = None) -> DataFrame:
+        """One checked row per landed row of each of the `feeds`."""
+        upserts = self._conform(lines, self.schema, self.shape)
+        if delete_lines is None:
             return upserts
         needed = {path.partition(".")[0] for path in (*self.keys, self.cursor)}
         narrow = T.StructType([field for field in self.schema if field.name in needed])
-        return union_feeds(upserts, self._conform(self.lines(landing, streaming, self.deletes), narrow, as_declared))
-
-    def check(self, lines: DataFrame) -> DataFrame:
-        """One checked row per landed row."""
-        return self._conform(lines, self.schema, self.shape)
+        return union_feeds(upserts, self._conform(delete_lines, narrow, as_declared))
 
     def lines(self, landing: Landing, streaming: bool = False, name: str | None = None) -> DataFrame:
         """The landed rows, not yet parsed."""
