@@ -9,7 +9,7 @@ import pytest
 from tests.brute_force import changes as brute
 from tests.support import assert_same_rows, frame, rows_of
 from tidemark.operators.changes import ChangeRules
-from tidemark.operators.snapshots import guard_deletions
+from tidemark.operators.deletion_guard import guard_deletions
 from tidemark.sinks.snapshots import RefusedSnapshotError, SnapshotHistory, SnapshotTable
 
 LISTING = "key INT, version INT, row_id INT, value STRING"

@@ -11,7 +11,7 @@ from tidemark.jobs import collaborators, tickets
 from tidemark.jobs.common import union_all
 from tidemark.operators.audits import audit_growth, audit_keys, audit_reads
 from tidemark.operators.conform import Columns
-from tidemark.operators.joins import lookup, reconcile_rows
+from tidemark.operators.joins import lookup, never_broadcast, reconcile_rows
 from tidemark.runtime import materialize
 from tidemark.sources import billing, helpdesk
 from tidemark.sources.catalog import SourceCatalog
@@ -42,7 +42,7 @@ def reconcile_written_rows(
     landing = Landing(spark, data_dir)
     written = landing.read(WRITES).select("write_id", "account", *mapping).distinct()
     contacts = SourceCatalog(landing).table("crm.contacts").current(landing)
-    return reconcile_rows(written, contacts, mapping)
+    return reconcile_rows(written, never_broadcast(contacts), mapping)
 
 
 def audit_incremental_reads(spark: SparkSession, data_dir: str) -> DataFrame:

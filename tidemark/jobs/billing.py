@@ -9,7 +9,7 @@ from tidemark.functions.times import epoch_date
 from tidemark.jobs.common import sync_and_list, sync_one
 from tidemark.operators.changes import INTERVAL
 from tidemark.operators.conform import Columns
-from tidemark.plans.spec import ScdType, TableEntry
+from tidemark.plans.spec import ScdType
 from tidemark.sources import billing
 from tidemark.sources.landing import Landing
 from tidemark.sources.pages import PageTable, current_together, read_together
@@ -64,8 +64,8 @@ def billing_invoice_lines_sync(spark: SparkSession, data_dir: str, workspace: st
 
 def billing_subscriptions_history(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep subscription history by fetch time, because all versions share their creation time."""
-    entry = TableEntry(billing.SUBSCRIPTIONS, scd_type=ScdType.HISTORY, sequence_by="fetched_at")
-    versions = sync_one(Landing(spark, data_dir), entry, workspace).read()
+    choices = {"scd_type": ScdType.HISTORY, "sequence_by": "fetched_at"}
+    versions = sync_one(Landing(spark, data_dir), billing.SUBSCRIPTIONS, workspace, **choices).read()
     return versions.selectExpr("id", *INTERVAL, "customer", "status", "current_period_end", "cancel_at_period_end")
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.changes import INTERVAL, ChangeRules
-from tidemark.operators.snapshots import guard_deletions, snapshot_changes, versions_of
+from tidemark.operators.deletion_guard import guard_deletions
+from tidemark.operators.snapshots import snapshot_changes, versions_of
 from tidemark.runtime import new_folder
 from tidemark.sinks.snapshots import SnapshotHistory, SnapshotTable
 from tidemark.sources.code import REPOSITORY

@@ -9,18 +9,30 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.sql import field_path, literal
-from tidemark.plans.spec import TableEntry
+from tidemark.plans.spec import ScdType, TableEntry
 from tidemark.plans.sync import sync_tables
 from tidemark.runtime import new_folder
 from tidemark.sinks.destination import Destination
 from tidemark.sources.landing import Landing, ReplayedLanding
 from tidemark.sources.table import SourceTable
 
+_SUFFIXES = {ScdType.LATEST: "", ScdType.HISTORY: "_history", ScdType.APPEND_ONLY: "_log"}
 
-def sync_one(landing: Landing, entry: TableEntry | SourceTable, workspace: str | None) -> Destination:
-    """Bring a single destination up to date."""
-    (destination,) = sync_tables(landing, [entry], workspace or new_folder(landing.spark)).values()
-    return destination
+
+def named_entry(table: SourceTable, scd_type: ScdType = ScdType.LATEST, **choices) -> TableEntry:
+    """An entry whose destination is named after service, table and history type, so jobs can share a workspace."""
+    choices.setdefault("destination_table", f"{table.service}_{table.name}{_SUFFIXES[scd_type]}")
+    return TableEntry(table, scd_type=scd_type, **choices)
+
+
+def sync_all(landing: Landing, entries: Iterable[TableEntry], workspace: str | None) -> list[Destination]:
+    """Bring the entries' destinations up to date, and return them in the same order."""
+    return list(sync_tables(landing, entries, workspace or new_folder(landing.spark)).values())
+
+
+def sync_one(landing: Landing, table: SourceTable, workspace: str | None, **choices) -> Destination:
+    """Bring the destination of a single table up to date. ``choices`` are fields of `TableEntry`."""
+    return sync_all(landing, [named_entry(table, **choices)], workspace)[0]
 
 
 def sync_and_list(
@@ -30,16 +42,16 @@ def sync_and_list(
     columns: Callable[[SourceTable], Iterable[str]],
 ) -> DataFrame:
     """Sync the tables, then list every stored row as ``source_table`` and the chosen columns."""
-    stored = sync_tables(landing, tables, workspace or new_folder(landing.spark))
+    destinations = sync_all(landing, map(named_entry, tables), workspace)
     return union_all(
-        stored[table.name].read().selectExpr(f"{literal(table.name)} AS source_table", *columns(table))
-        for table in tables
+        destination.read().selectExpr(f"{literal(table.name)} AS source_table", *columns(table))
+        for table, destination in zip(tables, destinations, strict=True)
     )
 
 
 def replayed(spark: SparkSession, data_dir: str, workspace: str | None) -> tuple[Landing, str]:
-    """A landing that streams in several batches, and the workspace that it belongs to."""
-    workspace = workspace or new_folder(spark)
+    """A landing that streams in several batches, and the part of the workspace for streams that read it."""
+    workspace = f"{workspace or new_folder(spark)}/batched"
     return ReplayedLanding(spark, data_dir, workspace), workspace
 
 

@@ -58,7 +58,7 @@ def crm_contacts_sync(spark: SparkSession, data_dir: str, workspace: str | None
 def crm_deals_history(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep every version of each deal. Archiving closes a version, and a later edit opens another."""
     landing, tables = _open(spark, data_dir)
-    versions = sync_one(landing, TableEntry(tables["deals"], scd_type=ScdType.HISTORY), workspace).read()
+    versions = sync_one(landing, tables["deals"], workspace, scd_type=ScdType.HISTORY).read()
     shown = ["dealname", "dealstage", "amount", "is_closed"]
     return versions.selectExpr("id", *INTERVAL, *(f"properties.{name}" for name in shown))
 
@@ -93,8 +93,9 @@ def crm_schema_evolution(
     landing, workspace = Landing(spark, data_dir), workspace or new_folder(spark)
     catalog = landing.read(CATALOG).where("object_type = 'contacts'")
     earlier_catalog = catalog.where(f"NOT {one_of('property_name', added_properties)}")
-    sync_through(landing, TableEntry(crm_tables(earlier_catalog)["contacts"]), workspace, added_after_sync)
-    contacts = sync_through(landing, TableEntry(crm_tables(catalog)["contacts"]), workspace).read()
+    for known, through_sync in ((earlier_catalog, added_after_sync), (catalog, None)):
+        entry = TableEntry(crm_tables(known)["contacts"], "crm_contacts_by_sync")
+        contacts = sync_through(landing, entry, workspace, through_sync).read()
     return contacts.selectExpr("id", SYNC_NO, *(f"properties.{quoted(name)}" for name in ("email", *added_properties)))
 
 

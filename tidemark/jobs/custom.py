@@ -12,7 +12,7 @@ from tidemark.functions.times import SECONDS_PER_DAY, period_start, plus_seconds
 from tidemark.jobs.common import sync_one
 from tidemark.operators.conform import conform, valid_rows
 from tidemark.operators.slices import Fetch, extract_partitioned, time_slices
-from tidemark.plans.spec import ScdType, TableEntry
+from tidemark.plans.spec import ScdType
 from tidemark.runtime import new_folder
 from tidemark.sinks.appends import AppendTable
 from tidemark.sources.archive import archive_fetch
@@ -55,9 +55,8 @@ def quarantine_invalid_records(
     spark: SparkSession, data_dir: str, workspace: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the valid records, quarantine the others, and list each fault. ``strict`` fails on any fault."""
-    entry = TableEntry(RECORDS, "record_log", scd_type=ScdType.APPEND_ONLY, strict=strict)
-    rejected = sync_one(Landing(spark, data_dir), entry, workspace).quarantine()
-    return rejected.selectExpr(f"{ORIGIN}.record_id", f"inline({FAULTS})").distinct()
+    log = sync_one(Landing(spark, data_dir), RECORDS, workspace, scd_type=ScdType.APPEND_ONLY, strict=strict)
+    return log.quarantine().selectExpr(f"{ORIGIN}.record_id", f"inline({FAULTS})").distinct()
 
 
 def backfill_partitioned_extract(

@@ -14,7 +14,6 @@ from tidemark.jobs.common import replayed, sync_one
 from tidemark.operators.changes import ChangeRules
 from tidemark.operators.cursors import DEFAULT_LOOKBACK_SECONDS, NEXT_CURSOR
 from tidemark.operators.series import PERIOD_START, STATISTICS, find_gaps, long_form, measured, period_summaries
-from tidemark.plans.spec import TableEntry
 from tidemark.runtime import new_folder
 from tidemark.sinks.appends import AppendTable
 from tidemark.sinks.changes import LatestTable
@@ -65,7 +64,7 @@ def sync_metrics_source(spark: SparkSession, data_dir: str, workspace: str | Non
 def stream_metric_upsert(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep one value per series, statistic and time while overlapping fetches revise it."""
     landing, workspace = replayed(spark, data_dir, workspace)
-    points = sync_one(landing, TableEntry(replace(METRICS, mode=Mode.CDC), sequence_by="fetched_at"), workspace).read()
+    points = sync_one(landing, replace(METRICS, mode=Mode.CDC), workspace, sequence_by="fetched_at").read()
     pairs = "transform(map_entries(dimensions), pair -> struct(pair.key AS name, pair.value AS value)) AS dimensions"
     return points.selectExpr("region", "namespace", "metric_name", pairs, "statistic", "timestamp", "value", "unit")
 

@@ -93,7 +93,7 @@ def cdc_merge_by_sync(spark: SparkSession, data_dir: str, workspace: str | None
 def full_refresh_table(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Load the tickets by source time, then switch the sequence to landing time with a full refresh."""
     landing, workspace = Landing(spark, data_dir), workspace or new_folder(spark)
-    by_source_time = TableEntry(replace(TICKET_FEED, mode=Mode.CDC), destination_table="tickets")
+    by_source_time = TableEntry(replace(TICKET_FEED, mode=Mode.CDC), destination_table="refreshed_tickets")
     for entry in (by_source_time, replace(by_source_time, sequence_by="landed_at")):
         tickets = sync_tables(landing, [entry], workspace, full_refresh=[entry.name])[entry.name]
     return tickets.read().selectExpr("ticket_id", "delivery_id", "landed_at", "updated_at", *PAYLOAD)
@@ -102,20 +102,19 @@ def full_refresh_table(spark: SparkSession, data_dir: str, workspace: str | None
 def stream_latest_state(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Maintain the latest state of the tickets from the upsert and delete streams, batch by batch."""
     landing, workspace = replayed(spark, data_dir, workspace)
-    return sync_one(landing, TableEntry(TICKET_FEED, "tickets"), workspace).read().selectExpr(*_LATEST)
+    return sync_one(landing, TICKET_FEED, workspace).read().selectExpr(*_LATEST)
 
 
 def stream_history(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Maintain ticket history from both streams; a late change splits the interval it falls into."""
     landing, workspace = replayed(spark, data_dir, workspace)
-    entry = TableEntry(TICKET_FEED, "ticket_history", scd_type=ScdType.HISTORY)
-    return sync_one(landing, entry, workspace).read().selectExpr(*_VERSION)
+    return sync_one(landing, TICKET_FEED, workspace, scd_type=ScdType.HISTORY).read().selectExpr(*_VERSION)
 
 
 def stream_append_only(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep the upsert feed as a raw log: every delivered row exactly once, repeats and null keys too."""
     landing, workspace = replayed(spark, data_dir, workspace)
-    return sync_one(landing, TableEntry(TICKET_FEED, "ticket_log", scd_type=ScdType.APPEND_ONLY), workspace).read()
+    return sync_one(landing, TICKET_FEED, workspace, scd_type=ScdType.APPEND_ONLY).read()
 
 
 def stream_change_log(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:

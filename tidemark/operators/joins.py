@@ -29,6 +29,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, s
     return rows.join(keyed, F.expr(f"{tuple_of(values.values())} = _lookup"), how).drop("_lookup")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that comes straight from parsed JSON.
+
+    Spark estimates its size from the compressed pages and ignores that each holds many records, so it
+    could take a very large side for a small one.
+    """
+    return rows.hint("merge")
+
+
 def children_of(
     children: DataFrame, parents: DataFrame, on: Sequence[str], carry: Sequence[str] = (), how: str = "inner"
 ) -> DataFrame:

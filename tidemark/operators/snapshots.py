@@ -6,20 +6,15 @@ The ``sequence_by`` column of the rules holds a snapshot's version, such as its
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.faults import WHOLE_RECORD, Fault, missing
-from tidemark.functions.sql import array_of, field_path, let, literal, one_of, quoted, struct_of, tuple_of
+from tidemark.functions.sql import array_of, field_path, literal, one_of, struct_of, tuple_of
 from tidemark.operators.changes import IS_CURRENT, VALID_FROM, VALID_TO, ChangeRules, latest_changes
 from tidemark.operators.conform import add_faults
 from tidemark.operators.joins import lookup
-from tidemark.runtime import materialize
-
-# The deletion guard judges this many versions per pass, which bounds a scope's summary at 2**11 entries.
-VERSIONS_PER_PASS = 10
 
 
 def versions_of(snapshots: DataFrame, version: str) -> list[int]:
@@ -101,84 +96,3 @@ def snapshot_intervals(
     return opening.selectExpr(
         "* EXCEPT (_turn, _turn_before, _same, _last_turn)", f"CAST({closing} AS {version_type}) AS {VALID_TO}"
     ).selectExpr("*", f"{VALID_TO} IS NULL AS {IS_CURRENT}")
-
-
-def guard_deletions(
-    listings: DataFrame,
-    scope: Sequence[str],
-    member: str,
-    version: str,
-    max_deleted_share: float = 0.5,
-    versions_per_pass: int = VERSIONS_PER_PASS,
-) -> DataFrame:
-    """Judge each scope's listing in every version against the last listing that was accepted.
-
-    A listing is refused if it is empty or lacks more than ``max_deleted_share`` of the stored members.
-    The result has ``listed``, ``would_delete``, ``accepted`` and ``stored`` per scope and version.
-
-    The verdicts are sequential, but they only need counts. Each member is reduced to a bit pattern of
-    the listings that hold it (bit 0 for the stored set), and each scope to a count per pattern, over
-    which the verdicts are folded. No task ever holds the members of a scope.
-    """
-    versions = versions_of(listings, version)
-    scope_columns, member_column = [quoted(name) for name in scope], quoted(member)
-    no_member = f"IF(false, {member_column}, NULL) AS {member_column}"
-    stored = listings.selectExpr(*scope_columns, no_member, "0 AS bits")
-    verdicts = []
-    for start in range(0, max(len(versions), 1), versions_per_pass):
-        block = versions[start : start + versions_per_pass]
-        listed = f"CAST({array_of(map(literal, block))} AS ARRAY<{listings.schema[version].dataType.simpleString()}>)"
-        present = listings.where(f"{one_of(quoted(version), block)} AND {member_column} IS NOT NULL").selectExpr(
-            *scope_columns, member_column, f"shiftleft(1, int(array_position({listed}, {quoted(version)}))) AS bits"
-        )
-        members = stored.union(present).groupBy(*scope_columns, member_column).agg(F.expr("bit_or(bits) AS bits"))
-        judged = (
-            members.groupBy(*scope_columns, "bits")
-            .count()
-            .groupBy(*scope_columns)
-            .agg(F.expr("collect_list(struct(bits, count)) AS patterns"))
-            .selectExpr(*scope_columns, f"{_fold_verdicts(listed, version, max_deleted_share)} AS outcome")
-        )
-        if start + versions_per_pass < len(versions):
-            judged = materialize(judged)
-            kept = lookup(members, judged.selectExpr(*scope_columns, "outcome.stored_bit"), scope).where(
-                f"{member_column} IS NULL OR bits & stored_bit != 0"
-            )
-            stored = materialize(kept.selectExpr(*scope_columns, member_column, "least(bits, 1) AS bits"))
-        verdicts.append(judged.selectExpr(*scope_columns, "inline(array_compact(outcome.verdicts))"))
-    return reduce(DataFrame.union, verdicts)
-
-
-def _fold_verdicts(versions: str, version: str, max_deleted_share: float) -> str:
-    """Fold over a scope's ``patterns``: the verdicts, and the bit of the listing stored in the end."""
-
-    def members(condition: str) -> str:
-        return f"aggregate(patterns, 0L, (_sum, _pattern) -> _sum + IF({condition}, _pattern.count, 0))"
-
-    def verdict(version_value: str, listed: str, would_delete: str, accepted: str, stored: str) -> str:
-        names = (version, "listed", "would_delete", "accepted", "stored")
-        return struct_of(dict(zip(names, (version_value, listed, would_delete, accepted, stored), strict=True)))
-
-    bit = "shiftleft(1, size(_state.verdicts))"
-    is_listed, is_stored = f"_pattern.bits & {bit} != 0", "_pattern.bits & _state.stored_bit != 0"
-    counts = struct_of(
-        {
-            "listed": members(is_listed),
-            "stored": members(is_stored),
-            "gone": members(f"{is_stored} AND NOT {is_listed}"),
-        }
-    )
-    accepted = f"(_counts.listed > 0 AND _counts.gone <= {max_deleted_share} * _counts.stored)"
-    judged = verdict(
-        "_version", "_counts.listed", "_counts.gone", accepted, f"IF({accepted}, _counts.listed, _counts.stored)"
-    )
-    step = struct_of(
-        {
-            "stored_bit": f"IF({accepted}, {bit}, _state.stored_bit)",
-            "verdicts": f"array_append(_state.verdicts, {judged})",
-        }
-    )
-    # The list starts with one null of the verdict's type, so its length is the next version's bit.
-    blank = f"IF(false, {verdict(f'get({versions}, 0)', '0L', '0L', 'false', '0L')}, NULL)"
-    start = struct_of({"stored_bit": "1", "verdicts": f"array({blank})"})
-    return f"aggregate({versions}, {start}, (_state, _version) -> {let('_counts', counts, step)})"

@@ -8,6 +8,7 @@ from enum import StrEnum
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.faults import IS_REJECTED
@@ -97,27 +98,21 @@ class TableEntry:
     def prepare(self, checked: DataFrame) -> DataFrame:
         """Checked rows of the source, restricted to the scope and ready for the destination.
 
-        In a change feed a version outside the scope counts as a delete. Merely skipping it would
-        leave the last version inside the scope, such as an issue that has since been closed.
+        A row without a readable time passes any start date. In a change feed a version outside the
+        scope counts as a delete: merely skipping it would leave the last version inside the scope,
+        such as an issue that has since been closed.
         """
         source, schema = self.source, checked.schema
-        if START_DATE in self.scope:
-            start = literal(parse_instant(self.scope[START_DATE]))
-            checked = checked.where(f"{IS_REJECTED} OR try_cast({source.sequence(schema)} AS TIMESTAMP_LTZ) >= {start}")
-        wanted = [
-            scope_condition(source.scopes[option], value)
-            for option, value in self.scope.items()
-            if option != START_DATE and value != ALL
-        ]
+        options = {option: value for option, value in self.scope.items() if value != ALL}
+        if START_DATE in options:
+            start = literal(parse_instant(options.pop(START_DATE)))
+            is_earlier = f"try_cast({source.sequence(schema)} AS TIMESTAMP_LTZ) < {start}"
+            checked = checked.where(f"{IS_REJECTED} OR ({is_earlier}) IS NOT TRUE")
+        in_scope = all_of(scope_condition(source.scopes[option], value) for option, value in options.items())
         if not source.mode.is_change_feed:
-            return checked.where(f"{IS_REJECTED} OR {all_of(wanted)}") if wanted else checked
-        if wanted:
-            outside = f"{is_delete(schema)} OR {all_of(wanted)} IS NOT TRUE"
-            checked = (
-                checked.selectExpr("*", f"{outside} AS _outside")
-                .drop(IS_DELETE)
-                .withColumnRenamed("_outside", IS_DELETE)
-            )
+            return checked.where(f"{IS_REJECTED} OR {in_scope}") if options else checked
+        if options:
+            checked = checked.withColumn(IS_DELETE, F.expr(f"{is_delete(schema)} OR {in_scope} IS NOT TRUE"))
         return source.sequenced(checked)
 
 

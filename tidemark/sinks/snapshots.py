@@ -85,6 +85,8 @@ class _Versioned(KeyedDestination):
 class SnapshotHistory(_Versioned):
     """SCD type 2, where each batch holds one or more whole snapshots, told apart by their version."""
 
+    _new_versions: Sequence[int] = ()
+
     def apply(self, batch: DataFrame, progress: Mapping[str, int] | None = None) -> bool:
         """Apply the snapshots in rising order. The last one applied is skipped; older ones are refused."""
         versions, last = versions_of(batch, self.rules.sequence_by), self.last_version

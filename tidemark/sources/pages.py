@@ -16,7 +16,7 @@ from tidemark.functions.sql import aliased, any_of, array_of, first_match, let,
 from tidemark.functions.typed_json import read_json, record_faults
 from tidemark.operators.changes import IS_DELETE, ChangeRules, latest_state
 from tidemark.operators.conform import RECORD, Columns, computed_once, declared_columns, valid_rows
-from tidemark.operators.joins import IS_PARENT, Link
+from tidemark.operators.joins import IS_PARENT, Link, never_broadcast
 from tidemark.sources.landing import Landing
 from tidemark.sources.table import ORIGIN, SEQUENCE, JsonTable, Mode
 
@@ -134,7 +134,7 @@ class LinkedTable(PageTable):
 
     def read(self, landing: Landing, streaming: bool = False) -> DataFrame:
         """A stream of children is matched with the parents that had landed when it was started."""
-        return self.link.attach(self.children(landing, streaming), self.parent.read(landing))
+        return self.link.attach(self.children(landing, streaming), never_broadcast(self.parent.read(landing)))
 
     def children(self, landing: Landing, streaming: bool = False) -> DataFrame:
         """The valid records, with or without a parent."""
