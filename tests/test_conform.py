@@ -90,7 +90,8 @@ SPELLINGS = {
         "1234": b"1234",
         "true": b"True",
         "[]": b"",
-        **dict.fromkeys(["[256]", "[-1]", '["1"]', "[null]", "[99999999999]"], UNREADABLE),
+        "[-0]": b"\x00",
+        **dict.fromkeys(["[256]", "[-1]", "[1.0]", '["1"]', "[null]", "[99999999999]"], UNREADABLE),
     },
     "ARRAY<INT>": {'[1, "2", null]': [1, 2, None], '"7"': [7], "[]": [], '[1, "x"]': UNREADABLE, '"x"': UNREADABLE},
     "ARRAY<ARRAY<INT>>": {"[[1], 2]": [[1], [2]], "3": [[3]], '[[1, "x"]]': UNREADABLE},

@@ -28,7 +28,7 @@ _MONTH_FIRST = rf"(\d\d?)/(\d\d?)/({YEAR})"
 _DAY_FIRST = rf"(\d\d?)-(\d\d?)-({YEAR})"
 _BASE64 = "[A-Za-z0-9+/]*+={0,2}"
 _HEX = "[0-9A-Fa-f]*+"
-_INTEGER_LIST = r"\[[\d,]*+\]"
+_INTEGER_LIST = r"\[(?:[\d,]++|-0)*+\]"
 
 
 @dataclass(frozen=True)
@@ -115,14 +115,14 @@ def _date(value: Loose, _: str) -> str:
 def _binary(value: Loose, target: str) -> str:
     """Text as base64, else hex, else UTF-8; a list of integers as bytes; the rest by its text."""
     text = value.text
-    numbers = f"try_cast({value.variant} AS ARRAY<INT>)"
+    numbers = f"from_json({unmarked(text)}, 'ARRAY<INT>')"
     return f"""CASE
         WHEN {value.is_text} THEN CASE
             WHEN length({text}) % 4 = 0 AND {matches(text, _BASE64)} THEN unbase64({text})
             WHEN length({text}) % 2 = 0 AND {matches(text, _HEX)} THEN unhex({text})
             ELSE CAST({text} AS BINARY) END
         WHEN NOT startswith({text}, '[') THEN CAST({_string(value, target)} AS BINARY)
-        WHEN {matches(text, _INTEGER_LIST)} AND forall({numbers}, _byte -> _byte <= 255)
+        WHEN {matches(unmarked(text), _INTEGER_LIST)} AND forall({numbers}, _byte -> _byte <= 255)
             THEN unhex(array_join(transform({numbers}, _byte -> lpad(hex(_byte), 2, '0')), '')) END"""
 
 
