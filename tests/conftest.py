@@ -37,7 +37,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with a clock change in March, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = session_builder("tests").master("local[4]").config(map=settings).getOrCreate()
+    # Four cores, and a second attempt for a failed task as on a cluster.
+    session = session_builder("tests").master("local[4,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

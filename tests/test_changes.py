@@ -8,6 +8,7 @@ import pytest
 
 from tests.brute_force import changes as brute
 from tests.support import assert_same_rows, frame, rows_of
+from tidemark.jobs import tickets
 from tidemark.operators.changes import ChangeRules, field_changes, history, latest_state, merge_counts, union_feeds
 from tidemark.operators.timeline import HOT_KEY_ROWS_SETTING
 
@@ -140,3 +141,13 @@ def test_rules_need_a_list_of_keys():
     for keys in ([], "id"):
         with pytest.raises(ValueError):
             ChangeRules(keys, "seq")
+
+
+def test_intervals_of_the_ticket_feed_never_overlap_and_end_in_its_latest_state(spark, data_dir):
+    intervals = tickets.cdc_history_with_deletes(spark, data_dir)
+    next_start = "lead(valid_from) OVER (PARTITION BY ticket_id ORDER BY valid_from) AS next_start"
+    overlaps = "valid_to <= valid_from OR valid_to > next_start OR (is_current AND next_start IS NOT NULL)"
+    assert intervals.selectExpr("*", next_start).where(overlaps).isEmpty()
+    columns = ["ticket_id", *tickets.PAYLOAD]
+    latest = tickets.cdc_latest_with_deletes(spark, data_dir)
+    assert_same_rows(intervals.where("is_current").select(columns), latest.select(columns))

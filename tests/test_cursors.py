@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from tests.support import at, frame, rows_of
@@ -10,6 +11,7 @@ from tidemark.operators.changes import ChangeRules
 from tidemark.operators.cursors import catch_up_pages, next_batch
 from tidemark.operators.slices import day_slices, extract_partitioned, time_slices
 from tidemark.plans.cursor_loop import run_by_cursor
+from tidemark.sinks.appends import AppendTable
 from tidemark.sinks.changes import LatestTable
 from tidemark.sinks.cursors import CursorTable
 
@@ -79,3 +81,14 @@ def test_extraction_runs_any_function_and_skips_no_failing_slice(spark):
     assert rows_of(fetched.groupBy("id").count()) == [(1, 3000), (2, 6000)]
     with pytest.raises(PythonException, match="the source is down"):
         extract_partitioned(spark.range(4), children, "child INT", tasks=1).collect()
+
+
+def test_a_task_that_fails_midway_and_is_retried_lands_every_record_once(spark, tmp_path):
+    def flaky(piece):
+        yield from ({"number": number} for number in range(piece["shard"], 30_000, piece["shards"]))
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost after most of the slice was written")
+
+    landed = AppendTable(spark, str(tmp_path))
+    landed.apply(extract_partitioned(spark.range(1), flaky, "number INT", shards=2, tasks=2))
+    assert rows_of(landed.read(), "count(*)", "count(DISTINCT number)") == [(30_000, 30_000)]

@@ -109,6 +109,18 @@ def test_other_rules_need_a_full_refresh(spark, tmp_path):
     assert rows_of(table.read(), "value") == [("B",)]
 
 
+def test_an_export_is_plain_parquet_and_follows_the_table(spark, tmp_path):
+    table = LatestTable(spark, str(tmp_path), RULES)
+    table.apply(frame(spark, FEED, [("a", 1, False, 1, "A"), ("b", 1, False, 2, "B")]))
+    first = table.export()
+    assert table.export() == first
+    table.apply(frame(spark, FEED, [("a", 2, True, 3, None)]))
+    assert [rows_of(spark.read.parquet(path), "key") for path in (first, table.export())] == [
+        [("a",), ("b",)],
+        [("b",)],
+    ]
+
+
 def test_repeats_are_recognised_in_any_later_batch(spark, tmp_path):
     first = [("a", 1, False, 1, None), ("a", 1, False, 2, None), ("a", 9, False, 3, "A"), ("a", None, False, 4, "A")]
     for batch in (first, [], [("a", 1, False, 5, None)], [("a", 1, False, 6, "B"), ("a", 9, False, 7, "A")]):

@@ -74,10 +74,10 @@ def test_the_forecast_is_about_as_good_as_the_mean_on_held_out_days(spark, data_
 
 
 def test_the_forecast_does_not_look_ahead(spark):
-    rows = [("a", date(2025, 3, day), volume) for day, volume in [(1, 9), (3, 3), (4, 1000)]] + [
+    rows = [("a", date(2025, 3, day), volume) for day, volume in [(1, 15), (3, 3), (4, 1000)]] + [
         ("new", date(2025, 3, 4), 1)
     ]
     forecast = forecast_volume(
         frame(spark, "scope STRING, day DATE, volume BIGINT", rows), "scope", date(2025, 3, 1), 3, 2
     )
-    assert rows_of(forecast) == [("a", date(2025, 3, 4), 1000, 3.5), ("a", date(2025, 3, 5), 0, 3.5)]
+    assert rows_of(forecast) == [("a", date(2025, 3, 4), 1000, 5.0), ("a", date(2025, 3, 5), 0, 5.0)]

@@ -13,6 +13,7 @@ from tests.support import rows_of
 from tidemark import LineTable, Mode, ScdType, TableEntry, sync_spec, sync_tables
 from tidemark.__main__ import main
 from tidemark.plans.router import PageRouter
+from tidemark.plans.sync import sync_through
 from tidemark.sinks.destination import Destination, RejectedRowsError
 from tidemark.sinks.snapshots import RefusedSnapshotError
 from tidemark.sources import code, usage
@@ -103,6 +104,19 @@ def test_an_early_delete_is_remembered_and_the_catalog_may_grow(zone):
     assert rows_of(refreshed.read(), "id", "properties.*") == [("b", "x", 7), ("c", "x", 7)]
 
 
+def test_loading_by_sync_number_reads_no_page_twice_and_still_widens(zone):
+    zone.land_pages(
+        *(zone.page("code.commits", [{"sha": sha, "url": "u"}], sync_no) for sync_no, sha in enumerate("ab"))
+    )
+    assert rows_of(sync_through(zone, TableEntry(code.COMMITS), zone.workspace, sync_no=0).read(), "sha") == [("a",)]
+    sync_through(zone, TableEntry(code.COMMITS), zone.workspace)
+    wider = replace(code.COMMITS, fields=f"{code.COMMITS.fields}, url STRING")
+    assert rows_of(sync_through(zone, TableEntry(wider), zone.workspace).read(), "sha", "url") == [
+        ("a", None),
+        ("b", None),
+    ]
+
+
 def test_children_wait_for_parents_that_land_in_a_later_run(zone):
     def team(slug):
         return {"slug": slug, "organization": {"login": "acme"}}

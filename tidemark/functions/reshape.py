@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import types as T
 
 from tidemark.functions.json_text import Json
-from tidemark.functions.sql import field_path, let, one_of, struct_of
+from tidemark.functions.sql import all_of, field_path, let, literal, one_of, struct_of
 from tidemark.functions.typed_json import read_json
 
 
@@ -49,8 +49,18 @@ def association_ids(relation: Json) -> str:
     return f"transform({ids}, _id -> {read_json(Json('_id'), T.StringType())})"
 
 
-def with_inherited(child: Json, parent: Json, keys: Iterable[str]) -> str:
-    """The object ``child`` plus those of the parent's ``keys`` that it lacks. Its own null wins."""
+def matching_children(parent: Json, key: str, where: Mapping[str, str], inherit: Sequence[str]) -> str:
+    """The objects in the parent's array ``key`` that have the ``where`` values, as an array of variants.
+
+    Each takes over those of the parent's ``inherit`` keys that it lacks. Its own value wins, even a null.
+    """
+    child = Json("_child")
+    is_wanted = all_of([child.is_object, *(f"{child[name].text} = {literal(value)}" for name, value in where.items())])
+    wanted = f"filter(coalesce({parent[key].items}, array()), _child -> {is_wanted})"
+    return f"transform({wanted}, _child -> {_with_inherited(child, parent, inherit)})"
+
+
+def _with_inherited(child: Json, parent: Json, keys: Iterable[str]) -> str:
     inherited = struct_of({key: parent[key].variant for key in keys})
     lacking = f"""map_filter(
         {Json(f"to_variant_object({inherited})").fields},

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -18,7 +18,7 @@ def field_path(path: str) -> str:
     return ".".join(quoted(name) for name in path.split("."))
 
 
-def literal(value: str | float | bool | datetime | None) -> str:
+def literal(value: str | float | bool | date | None) -> str:
     """A Python value as a constant. A datetime without a zone is taken as UTC."""
     if value is None:
         return "NULL"
@@ -28,6 +28,8 @@ def literal(value: str | float | bool | datetime | None) -> str:
     if isinstance(value, datetime):
         moment = value if value.tzinfo else value.replace(tzinfo=UTC)
         return f"timestamp_micros({(moment - _EPOCH) // timedelta(microseconds=1)}L)"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
     if isinstance(value, (bool, int, float)):
         return str(value)
     raise TypeError(f"cannot write {type(value).__name__} as a SQL constant")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.sql import literal
-from tidemark.functions.times import epoch_date, utc_date
 from tidemark.jobs.metrics import SAMPLES
 from tidemark.jobs.tickets import CHANGES, RULES
 from tidemark.operators.changes import IS_DELETE
@@ -21,6 +20,8 @@ from tidemark.operators.cursors import (
     lookback_misses,
     next_batch,
     next_cursors,
+    recent_days,
+    recent_span,
     since_cursor,
 )
 from tidemark.operators.slices import day_slices, time_slices
@@ -101,20 +102,15 @@ def next_request_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
 def initial_load_horizon(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """What a first load takes: events of the last ten whole UTC days and today, and an hour of metrics."""
     landing = Landing(spark, data_dir)
-    first_day, last_day = utc_date(literal(as_of - EVENT_HORIZON)), utc_date(literal(as_of))
-    events = (
-        EVENTS.read(landing)
-        .where(f"{epoch_date('properties.time')} BETWEEN {first_day} AND {last_day}")
-        .selectExpr(
-            "'events' AS source_table",
-            f"{ORIGIN}.line_id AS row_id",
-            "timestamp_seconds(properties.time) AS occurred_at",
-        )
+    events = EVENTS.read(landing).selectExpr(
+        "'events' AS source_table",
+        f"{ORIGIN}.line_id AS row_id",
+        "try_cast(properties.time AS TIMESTAMP_LTZ) AS occurred_at",
     )
-    samples = landing.read(SAMPLES).where(
-        f"sampled_at >= {literal(as_of - METRIC_HORIZON)} AND sampled_at < {literal(as_of)}"
+    samples = landing.read(SAMPLES).selectExpr("'metrics'", "sample_id", "sampled_at").distinct()
+    return recent_days(events, "occurred_at", as_of, EVENT_HORIZON).union(
+        recent_span(samples, "sampled_at", as_of, METRIC_HORIZON)
     )
-    return events.union(samples.selectExpr("'metrics'", "sample_id", "sampled_at").distinct())
 
 
 def next_change_batch(

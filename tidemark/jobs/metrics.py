@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.reshape import cleaned_pairs
-from tidemark.functions.times import SECONDS_PER_DAY, period_start, plus_seconds
+from tidemark.functions.times import SECONDS_PER_DAY, plus_seconds
 from tidemark.jobs.common import replayed, sync_one
 from tidemark.operators.changes import ChangeRules
 from tidemark.operators.cursors import DEFAULT_LOOKBACK_SECONDS, NEXT_CURSOR
-from tidemark.operators.series import PERIOD_START, STATISTICS, find_gaps, long_form, measured, period_summaries
+from tidemark.operators.series import PERIOD_START, discover_series, find_gaps, long_form, period_summaries, roll_up
 from tidemark.runtime import new_folder
 from tidemark.sinks.appends import AppendTable
 from tidemark.sinks.changes import LatestTable
@@ -124,15 +124,7 @@ def metric_period_statistics(
 def metric_series_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct series among the samples, however their dimension pairs are ordered or repeated."""
     samples = Landing(spark, data_dir).read(SAMPLES).drop(SAMPLE.received, SAMPLE.value).distinct()
-    return (
-        with_clean_dimensions(samples)
-        .groupBy(*SAMPLE.series)
-        .agg(
-            F.expr("count(*) AS samples"),
-            F.expr("min(sampled_at) AS first_sampled_at"),
-            F.expr("max(sampled_at) AS last_sampled_at"),
-        )
-    )
+    return discover_series(with_clean_dimensions(samples), SAMPLE.series, SAMPLE.time)
 
 
 def metric_filtered_queries(
@@ -148,31 +140,9 @@ def metric_filtered_queries(
 
 
 def metric_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the fetched five-minute statistics up to hours, taking the last fetch of each point.
-
-    The average is total over sample count, so every period weighs as much as it has samples.
-    """
-    points = measured(_fetched_points(Landing(spark, data_dir)).where("statistic != 'Average'"), "timestamp", "value")
-    last_fetched = [
-        F.expr(f"max_by(value, IF(statistic = '{statistic}', {ORIGIN}, NULL)) AS {name}")
-        for statistic, name in STATISTICS.items()
-    ]
-    complete = "total IS NOT NULL AND sample_count IS NOT NULL"
-    total, samples = (f"sum({name}) FILTER (WHERE {complete})" for name in ("total", "sample_count"))
-    return (
-        points.groupBy(*LISTED_SERIES, "timestamp")
-        .agg(*last_fetched)
-        .groupBy(*LISTED_SERIES, F.expr(f"{period_start('timestamp', 3600)} AS hour_start"))
-        .agg(
-            F.expr(f"count_if({complete}) AS periods"),
-            F.expr(f"{total} AS total"),
-            F.expr(f"{samples} AS sample_count"),
-            F.expr(f"try_divide({total}, {samples}) AS average"),
-            F.expr("max(maximum) AS maximum"),
-            F.expr("min(minimum) AS minimum"),
-        )
-        .where("periods > 0")
-    )
+    """Roll the fetched five-minute statistics up to hours, taking the last fetch of each point."""
+    hours = roll_up(_fetched_points(Landing(spark, data_dir)), LISTED_SERIES, revision=ORIGIN, period_seconds=3600)
+    return hours.withColumnRenamed(PERIOD_START, "hour_start")
 
 
 def metric_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.functions.faults import missing
-from tidemark.functions.sql import literal, tuple_of
-from tidemark.functions.times import SECONDS_PER_DAY, micros_between, utc_date
 from tidemark.jobs.common import replayed, sync_one
 from tidemark.operators.changes import (
     INTERVAL,
@@ -18,14 +15,12 @@ from tidemark.operators.changes import (
     ChangeRules,
     field_changes,
     history,
-    latest_changes,
     latest_state,
     union_feeds,
-    walk_changes,
 )
 from tidemark.operators.conform import add_faults
+from tidemark.operators.over_time import daily_counts, state_as_of, time_in_state
 from tidemark.operators.snapshots import versions_of
-from tidemark.operators.timeline import Timeline
 from tidemark.plans.spec import ScdType, TableEntry
 from tidemark.plans.sync import sync_tables
 from tidemark.runtime import new_folder
@@ -137,70 +132,35 @@ def stream_dedupe_overlap(spark: SparkSession, data_dir: str, workspace: str | N
 
 def tickets_as_of(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 3, 16, tzinfo=UTC)) -> DataFrame:
     """The tickets as they stood at a past instant; ``known_then`` is false for versions that landed later."""
-    instant = literal(as_of)
-    changes = _both_feeds(Landing(spark, data_dir)).where(f"{RULES.has_key} AND (updated_at <= {instant}) IS NOT FALSE")
-    version = f"struct({IS_DELETE}, updated_at, status, priority, assignee_id)"
-    latest = changes.groupBy("ticket_id").agg(
-        F.expr(f"max_by({version}, {tuple_of(RULES.precedence(changes.schema))}) AS version"),
-        # Among the deliveries of the latest time, one that had landed by then sorts last.
-        F.expr(f"max(struct(updated_at, NOT {IS_DELETE} AND landed_at <= {instant} AS known)).known AS known_then"),
-    )
-    return latest.selectExpr("ticket_id", "version.*", "known_then").where(f"NOT {IS_DELETE}").drop(IS_DELETE)
+    changes = _changes_of(Landing(spark, data_dir), "status", "priority", "assignee_id", "landed_at")
+    return state_as_of(changes, RULES, as_of, "landed_at").drop("delivery_id", "landed_at")
 
 
 def ticket_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old and new value of every edit to a ticket's main fields, derived from its after-images."""
     fields = ["status", "priority", "subject", "assignee_id", "organization_id"]
-    changes = _both_feeds(Landing(spark, data_dir)).selectExpr(
-        "ticket_id", "updated_at", "delivery_id", IS_DELETE, *fields
-    )
-    return field_changes(changes, RULES, fields)
+    return field_changes(_changes_of(Landing(spark, data_dir), *fields), RULES, fields)
 
 
 def ticket_daily_backlog(
-    spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 3, 1, tzinfo=UTC), days: int = 30
+    spark: SparkSession, data_dir: str, first_day: date = date(2025, 3, 1), days: int = 30
 ) -> DataFrame:
-    """The live tickets per connection and status at the end of each day from the UTC midnight ``start``.
-
-    Only a ticket's last change of each day matters, so even the busiest has at most ``days`` rows in
-    the window. Equal stretches of days are counted together before they are spread over their days.
-    """
-    day = f"int(greatest({micros_between(literal(start), 'updated_at')} div {SECONDS_PER_DAY * 1_000_000}, 0))"
-    changes = _both_feeds(Landing(spark, data_dir)).selectExpr("*", f"{day} AS first_day").where(f"first_day < {days}")
-    stretches = latest_changes(changes, RULES, per=["first_day"]).selectExpr(
-        "*", f"lead(first_day, 1, {days}) OVER (PARTITION BY ticket_id ORDER BY first_day) - 1 AS last_day"
-    )
-    return (
-        stretches.where(f"NOT {IS_DELETE}")
-        .groupBy("subdomain", "status", "first_day", "last_day")
-        .agg(F.expr("count(*) AS tickets"))
-        .selectExpr("*", "explode(sequence(first_day, last_day)) AS offset")
-        .groupBy(F.expr(f"date_add({utc_date(literal(start))}, offset) AS day"), "subdomain", "status")
-        .agg(F.expr("sum(tickets) AS tickets"))
-    )
+    """The live tickets per connection and status at the end of each UTC day."""
+    by = ["subdomain", "status"]
+    counts = daily_counts(_changes_of(Landing(spark, data_dir), *by), RULES, by, first_day, days)
+    return counts.withColumnRenamed("live", "tickets")
 
 
 def ticket_time_in_status(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 31, tzinfo=UTC)
 ) -> DataFrame:
     """How long, in microseconds, and in how many spells each ticket held each status before the cutoff."""
-    end, held = literal(cutoff), f"IF({IS_DELETE}, NULL, struct(status))"
-    changes = _both_feeds(Landing(spark, data_dir)).selectExpr(
-        "ticket_id", "updated_at", "delivery_id", IS_DELETE, "status"
-    )
+    return time_in_state(_changes_of(Landing(spark, data_dir), "status"), RULES, "status", cutoff)
 
-    def neighbours(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return timeline.following(timeline.previous(rows, "held_before", held), "until", "updated_at")
-
-    return (
-        walk_changes(changes.where(f"updated_at < {end}"), RULES, neighbours)
-        .where(f"NOT {IS_DELETE}")
-        .groupBy("ticket_id", "status")
-        .agg(
-            F.expr(f"sum({micros_between('updated_at', f'coalesce(until, {end})')}) AS micros"),
-            F.expr(f"count_if(NOT (held_before <=> {held})) AS spells"),
-        )
-    )
+
+def _changes_of(landing: Landing, *columns: str) -> DataFrame:
+    """Both feeds, with only what orders their changes and the given columns."""
+    return _both_feeds(landing).selectExpr("ticket_id", "updated_at", "delivery_id", IS_DELETE, *columns)
 
 
 def _both_feeds(landing: Landing) -> DataFrame:

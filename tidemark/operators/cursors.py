@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.sql import array_of, literal, quoted, struct_of, tuple_of
-from tidemark.functions.times import micros_between, plus_seconds
+from tidemark.functions.times import micros_between, plus_seconds, utc_date
 from tidemark.operators.joins import lookup
 from tidemark.operators.timeline import along_keys
 
@@ -39,6 +39,17 @@ def since_cursor_lenient(rows: DataFrame, time: str, cursor: datetime) -> DataFr
     return rows.where(f"{quoted(time)} IS NULL OR {quoted(time)} >= {literal(cursor)}")
 
 
+def recent_span(rows: DataFrame, time: str, as_of: datetime, span: timedelta) -> DataFrame:
+    """Limit a first load to the rows of a span that ends just before ``as_of``."""
+    return rows.where(f"{quoted(time)} >= {literal(as_of - span)} AND {quoted(time)} < {literal(as_of)}")
+
+
+def recent_days(rows: DataFrame, time: str, as_of: datetime, span: timedelta) -> DataFrame:
+    """Limit a first load to the whole UTC days that a span ending at ``as_of`` touches."""
+    first_day, last_day = utc_date(literal(as_of - span)), utc_date(literal(as_of))
+    return rows.where(f"{utc_date(quoted(time))} BETWEEN {first_day} AND {last_day}")
+
+
 def next_cursors(increment: DataFrame, bounds: DataFrame, scope: str, sequence_by: str) -> DataFrame:
     """Per scope of either input: ``rows_read``, the ``newest`` sequence read, and ``next_cursor``.
 

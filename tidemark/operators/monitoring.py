@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.sql import array_of, quoted
+from tidemark.functions.sql import array_of, literal, quoted
 
 # Sketch sizes: rank error 1/10000; about 0.8% standard error; counts within about 0.1% of the rows.
 _QUANTILE_ACCURACY = 10_000
@@ -61,10 +61,11 @@ def forecast_volume(
     """Learn each scope's usual daily volume, and set it beside what the following days ``delivered``.
 
     ``volumes`` has at most one row of ``day`` and ``volume`` per scope and day; a missing day is 0. The
-    ``expected`` volume lies halfway between the training days' mean and median. The median ignores a
-    first full load and stalled days; the mean keeps a sparse feed's expectation above zero.
+    ``expected`` volume is the average of three levels of the training days:
+    the median ignores a first full load and stalled days, the mean keeps a sparse feed above zero, and
+    the last week's mean follows growth.
     """
-    first = f"DATE '{first_day.isoformat()}'"
+    first = literal(first_day)
     by_day = (
         volumes.selectExpr(quoted(scope), f"datediff(day, {first}) AS offset", "volume")
         .where(f"offset BETWEEN 0 AND {training_days + forecast_days - 1}")
@@ -72,14 +73,16 @@ def forecast_volume(
         .agg(F.expr("map_from_entries(collect_list(struct(offset, volume))) AS volumes"))
     )
     volume = "coalesce(try_element_at(volumes, offset), 0)"
-    learned = by_day.selectExpr(
-        "*", f"sort_array(transform(sequence(0, {training_days - 1}), offset -> {volume})) AS seen"
-    )
-    mean = f"aggregate(seen, 0L, (total, one) -> total + one) / {training_days}"
-    median = f"(seen[{(training_days - 1) // 2}] + seen[{training_days // 2}]) / 2"
+    learned = by_day.selectExpr("*", f"transform(sequence(0, {training_days - 1}), offset -> {volume}) AS seen")
+
+    def mean_of_last(days: int) -> str:
+        return f"aggregate(slice(seen, -{days}, {days}), 0L, (total, one) -> total + one) / {days}"
+
+    median = f"(sort_array(seen)[{(training_days - 1) // 2}] + sort_array(seen)[{training_days // 2}]) / 2"
+    expected = f"({median} + {mean_of_last(training_days)} + {mean_of_last(min(training_days, 7))}) / 3"
     ahead = f"explode(sequence({training_days}, {training_days + forecast_days - 1})) AS offset"
     return (
         learned.where("array_max(seen) > 0")
-        .selectExpr(quoted(scope), "volumes", f"({mean} + {median}) / 2 AS expected", ahead)
+        .selectExpr(quoted(scope), "volumes", f"{expected} AS expected", ahead)
         .selectExpr(quoted(scope), f"date_add({first}, offset) AS day", f"{volume} AS delivered", "expected")
     )

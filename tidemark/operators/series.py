@@ -97,6 +97,42 @@ def long_form(summaries: DataFrame, series: Sequence[str], statistics: Sequence[
     return summaries.selectExpr(*map(quoted, series), f"{PERIOD_START} AS timestamp", f"inline({rows})")
 
 
+def discover_series(samples: DataFrame, series: Sequence[str], time: str) -> DataFrame:
+    """Each distinct series with its number of ``samples`` and its first and last time."""
+    return samples.groupBy(*series).agg(
+        F.expr("count(*) AS samples"), F.min(time).alias(f"first_{time}"), F.max(time).alias(f"last_{time}")
+    )
+
+
+def roll_up(points: DataFrame, series: Sequence[str], revision: str, period_seconds: int) -> DataFrame:
+    """Long-form points combined into longer periods, taking the greatest ``revision`` of each point.
+
+    Only short periods that have both a sum and a sample count are added up; ``periods`` counts them.
+    The average is total over sample count, so each of them weighs as much as it has samples.
+    """
+    latest = [
+        F.expr(f"max_by(value, IF(statistic = '{statistic}', {quoted(revision)}, NULL)) AS {name}")
+        for statistic, name in STATISTICS.items()
+    ]
+    complete = "total IS NOT NULL AND sample_count IS NOT NULL"
+    total, samples = (f"sum({name}) FILTER (WHERE {complete})" for name in ("total", "sample_count"))
+    return (
+        measured(points.where("statistic != 'Average'"), "timestamp", "value")
+        .groupBy(*series, "timestamp")
+        .agg(*latest)
+        .groupBy(*series, F.expr(f"{period_start('timestamp', period_seconds)} AS {PERIOD_START}"))
+        .agg(
+            F.expr(f"count_if({complete}) AS periods"),
+            F.expr(f"{total} AS total"),
+            F.expr(f"{samples} AS sample_count"),
+            F.expr(f"try_divide({total}, {samples}) AS average"),
+            F.expr("max(maximum) AS maximum"),
+            F.expr("min(minimum) AS minimum"),
+        )
+        .where("periods > 0")
+    )
+
+
 def find_gaps(
     points: DataFrame, series: Sequence[str], time: str, period_seconds: int = DEFAULT_PERIOD_SECONDS
 ) -> DataFrame:

@@ -24,7 +24,7 @@ class SourceCatalog:
 
     @cached_property
     def _crm(self) -> dict[str, PageTable]:
-        return crm.crm_tables(self.landing.read(crm.CATALOG))
+        return crm.crm_tables(self.landing.read(crm.CATALOG)) if self.landing.has(crm.CATALOG) else {}
 
     def services(self) -> list[str]:
         return sorted({"crm", *(table.service for table in self._known.values())})

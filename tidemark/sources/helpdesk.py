@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from tidemark.functions.json_text import Json
-from tidemark.functions.reshape import with_inherited
+from tidemark.functions.reshape import matching_children
 from tidemark.sources.pages import PageTable, array_under
 from tidemark.sources.table import Mode
 from tidemark.sources.typed import TypedFeed
@@ -23,11 +23,9 @@ def _table(name: str, fields: str) -> PageTable:
 
 def _comments_in_events(response: Json) -> str:
     """The comments of all ticket events on a page, in order. An event that is no object stays, to be rejected."""
-    events, event, child = response["ticket_events"].items, Json("_event"), Json("_child")
-    children = f"coalesce({event['child_events'].items}, array())"
-    comments = f"filter({children}, _child -> {child['event_type'].text} = 'Comment')"
-    completed = f"transform({comments}, _child -> {with_inherited(child, event, INHERITED)})"
-    return f"flatten(transform({events}, _event -> IF({event.is_object}, {completed}, array(_event))))"
+    events, event = response["ticket_events"].items, Json("_event")
+    comments = matching_children(event, "child_events", {"event_type": "Comment"}, INHERITED)
+    return f"flatten(transform({events}, _event -> IF({event.is_object}, {comments}, array(_event))))"
 
 
 TICKETS = _table(

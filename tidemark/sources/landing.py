@@ -69,6 +69,10 @@ class Landing:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        """Whether the landed table exists."""
+        return Files(self.spark, self.root).exists(self.path(name))
+
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Everything landed so far. ``schema`` is needed for tables of one's own."""
         return self.spark.read.schema(schema or LANDED_SCHEMAS[name]).parquet(self.path(name))
