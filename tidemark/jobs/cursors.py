@@ -146,7 +146,7 @@ def lookback_miss_report(
     """How many versions each connection would never read under each lookback, because they land too late."""
     changes = Landing(spark, data_dir).read(CHANGES).where(f"{RULES.has_key} AND updated_at IS NOT NULL")
     versions = changes.groupBy("subdomain", "ticket_id", "updated_at").agg(F.expr("min(landed_at) AS arrived_at"))
-    return lookback_misses(materialize(versions.drop("ticket_id")), "subdomain", "updated_at", "arrived_at", lookbacks)
+    return lookback_misses(materialize(versions), "subdomain", "updated_at", "arrived_at", lookbacks)
 
 
 def _configured_bounds(landing: Landing) -> DataFrame:

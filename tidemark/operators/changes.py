@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tidemark.functions.nested import comparable, comparable_row, type_at
 from tidemark.functions.sql import all_of, array_of, field_path, literal, quoted, struct_of, tuple_of
 from tidemark.operators.joins import lookup
-from tidemark.operators.timeline import Timeline, Walk, along_keys
+from tidemark.operators.timeline import Timeline, Walk, along_keys, greatest_per
 
 IS_DELETE = "is_delete"
 VALID_FROM, VALID_TO, IS_CURRENT = INTERVAL = ("valid_from", "valid_to", "is_current")
@@ -85,16 +85,6 @@ def without_deletes(changes: DataFrame) -> DataFrame:
     return changes.where(f"NOT {IS_DELETE}").drop(IS_DELETE) if IS_DELETE in changes.columns else changes
 
 
-def greatest_per(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The greatest row of each group; both are SQL expressions.
-
-    Spark keeps one row per group and input partition before it shuffles, so a hot group is harmless.
-    """
-    descending = ", ".join(f"{value} DESC" for value in order)
-    rank = f"row_number() OVER (PARTITION BY {', '.join(groups)} ORDER BY {descending})"
-    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
-
-
 def latest_changes(changes: DataFrame, rules: ChangeRules, per: Sequence[str] = ()) -> DataFrame:
     """The winning change of each key, even if it is a delete; or of each key and value of ``per``."""
     schema = changes.schema
@@ -108,12 +98,8 @@ def latest_state(changes: DataFrame, rules: ChangeRules) -> DataFrame:
 
 def walk_changes(changes: DataFrame, rules: ChangeRules, walk: Walk) -> DataFrame:
     """Run `along_keys` over the changes that count: the winner of each key and sequence."""
-    schema = changes.schema
-
-    def walk_winners(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return walk(greatest_per(rows, [*timeline.keys, rules.sequence], rules.precedence(schema)[1:]), timeline)
-
-    return along_keys(changes.where(rules.has_key), rules.key_values(schema), [rules.sequence], walk_winners)
+    keyed, (sequence, *on_a_tie) = changes.where(rules.has_key), rules.precedence(changes.schema)
+    return along_keys(keyed, rules.key_values(changes.schema), [sequence], walk, keep_greatest=on_a_tie)
 
 
 def history(changes: DataFrame, rules: ChangeRules) -> DataFrame:

@@ -15,6 +15,7 @@ from tidemark.operators.timeline import along_keys
 
 READ_FROM = "read_from"
 NEXT_CURSOR = "next_cursor"
+LOOKBACK = "lookback_seconds"
 
 # How far a new cursor stays behind the newest change, and how much one batch may hold.
 DEFAULT_LOOKBACK_SECONDS = 300
@@ -56,13 +57,16 @@ def next_cursors(increment: DataFrame, bounds: DataFrame, scope: str, sequence_b
     The cursor is the newest sequence minus the scope's ``lookback_seconds`` in ``bounds``, so that
     late rows are read next time. It never moves back, and an empty read leaves it alone.
     """
-    read = increment.groupBy(scope).agg(F.expr("count(*) AS rows_read"), F.max(sequence_by).alias("newest"))
-    looking_back = plus_seconds("newest", f"-bigint(coalesce(lookback_seconds, {DEFAULT_LOOKBACK_SECONDS}))")
-    return read.join(bounds, scope, "full_outer").selectExpr(
-        quoted(scope),
-        "coalesce(rows_read, 0) AS rows_read",
-        "newest",
-        f"greatest({READ_FROM}, {looking_back}) AS {NEXT_CURSOR}",
+    read = increment.selectExpr(quoted(scope), "true AS is_read", f"{quoted(sequence_by)} AS sequence")
+    looking_back = plus_seconds("max(sequence)", f"-bigint(coalesce(max({LOOKBACK}), {DEFAULT_LOOKBACK_SECONDS}))")
+    return (
+        read.unionByName(bounds, allowMissingColumns=True)
+        .groupBy(scope)
+        .agg(
+            F.expr("count(is_read) AS rows_read"),
+            F.expr("max(sequence) AS newest"),
+            F.expr(f"greatest(max({READ_FROM}), {looking_back}) AS {NEXT_CURSOR}"),
+        )
     )
 
 
@@ -100,7 +104,8 @@ def catch_up_pages(
         backlog.select(scope, *order),
         [quoted(scope)],
         columns,
-        lambda rows, line: line.number(rows.distinct(), "_number"),
+        lambda rows, timeline: timeline.number(rows, "_number"),
+        keep_greatest=columns,
     )
     pages = numbered.groupBy(scope, F.expr(f"(_number - 1) div {page_size} + 1 AS page_no")).agg(
         F.expr("int(count(*)) AS changes"), *(F.max_by(name, "_number").alias(f"last_{name}") for name in order)
@@ -122,11 +127,13 @@ def lookback_misses(
     versions are taken in rising sequence, so none of them can put another behind the running maximum.
     """
     sequence = quoted(sequence_by)
+    # The other columns only spread versions that share both times, as those of a bulk edit do.
+    others = [quoted(name) for name in versions.columns if name not in (scope, arrived_at, sequence_by)]
     marked = along_keys(
         versions,
         [quoted(scope)],
-        [quoted(arrived_at), sequence],
-        lambda rows, line: line.maximum(rows, "_mark", sequence),
+        [quoted(arrived_at), sequence, *others],
+        lambda rows, timeline: timeline.maximum(rows, "_mark", sequence),
     )
     behind = micros_between(sequence, "_mark")
     counts = array_of(

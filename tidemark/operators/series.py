@@ -142,7 +142,8 @@ def find_gaps(
         points.select(*series, time),
         keys,
         [quoted(time)],
-        lambda rows, line: line.following(rows.distinct(), "gap_end", quoted(time)),
+        lambda rows, timeline: timeline.following(rows, "gap_end", quoted(time)),
+        keep_greatest=[quoted(time)],
     )
     apart = micros_between(quoted(time), "gap_end")
     return paired.where(f"{apart} > {period}").selectExpr(

@@ -128,33 +128,50 @@ class _SplitTimeline(Timeline):
             .selectExpr("_key", "_range", f"{carry} AS _carry")
         )
         result = scan.combine.format(within=scan.within.format(value=value, window=self._window), window=self._window)
-        # Every row has a match; the left join only ensures that it is never the rows that are broadcast.
-        joined = rows.join(carried, ["_key", "_range"], "left")
+        # Broadcasting would save nothing: the window needs this very shuffle anyway.
+        joined = rows.join(carried.hint("shuffle_hash"), ["_key", "_range"], "left")
         return joined.selectExpr("* EXCEPT (_carry)", f"{result} AS {quoted(name)}")
 
 
 Walk = Callable[[DataFrame, Timeline], DataFrame]
 
 
-def along_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str], walk: Walk) -> DataFrame:
+def greatest_per(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The greatest row of each group; both are SQL expressions.
+
+    Spark keeps one row per group and input partition before it shuffles, so a hot group is harmless.
+    """
+    descending = ", ".join(f"{value} DESC" for value in order)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(groups)} ORDER BY {descending})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+
+
+def along_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], walk: Walk, keep_greatest: Sequence[str] = ()
+) -> DataFrame:
     """Apply ``walk(rows, timeline)`` with a timeline that suits each key's size.
 
-    ``walk`` may filter rows and add columns, but must keep the columns it is given. The key columns
-    of ``rows`` are read once more to find hot keys, so pass rows that are cheap to read again.
+    ``walk`` may filter rows and add columns, but must keep the columns it is given. Rows that are equal
+    in key and order cannot be split, so either ``order`` tells them apart or ``keep_greatest`` says
+    which one of them to keep. The keys are read once more to find hot ones, so pass rows that are cheap
+    to read again.
     """
+
+    def thinned(some: DataFrame) -> DataFrame:
+        return greatest_per(some, ["_key", *order], keep_greatest) if keep_greatest else some
+
     keyed = rows.selectExpr("*", f"{keys[0] if len(keys) == 1 else tuple_of(keys)} AS _key")
     hot = _find_hot_keys(keyed)
     is_hot = one_of("xxhash64(_key)", hot.hashes)
-    ordinary = keyed.where(f"NOT {is_hot}") if hot.hashes else keyed
-    walked = walk(ordinary.repartition("_key"), Timeline(["_key"], order)).drop("_key")
+    ordinary = walk(thinned(keyed.where(f"NOT {is_hot}").repartition("_key")), Timeline(["_key"], order)).drop("_key")
     if not hot.hashes:
-        return walked
+        return ordinary
 
-    hot_rows = materialize(keyed.where(is_hot))
+    hot_rows = materialize(thinned(keyed.where(is_hot)))
     ranged = hot_rows.selectExpr(
         "* EXCEPT (_key)", f"{tuple_of(['_key'])} AS _key", f"{_range_number(hot_rows, order, hot)} AS _range"
     )
-    return walked.unionByName(walk(ranged, _SplitTimeline(["_key", "_range"], order)).drop("_key", "_range"))
+    return ordinary.unionByName(walk(ranged, _SplitTimeline(["_key", "_range"], order)).drop("_key", "_range"))
 
 
 class _HotKeys(NamedTuple):

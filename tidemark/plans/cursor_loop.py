@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tidemark.functions.sql import quoted
-from tidemark.operators.cursors import NEXT_CURSOR, READ_FROM, next_cursors, since_cursor
+from tidemark.operators.cursors import LOOKBACK, NEXT_CURSOR, READ_FROM, next_cursors, since_cursor
 from tidemark.sinks.cursors import CursorTable
 from tidemark.sinks.destination import KeyedDestination
 
@@ -14,9 +14,10 @@ def current_bounds(configured: DataFrame, cursors: CursorTable) -> DataFrame:
     """Each connection's configuration, with ``read_from`` moved up to its saved cursor."""
     if cursors.last_run is None:
         return configured
-    return configured.join(cursors.read(), cursors.scope, "full_outer").selectExpr(
-        quoted(cursors.scope), f"greatest({READ_FROM}, {NEXT_CURSOR}) AS {READ_FROM}", "lookback_seconds"
-    )
+    saved = cursors.read().withColumnRenamed(NEXT_CURSOR, READ_FROM)
+    # Spark would size a join as the product of its sides, and then shuffle the feed rather than broadcast this.
+    both = configured.unionByName(saved, allowMissingColumns=True)
+    return both.groupBy(cursors.scope).agg(*(F.max(name).alias(name) for name in (READ_FROM, LOOKBACK)))
 
 
 def run_by_cursor(

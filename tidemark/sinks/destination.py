@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidemark.functions.faults import FAULTS, IS_REJECTED, RAW, missing
-from tidemark.operators.changes import ROW_TEXT, ChangeRules, greatest_per
+from tidemark.operators.changes import ROW_TEXT, ChangeRules
 from tidemark.operators.conform import add_faults
+from tidemark.operators.timeline import greatest_per
 from tidemark.sinks.folder import EVERYTHING, TableFolder
 
 RECEIVED, REJECTED, ROWS = "received", "rejected", "rows"
