@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import rows_of
-from tidemark import LineTable, Mode, ScdType, TableEntry, sync_spec, sync_tables
+from tidemark import LineTable, Mode, ScdType, TableEntry, TypedFeed, sync_spec, sync_tables
 from tidemark.__main__ import main
 from tidemark.plans.router import PageRouter
 from tidemark.plans.sync import sync_through
@@ -18,6 +19,7 @@ from tidemark.sinks.destination import Destination, RejectedRowsError
 from tidemark.sinks.snapshots import RefusedSnapshotError
 from tidemark.sources import code, usage
 from tidemark.sources.helpdesk import TICKET_FEED
+from tidemark.streaming.feed import LostProgressError
 
 
 def issue(number, day, state="open", **more):
@@ -79,6 +81,20 @@ def test_a_stream_stopped_between_its_two_commits_doubles_nothing(zone, monkeypa
     assert rows_of(sync_tables(zone, [entry], zone.workspace)["log"].read(), "delivery_id") == [(1,), (1,), (2,)]
 
 
+def test_a_table_restored_without_its_progress_is_refused(zone, tmp_path):
+    visits = TypedFeed(service="shop", name="visits", mode=Mode.APPEND)
+    zone.land("visits", [(1,)], "id INT")
+    zone.land_pages(zone.page("code.commits", [{"sha": "a"}]))
+    assert rows_of(sync_tables(zone, [visits, code.COMMITS], zone.workspace)["visits"].read()) == [(1,)]
+
+    restored = str(tmp_path / "restored")
+    shutil.copytree(zone.workspace, restored, ignore=shutil.ignore_patterns("inbox", "checkpoints"))
+    for table in (visits, code.COMMITS):
+        with pytest.raises(LostProgressError):
+            sync_tables(zone, [table], restored)
+        assert sync_tables(zone, [table], restored, full_refresh=[table.name])[table.name].read().count() == 1
+
+
 def test_an_early_delete_is_remembered_and_the_catalog_may_grow(zone):
     def contact(key, day, **more):
         return {"id": key, "updatedAt": f"2025-03-{day:02d}", "properties": {"score": "7.9", "Score": "x"}, **more}

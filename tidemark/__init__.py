@@ -10,6 +10,7 @@ from tidemark.sources.landing import Landing
 from tidemark.sources.lines import LineTable
 from tidemark.sources.pages import PageTable
 from tidemark.sources.table import Mode
+from tidemark.sources.typed import TypedFeed
 
 __all__ = [
     "ChangeRules",
@@ -20,6 +21,7 @@ __all__ = [
     "ScdType",
     "SourceCatalog",
     "TableEntry",
+    "TypedFeed",
     "conform",
     "history",
     "latest_state",

@@ -94,6 +94,7 @@ def as_of_join(
     counts. The added columns are null if there is no such version, or if the key or time is null.
     Rows and versions are merged into one timeline per key, so no pairs are ever formed.
     """
+
     def packed(side: DataFrame, leave_out: Sequence[str] = ()) -> str:
         return struct_of({name: quoted(name) for name in side.columns if name not in leave_out})
 

@@ -21,7 +21,7 @@ from tidemark.sources.catalog import SourceCatalog
 from tidemark.sources.landing import Landing
 from tidemark.sources.pages import PAGES, LinkedTable, PageTable
 from tidemark.sources.table import Mode, SourceTable
-from tidemark.streaming.feed import catch_up
+from tidemark.streaming.feed import LostProgressError, catch_up
 from tidemark.streaming.inbox import PageInbox
 
 
@@ -52,18 +52,21 @@ def sync_tables(
     if unknown := sorted(set(full_refresh) - set(names)):
         raise ValueError(f"cannot refresh {unknown}: no entry writes there")
 
+    inbox = open_inbox(landing, workspace)
+
     def checked_destination(entry: TableEntry) -> Destination:
         entry.source.check_fields(landing)
         destination = open_destination(landing.spark, entry, workspace)
         if entry.name not in full_refresh:
             destination.check_settings()
+            if isinstance(entry.table, PageTable) and not inbox.has_reached(destination.progress):
+                raise LostProgressError(f"{entry.name} was loaded from an inbox that is gone; it needs a full refresh")
         return destination
 
     destinations = dict(zip(names, in_parallel(landing.spark, checked_destination, entries), strict=True))
     for name in full_refresh:
         destinations[name].reset()
 
-    inbox = open_inbox(landing, workspace)
     paged = [entry.source for entry in entries if isinstance(entry.table, PageTable)]
     inbox.collect({name: condition for table in paged for name, condition in table.inputs.items()})
     in_parallel(landing.spark, lambda entry: _load(landing, inbox, entry, destinations[entry.name]), entries)

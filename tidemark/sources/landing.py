@@ -73,13 +73,17 @@ class Landing:
         """Whether the landed table exists."""
         return Files(self.spark, self.root).exists(self.path(name))
 
+    def schema(self, name: str) -> str:
+        """A landed table's columns as DDL: as declared for a standard one, else as found in its files."""
+        return LANDED_SCHEMAS.get(name) or self.spark.read.parquet(self.path(name)).schema.toDDL()
+
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """Everything landed so far. ``schema`` is needed for tables of one's own."""
-        return self.spark.read.schema(schema or LANDED_SCHEMAS[name]).parquet(self.path(name))
+        """Everything landed so far."""
+        return self.spark.read.schema(schema or self.schema(name)).parquet(self.path(name))
 
     def stream(self, name: str, schema: str | None = None) -> DataFrame:
         """The same as a stream that delivers every file once, oldest first."""
-        return self._stream_path(self.path(name), schema or LANDED_SCHEMAS[name], maxBytesPerTrigger=self._batch_bytes)
+        return self._stream_path(self.path(name), schema or self.schema(name), maxBytesPerTrigger=self._batch_bytes)
 
     def scan(self, name: str, streaming: bool, schema: str | None = None) -> DataFrame:
         return self.stream(name, schema) if streaming else self.read(name, schema)
@@ -117,7 +121,7 @@ class ReplayedLanding(Landing):
         self._cutting = threading.Lock()
 
     def stream(self, name: str, schema: str | None = None) -> DataFrame:
-        schema, path = schema or LANDED_SCHEMAS[name], self.path(name)
+        schema, path = schema or self.schema(name), self.path(name)
         if not Files(self.spark, path).is_folder(path):
             with self._cutting:
                 path = self._deliveries(name, schema)
@@ -127,7 +131,8 @@ class ReplayedLanding(Landing):
     def _deliveries(self, name: str, schema: str) -> str:
         folder = TableFolder(self.spark, f"{self._workspace}/deliveries/{name}")
         if not folder.paths(name):
-            arrival = next(column for column in _ARRIVAL_COLUMNS if column in as_schema(schema).names)
+            columns = as_schema(schema).names
+            arrival = next((column for column in _ARRIVAL_COLUMNS if column in columns), columns[0])
             files = self._batches * math.ceil(self.tasks_for(name) / self._batches)
             with folder.commit():
                 folder.append(name, self.read(name, schema).repartitionByRange(files, arrival))

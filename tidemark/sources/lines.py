@@ -27,7 +27,7 @@ def is_blank(text: str) -> str:
 class LineTable(JsonTable):
     """A table read from the ``text`` column of a landed table. Declare one to add your own source.
 
-    landed, landed_schema: the landed table, and its columns as DDL unless it is a standard one.
+    landed, landed_schema: the landed table, and its columns as DDL in case it has no file yet.
     origin: its columns that give the landing order, plus ``sync_no`` for a snapshot table.
     deletes: for mode ``cdc_with_deletes``, a landed table of the same layout whose records delete
         their key. Of their fields only key and cursor are read.

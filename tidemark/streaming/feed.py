@@ -7,18 +7,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.files import Files
 from tidemark.sinks.destination import Destination
 
 STREAM = "stream"
 
 
+class LostProgressError(RuntimeError):
+    """Stored rows and saved offsets no longer belong together, so going on would skip or repeat input."""
+
+
 def start_batches(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object], every: str | None = None
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, int], object],
+    every: str | None = None,
+    resuming: bool = False,
 ) -> StreamingQuery:
     """Pass each micro-batch to ``handle``: until caught up, or for good at an interval such as ``"1 minute"``.
 
-    A batch holds the new rows, or for an aggregation the groups that changed.
+    A batch holds the new rows, or for an aggregation the groups that changed. ``resuming`` says that
+    batches were handled before. Without their checkpoint Spark would count from 0 again, and new
+    batches would pass for replays.
     """
+    if resuming and not Files(stream.sparkSession, checkpoint).exists(checkpoint):
+        raise LostProgressError(f"the checkpoint {checkpoint} is gone; restore it or load from scratch")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -39,7 +52,7 @@ def start_feed(
             batch.write.format("noop").mode("append").save()
 
     destination.check_settings()
-    return start_batches(stream, destination.checkpoint(feed), apply, every)
+    return start_batches(stream, destination.checkpoint(feed), apply, every, resuming=feed in destination.progress)
 
 
 def catch_up(stream: DataFrame, destination: Destination, feed: str = STREAM) -> None:

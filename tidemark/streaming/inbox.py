@@ -40,6 +40,10 @@ class PageInbox:
             if reader["feeds"].keys() & feeds.keys():
                 self._run_reader(number, reader["feeds"])
 
+    def has_reached(self, positions: Mapping[str, int]) -> bool:
+        """Whether the queues are at least this long, as they must be if the positions were taken from them."""
+        return all(len(self._folder.paths(name)) >= position for name, position in positions.items())
+
     def positions(self, feeds: Mapping[str, str]) -> dict[str, int]:
         """The end of each feed's queue."""
         return {name: len(self._folder.paths(name)) for name in feeds}
@@ -60,4 +64,5 @@ class PageInbox:
                     reader["batch"] = batch
 
         pages = self._landing.stream(PAGES).where(any_of(feeds.values()))
-        start_batches(pages, f"{self._folder.path}/checkpoints/{number}", sort).awaitTermination()
+        resuming = self._folder.notes["readers"][number]["batch"] >= 0
+        start_batches(pages, f"{self._folder.path}/checkpoints/{number}", sort, resuming=resuming).awaitTermination()
