@@ -13,7 +13,7 @@ from tidemark.runtime import SHARED_FOLDER_SETTING, session_builder
 from tidemark.sources.landing import LANDED_SCHEMAS
 
 # The suite runs thousands of tiny tasks, for which the quick compiler and simple collector are fastest.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=512m -Xms2g"
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=512m -Xms1g -Xmn400m"
 _PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
@@ -30,6 +30,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
+        "spark.buffer.pageSize": "1m",
         # Without Hadoop's native library every checksum file costs a forked process.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_CHECKPOINT_FILES,
