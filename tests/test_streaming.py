@@ -18,7 +18,7 @@ from tidemark.sinks.destination import Destination
 from tidemark.sources import code
 from tidemark.sources.landing import LANDED_SCHEMAS, Landing, ReplayedLanding
 from tidemark.streaming.feed import catch_up, start_batches, start_feed
-from tidemark.streaming.watermarked import dedupe_overlap
+from tidemark.streaming.watermarked import dedupe_overlap, stateful_session, warn_of_late_rows
 
 
 def test_an_archive_is_replayed_in_arrival_order_and_only_once(spark, data_dir, tmp_path):
@@ -58,10 +58,11 @@ def test_a_feed_can_keep_running(spark, zone):
     assert rows_of(log.read(), "ticket_id") == [(1,), (2,)]
 
 
-def test_watermark_state_survives_a_replayed_batch(spark, zone, monkeypatch):
+def test_watermark_state_survives_a_replayed_batch_and_late_rows_are_reported(spark, zone, monkeypatch, caplog):
     def run():
         log = AppendTable(spark, zone.workspace)
-        catch_up(dedupe_overlap(zone.stream("ticket_deletes"), ["ticket_id"], "updated_at", 600), log)
+        deletes = Landing(stateful_session(spark), zone.root).stream("ticket_deletes")
+        warn_of_late_rows(catch_up(dedupe_overlap(deletes, ["ticket_id"], "updated_at", 600), log))
         return log.read()
 
     def apply_then_stop(self, batch, progress):
@@ -74,7 +75,9 @@ def test_watermark_state_survives_a_replayed_batch(spark, zone, monkeypatch):
         patch.setattr(Destination, "apply", apply_then_stop)
         run()
     zone.land("ticket_deletes", [{"ticket_id": 1, "updated_at": at(20)}, {"ticket_id": 2, "updated_at": at(15)}])
-    assert rows_of(run(), "ticket_id") == [(1,), (2,)]
+    assert rows_of(run(), "ticket_id") == [(1,), (2,)] and "dropped" not in caplog.text
+    zone.land("ticket_deletes", [{"ticket_id": 3, "updated_at": at(5)}])
+    assert rows_of(run(), "ticket_id") == [(1,), (2,)] and "1 rows came later" in caplog.text
 
 
 def test_the_landing_may_be_partitioned_by_table(zone):

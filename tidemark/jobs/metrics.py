@@ -32,7 +32,7 @@ from tidemark.sources.metrics import (
 )
 from tidemark.sources.table import ORIGIN, Mode
 from tidemark.streaming.feed import catch_up
-from tidemark.streaming.watermarked import dedupe_overlap, stateful_session, windowed_summaries
+from tidemark.streaming.watermarked import dedupe_overlap, stateful_session, warn_of_late_rows, windowed_summaries
 
 SAMPLES = "metric_samples"
 SAMPLE = SampleColumns(
@@ -91,7 +91,8 @@ def stream_distinct_samples(
     """Append each sample once, remembering ids in streaming state only for the length of the lookback."""
     landing, workspace = replayed(stateful_session(spark), data_dir, workspace or new_folder(spark))
     samples = AppendTable(spark, f"{workspace}/tables/distinct_samples")
-    catch_up(dedupe_overlap(landing.stream(SAMPLES), [SAMPLE.sample_id], SAMPLE.received, lookback_seconds), samples)
+    distinct = dedupe_overlap(landing.stream(SAMPLES), [SAMPLE.sample_id], SAMPLE.received, lookback_seconds)
+    warn_of_late_rows(catch_up(distinct, samples))
     return samples.read()
 
 
@@ -108,7 +109,7 @@ def stream_windowed_statistics(
     rules = ChangeRules([*SAMPLE.series, PERIOD_START], sequence_by="sample_count")
     statistics = LatestTable(spark, f"{workspace}/tables/windowed_statistics", rules)
     samples = with_clean_dimensions(landing.stream(SAMPLES))
-    catch_up(windowed_summaries(samples, SAMPLE, period_seconds, delay_seconds), statistics)
+    warn_of_late_rows(catch_up(windowed_summaries(samples, SAMPLE, period_seconds, delay_seconds), statistics))
     return statistics.read()
 
 

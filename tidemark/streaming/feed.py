@@ -55,9 +55,11 @@ def start_feed(
     return start_batches(stream, destination.checkpoint(feed), apply, every, resuming=feed in destination.progress)
 
 
-def catch_up(stream: DataFrame, destination: Destination, feed: str = STREAM) -> None:
-    """Apply everything that has landed since the last run, then stop."""
-    start_feed(stream, destination, feed).awaitTermination()
+def catch_up(stream: DataFrame, destination: Destination, feed: str = STREAM) -> StreamingQuery:
+    """Apply everything that has landed since the last run, and return the finished query."""
+    query = start_feed(stream, destination, feed)
+    query.awaitTermination()
     if not destination.is_loaded:
         # Nothing has landed yet; an empty batch gives the table its schema, so that it can be read.
         destination.apply(stream.sparkSession.createDataFrame([], stream.schema))
+    return query

@@ -7,26 +7,41 @@ use `tidemark.sinks.appends.DistinctTable` and `tidemark.sinks.statistics.Period
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.series import PERIOD_START, measured, summary_columns, whole_minutes
 from tidemark.sinks.statistics import SampleColumns
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_log = logging.getLogger(__name__)
+
 
 def stateful_session(spark: SparkSession) -> SparkSession:
-    """A sibling session whose new streams keep one state store per core.
+    """A sibling session whose new streams keep their state in RocksDB, off the heap, with one store per core.
 
     Every store is written in every batch and their number is fixed for good, so the many shuffle
     partitions that suit batch jobs, where Spark coalesces them, would only add overhead here.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     return session
 
 
+def warn_of_late_rows(query: StreamingQuery) -> None:
+    """Log how many rows a query's recent batches dropped for being behind the watermark, if any."""
+    operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
+    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        _log.warning("%d rows came later than the watermark allows and were dropped", dropped)
+
+
 def dedupe_overlap(stream: DataFrame, keys: Sequence[str], time: str, lookback_seconds: int) -> DataFrame:
     """Pass each key on once, remembering it for ``lookback_seconds`` of event time."""
     return stream.withWatermark(time, f"{lookback_seconds} seconds").dropDuplicatesWithinWatermark(list(keys))
