@@ -12,8 +12,11 @@ from tests.support import LandingZone
 from tidemark.runtime import SHARED_FOLDER_SETTING, session_builder
 from tidemark.sources.landing import LANDED_SCHEMAS
 
-# The suite runs thousands of tiny tasks, for which the quick compiler and simple collector are fastest.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseSerialGC -XX:ReservedCodeCacheSize=512m -Xms1g -Xmn400m"
+# The suite runs thousands of tiny tasks, which are fastest with the quick compiler and a prepared heap.
+_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
+    "-XX:+UseParallelGC -Xms2g -Xmn800m -XX:+UseTransparentHugePages -XX:+AlwaysPreTouch"
+)
 _PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
@@ -38,8 +41,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with a clock change in March, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    # Four cores, and a second attempt for a failed task as on a cluster.
-    session = session_builder("tests").master("local[4,2]").config(map=settings).getOrCreate()
+    # A failed task gets a second attempt, as on a cluster.
+    session = session_builder("tests").master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -64,7 +67,7 @@ def job_results(request, spark, data_dir) -> dict[Callable, Future]:
     """The result of each ``job`` that the module's selected tests ask for, computed side by side to save time."""
     tests = [item for item in request.session.items if item.module is request.module]
     jobs = [item.callspec.params["job"] for item in tests if "job_results" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return {job: pool.submit(lambda run: run(spark, data_dir).toArrow(), job) for job in jobs}
 
 

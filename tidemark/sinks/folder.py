@@ -29,8 +29,8 @@ class TableFolder:
     """Named sets of Parquet parts, and free-form ``notes``, that change together inside `commit`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-        self._files = Files(spark, path)
+        self.spark, self.path = spark, str(path).rstrip("/")
+        self._files = Files(spark, self.path)
         commits = [name for name in self._files.names(f"{self.path}/commits") if name.endswith(".json")]
         self.version = int(commits[-1].removesuffix(".json")) if commits else 0
         self._state: dict[str, Any] = {"notes": {}, "parts": {}, "schemas": {}}
