@@ -15,7 +15,7 @@ from tidemark.sources.landing import LANDED_SCHEMAS
 # The suite runs thousands of tiny tasks, which are fastest with the quick compiler and a prepared heap.
 _JVM_OPTIONS = (
     "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
-    "-XX:+UseParallelGC -Xms2g -Xmn800m -XX:+UseTransparentHugePages -XX:+AlwaysPreTouch"
+    "-XX:+UseParallelGC -Xms1g -Xmn500m -XX:+UseTransparentHugePages -XX:+AlwaysPreTouch"
 )
 _PLAIN_CHECKPOINT_FILES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 

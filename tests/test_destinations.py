@@ -55,6 +55,18 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     assert rows_of(reopened.read()) == [(0,), (0,), (1,)]
 
 
+def test_compaction_keeps_rows_progress_and_large_batches(spark, tmp_path):
+    table, bookmarks = AppendTable(spark, tmp_path), []
+    for number, batch in enumerate([spark.range(10, 9000), spark.range(1), spark.range(2)]):
+        table.apply(batch, {"feed": number})
+        bookmarks.append(table.bookmark)
+    assert [table.read_after(bookmark).count() for bookmark in bookmarks] == [3, 2, 0]
+    table.compact(small_bytes=20_000)
+    assert (table.part_count, table.progress) == (2, {"feed": 2})
+    assert rows_of(table.read_after(bookmarks[0])) == [(0,), (0,), (1,)]
+    assert table.read_after(bookmarks[1]).count() == table.read().count() == 8993
+
+
 def test_a_batch_that_fails_midway_leaves_the_last_state(spark, tmp_path, monkeypatch):
     table = LatestTable(spark, str(tmp_path), RULES, merge_share=0)
     table.apply(frame(spark, FEED, [("a", 1, False, 1, "A")]), {"feed": 1})

@@ -54,10 +54,10 @@ def sync_metrics_source(spark: SparkSession, data_dir: str, workspace: str | Non
     workspace = workspace or new_folder(spark)
     points = sync_one(Landing(spark, data_dir), METRICS, workspace)
     cursors = CursorTable(spark, f"{workspace}/cursors/metrics", "listing_id")
-    if cursors.last_run != points.part_count:
-        appended = points.received(slice(cursors.last_run, None))
+    if cursors.last_run != points.bookmark:
+        appended = points.read_after(cursors.last_run)
         latest = F.expr(f"{plus_seconds('max(timestamp)', -DEFAULT_LOOKBACK_SECONDS)} AS {NEXT_CURSOR}")
-        cursors.save(appended.groupBy(f"{ORIGIN}.listing_id").agg(latest), points.part_count)
+        cursors.save(appended.groupBy(f"{ORIGIN}.listing_id").agg(latest), points.bookmark)
     return points.read().drop(ORIGIN)
 
 

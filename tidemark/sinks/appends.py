@@ -16,6 +16,24 @@ _WAITING = "waiting"
 class AppendTable(Destination):
     """Every valid row of every batch. Keys are ignored and repeats stay."""
 
+    @property
+    def bookmark(self) -> str:
+        """Marks the present end of the table, for `read_after`."""
+        return ["", *self.folder.paths(RECEIVED)][-1]
+
+    def read_after(self, bookmark: str | None) -> DataFrame:
+        """The rows appended since a `bookmark`; all rows if that place has been compacted or reset since."""
+        paths = self.folder.paths(RECEIVED)
+        return self.received(slice(paths.index(bookmark) + 1 if bookmark in paths else 0, None))
+
+    def compact(self, small_bytes: int = 1 << 30) -> None:
+        """Rewrite the run of small batches at the end as well-sized files. Run it now and then between syncs."""
+        sizes = self.folder.sizes(RECEIVED)
+        keep = max((count for count, size in enumerate(sizes, 1) if size >= small_bytes), default=0)
+        if len(sizes) > keep + 1:
+            with self.folder.commit():
+                self.folder.replace(RECEIVED, self.received(slice(keep, None)).hint("rebalance"), keep)
+
 
 class DistinctTable(KeyedDestination):
     """Every distinct change once: rows with equal key, sequence and payload are repeats.

@@ -18,14 +18,14 @@ class CursorTable:
         self.scope = scope
 
     @property
-    def last_run(self) -> int | None:
-        """The number under which cursors were last saved."""
+    def last_run(self) -> int | str | None:
+        """The number or name under which cursors were last saved."""
         return self.folder.notes.get("run")
 
     def read(self) -> DataFrame:
         return self.folder.read(ROWS)
 
-    def save(self, cursors: DataFrame, run: int) -> None:
+    def save(self, cursors: DataFrame, run: int | str) -> None:
         """Advance the scopes in ``cursors`` and leave the others as they are."""
         rows = cursors.select(self.scope, NEXT_CURSOR)
         if self.last_run is not None:
