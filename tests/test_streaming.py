@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PythonException, StreamingQueryException
+from pyspark.errors import AnalysisException, PythonException, StreamingQueryException
 
 from tests.support import arrow_table, at, frame, rows_of
 from tidemark import LineTable, TableEntry, sync_tables
@@ -46,6 +46,11 @@ def test_a_backlog_is_cut_by_size_and_old_files_are_not_skipped(spark, zone):
     assert (rows_of(log.read(), "ticket_id"), log.part_count) == ([(1,), (2,), (3,)], 3)
 
 
+def test_a_mistyped_landing_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        sync_tables(Landing(spark, tmp_path / "nowhere"), [code.COMMITS], str(tmp_path))
+
+
 def test_a_feed_can_keep_running(spark, zone):
     log = AppendTable(spark, zone.workspace)
     query = start_feed(zone.stream("ticket_deletes"), log, every="100 milliseconds")

@@ -14,8 +14,8 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def is_folder(self, path: str) -> bool:
-        return self._system.isDirectory(self._path(path))
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""

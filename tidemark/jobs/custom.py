@@ -71,7 +71,7 @@ def backfill_partitioned_extract(
     landing = Landing(spark, data_dir)
     if fetch is None:
         fetch = archive_fetch(landing.path(RECORDS.landed), "landed_at", ["record_id", "payload"])
-        shards = landing.tasks_for(RECORDS.landed)
+        shards = landing.tasks_for(landing.size(RECORDS.landed))
     span = landing.read(RECORDS.landed).selectExpr(
         f"{period_start('min(landed_at)', SECONDS_PER_DAY)} AS first_midnight",
         f"{plus_seconds(period_start('max(landed_at)', SECONDS_PER_DAY), SECONDS_PER_DAY)} AS last_midnight",

@@ -90,20 +90,21 @@ class Landing:
 
     def spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Share rows of a small landed table among the cores before parsing. Large ones are left as split."""
-        tasks, splits = self.tasks_for(name), 1 + self.size(name) // _SMALLEST_SPLIT_BYTES
+        size = self.size(name)
+        tasks, splits = self.tasks_for(size), 1 + size // _SMALLEST_SPLIT_BYTES
         return rows.repartition(tasks, rows.columns[0]) if tasks > splits else rows
 
     def size(self, name: str) -> int:
         """The bytes landed in a table."""
         return Files(self.spark, self.root).size(self.path(name))
 
-    def tasks_for(self, name: str) -> int:
-        """How many tasks a landed table can keep busy, at most one per core."""
-        return max(1, min(self.spark.sparkContext.defaultParallelism, self.size(name) // _BYTES_WORTH_A_TASK))
+    def tasks_for(self, size: int) -> int:
+        """How many tasks that many landed bytes can keep busy, at most one per core."""
+        return max(1, min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK))
 
     def _stream_path(self, path: str, schema: str, **limit: int) -> DataFrame:
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        source = path if Files(self.spark, path).is_folder(path) else f"{path[:-1]}[{path[-1]}]"
+        source = f"{path[:-1]}[{path[-1]}]" if Files(self.spark, path).is_file(path) else path
         # By default it would ignore files a week older than the newest, such as a backfill copied in.
         return self.spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(source)
 
@@ -122,7 +123,7 @@ class ReplayedLanding(Landing):
 
     def stream(self, name: str, schema: str | None = None) -> DataFrame:
         schema, path = schema or self.schema(name), self.path(name)
-        if not Files(self.spark, path).is_folder(path):
+        if Files(self.spark, path).is_file(path):
             with self._cutting:
                 path = self._deliveries(name, schema)
         files = len(self.spark.read.schema(schema).parquet(path).inputFiles())
@@ -133,7 +134,7 @@ class ReplayedLanding(Landing):
         if not folder.paths(name):
             columns = as_schema(schema).names
             arrival = next((column for column in _ARRIVAL_COLUMNS if column in columns), columns[0])
-            files = self._batches * math.ceil(self.tasks_for(name) / self._batches)
+            files = self._batches * math.ceil(self.tasks_for(self.size(name)) / self._batches)
             with folder.commit():
                 folder.append(name, self.read(name, schema).repartitionByRange(files, arrival))
                 self._stamp_in_name_order(folder.paths(name)[0])
