@@ -34,19 +34,29 @@ class Files:
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._system.setTimes(self._path(path), epoch_millis, -1)
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Make a new file appear whole or not at all."""
         draft, target = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
