@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import os
 from datetime import UTC, datetime
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.backoff import backoff_scores
+from tidemark.llm.decontamination import flag_contaminated
+from tidemark.llm.language import identify_language, train_language_model
 from tidemark.llm.mixing import Mixture, plan_mix
+from tidemark.llm.near_duplicates import near_duplicate_classes
 from tidemark.llm.quality import judge_quality
+from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.tasks import written
 from tidemark.llm.token_files import read_token_files, write_token_files
 from tidemark.llm.tokenizing import Vocabulary
@@ -19,6 +25,10 @@ from tidemark.runtime import new_folder
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 
+# Results stated as DuckDB queries over the same tables, to check the operators against.
+ARCHIVED_PAGES_SQL = (resources.files(__package__) / "sql" / "archived_pages.sql").read_text(encoding="utf-8")
+TEXT_COUNTS_SQL = (resources.files(__package__) / "sql" / "text_counts.sql").read_text(encoding="utf-8")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -46,6 +56,29 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes or paraphrases an item of the benchmark, with the evidence."""
+    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under the trigram counts of all the others."""
+    return backoff_scores(read_table(spark, data_dir, "documents"), order=3)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of each document, and whether it is the one of its class to keep."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.selectExpr("*", "doc_id <=> class_id AS kept")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the quarter of them marked ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
+    predictions = identify_language(docs, train_language_model(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
 def rotating_mixture(docs: DataFrame) -> Mixture:
     """Weights 1, 2, 3, 1, ... for the sources in order of code points, null last; as many words out as in."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
@@ -67,6 +100,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is covered by 200-byte strings that occur twice, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def export_tokens(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents as token files, and report on each from what the files hold.
 
