@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -10,7 +11,7 @@ import pytest
 
 from tests.brute_force import values
 from tests.support import assert_same_rows, frame, rows_of
-from tidemark.functions.json_text import json_kind, json_text, parse_json
+from tidemark.functions.json_text import LONGEST_STRING, NUMBER_MARK, json_kind, json_text, parse_json
 from tidemark.jobs.custom import RECORDS
 from tidemark.operators.conform import conform, rejected_rows, valid_rows
 
@@ -153,6 +154,20 @@ def test_long_texts_are_kept_whole(spark):
     assert rows_of(valid_rows(checked)) == [(0, long_text.replace("\\", ""), "1.0")]
 
 
+def test_a_string_beyond_the_parsers_limit_has_its_own_fault(spark):
+    value = f"repeat('x', int(id) + {LONGEST_STRING + 100_000})"
+    texts = spark.range(1).selectExpr(f"""'{{"a": "' || {value} || '"}}' AS json""")
+    assert rows_of(conform(texts, "json", "a STRING"), "_faults.reason") == [(["too_large"],)]
+
+
+@pytest.mark.parametrize("as_escapes", [False, True])
+def test_text_that_looks_like_the_number_mark_is_kept(spark, as_escapes):
+    odd = [f"{NUMBER_MARK}1{NUMBER_MARK}", f"a\\{NUMBER_MARK}", "\ufdd0\ufdee\ufdd0", "\\ufdd0"]
+    records = [(json.dumps({"a": text, "b": {text: text}, "c": 1.0}, ensure_ascii=as_escapes),) for text in odd]
+    typed = conform(frame(spark, "json STRING", records), "json", "a STRING, b MAP<STRING, STRING>, c STRING")
+    assert_same_rows(valid_rows(typed), [(text, {text: text}, "1.0") for text in odd])
+
+
 def test_unusable_schemas_are_refused(spark):
     with pytest.raises(TypeError, match="interval"):
         conform(texts(spark, []), "text", "gap INTERVAL DAY")

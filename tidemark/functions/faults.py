@@ -30,6 +30,9 @@ class Fault(NamedTuple):
     condition: str = "true"
 
 
+TOO_LARGE = Fault(WHOLE_RECORD, "too_large")
+
+
 def faults_of(faults: Iterable[Fault]) -> str:
     """The faults that apply to a row, as ``array<struct<field, reason>>``."""
     found = [

@@ -11,17 +11,26 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from tidemark.functions.sql import let, literal, quoted
+from tidemark.functions.sql import any_of, let, literal, quoted
 
 # Two Unicode noncharacters: those are reserved for a program's own use and not meant for exchange.
 NUMBER_MARK = "\ufdd0\ufdef"
 
+# Where a delivered string has the first of them anyway, a third one is put after it while it is in the variant.
+MARK_START, _ESCAPE = NUMBER_MARK[0], "\ufdee"
+
+# Spark's JSON parser gives up on a document with a longer string.
+LONGEST_STRING = 20_000_000
+
 _LOSSY_NUMBER = r"-0|-?\d++(?:\.\d*0|(?:\.\d++)?[eE][+-]?\d++)|-?[\d.]{38,}+"
 _HAS_LOSSY_NUMBER = rf"[:,\[]\s*+(?=[-\d])(?:{_LOSSY_NUMBER})\s*+[,}}\]]"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _WELL_FORMED = r"(?=-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?[\s,}\]])"
 _TO_MARK = rf"{_WELL_FORMED}(?:{_LOSSY_NUMBER})(?=[\s,}}\]])"
 _UP_TO_LOSSY_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_TO_MARK})[-+.\deE]++)*+)({_TO_MARK})'
+_DELIVERED_MARK = rf"(?:{MARK_START}|\\u(?i:fdd0))"
+_IN_KEY = r'(?=(?:[^"\\]++|\\.)*+"\s*+:)'
+_UP_TO_MARK_IN_VALUE = rf"\G((?:[^\\{MARK_START}]++|\\(?!u(?i:fdd0)).|{_DELIVERED_MARK}{_IN_KEY})*+{_DELIVERED_MARK})"
 
 
 @dataclass(frozen=True)
@@ -81,21 +90,28 @@ def parse_json(text: str, pick: Callable[[Json], str] = lambda document: documen
 
     The result is the whole value as a variant, or whatever ``pick`` builds from parts of it.
     """
-    boxed = f"""concat('[', {text}, ',"{NUMBER_MARK}"]')"""
-    marked = f"""regexp_replace({boxed}, r'{_UP_TO_LOSSY_NUMBER}', '$1"{NUMBER_MARK}$2{NUMBER_MARK}"')"""
-    parsed = f"try_parse_json(IF({boxed} RLIKE r'{_HAS_LOSSY_NUMBER}', {marked}, {boxed}))"
+    escaped = _boxed(f"regexp_replace({text}, r'{_UP_TO_MARK_IN_VALUE}', '$1{_ESCAPE}')")
+    marked = f"""regexp_replace({escaped}, r'{_UP_TO_LOSSY_NUMBER}', '$1"{NUMBER_MARK}$2{NUMBER_MARK}"')"""
+    has_mark = (f"contains({text}, r'{start}')" for start in (MARK_START, r"\uf", r"\uF"))
+    needs_marks = any_of([*has_mark, f"{_boxed(text)} RLIKE r'{_HAS_LOSSY_NUMBER}'"])
+    parsed = f"try_parse_json(IF({needs_marks}, {marked}, {_boxed(text)}))"
     reached_end = f"{Json('_box', '$[1]').text} = '{NUMBER_MARK}'"
     return let("_box", parsed, f"IF({reached_end}, {pick(Json('_box', '$[0]'))}, NULL)")
 
 
+def is_too_large(text: str) -> str:
+    """Whether a text that could not be parsed is long enough for `LONGEST_STRING` to be the reason."""
+    return f"octet_length({text}) > {LONGEST_STRING}"
+
+
 def unmarked(text: str) -> str:
-    """A value's text, or JSON text, with its numbers restored as they were written."""
-    return f"""regexp_replace({text}, '"?{NUMBER_MARK}"?', '')"""
+    """A value's text, or JSON text, with its numbers and strings restored as they were written."""
+    return _unescaped(f"""regexp_replace({text}, '"?{NUMBER_MARK}"?', '')""")
 
 
 def json_text(variant: str) -> str:
     """A parsed value as compact JSON with sorted keys."""
-    return f"""replace(replace(to_json({variant}), '"{NUMBER_MARK}'), '{NUMBER_MARK}"')"""
+    return _unescaped(f"""replace(replace(to_json({variant}), '"{NUMBER_MARK}'), '{NUMBER_MARK}"')""")
 
 
 def json_kind(variant: str) -> str:
@@ -109,3 +125,11 @@ def json_kind(variant: str) -> str:
         WHEN 'ARRAY' THEN 'array'
         ELSE 'number' END"""
     return let("_type", f"substring_index(schema_of_variant({variant}), '<', 1)", kind)
+
+
+def _boxed(text: str) -> str:
+    return f"""concat('[', {text}, ',"{NUMBER_MARK}"]')"""
+
+
+def _unescaped(text: str) -> str:
+    return f"replace({text}, '{MARK_START}{_ESCAPE}', '{MARK_START}')"

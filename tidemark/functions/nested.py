@@ -75,6 +75,22 @@ def widened(stored: T.DataType, incoming: T.DataType, path: str = "") -> T.DataT
     return stored
 
 
+def with_fields(declared: T.DataType, extra: T.DataType, path: str = "") -> T.DataType:
+    """A declaration with further fields at any depth. Those that it has keep their place and constraints."""
+    if isinstance(declared, T.StructType) and isinstance(extra, T.StructType):
+        fields = {field.name: field for field in declared}
+        for field in extra:
+            known = fields.get(field.name, field)
+            merged = with_fields(known.dataType, field.dataType, f"{path}.{field.name}")
+            fields[field.name] = T.StructField(field.name, merged, known.nullable, known.metadata)
+        return T.StructType(list(fields.values()))
+    if isinstance(declared, T.ArrayType) and isinstance(extra, T.ArrayType):
+        return T.ArrayType(with_fields(declared.elementType, extra.elementType, path), declared.containsNull)
+    if declared != extra:
+        raise ValueError(f"{path.lstrip('.')} is already declared as {declared.simpleString()}")
+    return declared
+
+
 def _is_comparable(data_type: T.DataType) -> bool:
     if isinstance(data_type, T.StructType):
         return all(_is_comparable(field.dataType) for field in data_type)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-from tidemark.functions.json_text import NUMBER_MARK, unmarked
+from tidemark.functions.json_text import MARK_START, NUMBER_MARK, unmarked
 from tidemark.functions.sql import matches
 from tidemark.functions.times import YEAR, instant
 
@@ -63,7 +63,7 @@ def _string(value: Loose, _: str) -> str:
     text = value.text
     return f"""CASE
         WHEN {text} IN ('true', 'false') AND {value.is_a("BOOLEAN")} THEN IF({text} = 'true', 'True', 'False')
-        WHEN contains({text}, '{NUMBER_MARK}') THEN {unmarked(text)}
+        WHEN contains({text}, '{MARK_START}') THEN {unmarked(text)}
         ELSE {text} END"""
 
 

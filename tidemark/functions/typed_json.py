@@ -66,7 +66,7 @@ def _read(source: Json, data_type: T.DataType, outline: str | None, depth: int)
     if isinstance(data_type, T.VariantType):
         return source.variant
     if isinstance(data_type, T.ArrayType):
-        return _read_each(_elements(source, data_type), data_type.elementType, depth)
+        return _read_each(elements(source, data_type), data_type.elementType, depth)
     if isinstance(data_type, T.MapType):
         return _read_map(source, data_type, depth)
     if outline is None:
@@ -81,8 +81,8 @@ def _read(source: Json, data_type: T.DataType, outline: str | None, depth: int)
     return read_scalar(Loose(outline, source.variant), data_type)
 
 
-def _elements(source: Json, data_type: T.ArrayType) -> str:
-    """A lone value counts as one element, unless the array was declared without nulls."""
+def elements(source: Json, data_type: T.ArrayType) -> str:
+    """The elements of a declared array. A lone value counts as one, unless it was declared without nulls."""
     if not data_type.containsNull:
         return source.items
     return f"coalesce({source.items}, IF({source.text} IS NULL, NULL, array({source.variant})))"
@@ -116,7 +116,7 @@ def _unreadable(source: Json, typed: str, data_type: T.DataType, depth: int) ->
         return []
     lost = [f"{typed} IS NULL AND {source.text} IS NOT NULL"]
     if isinstance(data_type, T.ArrayType):
-        inside = _any_unreadable(_elements(source, data_type), typed, data_type.elementType, depth)
+        inside = _any_unreadable(elements(source, data_type), typed, data_type.elementType, depth)
         return inside if data_type.containsNull else lost + inside
     if isinstance(data_type, T.MapType):
         values = f"map_values({source.fields})"

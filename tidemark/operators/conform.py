@@ -7,13 +7,13 @@ works the same on batches and streams.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tidemark.functions.faults import FAULTS, IS_REJECTED, IS_VALID, RAW, Fault, faults_of
-from tidemark.functions.json_text import Json, parse_json
+from tidemark.functions.faults import FAULTS, IS_REJECTED, IS_VALID, RAW, TOO_LARGE, Fault, faults_of
+from tidemark.functions.json_text import Json, is_too_large, parse_json
 from tidemark.functions.sql import aliased, quoted, struct_of
 from tidemark.functions.typed_json import read_json, record_faults
 
@@ -70,7 +70,9 @@ def conform(rows: DataFrame, column: str, fields: T.StructType | str, shape: Sha
         columns = others | columns
     parsed = computed_once(rows, {RECORD.root: parse_json(quoted(column))})
     typed = computed_once(parsed, {record: read_json(RECORD, schema)})
-    checked = computed_once(typed, {FAULTS: record_faults(RECORD, record, schema)})
+    gave_up = f"{RECORD.root} IS NULL AND {is_too_large(quoted(column))}"
+    faults = f"IF({gave_up}, {faults_of([TOO_LARGE])}, {record_faults(RECORD, record, schema)})"
+    checked = computed_once(typed, {FAULTS: faults})
     return checked.selectExpr(*aliased(columns), FAULTS, f"IF({IS_REJECTED}, {quoted(column)}, NULL) AS {RAW}")
 
 
@@ -82,6 +84,12 @@ def add_faults(rows: DataFrame, faults: Iterable[Fault]) -> DataFrame:
     return rows.selectExpr(f"* EXCEPT ({FAULTS})", f"IF({IS_VALID}, {found}, {FAULTS}) AS {FAULTS}")
 
 
+def blanked(rows: DataFrame, condition: str, keep: Collection[str]) -> DataFrame:
+    """Set all but some columns to null in the rows that meet ``condition``, so that those take no room."""
+    values = {name: quoted(name) if name in keep else f"IF({condition}, NULL, {quoted(name)})" for name in rows.columns}
+    return rows.selectExpr(*aliased(values))
+
+
 def valid_rows(checked: DataFrame) -> DataFrame:
     """The checked rows without faults."""
     return checked.where(IS_VALID).drop(FAULTS, RAW)
