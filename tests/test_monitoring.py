@@ -6,6 +6,8 @@ import bisect
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from tests.support import frame, rows_of
 from tidemark.jobs import monitoring
 from tidemark.operators.monitoring import forecast_volume, hot_keys, key_growth
@@ -48,6 +50,13 @@ def test_hot_tickets_are_found(spark, data_dir, duck):
         assert abs(estimate - exact[sync_no, ticket_id]) <= 0.01 * total
 
 
+def test_a_small_share_gets_a_sketch_that_loses_no_key(spark):
+    changes = spark.range(100_000).selectExpr("1 AS load", "id % 5000 AS key")
+    assert hot_keys(changes, "load", "key", 0.0001).count() == 5000
+    with pytest.raises(ValueError, match="min_share"):
+        hot_keys(changes, "load", "key", 1e-6)
+
+
 def test_sketches_hold_with_far_more_keys_than_they_track(spark):
     key = "CASE WHEN id % 50 = 0 THEN -1 WHEN id % 125 = 1 THEN -2 ELSE id END AS key"
     changes = spark.range(300_000).selectExpr("1 AS load", key).union(spark.sql("SELECT 2, NULL"))

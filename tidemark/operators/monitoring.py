@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from datetime import date
 
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.sql import array_of, literal, quoted
 
-# Sketch sizes: rank error 1/10000; about 0.8% standard error; counts within about 0.1% of the rows.
+# Sketch sizes: rank error 1/10000; about 0.8% standard error; counts within a twentieth of the least share.
 _QUANTILE_ACCURACY = 10_000
 _DISTINCT_LOG_BUCKETS = 14
-_TRACKED_KEYS = 4_000
+_TRACKED_PER_HOT_KEY = 80
+
+# The largest frequent-items sketch that Spark offers.
+_MOST_TRACKED_KEYS = 1_000_000
 
 
 def quantiles(rows: DataFrame, by: str, value: str, wanted: Mapping[str, float]) -> DataFrame:
@@ -44,8 +48,14 @@ def key_growth(changes: DataFrame, load: str, key: str) -> DataFrame:
 
 
 def hot_keys(changes: DataFrame, load: str, key: str, min_share: float) -> DataFrame:
-    """The keys estimated to hold at least ``min_share`` of a load's ``keyed_rows``, with their ``estimated_rows``."""
-    top = f"approx_top_k({quoted(key)}, {min(int(2 / min_share), _TRACKED_KEYS)}, {_TRACKED_KEYS})"
+    """The keys estimated to hold at least ``min_share`` of a load's ``keyed_rows``, with their ``estimated_rows``.
+
+    The sketch is sized for ``min_share``. A share too small for any sketch is refused.
+    """
+    tracked = math.ceil(_TRACKED_PER_HOT_KEY / min_share)
+    if tracked > _MOST_TRACKED_KEYS:
+        raise ValueError(f"min_share must be {_TRACKED_PER_HOT_KEY / _MOST_TRACKED_KEYS} or more")
+    top = f"approx_top_k({quoted(key)}, {math.ceil(2 / min_share)}, {tracked})"
     return (
         changes.where(f"{quoted(key)} IS NOT NULL")
         .groupBy(load)
