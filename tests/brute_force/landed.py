@@ -127,6 +127,11 @@ class Landed:
         key = by_table.get((service, name)) or {"billing": "data", "helpdesk": name}.get(service, "results")
         return body[key] if isinstance(body, dict) and isinstance(body.get(key), list) else None
 
+    def records(self, page: dict) -> list | None:
+        """What a sync types of a page: for ticket events their comments, and the events that are no object."""
+        records = self.delivered(page)
+        return list(_comments(records)) if records and page["source_table"] == "ticket_comments" else records
+
     def valid(self, table: str) -> list[Record]:
         """The valid records of a table, in all feeds."""
         typed = ((row, position, raw, try_read(raw, self.schemas[table])) for row, position, raw in self._raw(table))
@@ -188,20 +193,22 @@ class Landed:
     def _raw(self, table: str):
         if table == "usage.events":
             return [(row, 0, parse(row["line_text"])) for row in self.rows("export_lines")]
-        if table == "custom.records":
-            return [(row, 0, parse(row["payload"])) for row in self.rows("custom_records")]
+        if table.startswith("custom."):
+            landed = "custom_deletes" if table == "custom.deletes" else "custom_records"
+            return [(row, 0, parse(row["payload"])) for row in self.rows(landed)]
         found = []
         for page in self.rows("api_pages"):
             if f"{page['service']}.{page['source_table']}" == table and not missing_context(page):
-                records = self.delivered(page) or []
-                records = list(_comments(records)) if table == "helpdesk.ticket_comments" else records
-                found += [(page, position, raw) for position, raw in enumerate(records, 1)]
+                found += [(page, position, raw) for position, raw in enumerate(self.records(page) or [], 1)]
         return found
 
 
 def _comments(events: list):
     for event in events:
-        children = event.get("child_events") if isinstance(event, dict) else None
+        if not isinstance(event, dict):
+            yield event
+            continue
+        children = event.get("child_events")
         for child in children if isinstance(children, list) else []:
             if isinstance(child, dict) and child.get("event_type") == "Comment":
                 yield {name: event.get(name) for name in ("id", "ticket_id", "created_at", "updated_at")} | child

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_same_rows, at, frame, rows_of
 from tests.test_changes import FEED, RULES, expected_history, expected_latest, random_feed, versions
 from tidemark.operators.changes import ChangeRules
-from tidemark.sinks import changes
 from tidemark.sinks.appends import AppendTable, DistinctTable
 from tidemark.sinks.changes import HistoryTable, LatestTable
 from tidemark.sinks.cursors import CursorTable
@@ -23,28 +24,37 @@ def in_batches(spark, rows, sizes):
         start += size
 
 
-@pytest.mark.parametrize("merge_share", [0, 1000])
-def test_latest_state_is_the_same_whenever_batches_are_folded(spark, tmp_path, monkeypatch, merge_share):
-    monkeypatch.setattr(changes, "MAX_RECENT_PARTS", 2)
-    rows, bulks = random_feed(8, 100), set()
+@pytest.mark.parametrize("buckets", [1, 5])
+def test_latest_state_is_the_same_in_any_batches_and_buckets(spark, tmp_path, buckets):
+    rows = random_feed(8, 100)
     for batch in in_batches(spark, rows, [60, 10, 10, 10, 10]):
-        table = LatestTable(spark, str(tmp_path), RULES, merge_share=merge_share)
+        table = LatestTable(spark, str(tmp_path), RULES, buckets=buckets)
         table.apply(batch)
-        bulks.add(table.folder.paths(RECEIVED)[0])
     assert_same_rows(table.read().select("key", "value"), expected_latest(rows))
     assert {row for (row,) in rows_of(table.quarantine(), "delivery")} == {row[3] for row in rows if row[0] is None}
-    assert (len(bulks), table.part_count) == ((1, 3) if merge_share else (5, 1))
+    assert table.part_count <= buckets
 
 
-@pytest.mark.parametrize("merge_share", [0, 1000])
-def test_history_is_the_same_whenever_batches_are_folded(spark, tmp_path, merge_share):
-    rows, bulks = random_feed(9, 200), set()
+@pytest.mark.parametrize("buckets", [1, 5])
+def test_history_is_the_same_in_any_batches_and_buckets(spark, tmp_path, buckets):
+    rows = random_feed(9, 200)
     for batch in in_batches(spark, rows, [180, 10, 10]):
-        table = HistoryTable(spark, str(tmp_path), RULES, merge_share=merge_share)
+        table = HistoryTable(spark, str(tmp_path), RULES, buckets=buckets)
         table.apply(batch)
-        bulks.update(table.folder.paths(ROWS))
     assert_same_rows(versions(table.read()), expected_history(rows))
-    assert len(bulks) == (1 if merge_share else 3)
+    assert table.received().count() == len({row[:2] for row in rows if row[0] is not None})
+
+
+@pytest.mark.parametrize(("kind", "name"), [(LatestTable, RECEIVED), (HistoryTable, ROWS)])
+def test_a_batch_rewrites_only_the_buckets_that_it_touches(spark, tmp_path, kind, name):
+    table = kind(spark, str(tmp_path), RULES, buckets=4)
+    table.apply(frame(spark, FEED, [(str(key), 1, False, key, "A") for key in range(40)]))
+    before = set(table.folder.paths(name))
+    table = kind(spark, str(tmp_path), RULES, buckets=9)
+    table.apply(frame(spark, FEED, [("7", 2, False, 99, "B")]))
+    after = set(table.folder.paths(name))
+    assert (len(before), len(after), len(after - before)) == (4, 4, 1)
+    assert rows_of(table.read().where("value = 'B'"), "key") == [("7",)]
 
 
 def test_a_replayed_batch_changes_nothing(spark, tmp_path):
@@ -55,29 +65,24 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     assert rows_of(reopened.read()) == [(0,), (0,), (1,)]
 
 
-def test_compaction_keeps_rows_progress_and_large_batches(spark, tmp_path):
+def test_a_bookmark_gives_the_rows_appended_since(spark, tmp_path):
     table, bookmarks = AppendTable(spark, tmp_path), []
     for number, batch in enumerate([spark.range(10, 9000), spark.range(1), spark.range(2)]):
         table.apply(batch, {"feed": number})
         bookmarks.append(table.bookmark)
-    assert [table.read_after(bookmark).count() for bookmark in bookmarks] == [3, 2, 0]
-    table.compact(small_bytes=20_000)
-    assert (table.part_count, table.progress) == (2, {"feed": 2})
-    assert rows_of(table.read_after(bookmarks[0])) == [(0,), (0,), (1,)]
-    assert table.read_after(bookmarks[1]).count() == table.read().count() == 8993
+    assert [table.read_after(bookmark).count() for bookmark in [None, *bookmarks]] == [8993, 3, 2, 0]
 
 
 def test_a_batch_that_fails_midway_leaves_the_last_state(spark, tmp_path, monkeypatch):
-    table = LatestTable(spark, str(tmp_path), RULES, merge_share=0)
+    table = LatestTable(spark, str(tmp_path), RULES)
     table.apply(frame(spark, FEED, [("a", 1, False, 1, "A")]), {"feed": 1})
     update = frame(spark, FEED, [("a", 2, False, 2, "B"), (None, 2, False, 3, "C")])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(LatestTable, "_fold", lambda *_, **__: 1 / 0)
+        patch.setattr(LatestTable, "_rewrite", lambda *_, **__: 1 / 0)
         table.apply(update, {"feed": 2})
 
     reopened = LatestTable(spark, str(tmp_path), RULES)
     assert (rows_of(reopened.read(), "value"), reopened.progress) == ([("A",)], {"feed": 1})
-    assert len(reopened.folder.unused_folders()) == 1
     table.apply(update, {"feed": 2})
     assert (rows_of(table.read(), "value"), table.quarantine().count()) == ([("B",)], 1)
 
@@ -101,7 +106,7 @@ def test_strict_mode_stores_nothing_of_a_faulty_batch(spark, tmp_path):
 
 @pytest.mark.parametrize("kind", [LatestTable, HistoryTable])
 def test_new_fields_widen_the_table_and_changed_types_are_refused(spark, tmp_path, kind):
-    table = kind(spark, str(tmp_path), ChangeRules(["id"], "seq"), merge_share=1000)
+    table = kind(spark, str(tmp_path), ChangeRules(["id"], "seq"))
     table.apply(frame(spark, "id INT, seq INT, p STRUCT<a: INT>", [(1, 1, {"a": 1})]))
     table.apply(frame(spark, "id INT, seq INT, x INT, p STRUCT<b: INT, a: INT>", [(2, 1, 5, {"a": 2, "b": 3})]))
     assert rows_of(table.read(), "id", "p", "x") == [(1, {"a": 1, "b": None}, None), (2, {"a": 2, "b": 3}, 5)]
@@ -121,16 +126,15 @@ def test_other_rules_need_a_full_refresh(spark, tmp_path):
     assert rows_of(table.read(), "value") == [("B",)]
 
 
-def test_an_export_is_plain_parquet_and_follows_the_table(spark, tmp_path):
-    table = LatestTable(spark, str(tmp_path), RULES)
-    table.apply(frame(spark, FEED, [("a", 1, False, 1, "A"), ("b", 1, False, 2, "B")]))
-    first = table.export()
-    assert table.export() == first
-    table.apply(frame(spark, FEED, [("a", 2, True, 3, None)]))
-    assert [rows_of(spark.read.parquet(path), "key") for path in (first, table.export())] == [
-        [("a",), ("b",)],
-        [("b",)],
-    ]
+def test_repeats_are_looked_for_only_in_the_days_of_a_batch_which_is_written_once(spark, tmp_path):
+    table, day = DistinctTable(spark, str(tmp_path), RULES), 86_400
+    table.apply(frame(spark, FEED, [("a", number * day, False, number, "A") for number in range(30)]))
+    # Made unreadable on purpose: a batch that read a day in between would fail.
+    for file in Path(table.folder.paths(RECEIVED, partitions=["15"])[0]).glob("*.parquet"):
+        file.write_bytes(b"not parquet")
+    table.apply(frame(spark, FEED, [("a", 0, False, 50, "A"), ("a", 29 * day, False, 51, "B")]))
+    assert rows_of(table.received(partitions=["0", "29"]), "delivery") == [(0,), (29,), (51,)]
+    assert len(list((tmp_path / "data").iterdir())) == 2
 
 
 def test_repeats_are_recognised_in_any_later_batch(spark, tmp_path):
@@ -154,6 +158,7 @@ def test_period_statistics_count_a_sample_once_and_set_late_ones_aside(spark, tm
         table.apply(frame(spark, "id INT, series STRING, time TIMESTAMP, received TIMESTAMP, value DOUBLE", batch))
     assert rows_of(table.read()) == [("cpu", at(0), 2, 4.0, 2.0, 1.0, 3.0), ("cpu", at(600), 1, 9.0, 9.0, 9.0, 9.0)]
     assert rows_of(table.quarantine(), "id", "_faults[0].reason") == [(2, "late")]
+    assert rows_of(table.received(), "id", "series", "value") == [(sample, None, None) for sample in (1, 6, 7)]
 
 
 def test_saved_cursors_never_move_back(spark, tmp_path):

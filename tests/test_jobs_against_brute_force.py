@@ -25,6 +25,7 @@ from tidemark.jobs import (
     pages,
     usage,
 )
+from tidemark.operators.conform import as_schema
 from tidemark.sources.catalog import SourceCatalog
 from tidemark.sources.helpdesk import TICKET_COMMENTS
 from tidemark.sources.landing import Landing
@@ -370,7 +371,7 @@ def activity(landed):
     per_person = Counter(event["properties.distinct_id"] for event in landed.current("usage.events"))
     listed = picked(landed.snapshot("usage.cohort_members", "parent $distinct_id"), "parent $distinct_id")
     for cohort in landed.snapshot("usage.cohorts"):
-        counts = [per_person[person] for parent, person in listed if person and parent == str(cohort["id"])]
+        counts = [per_person[person] for parent, person in listed if person and "0" != parent == str(cohort["id"])]
         yield *cohort.pick("id name"), len(counts), sum(map(bool, counts)), sum(counts)
 
 
@@ -436,10 +437,13 @@ def drift(landed):
 def page_faults(landed):
     syncs = defaultdict(list)
     for page in landed.rows("api_pages"):
-        table, records = (page["service"], page["source_table"]), landed.delivered(page)
+        table, records = (page["service"], page["source_table"]), landed.records(page)
+        is_ignored = table[0] == "crm" and page["feed"] == "archived" and table[1] not in DELETABLE
+        if is_ignored or ".".join(table) not in landed.schemas:
+            continue
         found = [("$", "broken_page")] if records is None else []
         for raw in records or []:
-            found += faults(raw, [] if table[1] == "ticket_comments" else landed.schemas[".".join(table)])
+            found += faults(raw, landed.schemas[".".join(table)])
             found += [(name, "missing") for name in missing_context(page)]
         for fault in found:
             syncs[*table, *fault].append(page["sync_no"])
@@ -487,12 +491,14 @@ def read_audit(landed):
 @expects(audits.audit_table_growth)
 def growth(landed):
     written = Counter((row["sync_no"], row["account"]) for row in distinct(landed.rows("crm_writes"), "write_id"))
-    newest_first = sorted(picked(landed.live("crm.contacts"), "sync_no account id"), reverse=True)
-    added = Counter({key: (sync_no, account) for sync_no, account, key in newest_first}.values())
-    for sync_no, account in written | added:
-        size = sum(count for (number, owner), count in added.items() if owner == account and number <= sync_no)
-        wrote, grew = written[sync_no, account], added[sync_no, account]
-        yield account, sync_no, wrote, grew, grew - wrote, size
+    changes, before = landed.changes("crm.contacts"), set()
+    for sync_no in sorted({change.row["sync_no"] for change in changes} | {number for number, _ in written}):
+        after = {c.row.pick("account id") for c in latest(c for c in changes if c.row["sync_no"] <= sync_no)}
+        counts = [Counter(account for account, _ in keys) for keys in (after - before, before - after, before, after)]
+        for account in {*counts[0], *counts[1], *(account for number, account in written if number == sync_no)}:
+            wrote = written[sync_no, account]
+            yield account, sync_no, wrote, *(count[account] for count in counts), counts[0][account] >= wrote
+        before = after
 
 
 @expects(audits.audit_orphan_references)
@@ -555,14 +561,60 @@ def first_load(landed):
 @expects(cursors.next_request_cursors)
 def request_cursors(landed):
     tables = [f"{service}.{name}" for service in ("billing", "crm", "helpdesk") for name in landed.tables(service)]
+    tables += ["usage.engage", "code.issues", "code.pull_requests", "code.comments"]
+    changes = [(c.row, c.sequence, c.is_delete, 300 * t.startswith("code.")) for t in tables for c in landed.changes(t)]
+    changes += [(commit, instant(commit["commit.author.date"]), False, 0) for commit in landed.valid("code.commits")]
+    whole = {(p["read_id"], p["page_no"]) for p in landed.rows("api_pages") if landed.delivered(p) is not None}
     times = defaultdict(list)
-    for table in [*tables, "usage.engage", "code.issues", "code.pull_requests", "code.comments"]:
-        lookback = timedelta(seconds=300 * table.startswith("code."))
-        for change in landed.changes(table):
-            when = EPOCH + timedelta(seconds=change.sequence) if isinstance(change.sequence, int) else change.sequence
-            request = (*change.row.pick(f"service source_table account {REPO}"), change.is_delete)
-            times[request] += [when - lookback] if when else []
-    return [(*request, max(reached, default=None)) for request, reached in times.items()]
+    for row, sequence, is_delete, lookback in changes:
+        when = EPOCH + timedelta(seconds=sequence) if isinstance(sequence, int) else sequence
+        counts = when and all((row["read_id"], earlier) in whole for earlier in range(1, row["page_no"]))
+        request = (*row.pick(f"service source_table account {REPO}"), is_delete)
+        times[request] += [when - timedelta(seconds=lookback)] if counts else []
+    yield from ((*request, max(reached, default=None)) for request, reached in times.items())
+
+    exported = {(line["from_date"], line["to_date"]) for line in landed.rows("export_lines")}
+    day = min(exported)[0]
+    while any(first <= day <= last for first, last in exported):
+        day += timedelta(days=1)
+    yield "usage", "events", None, None, None, False, datetime(day.year, day.month, day.day, tzinfo=UTC)
+
+
+@expects(custom.sync_custom_with_deletes)
+def custom_table_with_deletes(landed):
+    deletes = [record for record in landed.valid("custom.deletes") if record["updated_at"]]
+    changes = [
+        Change(record["id"], record["updated_at"], is_delete, record.order, None, record)
+        for is_delete, records in ((False, landed.valid("custom.widened")), (True, deletes))
+        for record in records
+    ]
+    return [change.row.pick("id updated_at name price owner pieces extra record_id") for change in latest(changes)]
+
+
+@expects(code.sync_with_options)
+def loads_by_entry(landed):
+    def stored(entry, table, start):
+        time = "commit.author.date" if table == "commits" else "updated_at"
+        records = [r for r in by_repository[table, entry["owner"], entry["repo"]] if not start or instant(r[time])]
+        records = [r for r in records if not start or instant(r[time]) >= start]
+        if table in ("commits", "reviews"):
+            return records
+        merged = [c.row for c in latest(Change(r["id"], instant(r[time]), False, r.order, None, r) for r in records)]
+        return [r for r in merged if table == "comments" or entry["state"] in (None, "", "all", r["state"])]
+
+    by_repository, tables = defaultdict(list), ("issues", "pull_requests", "comments", "commits", "reviews")
+    for record in (record for table in tables for record in landed.valid(f"code.{table}")):
+        by_repository[record.pick(f"source_table {REPO}")].append(record)
+    for entry in landed.rows("sync_options"):
+        table, start = entry["source_table"], instant(entry["start_date"])
+        if table not in tables or not entry["owner"] or not entry["repo"] or (entry["start_date"] and not start):
+            continue
+        records = stored(entry, table, None if table == "reviews" else start)
+        if table == "reviews":
+            numbers = {str(pull["number"]) for pull in stored(entry, "pull_requests", None)}
+            records = [review for review in records if review["parent"] in numbers]
+        key = "sha" if table == "commits" else "id"
+        yield from ((entry["entry_id"], table, str(r[key]), *r.pick("page_id position")) for r in records)
 
 
 @expects(cursors.sync_by_cursor)
@@ -596,7 +648,10 @@ def verdicts(landed):
 @pytest.fixture(scope="module")
 def landed(spark, data_dir):
     tables = [*SourceCatalog(Landing(spark, data_dir)).delivered(), TICKET_COMMENTS, EVENTS, custom.RECORDS]
-    return Landed(data_dir, {table.full_name: table.schema for table in tables})
+    schemas = {table.full_name: table.schema for table in tables}
+    widened = custom.RECORDS.fields.replace("zip: STRING>", "zip: STRING>, nick: STRING")
+    widened = as_schema(f"{widened.replace('qty: INT', 'qty: INT, note: STRING')}, extra STRING")
+    return Landed(data_dir, schemas | {"custom.widened": widened, "custom.deletes": widened})
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)

@@ -7,11 +7,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tidemark.jobs import billing, metrics, tickets
+from tidemark.jobs import billing, collaborators, metrics, tickets
 from tidemark.operators.changes import history, latest_state
 from tidemark.operators.joins import lookup
+from tidemark.operators.snapshots import snapshot_intervals
+from tidemark.plans.spec import TableEntry
 from tidemark.runtime import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tidemark.sinks.changes import LatestTable
+from tidemark.sinks.changes import HistoryTable, LatestTable
 from tidemark.sources import code
 from tidemark.sources.landing import Landing
 
@@ -57,11 +59,24 @@ def test_metric_results_meet_their_series_in_an_equi_join(spark, data_dir, plan_
     assert not re.search("Cartesian|NestedLoop", plan_of(metrics.metric_hourly_rollup(spark, data_dir)))
 
 
-def test_a_small_batch_does_not_shuffle_the_bulk_of_a_table(spark, tmp_path, data_dir, plan_of):
-    changes, table = Landing(spark, data_dir).read(tickets.CHANGES), LatestTable(spark, str(tmp_path), tickets.RULES)
+@pytest.mark.parametrize("kind", [LatestTable, HistoryTable])
+def test_reading_a_merged_table_is_a_plain_scan(spark, tmp_path, data_dir, plan_of, kind):
+    changes, table = Landing(spark, data_dir).read(tickets.CHANGES), kind(spark, str(tmp_path), tickets.RULES)
     table.apply(changes)
     table.apply(changes.where("ticket_id IS NOT NULL").limit(1))
-    assert re.search(r"BroadcastHashJoin .* LeftAnti", plan_of(table.read()))
+    assert not re.search("Join|Window|Exchange", plan_of(table.read()))
+
+
+def test_snapshots_become_history_and_rejects_in_one_shuffle(spark, data_dir, plan_of):
+    snapshots = Landing(spark, data_dir).read(collaborators.SNAPSHOTS)
+    plan = plan_of(snapshot_intervals(snapshots, collaborators.RULES, [1, 2, 3]))
+    assert shuffles(plan) == 1 and "Join" not in plan
+
+
+def test_a_repository_scope_is_pushed_to_the_scan(spark, data_dir, plan_of):
+    entry = TableEntry(code.REVIEWS, scope={"owner": "acme", "repo": ["site", "shop"]})
+    plan = plan_of(entry.source.checked(Landing(spark, data_dir)))
+    assert plan.count("EqualTo(repository_owner,acme)") == plan.count("In(repository_name, [shop,site])") == 2
 
 
 def test_a_lookup_lets_adaptive_execution_split_a_hot_key(spark, session_settings, plan_of):

@@ -8,31 +8,46 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException, PythonException, StreamingQueryException
+from pyspark.errors import AnalysisException, PythonException
 
 from tests.support import arrow_table, at, frame, rows_of
 from tidemark import LineTable, TableEntry, sync_tables
+from tidemark.jobs import metrics
 from tidemark.plans.polling import sync_by_polling
 from tidemark.sinks.appends import AppendTable
 from tidemark.sinks.destination import Destination
 from tidemark.sources import code
-from tidemark.sources.landing import LANDED_SCHEMAS, Landing, ReplayedLanding
-from tidemark.streaming.feed import catch_up, start_batches, start_feed
-from tidemark.streaming.watermarked import dedupe_overlap, stateful_session, warn_of_late_rows
+from tidemark.sources.landing import LANDED_SCHEMAS, Landing
+from tidemark.streaming.feed import catch_up, start_feed
 
 
-def test_an_archive_is_replayed_in_arrival_order_and_only_once(spark, data_dir, tmp_path):
-    def note(batch, _):
-        batches.append(batch.selectExpr("min(received_at)", "max(received_at)", "count(*)").first())
-        assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+def test_a_landing_can_be_asked_for_several_batches(spark, zone):
+    for key in range(6):
+        zone.land("ticket_deletes", [{"ticket_id": key}])
+    log = AppendTable(spark, zone.workspace)
+    catch_up(Landing(spark, zone.root, min_batches=3).stream("ticket_deletes"), log)
+    assert log.read().count() == 6 and log.part_count in (3, 4)
+
 
-    batches = []
-    for _ in range(2):
-        landing = ReplayedLanding(spark, data_dir, str(tmp_path))
-        start_batches(landing.stream("metric_samples"), str(tmp_path / "offsets"), note).awaitTermination()
-    first, second, third = batches
-    assert first[1] < second[0] and second[1] < third[0]
-    assert sum(count for _, _, count in batches) == landing.read("metric_samples").count()
+def test_pages_are_typed_and_committed_batch_by_batch_and_never_copied(spark, zone, monkeypatch):
+    def apply_or_stop(self, batch, progress):
+        if self.folder.version == 2 and not parsed_again:
+            parsed_again.append([])
+            raise RuntimeError("stopped after the second batch")
+        for seen in parsed_again:
+            seen += rows_of(batch, "sha")
+        apply(self, batch, progress)
+
+    for number, sha in enumerate("abc"):
+        zone.land_pages(zone.page("code.commits", [{"sha": sha}]))
+        os.utime(max(Path(zone.path("api_pages")).iterdir()), (1e9 + number, 1e9 + number))
+    apply, parsed_again, landing = Destination.apply, [], Landing(spark, zone.root, batch_bytes=1)
+    monkeypatch.setattr(Destination, "apply", apply_or_stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        sync_tables(landing, [code.COMMITS], zone.workspace)
+    commits = sync_tables(landing, [code.COMMITS], zone.workspace)["commits"]
+    assert (commits.folder.version, parsed_again, commits.read().count()) == (3, [[("c",)]], 3)
+    assert all("body" not in pq.read_schema(file).names for file in Path(zone.workspace).rglob("*.parquet"))
 
 
 def test_a_backlog_is_cut_by_size_and_old_files_are_not_skipped(spark, zone):
@@ -63,26 +78,16 @@ def test_a_feed_can_keep_running(spark, zone):
     assert rows_of(log.read(), "ticket_id") == [(1,), (2,)]
 
 
-def test_watermark_state_survives_a_replayed_batch_and_late_rows_are_reported(spark, zone, monkeypatch, caplog):
-    def run():
-        log = AppendTable(spark, zone.workspace)
-        deletes = Landing(stateful_session(spark), zone.root).stream("ticket_deletes")
-        warn_of_late_rows(catch_up(dedupe_overlap(deletes, ["ticket_id"], "updated_at", 600), log))
-        return log.read()
+def test_no_sample_is_lost_to_one_from_the_far_future(spark, zone):
+    def sample(number, days):
+        return (number, "space", "cpu", [], at(days * 1440), at(days * 1440), 1.0)
 
-    def apply_then_stop(self, batch, progress):
-        apply(self, batch, progress)
-        raise RuntimeError("stopped before Spark could mark the batch as done")
-
-    apply = Destination.apply
-    zone.land("ticket_deletes", [{"ticket_id": 1, "updated_at": at(20)}])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Destination, "apply", apply_then_stop)
-        run()
-    zone.land("ticket_deletes", [{"ticket_id": 1, "updated_at": at(20)}, {"ticket_id": 2, "updated_at": at(15)}])
-    assert rows_of(run(), "ticket_id") == [(1,), (2,)] and "dropped" not in caplog.text
-    zone.land("ticket_deletes", [{"ticket_id": 3, "updated_at": at(5)}])
-    assert rows_of(run(), "ticket_id") == [(1,), (2,)] and "1 rows came later" in caplog.text
+    for landed in ([sample(1, 0), sample(2, 400)], [sample(3, -9), sample(1, 0)]):
+        zone.land("metric_samples", landed)
+        distinct = metrics.stream_distinct_samples(spark, zone.root, zone.workspace)
+        statistics = metrics.stream_windowed_statistics(spark, zone.root, zone.workspace)
+    assert rows_of(distinct, "sample_id") == [(1,), (2,), (3,)]
+    assert rows_of(statistics, "sample_count") == [(1,)] * 3
 
 
 def test_the_landing_may_be_partitioned_by_table(zone):

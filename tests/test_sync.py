@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import shutil
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from tests.support import rows_of
+from tests.support import at, frame, rows_of
 from tidemark import LineTable, Mode, ScdType, TableEntry, TypedFeed, sync_spec, sync_tables
 from tidemark.__main__ import main
+from tidemark.jobs.custom import RECORDS, sync_custom_with_deletes
+from tidemark.jobs.usage import sync_event_files
+from tidemark.plans.entry_table import EntryTableSync
+from tidemark.plans.export_files import ExportSync
+from tidemark.plans.resume import request_cursors
 from tidemark.plans.router import PageRouter
-from tidemark.plans.sync import sync_through
+from tidemark.plans.spec import entries_from_spec
 from tidemark.sinks.destination import Destination, RejectedRowsError
 from tidemark.sinks.snapshots import RefusedSnapshotError
 from tidemark.sources import code, usage
+from tidemark.sources.catalog import SourceCatalog
 from tidemark.sources.helpdesk import TICKET_FEED
 from tidemark.streaming.feed import LostProgressError
 
@@ -74,7 +81,7 @@ def test_a_stream_stopped_between_its_two_commits_doubles_nothing(zone, monkeypa
     entry, apply = TableEntry(TICKET_FEED, "log", scd_type=ScdType.APPEND_ONLY), Destination.apply
     zone.land("ticket_changes", [{"delivery_id": 1}, {"delivery_id": 1}])
     zone.land("ticket_deletes", [{"ticket_id": 1}])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(Destination, "apply", apply_then_stop)
         sync_tables(zone, [entry], zone.workspace)
     zone.land("ticket_changes", [{"delivery_id": 2}])
@@ -88,7 +95,7 @@ def test_a_table_restored_without_its_progress_is_refused(zone, tmp_path):
     assert rows_of(sync_tables(zone, [visits, code.COMMITS], zone.workspace)["visits"].read()) == [(1,)]
 
     restored = str(tmp_path / "restored")
-    shutil.copytree(zone.workspace, restored, ignore=shutil.ignore_patterns("inbox", "checkpoints"))
+    shutil.copytree(zone.workspace, restored, ignore=shutil.ignore_patterns("checkpoints"))
     for table in (visits, code.COMMITS):
         with pytest.raises(LostProgressError):
             sync_tables(zone, [table], restored)
@@ -114,23 +121,17 @@ def test_an_early_delete_is_remembered_and_the_catalog_may_grow(zone):
     zone.land_pages(zone.page("crm.contacts", {"results": [contact("a", 5), contact("b", 4)]}))
     contacts = sync_spec(zone, spec, zone.workspace)["contacts"]
     assert rows_of(contacts.read(), "id", "properties.*") == [("b", "x", 7), ("c", "x", None)]
-    assert contacts.progress == {"crm.contacts.live": 2, "crm.contacts.archived": 1}
+    assert contacts.progress == {"stream": 1}
 
     refreshed = sync_spec(zone, spec, zone.workspace, full_refresh=["contacts"])["contacts"]
     assert rows_of(refreshed.read(), "id", "properties.*") == [("b", "x", 7), ("c", "x", 7)]
 
 
-def test_loading_by_sync_number_reads_no_page_twice_and_still_widens(zone):
-    zone.land_pages(
-        *(zone.page("code.commits", [{"sha": sha, "url": "u"}], sync_no) for sync_no, sha in enumerate("ab"))
-    )
-    assert rows_of(sync_through(zone, TableEntry(code.COMMITS), zone.workspace, sync_no=0).read(), "sha") == [("a",)]
-    sync_through(zone, TableEntry(code.COMMITS), zone.workspace)
+def test_a_run_without_new_pages_reads_none_again_and_still_widens(zone):
+    zone.land_pages(zone.page("code.commits", [{"sha": "a", "url": "u"}]))
+    sync_tables(zone, [code.COMMITS], zone.workspace)
     wider = replace(code.COMMITS, fields=f"{code.COMMITS.fields}, url STRING")
-    assert rows_of(sync_through(zone, TableEntry(wider), zone.workspace).read(), "sha", "url") == [
-        ("a", None),
-        ("b", None),
-    ]
+    assert rows_of(sync_tables(zone, [wider], zone.workspace)["commits"].read(), "sha", "url") == [("a", None)]
 
 
 def test_children_wait_for_parents_that_land_in_a_later_run(zone):
@@ -208,6 +209,101 @@ def test_scope_options_apply_to_the_current_version(zone):
     }
     stored = sync_spec(zone, spec_of("issues", table_configuration=options), zone.workspace)
     assert rows_of(stored["issues"].read(), "id", "url") == [(1, "u")]
+    assert rows_of(stored["issues"].received(), "id", "number") == [(1, 1), (2, None), (4, None)]
+
+
+@pytest.mark.parametrize("scd_type", [ScdType.LATEST, ScdType.HISTORY])
+def test_a_version_outside_the_scope_does_not_win_a_tie(zone, scd_type):
+    zone.land_pages(zone.page("code.issues", [issue(1, 1, "closed"), issue(1, 1), issue(2, 1), issue(2, 1, "closed")]))
+    entry = TableEntry(code.ISSUES, scd_type=scd_type, scope={"state": "open"})
+    assert rows_of(sync_tables(zone, [entry], zone.workspace)["issues"].read(), "id") == [(1,)]
+
+
+def test_options_may_be_text_and_fields_may_be_added_at_any_depth(zone):
+    nested = {"user": {"id": 1, "site": "s"}, "labels": [{"name": "bug", "colour": "red"}]}
+    zone.land_pages(zone.page("code.issues", [issue(1, 1, **nested), {"id": "invalid"}]))
+    options = {
+        "strict": "false",
+        "primary_keys": '["repository_name", "number"]',
+        "lookback_seconds": "60",
+        "repo": '["site", "shop"]',
+        "state": "",
+        "extra_fields": "user STRUCT<site: STRING>, labels ARRAY<STRUCT<colour: STRING>>",
+    }
+    spec = spec_of("issues", table_configuration=options)
+    stored = sync_spec(zone, spec, zone.workspace)["issues"]
+    nested_values = rows_of(stored.read(), "user.id", "user.site", "labels.name", "labels.colour")
+    assert nested_values == [(1, "s", ["bug"], ["red"])]
+    assert stored.rules.keys == ["repository_name", "number"] and stored.quarantine().count() == 1
+    tables = [entry.source for entry in entries_from_spec(spec, SourceCatalog(zone))]
+    assert rows_of(request_cursors(zone, tables), "next_cursor") == [(at(-1),)]
+
+
+def test_reviews_follow_the_present_state_of_their_pull_request(zone):
+    spec = spec_of("reviews", table_configuration={"state": "open"})
+    zone.land_pages(*(zone.page("code.reviews", [{"id": number}], parent=str(number)) for number in (7, 8)))
+    for pulls, expected in [([issue(7, 1), issue(8, 1, "closed")], 7), ([issue(7, 2, "closed"), issue(8, 2)], 8)]:
+        zone.land_pages(zone.page("code.pull_requests", pulls))
+        assert rows_of(sync_spec(zone, spec, zone.workspace)["reviews"].read(), "id") == [(expected,)]
+
+
+def test_a_table_of_entries_sets_unusable_ones_aside_and_saves_cursors(zone):
+    def run():
+        sync = EntryTableSync(zone, zone.workspace, primary_keys={"issues": '["number"]'})
+        sync.run(zone.read("sync_options"))
+        return sync
+
+    commit = {"sha": "a", "commit": {"author": {"date": "2025-03-02"}}}
+    zone.land_pages(
+        zone.page("code.issues", [issue(1, 1), issue(2, 2, "closed"), 7]),
+        zone.page("code.issues", "broken, but of nobody's repository", repository_name="other"),
+        zone.page("code.commits", [commit]),
+    )
+    unusable = [(4, "teams", "acme", "site", *[None] * 3), (5, "issues", "", "site", None, "soon", None)]
+    zone.land("sync_options", [(1, "issues", "acme", "site", "open", None, "60"), *unusable])
+    run()
+    zone.land("sync_options", [(2, "issues", "acme", "site", "", "2025-03-02", "-1")])
+    zone.land("sync_options", [(3, "commits", "acme", "site", None, "1", None)])
+    zone.land("sync_options", [(6, "commits", "acme", "site", "open", "", "60")])
+    sync = run()
+    assert rows_of(sync.destinations["issues"].read(), "entry_id", "number") == [(1, 1), (2, 2)]
+    assert rows_of(sync.destinations["issues"].quarantine(), "entry_id", "_raw") == [(1, "7"), (2, "7")]
+    reasons = [(3, ["unreadable"]), (4, ["unknown"]), (5, ["missing", "unreadable"])]
+    assert rows_of(sync.entries.quarantine(), "entry_id", "_faults.reason") == reasons
+    assert rows_of(sync.cursors("issues").read()) == [(1, at(1439)), (2, at(1440))]
+    assert rows_of(sync.cursors("commits").read()) == [(6, at(1440))]
+    before = files_below(zone.workspace)
+    run()
+    assert files_below(zone.workspace) == before
+
+
+def test_export_files_are_read_once_and_the_export_resumes_at_its_first_gap(spark, tmp_path):
+    def event(key, time):
+        return json.dumps({"properties": {"$insert_id": key, "time": time}})
+
+    def day(number):
+        return date(2025, 3, number)
+
+    folder, workspace = tmp_path / "export 1", str(tmp_path / "workspace")
+    layout = "file STRING, chunk_id BIGINT, from_date DATE, to_date DATE, fetched_at TIMESTAMP"
+    described = [("a+b.jsonl", 1, day(1), day(7), at(1)), ("c d.gz", 2, day(15), day(21), at(2))]
+    described += [("empty", 3, day(8), day(14), at(3)), ("earliest", 4, day(1), day(1), at(0))]
+    folder.mkdir()
+    (folder / "a+b.jsonl").write_text("\n".join([event("x", 5), event("y", 5), "", "cut off {"]))
+    (folder / "c d.gz").write_bytes(gzip.compress(f"{event('x', 5)}\n{event('y', 4)}\n{event('z', 1)}".encode()))
+    with pytest.raises(Exception, match="no dates and fetch time were given for c d.gz"):
+        sync_event_files(spark, str(folder), frame(spark, layout, described[:1]), workspace)
+    first = sync_event_files(spark, str(folder), frame(spark, layout, described), workspace)
+    assert rows_of(first) == [(1, 2, 1, day(8)), (2, 1, 2, day(8))]
+
+    (folder / "a+b.jsonl").write_text(event("never read again", 9))
+    (folder / "empty").touch()
+    (folder / "earliest").write_text(event("x", None))
+    export = ExportSync(spark, usage.EVENTS, f"{workspace}/exports")
+    export.run(str(folder), frame(spark, layout, described))
+    report = rows_of(export.report(), "chunk_id", "new_records", "current_records", "next_start_date")
+    assert report == [(1, 1, 1, day(8)), (2, 1, 2, day(8)), (3, 0, 0, day(22)), (4, 1, 0, day(2))]
+    assert rows_of(export.records.quarantine(), "_origin.file", "_faults[0].reason") == [("a+b.jsonl", "not_json")]
 
 
 def test_a_source_of_ones_own_with_a_delete_feed(zone):
@@ -233,6 +329,8 @@ def test_a_source_of_ones_own_with_a_delete_feed(zone):
     assert rows_of(stored.read(), "order.id") == [(2,)] and stored.quarantine().isEmpty()
     with pytest.raises(ValueError, match="no field 'order.key'"):
         sync_tables(zone, [replace(orders, keys=["order.key"])], zone.workspace)
+    with pytest.raises(ValueError, match="needs a landed table of deletes"):
+        sync_custom_with_deletes(zone.spark, zone.root, source=RECORDS)
 
 
 @pytest.mark.parametrize(
@@ -250,6 +348,8 @@ def test_a_source_of_ones_own_with_a_delete_feed(zone):
         (spec_of("issues", table_configuration={"sequence_by": "user.seen"}), "no field 'user.seen'"),
         (spec_of("issues", table_configuration={"colour": "red"}), "no option"),
         (spec_of("issues", table_configuration={"start_date": "soon"}), "soon"),
+        (spec_of("issues", table_configuration={"strict": "perhaps"}), "neither true nor false"),
+        (spec_of("issues", table_configuration={"extra_fields": "user STRUCT<id: DATE>"}), "already declared"),
         (spec_of("users", table_configuration={"mode": "cdc"}), "needs a cursor"),
         (
             {"objects": [{"table": {"source_table": name}} for name in ("code.users", "helpdesk.users")]},
@@ -277,6 +377,7 @@ def test_the_router_quarantines_pages_of_unlisted_tables(zone):
     router = PageRouter(zone, [code.COMMITS], zone.workspace)
     router.run()
     assert rows_of(router.totals()) == [("code", "commits", "live", 2, 0, 1, 1), ("code", "gists", "live", 1, 1, 0, 0)]
+    assert rows_of(router.log(code.COMMITS), "sha", "_page.repository_name") == [("a", "site")]
 
 
 def test_the_command_line_syncs_and_publishes(spark, zone, tmp_path, capsys):
@@ -290,6 +391,8 @@ def test_the_command_line_syncs_and_publishes(spark, zone, tmp_path, capsys):
               destination_schema: default""")
     main(["sync", str(spec), "--landing", zone.root, "--workspace", zone.workspace, "--publish"])
     main(["tables", "--landing", zone.root])
+    main(["cursors", str(spec), "--landing", zone.root, "--output", str(tmp_path / "cursors")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "cursors")), "next_cursor") == [(at(1440 - 5),)]
     assert rows_of(spark.table("spark_catalog.default.issues"), "id", "state") == [(1, "closed")]
     printed = capsys.readouterr().out
     assert "stored_rows" in printed and "billing.charges\tcdc\tid\tcreated" in printed

@@ -1,4 +1,4 @@
-"""Command line: sync the tables of a specification file, or list the tables that can be synced."""
+"""Command line: sync the tables of a specification file, say where their fetchers resume, or list the tables."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tidemark.plans.resume import request_cursors
 from tidemark.plans.spec import entries_from_spec
 from tidemark.plans.sync import publish, sync_report, sync_tables
 from tidemark.runtime import session_builder
@@ -37,10 +38,15 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--publish", action="store_true", help="expose each destination as a view in Spark's catalog")
     sync.set_defaults(command=_sync)
 
+    cursors = commands.add_parser("cursors", help="write where the fetchers of a specification should resume")
+    cursors.add_argument("spec", type=Path, help="a JSON or YAML file")
+    cursors.add_argument("--output", required=True, help="a new folder for the cursors, as Parquet")
+    cursors.set_defaults(command=_write_cursors)
+
     tables = commands.add_parser("tables", help="list the source tables with their default mode, key and cursor")
     tables.set_defaults(command=_list_tables)
 
-    for command in (sync, tables):
+    for command in (sync, cursors, tables):
         command.add_argument("--landing", required=True, help="the folder of landed tables")
     return parser
 
@@ -53,6 +59,11 @@ def _sync(catalog: SourceCatalog, arguments: argparse.Namespace) -> None:
     sync_report(entries, destinations).show(len(entries), truncate=False)
 
 
+def _write_cursors(catalog: SourceCatalog, arguments: argparse.Namespace) -> None:
+    tables = [entry.source for entry in entries_from_spec(_load_spec(arguments.spec), catalog)]
+    request_cursors(catalog.landing, tables).write.parquet(arguments.output)
+
+
 def _list_tables(catalog: SourceCatalog, _: argparse.Namespace) -> None:
     for table in catalog.all_tables():
         print(table.full_name, table.mode, ",".join(table.keys), table.cursor or "", sep="\t")

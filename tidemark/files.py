@@ -31,9 +31,6 @@ class Files:
         """The bytes in a file, or in everything below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        self._system.setTimes(self._path(path), epoch_millis, -1)
-
     def qualified(self, path: str) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._system.makeQualified(self._path(path)).toString()

@@ -10,7 +10,7 @@ from tidemark.functions.sql import array_of, literal, struct_of
 from tidemark.jobs import collaborators, tickets
 from tidemark.jobs.common import union_all
 from tidemark.operators.audits import audit_growth, audit_keys, audit_reads
-from tidemark.operators.conform import Columns
+from tidemark.operators.conform import Columns, valid_rows
 from tidemark.operators.joins import lookup, never_broadcast, reconcile_rows
 from tidemark.runtime import materialize
 from tidemark.sources import billing, helpdesk
@@ -53,10 +53,11 @@ def audit_incremental_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per account and sync, whether the contacts grew by as many as were written, and by how many more."""
+    """Per account and sync, how the contacts table changed by both feeds, and whether it gained what was written."""
     landing = Landing(spark, data_dir)
-    read = SourceCatalog(landing).read("crm.contacts").selectExpr(f"{ORIGIN}.account", SYNC_NO, "id")
-    return audit_growth(landing.read(WRITES).distinct(), read, "account", "sync_no", "id")
+    contacts = SourceCatalog(landing).table("crm.contacts")
+    changes = contacts.sequenced(valid_rows(contacts.checked(landing))).selectExpr("*", f"{ORIGIN}.account", SYNC_NO)
+    return audit_growth(landing.read(WRITES).distinct(), changes, contacts.rules, "account", "sync_no")
 
 
 def audit_keys_and_cursors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.changes import INTERVAL, ChangeRules
 from tidemark.operators.deletion_guard import guard_deletions
-from tidemark.operators.snapshots import snapshot_changes, versions_of
+from tidemark.operators.snapshots import snapshot_changes
 from tidemark.runtime import new_folder
 from tidemark.sinks.snapshots import SnapshotHistory, SnapshotTable
 from tidemark.sources.code import REPOSITORY
@@ -26,17 +26,20 @@ def snapshot_apply_changes(
     stored = SnapshotTable(
         spark, f"{workspace or new_folder(spark)}/tables/collaborators", RULES, allow_empty=allow_empty
     )
-    for sync_no in versions_of(snapshots, "sync_no")[-2:]:
-        stored.apply(snapshots.where(f"sync_no = {sync_no}"), {"sync_no": sync_no})
+    stored.catch_up(snapshots)
     changes = stored.last_changes() if stored.is_loaded else snapshot_changes(snapshots, snapshots, RULES)
     return changes.selectExpr(*RULES.keys, "change", *_PAYLOAD)
 
 
-def snapshot_history(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Extend the stored history by the snapshots not yet applied; intervals are in sync numbers."""
-    snapshots = Landing(spark, data_dir).read(SNAPSHOTS)
+def snapshot_history(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, accept_older: bool = False
+) -> DataFrame:
+    """Extend the stored history by the snapshots that are new or have grown; intervals are in sync numbers.
+
+    A snapshot that lands after a later one was applied is refused, unless ``accept_older`` is set.
+    """
     stored = SnapshotHistory(spark, f"{workspace or new_folder(spark)}/tables/collaborator_history", RULES)
-    stored.apply(snapshots if stored.last_version is None else snapshots.where(f"sync_no > {stored.last_version}"))
+    stored.catch_up(Landing(spark, data_dir).read(SNAPSHOTS), accept_older)
     return stored.read().selectExpr(*RULES.keys, *INTERVAL, *_PAYLOAD)
 
 

@@ -13,7 +13,7 @@ from tidemark.plans.spec import ScdType, TableEntry
 from tidemark.plans.sync import sync_tables
 from tidemark.runtime import new_folder
 from tidemark.sinks.destination import Destination
-from tidemark.sources.landing import Landing, ReplayedLanding
+from tidemark.sources.landing import Landing
 from tidemark.sources.table import SourceTable
 
 _SUFFIXES = {ScdType.LATEST: "", ScdType.HISTORY: "_history", ScdType.APPEND_ONLY: "_log"}
@@ -49,10 +49,9 @@ def sync_and_list(
     )
 
 
-def replayed(spark: SparkSession, data_dir: str, workspace: str | None) -> tuple[Landing, str]:
-    """A landing that streams in several batches, and the part of the workspace for streams that read it."""
-    workspace = f"{workspace or new_folder(spark)}/batched"
-    return ReplayedLanding(spark, data_dir, workspace), workspace
+def batched(spark: SparkSession, data_dir: str, workspace: str | None) -> tuple[Landing, str]:
+    """A landing whose files stream in three batches or more, and the part of the workspace for such streams."""
+    return Landing(spark, data_dir, min_batches=3), f"{workspace or new_folder(spark)}/batched"
 
 
 def record_key(table: SourceTable) -> str:

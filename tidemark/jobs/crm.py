@@ -19,7 +19,7 @@ from tidemark.operators.conform import RECORD, Columns
 from tidemark.operators.groups import connected_groups
 from tidemark.operators.joins import lookup
 from tidemark.plans.spec import ScdType, TableEntry
-from tidemark.plans.sync import sync_through
+from tidemark.plans.sync import buckets_for, load, open_destination
 from tidemark.runtime import materialize, new_folder
 from tidemark.sinks.appends import AppendTable
 from tidemark.sources.crm import ASSOCIATIONS, CATALOG, DELETABLE, association_rows, crm_tables
@@ -93,10 +93,14 @@ def crm_schema_evolution(
     landing, workspace = Landing(spark, data_dir), workspace or new_folder(spark)
     catalog = landing.read(CATALOG).where("object_type = 'contacts'")
     earlier_catalog = catalog.where(f"NOT {one_of('property_name', added_properties)}")
-    for known, through_sync in ((earlier_catalog, added_after_sync), (catalog, None)):
-        entry = TableEntry(crm_tables(known)["contacts"], "crm_contacts_by_sync")
-        contacts = sync_through(landing, entry, workspace, through_sync).read()
-    return contacts.selectExpr("id", SYNC_NO, *(f"properties.{quoted(name)}" for name in ("email", *added_properties)))
+    runs = {"earlier": (earlier_catalog, "<="), "later": (catalog, ">")}
+    for feed, (known, comparison) in runs.items():
+        table = replace(crm_tables(known)["contacts"], only_pages=f"sync_no {comparison} {added_after_sync}")
+        entry = TableEntry(table, "crm_contacts_by_sync")
+        contacts = open_destination(spark, entry, workspace, buckets_for(landing, table), split=str(added_after_sync))
+        load(landing, entry, contacts, feed)
+    shown = (f"properties.{quoted(name)}" for name in ("email", *added_properties))
+    return contacts.read().selectExpr("id", SYNC_NO, *shown)
 
 
 def crm_association_ids(spark: SparkSession, data_dir: str) -> DataFrame:

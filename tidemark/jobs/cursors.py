@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.sql import literal
+from tidemark.functions.times import SECONDS_PER_DAY
 from tidemark.jobs.metrics import SAMPLES
 from tidemark.jobs.tickets import CHANGES, RULES
 from tidemark.operators.changes import IS_DELETE
-from tidemark.operators.conform import Columns
 from tidemark.operators.cursors import (
     NEXT_CURSOR,
     READ_FROM,
@@ -20,19 +20,21 @@ from tidemark.operators.cursors import (
     lookback_misses,
     next_batch,
     next_cursors,
+    next_start_dates,
     recent_days,
     recent_span,
     since_cursor,
 )
 from tidemark.operators.slices import day_slices, time_slices
-from tidemark.operators.snapshots import versions_of
-from tidemark.plans.cursor_loop import run_by_cursor
+from tidemark.plans.cursor_loop import run_all_syncs
+from tidemark.plans.resume import request_cursors
+from tidemark.plans.sync import buckets_for
 from tidemark.runtime import materialize, new_folder
 from tidemark.sinks.changes import LatestTable
 from tidemark.sinks.cursors import CursorTable
 from tidemark.sources.catalog import SourceCatalog
+from tidemark.sources.helpdesk import TICKET_FEED
 from tidemark.sources.landing import Landing
-from tidemark.sources.pages import PageTable, read_together
 from tidemark.sources.table import ORIGIN
 from tidemark.sources.usage import EVENTS
 
@@ -44,7 +46,6 @@ METRIC_HORIZON = timedelta(minutes=60)
 AS_OF = datetime(2025, 3, 30, 23, 30, tzinfo=UTC)
 
 _CURSOR_ORDER = ("updated_at", "ticket_id", "delivery_id")
-_REQUEST_SCOPE = ("account", "repository_owner", "repository_name")
 
 
 def sync_by_cursor(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -53,11 +54,9 @@ def sync_by_cursor(spark: SparkSession, data_dir: str, workspace: str | None = N
     A change that lands behind its connection's cursor is never read; `lookback_miss_report` counts those.
     """
     landing, workspace = Landing(spark, data_dir), workspace or new_folder(spark)
-    changes, configured = landing.read(CHANGES), _configured_bounds(landing)
-    tickets = LatestTable(spark, f"{workspace}/tables/polled_tickets", RULES)
-    cursors = CursorTable(spark, f"{workspace}/cursors/polled_tickets", "subdomain")
-    for sync_no in versions_of(changes, "sync_no"):
-        run_by_cursor(changes.where(f"sync_no = {sync_no}"), sync_no, configured, tickets, cursors)
+    tickets = LatestTable(spark, f"{workspace}/tables/polled_tickets", RULES, buckets=buckets_for(landing, TICKET_FEED))
+    changes, cursors = landing.read(CHANGES), CursorTable(spark, f"{workspace}/cursors/polled_tickets", "subdomain")
+    run_all_syncs(changes, "sync_no", _configured_bounds(landing), tickets, cursors)
     stored = tickets.read() if tickets.is_loaded else changes
     return stored.selectExpr("ticket_id", "updated_at", "delivery_id", "sync_no", "subdomain", "status", "assignee_id")
 
@@ -79,24 +78,21 @@ def advance_cursors(spark: SparkSession, data_dir: str, workspace: str | None =
 
 
 def next_request_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the fetcher of each paged change feed should resume: its newest landed change, less its lookback.
+    """Where every fetcher should resume, so that nothing which failed to land is skipped.
 
-    There is one cursor per account, table and repository, and a separate one for deletes. It comes from
-    the valid records that have landed, never from the clock.
+    Paged tables, commits included, get their `request_cursors`. The event export resumes at the midnight
+    of the first date that none of its files covers.
     """
-
-    def request(table: PageTable, columns: Columns) -> Columns:
-        resume_at = f"{table.cursor_value(columns)} - {table.lookback_seconds}"
-        return {**{name: name for name in _REQUEST_SCOPE}, "resume_at": resume_at}
-
     landing = Landing(spark, data_dir)
-    tables = SourceCatalog(landing).all_tables()
-    feeds = [table for table in tables if isinstance(table, PageTable) and table.mode.is_change_feed]
-    return (
-        read_together(landing, feeds, request)
-        .groupBy("service", "source_table", *_REQUEST_SCOPE, IS_DELETE)
-        .agg(F.expr(f"timestamp_seconds(max(try_cast(resume_at AS DECIMAL(18, 6)))) AS {NEXT_CURSOR}"))
+    files = landing.read(EVENTS.landed).select("chunk_id", "from_date", "to_date").distinct()
+    first_gap = f"unix_date(max_by(next_start_date, struct({', '.join(files.columns)})))"
+    export = (
+        next_start_dates(files, files.columns)
+        .groupBy(F.lit(EVENTS.service).alias("service"), F.lit(EVENTS.name).alias("source_table"))
+        .agg(F.expr(f"timestamp_seconds({first_gap} * {SECONDS_PER_DAY}L) AS {NEXT_CURSOR}"))
+        .withColumn(IS_DELETE, F.lit(False))
     )
+    return request_cursors(landing, SourceCatalog(landing).all_tables()).unionByName(export, allowMissingColumns=True)
 
 
 def initial_load_horizon(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

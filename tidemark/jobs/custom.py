@@ -5,16 +5,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.faults import FAULTS
-from tidemark.functions.times import SECONDS_PER_DAY, period_start, plus_seconds
+from tidemark.functions.sql import one_of
+from tidemark.functions.times import SECONDS_PER_DAY, utc_date
 from tidemark.jobs.common import sync_one
 from tidemark.operators.conform import conform, valid_rows
-from tidemark.operators.slices import Fetch, extract_partitioned, time_slices
+from tidemark.operators.slices import Fetch, extract_partitioned
+from tidemark.operators.snapshots import version_sizes
 from tidemark.plans.spec import ScdType
+from tidemark.plans.sync import sync_spec
 from tidemark.runtime import new_folder
-from tidemark.sinks.appends import AppendTable
+from tidemark.sinks.appends import SliceTable
 from tidemark.sources.archive import archive_fetch
 from tidemark.sources.landing import Landing
 from tidemark.sources.lines import LineTable
@@ -36,6 +41,13 @@ RECORDS = LineTable(
         pieces ARRAY<STRUCT<name: STRING, qty: INT>>""",
 )
 
+RECORDS_WITH_DELETES = replace(
+    RECORDS, mode=Mode.CDC_WITH_DELETES, deletes="custom_deletes", delete_origin=["landed_at", "delete_id"]
+)
+
+_ADDED_FIELDS = "extra STRING, owner STRUCT<nick: STRING>, pieces ARRAY<STRUCT<note: STRING>>"
+_FETCHED = "record_id BIGINT, payload STRING"
+
 
 def sync_custom_source(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Type the connector's records by its declared schema and keep the latest of each key."""
@@ -45,6 +57,24 @@ def sync_custom_source(spark: SparkSession, data_dir: str, workspace: str | None
     )
 
 
+def sync_custom_with_deletes(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, source: LineTable = RECORDS_WITH_DELETES
+) -> DataFrame:
+    """Keep a connector's table current from its record and delete feeds, with nested fields added by specification.
+
+    A delete needs its key and time, and wins a tie. A ``source`` without a delete feed is refused.
+    """
+    table = {
+        "source_table": source.full_name,
+        "destination_table": f"{source.service}_{source.name}_with_deletes",
+        "table_configuration": {"mode": Mode.CDC_WITH_DELETES, "extra_fields": _ADDED_FIELDS},
+    }
+    spec, workspace = {"objects": [{"table": table}]}, workspace or new_folder(spark)
+    (stored,) = sync_spec(Landing(spark, data_dir), spec, workspace, declared=[source]).values()
+    shown = ["id", "updated_at", "name", "price", "owner", "pieces", "extra"]
+    return stored.read().selectExpr(*shown, f"{ORIGIN}.record_id")
+
+
 def conform_records(spark: SparkSession, data_dir: str, fields: str = RECORDS.fields) -> DataFrame:
     """Every distinct delivered record that is valid under ``fields``, typed."""
     records = RECORDS.lines(Landing(spark, data_dir)).select("record_id", RECORDS.text).distinct()
@@ -66,18 +96,20 @@ def backfill_partitioned_extract(
 
     ``fetch`` yields ``record_id`` and ``payload`` for a slice; by default it reads the connector's
     archive. Sources repeat records, so copies are removed, by Spark rather than within a slice.
-    A backfill that has finished is not repeated in the same workspace.
+    Progress is kept per day: a later run fetches only the days that are new or have gained records.
     """
     landing = Landing(spark, data_dir)
+    archive = landing.read(RECORDS.landed)
     if fetch is None:
-        fetch = archive_fetch(landing.path(RECORDS.landed), "landed_at", ["record_id", "payload"])
+        fetch = archive_fetch(archive.inputFiles(), "landed_at", ["record_id", "payload"])
         shards = landing.tasks_for(landing.size(RECORDS.landed))
-    span = landing.read(RECORDS.landed).selectExpr(
-        f"{period_start('min(landed_at)', SECONDS_PER_DAY)} AS first_midnight",
-        f"{plus_seconds(period_start('max(landed_at)', SECONDS_PER_DAY), SECONDS_PER_DAY)} AS last_midnight",
-    )
-    days = time_slices(span, "first_midnight", "last_midnight", SECONDS_PER_DAY).select("slice_start", "slice_end")
-    landed = AppendTable(spark, f"{workspace or new_folder(spark)}/landed/{RECORDS.landed}")
-    records = extract_partitioned(days, fetch, "record_id BIGINT, payload STRING", shards)
-    landed.apply(records.distinct(), {"backfill": 1})
+    sizes = version_sizes(archive.selectExpr(f"unix_date({utc_date('landed_at')}) AS day"), "day")
+    span = range(min(sizes, default=0), max(sizes, default=-1) + 1)
+    landed = SliceTable(spark, f"{workspace or new_folder(spark)}/landed/{RECORDS.landed}")
+    pending = [day for day in span if not landed.has_applied({f"day {day}": sizes.get(day, 0)})]
+    if pending or not landed.is_loaded:
+        midnights = (f"timestamp_seconds((id + {n}) * {SECONDS_PER_DAY})" for n in (0, 1))
+        days = spark.range(span.start, span.stop).where(one_of("id", pending)).selectExpr(*midnights)
+        records = extract_partitioned(days.toDF("slice_start", "slice_end"), fetch, _FETCHED, shards)
+        landed.apply(records.distinct(), {f"day {day}": sizes.get(day, 0) for day in pending})
     return landed.read().selectExpr("record_id", "slice_start", "slice_end", "payload")

@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.reshape import cleaned_pairs
-from tidemark.functions.times import SECONDS_PER_DAY, plus_seconds
-from tidemark.jobs.common import replayed, sync_one
-from tidemark.operators.changes import ChangeRules
+from tidemark.functions.times import plus_seconds
+from tidemark.jobs.common import batched, sync_one
 from tidemark.operators.cursors import DEFAULT_LOOKBACK_SECONDS, NEXT_CURSOR
 from tidemark.operators.series import PERIOD_START, discover_series, find_gaps, long_form, period_summaries, roll_up
 from tidemark.runtime import new_folder
-from tidemark.sinks.appends import AppendTable
-from tidemark.sinks.changes import LatestTable
+from tidemark.sinks.appends import DistinctTable
 from tidemark.sinks.cursors import CursorTable
 from tidemark.sinks.statistics import PeriodStatisticsTable, SampleColumns
 from tidemark.sources.landing import Landing
@@ -32,7 +30,6 @@ from tidemark.sources.metrics import (
 )
 from tidemark.sources.table import ORIGIN, Mode
 from tidemark.streaming.feed import catch_up
-from tidemark.streaming.watermarked import dedupe_overlap, stateful_session, warn_of_late_rows, windowed_summaries
 
 SAMPLES = "metric_samples"
 SAMPLE = SampleColumns(
@@ -45,9 +42,6 @@ SAMPLE = SampleColumns(
 
 _PRODUCTION_ZONE = {"Stage": "prod", "Zone": "a"}
 
-# Samples run up to a few hours late; the default watermark stays far enough behind to drop none.
-_LONGEST_DELAY_SECONDS = 7 * SECONDS_PER_DAY
-
 
 def sync_metrics_source(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Append every fetched point with its series and statistic, then save each listing's next cursor."""
@@ -63,7 +57,7 @@ def sync_metrics_source(spark: SparkSession, data_dir: str, workspace: str | Non
 
 def stream_metric_upsert(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep one value per series, statistic and time while overlapping fetches revise it."""
-    landing, workspace = replayed(spark, data_dir, workspace)
+    landing, workspace = batched(spark, data_dir, workspace)
     points = sync_one(landing, replace(METRICS, mode=Mode.CDC), workspace, sequence_by="fetched_at").read()
     pairs = "transform(map_entries(dimensions), pair -> struct(pair.key AS name, pair.value AS value)) AS dimensions"
     return points.selectExpr("region", "namespace", "metric_name", pairs, "statistic", "timestamp", "value", "unit")
@@ -77,7 +71,7 @@ def stream_period_statistics(
     lateness_seconds: int = 300,
 ) -> DataFrame:
     """Maintain statistics per series and period over the stream of samples, setting late samples aside."""
-    landing, workspace = replayed(spark, data_dir, workspace)
+    landing, workspace = batched(spark, data_dir, workspace)
     statistics = PeriodStatisticsTable(
         spark, f"{workspace}/tables/period_statistics", SAMPLE, period_seconds, lateness_seconds
     )
@@ -85,31 +79,21 @@ def stream_period_statistics(
     return statistics.read()
 
 
-def stream_distinct_samples(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, lookback_seconds: int = _LONGEST_DELAY_SECONDS
-) -> DataFrame:
-    """Append each sample once, remembering ids in streaming state only for the length of the lookback."""
-    landing, workspace = replayed(stateful_session(spark), data_dir, workspace or new_folder(spark))
-    samples = AppendTable(spark, f"{workspace}/tables/distinct_samples")
-    distinct = dedupe_overlap(landing.stream(SAMPLES), [SAMPLE.sample_id], SAMPLE.received, lookback_seconds)
-    warn_of_late_rows(catch_up(distinct, samples))
+def stream_distinct_samples(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Append each sample once, however late it or its repeats arrive."""
+    landing, workspace = batched(spark, data_dir, workspace)
+    samples = DistinctTable(spark, f"{workspace}/tables/distinct_samples", SAMPLE.rules)
+    catch_up(landing.stream(SAMPLES), samples)
     return samples.read()
 
 
 def stream_windowed_statistics(
-    spark: SparkSession,
-    data_dir: str,
-    workspace: str | None = None,
-    period_seconds: int = 300,
-    delay_seconds: int = _LONGEST_DELAY_SECONDS,
+    spark: SparkSession, data_dir: str, workspace: str | None = None, period_seconds: int = 300
 ) -> DataFrame:
-    """Keep running statistics of open periods in streaming state, and upsert each as it changes."""
-    landing, workspace = replayed(stateful_session(spark), data_dir, workspace or new_folder(spark))
-    # A period only gains samples, so its count tells the newer of two updates.
-    rules = ChangeRules([*SAMPLE.series, PERIOD_START], sequence_by="sample_count")
-    statistics = LatestTable(spark, f"{workspace}/tables/windowed_statistics", rules)
-    samples = with_clean_dimensions(landing.stream(SAMPLES))
-    warn_of_late_rows(catch_up(windowed_summaries(samples, SAMPLE, period_seconds, delay_seconds), statistics))
+    """Maintain statistics per series and tumbling period in which every sample counts, however late it arrives."""
+    landing, workspace = batched(spark, data_dir, workspace)
+    statistics = PeriodStatisticsTable(spark, f"{workspace}/tables/windowed_statistics", SAMPLE, period_seconds)
+    catch_up(with_clean_dimensions(landing.stream(SAMPLES)), statistics)
     return statistics.read()
 
 
@@ -159,4 +143,4 @@ def with_clean_dimensions(samples: DataFrame) -> DataFrame:
 
 
 def _fetched_points(landing: Landing) -> DataFrame:
-    return result_points(landing.read(RESULTS), landing.read(SERIES).select(*LISTED_SERIES))
+    return result_points(landing.read(RESULTS), plan_queries(landing.read(SERIES).select(*LISTED_SERIES)))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.faults import FAULTS, RAW
 from tidemark.functions.json_text import json_text
-from tidemark.jobs.common import replayed
+from tidemark.functions.sql import any_of
+from tidemark.jobs.common import batched
 from tidemark.operators.audits import incomplete_reads
 from tidemark.operators.conform import RECORD, add_faults, rejected_rows
 from tidemark.plans.router import PageRouter
@@ -36,7 +37,7 @@ def unwrap_pages(spark: SparkSession, data_dir: str, workspace: str | None = Non
 
 def stream_page_router(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Route the stream of pages into a typed log per table and a quarantine, and total up where records went."""
-    landing, workspace = replayed(spark, data_dir, workspace)
+    landing, workspace = batched(spark, data_dir, workspace)
     router = PageRouter(landing, SourceCatalog(landing).delivered(), workspace)
     router.run()
     return router.totals()
@@ -49,8 +50,8 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A type for every field that is delivered but not declared, ready for a table's ``extra_fields``."""
-    return suggested_types(*_all_pages(spark, data_dir))
+    """A type for every field that is delivered but not declared, at any depth, for a table's ``extra_fields``."""
+    return suggested_types(*_synced_pages(spark, data_dir))
 
 
 def audit_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def page_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is a dry run of every page table's typing in a single scan, and stores nothing.
     """
-    landed, tables = _all_pages(spark, data_dir)
+    landed, tables = _synced_pages(spark, data_dir)
     return (
         rejected_rows(pages.type_records(landed, tables))
         .selectExpr("service", "source_table", "sync_no", f"inline({FAULTS})")
@@ -84,3 +85,9 @@ def _occurrences() -> list[Column]:
 def _all_pages(spark: SparkSession, data_dir: str, streaming: bool = False) -> tuple[DataFrame, list[PageTable]]:
     landing = Landing(spark, data_dir)
     return landing.spread(PAGES, landing.scan(PAGES, streaming)), SourceCatalog(landing).delivered()
+
+
+def _synced_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[PageTable]]:
+    landing = Landing(spark, data_dir)
+    tables = SourceCatalog(landing).typed()
+    return landing.spread(PAGES, landing.read(PAGES).where(any_of(table.reads_page for table in tables))), tables

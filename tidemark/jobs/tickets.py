@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.faults import missing
-from tidemark.jobs.common import replayed, sync_one
+from tidemark.jobs.common import batched, sync_one
 from tidemark.operators.changes import (
     INTERVAL,
     IS_DELETE,
@@ -20,9 +20,8 @@ from tidemark.operators.changes import (
 )
 from tidemark.operators.conform import add_faults
 from tidemark.operators.over_time import daily_counts, state_as_of, time_in_state
-from tidemark.operators.snapshots import versions_of
 from tidemark.plans.spec import ScdType, TableEntry
-from tidemark.plans.sync import sync_tables
+from tidemark.plans.sync import buckets_for, sync_tables
 from tidemark.runtime import new_folder
 from tidemark.sinks.appends import AppendTable, DistinctTable
 from tidemark.sinks.changes import AuditedLatestTable
@@ -75,14 +74,10 @@ def cdc_history_with_deletes(
 
 def cdc_merge_by_sync(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Merge one sync after another into a stored table, and report what each of them changed."""
-    changes = _both_feeds(Landing(spark, data_dir))
-    tickets = AuditedLatestTable(spark, f"{workspace or new_folder(spark)}/tables/tickets_by_sync", RULES)
-    counts = ("inserted", "updated", "deleted", "live_rows")
-    for sync_no in versions_of(changes, "sync_no"):
-        tickets.apply(changes.where(f"sync_no = {sync_no}"), {"sync_no": sync_no})
-    if not tickets.is_loaded:
-        return changes.selectExpr("sync_no", *(f"0L AS {name}" for name in counts))
-    return tickets.merges().selectExpr("int(sync_no) AS sync_no", *counts)
+    landing, path = Landing(spark, data_dir), f"{workspace or new_folder(spark)}/tables/tickets_by_sync"
+    tickets = AuditedLatestTable(spark, path, RULES, buckets=buckets_for(landing, TICKET_FEED))
+    tickets.merge_syncs(_both_feeds(landing), "sync_no")
+    return tickets.merges().selectExpr("int(sync) AS sync_no", "inserted", "updated", "deleted", "live_rows")
 
 
 def full_refresh_table(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
@@ -96,25 +91,25 @@ def full_refresh_table(spark: SparkSession, data_dir: str, workspace: str | None
 
 def stream_latest_state(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Maintain the latest state of the tickets from the upsert and delete streams, batch by batch."""
-    landing, workspace = replayed(spark, data_dir, workspace)
+    landing, workspace = batched(spark, data_dir, workspace)
     return sync_one(landing, TICKET_FEED, workspace).read().selectExpr(*_LATEST)
 
 
 def stream_history(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Maintain ticket history from both streams; a late change splits the interval it falls into."""
-    landing, workspace = replayed(spark, data_dir, workspace)
+    landing, workspace = batched(spark, data_dir, workspace)
     return sync_one(landing, TICKET_FEED, workspace, scd_type=ScdType.HISTORY).read().selectExpr(*_VERSION)
 
 
 def stream_append_only(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep the upsert feed as a raw log: every delivered row exactly once, repeats and null keys too."""
-    landing, workspace = replayed(spark, data_dir, workspace)
+    landing, workspace = batched(spark, data_dir, workspace)
     return sync_one(landing, TICKET_FEED, workspace, scd_type=ScdType.APPEND_ONLY).read()
 
 
 def stream_change_log(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Append the upsert stream and the narrower delete stream to one table, flagged by ``is_delete``."""
-    landing, workspace = replayed(spark, data_dir, workspace)
+    landing, workspace = batched(spark, data_dir, workspace)
     log = AppendTable(spark, f"{workspace}/tables/ticket_change_log")
     catch_up(union_feeds(landing.stream(CHANGES), landing.stream(DELETES)), log)
     return log.read().selectExpr(
@@ -124,7 +119,7 @@ def stream_change_log(spark: SparkSession, data_dir: str, workspace: str | None
 
 def stream_dedupe_overlap(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Append each distinct change once, however often and however late overlapping reads deliver it."""
-    landing, workspace = replayed(spark, data_dir, workspace)
+    landing, workspace = batched(spark, data_dir, workspace)
     changes = DistinctTable(spark, f"{workspace}/tables/distinct_ticket_changes", RULES)
     catch_up(landing.stream(CHANGES), changes)
     return changes.read().selectExpr("ticket_id", "updated_at", *PAYLOAD)

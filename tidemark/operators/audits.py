@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.sql import all_of, field_path, quoted, tuple_of
+from tidemark.operators.changes import ChangeRules, is_delete
+from tidemark.operators.conform import computed_once
 
 
 def audit_keys(rows: DataFrame, by: str, keys: Sequence[str], cursor: str | None = None) -> DataFrame:
@@ -60,24 +62,47 @@ def audit_reads(written: DataFrame, read: DataFrame, by: Sequence[str], mapping:
     )
 
 
-def audit_growth(written: DataFrame, read: DataFrame, scope: str, load: str, key: str) -> DataFrame:
-    """Per scope and load: the rows ``written``, the keys ``added`` for the first time, and the ``size`` reached.
+def audit_growth(written: DataFrame, changes: DataFrame, rules: ChangeRules, scope: str, load: str) -> DataFrame:
+    """Per scope and load: how a latest-state table of ``changes`` grew, beside the rows ``written`` to its source.
 
-    Where nothing else creates rows, ``unexplained`` is 0. Below 0, written rows went missing.
+    ``inserted`` counts the keys that the load brought to life in the scope and ``deleted`` those that left it,
+    which lead from ``size_before`` to ``size_after``. A load ``passed`` if it inserted as many as were written.
     """
-    by = [quoted(scope), quoted(load)]
-    first_seen = read.groupBy(key).agg(F.expr(f"min(struct({quoted(load)}, {quoted(scope)})) AS seen")).select("seen.*")
+    schema = changes.schema
+    state = f"struct({tuple_of(rules.precedence(schema))} AS place, IF({is_delete(schema)}, NULL, scope) AS live_in)"
+    by_load = changes.withColumns({"scope": F.col(scope), "load": F.col(load)}).groupBy(
+        F.expr(f"{tuple_of(rules.key_values(schema))} AS key"), "load"
+    )
+    so_far = "max(state) OVER (PARTITION BY key ORDER BY load ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    moves = by_load.agg(F.expr(f"max({state}) AS state")).selectExpr(
+        "load", f"({so_far} 1 PRECEDING)).live_in AS was", f"({so_far} CURRENT ROW)).live_in AS now"
+    )
+    events = moves.where("NOT was <=> now").selectExpr("stack(2, 'inserted', now, 'deleted', was)", "load")
+    writes = written.selectExpr("'written' AS event", f"{quoted(scope)} AS scope", f"{quoted(load)} AS load")
+    events = writes.union(events)
+    counts = (F.expr(f"count_if(event = '{name}') AS {name}") for name in ("written", "inserted", "deleted"))
+    size = "sum(inserted - deleted) OVER (PARTITION BY scope ORDER BY load)"
     return (
-        written.selectExpr(*by, "true AS is_write")
-        .union(first_seen.selectExpr(*by, "false"))
-        .groupBy(*by)
-        .agg(F.expr("count_if(is_write) AS written"), F.expr("count_if(NOT is_write) AS added"))
-        .selectExpr(
-            "*",
-            "added - written AS unexplained",
-            f"sum(added) OVER (PARTITION BY {quoted(scope)} ORDER BY {quoted(load)}) AS size",
-        )
+        events.where("scope IS NOT NULL")
+        .groupBy("scope", "load")
+        .agg(*counts)
+        .selectExpr("*", f"{size} - inserted + deleted AS size_before", f"{size} AS size_after")
+        .selectExpr("*", "inserted >= written AS passed")
+        .withColumnsRenamed({"scope": scope, "load": load})
+    )
+
+
+def first_holes(pages: DataFrame, is_whole: str) -> DataFrame:
+    """Per ``read_id`` its ``first_hole``: the lowest page number from 1 for which no whole page has landed."""
+    judged = computed_once(pages, {"is_whole": is_whole})
+    # Page 1 is expected, and so is the successor of every whole page.
+    numbers = judged.selectExpr(
+        "read_id",
+        "stack(3, 1L, false, bigint(page_no), is_whole, IF(is_whole, page_no + 1L, 1L), false) AS (no, landed)",
     )
+    expected = numbers.where("no > 0").groupBy("read_id", "no").agg(F.expr("bool_or(landed) AS landed"))
+    lacking = expected.where("NOT landed")
+    return lacking.groupBy("read_id").agg(F.expr("min(no) AS first_hole"))
 
 
 def incomplete_reads(pages: DataFrame, is_whole: str) -> DataFrame:

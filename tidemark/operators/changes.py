@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.nested import comparable, comparable_row, type_at
-from tidemark.functions.sql import all_of, array_of, field_path, literal, quoted, struct_of, tuple_of
+from tidemark.functions.sql import all_of, any_of, array_of, field_path, literal, quoted, struct_of, tuple_of
 from tidemark.operators.joins import lookup
 from tidemark.operators.timeline import Timeline, Walk, along_keys, greatest_per
 
 IS_DELETE = "is_delete"
+# Marks an upsert that takes its key out of a table's scope. It acts as a delete, but does not win ties like one.
+OUT_OF_SCOPE = "_out_of_scope"
 VALID_FROM, VALID_TO, IS_CURRENT = INTERVAL = ("valid_from", "valid_to", "is_current")
 
 # Tells rows apart that nothing else does, the same way on every run.
@@ -70,8 +72,8 @@ class ChangeRules:
 
 
 def is_delete(schema: T.StructType) -> str:
-    """The delete flag of a feed; a feed without one holds only upserts."""
-    return IS_DELETE if IS_DELETE in schema.names else "false"
+    """Whether a change removes its key; a feed without flags holds only upserts."""
+    return any_of(flag for flag in (IS_DELETE, OUT_OF_SCOPE) if flag in schema.names)
 
 
 def union_feeds(upserts: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -81,8 +83,9 @@ def union_feeds(upserts: DataFrame, deletes: DataFrame) -> DataFrame:
 
 
 def without_deletes(changes: DataFrame) -> DataFrame:
-    """The upserts of a change table, without the flag."""
-    return changes.where(f"NOT {IS_DELETE}").drop(IS_DELETE) if IS_DELETE in changes.columns else changes
+    """The upserts of a change table, without the flags."""
+    flags = [flag for flag in (IS_DELETE, OUT_OF_SCOPE) if flag in changes.columns]
+    return changes.where(f"NOT {any_of(flags)}").drop(*flags) if flags else changes
 
 
 def latest_changes(changes: DataFrame, rules: ChangeRules, per: Sequence[str] = ()) -> DataFrame:

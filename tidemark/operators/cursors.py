@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.sql import array_of, literal, quoted, struct_of, tuple_of
@@ -70,6 +70,24 @@ def next_cursors(increment: DataFrame, bounds: DataFrame, scope: str, sequence_b
     )
 
 
+def next_start_dates(files: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add to each export file the first date, from the export's start on, that neither it nor an earlier file covers.
+
+    ``files`` has one row per file with its inclusive ``from_date`` and ``to_date``. An export that resumes at
+    this ``next_start_date`` fetches a range again that went missing. Only a first date, or the day after a
+    last one, can be the answer, from the file that brings it up until the first file that covers it.
+    """
+    ranked = files.withColumn("_rank", F.row_number().over(Window.orderBy(*order)))
+    days = ranked.where("from_date <= to_date").selectExpr("_rank", "explode(sequence(from_date, to_date)) AS day")
+    covered = days.groupBy("day").agg(F.expr("min(_rank) - 1 AS last"))
+    edges = ranked.selectExpr("_rank", "explode(array(from_date, greatest(from_date, to_date + 1))) AS day")
+    waiting = edges.groupBy("day").agg(F.expr("min(_rank) AS first")).join(covered, "day", "left")
+    waiting = waiting.withColumn("last", F.coalesce("last", files.selectExpr("int(count(*))").scalar()))
+    open_days = waiting.where("first <= last").selectExpr("day", "explode(sequence(first, last)) AS _rank")
+    earliest = open_days.groupBy("_rank").agg(F.expr("min(day) AS next_start_date"))
+    return ranked.join(earliest, "_rank", "left").drop("_rank")
+
+
 def next_batch(
     pending: DataFrame, order: Sequence[str], size: int = PAGE_SIZE * PAGES_PER_BATCH, after: Sequence | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -56,16 +56,23 @@ def children_of(
 
 @dataclass(frozen=True)
 class Link:
-    """Ties children to parents when both are rows of one table, told apart by the `IS_PARENT` flag."""
+    """Ties children to parents when both are rows of one table, told apart by the `IS_PARENT` flag.
+
+    choose: picks the parents that count, such as those now open, from all their versions. By default any does.
+    chosen_by: the columns that parents only have for that.
+    """
 
     on: Sequence[str]
     carry: Sequence[str] = ()
+    choose: Callable[[DataFrame], DataFrame] | None = None
+    chosen_by: Sequence[str] = ()
 
     def children(self, records: DataFrame) -> DataFrame:
-        return records.where(f"NOT {IS_PARENT}").drop(IS_PARENT, *self.carry)
+        return records.where(f"NOT {IS_PARENT}").drop(IS_PARENT, *self.carry, *self.chosen_by)
 
     def parents(self, records: DataFrame) -> DataFrame:
-        return records.where(IS_PARENT)
+        parents = records.where(IS_PARENT)
+        return self.choose(parents) if self.choose else parents
 
     def attach(self, children: DataFrame, parents: DataFrame) -> DataFrame:
         """The children that have a parent, as finished rows."""

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.functions.times import SECONDS_PER_DAY, micros_between, period_start, plus_seconds
 
-Fetch = Callable[[dict[str, Any]], Iterable[dict[str, Any]]]
+Fetch = Callable[[dict[str, Any]], Iterable[dict[str, Any] | pa.RecordBatch]]
 
 _RECORDS_PER_BATCH = 2_000
 
@@ -52,23 +52,30 @@ def extract_partitioned(
 ) -> DataFrame:
     """Call ``fetch`` on the executors for every row of ``slices``, and turn what it yields into rows.
 
-    ``fetch`` gets the slice, a time range or a parent id, as a dict and yields dicts with the DDL
-    ``fields``. The slice's own columns are added to each. Records are passed on in small batches, so
-    a slice may be far larger than memory. An exception fails the task, and in the end the job: a slice
-    is retried but never skipped.
+    ``fetch`` gets the slice, a time range or a parent id, as a dict and yields dicts or Arrow batches
+    with the DDL ``fields``. The slice's own columns are added to each. Records are passed on in small
+    batches, so a slice may be far larger than memory. An exception fails the task, and in the end the
+    job: a slice is retried but never skipped.
 
     shards: for a source that can serve a slice in disjoint parts, how many calls share each slice, so
         that a large one is not left to a single task. The dict says which ``shard`` of how many ``shards``.
     tasks: bounds how many calls hit the source at once; by default one per core.
     """
-    schema = T.StructType([*slices.schema, *T.StructType.fromDDL(fields)])
-    arrow_schema = to_arrow_schema(schema)
+    declared = T.StructType.fromDDL(fields)
+    schema = T.StructType([*slices.schema, *declared])
+    own_names, record_schema, arrow_schema = slices.columns, to_arrow_schema(declared), to_arrow_schema(schema)
+
+    def as_batches(fetched: Iterable[dict[str, Any] | pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for is_batch, run in itertools.groupby(fetched, lambda item: isinstance(item, pa.RecordBatch)):
+            for some in run if is_batch else itertools.batched(run, _RECORDS_PER_BATCH):
+                yield some.select(record_schema.names) if is_batch else pa.RecordBatch.from_pylist(some, record_schema)
 
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in batch.to_pylist():
-                for records in itertools.batched(fetch({**piece, "shards": shards}), _RECORDS_PER_BATCH):
-                    yield pa.RecordBatch.from_pylist([piece | record for record in records], arrow_schema)
+            for row, piece in enumerate(batch.to_pylist()):
+                for records in as_batches(fetch({**piece, "shards": shards})):
+                    own = [pa.repeat(batch[name][row], len(records)) for name in own_names]
+                    yield pa.record_batch([*own, *records.columns], schema=arrow_schema)
 
     calls = slices.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
     return calls.repartition(tasks or slices.sparkSession.sparkContext.defaultParallelism).mapInArrow(fetch_all, schema)

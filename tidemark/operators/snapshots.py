@@ -12,15 +12,27 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.faults import WHOLE_RECORD, Fault, missing
 from tidemark.functions.sql import array_of, field_path, literal, one_of, struct_of, tuple_of
-from tidemark.operators.changes import IS_CURRENT, VALID_FROM, VALID_TO, ChangeRules, latest_changes
+from tidemark.operators.changes import IS_CURRENT, VALID_FROM, VALID_TO, ChangeRules
 from tidemark.operators.conform import add_faults
 from tidemark.operators.joins import lookup
 
+# Sync numbers are listed to loop over them. This bound turns a wrong column into an error.
+MAX_VERSIONS = 100_000
+
+_REPEATED_KEY = "repeated_key"
+
+
+def version_sizes(snapshots: DataFrame, version: str) -> dict[int, int]:
+    """The versions present, rising, with their numbers of rows. There is one per sync."""
+    counted = snapshots.groupBy(F.expr(field_path(version))).count().take(MAX_VERSIONS + 1)
+    if len(counted) > MAX_VERSIONS:
+        raise ValueError(f"{version} has more than {MAX_VERSIONS} values, which is too many for sync numbers")
+    return dict(sorted((value, size) for value, size in counted if value is not None))
+
 
 def versions_of(snapshots: DataFrame, version: str) -> list[int]:
-    """The versions present, rising. There is one per sync, however many rows each holds."""
-    distinct = snapshots.selectExpr(field_path(version)).distinct().collect()
-    return sorted(value for (value,) in distinct if value is not None)
+    """The versions present, rising."""
+    return list(version_sizes(snapshots, version))
 
 
 def newest_snapshot(snapshots: DataFrame, version: str, among: DataFrame | None = None) -> DataFrame:
@@ -42,7 +54,7 @@ def check_snapshots(snapshots: DataFrame, rules: ChangeRules) -> DataFrame:
         .drop("_copies")
     )
     marked = lookup(snapshots.selectExpr("*", f"{precedence} AS _own"), repeated, {"_listing": listing}, "left")
-    surplus = Fault(WHOLE_RECORD, "repeated_key", f"{rules.has_key} AND _own < _winner")
+    surplus = Fault(WHOLE_RECORD, _REPEATED_KEY, f"{rules.has_key} AND _own < _winner")
     return add_faults(marked, [*missing([*rules.keys, rules.sequence_by]), surplus]).drop("_own", "_winner")
 
 
@@ -68,31 +80,44 @@ def snapshot_changes(stored: DataFrame, snapshot: DataFrame, rules: ChangeRules)
 def snapshot_intervals(
     snapshots: DataFrame, rules: ChangeRules, versions: Sequence[int], open_rows: DataFrame | None = None
 ) -> DataFrame:
-    """Versions with validity intervals from the successive snapshots listed in ``versions``.
+    """Checked versions with validity intervals from the successive snapshots listed in ``versions``.
 
     A version lasts while consecutive snapshots hold its key with an equal payload. ``open_rows``, the
-    current versions of an earlier history, are continued or closed. Repeats are removed before the
-    window, so a key has at most one row per snapshot in it.
+    current versions of an earlier history, are continued or closed. Rows with a null key or version, and
+    the losing rows of a key listed twice, come back with a fault. All of it takes one shuffle.
     """
     schema, listed = snapshots.schema, array_of(map(literal, versions))
-    rows = latest_changes(snapshots.where(one_of(rules.sequence, versions)), rules, per=[rules.sequence]).selectExpr(
+    rows = snapshots.where(f"{rules.has_key} AND {one_of(rules.sequence, versions)}").selectExpr(
         "*", f"{rules.sequence} AS {VALID_FROM}", f"int(array_position({listed}, {rules.sequence})) AS _turn"
     )
     if open_rows is not None:
         carried = open_rows.selectExpr(f"* EXCEPT ({VALID_TO}, {IS_CURRENT})", "0 AS _turn")
         rows = rows.unionByName(carried, allowMissingColumns=True)
 
-    payload, per_key = rules.payload(schema), f"PARTITION BY {', '.join(rules.key_values(schema))}"
+    keys, best_first = rules.key_values(schema), ", ".join(f"{value} DESC" for value in rules.precedence(schema))
+    in_listing = f"OVER (PARTITION BY {', '.join(keys)}, _turn ORDER BY {best_first})"
+    ranked = rows.repartition(*map(F.expr, keys)).selectExpr(
+        "*", f"rank() {in_listing} > 1 AS _loses", f"row_number() {in_listing} = 1 AS _wins"
+    )
+    payload, per_key = rules.payload(schema), f"PARTITION BY {', '.join(keys)}, _loses"
     in_turn = f"OVER ({per_key} ORDER BY _turn)"
-    opening = rows.selectExpr(
-        "*",
-        f"lag(_turn) {in_turn} AS _turn_before",
-        f"lag({payload}) {in_turn} <=> {payload} AS _same",
-        f"max(_turn) OVER ({per_key}) AS _last_turn",
-    ).where("NOT (_same AND _turn_before = _turn - 1)")
+    opening = (
+        ranked.where("_wins OR _loses")
+        .selectExpr(
+            "* EXCEPT (_wins)",
+            f"lag(_turn) {in_turn} AS _turn_before",
+            f"lag({payload}) {in_turn} <=> {payload} AS _same",
+            f"max(_turn) OVER ({per_key}) AS _last_turn",
+        )
+        .where("_loses OR NOT (_same AND _turn_before = _turn - 1)")
+    )
     # Turns count from 1 and `get` from 0, so a version's last turn selects the snapshot after it.
     closing = f"get({listed}, coalesce(lead(_turn_before) {in_turn}, _last_turn))"
     version_type = rows.schema[VALID_FROM].dataType.simpleString()
-    return opening.selectExpr(
+    intervals = opening.selectExpr(
         "* EXCEPT (_turn, _turn_before, _same, _last_turn)", f"CAST({closing} AS {version_type}) AS {VALID_TO}"
     ).selectExpr("*", f"{VALID_TO} IS NULL AS {IS_CURRENT}")
+    checked = add_faults(intervals, [Fault(WHOLE_RECORD, _REPEATED_KEY, "_loses")]).drop("_loses")
+    unplaced = snapshots.where(f"NOT {rules.has_key} OR {rules.sequence} IS NULL")
+    unplaced = add_faults(unplaced, missing([*rules.keys, rules.sequence_by]))
+    return checked.unionByName(unplaced, allowMissingColumns=True)

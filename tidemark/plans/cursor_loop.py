@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.cursors import LOOKBACK, NEXT_CURSOR, READ_FROM, next_cursors, since_cursor
+from tidemark.operators.snapshots import version_sizes
 from tidemark.sinks.cursors import CursorTable
-from tidemark.sinks.destination import KeyedDestination
+from tidemark.sinks.destination import KeyedDestination, sync_progress
 
 
 def current_bounds(configured: DataFrame, cursors: CursorTable) -> DataFrame:
@@ -20,8 +23,30 @@ def current_bounds(configured: DataFrame, cursors: CursorTable) -> DataFrame:
     return both.groupBy(cursors.scope).agg(*(F.max(name).alias(name) for name in (READ_FROM, LOOKBACK)))
 
 
+def run_all_syncs(
+    changes: DataFrame, sync: str, configured: DataFrame, destination: KeyedDestination, cursors: CursorTable
+) -> None:
+    """`run_by_cursor` for each value of the column ``sync`` among all landed ``changes``, rising.
+
+    Rows that land late for a run that is done would have moved its cursors, and with them what every later
+    run read. All runs are then done again.
+    """
+    sizes = version_sizes(changes, sync)
+    if destination.progress.keys() & sync_progress(destination.pending_syncs(sizes)).keys():
+        cursors.reset()
+        destination.reset()
+    for run, size in sizes.items():
+        available = changes.where(changes[sync] == run)
+        run_by_cursor(available, run, configured, destination, cursors, sync_progress({run: size}))
+
+
 def run_by_cursor(
-    available: DataFrame, run: int, configured: DataFrame, destination: KeyedDestination, cursors: CursorTable
+    available: DataFrame,
+    run: int,
+    configured: DataFrame,
+    destination: KeyedDestination,
+    cursors: CursorTable,
+    progress: Mapping[str, int] | None = None,
 ) -> None:
     """Do run number ``run``: read from each cursor, merge what was read, and advance the cursors.
 
@@ -34,5 +59,5 @@ def run_by_cursor(
         return
     bounds, sequence_by = current_bounds(configured, cursors), destination.rules.sequence_by
     increment = since_cursor(available, bounds, cursors.scope, sequence_by).drop(READ_FROM)
-    destination.apply(increment, {"run": run})
+    destination.apply(increment, progress or {"run": run})
     cursors.save(next_cursors(increment, bounds, cursors.scope, sequence_by), run)

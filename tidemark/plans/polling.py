@@ -58,8 +58,9 @@ class PolledFeed:
         )
         resting = lookup(stored, connections, identity, "left_anti")
         with folder.commit():
-            folder.declare(_RECORDS, fetched.schema)
-            folder.retain(_OFFSETS, slice(0))
+            for name in (_RECORDS, _OFFSETS):
+                folder.declare(name, fetched.schema)
+            folder.drop(_OFFSETS)
             route = f"IF(next_offset IS NULL, '{_RECORDS}', '{_OFFSETS}')"
             folder.distribute(fetched.unionByName(resting, allowMissingColumns=True), route)
 

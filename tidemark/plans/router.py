@@ -3,92 +3,67 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.functions.json_text import Json
-from tidemark.functions.sql import any_of
-from tidemark.operators.conform import Columns
-from tidemark.plans.spec import TableEntry
-from tidemark.plans.sync import open_inbox, sync_tables
-from tidemark.sinks.destination import RECEIVED, REJECTED, Destination
+from tidemark.functions.faults import FAULTS, IS_VALID, RAW
+from tidemark.functions.sql import aliased, quoted
+from tidemark.runtime import cached
+from tidemark.sinks.destination import Destination
 from tidemark.sources.landing import Landing
-from tidemark.sources.pages import PageTable
-from tidemark.sources.table import ORIGIN, Mode
+from tidemark.sources.pages import DELIVERED_TEXT, PAGE_ORIGIN, PAGES, PageTable, type_records
+from tidemark.sources.table import ORIGIN
+from tidemark.streaming.feed import catch_up
 
-_ROUTE = "_route"
-_ROUTE_VALUE = "struct(service, source_table, feed)"
-_COUNTED = f"{_ROUTE} STRUCT<service: STRING, source_table: STRING, feed: STRING>, {ORIGIN} STRUCT<position: INT>"
+_ROUTE = ("service", "source_table", "feed")
+_REQUEST = ("repository_owner", "repository_name", "parent")
+_PAGE_COUNTS = "pages"
 
 
-@dataclass(frozen=True, kw_only=True, eq=False)
-class _Unlisted(PageTable):
-    """The pages that no listed table owns. They have no envelope, so all of them are quarantined."""
+class PageRouter(Destination):
+    """Appends the valid records of every feed to their table's log, and quarantines everything else.
 
-    listed: Sequence[PageTable]
-
-    @property
-    def owns_page(self) -> str:
-        return f"(NOT {any_of(table.owns_page for table in self.listed)})"
-
-
-class PageRouter:
-    """Appends the valid records of every feed to their table's log, and quarantines everything else."""
+    The logs are partitions of one destination, so a batch of pages is parsed once and committed once,
+    however many tables it feeds.
+    """
 
     def __init__(self, landing: Landing, tables: Sequence[PageTable], workspace: str):
-        self._landing, self._workspace = landing, workspace
-        common = {"mode": Mode.APPEND, "keys": (), "shape": _with_route}
-        logs = [
-            PageTable(
-                **common,
-                service=table.service,
-                name=table.name,
-                fields=table.fields,
-                envelope=table.envelope,
-                context=table.context,
-            )
-            for table in tables
-        ]
-        rest = _Unlisted(
-            **common, service="unlisted", name="pages", fields="id STRING", envelope=lambda _: "NULL", listed=tables
-        )
-        self._tables = [*logs, rest]
-        self.logs: dict[str, Destination] = {}
+        super().__init__(landing.spark, f"{workspace}/tables/routed_pages")
+        self._landing, self._tables = landing, tables
 
     def run(self) -> None:
-        """Route the pages that have landed since the last run. `logs` then holds the logs by ``service.table``."""
-        entries = [TableEntry(table, destination_table=table.full_name) for table in self._tables]
-        self.logs = sync_tables(self._landing, entries, self._workspace)
+        """Route the pages that have landed since the last run."""
+        catch_up(self._landing.spread(PAGES, self._landing.stream(PAGES)), self)
+
+    def log(self, table: PageTable) -> DataFrame:
+        """A table's valid records with its declared fields, their ``_origin``, and their page as ``_page``."""
+        rows = self.received(partitions=[table.full_name])
+        return rows.selectExpr(f"{quoted(_column(table))}.*", ORIGIN, f"struct(feed, {', '.join(_REQUEST)}) AS _page")
 
     def totals(self) -> DataFrame:
         """Pages, broken pages, valid and invalid records per service, table and feed, counted in what was written."""
-        feeds = {name: condition for table in self._tables for name, condition in table.inputs.items()}
-        pages = (
-            open_inbox(self._landing, self._workspace)
-            .read(feeds)
-            .selectExpr(f"{_ROUTE_VALUE} AS {_ROUTE}", "'page' AS kind")
-        )
-        valid = self._written(RECEIVED).selectExpr(_ROUTE, "'valid'")
-        rejected = self._written(REJECTED).selectExpr(_ROUTE, f"IF({ORIGIN}.position IS NULL, 'broken', 'invalid')")
-        return (
-            pages.union(valid)
-            .union(rejected)
-            .groupBy(f"{_ROUTE}.service", f"{_ROUTE}.source_table", f"{_ROUTE}.feed")
-            .agg(
-                F.expr("count_if(kind = 'page') AS pages"),
-                F.expr("count_if(kind = 'broken') AS broken_pages"),
-                F.expr("count_if(kind = 'valid') AS valid_records"),
-                F.expr("count_if(kind = 'invalid') AS invalid_records"),
-            )
-        )
-
-    def _written(self, name: str) -> DataFrame:
-        """One scan over the same set of every log, reading only the columns that they share."""
-        paths = [path for log in self.logs.values() for path in log.folder.paths(name)]
-        return self._landing.spark.read.schema(_COUNTED).parquet(*paths)
-
-
-def _with_route(columns: Columns, _: Json) -> Columns:
-    return {**columns, _ROUTE: _ROUTE_VALUE}
+        pages = self.folder.read(_PAGE_COUNTS).selectExpr(*_ROUTE, "'pages' AS kind", "count")
+        valid = self.received().selectExpr(*_ROUTE, "'valid_records'", "1")
+        kind = f"IF({ORIGIN}.position IS NULL, 'broken_pages', 'invalid_records')"
+        kinds = ("pages", "broken_pages", "valid_records", "invalid_records")
+        counted = pages.union(valid).union(self.quarantine().selectExpr(*_ROUTE, kind, "1"))
+        return counted.groupBy(*_ROUTE).agg(*(F.expr(f"sum(IF(kind = '{k}', count, 0)) AS {k}") for k in kinds))
+
+    def _screen(self, batch: DataFrame) -> DataFrame:
+        return batch
+
+    def _partition(self, schema: T.StructType) -> str:
+        return f"IF({IS_VALID}, service || '.' || source_table, NULL)"
+
+    def _store(self, pages: DataFrame) -> None:
+        records = {_column(table): f"_record{index}" for index, table in enumerate(self._tables)}
+        columns = aliased({**records, ORIGIN: PAGE_ORIGIN, FAULTS: FAULTS, RAW: DELIVERED_TEXT})
+        with cached(pages):
+            super()._store(type_records(pages, self._tables).selectExpr(*_ROUTE, *_REQUEST, *columns))
+            self.folder.append(_PAGE_COUNTS, pages.groupBy(*_ROUTE).count())
+
+
+def _column(table: PageTable) -> str:
+    return f"{table.service}_{table.name}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
@@ -9,19 +10,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.functions.faults import IS_REJECTED
-from tidemark.functions.sql import all_of, literal, one_of
+from tidemark.functions.faults import FAULTS, IS_REJECTED, IS_VALID
+from tidemark.functions.nested import with_fields
+from tidemark.functions.sql import all_of, literal
 from tidemark.functions.times import parse_instant
-from tidemark.operators.changes import IS_DELETE, is_delete
-from tidemark.operators.conform import as_schema
-from tidemark.operators.series import has_dimensions
+from tidemark.operators.changes import IS_DELETE, OUT_OF_SCOPE, ChangeRules
+from tidemark.operators.conform import as_schema, blanked
 from tidemark.sources.catalog import SourceCatalog
-from tidemark.sources.table import Mode, SourceTable
+from tidemark.sources.table import ALL, Mode, SourceTable, scope_condition
 
 START_DATE = "start_date"
-ALL = "all"
 
 
 class ScdType(StrEnum):
@@ -43,6 +42,8 @@ class TableEntry:
         may be one value, a list of them, a mapping of dimensions, or ``"all"``.
     strict: fail instead of quarantining.
     max_deleted_share: for a latest-state snapshot table, fail rather than delete more than this share.
+    buckets: for a change feed, into how many parts its keys are hashed; a batch rewrites those that it touches.
+        By default one per gigabyte that has landed when the table is first loaded.
     """
 
     table: SourceTable
@@ -55,11 +56,12 @@ class TableEntry:
     scope: Mapping[str, Any] = field(default_factory=dict)
     strict: bool = False
     max_deleted_share: float | None = None
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "scd_type", ScdType(str(self.scd_type).upper()))
-        if isinstance(self.primary_keys, str):
-            object.__setattr__(self, "primary_keys", [self.primary_keys])
+        if self.primary_keys is not None:
+            object.__setattr__(self, "primary_keys", key_names(self.primary_keys))
         allowed = {*self.table.scopes, *([START_DATE] if self.source.cursor else [])}
         if unknown := self.scope.keys() - allowed:
             raise ValueError(f"{self.table.full_name} has no option {sorted(unknown)}; it takes {sorted(allowed)}")
@@ -73,13 +75,8 @@ class TableEntry:
 
     @property
     def source(self) -> SourceTable:
-        """The source table with this entry's overrides in effect."""
-        return replace(
-            self.table,
-            mode=Mode.APPEND if self.scd_type is ScdType.APPEND_ONLY else self.table.mode,
-            keys=self.primary_keys or self.table.keys,
-            cursor=self.sequence_by or self.table.cursor,
-        )
+        """The source table with this entry's overrides in effect, reading no more than its scope needs."""
+        return self._split_scope()[0]
 
     @property
     def keeps_history(self) -> bool:
@@ -102,31 +99,65 @@ class TableEntry:
         scope counts as a delete: merely skipping it would leave the last version inside the scope,
         such as an issue that has since been closed.
         """
-        source, schema = self.source, checked.schema
-        options = {option: value for option, value in self.scope.items() if value != ALL}
+        source, options = self._split_scope()
         if START_DATE in options:
             start = literal(parse_instant(options.pop(START_DATE)))
-            is_earlier = f"try_cast({source.sequence(schema)} AS TIMESTAMP_LTZ) < {start}"
+            is_earlier = f"try_cast({source.sequence(checked.schema)} AS TIMESTAMP_LTZ) < {start}"
             checked = checked.where(f"{IS_REJECTED} OR ({is_earlier}) IS NOT TRUE")
         in_scope = all_of(scope_condition(source.scopes[option], value) for option, value in options.items())
         if not source.mode.is_change_feed:
             return checked.where(f"{IS_REJECTED} OR {in_scope}") if options else checked
-        if options:
-            checked = checked.withColumn(IS_DELETE, F.expr(f"{is_delete(schema)} OR {in_scope} IS NOT TRUE"))
-        return source.sequenced(checked)
+        changes = source.sequenced(checked)
+        return deleted_outside(changes, in_scope, source.rules) if options else changes
 
+    def _split_scope(self) -> tuple[SourceTable, dict[str, Any]]:
+        table = replace(
+            self.table,
+            mode=Mode.APPEND if self.scd_type is ScdType.APPEND_ONLY else self.table.mode,
+            keys=self.primary_keys or self.table.keys,
+            cursor=self.sequence_by or self.table.cursor,
+        )
+        return table.requested({option: value for option, value in self.scope.items() if value != ALL})
 
-def scope_condition(value: str, wanted: Any) -> str:
-    """Whether an expression is within what an option asks for."""
-    if wanted == ALL:
-        return "true"
-    if isinstance(wanted, Mapping):
-        return has_dimensions(value, wanted)
-    return one_of(f"string({value})", map(str, wanted if isinstance(wanted, (list, tuple)) else [wanted]))
+
+def deleted_outside(changes: DataFrame, in_scope: str, rules: ChangeRules) -> DataFrame:
+    """Turn the checked changes outside a scope into tombstones, which keep only what identifies and orders them."""
+    flagged = changes.withColumn(OUT_OF_SCOPE, F.expr(f"({in_scope}) IS NOT TRUE"))
+    needed = {path.partition(".")[0] for path in (*rules.keys, rules.sequence_by, *rules.tie_breakers)}
+    return blanked(flagged, f"{OUT_OF_SCOPE} AND {IS_VALID}", keep={*needed, IS_DELETE, OUT_OF_SCOPE, FAULTS})
+
+
+def key_names(keys: str | Sequence[str]) -> list[str]:
+    """Column names from a list, from a JSON list as text, or from one name."""
+    keys = _structured(keys)
+    names = [keys] if isinstance(keys, str) else keys
+    if not isinstance(names, (list, tuple)) or not all(isinstance(name, str) for name in names):
+        raise ValueError(f"primary_keys must be a name or a list of names, not {keys!r}")
+    return list(names)
+
+
+def _structured(value: Any) -> Any:
+    """A list or mapping that is given as JSON text; anything else as it is."""
+    return json.loads(value) if isinstance(value, str) and value.lstrip().startswith(("[", "{")) else value
+
+
+def _flag(value: Any) -> bool:
+    if (word := str(value).strip().lower()) not in ("true", "false"):
+        raise ValueError(f"{value!r} is neither true nor false")
+    return word == "true"
 
 
 _DESTINATION_KEYS = ("destination_catalog", "destination_schema", "destination_table")
-_CHOICES = ("scd_type", "primary_keys", "sequence_by", "strict", "max_deleted_share")
+
+# The settings that become fields of an entry, each with how it is read. Any of them may be given as text.
+_CHOICES = {
+    "scd_type": str,
+    "primary_keys": key_names,
+    "sequence_by": str,
+    "strict": _flag,
+    "max_deleted_share": float,
+    "buckets": int,
+}
 
 
 def entries_from_spec(spec: Mapping[str, Any], catalog: SourceCatalog) -> list[TableEntry]:
@@ -135,7 +166,9 @@ def entries_from_spec(spec: Mapping[str, Any], catalog: SourceCatalog) -> list[T
     ``objects`` lists ``{"table": {...}}`` with a ``source_table``, optional destination names and an
     optional ``table_configuration``. A source table is ``service.name``, or just the name if
     ``connection_name`` gives the service. The configuration takes the fields of `TableEntry`, scope
-    options, ``mode``, and ``extra_fields``: DDL for fields to read beyond the declared ones.
+    options, ``mode``, ``lookback_seconds``, and ``extra_fields``: DDL for fields to read beyond the declared
+    ones, also inside declared structs and arrays. Any value may be text, with lists and mappings as JSON;
+    a null or empty one is unset.
     """
     _check_keys("the specification", spec, required="objects", optional=["connection_name"])
     if not spec["objects"]:
@@ -147,21 +180,25 @@ def entries_from_spec(spec: Mapping[str, Any], catalog: SourceCatalog) -> list[T
         _check_keys("a table", stated, required="source_table", optional=[*_DESTINATION_KEYS, "table_configuration"])
         name = stated["source_table"]
         table = catalog.table(name if "." in name else f"{spec.get('connection_name', '')}.{name}")
-        options = dict(stated.get("table_configuration") or {})
-        table = _redeclared(table, options.pop("mode", None), options.pop("extra_fields", None))
-        choices = {key: options.pop(key) for key in _CHOICES if key in options}
-        entries.append(
-            TableEntry(table, **{key: stated.get(key) for key in _DESTINATION_KEYS}, **choices, scope=options)
-        )
+        configured = stated.get("table_configuration") or {}
+        options = {key: value for key, value in configured.items() if value not in (None, "")}
+        table = _redeclared(table, options)
+        choices = {key: read(options.pop(key)) for key, read in _CHOICES.items() if key in options}
+        scope = {option: _structured(value) for option, value in options.items()}
+        entries.append(TableEntry(table, **{key: stated.get(key) for key in _DESTINATION_KEYS}, **choices, scope=scope))
     return entries
 
 
-def _redeclared(table: SourceTable, mode: str | None, extra_fields: str | None) -> SourceTable:
-    if extra_fields:
-        if not hasattr(table, "fields"):
-            raise ValueError(f"{table.full_name} is not read from JSON and takes no extra_fields")
-        table = replace(table, fields=T.StructType([*as_schema(table.fields), *as_schema(extra_fields)]))
-    return replace(table, mode=mode) if mode else table
+def _redeclared(table: SourceTable, options: dict[str, Any]) -> SourceTable:
+    """Take the options that change the table's declaration out of ``options``, and apply them."""
+    for option, needed in (("extra_fields", "fields"), ("lookback_seconds", "lookback_seconds")):
+        if option in options and not hasattr(table, needed):
+            raise ValueError(f"{table.full_name} takes no {option}")
+    if "extra_fields" in options:
+        table = replace(table, fields=with_fields(table.schema, as_schema(options.pop("extra_fields"))))
+    if "lookback_seconds" in options:
+        table = replace(table, lookback_seconds=int(options.pop("lookback_seconds")))
+    return replace(table, mode=options.pop("mode", table.mode))
 
 
 def _check_keys(what: str, stated: Any, required: str, optional: Sequence[str]) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
@@ -10,19 +11,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.sql import literal, quoted
-from tidemark.operators.snapshots import versions_of
 from tidemark.plans.spec import TableEntry, entries_from_spec
 from tidemark.runtime import in_parallel
-from tidemark.sinks.appends import AppendTable, ChildTable
+from tidemark.sinks.appends import WAITING, AppendTable, ChildTable
 from tidemark.sinks.changes import HistoryTable, LatestTable
 from tidemark.sinks.destination import Destination
 from tidemark.sinks.snapshots import ListingHistory, ListingTable
 from tidemark.sources.catalog import SourceCatalog
 from tidemark.sources.landing import Landing
+from tidemark.sources.metrics import RESULTS, SERIES, PointTable, unmatched_results
 from tidemark.sources.pages import PAGES, LinkedTable, PageTable
 from tidemark.sources.table import Mode, SourceTable
-from tidemark.streaming.feed import LostProgressError, catch_up
-from tidemark.streaming.inbox import PageInbox
+from tidemark.streaming.feed import STREAM, catch_up, empty_like
+
+_LANDED_BYTES_PER_BUCKET = 1 << 30
 
 
 def sync_spec(
@@ -52,43 +54,41 @@ def sync_tables(
     if unknown := sorted(set(full_refresh) - set(names)):
         raise ValueError(f"cannot refresh {unknown}: no entry writes there")
 
-    inbox = open_inbox(landing, workspace)
-
     def checked_destination(entry: TableEntry) -> Destination:
         entry.source.check_fields(landing)
-        destination = open_destination(landing.spark, entry, workspace)
+        destination = open_destination(landing.spark, entry, workspace, buckets_for(landing, entry.table))
         if entry.name not in full_refresh:
             destination.check_settings()
-            if isinstance(entry.table, PageTable) and not inbox.has_reached(destination.progress):
-                raise LostProgressError(f"{entry.name} was loaded from an inbox that is gone; it needs a full refresh")
         return destination
 
     destinations = dict(zip(names, in_parallel(landing.spark, checked_destination, entries), strict=True))
     for name in full_refresh:
         destinations[name].reset()
-
-    paged = [entry.source for entry in entries if isinstance(entry.table, PageTable)]
-    inbox.collect({name: condition for table in paged for name, condition in table.inputs.items()})
-    in_parallel(landing.spark, lambda entry: _load(landing, inbox, entry, destinations[entry.name]), entries)
+    in_parallel(landing.spark, lambda entry: load(landing, entry, destinations[entry.name]), entries)
     return destinations
 
 
-def sync_through(landing: Landing, entry: TableEntry, workspace: str, sync_no: int | None = None) -> Destination:
-    """Load a page table in batch, from the last sync applied through ``sync_no`` or the newest one.
+def load(landing: Landing, entry: TableEntry, destination: Destination, feed: str = STREAM) -> None:
+    """Stream the landed files that the destination has not had under the name ``feed`` into it.
 
-    This suits a landing whose syncs are complete when they are loaded; progress is the sync number.
+    Every batch is typed and committed by itself, so a failure repeats one batch at most. If nothing is
+    new, the destination still gains the fields that have been declared since.
     """
-    entry.source.check_fields(landing)
-    destination = open_destination(landing.spark, entry, workspace, progress_by="sync_no")
-    pages = landing.read(PAGES)
-    if "sync_no" in destination.progress:
-        pages = pages.where(f"sync_no > {destination.progress['sync_no']}")
-    if sync_no is None:
-        sync_no = max(versions_of(pages, "sync_no"), default=destination.progress.get("sync_no", 0))
-    batch, reached = entry.prepare(entry.source.check(pages.where(f"sync_no <= {sync_no}"))), {"sync_no": sync_no}
-    # With nothing new the batch is empty, and applying it only adds newly declared columns.
-    destination.apply(batch, None if destination.has_applied(reached) else reached)
-    return destination
+    table, version = entry.source, destination.folder.version
+
+    def store_pages(pages: DataFrame, progress: Mapping[str, int]) -> None:
+        destination.apply(entry.prepare(table.check(pages)), progress)
+
+    if isinstance(table, PageTable):
+        catch_up(landing.stream(PAGES).where(table.needs_page), destination, feed, store_pages)
+    elif isinstance(table, PointTable):
+        _load_points(landing, entry, destination, feed)
+    else:
+        catch_up(entry.prepare(table.checked(landing, streaming=True)), destination, feed)
+    if destination.folder.version == version:
+        declared = entry.prepare(table.checked(landing))
+        if not destination.holds(declared.schema):
+            destination.apply(empty_like(declared))
 
 
 def sync_report(entries: Iterable[TableEntry], destinations: Mapping[str, Destination]) -> DataFrame:
@@ -109,19 +109,23 @@ def sync_report(entries: Iterable[TableEntry], destinations: Mapping[str, Destin
 
 
 def publish(entries: Iterable[TableEntry], destinations: Mapping[str, Destination]) -> None:
-    """Point a view in Spark's catalog, named like each destination, at an export of its current rows."""
+    """Copy each destination's current rows to a new Parquet folder, and point a view of its name at that."""
     for entry in entries:
         destination, name = destinations[entry.name], ".".join(map(quoted, entry.name_parts))
-        rows = f"SELECT * FROM parquet.{quoted(destination.export())}"
-        destination.folder.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+        copy = f"{destination.folder.path}/published/{uuid.uuid4().hex}"
+        destination.read().write.parquet(copy)
+        destination.folder.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{quoted(copy)}")
 
 
-def open_inbox(landing: Landing, workspace: str) -> PageInbox:
-    """The queues of raw pages that a workspace's destinations read from."""
-    return PageInbox(landing, f"{workspace}/inbox")
+def buckets_for(landing: Landing, table: SourceTable) -> int:
+    """A number of key buckets that suits what has landed for a table."""
+    name = table.landed_name
+    return 1 + landing.size(name) // _LANDED_BYTES_PER_BUCKET if landing.has(name) else 1
 
 
-def open_destination(spark: SparkSession, entry: TableEntry, workspace: str, **settings: str) -> Destination:
+def open_destination(
+    spark: SparkSession, entry: TableEntry, workspace: str, buckets: int = 1, **settings: str
+) -> Destination:
     """The destination that an entry writes to, of the kind that its mode and history type call for."""
     table = entry.source
     path = f"{workspace}/tables/{entry.name}"
@@ -135,15 +139,22 @@ def open_destination(spark: SparkSession, entry: TableEntry, workspace: str, **s
         if entry.keeps_history:
             return ListingHistory(spark, path, table.rules, table, **options)
         return ListingTable(spark, path, table.rules, table, max_deleted_share=entry.max_deleted_share, **options)
-    return (HistoryTable if entry.keeps_history else LatestTable)(spark, path, table.rules, **options)
+    kind = HistoryTable if entry.keeps_history else LatestTable
+    return kind(spark, path, table.rules, buckets=entry.buckets or buckets, **options)
 
 
-def _load(landing: Landing, inbox: PageInbox, entry: TableEntry, destination: Destination) -> None:
-    table = entry.source
-    if not isinstance(table, PageTable):
-        catch_up(entry.prepare(table.checked(landing, streaming=True)), destination)
-        return
-    positions = inbox.positions(table.inputs)
-    if not destination.has_applied(positions):
-        pages = inbox.read(table.inputs, after=destination.progress)
-        destination.apply(entry.prepare(table.check(pages)), positions)
+def _load_points(landing: Landing, entry: TableEntry, destination: Destination, feed: str) -> None:
+    """Results that land before their series wait in the destination, and are tried again with every batch."""
+    table, folder = entry.source, destination.folder
+
+    def store(results: DataFrame, progress: Mapping[str, int]) -> None:
+        if folder.paths(WAITING):
+            results = results.unionByName(folder.read(WAITING))
+        queries = table.queries(landing)
+        with folder.commit():
+            folder.replace(WAITING, unmatched_results(results, queries))
+            destination.apply(entry.prepare(table.check(results, queries)), progress)
+
+    # Listings add no rows to the stream, but each one that lands starts a batch.
+    listings = landing.stream(SERIES).select("listing_id").where("listing_id IS NULL")
+    catch_up(landing.stream(RESULTS).unionByName(listings, allowMissingColumns=True), destination, feed, store)

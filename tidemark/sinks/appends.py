@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from tidemark.functions.faults import FAULTS, RAW, missing
-from tidemark.functions.sql import tuple_of
+from tidemark.functions.faults import FAULTS, IS_VALID, RAW, missing
+from tidemark.functions.sql import one_of, tuple_of
+from tidemark.functions.times import SECONDS_PER_DAY
 from tidemark.operators.conform import add_faults
 from tidemark.operators.joins import IS_PARENT, Link, children_of, lookup
 from tidemark.sinks.destination import RECEIVED, ROWS, Destination, KeyedDestination
 
-_WAITING = "waiting"
+WAITING = "waiting"
 
 
 class AppendTable(Destination):
@@ -22,50 +24,56 @@ class AppendTable(Destination):
         return ["", *self.folder.paths(RECEIVED)][-1]
 
     def read_after(self, bookmark: str | None) -> DataFrame:
-        """The rows appended since a `bookmark`; all rows if that place has been compacted or reset since."""
+        """The rows appended since a `bookmark`; all rows if the table has been reset since."""
         paths = self.folder.paths(RECEIVED)
         return self.received(slice(paths.index(bookmark) + 1 if bookmark in paths else 0, None))
 
-    def compact(self, small_bytes: int = 1 << 30) -> None:
-        """Rewrite the run of small batches at the end as well-sized files. Run it now and then between syncs."""
-        sizes = self.folder.sizes(RECEIVED)
-        keep = max((count for count, size in enumerate(sizes, 1) if size >= small_bytes), default=0)
-        if len(sizes) > keep + 1:
-            with self.folder.commit():
-                self.folder.replace(RECEIVED, self.received(slice(keep, None)).hint("rebalance"), keep)
+
+class SliceTable(Destination):
+    """Records fetched by time slice. A slice that is fetched again replaces what it gave before."""
+
+    def _partition(self, schema: T.StructType) -> str:
+        return "unix_seconds(slice_start)"
+
+    def _merge(self, first_new: int) -> None:
+        self.folder.drop(RECEIVED, slice(first_new), self._touched(first_new))
 
 
 class DistinctTable(KeyedDestination):
     """Every distinct change once: rows with equal key, sequence and payload are repeats.
 
     The table itself is the memory of what was seen, so no watermark is needed and no row is too late.
-    A repeat shares its sequence with the original, so only stored rows within the batch's range of
-    sequences are compared, and Parquet statistics skip the rest.
+    A repeat shares its sequence, a time or epoch seconds, with the original. So the table is partitioned
+    by day, and a batch is compared only with the days that it has rows of, before it is written.
     """
 
+    def _identity(self, schema: T.StructType) -> str:
+        return tuple_of([*self.rules.key_values(schema), self.rules.sequence, self.rules.payload(schema)])
+
+    def _partition(self, schema: T.StructType) -> str:
+        return f"string(zeroifnull(try_cast({self.rules.sequence} AS BIGINT) DIV {SECONDS_PER_DAY}))"
+
     def _screen(self, batch: DataFrame) -> DataFrame:
         checked = add_faults(batch, missing([*self.rules.keys, self.rules.sequence_by]))
-        return self._winners(checked, per=[self.rules.sequence, self.rules.payload(checked.drop(FAULTS, RAW).schema)])
-
-    def _merge(self, first_new: int) -> None:
-        if first_new in (0, self.part_count):
-            return
-        incoming, sequence = self.received(slice(first_new, None)), self.rules.sequence
-        schema = incoming.schema
-        change = tuple_of([*self.rules.key_values(schema), sequence, self.rules.payload(schema)])
-        earliest, latest = (incoming.selectExpr(f"{bound}({sequence})").scalar() for bound in ("min", "max"))
-        stored = self.received(slice(first_new))
-        nearby = stored.where(stored[sequence].between(earliest, latest)).selectExpr(f"{change} AS _change")
-        if nearby.isEmpty():
-            return
-        # An anti join would shuffle all of these. Hashes, which a batch can usually broadcast, thin them out first.
-        hashes = incoming.selectExpr(f"xxhash64({change}) AS _hash")
-        suspects = lookup(nearby, hashes, {"_hash": "xxhash64(_change)"}, "left_semi")
-        self.folder.replace(RECEIVED, lookup(incoming, suspects, {"_change": change}, "left_anti"), keep=first_new)
+        if not self.is_loaded:
+            return self._winners(checked, per=[self._identity(checked.drop(FAULTS, RAW).schema)])
+        day = self._partition(checked.schema)
+        shared_days = checked.where(one_of(day, self.folder.partitions(RECEIVED))).selectExpr(day).distinct().collect()
+        stored = self.received(partitions={row[0] for row in shared_days})
+        # Either side may have fields that the other lacks.
+        checked = stored.limit(0).unionByName(checked, allowMissingColumns=True)
+        stored = checked.drop(FAULTS, RAW).limit(0).unionByName(stored, allowMissingColumns=True)
+        identity = self._identity(stored.schema)
+        seen = stored.selectExpr(f"{identity} AS _seen")
+        on = {"_seen": f"IF({IS_VALID}, {identity}, NULL)"}
+        return lookup(self._winners(checked, [identity]), seen, on, "left_anti")
 
 
 class ChildTable(Destination):
-    """Appends each child row once its parent is known. Children that come first wait for it."""
+    """Appends each child row once its parent is known. Children that come first wait for it.
+
+    Where the link chooses among parents, a parent can stop counting, so every batch matches all children again.
+    """
 
     def __init__(self, spark: SparkSession, path: str, link: Link, **options):
         super().__init__(spark, path, **options)
@@ -76,15 +84,17 @@ class ChildTable(Destination):
 
     def waiting(self) -> DataFrame:
         """The children whose parent has not arrived so far."""
-        return self.folder.read(_WAITING).drop(IS_PARENT, *self._link.carry)
+        return self.folder.read(WAITING).drop(IS_PARENT, *self._link.carry)
 
     def _merge(self, first_new: int) -> None:
         link = self._link
-        children = link.children(self.received(slice(first_new, None)))
-        if self.is_loaded:
+        children = link.children(self.received(slice(0 if link.choose else first_new, None)))
+        if link.choose:
+            self.folder.drop(ROWS)
+        elif self.is_loaded:
             children = children.unionByName(self.waiting(), allowMissingColumns=True)
         matched = children_of(children, link.parents(self.received()), link.on, [*link.carry, IS_PARENT], "left")
-        for name in (ROWS, _WAITING):
+        for name in (ROWS, WAITING):
             self.folder.declare(name, matched.schema)
-        self.folder.retain(_WAITING, slice(0))
-        self.folder.distribute(matched, f"IF({IS_PARENT}, '{ROWS}', '{_WAITING}')")
+        self.folder.drop(WAITING)
+        self.folder.distribute(matched, f"IF({IS_PARENT}, '{ROWS}', '{WAITING}')")

@@ -1,83 +1,135 @@
 """Destinations for change feeds: the latest state per key, or the full history.
 
-Both store a batch as it comes and are correct from that commit on: reading resolves the keys that
-recent batches touch and passes the bulk through without a shuffle. The bulk is rewritten only when
-the recent batches have grown to a good share of it.
+Every batch is merged when it is written, so reading a table is a plain scan. Keys are hashed into
+buckets, and only the buckets that a batch touches are rewritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
 
-from tidemark.functions.sql import quoted
-from tidemark.operators.changes import history, latest_changes, merge_counts, split_by_keys, without_deletes
-from tidemark.sinks.destination import RECEIVED, ROWS, KeyedDestination
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# More recent batches than this are folded together, which leaves the bulk alone.
-MAX_RECENT_PARTS = 16
+from tidemark.functions.sql import field_path, one_of
+from tidemark.operators.changes import (
+    ChangeRules,
+    history,
+    latest_changes,
+    merge_counts,
+    split_by_keys,
+    without_deletes,
+)
+from tidemark.operators.snapshots import version_sizes
+from tidemark.sinks.destination import RECEIVED, REJECTED, ROWS, KeyedDestination, sync_progress
 
 _MERGES = "merges"
 
 
 class LatestTable(KeyedDestination):
-    """SCD type 1. Deletes are kept as hidden tombstones, so a stale upsert cannot revive a key."""
+    """SCD type 1. Deletes are kept as hidden tombstones, so a stale upsert cannot revive a key.
 
-    def read(self) -> DataFrame:
-        bulk = self.received(slice(1))
-        if self.part_count <= 1:
-            return without_deletes(bulk)
-        recent = self.received(slice(1, None))
-        touched, untouched = split_by_keys(bulk, recent, self.rules)
-        return without_deletes(untouched.union(latest_changes(touched.union(recent), self.rules)))
+    buckets: into how many parts the keys are hashed; aim at a gigabyte each. The first load fixes the number.
+    """
 
-    def _screen(self, batch: DataFrame) -> DataFrame:
-        return self._winners(super()._screen(batch))
+    def __init__(self, spark: SparkSession, path: str, rules: ChangeRules, *, buckets: int = 1, **options):
+        super().__init__(spark, path, rules, **options)
+        self._wanted_buckets = buckets
 
-    def _merge(self, first_new: int) -> None:
-        if self._outweighs(RECEIVED, merged=1):
-            self._fold(keep=0)
-        elif self.part_count > 1 + MAX_RECENT_PARTS:
-            self._fold(keep=1)
+    def read(self) -> DataFrame:
+        return without_deletes(self.received())
 
-    def _fold(self, keep: int) -> None:
-        self.folder.replace(RECEIVED, latest_changes(self.received(slice(keep, None)), self.rules), keep)
+    @property
+    def _buckets(self) -> int:
+        return self.folder.notes.get("buckets", self._wanted_buckets)
 
+    @property
+    def _kept_per(self) -> Sequence[str]:
+        """Beside the key, what tells the changes apart that the table keeps."""
+        return ()
 
-class AuditedLatestTable(LatestTable):
-    """A `LatestTable` that also records, in the same commit, what each batch changed."""
+    def _screen(self, batch: DataFrame) -> DataFrame:
+        return self._by_bucket(self._winners(super()._screen(batch), self._kept_per))
 
-    def merges(self) -> DataFrame:
-        """Per batch: ``merge_no``, each feed's position, ``inserted``, ``updated``, ``deleted``, ``live_rows``."""
-        return self.folder.read(_MERGES).selectExpr(
-            "*", "sum(inserted - deleted) OVER (ORDER BY merge_no) AS live_rows"
-        )
+    def _partition(self, schema: T.StructType) -> str:
+        return f"pmod(xxhash64({', '.join(self.rules.key_values(schema))}), {self._buckets})"
 
     def _merge(self, first_new: int) -> None:
-        counts = merge_counts(self.received(slice(first_new)), self.received(slice(first_new, None)), self.rules)
-        labels = {"merge_no": len(self.folder.paths(_MERGES)) + 1, **self.progress}
-        self.folder.append(
-            _MERGES, counts.selectExpr(*(f"{at}L AS {quoted(name)}" for name, at in labels.items()), "*")
-        )
-        super()._merge(first_new)
+        self.folder.notes["buckets"] = self._buckets
+        if mixed := self._touched(first_new) & self.folder.partitions(RECEIVED, slice(first_new)):
+            self._rewrite(RECEIVED, latest_changes(self.received(partitions=mixed), self.rules, self._kept_per), mixed)
 
+    def _rewrite(self, name: str, rows: DataFrame, buckets: set[str]) -> None:
+        self.folder.replace(name, self._by_bucket(rows), self._partition(rows.schema), buckets)
 
-class HistoryTable(KeyedDestination):
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of a bucket together, lest every task write a file to every bucket."""
+        if self._buckets == 1:
+            return rows
+        bucketed = rows.withColumn("_bucket", F.expr(self._partition(rows.schema)))
+        return bucketed.hint("rebalance", "_bucket").drop("_bucket")
+
+
+class HistoryTable(LatestTable):
     """SCD type 2. No change is too late: it splits the interval that it falls into.
 
-    The changes themselves are kept beside the versions, because versions alone forget too much.
+    One change per key and sequence is kept beside the versions, because versions alone forget too much.
     After A at 1 and A at 3 have become one version, a late B at 2 must bring back A at 3.
     """
 
     def read(self) -> DataFrame:
-        merged, versions = self.folder.notes.get("merged", 0), self.folder.read(ROWS)
-        if merged == self.part_count:
-            return versions
-        recent = self.received(slice(merged, None))
-        _, untouched = split_by_keys(versions, recent, self.rules)
-        touched, _ = split_by_keys(self.received(), recent, self.rules)
-        return history(touched, self.rules).unionByName(untouched, allowMissingColumns=True)
+        return self.folder.read(ROWS)
+
+    @property
+    def _kept_per(self) -> Sequence[str]:
+        return [self.rules.sequence]
 
     def _merge(self, first_new: int) -> None:
-        if not self.is_loaded or self._outweighs(RECEIVED, self.folder.notes["merged"]):
-            self.folder.replace(ROWS, history(self.received(), self.rules))
-            self.folder.notes["merged"] = self.part_count
+        batch, buckets = self.received(slice(first_new, None)), self._touched(first_new)
+        super()._merge(first_new)
+        if not self.folder.paths(ROWS):
+            self._rewrite(ROWS, history(batch, self.rules), buckets)
+            return
+        self.folder.declare(ROWS, without_deletes(batch).schema)
+        changes, _ = split_by_keys(self.received(partitions=buckets), batch, self.rules)
+        _, untouched = split_by_keys(self.folder.read(ROWS, partitions=buckets), batch, self.rules)
+        self._rewrite(ROWS, history(changes, self.rules).unionByName(untouched), buckets)
+
+
+class AuditedLatestTable(LatestTable):
+    """A `LatestTable` that is merged sync by sync, and records in the same commit what each sync changed."""
+
+    def merge_syncs(self, changes: DataFrame, sync: str) -> None:
+        """Merge those syncs of all landed ``changes`` that are new or have grown, in rising order of ``sync``.
+
+        Rows that land late for a sync alter what it and all later ones changed. The table is then taken back
+        to the state before that sync, in one commit, and goes on from there.
+        """
+        sizes = version_sizes(changes, sync)
+        pending = self.pending_syncs(sizes)
+        settled = {number: size for number, size in sizes.items() if number not in pending}
+        if not self.is_loaded or self.progress.keys() & sync_progress(pending).keys():
+            self._restart(changes.where(one_of(field_path(sync), settled)), settled, pending)
+        for number, size in pending.items():
+            batch = changes.where(f"{field_path(sync)} = {number}")
+            with self.folder.commit():
+                self.folder.append(_MERGES, self._counts(batch, number), partition="sync")
+                self.apply(batch, sync_progress({number: size}))
+
+    def merges(self) -> DataFrame:
+        """Per ``sync``: the keys ``inserted``, ``updated`` and ``deleted``, and the ``live_rows`` after it."""
+        return self.folder.read(_MERGES).selectExpr("*", "sum(inserted - deleted) OVER (ORDER BY sync) AS live_rows")
+
+    def _counts(self, batch: DataFrame, number: int) -> DataFrame:
+        counts = merge_counts(self.received(), batch.where(self.rules.has_key), self.rules)
+        return counts.selectExpr(f"{number}L AS sync", "*")
+
+    def _restart(self, earlier: DataFrame, settled: Mapping[int, int], pending: Mapping[int, int]) -> None:
+        with self.folder.commit():
+            self.folder.drop(RECEIVED)
+            self.folder.drop(REJECTED)
+            self.folder.drop(_MERGES, partitions=set(map(str, pending)))
+            self.folder.notes["progress"] = {}
+            self.apply(earlier, sync_progress(settled))
+            self.folder.declare(_MERGES, self._counts(earlier, 0).schema)

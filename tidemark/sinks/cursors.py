@@ -33,3 +33,8 @@ class CursorTable:
         with self.folder.commit():
             self.folder.replace(ROWS, rows)
             self.folder.notes["run"] = run
+
+    def reset(self) -> None:
+        """Discard all cursors."""
+        with self.folder.commit():
+            self.folder.forget()

@@ -3,26 +3,23 @@
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidemark.functions.faults import FAULTS, IS_REJECTED, RAW, missing
+from tidemark.functions.nested import widened
 from tidemark.operators.changes import ROW_TEXT, ChangeRules
 from tidemark.operators.conform import add_faults
 from tidemark.operators.timeline import greatest_per
 from tidemark.sinks.folder import EVERYTHING, TableFolder
 
 RECEIVED, REJECTED, ROWS = "received", "rejected", "rows"
-_EXPORT = "export"
-
-# Recent batches are folded into a table's bulk once they reach this share of its size, so a batch
-# costs in proportion to its own size however large the table has grown.
-DEFAULT_MERGE_SHARE = 0.5
 
 _log = logging.getLogger(__name__)
 
@@ -31,6 +28,11 @@ class RejectedRowsError(ValueError):
     """A strict destination was given rows with faults."""
 
 
+def sync_progress(sizes: Mapping[int, int]) -> dict[str, int]:
+    """Progress that records how many rows each numbered sync had. Rows that land later under its number then show."""
+    return {f"sync {number}": size for number, size in sizes.items()}
+
+
 class Destination:
     """A stored table that is fed batch by batch. As it stands it appends every valid row.
 
@@ -80,6 +82,15 @@ class Destination:
         reached = self.progress
         return bool(progress) and all(feed in reached and reached[feed] >= at for feed, at in progress.items())
 
+    def pending_syncs(self, sizes: Mapping[int, int]) -> dict[int, int]:
+        """Of the rising syncs and their sizes, the first that `sync_progress` lacks or shows smaller, and all later."""
+        return dict(itertools.dropwhile(lambda sync: self.has_applied(sync_progress(dict([sync]))), sizes.items()))
+
+    def holds(self, schema: T.StructType) -> bool:
+        """Whether the table has been loaded, and already has every field of ``schema``."""
+        stored = self.folder.schema(RECEIVED)
+        return stored is not None and widened(stored, schema) == stored
+
     def apply(self, batch: DataFrame, progress: Mapping[str, int] | None = None) -> bool:
         """Store one batch of plain or checked rows; False if ``progress`` shows it to be a replay."""
         self.check_settings()
@@ -88,10 +99,8 @@ class Destination:
             return False
         checked = self._screen(batch)
         with self.folder.commit():
-            first_new = self.part_count
-            self._receive(checked)
+            self._store(checked)
             self.folder.notes["progress"] = {**self.progress, **(progress or {})}
-            self._merge(first_new)
             self.folder.notes["settings"] = self._stored_settings()
         _log.info("%s is at version %d, progress %s", self.folder.path, self.folder.version, self.progress)
         return True
@@ -100,24 +109,14 @@ class Destination:
         """The table as of the last commit."""
         return self.received()
 
-    def received(self, parts: slice = EVERYTHING) -> DataFrame:
+    def received(self, parts: slice = EVERYTHING, partitions: Collection[str] | None = None) -> DataFrame:
         """The valid rows that are kept of the batches so far."""
-        schema = self.folder.schema(RECEIVED)
-        wanted = schema and T.StructType([field for field in schema if field.name not in (FAULTS, RAW)])
-        return self.folder.read(RECEIVED, parts, wanted)
+        return self.folder.read(RECEIVED, parts, partitions).drop(FAULTS, RAW)
 
     def quarantine(self) -> DataFrame:
         """The rows that were set aside, with their faults."""
         return self.folder.read(REJECTED)
 
-    def export(self) -> str:
-        """A plain Parquet folder of the table's rows for other tools, written anew only after a change."""
-        if self.folder.notes.get("exported") != self.folder.version:
-            with self.folder.commit():
-                self.folder.replace(_EXPORT, self.read())
-                self.folder.notes["exported"] = self.folder.version + 1
-        return self.folder.paths(_EXPORT)[0]
-
     def reset(self) -> None:
         """Discard all rows and progress, so that the next run loads the table from scratch."""
         with self.folder.commit():
@@ -128,14 +127,30 @@ class Destination:
     def _screen(self, batch: DataFrame) -> DataFrame:
         return batch if FAULTS in batch.columns else add_faults(batch, [])
 
+    def _partition(self, schema: T.StructType) -> str | None:
+        """The expression by which received rows are partitioned, if any."""
+        return None
+
+    def _store(self, checked: DataFrame) -> None:
+        first_new = self.part_count
+        self._receive(checked)
+        self._merge(first_new)
+
     def _merge(self, first_new: int) -> None:
         """Called within the commit; the received parts from ``first_new`` on are the batch's."""
 
+    def _touched(self, first_new: int) -> set[str]:
+        return self.folder.partitions(RECEIVED, slice(first_new, None))
+
     def _receive(self, checked: DataFrame) -> None:
         rejected_before = len(self.folder.paths(REJECTED))
         for name in (RECEIVED, REJECTED):
             self.folder.declare(name, checked.schema)
-        self.folder.distribute(checked, f"IF({IS_REJECTED}, '{REJECTED}', '{RECEIVED}')")
+        route = f"IF({IS_REJECTED}, '{REJECTED}', '{RECEIVED}')"
+        self.folder.distribute(checked, route, self._partition(checked.schema))
+        self._report_rejected(rejected_before)
+
+    def _report_rejected(self, rejected_before: int) -> None:
         if len(self.folder.paths(REJECTED)) == rejected_before:
             return
         _log.info("%s quarantines rows in %s", self.folder.path, self.folder.paths(REJECTED)[-1])
@@ -150,12 +165,9 @@ class Destination:
 class KeyedDestination(Destination):
     """A destination whose rows are identified and ordered by `ChangeRules`. Null keys are quarantined."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, rules: ChangeRules, *, merge_share: float = DEFAULT_MERGE_SHARE, **options
-    ):
+    def __init__(self, spark: SparkSession, path: str, rules: ChangeRules, **options):
         super().__init__(spark, path, **options)
         self.rules = rules
-        self._merge_share = merge_share
         self._settings |= dataclasses.asdict(rules)
 
     def _screen(self, batch: DataFrame) -> DataFrame:
@@ -166,8 +178,3 @@ class KeyedDestination(Destination):
         schema = checked.schema
         groups = [*self.rules.key_values(schema), *per, f"IF({IS_REJECTED}, {ROW_TEXT}, NULL)"]
         return greatest_per(checked, groups, self.rules.precedence(schema))
-
-    def _outweighs(self, name: str, merged: int) -> bool:
-        """Whether the parts of a set after the first ``merged`` are now worth folding into those."""
-        sizes = self.folder.sizes(name)
-        return len(sizes) > merged and sum(sizes[merged:]) >= self._merge_share * sum(sizes[:merged])

@@ -1,9 +1,9 @@
 """All-or-nothing updates for plain Parquet.
 
 Parquet files cannot be changed in place, and a job that overwrites them loses the table if it stops
-midway. So every write goes to a new folder, and a small numbered JSON file then names the folders
-that make up the table. Readers follow the last such commit. Nothing is ever deleted or overwritten,
-so a reader is never disturbed; one writer at a time is assumed.
+midway. So every write goes to a new folder, and one small JSON file then points at the folders of the
+last complete state. Nothing is ever deleted or overwritten, so a reader is never disturbed; one writer
+at a time is assumed.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
@@ -21,21 +21,25 @@ from pyspark.sql import types as T
 
 from tidemark.files import Files
 from tidemark.functions.nested import widened
+from tidemark.functions.sql import literal
 
 EVERYTHING = slice(None)
 
 
 class TableFolder:
-    """Named sets of Parquet parts, and free-form ``notes``, that change together inside `commit`."""
+    """Named sets of Parquet folders, and free-form ``notes``, that change together inside `commit`.
+
+    A set may be partitioned by an expression, so that some partitions are read or replaced without the others.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path).rstrip("/")
-        self._files = Files(spark, self.path)
-        commits = [name for name in self._files.names(f"{self.path}/commits") if name.endswith(".json")]
-        self.version = int(commits[-1].removesuffix(".json")) if commits else 0
-        self._state: dict[str, Any] = {"notes": {}, "parts": {}, "schemas": {}}
-        if commits:
-            self._state = json.loads(self._files.read_text(self._commit_path(self.version)))
+        self._files, self._committing = Files(spark, self.path), False
+        pointers = [name for name in self._files.names(f"{self.path}/commits") if name.endswith(".json")]
+        self.version = int(pointers[-1].removesuffix(".json")) if pointers else 0
+        self.forget()
+        if pointers:
+            self._state = json.loads(self._files.read_text(self._pointer_path(self.version)))
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -43,78 +47,79 @@ class TableFolder:
 
     @contextmanager
     def commit(self) -> Iterator[None]:
-        """Publish all changes made in the block at once, or none of them if it raises."""
-        before = copy.deepcopy(self._state)
+        """Publish all changes made in the block at once, or none if it raises. An inner block joins the outer."""
+        before, is_inner, self._committing = copy.deepcopy(self._state), self._committing, True
         try:
             yield
-            if self._state != before:
-                self._files.create_text(self._commit_path(self.version + 1), json.dumps(self._state))
+            if self._state != before and not is_inner:
+                self._files.create_text(self._pointer_path(self.version + 1), json.dumps(self._state))
                 self.version += 1
         except BaseException:
             self._state = before
             raise
+        finally:
+            self._committing = is_inner
 
-    def paths(self, name: str) -> list[str]:
+    def paths(self, name: str, parts: slice = EVERYTHING, partitions: Collection[str] | None = None) -> list[str]:
         """The folders of a set, oldest first."""
-        return [f"{self.path}/data/{part['folder']}" for part in self._state["parts"].get(name, [])]
+        chosen = (part for part in self._parts(name)[parts] if partitions is None or _partition(part) in partitions)
+        return [f"{self.path}/data/{part}" for part in chosen]
 
-    def sizes(self, name: str) -> list[int]:
-        """The bytes in each part of a set."""
-        return [part["bytes"] for part in self._state["parts"].get(name, [])]
+    def partitions(self, name: str, parts: slice = EVERYTHING) -> set[str]:
+        """The partitions that have rows, by their value as text."""
+        return set(map(_partition, self._parts(name)[parts]))
 
     def schema(self, name: str) -> T.StructType | None:
         stored = self._state["schemas"].get(name)
         return T.StructType.fromJson(stored) if stored else None
 
-    def read(self, name: str, parts: slice = EVERYTHING, schema: T.StructType | None = None) -> DataFrame:
-        """Some parts of a set. Fields that were added after a part was written are null in it."""
-        schema = schema or self.schema(name)
-        if schema is None:
+    def read(self, name: str, parts: slice = EVERYTHING, partitions: Collection[str] | None = None) -> DataFrame:
+        """A plain scan of a set or some of it. Fields that were added after a folder was written are null in it."""
+        if (schema := self.schema(name)) is None:
             raise LookupError(f"nothing has been loaded into {self.path} yet")
-        return self.spark.read.schema(schema).parquet(*self.paths(name)[parts])
+        return self.spark.read.schema(schema).parquet(*self.paths(name, parts, partitions))
 
     def declare(self, name: str, schema: T.StructType) -> None:
         """Widen a set's schema so that it also holds rows of ``schema``."""
         self._state["schemas"][name] = widened(self.schema(name) or schema, schema).jsonValue()
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Write ``rows`` as one more part of a set."""
-        self.replace(name, rows, keep=len(self.paths(name)))
-
-    def replace(self, name: str, rows: DataFrame, keep: int = 0) -> None:
-        """Write ``rows``, which may be read from the set itself, in place of all but its first ``keep`` parts."""
+    def append(self, name: str, rows: DataFrame, partition: str | None = None) -> None:
+        """Add ``rows`` to a set."""
         self.declare(name, rows.schema)
+        self.distribute(rows, literal(name), partition)
+
+    def replace(
+        self, name: str, rows: DataFrame, partition: str | None = None, partitions: Collection[str] | None = None
+    ) -> None:
+        """Write ``rows``, which may be read from the set itself, in place of all or some of its partitions."""
+        self.drop(name, partitions=partitions)
+        self.append(name, rows, partition)
+
+    def distribute(self, rows: DataFrame, route: str, partition: str | None = None) -> None:
+        """Add each row to the declared set that the expression ``route`` names, in a single pass."""
         folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
-        self.retain(name, slice(keep))
-        self._add_part(name, folder)
-
-    def distribute(self, rows: DataFrame, route: str) -> None:
-        """Append each row to the set that the expression ``route`` names, in a single pass."""
-        folder, schema = uuid.uuid4().hex, rows.schema
-        rows.selectExpr("*", f"{route} AS _set").write.partitionBy("_set").parquet(f"{self.path}/data/{folder}")
+        routed = rows.selectExpr("*", f"concat_ws('-', {route}, string({partition or 'NULL'})) AS _set")
+        routed.write.partitionBy("_set").parquet(f"{self.path}/data/{folder}")
         for child in self._files.names(f"{self.path}/data/{folder}"):
             if child.startswith("_set="):
-                name = unquote(child.removeprefix("_set="))
-                self.declare(name, schema)
-                self._add_part(name, f"{folder}/{child}")
+                name = child.removeprefix("_set=").partition("-")[0]
+                self._state["parts"].setdefault(name, []).append(f"{folder}/{child}")
 
-    def retain(self, name: str, parts: slice) -> None:
-        """Leave only some parts in a set."""
-        self._state["parts"][name] = self._state["parts"].get(name, [])[parts]
+    def drop(self, name: str, parts: slice = EVERYTHING, partitions: Collection[str] | None = None) -> None:
+        """Stop pointing at a set or some of it."""
+        if gone := set(self.paths(name, parts, partitions)):
+            self._state["parts"][name] = [part for part in self._parts(name) if f"{self.path}/data/{part}" not in gone]
 
     def forget(self) -> None:
         """Drop all sets and notes."""
-        self._state = {"notes": {}, "parts": {}, "schemas": {}}
-
-    def unused_folders(self) -> list[str]:
-        """Superseded and abandoned data, for a retention job to remove while no sync is running."""
-        used = {part["folder"].partition("/")[0] for parts in self._state["parts"].values() for part in parts}
-        return [f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data") if name not in used]
+        self._state: dict[str, Any] = {"notes": {}, "parts": {}, "schemas": {}}
 
-    def _add_part(self, name: str, folder: str) -> None:
-        part = {"folder": folder, "bytes": self._files.size(f"{self.path}/data/{folder}")}
-        self._state["parts"].setdefault(name, []).append(part)
+    def _parts(self, name: str) -> list[str]:
+        return self._state["parts"].get(name, [])
 
-    def _commit_path(self, version: int) -> str:
+    def _pointer_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
+
+
+def _partition(part: str) -> str:
+    return unquote(part.partition("-")[2])

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.operators.changes import IS_CURRENT, ChangeRules, latest_changes, split_by_keys
+from tidemark.functions.faults import FAULTS, IS_REJECTED
+from tidemark.operators.changes import IS_CURRENT, VALID_FROM, VALID_TO, ChangeRules, latest_changes, split_by_keys
 from tidemark.operators.joins import IS_PARENT
-from tidemark.operators.snapshots import check_snapshots, snapshot_changes, snapshot_intervals, versions_of
-from tidemark.sinks.destination import RECEIVED, ROWS, KeyedDestination
+from tidemark.operators.snapshots import (
+    check_snapshots,
+    snapshot_changes,
+    snapshot_intervals,
+    version_sizes,
+    versions_of,
+)
+from tidemark.sinks.destination import RECEIVED, REJECTED, ROWS, KeyedDestination, sync_progress
 
 _OPEN, _CLOSED, _INCOMPLETE = "open", "closed", "incomplete"
 
@@ -47,9 +57,24 @@ class SnapshotTable(KeyedDestination):
         previous = self.received(slice(self.folder.notes.get("previous_parts", 0)))
         return snapshot_changes(previous, self.read(), self.rules)
 
+    def catch_up(self, snapshots: DataFrame) -> None:
+        """Apply the last two of all landed ``snapshots``, in one commit, unless they are stored as they are now."""
+        last_two = dict(list(version_sizes(snapshots, self.rules.sequence_by).items())[-2:])
+        pending = self.pending_syncs(last_two)
+        if self.progress.keys() & sync_progress(pending).keys():
+            pending = last_two
+        with self.folder.commit():
+            self.folder.drop(REJECTED, partitions=set(map(str, pending)))
+            for version in pending:
+                self.apply(snapshots.where(f"{self.rules.sequence} = {version}"))
+                self.folder.notes["progress"] = sync_progress(last_two)
+
     def _screen(self, batch: DataFrame) -> DataFrame:
         return self._winners(check_snapshots(batch, self.rules))
 
+    def _partition(self, schema: T.StructType) -> str:
+        return self.rules.sequence
+
     def _merge(self, first_new: int) -> None:
         if first_new == self.part_count and not self._allow_empty:
             raise RefusedSnapshotError("the snapshot is empty; pass allow_empty to clear the table")
@@ -57,7 +82,7 @@ class SnapshotTable(KeyedDestination):
         if self._max_deleted_share is not None:
             stored, snapshot = self.received(slice(first_stored, first_new)), self.received(slice(first_new, None))
             _refuse_mass_deletion(stored, snapshot, self.rules, self._max_deleted_share)
-        self.folder.retain(RECEIVED, slice(first_stored, None))
+        self.folder.drop(RECEIVED, slice(first_stored))
         self.folder.notes["previous_parts"] = first_new - first_stored
 
 
@@ -70,17 +95,20 @@ class _Versioned(KeyedDestination):
         return self.folder.notes.get("version")
 
     def read(self) -> DataFrame:
-        return self.folder.read(_CLOSED).union(self.folder.read(_OPEN))
+        return self.folder.read(_CLOSED).union(self.folder.read(_OPEN)).drop(FAULTS)
 
     def _extend(self, snapshots: DataFrame, versions: Sequence[int]) -> None:
-        open_rows = self.folder.read(_OPEN) if self.folder.paths(_OPEN) else None
-        intervals = snapshot_intervals(snapshots, self.rules, versions, open_rows)
-        for name in (_OPEN, _CLOSED):
-            self.folder.declare(name, intervals.schema)
-        self.folder.retain(_OPEN, slice(0))
-        self.folder.distribute(intervals, f"IF({IS_CURRENT}, '{_OPEN}', '{_CLOSED}')")
+        open_rows = self.folder.read(_OPEN).drop(FAULTS) if self.folder.paths(_OPEN) else None
+        self._write(snapshot_intervals(snapshots, self.rules, versions, open_rows))
         self.folder.notes["version"] = max(versions, default=self.last_version)
 
+    def _write(self, checked: DataFrame) -> None:
+        for name in (_OPEN, _CLOSED):
+            self.folder.declare(name, checked.schema)
+        self.folder.drop(_OPEN)
+        route = f"CASE WHEN {IS_REJECTED} THEN '{REJECTED}' WHEN {IS_CURRENT} THEN '{_OPEN}' ELSE '{_CLOSED}' END"
+        self.folder.distribute(checked, route, f"IF({IS_REJECTED}, {self.rules.sequence}, NULL)")
+
 
 class SnapshotHistory(_Versioned):
     """SCD type 2, where each batch holds one or more whole snapshots, told apart by their version."""
@@ -99,11 +127,44 @@ class SnapshotHistory(_Versioned):
             return False
         return super().apply(batch, progress)
 
+    def catch_up(self, snapshots: DataFrame, accept_older: bool = False) -> None:
+        """Apply those of all landed ``snapshots`` that are new or have grown since they were applied.
+
+        For late rows of an applied snapshot the history is taken back to just before it, and goes on from
+        there in the same commit. A snapshot that is new but older than the last one applied is refused,
+        unless ``accept_older`` asks for the same treatment.
+        """
+        sizes = version_sizes(snapshots, self.rules.sequence_by)
+        pending, last = self.pending_syncs(sizes), self.last_version
+        if self.is_loaded and not pending:
+            return
+        again = [version for version in pending if last is not None and version <= last]
+        older = [version for version in again if not self.has_applied(sync_progress({version: 0}))]
+        if older and not accept_older:
+            raise RefusedSnapshotError(f"snapshot {older[0]} is older than the last one applied, {last}")
+        with self.folder.commit():
+            if again:
+                self._take_back(again)
+            self._new_versions = list(pending)
+            wanted = f"{self.rules.sequence} >= {min(pending)}" if self.is_loaded else "true"
+            super().apply(snapshots.where(wanted), sync_progress(pending))
+
+    def _take_back(self, versions: Sequence[int]) -> None:
+        ended = F.when(F.col(VALID_TO) < versions[0], F.col(VALID_TO))
+        earlier = self.folder.read(_CLOSED).union(self.folder.read(_OPEN)).where(f"{VALID_FROM} < {versions[0]}")
+        self.folder.drop(_CLOSED)
+        self.folder.drop(REJECTED, partitions=set(map(str, versions)))
+        self._write(earlier.withColumns({VALID_TO: ended, IS_CURRENT: ended.isNull()}))
+
     def _screen(self, batch: DataFrame) -> DataFrame:
-        return check_snapshots(batch, self.rules)
+        return batch
 
-    def _merge(self, first_new: int) -> None:
-        self._extend(self.received(slice(first_new, None)), self._new_versions)
+    def _store(self, snapshots: DataFrame) -> None:
+        """Only versions and rejected rows are written, and no copy of the snapshots."""
+        rejected_before = len(self.folder.paths(REJECTED))
+        self._extend(snapshots, self._new_versions)
+        self.folder.declare(REJECTED, T.StructType([*snapshots.schema, self.folder.schema(_OPEN)[FAULTS]]))
+        self._report_rejected(rejected_before)
 
 
 class Listing(Protocol):
@@ -118,7 +179,7 @@ class Listing(Protocol):
     def incomplete(self, records: DataFrame) -> DataFrame | None: ...
 
 
-class _Pieced(KeyedDestination):
+class _Pieced(KeyedDestination, ABC):
     """Takes snapshots in pieces: a batch may hold any pages of any snapshots, in any order."""
 
     def __init__(self, spark: SparkSession, path: str, rules: ChangeRules, listing: Listing, **options):
@@ -136,6 +197,9 @@ class _Pieced(KeyedDestination):
         """Linked records only get their full key when they are assembled, so it is not checked here."""
         return batch if IS_PARENT in batch.columns else super()._screen(batch)
 
+    def _partition(self, schema: T.StructType) -> str:
+        return self.rules.sequence
+
     def _merge(self, first_new: int) -> None:
         if self.is_loaded and first_new == self.part_count:
             return
@@ -144,8 +208,9 @@ class _Pieced(KeyedDestination):
         if (incomplete := self._listing.incomplete(records)) is not None:
             self.folder.replace(_INCOMPLETE, incomplete)
 
+    @abstractmethod
     def _update(self, records: DataFrame, first_new: int) -> None:
-        raise NotImplementedError
+        """Bring the table up to date with all ``records`` received."""
 
 
 class ListingTable(_Pieced):
@@ -163,6 +228,9 @@ class ListingTable(_Pieced):
         if self.is_loaded and self._max_deleted_share is not None:
             _refuse_mass_deletion(self.read(), snapshot, self.rules, self._max_deleted_share)
         self.folder.replace(ROWS, snapshot)
+        if IS_PARENT not in records.columns:
+            # No later batch can bring an older listing back. Linked tables pair listings of different syncs.
+            self.folder.drop(RECEIVED, partitions=sorted(filter(None, self.folder.partitions(RECEIVED)), key=int)[:-1])
 
 
 class ListingHistory(_Pieced, _Versioned):
@@ -175,8 +243,9 @@ class ListingHistory(_Pieced, _Versioned):
                 records = records.where(f"{self.rules.sequence} > {self.last_version}")
             else:
                 for name in (_OPEN, _CLOSED):
-                    self.folder.retain(name, slice(0))
-        self._extend(self._listing.assemble(records), self._listing.snapshot_versions(records))
+                    self.folder.drop(name)
+        listed = latest_changes(self._listing.assemble(records), self.rules, per=[self.rules.sequence])
+        self._extend(listed, self._listing.snapshot_versions(records))
 
 
 def _refuse_mass_deletion(stored: DataFrame, snapshot: DataFrame, rules: ChangeRules, max_share: float) -> None:

@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from tidemark.functions.faults import Fault
-from tidemark.functions.sql import quoted
-from tidemark.functions.times import period_start, plus_seconds
+from tidemark.functions.faults import FAULTS, IS_VALID, Fault
+from tidemark.functions.sql import quoted, tuple_of
+from tidemark.functions.times import period_start, plus_seconds, utc_date
 from tidemark.operators.changes import ChangeRules
-from tidemark.operators.conform import add_faults
-from tidemark.operators.series import combine_summaries, measured, period_summaries, whole_minutes
+from tidemark.operators.conform import add_faults, blanked, valid_rows
+from tidemark.operators.series import PERIOD_START, combine_summaries, measured, period_summaries, whole_minutes
+from tidemark.runtime import cached
 from tidemark.sinks.appends import DistinctTable
 from tidemark.sinks.destination import ROWS
 
@@ -27,36 +29,50 @@ class SampleColumns:
     received: str
     value: str
 
+    @property
+    def rules(self) -> ChangeRules:
+        return ChangeRules([self.sample_id], self.received, tie_breakers=[self.sample_id])
+
 
 class PeriodStatisticsTable(DistinctTable):
-    """`period_summaries` over all batches, counting each sample once and quarantining late ones.
+    """`period_summaries` over all batches, counting each sample once. Of a counted sample only the id is kept.
 
-    A sample is late if it was received more than ``lateness_seconds`` after its period ended. Unlike
-    a watermark, that is a property of the sample, so the result does not depend on the batching, the
-    last periods are not withheld, and late samples can be inspected.
+    With ``lateness_seconds``, a sample that was received longer than that after its period ended is
+    quarantined. Unlike a watermark, that is a property of the sample, so the result does not depend on
+    the batching, the last periods are not withheld, and late samples can be inspected.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: SampleColumns, period_seconds: int, lateness_seconds: int
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: SampleColumns,
+        period_seconds: int,
+        lateness_seconds: int | None = None,
     ):
         self._columns, self._period, self._lateness = columns, whole_minutes(period_seconds), lateness_seconds
-        rules = ChangeRules([columns.sample_id], columns.received, tie_breakers=[columns.sample_id])
         settings = {**asdict(columns), "period": self._period, "lateness": lateness_seconds}
-        super().__init__(spark, path, rules, settings=settings)
+        super().__init__(spark, path, columns.rules, settings=settings)
 
     def read(self) -> DataFrame:
-        summaries = self.folder.read(ROWS)
-        return summaries if len(self.folder.paths(ROWS)) == 1 else combine_summaries(summaries, self._columns.series)
+        return self.folder.read(ROWS)
+
+    def _identity(self, schema: T.StructType) -> str:
+        return tuple_of(self.rules.key_values(schema))
 
     def _screen(self, batch: DataFrame) -> DataFrame:
-        columns = self._columns
-        deadline = plus_seconds(period_start(quoted(columns.time), self._period), self._period + self._lateness)
-        late = Fault(columns.received, "late", f"{quoted(columns.received)} > {deadline}")
-        return super()._screen(add_faults(measured(batch, columns.time, columns.value), [late]))
-
-    def _merge(self, first_new: int) -> None:
-        super()._merge(first_new)
-        columns, fresh = self._columns, self.received(slice(first_new, None))
-        self.folder.append(ROWS, period_summaries(fresh, columns.series, columns.time, columns.value, self._period))
-        if self._outweighs(ROWS, merged=1):
-            self.folder.replace(ROWS, self.read())
+        columns, late = self._columns, []
+        if self._lateness is not None:
+            deadline = plus_seconds(period_start(quoted(columns.time), self._period), self._period + self._lateness)
+            late.append(Fault(columns.received, "late", f"{quoted(columns.received)} > {deadline}"))
+        return super()._screen(add_faults(measured(batch, columns.time, columns.value), late))
+
+    def _store(self, checked: DataFrame) -> None:
+        columns, folder, day = self._columns, self.folder, utc_date(PERIOD_START)
+        before, first_new = folder.partitions(ROWS), len(folder.paths(ROWS))
+        with cached(checked):
+            super()._store(blanked(checked, IS_VALID, keep=[columns.sample_id, columns.received, FAULTS]))
+            fresh = period_summaries(valid_rows(checked), columns.series, columns.time, columns.value, self._period)
+            folder.append(ROWS, fresh, day)
+        if days := before & folder.partitions(ROWS, slice(first_new, None)):
+            folder.replace(ROWS, combine_summaries(folder.read(ROWS, partitions=days), columns.series), day, days)

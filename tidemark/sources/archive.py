@@ -11,23 +11,22 @@ import pyarrow.dataset as ds
 from tidemark.operators.slices import Fetch
 
 
-def archive_fetch(path: str, time_column: str, columns: Sequence[str]) -> Fetch:
+def archive_fetch(files: Sequence[str], time_column: str, columns: Sequence[str]) -> Fetch:
     """Yield ``columns`` of the archived rows in a half-open slice, as a service's export endpoint would.
 
-    Shards share out the files, or the row groups if files are few. Row groups outside the slice are
-    skipped by their statistics, and the rest are streamed.
+    ``files`` are the archive's URIs, listed once by the caller. Shards share them out, or their row groups
+    if they are few. Row groups outside the slice are skipped by their statistics, and the rest are streamed.
     """
-
-    def fetch(piece: dict[str, Any]) -> Iterator[dict[str, Any]]:
-        archive = ds.dataset(path, format="parquet")
-        stored_as = archive.schema.field(time_column).type
-        start, end = (pa.scalar(piece[bound]).cast(stored_as) for bound in ("slice_start", "slice_end"))
-        within = (ds.field(time_column) >= start) & (ds.field(time_column) < end)
-        parts = sorted(archive.get_fragments(), key=lambda file: file.path)
-        if len(parts) < piece["shards"]:
-            parts = [group for file in parts for group in file.split_by_row_group(within)]
-        for part in parts[piece["shard"] :: piece["shards"]]:
-            for batch in part.to_batches(columns=list(columns), filter=within, use_threads=False):
-                yield from batch.to_pylist()
+    files = sorted(files)
+
+    def fetch(piece: dict[str, Any]) -> Iterator[pa.RecordBatch]:
+        share, by_row_group = slice(piece["shard"], None, piece["shards"]), len(files) < piece["shards"]
+        for uri in files if by_row_group else files[share]:
+            (file,) = ds.dataset(uri, format="parquet").get_fragments()
+            stored_as = file.physical_schema.field(time_column).type
+            start, end = (pa.scalar(piece[bound]).cast(stored_as) for bound in ("slice_start", "slice_end"))
+            within = (ds.field(time_column) >= start) & (ds.field(time_column) < end)
+            for part in file.split_by_row_group(within)[share] if by_row_group else [file]:
+                yield from part.to_batches(columns=list(columns), filter=within, use_threads=False)
 
     return fetch

@@ -54,3 +54,7 @@ class SourceCatalog:
     def delivered(self) -> list[PageTable]:
         """The kinds of page that land, with their records as delivered: before joins and child extraction."""
         return [*code.DELIVERED, *billing.TABLES, *self._crm.values(), *helpdesk.DELIVERED, *usage.DELIVERED]
+
+    def typed(self) -> list[PageTable]:
+        """The kinds of page with the records that syncs type, which for ticket events are the comments in them."""
+        return [helpdesk.TICKET_COMMENTS if table is helpdesk.TICKET_EVENTS else table for table in self.delivered()]

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tidemark.functions.faults import WHOLE_RECORD, Fault
 from tidemark.functions.json_text import Json
 from tidemark.functions.reshape import flatten_paths
-from tidemark.functions.sql import plain_number
+from tidemark.functions.sql import plain_number, struct_of
+from tidemark.functions.times import instant
+from tidemark.operators.changes import ChangeRules, latest_changes
 from tidemark.operators.conform import Columns, add_faults
 from tidemark.operators.cursors import DEFAULT_LOOKBACK_SECONDS
 from tidemark.operators.joins import Link, children_of
 from tidemark.operators.snapshots import newest_snapshot, versions_of
 from tidemark.sources.pages import LinkedTable, PageTable, bare_array, single_object
-from tidemark.sources.table import SYNC_NO, Mode
+from tidemark.sources.table import ORIGIN, SYNC_NO, Mode, scope_condition
 
 REPOSITORY = ("repository_owner", "repository_name")
 
@@ -129,10 +133,32 @@ USERS = PageTable(
 
 
 def _reviewed_pull_request(columns: Columns, _: Json) -> Columns:
-    return {**{name: columns[name] for name in REPOSITORY}, "pull_number": columns["number"]}
+    return {
+        **{name: columns[name] for name in REPOSITORY},
+        "pull_number": columns["number"],
+        "_pull": struct_of({"id": columns["id"], "state": columns["state"], "at": instant(columns["updated_at"])}),
+    }
 
 
-REVIEWS = LinkedTable(
+def current_pull_requests(parents: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The latest version of each pull request among the parents of reviews. Its state is ``_pull.state``."""
+    return latest_changes(parents, ChangeRules([*per, "_pull.id"], "_pull.at", [ORIGIN]))
+
+
+@dataclass(frozen=True, kw_only=True, eq=False)
+class _Reviews(LinkedTable):
+    """Reviews, whose ``state`` option is about the present state of their pull request."""
+
+    def requested(self, options: Mapping[str, Any]) -> tuple[LinkedTable, dict[str, Any]]:
+        table, others = super().requested(options)
+        if "state" not in others:
+            return table, others
+        wanted = scope_condition(self.scopes["state"], others.pop("state"))
+        link = replace(self.link, choose=lambda parents: current_pull_requests(parents).where(wanted))
+        return replace(table, link=link), others
+
+
+REVIEWS = _Reviews(
     **_ACCOUNT_WIDE,
     name="reviews",
     mode=Mode.APPEND,
@@ -140,8 +166,8 @@ REVIEWS = LinkedTable(
     fields=f"id BIGINT NOT NULL, state STRING, body STRING, user {_USER}, commit_id STRING, submitted_at STRING",
     shape=lambda columns, _: {**columns, "pull_number": plain_number("parent")},
     parent=replace(PULL_REQUESTS, shape=_reviewed_pull_request),
-    link=Link(on=[*REPOSITORY, "pull_number"]),
-    scopes={**_BY_REPOSITORY, "pull_number": "pull_number"},
+    link=Link(on=[*REPOSITORY, "pull_number"], chosen_by=["_pull"]),
+    scopes={**_BY_REPOSITORY, "pull_number": "pull_number", "state": "_pull.state"},
 )
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json_text import json_kind
+from tidemark.functions.json_text import Json, json_kind
 from tidemark.functions.sql import array_of, first_match, literal
-from tidemark.functions.typed_json import json_key
+from tidemark.functions.typed_json import elements, json_key
 from tidemark.operators.conform import RECORD
 from tidemark.sources.pages import PageTable, unwrap_pages
 
@@ -36,19 +36,36 @@ def dropped_fields(pages: DataFrame, tables: Sequence[PageTable]) -> DataFrame:
 
 
 def suggested_types(pages: DataFrame, tables: Sequence[PageTable]) -> DataFrame:
-    """Per table and undeclared top-level ``field``, a ``suggested_type`` under which no landed record is rejected."""
-    extra = f"map_filter({RECORD.fields}, (_name, _value) -> NOT array_contains({_declared_keys(tables)}, _name))"
+    """Per table and undeclared ``field``, a ``suggested_type`` under which no landed record is rejected.
+
+    A field inside a declared struct, or inside the elements of a declared array, is named by its dotted path.
+    """
+    extra = first_match({table.owns_page: _undeclared(RECORD, table.schema, "") for table in tables})
     kind = f"IF(schema_of_variant(value) = 'BIGINT', 'integer', {json_kind('value')})"
     by_kinds = first_match({f"kinds = '{kinds}'": literal(name) for kinds, name in _TYPE_FOR_KINDS.items()})
     return (
         unwrap_pages(pages, tables)
-        .selectExpr("service", "source_table", f"explode({extra}) AS (field, value)")
+        .selectExpr("service", "source_table", f"inline({extra})")
         .groupBy("service", "source_table", "field")
         .agg(F.expr(f"array_join(sort_array(array_remove(collect_set({kind}), 'null')), ',') AS kinds"))
         .selectExpr("* EXCEPT (kinds)", f"coalesce({by_kinds}, 'STRING') AS suggested_type")
     )
 
 
+def _undeclared(place: Json, data_type: T.DataType, path: str) -> str | None:
+    """The ``field`` and ``value`` of each undeclared key at or below a place; None if its type cannot have any."""
+    if isinstance(data_type, T.ArrayType):
+        item = f"_item{len(path)}"
+        inside = _undeclared(Json(item), data_type.elementType, path)
+        return inside and f"coalesce(flatten(transform({elements(place, data_type)}, {item} -> {inside})), array())"
+    if not isinstance(data_type, T.StructType):
+        return None
+    others = f"filter(map_entries({place.fields}), _entry -> NOT array_contains({_keys(data_type)}, _entry.key))"
+    named = f"transform({others}, _entry -> struct({literal(path)} || _entry.key AS field, _entry.value AS value))"
+    deeper = (_undeclared(place[json_key(field)], field.dataType, f"{path}{json_key(field)}.") for field in data_type)
+    return f"concat({', '.join([f'coalesce({named}, array())', *filter(None, deeper)])})"
+
+
 def _declared_keys(tables: Sequence[PageTable]) -> str:
     return first_match({table.owns_page: _keys(table.schema) for table in tables})
 

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import math
-import threading
-import time
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tidemark.files import Files
-from tidemark.operators.conform import as_schema
-from tidemark.sinks.folder import TableFolder
 
 _PAIRS = "ARRAY<STRUCT<name: STRING, value: STRING>>"
 
@@ -23,6 +18,10 @@ LANDED_SCHEMAS = {
     "export_lines": """
         line_id BIGINT, chunk_id BIGINT, from_date DATE, to_date DATE, fetched_at TIMESTAMP_LTZ, line_text STRING""",
     "custom_records": "record_id BIGINT, landed_at TIMESTAMP_LTZ, payload STRING",
+    "custom_deletes": "delete_id BIGINT, landed_at TIMESTAMP_LTZ, payload STRING",
+    "sync_options": """
+        entry_id BIGINT, source_table STRING, owner STRING, repo STRING, state STRING, start_date STRING,
+        lookback_seconds STRING""",
     "crm_properties": "object_type STRING, property_name STRING, property_type STRING",
     "crm_writes": """
         write_id BIGINT, account STRING, sync_no INT, written_at TIMESTAMP_LTZ,
@@ -49,22 +48,37 @@ LANDED_SCHEMAS = {
         sampled_at TIMESTAMP_LTZ, received_at TIMESTAMP_LTZ, sample_value DOUBLE""",
 }
 
-# A long backlog is taken in batches of this size, so that a failure loses at most one of them.
-DEFAULT_BATCH_BYTES = 1 << 40
+# Session setting: a backlog is taken in batches of this many bytes, so that a failure loses at most one of them.
+BATCH_BYTES_SETTING = "spark.tidemark.batchBytes"
+DEFAULT_BATCH_BYTES_PER_CORE = 256 << 20
 
 # Compressed JSON keeps a core busy at far fewer bytes than Spark's smallest file split.
 _BYTES_WORTH_A_TASK = 256 << 10
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
-_ARRIVAL_COLUMNS = ("landed_at", "received_at", "fetched_at")
+
+def batch_bytes_of(spark: SparkSession) -> int:
+    """How much input one batch may hold: as configured, or a few minutes of work for every core."""
+    default = DEFAULT_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+
+
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that delivers every file once, oldest first, in batches of whole files up to ``batch_bytes``."""
+    # By default it would ignore files a week older than the newest, such as a backfill copied in.
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes or batch_bytes_of(spark))
 
 
 class Landing:
-    """Reads the landed table ``name`` from ``<root>/<name>.parquet``, a single file or a growing folder."""
+    """Reads the landed table ``name`` from ``<root>/<name>.parquet``, a single file or a growing folder.
 
-    def __init__(self, spark: SparkSession, root: str, batch_bytes: int = DEFAULT_BATCH_BYTES):
+    batch_bytes: bounds the batches of its streams; see `BATCH_BYTES_SETTING`.
+    min_batches: lowers that bound to this part of a table, for streams that should commit often.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, batch_bytes: int | None = None, min_batches: int = 1):
         self.spark, self.root = spark, str(root).rstrip("/")
-        self._batch_bytes = batch_bytes
+        self._batch_bytes, self._min_batches = batch_bytes, min_batches
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -82,8 +96,13 @@ class Landing:
         return self.spark.read.schema(schema or self.schema(name)).parquet(self.path(name))
 
     def stream(self, name: str, schema: str | None = None) -> DataFrame:
-        """The same as a stream that delivers every file once, oldest first."""
-        return self._stream_path(self.path(name), schema or self.schema(name), maxBytesPerTrigger=self._batch_bytes)
+        """The same as a `file_stream`, read in place."""
+        path, limit = self.path(name), self._batch_bytes or batch_bytes_of(self.spark)
+        if self._min_batches > 1:
+            limit = min(limit, self.size(name) // self._min_batches + 1)
+        # The file source takes a folder or a pattern, so a single file is named by a pattern.
+        source = f"{path[:-1]}[{path[-1]}]" if Files(self.spark, path).is_file(path) else path
+        return file_stream(self.spark, limit).schema(schema or self.schema(name)).parquet(source)
 
     def scan(self, name: str, streaming: bool, schema: str | None = None) -> DataFrame:
         return self.stream(name, schema) if streaming else self.read(name, schema)
@@ -101,48 +120,3 @@ class Landing:
     def tasks_for(self, size: int) -> int:
         """How many tasks that many landed bytes can keep busy, at most one per core."""
         return max(1, min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK))
-
-    def _stream_path(self, path: str, schema: str, **limit: int) -> DataFrame:
-        # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        source = f"{path[:-1]}[{path[-1]}]" if Files(self.spark, path).is_file(path) else path
-        # By default it would ignore files a week older than the newest, such as a backfill copied in.
-        return self.spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(source)
-
-
-class ReplayedLanding(Landing):
-    """A landing whose streams come in about ``batches`` batches however little has landed.
-
-    A folder is streamed in place. An archive of a single file is first cut into deliveries in arrival
-    order, once, below ``workspace``; a resumed stream finds the same deliveries there.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, workspace: str, batches: int = 3):
-        super().__init__(spark, root)
-        self._workspace, self._batches = workspace, batches
-        self._cutting = threading.Lock()
-
-    def stream(self, name: str, schema: str | None = None) -> DataFrame:
-        schema, path = schema or self.schema(name), self.path(name)
-        if Files(self.spark, path).is_file(path):
-            with self._cutting:
-                path = self._deliveries(name, schema)
-        files = len(self.spark.read.schema(schema).parquet(path).inputFiles())
-        return self._stream_path(path, schema, maxFilesPerTrigger=max(1, math.ceil(files / self._batches)))
-
-    def _deliveries(self, name: str, schema: str) -> str:
-        folder = TableFolder(self.spark, f"{self._workspace}/deliveries/{name}")
-        if not folder.paths(name):
-            columns = as_schema(schema).names
-            arrival = next((column for column in _ARRIVAL_COLUMNS if column in columns), columns[0])
-            files = self._batches * math.ceil(self.tasks_for(self.size(name)) / self._batches)
-            with folder.commit():
-                folder.append(name, self.read(name, schema).repartitionByRange(files, arrival))
-                self._stamp_in_name_order(folder.paths(name)[0])
-        return folder.paths(name)[0]
-
-    def _stamp_in_name_order(self, path: str) -> None:
-        """Streams take files by modification time, and tasks finish writing in any order."""
-        files = Files(self.spark, path)
-        names = files.names(path)
-        for second, name in enumerate(names, start=int(time.time()) - len(names)):
-            files.set_modified(f"{path}/{name}", second * 1000)

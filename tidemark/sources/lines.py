@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.faults import IS_VALID
+from tidemark.functions.faults import FAULTS, IS_VALID
 from tidemark.functions.json_text import Json
 from tidemark.functions.sql import matches, quoted, struct_of
 from tidemark.operators.changes import union_feeds
-from tidemark.operators.conform import Columns, Shape, as_declared, conform
-from tidemark.sources.landing import Landing
+from tidemark.operators.conform import Columns, blanked, conform
+from tidemark.sources.landing import Landing, file_stream
 from tidemark.sources.table import ORIGIN, JsonTable, Mode
 
 
@@ -30,7 +30,8 @@ class LineTable(JsonTable):
     landed, landed_schema: the landed table, and its columns as DDL in case it has no file yet.
     origin: its columns that give the landing order, plus ``sync_no`` for a snapshot table.
     deletes: for mode ``cdc_with_deletes``, a landed table of the same layout whose records delete
-        their key. Of their fields only key and cursor are read.
+        their key. They have the same fields, of which key and cursor are required and no other is.
+    delete_origin: the origin columns of that table, where they have other names.
     """
 
     landed: str
@@ -38,6 +39,7 @@ class LineTable(JsonTable):
     origin: Sequence[str]
     landed_schema: str | None = None
     deletes: str | None = None
+    delete_origin: Sequence[str] | None = None
     skip_blank: bool = False
 
     def __post_init__(self) -> None:
@@ -47,6 +49,10 @@ class LineTable(JsonTable):
         if self.mode is Mode.SNAPSHOT and "sync_no" not in self.origin:
             raise ValueError(f"{self.full_name} needs sync_no among its origin columns in mode {self.mode}")
 
+    @property
+    def landed_name(self) -> str:
+        return self.landed
+
     def checked(self, landing: Landing, streaming: bool = False) -> DataFrame:
         return self.check(*(self.lines(landing, streaming, name) for name in self.feeds))
 
@@ -57,32 +63,34 @@ class LineTable(JsonTable):
 
     def check(self, lines: DataFrame, delete_lines: DataFrame | None = None) -> DataFrame:
         """One checked row per landed row of each of the `feeds`."""
-        upserts = self._conform(lines, self.schema, self.shape)
+        upserts = self._conform(lines, self.schema, self.origin)
         if delete_lines is None:
             return upserts
         needed = {path.partition(".")[0] for path in (*self.keys, self.cursor)}
-        narrow = T.StructType([field for field in self.schema if field.name in needed])
-        return union_feeds(upserts, self._conform(delete_lines, narrow, as_declared))
+        fields = [T.StructField(f.name, f.dataType, f.name not in needed, f.metadata) for f in self.schema]
+        deletes = self._conform(delete_lines, T.StructType(fields), self.delete_origin or self.origin)
+        return union_feeds(upserts, blanked(deletes, IS_VALID, keep={*needed, ORIGIN, FAULTS}))
 
     def lines(self, landing: Landing, streaming: bool = False, name: str | None = None) -> DataFrame:
         """The landed rows, not yet parsed."""
         name = name or self.landed
         return landing.spread(name, landing.scan(name, streaming, self.landed_schema))
 
-    def _conform(self, lines: DataFrame, schema: T.StructType, shape: Shape) -> DataFrame:
-        origin = struct_of({name: quoted(name) for name in self.origin})
+    def _conform(self, lines: DataFrame, schema: T.StructType, origin_columns: Sequence[str]) -> DataFrame:
+        origin = {ORIGIN: struct_of(dict(zip(self.origin, map(quoted, origin_columns), strict=True)))}
         if self.skip_blank:
             lines = lines.where(f"NOT {is_blank(quoted(self.text))}")
-        return conform(lines, self.text, schema, lambda columns, source: {**shape(columns, source), ORIGIN: origin})
+        return conform(lines, self.text, schema, lambda columns, source: self.shape(columns, source) | origin)
 
 
-def scan_jsonl(spark: SparkSession, folder: str) -> DataFrame:
+def scan_jsonl(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The lines of a folder of JSON-lines files, compressed or not, in the layout of a landed export.
 
     Each file is one chunk, named by its path and fetched when it was last modified. Lines carry no
     number, so ``line_id`` is a hash of the text: enough to break ties the same way on every run.
     """
-    return spark.read.text(folder, lineSep="\n").selectExpr(
+    reader = file_stream(spark) if streaming else spark.read
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "xxhash64(value) AS line_id",
         "_metadata.file_path AS chunk_id",
         "_metadata.file_modification_time AS fetched_at",

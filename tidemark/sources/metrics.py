@@ -7,7 +7,8 @@ gets back parallel arrays of times and values per query id.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -18,12 +19,15 @@ from tidemark.operators.conform import add_faults
 from tidemark.operators.series import STATISTICS, explode_series, has_dimensions
 from tidemark.operators.timeline import along_keys
 from tidemark.sources.landing import Landing
-from tidemark.sources.table import ORIGIN, Mode, SourceTable
+from tidemark.sources.table import ALL, ORIGIN, Mode, SourceTable, scope_condition
 
 SERIES, RESULTS = "metric_series", "metric_results"
 LISTED_SERIES = ("listing_id", "list_position")
 ALL_STATISTICS = tuple(STATISTICS)
 
+_QUERY = ["listing_id", "query_id"]
+_POINT = ("namespace", "metric_name", "timestamp", "value", "statistic", "unit", "dimensions", "region")
+
 
 def listed_series(landing: Landing) -> DataFrame:
     """The listed series, with their dimensions cleaned into a map."""
@@ -31,58 +35,71 @@ def listed_series(landing: Landing) -> DataFrame:
 
 
 def plan_queries(
-    series: DataFrame, namespace: str, dimensions: Mapping[str, str], statistics: Sequence[str] = ("Average",)
+    series: DataFrame,
+    namespace: str = ALL,
+    dimensions: Mapping[str, str] | None = None,
+    statistics: Sequence[str] = ALL_STATISTICS,
 ) -> DataFrame:
     """Pair the series of a namespace that have the wanted dimensions with each statistic.
 
-    The pairs of a listing get the ids ``m1``, ``m2`` and so on, series by series.
+    The pairs of a listing get the ids ``m1``, ``m2`` and so on, series by series. Without a filter a
+    series keeps its listed position, so the ids do not depend on how much of the listing has landed.
     """
-    wanted = series.where(f"namespace = {literal(namespace)} AND {has_dimensions('dimensions', dimensions)}")
-    ranked = along_keys(wanted, ["listing_id"], ["list_position"], lambda rows, line: line.number(rows, "_rank"))
+    if unknown := set(statistics) - STATISTICS.keys():
+        raise ValueError(f"unknown statistics {sorted(unknown)}; choose from {list(STATISTICS)}")
+    if namespace == ALL and not dimensions:
+        ranked = series.where("list_position > 0").selectExpr("*", "bigint(list_position) AS _rank")
+    else:
+        in_namespace = series.where(scope_condition("namespace", namespace))
+        wanted = in_namespace.where(has_dimensions("dimensions", dimensions or {}))
+        ranked = along_keys(wanted, ["listing_id"], ["list_position"], lambda rows, line: line.number(rows, "_rank"))
     paired = ranked.selectExpr("*", f"posexplode({array_of(map(literal, statistics))}) AS (_index, statistic)")
     return paired.selectExpr(
         "* EXCEPT (_rank, _index)", f"concat('m', (_rank - 1) * {len(statistics)} + _index + 1) AS query_id"
     )
 
 
-def result_points(results: DataFrame, series: DataFrame, statistics: Sequence[str] = ALL_STATISTICS) -> DataFrame:
-    """One row per fetched point, with its ``statistic`` and the columns of its series.
-
-    A query id is decoded into a list position and a statistic, so the join is on plain keys and the
-    series need not be multiplied. Results with an unknown id are dropped.
-    """
-    number = f"try_cast(IF({matches('query_id', r'm[1-9]\d*')}, substr(query_id, 2), NULL) AS BIGINT)"
-    decoded = results.selectExpr(
-        "* EXCEPT (query_id)",
-        f"try_cast(({number} - 1) div {len(statistics)} + 1 AS INT) AS list_position",
-        f"get({array_of(map(literal, statistics))}, int(({number} - 1) % {len(statistics)})) AS statistic",
-    )
-    points = explode_series(decoded.join(series, list(LISTED_SERIES)), "point_times", "point_values")
+def result_points(results: DataFrame, queries: DataFrame) -> DataFrame:
+    """One row per fetched point, with the columns of the one of `plan_queries` that its result answers."""
+    points = explode_series(results.join(queries, _QUERY).drop("query_id"), "point_times", "point_values")
     return points.selectExpr(
         "* EXCEPT (fetched_at, result_id, position)", f"struct(fetched_at, result_id, position, listing_id) AS {ORIGIN}"
     )
 
 
+def unmatched_results(results: DataFrame, queries: DataFrame) -> DataFrame:
+    """The results that answer none of the queries, but could once more of their listing has landed."""
+    return results.where(matches("query_id", r"m[1-9]\d*")).join(queries, _QUERY, "left_anti").select(results.columns)
+
+
 @dataclass(frozen=True, kw_only=True, eq=False)
 class PointTable(SourceTable):
-    """Metric results in long form. ``statistics`` are those that were requested, in their order."""
+    """Metric results in long form. Its fields say what was requested, and so what each query id stands for."""
 
+    namespace: str = ALL
+    dimensions: Mapping[str, str] = field(default_factory=dict)
     statistics: Sequence[str] = ALL_STATISTICS
 
+    @property
+    def landed_name(self) -> str:
+        return RESULTS
+
+    def requested(self, options: Mapping[str, Any]) -> tuple[PointTable, dict[str, Any]]:
+        request = {name: options[name] for name in ("namespace", "dimensions", "statistics") if name in options}
+        if isinstance(request.get("statistics"), str):
+            request["statistics"] = [name.strip() for name in request["statistics"].split(",")]
+        return replace(self, **request), {name: value for name, value in options.items() if name not in request}
+
+    def queries(self, landing: Landing) -> DataFrame:
+        """What the connections asked for, by the listings landed so far."""
+        return plan_queries(listed_series(landing), self.namespace, self.dimensions, self.statistics)
+
     def checked(self, landing: Landing, streaming: bool = False) -> DataFrame:
-        points = result_points(landing.scan(RESULTS, streaming), listed_series(landing), self.statistics)
-        columns = [
-            "namespace",
-            "metric_name",
-            "timestamp",
-            "value",
-            "statistic",
-            "unit",
-            "dimensions",
-            "region",
-            ORIGIN,
-        ]
-        return add_faults(points.selectExpr(*columns), missing(["timestamp"]))
+        return self.check(landing.scan(RESULTS, streaming), self.queries(landing))
+
+    def check(self, results: DataFrame, queries: DataFrame) -> DataFrame:
+        """One checked row per point of the results that answer one of the queries."""
+        return add_faults(result_points(results, queries).selectExpr(*_POINT, ORIGIN), missing(["timestamp"]))
 
 
 METRICS = PointTable(

@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tidemark.functions.faults import FAULTS, IS_REJECTED, IS_VALID, RAW, WHOLE_RECORD, Fault, faults_of, missing
-from tidemark.functions.json_text import Json, json_text, parse_json
+from tidemark.functions.faults import (
+    FAULTS,
+    IS_REJECTED,
+    IS_VALID,
+    RAW,
+    TOO_LARGE,
+    WHOLE_RECORD,
+    Fault,
+    faults_of,
+    missing,
+)
+from tidemark.functions.json_text import Json, is_too_large, json_text, parse_json
 from tidemark.functions.nested import type_at
 from tidemark.functions.reshape import value_at
-from tidemark.functions.sql import aliased, any_of, array_of, first_match, let, literal, struct_of
+from tidemark.functions.sql import aliased, all_of, any_of, array_of, first_match, let, literal, struct_of
 from tidemark.functions.typed_json import read_json, record_faults
 from tidemark.operators.changes import IS_DELETE, ChangeRules, latest_state
 from tidemark.operators.conform import RECORD, Columns, computed_once, declared_columns, valid_rows
 from tidemark.operators.joins import IS_PARENT, Link, never_broadcast
 from tidemark.sources.landing import Landing
-from tidemark.sources.table import ORIGIN, SEQUENCE, JsonTable, Mode
+from tidemark.sources.table import ORIGIN, SEQUENCE, JsonTable, Mode, scope_condition
 
 PAGES = "api_pages"
 LIVE, ARCHIVED = "live", "archived"
 
 BROKEN_PAGE = Fault(WHOLE_RECORD, "broken_page", "position IS NULL")
 
-_ORIGIN = "struct(fetched_at, page_id, position, sync_no, account)"
+PAGE_ORIGIN = "struct(fetched_at, page_id, position, sync_no, account)"
+
+# What a rejected record, or a broken page, looked like.
+DELIVERED_TEXT = f"IF({IS_REJECTED}, coalesce({RAW}, {json_text(RECORD.variant)}), NULL)"
 
 # Finds the records in a response: an ``array<variant>``, or null if the response has another shape.
 Envelope = Callable[[Json], str]
@@ -54,6 +68,7 @@ class PageTable(JsonTable):
     landed_as: the ``source_table`` of its pages, where that is not its name.
     has_archive: the service lists deleted records in an ``archived`` feed.
     lookback_seconds: how far before the newest change its next request should start, to catch late ones.
+    only_pages: a condition on pages, tested at the scan, before anything is parsed.
     """
 
     envelope: Envelope
@@ -61,6 +76,11 @@ class PageTable(JsonTable):
     landed_as: str | None = None
     has_archive: bool = False
     lookback_seconds: int = 0
+    only_pages: str = "true"
+
+    @property
+    def landed_name(self) -> str:
+        return PAGES
 
     @property
     def owns_page(self) -> str:
@@ -68,41 +88,42 @@ class PageTable(JsonTable):
         return f"(service = {literal(self.service)} AND source_table = {literal(self.landed_as or self.name)})"
 
     @property
-    def feeds(self) -> dict[str, str]:
-        """The feeds that the table's mode reads, by name, each with the condition on its pages."""
-        pages = f"{self.service}.{self.landed_as or self.name}"
-        if not self.has_archive:
-            return {pages: self.owns_page}
-        feeds = {f"{pages}.{LIVE}": f"({self.owns_page} AND feed != '{ARCHIVED}')"}
-        if self.mode is Mode.CDC_WITH_DELETES:
-            feeds[f"{pages}.{ARCHIVED}"] = f"({self.owns_page} AND feed = '{ARCHIVED}')"
-        return feeds
+    def reads_page(self) -> str:
+        """Whether a page is wanted, and in a feed that the table's mode reads."""
+        skips_archive = self.has_archive and self.mode is not Mode.CDC_WITH_DELETES
+        return all_of([self.owns_page, self.only_pages, *([f"feed != '{ARCHIVED}'"] if skips_archive else [])])
 
     @property
-    def inputs(self) -> dict[str, str]:
-        """All feeds whose pages `check` needs."""
-        return self.feeds
+    def needs_page(self) -> str:
+        """Whether `check` has any use for a page."""
+        return self.reads_page
+
+    def requested(self, options: Mapping[str, Any]) -> tuple[PageTable, dict[str, Any]]:
+        """Options on the request's context select pages."""
+        others = {option: value for option, value in options.items() if self.scopes.get(option) not in self.context}
+        wanted = (scope_condition(self.scopes[name], value) for name, value in options.items() if name not in others)
+        return replace(self, only_pages=all_of([self.only_pages, *wanted])), others
 
     def checked(self, landing: Landing, streaming: bool = False) -> DataFrame:
         return self.check(landing.scan(PAGES, streaming))
 
     def check(self, pages: DataFrame) -> DataFrame:
         """One checked row per record, and per broken page, of those pages that are this table's."""
-        typed = type_records(pages.where(any_of(self.feeds.values())), [self])
+        typed = type_records(pages.where(self.reads_page), [self])
         columns = self.columns("_record0")
         if self.mode is Mode.CDC_WITH_DELETES:
             columns[IS_DELETE] = f"feed = '{ARCHIVED}'"
-        delivered = f"IF({IS_REJECTED}, coalesce({RAW}, {json_text(RECORD.variant)}), NULL)"
-        return typed.selectExpr(*aliased({**columns, ORIGIN: _ORIGIN, FAULTS: FAULTS, RAW: delivered}))
+        return typed.selectExpr(*aliased({**columns, ORIGIN: PAGE_ORIGIN, FAULTS: FAULTS, RAW: DELIVERED_TEXT}))
 
     def columns(self, record: str) -> Columns:
         """The table's columns in terms of a typed record and its page."""
         return self.shape({**declared_columns(record, self.schema), **{name: name for name in self.context}}, RECORD)
 
     def cursor_value(self, columns: Columns) -> str:
-        """The cursor among `columns` as an exact number; a time delivered as text gives epoch seconds."""
+        """The cursor among `columns` as an exact number; text, or a column made by `shape`, is read as a time."""
         value = value_at(self.cursor, columns)
-        if isinstance(type_at(self.schema, self.cursor), T.StringType):
+        is_lifted = self.cursor.partition(".")[0] not in self.schema.names
+        if is_lifted or isinstance(type_at(self.schema, self.cursor), T.StringType):
             value = f"unix_micros({let('_text', value, self.read_time('_text'))}) * 0.000001"
         return f"CAST({value} AS DECIMAL(25, 6))"
 
@@ -124,8 +145,12 @@ class LinkedTable(PageTable):
             raise ValueError(f"{self.full_name} is fetched per parent and cannot be read in mode {self.mode}")
 
     @property
-    def inputs(self) -> dict[str, str]:
-        return self.feeds | self.parent.feeds
+    def needs_page(self) -> str:
+        return any_of([self.reads_page, self.parent.reads_page])
+
+    def requested(self, options: Mapping[str, Any]) -> tuple[LinkedTable, dict[str, Any]]:
+        table, others = super().requested(options)
+        return replace(table, parent=replace(self.parent, only_pages=table.only_pages)), others
 
     def check(self, pages: DataFrame) -> DataFrame:
         children = super().check(pages).selectExpr("*", f"false AS {IS_PARENT}")
@@ -134,7 +159,8 @@ class LinkedTable(PageTable):
 
     def read(self, landing: Landing, streaming: bool = False) -> DataFrame:
         """A stream of children is matched with the parents that had landed when it was started."""
-        return self.link.attach(self.children(landing, streaming), never_broadcast(self.parent.read(landing)))
+        parents = self.link.parents(self.parent.read(landing).selectExpr("*", f"true AS {IS_PARENT}"))
+        return self.link.attach(self.children(landing, streaming), never_broadcast(parents))
 
     def children(self, landing: Landing, streaming: bool = False) -> DataFrame:
         """The valid records, with or without a parent."""
@@ -169,7 +195,7 @@ def unwrap_pages(pages: DataFrame, tables: Sequence[PageTable]) -> DataFrame:
 
 def type_records(pages: DataFrame, tables: Sequence[PageTable]) -> DataFrame:
     """`unwrap_pages` plus the faults of each record and its typed struct, in ``_record<i>`` for the i-th table."""
-    typed, faults = {}, {BROKEN_PAGE.condition: faults_of([BROKEN_PAGE])}
+    typed, faults = {}, {is_too_large(RAW): faults_of([TOO_LARGE]), BROKEN_PAGE.condition: faults_of([BROKEN_PAGE])}
     for index, table in enumerate(tables):
         typed[f"_record{index}"] = f"IF({table.owns_page}, {read_json(RECORD, table.schema)}, NULL)"
         own_faults = record_faults(RECORD, f"_record{index}", table.schema)
@@ -187,7 +213,7 @@ def read_together(landing: Landing, tables: Sequence[PageTable], project: Projec
     Rows have ``service``, ``source_table``, what `current_together` needs, and the columns that
     ``project`` returns. Those must have one type across tables and are null for a table without them.
     """
-    pages = landing.read(PAGES).where(any_of(feed for table in tables for feed in table.feeds.values()))
+    pages = landing.read(PAGES).where(any_of(table.reads_page for table in tables))
     cases: dict[str, dict[str, str]] = {}
     for index, table in enumerate(tables):
         columns = table.columns(f"_record{index}")
@@ -195,7 +221,7 @@ def read_together(landing: Landing, tables: Sequence[PageTable], project: Projec
             cases.setdefault(name, {})[table.owns_page] = value
     common = aliased({name: first_match(values) for name, values in cases.items()})
     typed = type_records(landing.spread(PAGES, pages), tables)
-    return typed.where(IS_VALID).selectExpr("service", "source_table", *common, f"{_ORIGIN} AS {ORIGIN}")
+    return typed.where(IS_VALID).selectExpr("service", "source_table", *common, f"{PAGE_ORIGIN} AS {ORIGIN}")
 
 
 def current_together(records: DataFrame) -> DataFrame:

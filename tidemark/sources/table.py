@@ -6,15 +6,17 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tidemark.functions.nested import type_at
-from tidemark.functions.sql import field_path
+from tidemark.functions.sql import field_path, one_of
 from tidemark.functions.times import instant
 from tidemark.operators.changes import IS_DELETE, ChangeRules, latest_state, without_deletes
 from tidemark.operators.conform import RECORD, Columns, Shape, as_declared, as_schema, declared_columns, valid_rows
+from tidemark.operators.series import has_dimensions
 from tidemark.operators.snapshots import newest_snapshot, versions_of
 from tidemark.sources.landing import Landing
 
@@ -25,6 +27,18 @@ SYNC_NO = f"{ORIGIN}.sync_no"
 # The cursor in a form that sorts correctly: a time delivered as text becomes a timestamp.
 SEQUENCE = "_sequence"
 
+# The value of a scope option that restricts nothing.
+ALL = "all"
+
+
+def scope_condition(value: str, wanted: Any) -> str:
+    """Whether an expression is within what an option asks for."""
+    if wanted == ALL:
+        return "true"
+    if isinstance(wanted, Mapping):
+        return has_dimensions(value, wanted)
+    return one_of(f"string({value})", map(str, wanted if isinstance(wanted, (list, tuple)) else [wanted]))
+
 
 class Mode(StrEnum):
     """How a table's deliveries add up to its current rows."""
@@ -75,6 +89,15 @@ class SourceTable(ABC):
             return ChangeRules(self.keys, SYNC_NO, self.tie_breakers, self.uncompared)
         return ChangeRules(self.keys, SEQUENCE, self.tie_breakers, [*self.uncompared, self.cursor])
 
+    @property
+    def landed_name(self) -> str:
+        """The landed table that its rows come from."""
+        return self.name
+
+    def requested(self, options: Mapping[str, Any]) -> tuple[SourceTable, dict[str, Any]]:
+        """The table under those scope options that it applies as it reads, and the options left for its rows."""
+        return self, dict(options)
+
     @abstractmethod
     def checked(self, landing: Landing, streaming: bool = False) -> DataFrame:
         """Every delivery as a checked row, deletes included and flagged if the mode has them."""

@@ -1 +1 @@
-"""Structured Streaming: feeding destinations, sorting landed pages, and watermark-based operators."""
+"""Structured Streaming: feeding destinations from landed files."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,54 +13,67 @@ from tidemark.sinks.destination import Destination
 
 STREAM = "stream"
 
+# Stores a micro-batch together with the progress that it stands for.
+Store = Callable[[DataFrame, Mapping[str, int]], object]
+
 
 class LostProgressError(RuntimeError):
     """Stored rows and saved offsets no longer belong together, so going on would skip or repeat input."""
 
 
 def start_batches(
-    stream: DataFrame,
-    checkpoint: str,
-    handle: Callable[[DataFrame, int], object],
-    every: str | None = None,
-    resuming: bool = False,
+    stream: DataFrame, destination: Destination, store: Store, feed: str = STREAM, every: str | None = None
 ) -> StreamingQuery:
-    """Pass each micro-batch to ``handle``: until caught up, or for good at an interval such as ``"1 minute"``.
+    """Pass each micro-batch to ``store``: until caught up, or for good at an interval such as ``"1 minute"``.
 
-    A batch holds the new rows, or for an aggregation the groups that changed. ``resuming`` says that
-    batches were handled before. Without their checkpoint Spark would count from 0 again, and new
-    batches would pass for replays.
+    After a stop Spark replays the batch that it had not yet marked as done. The destination records
+    each batch's number under the name ``feed`` together with its rows, so a batch that it has is skipped.
     """
-    if resuming and not Files(stream.sparkSession, checkpoint).exists(checkpoint):
+
+    def handle(batch: DataFrame, number: int) -> None:
+        if not destination.has_applied({feed: number}):
+            store(batch, {feed: number})
+
+    destination.check_settings()
+    checkpoint = destination.checkpoint(feed)
+    # Without the checkpoint Spark would count from 0 again, and new batches would pass for replays.
+    if feed in destination.progress and not Files(stream.sparkSession, checkpoint).exists(checkpoint):
         raise LostProgressError(f"the checkpoint {checkpoint} is gone; restore it or load from scratch")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def start_feed(
     stream: DataFrame, destination: Destination, feed: str = STREAM, every: str | None = None
 ) -> StreamingQuery:
-    """Start applying a stream to a destination.
+    """Start applying a stream to a destination."""
+    return start_batches(stream, destination, destination.apply, feed, every)
 
-    After a stop Spark replays the batch that it had not yet marked as done. The destination records
-    each batch's number under the name ``feed`` together with its rows, and so skips it if it had it.
-    """
 
-    def apply(batch: DataFrame, number: int) -> None:
-        if not destination.apply(batch, {feed: number}):
-            # A stateful operator upstream only saves its state when the batch is computed.
-            batch.write.format("noop").mode("append").save()
+def catch_up(stream: DataFrame, destination: Destination, feed: str = STREAM, store: Store | None = None) -> None:
+    """Apply everything that has landed since the last run, a commit per batch.
 
-    destination.check_settings()
-    return start_batches(stream, destination.checkpoint(feed), apply, every, resuming=feed in destination.progress)
-
-
-def catch_up(stream: DataFrame, destination: Destination, feed: str = STREAM) -> StreamingQuery:
-    """Apply everything that has landed since the last run, and return the finished query."""
-    query = start_feed(stream, destination, feed)
-    query.awaitTermination()
+    ``store`` stands in for the destination's `apply`, to prepare each batch first. What it raises is raised here.
+    """
+    store, failures = store or destination.apply, []
+
+    def store_or_remember(batch: DataFrame, progress: Mapping[str, int]) -> None:
+        try:
+            store(batch, progress)
+        except Exception as failure:
+            failures.append(failure)
+            raise
+
+    try:
+        start_batches(stream, destination, store_or_remember, feed).awaitTermination()
+    except StreamingQueryException:
+        if failures:
+            raise failures[0] from None
+        raise
     if not destination.is_loaded:
         # Nothing has landed yet; an empty batch gives the table its schema, so that it can be read.
-        destination.apply(stream.sparkSession.createDataFrame([], stream.schema))
-    return query
+        store(empty_like(stream), {})
+
+
+def empty_like(rows: DataFrame) -> DataFrame:
+    return rows.sparkSession.createDataFrame([], rows.schema).limit(0)
