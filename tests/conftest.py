@@ -62,13 +62,20 @@ def duck(data_dir):
         yield connection
 
 
+@pytest.fixture(scope="session")
+def known_results() -> dict[Callable, Future]:
+    return {}
+
+
 @pytest.fixture(scope="module")
-def job_results(request, spark, data_dir) -> dict[Callable, Future]:
-    """The result of each ``job`` that the module's selected tests ask for, computed side by side to save time."""
+def job_results(request, spark, data_dir, known_results) -> dict[Callable, Future]:
+    """The result of each ``job`` that the module's selected tests ask for, computed once and side by side."""
     tests = [item for item in request.session.items if item.module is request.module]
     jobs = [item.callspec.params["job"] for item in tests if "job_results" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
-        return {job: pool.submit(lambda run: run(spark, data_dir).toArrow(), job) for job in jobs}
+        for job in (job for job in jobs if job not in known_results):
+            known_results[job] = pool.submit(lambda run: run(spark, data_dir).toArrow(), job)
+    return known_results
 
 
 @pytest.fixture

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import importlib
+import inspect
 import itertools
 import json
 import math
-from collections.abc import Iterable
+import pkgutil
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -14,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tidemark import jobs
 from tidemark.operators.conform import as_schema
 from tidemark.sources.landing import LANDED_SCHEMAS, Landing
 
@@ -24,6 +28,19 @@ def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 
 
+def all_jobs() -> list[Callable]:
+    """Every function of `tidemark.jobs` that makes a DataFrame from a session and a folder of landed tables."""
+    names = (found.name for found in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."))
+    modules = map(importlib.import_module, names)
+    return [
+        function
+        for module in modules
+        for function in vars(module).values()
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+        if "data_dir" in function.__annotations__ and function.__annotations__["return"] == "DataFrame"
+    ]
+
+
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows are tuples in column order, or dicts that may leave columns out."""
     arrow_schema = to_arrow_schema(as_schema(schema))

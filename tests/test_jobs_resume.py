@@ -1,50 +1,109 @@
-"""Jobs that share a workspace, and see the landing grow between runs, end up with the rows of a single run."""
+"""Every job that stores tables ends up with the rows of a single run when the landing grows between runs.
+
+The jobs share one workspace. Rows of all tables land at random, so syncs, snapshots, reads and metric
+listings all arrive in pieces and out of order.
+"""
 
 from __future__ import annotations
 
+import inspect
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows
-from tidemark.jobs import code, collaborators, crm, metrics, tickets, usage
-from tidemark.runtime import in_parallel
+from tests.support import all_jobs, assert_same_rows, at, rows_of
+from tidemark.jobs import collaborators, custom, tickets
+from tidemark.sinks.appends import SliceTable
+from tidemark.sinks.changes import AuditedLatestTable
+from tidemark.sinks.destination import RECEIVED
+from tidemark.sinks.snapshots import RefusedSnapshotError, SnapshotHistory
+from tidemark.sources.crm import CATALOG
 from tidemark.sources.landing import LANDED_SCHEMAS
 
-JOBS = [
-    code.code_reviews_append,
-    crm.crm_deals_history,
-    usage.usage_cohort_membership_history,
-    usage.usage_events_sync,
-    metrics.sync_metrics_source,
-    tickets.stream_latest_state,
-    collaborators.snapshot_history,
-]
-
-# Listings that are there from the start. Whole snapshots land sync by sync, and all other rows at random.
-COMPLETE = ("crm_properties", "metric_series", "sync_cursors")
+JOBS = [job for job in all_jobs() if "workspace" in inspect.signature(job).parameters]
 
 
-def lands_late(name: str, row: dict, rng: random.Random) -> bool:
-    return row["sync_no"] > 3 if name == collaborators.SNAPSHOTS else name not in COMPLETE and rng.random() < 0.3
+def land_share(whole: Path, landing: Path, late: bool) -> None:
+    """The property catalog is there from the start: it declares the schemas, and records are typed as they land."""
+    for name in LANDED_SCHEMAS:
+        table, rng = pq.read_table(whole / f"{name}.parquet"), random.Random(name)
+        landing_now = [(name != CATALOG and rng.random() < 0.3) == late for _ in range(len(table))]
+        (landing / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_to_dataset(table.filter(landing_now), landing / f"{name}.parquet")
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dir, tmp_path_factory):
-    """Per job, its result after the second of two runs and that of one run over everything."""
-    whole, root = Path(data_dir).with_name("sf0.001"), tmp_path_factory.mktemp("growing")
+def resumed(request, spark, data_dir, tmp_path_factory):
+    """The result of each selected job after the second of two runs."""
+    root = tmp_path_factory.mktemp("growing")
+    jobs = [item.callspec.params["job"] for item in request.session.items if "resumed" in item.fixturenames]
+
+    def run(job, late: bool):
+        result = job(spark, str(root / "landing"), str(root / "workspace"))
+        return result.toArrow() if late else None
+
+    runs = []
     for late in (False, True):
-        for name in LANDED_SCHEMAS:
-            table, rng = pq.read_table(whole / f"{name}.parquet"), random.Random(name)
-            landing_now = [lands_late(name, row, rng) == late for row in table.to_pylist()]
-            pq.write_to_dataset(table.filter(landing_now), root / "landing" / f"{name}.parquet")
-        resumed = [job(spark, str(root / "landing"), str(root / "workspace")) for job in JOBS]
-    single = in_parallel(spark, lambda job: job(spark, str(whole)), JOBS)
-    return dict(zip(JOBS, zip(resumed, single, strict=True), strict=True))
+        land_share(Path(data_dir), root / "landing", late)
+        # The jobs of one module may share destinations, which take one writer at a time.
+        lanes = {job.__module__: ThreadPoolExecutor(1) for job in jobs}
+        runs.append({job: lanes[job.__module__].submit(run, job, late) for job in jobs})
+        for lane in lanes.values():
+            lane.shutdown()
+    return runs
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_two_runs_equal_one(job, results):
-    assert_same_rows(*results[job])
+def test_two_runs_equal_one(job, resumed, job_results):
+    _, second = (run[job].result() for run in resumed)
+    assert_same_rows(second, job_results[job].result())
+
+
+def test_a_snapshot_that_lands_after_a_later_one_is_refused_unless_accepted(spark, zone):
+    def land(sync_no, *users):
+        listed = {"sync_no": sync_no, "repository_owner": "acme", "repository_name": "site"}
+        zone.land(collaborators.SNAPSHOTS, [{**listed, "row_id": next(rows), "user_id": user} for user in users])
+
+    def run(**options):
+        versions = collaborators.snapshot_history(spark, zone.root, zone.workspace, **options)
+        return rows_of(versions, "user_id", "valid_from", "valid_to")
+
+    rows = iter(range(99))
+    land(1, 7, 8)
+    land(3, 7, None)
+    assert run() == [(7, 1, None), (8, 1, 3)]
+    land(3, 8, 7)
+    assert run() == [(7, 1, None), (8, 1, None)]
+    land(2, 7)
+    with pytest.raises(RefusedSnapshotError, match="snapshot 2 is older"):
+        run()
+    assert run(accept_older=True) == run() == [(7, 1, None), (8, 1, 2), (8, 3, None)]
+    stored = SnapshotHistory(spark, f"{zone.workspace}/tables/collaborator_history", collaborators.RULES)
+    assert rows_of(stored.quarantine(), "row_id", "_faults[0].reason") == [(2, "repeated_key"), (3, "missing")]
+
+
+def test_an_older_sync_that_lands_last_redoes_only_the_reports_from_it_on(spark, zone):
+    def land(sync_no, ticket, status):
+        change = {"delivery_id": sync_no, "ticket_id": ticket, "updated_at": at(sync_no), "status": status}
+        zone.land(tickets.CHANGES, [{**change, "sync_no": sync_no}])
+        return rows_of(tickets.cdc_merge_by_sync(spark, zone.root, zone.workspace))
+
+    land(1, 7, "new")
+    assert land(3, 8, "open") == [(1, 1, 0, 0, 1), (3, 1, 0, 0, 2)]
+    assert land(2, 8, "new") == [(1, 1, 0, 0, 1), (2, 1, 0, 0, 2), (3, 0, 1, 0, 2)]
+    stored = AuditedLatestTable(spark, f"{zone.workspace}/tables/tickets_by_sync", tickets.RULES)
+    assert rows_of(stored.read(), "ticket_id", "status") == [(7, "new"), (8, "open")]
+
+
+def test_a_backfill_fetches_only_the_days_that_are_new_or_have_grown(spark, zone):
+    def land(*days):
+        zone.land(custom.RECORDS.landed, [(next(ids), at(1440 * day), None) for day in days])
+        assert custom.backfill_partitioned_extract(spark, zone.root, zone.workspace).count() == zone.read(name).count()
+        return set(SliceTable(spark, f"{zone.workspace}/landed/{name}").folder.paths(RECEIVED))
+
+    ids, name = iter(range(99)), custom.RECORDS.landed
+    before, after = land(0, 1, 2), land(2, 5)
+    assert (len(before & after), len(after - before)) == (2, 2) and land() == after
