@@ -55,7 +55,8 @@ def test_odd_rows_over_many_blocks_and_shards(spark):
 def test_stored_counts_score_another_corpus(spark, tmp_path):
     prose = Prose(2, vocabulary=40)
     reference, rows = [prose.text(100) for _ in range(30)], [(n, f"{prose.text(n)} unseen") for n in range(20)]
-    count_ngrams(documents(spark, reference), block_bytes=2000, shard_ngrams=700).write.parquet(str(tmp_path / "counts"))
+    counted = count_ngrams(documents(spark, reference), block_bytes=2000, shard_ngrams=700)
+    counted.write.parquet(str(tmp_path / "counts"))
     counts = spark.read.parquet(str(tmp_path / "counts"))
     stored = rows_of(counts, "n", "explode(counts)")
     assert stored == sorted((len(ngram), count) for ngram, count in ngrams_of(reference, 3).items() if ngram)

@@ -32,7 +32,8 @@ def digest(text: str) -> str:
 
 def expected_audit(conv_id, turns: list[tuple[str, str]]) -> tuple:
     learned = "".join(text for role, text in turns if role == "assistant")
-    return conv_id, len(turns), digest("".join(f"{role}\n{text}\n" for role, text in turns)), len(learned), digest(learned)
+    spoken = "".join(f"{role}\n{text}\n" for role, text in turns)
+    return conv_id, len(turns), digest(spoken), len(learned), digest(learned)
 
 
 def audited(formatted) -> list[tuple]:
@@ -60,9 +61,11 @@ def test_the_state_machine_names_each_fault(spark):
 
 
 def test_any_text_is_read_back_exactly(spark):
-    chance, pieces = random.Random(1), [*DEFAULT_TEMPLATE.controls, "\\", "0", "1", "3", "<", "</tu", "rn>", "\n", "é", "$1"]
+    chance = random.Random(1)
+    pieces = [*DEFAULT_TEMPLATE.controls, "\\", "0", "1", "3", "<", "</tu", "rn>", "\n", "é", "$1"]
+    roles = ["user", "assistant", "<text>\\"]
     conversations = {
-        n: [(chance.choice(["user", "assistant", "<text>\\"]), "".join(chance.choices(pieces, k=turn))) for turn in range(9)]
+        n: [(chance.choice(roles), "".join(chance.choices(pieces, k=turn))) for turn in range(9)]
         for n in range(60)
     }
     rows = [(n, turn, *said) for n, turns in conversations.items() for turn, said in enumerate(turns)]
@@ -85,7 +88,8 @@ def test_odd_rows(spark):
 def test_a_hot_conversation_is_split_and_stays_in_order(spark, session_settings):
     session_settings({HOT_KEY_ROWS_SETTING: "100"})
     turns = [(("user", "assistant")[n % 2], f"say {n}") for n in range(1500)]
-    formatted = format_conversations(frame(spark, TURNS, [(1, n, *said) for n, said in enumerate(turns)]).repartition(5))
+    rows = frame(spark, TURNS, [(1, n, *said) for n, said in enumerate(turns)])
+    formatted = format_conversations(rows.repartition(5))
     assert rows_of(formatted, "part", "faults") == [(part, []) for part in range(6)]
     assert audited(formatted) == [expected_audit(1, turns)]
 
@@ -102,7 +106,12 @@ def test_another_template_can_put_the_end_marker_under_the_loss(spark, capsys):
 
 @pytest.mark.parametrize(
     "change",
-    [{"controls": ["<text>", "</turn>", "##"]}, {"controls": ["<text>"]}, {"escape": "<"}, {"segments": [Segment(Field.TEXT)]}],
+    [
+        {"controls": ["<text>", "</turn>", "##"]},
+        {"controls": ["<text>"]},
+        {"escape": "<"},
+        {"segments": [Segment(Field.TEXT)]},
+    ],
 )
 def test_a_template_that_could_not_be_read_back_is_refused(change):
     with pytest.raises(ValueError):

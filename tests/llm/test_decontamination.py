@@ -88,7 +88,8 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, item.upper().replace(" ", ", ")), (3, "clean"), (None, item), (None, "clean")]
     rows += [(4, f"{prose.text(200_000)} {item}"), (5, item), (5, item), (6, "too short")]
     docs = with_clashing_columns(documents(spark, rows))
-    benchmark = with_clashing_columns(frame(spark, ITEMS, [(7, item), (7, item), (None, None), (8, ""), (9, "too short")]))
+    items = [(7, item), (7, item), (None, None), (8, ""), (9, "too short")]
+    benchmark = with_clashing_columns(frame(spark, ITEMS, items))
     flags = rows_of(flag_contaminated(docs, benchmark), "doc_id", "n_items")
     assert flags == [(None, 0), (None, 1), (1, 0), (2, 0), (3, 0), (3, 1), (4, 1), (5, 1), (5, 1), (6, 0)]
     clean = drop_contaminated(docs, benchmark)

@@ -28,7 +28,7 @@ def model(spark):
 
 
 def test_subwords_stay_within_words():
-    found = subwords(pa.array(["ab", "AB, 12 ab!", "", "4 ́ ?"]))
+    found = subwords(pa.array(["ab", "AB, 12 ab!", "", "4 \u0301 ?"]))
     # a, b, <a, ab, b>, <ab, ab> and <ab>
     assert found.lengths.tolist() == [8, 16, 0, 0]
     assert sorted(found.row(1)) == sorted([*found.row(0)] * 2)
@@ -76,6 +76,7 @@ def test_with_no_label_or_a_single_one(spark):
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     docs = queries.read_table(spark, data_dir, "documents")
-    held_out = queries.language_predictions(spark, data_dir).join(docs, "doc_id").where("held_out AND lang_pred != 'und'")
+    predictions = queries.language_predictions(spark, data_dir)
+    held_out = predictions.join(docs, "doc_id").where("held_out AND lang_pred != 'und'")
     count, accuracy = held_out.selectExpr("count(*)", "avg(int(lang_pred = lang))").first()
     assert count == pytest.approx(docs.count() / 4, rel=0.2) and accuracy >= 0.98

@@ -35,7 +35,8 @@ def brute_force(rows) -> list[tuple[int, int, int]]:
 
 def bags_of(*rows: dict[int, int]) -> Bags:
     elements = np.array([element for row in rows for element in row], np.uint64)
-    return Bags(Ragged(elements, offsets_of([len(row) for row in rows])), np.array([w for r in rows for w in r.values()]))
+    weights = np.array([weight for row in rows for weight in row.values()])
+    return Bags(Ragged(elements, offsets_of([len(row) for row in rows])), weights)
 
 
 @pytest.mark.parametrize(
@@ -49,7 +50,7 @@ def bags_of(*rows: dict[int, int]) -> Bags:
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(one, other):
     exact = (Counter(one) & Counter(other)).total() / (Counter(one) | Counter(other)).total()
-    pairs = [{element + 10_000 * n: weight for element, weight in bag.items()} for n in range(200) for bag in (one, other)]
+    pairs = [{key + 10_000 * n: weight for key, weight in bag.items()} for n in range(200) for bag in (one, other)]
     signed = signatures(bags_of(*pairs), 160)
     agreement = (signed[::2] == signed[1::2]).mean(axis=1)
     assert abs(agreement.mean() - exact) < 0.01

@@ -28,12 +28,15 @@ def brute_force(rows, length: int) -> list[tuple]:
             if counts[hash(data[i : i + length])] > 1:
                 marks[i : i + length] = b"\1" * length
         spans = [{"start": run.start(), "stop": run.end()} for run in re.finditer(b"\1+", marks)]
-        result.append((doc_id, len(data), spans, b"".join(data[slice(*run.span())] for run in re.finditer(b"\0+", marks))))
+        kept = b"".join(data[run.start() : run.end()] for run in re.finditer(b"\0+", marks))
+        result.append((doc_id, len(data), spans, kept))
     return rows_of(result)
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abaab" * 9]), min_size=1, max_size=25), st.integers(1, 90))
+@given(
+    st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abaab" * 9]), min_size=1, max_size=25), st.integers(1, 90)
+)
 def test_backward_search_finds_the_common_prefixes_of_sorted_rotations(pieces, limit):
     data = b"".join(pieces)
     text = np.frombuffer(data, np.uint8)
@@ -48,7 +51,8 @@ def test_boundaries_and_odd_rows(spark):
     chance, prose = random.Random(1), Prose(1)
     exact, short, split, first, second, twice = (chance.randbytes(100).hex() for _ in range(6))
     texts = [None, "", f"<{exact}>", f"[{exact}]", f"<{short[1:]}>", f"[{short[1:]}]", split, split[:120], split[120:]]
-    texts += [f"{first}{second}", f"({first}|{second})", "z" * 200, "y" * 201, "wx" * 5000, f"ä{short[:199]}", f"Ĥ{short[:199]}"]
+    texts += [f"{first}{second}", f"({first}|{second})", "z" * 200, "y" * 201, "wx" * 5000]
+    texts += [f"ä{short[:199]}", f"Ĥ{short[:199]}"]
     texts.append(f"{exact}{prose.text(60_000)}{exact}")
     rows = [*enumerate(texts), (50, twice), (50, twice), (50, "other"), (None, exact)]
     found = rows_of(remove_repeats(with_clashing_columns(documents(spark, rows, 1))))

@@ -30,6 +30,7 @@ from tidemark.llm.tasks import DOC_ID, TEXT, Columns, map_batches, map_groups, m
 
 _BLOCKS = "doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, vocabulary BINARY, codes BINARY, n_words BIGINT"
 _SHARDED = "shard BIGINT, block BIGINT, ngrams ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+_REPLIES = "block BIGINT, shard BIGINT, counts ARRAY<BIGINT>"
 _SCORES = "doc_id BIGINT, n_words BIGINT, log10_score DOUBLE, n_backed_off BIGINT"
 
 BLOCK_BYTES = 6 << 20
@@ -89,7 +90,7 @@ def backoff_scores(
         if counts is not None:
             stored = counts.where(f"n = {n}").select("ngrams", "counts")
             arrivals = arrivals.union(map_batches(stored, partial(_deal_counts, shards=shards), _SHARDED))
-        replies = written(map_groups(arrivals, "shard", _join_shard, "block BIGINT, shard BIGINT, counts ARRAY<BIGINT>"))
+        replies = written(map_groups(arrivals, "shard", _join_shard, _REPLIES))
         gathered = gathered.unionByName(replies.withColumn("n", F.lit(n)), allowMissingColumns=True)
 
     score = partial(_score_block, order=order, backoff=backoff, known_words=known_words, own_counted=counts is None)

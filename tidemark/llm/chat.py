@@ -62,9 +62,14 @@ class ChatTemplate:
             if (one != other and one in other) or any(other.startswith(one[cut:]) for cut in range(1, len(one))):
                 raise ValueError(f"the control strings {one!r} and {other!r} can overlap")
         for content, following in itertools.pairwise([*(segment.content for segment in self.segments), ""]):
-            if isinstance(content, Field) and not (isinstance(following, str) and following.startswith((*self.controls,))):
+            is_closed = isinstance(following, str) and following.startswith(tuple(self.controls))
+            if isinstance(content, Field) and not is_closed:
                 raise ValueError(f"a control string must follow the {content.value}, or its end could not be found")
 
+    def shown(self, content: str | Field) -> str:
+        """The text of a segment, as a SQL expression over a turn."""
+        return self.escaped(content.value) if isinstance(content, Field) else literal(content)
+
     def escaped(self, text: str) -> str:
         """The SQL expression ``text`` without any control string."""
         for code, control in enumerate([self.escape, *self.controls]):
@@ -123,7 +128,8 @@ def check_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
 
     filled = turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text")
     walked = along_keys(filled, ["conv_id"], ["turn IS NULL", "turn", "role", "text"], neighbours)
-    allowed = (f"state <=> {literal(state)} AND {one_of('role', roles)}" for state, roles in template.transitions.items())
+    moves = template.transitions.items()
+    allowed = (f"state <=> {literal(state)} AND {one_of('role', roles)}" for state, roles in moves)
     known = sorted({role for roles in template.transitions.values() for role in roles})
     faults = {
         f"NOT {one_of('role', known)}": "'unknown_role'",
@@ -139,13 +145,14 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -
         struct_of(
             {
                 "segment": str(number),
-                "text": template.escaped(part.content.value) if isinstance(part.content, Field) else literal(part.content),
+                "text": template.shown(part.content),
                 "loss": one_of("role", part.loss_roles),
             }
         )
         for number, part in enumerate(template.segments)
     )
-    return check_turns(turns, template).selectExpr("conv_id", "position", "role", "fault", f"inline({array_of(segments)})")
+    checked = check_turns(turns, template)
+    return checked.selectExpr("conv_id", "position", "role", "fault", f"inline({array_of(segments)})")
 
 
 def format_conversations(

@@ -149,7 +149,8 @@ class _ItemIndex:
                 cosines = vectors[first : first + _TILE] @ self._vectors[first_item : first_item + _TILE].T
                 own, theirs = np.divmod(np.flatnonzero(cosines >= self._rules.min_cosine), cosines.shape[1])
                 for some in (slice(at, at + _TILE) for at in range(0, len(own), _TILE)):
-                    pairs = first + own[some], self._searched[first_item + theirs[some]], cosines[own[some], theirs[some]]
+                    found = cosines[own[some], theirs[some]]
+                    pairs = first + own[some], self._searched[first_item + theirs[some]], found
                     real = self._shared_weight(passages, *pairs[:2]) >= self._rules.min_shared_weight
                     yield from zip(*(column[real].tolist() for column in pairs), strict=True)
 

@@ -130,7 +130,8 @@ def fit_latent_space(texts: DataFrame, parts: int, rank: int, passes: int = 1, s
     # The Nyström form: A'A is about Y (P'Y)^-1 Y' for the probe P and its product Y.
     strengths, directions = np.linalg.eigh(probe.T @ sketch)
     present = strengths > 1e-6 * strengths.max()
-    basis, values, _ = np.linalg.svd(sketch @ (directions[:, present] / np.sqrt(strengths[present])), full_matrices=False)
+    root = sketch @ (directions[:, present] / np.sqrt(strengths[present]))
+    basis, values, _ = np.linalg.svd(root, full_matrices=False)
     return LatentSpace(idf, np.ascontiguousarray(basis[:, :rank], np.float32), values[:rank])
 
 

@@ -132,7 +132,8 @@ def read_token_files(
             _, cuts = np.unique(4 * offsets_of(batch["n_tokens"].to_numpy())[:-1] // _BATCH_BYTES, return_index=True)
             for first, stop in itertools.pairwise([*cuts.tolist(), len(batch)]):
                 entries = batch[first:stop]
-                arrays = [np.frombuffer(decompressor.decompress(frame), f"<u{id_bytes}") for frame in frames_of(entries)]
+                unpacked = map(decompressor.decompress, frames_of(entries))
+                arrays = [np.frombuffer(ids, f"<u{id_bytes}") for ids in unpacked]
                 counts = [len(array) for array in arrays]
                 if as_bytes:
                     ids = [array.astype("<u4").tobytes() for array in arrays]

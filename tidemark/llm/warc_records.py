@@ -25,7 +25,8 @@ class DamagedArchive(ValueError):
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the given header fields, without those that are None. Line breaks in values are percent-encoded."""
-    lines = (f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None)
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
+    lines.append(f"Content-Length: {len(block)}")
     header = "\r\n".join(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)
     return b"".join([VERSION_LINES[-1], header.encode(), BLANK_LINE, block, BLANK_LINE])
 
