@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from tidemark.functions.sql import field_path, literal, struct_of
+from tidemark.functions.sql import array_of, field_path, literal, struct_of
 
 FAULTS = "_faults"
 RAW = "_raw"
@@ -39,7 +39,8 @@ def faults_of(faults: Iterable[Fault]) -> str:
         f"IF({condition}, array({struct_of({'field': literal(field), 'reason': literal(reason)})}), array())"
         for field, reason, condition in faults
     ]
-    return f"concat({', '.join(found)})" if found else NO_FAULTS
+    # Where Spark interprets an expression, this is much cheaper than `concat`.
+    return f"flatten({array_of(found)})" if found else NO_FAULTS
 
 
 def missing(paths: Iterable[str]) -> list[Fault]:

@@ -8,6 +8,7 @@ would not print back as written are carried through the variant as marked string
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -65,6 +66,14 @@ class Json:
         """A string as it is and anything else as JSON; null if absent or JSON null."""
         return self.cast("string")
 
+    @property
+    def is_string(self) -> str:
+        """Whether a value that is known to be present is a string, which alone casts to bytes."""
+        if not all(re.fullmatch(r"[\w$]+", key, re.ASCII) for key in self.steps):
+            return f"({self.cast('binary')} IS NOT NULL)"
+        # A path finds a key without decoding all the others.
+        return f"({Json(self.root, '.'.join([self.start, *self.steps])).cast('binary')} IS NOT NULL)"
+
     @property
     def items(self) -> str:
         """The elements of an array; null for anything else."""
@@ -128,7 +137,7 @@ def json_kind(variant: str) -> str:
 
 
 def _boxed(text: str) -> str:
-    return f"""concat('[', {text}, ',"{NUMBER_MARK}"]')"""
+    return f"""concat_ws('', '[', {text}, ',"{NUMBER_MARK}"]')"""
 
 
 def _unescaped(text: str) -> str:

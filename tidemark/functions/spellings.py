@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
-from tidemark.functions.json_text import MARK_START, NUMBER_MARK, unmarked
+from tidemark.functions.json_text import MARK_START, NUMBER_MARK, Json, unmarked
 from tidemark.functions.sql import matches
 from tidemark.functions.times import YEAR, instant
 
@@ -33,17 +33,23 @@ _INTEGER_LIST = r"\[(?:[\d,]++|-0)*+\]"
 
 @dataclass(frozen=True)
 class Loose:
-    """One JSON value, as two expressions.
+    """One JSON value.
 
-    ``text`` is the value cast to a string and is cheap to repeat. ``variant`` is the value itself;
+    ``text`` is the value cast to a string and is cheap to repeat. ``place`` is the value itself;
     rules look at it only where the text is ambiguous, as between ``true`` and ``"true"``.
     """
 
     text: str
-    variant: str
+    place: Json
 
-    def is_a(self, variant_type: str) -> str:
-        return f"schema_of_variant({self.variant}) = '{variant_type}'"
+    @property
+    def is_boolean(self) -> str:
+        return f"({self.text} = 'true' OR {self.text} = 'false') AND NOT {self.place.is_string}"
+
+    @property
+    def is_plain_digits(self) -> str:
+        """The usual spelling of a number, which Spark casts as it is."""
+        return matches(self.text, r"\d++")
 
     @property
     def is_marked_number(self) -> str:
@@ -51,7 +57,7 @@ class Loose:
 
     @property
     def is_text(self) -> str:
-        return f"{self.is_a('STRING')} AND NOT {self.is_marked_number}"
+        return f"{self.place.is_string} AND NOT {self.is_marked_number}"
 
     @property
     def digits(self) -> str:
@@ -62,7 +68,7 @@ def _string(value: Loose, _: str) -> str:
     """Text as it is, numbers as written, booleans as True and False, the rest as compact JSON."""
     text = value.text
     return f"""CASE
-        WHEN {text} IN ('true', 'false') AND {value.is_a("BOOLEAN")} THEN IF({text} = 'true', 'True', 'False')
+        WHEN {value.is_boolean} THEN IF({text} = 'true', 'True', 'False')
         WHEN contains({text}, '{MARK_START}') THEN {unmarked(text)}
         ELSE {text} END"""
 
@@ -70,16 +76,17 @@ def _string(value: Loose, _: str) -> str:
 def _integer(value: Loose, target: str) -> str:
     """Cut toward zero. Only a JSON number may have an exponent; digits never pass through a double."""
     return f"""CASE
+        WHEN {value.is_plain_digits} THEN try_cast({value.text} AS {target})
         WHEN {matches(value.text, _DIGITS)} THEN try_cast(substring_index({value.digits}, '.', 1) AS {target})
         WHEN {value.is_marked_number} THEN try_cast(try_cast({value.digits} AS DECIMAL(38, 18)) AS {target})
-        WHEN {value.is_a("BOOLEAN")} THEN CAST({value.text} = 'true' AS {target}) END"""
+        WHEN {value.is_boolean} THEN CAST({value.text} = 'true' AS {target}) END"""
 
 
 def _floating(value: Loose, target: str) -> str:
     number = f"try_cast({value.digits} AS {target})"
     return f"""CASE
         WHEN {matches(value.text, _NUMBER)} AND abs({number}) < {target}('inf') THEN {number}
-        WHEN {value.is_a("BOOLEAN")} THEN CAST({value.text} = 'true' AS {target}) END"""
+        WHEN {value.is_boolean} THEN CAST({value.text} = 'true' AS {target}) END"""
 
 
 def _decimal(value: Loose, target: str) -> str:
@@ -89,8 +96,8 @@ def _decimal(value: Loose, target: str) -> str:
 def _boolean(value: Loose, _: str) -> str:
     """False for the false words, zero and anything empty; true for everything else."""
     is_false = matches(value.text, f"(?i)|{'|'.join(FALSE_WORDS)}|{_MARKED_ZERO}")
-    is_empty = f"{value.text} IN ('[]', '{{}}') AND NOT {value.is_a('STRING')}"
-    return f"(NOT ({is_false} OR {is_empty}))"
+    is_empty = f"{value.text} IN ('[]', '{{}}') AND NOT {value.place.is_string}"
+    return f"({value.text} = 'true' OR NOT ({value.text} = 'false' OR {is_false} OR {is_empty}))"
 
 
 def _timestamp(value: Loose, _: str) -> str:

@@ -1,11 +1,15 @@
 """Read parsed JSON as a declared Spark type of any depth, and find what could not be read.
 
-`read_json` leaves a null wherever a value is unreadable. `record_faults` then only has to look for
-nulls in the typed result that have a value in the source, so nothing is converted twice.
+Every step into a variant decodes all keys of the object. So a record is first cast, once, to its
+*outline*: the declared structs with text at the leaves. Values and faults are both read from that.
+Typing leaves a null wherever a value is unreadable, so a fault is a null that has a value in the outline.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import types as T
 
 from tidemark.functions.faults import WHOLE_RECORD, Fault, faults_of
@@ -17,7 +21,8 @@ from tidemark.functions.sql import any_of, let, quoted, struct_of
 JSON_KEY = "json_key"
 
 _ALWAYS_READABLE = (T.StringType, T.BooleanType, T.VariantType)
-_NOT_OUTLINED = (T.ArrayType, T.MapType, T.VariantType)
+_OUTLINE_TYPES = {T.ArrayType: "array<variant>", T.MapType: "map<string,variant>", T.VariantType: "variant"}
+_NOT_TEXT = (T.StructType, *_OUTLINE_TYPES)
 
 
 def json_key(field: T.StructField) -> str:
@@ -27,113 +32,141 @@ def json_key(field: T.StructField) -> str:
 
 def read_json(source: Json, data_type: T.DataType) -> str:
     """``source`` as ``data_type``, with undeclared fields dropped and absent ones null."""
-    return _read(source, data_type, None, 0)
+    return _with_outline(source, data_type, 0, lambda part: _read(part, data_type))
 
 
-def record_faults(source: Json, typed: str, schema: T.StructType) -> str:
-    """The faults of a record, given the struct ``typed`` that `read_json` made of it.
+def read_record(source: Json, schema: T.StructType) -> str:
+    """A struct of the typed ``record`` and its ``faults``.
 
     A record that is not JSON, or not a non-empty object, has that one fault. Otherwise a top-level
     field is ``missing`` if it is required and null, and ``unreadable`` if anything inside it is.
     """
-    faults = []
-    for field in schema:
-        place, value = source[json_key(field)], f"{typed}.{quoted(field.name)}"
-        if not field.nullable:
-            faults.append(Fault(field.name, "missing", f"{value} IS NULL AND {place.text} IS NULL"))
-        if conditions := _unreadable(place, value, field.dataType, 0):
-            faults.append(Fault(field.name, "unreadable", any_of(conditions)))
-    return f"""CASE
-        WHEN {source.variant} IS NULL THEN {faults_of([Fault(WHOLE_RECORD, "not_json")])}
-        WHEN {typed} IS NULL OR {_is_empty_object(source, typed, schema)}
-            THEN {faults_of([Fault(WHOLE_RECORD, "not_object")])}
-        ELSE {faults_of(faults)} END"""
 
+    def checked(whole: _Part) -> str:
+        both = struct_of({"record": "_typed", "faults": _record_faults(whole, "_typed", schema)})
+        return let("_typed", _read(whole, schema), both)
+
+    return _with_outline(source, schema, 0, checked)
+
+
+def elements(source: Json, data_type: T.ArrayType, items: str | None = None) -> str:
+    """The elements of a declared array. A lone value counts as one, unless it was declared without nulls."""
+    items = items or source.items
+    if not data_type.containsNull:
+        return items
+    return f"coalesce({items}, IF({source.text} IS NULL, NULL, array({source.variant})))"
+
+
+class _Part(NamedTuple):
+    """A place in a record with its outline. ``depth`` keeps the names of nested lambdas apart."""
+
+    source: Json
+    outline: str
+    depth: int
 
-def _is_outlined(field: T.StructField) -> bool:
-    return not isinstance(field.dataType, _NOT_OUTLINED) and json_key(field) == field.name
+    def field(self, field: T.StructField) -> _Part:
+        place = self.source[json_key(field)]
+        if json_key(field) != field.name:
+            return _Part(place, place.cast(_outline_type(field.dataType)), self.depth)
+        return _Part(place, f"{self.outline}.{quoted(field.name)}", self.depth)
+
+    def is_present(self, data_type: T.DataType) -> str:
+        """The outline of a struct, array or map is also null if the value has another shape."""
+        return f"{self.source.text if isinstance(data_type, _NOT_TEXT) else self.outline} IS NOT NULL"
 
 
 def _outline_type(data_type: T.DataType) -> str:
-    """The declared structs with text at the leaves. One cast to it extracts all their scalars."""
-    if not isinstance(data_type, T.StructType):
-        return "string"
-    fields = filter(_is_outlined, data_type)
-    return f"struct<{','.join(f'{quoted(field.name)}:{_outline_type(field.dataType)}' for field in fields)}>"
+    if isinstance(data_type, T.StructType):
+        fields = (field for field in data_type if json_key(field) == field.name)
+        return f"struct<{','.join(f'{quoted(field.name)}:{_outline_type(field.dataType)}' for field in fields)}>"
+    return _OUTLINE_TYPES.get(type(data_type), "string")
+
+
+def _with_outline(source: Json, data_type: T.DataType, depth: int, body: Callable[[_Part], str]) -> str:
+    name = f"_outline{depth}"
+    return let(name, source.cast(_outline_type(data_type)), body(_Part(source, name, depth + 1)))
 
 
-def _read(source: Json, data_type: T.DataType, outline: str | None, depth: int) -> str:
+def _read(part: _Part, data_type: T.DataType) -> str:
     if isinstance(data_type, T.VariantType):
-        return source.variant
+        return part.outline
     if isinstance(data_type, T.ArrayType):
-        return _read_each(elements(source, data_type), data_type.elementType, depth)
+        return _read_each(elements(part.source, data_type, part.outline), data_type.elementType, part.depth)
     if isinstance(data_type, T.MapType):
-        return _read_map(source, data_type, depth)
-    if outline is None:
-        name = f"_outline{depth}"
-        return let(name, source.cast(_outline_type(data_type)), _read(source, data_type, name, depth + 1))
+        return _read_map(part, data_type)
     if isinstance(data_type, T.StructType):
-        fields = {}
-        for field in data_type:
-            part = f"{outline}.{quoted(field.name)}" if _is_outlined(field) else None
-            fields[field.name] = _read(source[json_key(field)], field.dataType, part, depth)
-        return f"IF({outline} IS NULL, NULL, {struct_of(fields)})"
-    return read_scalar(Loose(outline, source.variant), data_type)
+        fields = {field.name: _read(part.field(field), field.dataType) for field in data_type}
+        return f"IF({part.outline} IS NULL, NULL, {struct_of(fields)})"
+    return read_scalar(Loose(part.outline, part.source), data_type)
 
 
-def elements(source: Json, data_type: T.ArrayType) -> str:
-    """The elements of a declared array. A lone value counts as one, unless it was declared without nulls."""
-    if not data_type.containsNull:
-        return source.items
-    return f"coalesce({source.items}, IF({source.text} IS NULL, NULL, array({source.variant})))"
+def _read_item(item: str, data_type: T.DataType, depth: int) -> str:
+    return _with_outline(Json(item), data_type, depth, lambda part: _read(part, data_type))
 
 
 def _read_each(variants: str, data_type: T.DataType, depth: int) -> str:
     item = f"_item{depth}"
-    return f"transform({variants}, {item} -> {_read(Json(item), data_type, None, depth + 1)})"
+    return f"transform({variants}, {item} -> {_read_item(item, data_type, depth)})"
 
 
-def _read_map(source: Json, data_type: T.MapType, depth: int) -> str:
-    key, item, keys = f"_key{depth}", f"_item{depth}", f"_keys{depth}"
-    value = _read(Json(item), data_type.valueType, None, depth + 1)
-    entries = f"transform_values({source.fields}, ({key}, {item}) -> {value})"
+def _read_map(part: _Part, data_type: T.MapType) -> str:
+    key, item, keys = f"_key{part.depth}", f"_item{part.depth}", f"_keys{part.depth}"
+    value = _read_item(item, data_type.valueType, part.depth)
+    entries = f"transform_values({part.outline}, ({key}, {item}) -> {value})"
     if isinstance(data_type.keyType, T.StringType):
         return entries
-    typed_keys = _read_each(f"CAST({source.keys} AS ARRAY<VARIANT>)", data_type.keyType, depth)
+    typed_keys = _read_each(f"CAST(map_keys({part.outline}) AS ARRAY<VARIANT>)", data_type.keyType, part.depth)
     all_distinct = f"size(array_distinct(array_compact({keys}))) = size({keys})"
     return let(keys, typed_keys, f"IF({all_distinct}, map_from_arrays({keys}, map_values({entries})), NULL)")
 
 
+def _record_faults(whole: _Part, typed: str, schema: T.StructType) -> str:
+    faults = []
+    for field in schema:
+        part, value = whole.field(field), f"{typed}.{quoted(field.name)}"
+        if not field.nullable:
+            faults.append(Fault(field.name, "missing", f"{value} IS NULL AND NOT {part.is_present(field.dataType)}"))
+        if conditions := _unreadable(part, value, field.dataType):
+            faults.append(Fault(field.name, "unreadable", any_of(conditions)))
+    return f"""CASE
+        WHEN {typed} IS NULL AND {whole.source.variant} IS NULL THEN {faults_of([Fault(WHOLE_RECORD, "not_json")])}
+        WHEN {typed} IS NULL OR {_is_empty_object(whole.source, typed, schema)}
+            THEN {faults_of([Fault(WHOLE_RECORD, "not_object")])}
+        ELSE {faults_of(faults)} END"""
+
+
 def _is_empty_object(source: Json, typed: str, schema: T.StructType) -> str:
     """Rendering an object as text is costly, so a filled field among the first few settles it."""
     unfilled = [f"{typed}.{quoted(name)} IS NULL" for name in schema.names[:2]]
-    return " AND ".join([*unfilled, f"{source.text} = '{{}}'"])
+    return " AND ".join([f"{typed} IS NOT NULL", *unfilled, f"{source.text} = '{{}}'"])
 
 
-def _unreadable(source: Json, typed: str, data_type: T.DataType, depth: int) -> list[str]:
-    """Conditions, any of which means that ``source`` holds something that ``typed`` lost."""
+def _unreadable(part: _Part, typed: str, data_type: T.DataType) -> list[str]:
+    """Conditions, any of which means that the source holds something that ``typed`` lost."""
     if isinstance(data_type, _ALWAYS_READABLE):
         return []
-    lost = [f"{typed} IS NULL AND {source.text} IS NOT NULL"]
+    lost = [f"{typed} IS NULL AND {part.is_present(data_type)}"]
     if isinstance(data_type, T.ArrayType):
-        inside = _any_unreadable(elements(source, data_type), typed, data_type.elementType, depth)
+        items = elements(part.source, data_type, part.outline)
+        inside = _any_unreadable(items, typed, data_type.elementType, part.depth)
         return inside if data_type.containsNull else lost + inside
     if isinstance(data_type, T.MapType):
-        values = f"map_values({source.fields})"
-        return lost + _any_unreadable(values, f"map_values({typed})", data_type.valueType, depth)
+        values = f"map_values({part.outline})"
+        return lost + _any_unreadable(values, f"map_values({typed})", data_type.valueType, part.depth)
     if isinstance(data_type, T.StructType):
-        lost.append(_is_empty_object(source, typed, data_type))
+        lost.append(_is_empty_object(part.source, typed, data_type))
         for field in data_type:
             value = f"{typed}.{quoted(field.name)}"
-            lost += _unreadable(source[json_key(field)], value, field.dataType, depth)
+            lost += _unreadable(part.field(field), value, field.dataType)
             if not field.nullable:
                 lost.append(f"{typed} IS NOT NULL AND {value} IS NULL")
     return lost
 
 
 def _any_unreadable(variants: str, typed: str, data_type: T.DataType, depth: int) -> list[str]:
-    item, value = f"_item{depth}", f"_value{depth}"
-    conditions = _unreadable(Json(item), value, data_type, depth + 1)
+    """An element's outline is not bound here: it is only needed, and then cast again, where typing left a null."""
+    item, value = Json(f"_item{depth}"), f"_value{depth}"
+    conditions = _unreadable(_Part(item, item.cast(_outline_type(data_type)), depth + 1), value, data_type)
     if not conditions:
         return []
-    return [f"array_contains(zip_with({variants}, {typed}, ({item}, {value}) -> {any_of(conditions)}), true)"]
+    return [f"array_contains(zip_with({variants}, {typed}, ({item.root}, {value}) -> {any_of(conditions)}), true)"]

@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from tidemark.functions.faults import FAULTS, IS_REJECTED, IS_VALID, RAW, TOO_LARGE, Fault, faults_of
 from tidemark.functions.json_text import Json, is_too_large, parse_json
-from tidemark.functions.sql import aliased, quoted, struct_of
-from tidemark.functions.typed_json import read_json, record_faults
+from tidemark.functions.sql import aliased, let, quoted, struct_of
+from tidemark.functions.typed_json import read_record
 
 # The parsed record while a row is being typed.
 RECORD = Json("_json")
@@ -68,11 +68,10 @@ def conform(rows: DataFrame, column: str, fields: T.StructType | str, shape: Sha
         if clashes := others.keys() & columns.keys():
             raise ValueError(f"declared fields clash with input columns: {sorted(clashes)}")
         columns = others | columns
+    gave_up = f"_typed.record IS NULL AND {RECORD.root} IS NULL AND {is_too_large(quoted(column))}"
+    results = {record: "_typed.record", FAULTS: f"IF({gave_up}, {faults_of([TOO_LARGE])}, _typed.faults)"}
     parsed = computed_once(rows, {RECORD.root: parse_json(quoted(column))})
-    typed = computed_once(parsed, {record: read_json(RECORD, schema)})
-    gave_up = f"{RECORD.root} IS NULL AND {is_too_large(quoted(column))}"
-    faults = f"IF({gave_up}, {faults_of([TOO_LARGE])}, {record_faults(RECORD, record, schema)})"
-    checked = computed_once(typed, {FAULTS: faults})
+    checked = parsed.selectExpr("*", f"inline(array({let('_typed', read_record(RECORD, schema), struct_of(results))}))")
     return checked.selectExpr(*aliased(columns), FAULTS, f"IF({IS_REJECTED}, {quoted(column)}, NULL) AS {RAW}")
 
 

@@ -24,9 +24,9 @@ from tidemark.functions.json_text import Json, is_too_large, json_text, parse_js
 from tidemark.functions.nested import type_at
 from tidemark.functions.reshape import value_at
 from tidemark.functions.sql import aliased, all_of, any_of, array_of, first_match, let, literal, struct_of
-from tidemark.functions.typed_json import read_json, record_faults
+from tidemark.functions.typed_json import read_record
 from tidemark.operators.changes import IS_DELETE, ChangeRules, latest_state
-from tidemark.operators.conform import RECORD, Columns, computed_once, declared_columns, valid_rows
+from tidemark.operators.conform import RECORD, Columns, declared_columns, valid_rows
 from tidemark.operators.joins import IS_PARENT, Link, never_broadcast
 from tidemark.sources.landing import Landing
 from tidemark.sources.table import ORIGIN, SEQUENCE, JsonTable, Mode, scope_condition
@@ -195,12 +195,13 @@ def unwrap_pages(pages: DataFrame, tables: Sequence[PageTable]) -> DataFrame:
 
 def type_records(pages: DataFrame, tables: Sequence[PageTable]) -> DataFrame:
     """`unwrap_pages` plus the faults of each record and its typed struct, in ``_record<i>`` for the i-th table."""
-    typed, faults = {}, {is_too_large(RAW): faults_of([TOO_LARGE]), BROKEN_PAGE.condition: faults_of([BROKEN_PAGE])}
+    read = {str(index): f"IF({t.owns_page}, {read_record(RECORD, t.schema)}, NULL)" for index, t in enumerate(tables)}
+    faults = {is_too_large(RAW): faults_of([TOO_LARGE]), BROKEN_PAGE.condition: faults_of([BROKEN_PAGE])}
     for index, table in enumerate(tables):
-        typed[f"_record{index}"] = f"IF({table.owns_page}, {read_json(RECORD, table.schema)}, NULL)"
-        own_faults = record_faults(RECORD, f"_record{index}", table.schema)
-        faults[table.owns_page] = f"concat({own_faults}, {faults_of(missing(table.context))})"
-    return computed_once(computed_once(unwrap_pages(pages, tables), typed), {FAULTS: first_match(faults)})
+        faults[table.owns_page] = f"flatten(array(_read.`{index}`.faults, {faults_of(missing(table.context))}))"
+    records = {f"_record{index}": f"_read.`{index}`.record" for index in read}
+    results = struct_of({**records, FAULTS: first_match(faults)})
+    return unwrap_pages(pages, tables).selectExpr("*", f"inline(array({let('_read', struct_of(read), results)}))")
 
 
 # Chooses, from the columns of one of several tables, the columns that they have in common.
