@@ -27,10 +27,13 @@ from tidemark.llm.burrows_wheeler import repeated_windows
 from tidemark.llm.tasks import DOC_ID, Columns, map_groups, map_texts, written
 from tidemark.operators.joins import lookup
 
-_ANCHOR_BYTES = 32
+# Long enough that phrases which recur by chance seldom share an anchor.
+_ANCHOR_BYTES = 64
 # An anchor is rare up to this many occurrences, and then follows a region of this many bytes.
 _RARE = 16
 _REGION_BYTES = 2048
+# Whole windows follow a region however frequent they are, as one this short has few distinct stretches.
+_WINDOW_REGION_BYTES = 64
 _SLICE_BYTES = 128 << 10
 
 _NAME = "unhex(left(sha2(text, 256), 32))"
@@ -59,7 +62,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
     starts = f"filter(runs, (run, i) -> i = 0 OR run.start > runs[i - 1].stop + {reach})"
     stops = f"filter(runs, (run, i) -> i = size(runs) - 1 OR runs[i + 1].start > run.stop + {reach})"
     spans = f"zip_with({starts}, {stops}, (one, other) -> struct(one.start AS start, other.stop + {reach} AS stop))"
-    marked = lookup(texts, found, ["piece"], "left").selectExpr("doc_id", "text", f"coalesce({spans}, array()) AS spans")
+    marked = lookup(texts, found, ["piece"], "left").selectExpr("*", f"coalesce({spans}, array()) AS spans")
     between = "(start, stop) -> string(substr(text, start + 1, stop - start))"
     kept = f"binary(array_join(zip_with(array(0) || spans.stop, spans.start || array(length(text)), {between}), ''))"
     return marked.selectExpr("doc_id", "bigint(length(text)) AS n_bytes", "spans", f"{kept} AS kept")
@@ -93,14 +96,16 @@ def _shared_stretches(pieces: DataFrame, length: int, anchor_bytes: int) -> Data
     """The ``text`` of all windows that share their anchor, as stretches with their ``start`` and ``route``."""
     schema = "piece BINARY, start INT, stop INT, anchor BIGINT, occurrences BIGINT"
     runs = written(map_texts(pieces, partial(_anchor_runs, length=length, width=anchor_bytes), schema, _SLICE_BYTES))
+    follows, region = ("true", _WINDOW_REGION_BYTES) if anchor_bytes == length else (f"total <= {_RARE}", _REGION_BYTES)
     anchors = runs.groupBy("anchor").agg(
-        F.expr("sum(occurrences) AS total"), F.expr(f"min(xxhash64(piece, start DIV {_REGION_BYTES})) AS region")
+        F.expr("sum(occurrences) AS total"), F.expr(f"min(xxhash64(piece, start DIV {region})) AS region")
     )
-    routes = written(anchors.where("total > 1").selectExpr("anchor", f"IF(total <= {_RARE}, region, anchor) AS route"))
+    routes = written(anchors.where("total > 1").selectExpr("anchor", f"IF({follows}, region, anchor) AS route"))
     routed = lookup(runs.drop("occurrences"), routes, ["anchor"]).groupBy("piece")
     routed = written(routed.agg(F.expr("sort_array(collect_set(struct(start, stop, route))) AS runs")))
     schema = "piece BINARY, start INT, route BIGINT, copies BIGINT, text BINARY"
-    stretches = map_texts(lookup(pieces, routed, ["piece"]), partial(_cut_stretches, length=length), schema, _SLICE_BYTES)
+    cut = partial(_cut_stretches, length=length)
+    stretches = map_texts(lookup(pieces, routed, ["piece"]), cut, schema, _SLICE_BYTES)
     return written(stretches.selectExpr("*", f"{_NAME} AS stretch"))
 
 
