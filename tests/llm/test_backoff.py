@@ -14,9 +14,9 @@ def ngrams_of(texts, order: int) -> Counter:
     return Counter(tuple(w[i : i + n]) for w in rows for n in range(order + 1) for i in range(len(w) - max(n - 1, 0)))
 
 
-def brute_force(rows, order: int = 3, reference=None) -> list[tuple]:
+def brute_force(rows, order: int = 3, trusted=None) -> list[tuple]:
     """The recursive definition. The empty n-gram is counted once per word."""
-    counts = ngrams_of(reference or [text for _, text in rows], order)
+    counts = ngrams_of(trusted or [text for _, text in rows], order)
 
     def score(ngram: tuple, own: Counter) -> float:
         if not ngram:
@@ -27,7 +27,7 @@ def brute_force(rows, order: int = 3, reference=None) -> list[tuple]:
 
     result = []
     for doc_id, text in rows:
-        words, own = words_of((text or "").lower()), ngrams_of([] if reference else [text], order)
+        words, own = words_of((text or "").lower()), ngrams_of([] if trusted else [text], order)
         longest = [tuple(words[max(i + 1 - order, 0) : i + 1]) for i in range(len(words))]
         total = sum(math.log10(score(ngram, own)) for ngram in longest)
         missed = sum(counts[ngram] == own[ngram] for ngram in longest)
@@ -54,14 +54,14 @@ def test_odd_rows_over_many_blocks_and_shards(spark):
 
 def test_stored_counts_score_another_corpus(spark, tmp_path):
     prose = Prose(2, vocabulary=40)
-    reference, rows = [prose.text(100) for _ in range(30)], [(n, f"{prose.text(n)} unseen") for n in range(20)]
-    counted = count_ngrams(documents(spark, reference), block_bytes=2000, shard_ngrams=700)
+    trusted, rows = [prose.text(100) for _ in range(30)], [(n, f"{prose.text(n)} unseen") for n in range(20)]
+    counted = count_ngrams(documents(spark, trusted), block_bytes=2000, shard_ngrams=700)
     counted.write.parquet(str(tmp_path / "counts"))
     counts = spark.read.parquet(str(tmp_path / "counts"))
     stored = rows_of(counts, "n", "explode(counts)")
-    assert stored == sorted((len(ngram), count) for ngram, count in ngrams_of(reference, 3).items() if ngram)
+    assert stored == sorted((len(ngram), count) for ngram, count in ngrams_of(trusted, 3).items() if ngram)
     scores = backoff_scores(documents(spark, rows), counts, block_bytes=1000, shard_ngrams=450)
-    assert_same_rows(scores, brute_force(rows, reference=reference))
+    assert_same_rows(scores, brute_force(rows, trusted=trusted))
 
 
 def test_tables_without_words(spark):
