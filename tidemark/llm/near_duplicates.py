@@ -74,7 +74,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = DEFAULT_SIM
     classes = written(connected_groups(homes, "doc_id", links).withColumnRenamed("group_key", "class_id"))
     links = classes.select("doc_id", "class_id")
     pending = _may_still_link(_unsettled(lookup(members, classes, ["doc_id"])), suspects, similarity)
-    if not pending.where("class_id != leader").isEmpty():
+    if not pending.where("class_id != leader.class_id").isEmpty():
         visits = _remaining_tiles(pending, similarity).join(suspects, "doc_id")
         links = links.union(_merges(visits.select("tile", "class_id", "buckets", "text"), similarity))
     grouped = connected_groups(docs.selectExpr(DOC_ID), "doc_id", links)
@@ -92,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 
 
 def _bucket_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id`` and ``size`` for each ``bucket`` of two or more documents, with its ``load`` and a random ``pivot``."""
+    """The members of each ``bucket`` of two or more documents, with its ``load`` and a random ``pivot``."""
 
     def sign(rows: pa.RecordBatch) -> Columns:
         bags = shingle_bags(rows["text"], similarity.shingle_words)
@@ -136,7 +136,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
     """The members of buckets that span several classes and tiles, with the largest class there as ``leader``."""
     buckets = members.groupBy("bucket").agg(
         F.expr("min(class_id) < max(class_id) AND min(home) < max(home) AS unsettled"),
-        F.expr("max_by(class_id, struct(group_size, xxhash64(class_id))) AS leader"),
+        F.expr("max(struct(group_size, xxhash64(class_id) AS lot, class_id)) AS leader"),
         F.expr("min(size) AS smallest"),
     )
     found = lookup(members, buckets.where("unsettled"), ["bucket"])
@@ -164,21 +164,25 @@ def _may_still_link(members: DataFrame, suspects: DataFrame, similarity: Similar
 
 def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id``, ``class_id`` and a ``tile`` for each pair of blocks that may hold a link in some bucket."""
-    # A large class gets blocks of its own. Others join those that follow the same leader.
-    is_large = f"group_size * {_LOAD} > {similarity.block_load}"
+    # A large class gets blocks of its own. All others around it share a few, by following their largest leader.
+    is_large = f"bool_or(group_size * {_LOAD} > {similarity.block_load})"
     documents = members.groupBy("doc_id").agg(
-        F.expr("max(size) AS size"), F.expr(f"min(IF({is_large}, xxhash64(class_id, 1), xxhash64(leader))) AS family")
+        F.expr("max(size) AS size"), F.expr(f"IF({is_large}, xxhash64(min(class_id)), xxhash64(max(leader))) AS family")
     )
     placed = members.join(_with_blocks(documents, similarity).select("doc_id", "block"), "doc_id")
-    placed = written(placed.selectExpr("bucket", "block", "class_id = leader AS leads", "doc_id", "class_id"))
-    cells = placed.select("bucket", "block", "leads").distinct()
+    placed = written(placed.selectExpr("bucket", "block", "class_id = leader.class_id AS leads", "doc_id", "class_id"))
+    cell = ["bucket", "block", "leads"]
+    cells = placed.select(cell).distinct()
     pairs = cells.join(cells.where("NOT leads").selectExpr("bucket", "block AS other"), "bucket")
     ends = pairs.selectExpr(
         "bucket",
         "xxhash64(least(block, other), greatest(block, other)) AS tile",
         "stack(2, block, leads, other, false) AS (block, leads)",
     )
-    return placed.join(ends, ["bucket", "block", "leads"]).select("tile", "doc_id", "class_id").distinct()
+    # The buckets of a document mostly name the same tiles, so they are united before each becomes a row.
+    tiles = lookup(placed, ends.groupBy(cell).agg(F.collect_set("tile").alias("tiles")), cell)
+    united = tiles.groupBy("doc_id", "class_id").agg(F.expr("array_distinct(flatten(collect_set(tiles))) AS tiles"))
+    return united.selectExpr("explode(tiles) AS tile", "doc_id", "class_id")
 
 
 def _merges(visits: DataFrame, similarity: Similarity) -> DataFrame:
