@@ -70,7 +70,10 @@ class Archive:
             else:
                 member = io.BufferedReader(_GzipMember(self._file))
                 while member.peek(1):
-                    yield self.position, _read_record(member)
+                    record = _read_record(member)
+                    # Looking ahead verifies the checksum of a member that ends here, before its record is given out.
+                    member.peek(1)
+                    yield self.position, record
             self.position = self._file.tell()
 
     def _skip_entry(self, offset: int) -> int:
