@@ -45,6 +45,13 @@ def test_history_is_the_same_in_any_batches_and_buckets(spark, tmp_path, buckets
     assert table.received().count() == len({row[:2] for row in rows if row[0] is not None})
 
 
+def test_a_delete_that_comes_before_any_version_still_closes_one(spark, tmp_path):
+    table = HistoryTable(spark, str(tmp_path), RULES)
+    for change in [("a", 5, True, 1, None), ("a", 1, False, 2, "A")]:
+        table.apply(frame(spark, FEED, [change]))
+    assert rows_of(table.read(), "valid_from", "valid_to") == [(1, 5)]
+
+
 @pytest.mark.parametrize(("kind", "name"), [(LatestTable, RECEIVED), (HistoryTable, ROWS)])
 def test_a_batch_rewrites_only_the_buckets_that_it_touches(spark, tmp_path, kind, name):
     table = kind(spark, str(tmp_path), RULES, buckets=4)

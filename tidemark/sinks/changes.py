@@ -89,7 +89,7 @@ class HistoryTable(LatestTable):
         batch, buckets = self.received(slice(first_new, None)), self._touched(first_new)
         super()._merge(first_new)
         if not self.folder.paths(ROWS):
-            self._rewrite(ROWS, history(batch, self.rules), buckets)
+            self._rewrite(ROWS, history(self.received(partitions=buckets), self.rules), buckets)
             return
         self.folder.declare(ROWS, without_deletes(batch).schema)
         changes, _ = split_by_keys(self.received(partitions=buckets), batch, self.rules)
