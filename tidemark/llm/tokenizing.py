@@ -16,6 +16,8 @@ from tokenizers import Tokenizer
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 40
 
+_WORDS_PER_CALL = 128
+_DIVIDER = " ^ "
 _SPACING_PROBE = " It's  2 o'clock,\n\nÜber\tall. "
 
 
@@ -59,16 +61,26 @@ class Vocabulary:
         encodings = _worker_state(self)[0].encode_batch_fast(texts, add_special_tokens=False)
         return [self._packed(encoding.ids) for encoding in encodings]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Every text costs the tokenizer as much again as a word, so words go in as one text and are cut apart.
+
+        A word that encodes like the divider gives too many parts, and then they are encoded one by one.
+        """
+        joined, divider = self._encode([_DIVIDER.join(words), _DIVIDER])
+        parts = joined.split(divider) if divider else []
+        is_clean_cut = len(parts) == len(words) and not any(len(part) % self.id_bytes for part in parts)
+        return parts if is_clean_cut else self._encode(words)
+
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         distinct, known = coded.dictionary.to_numpy(zero_copy_only=False), _worker_state(self)[1]
         ids = list(map(known.get, distinct))
         missing = [index for index, found in enumerate(ids) if found is None]
-        for first in range(0, len(missing), 1024):
-            indexes = missing[first : first + 1024]
+        for first in range(0, len(missing), _WORDS_PER_CALL):
+            indexes = missing[first : first + _WORDS_PER_CALL]
             new_words = distinct[indexes].tolist()
-            for index, word, encoded in zip(indexes, new_words, self._encode(new_words), strict=True):
+            for index, word, encoded in zip(indexes, new_words, self._encode_words(new_words), strict=True):
                 ids[index] = encoded
                 if len(known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
                     known[word] = encoded
