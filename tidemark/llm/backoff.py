@@ -75,7 +75,7 @@ def backoff_scores(
     Words are lower-cased and split at white space. The first words of a text start from the longest n-gram
     that they have. A word never seen among N backs off once more, to 1 / (N + 1). Texts of any length are
     scored whole. A null or empty text scores 0 and has no perplexity. Ids play no part: rows with a null or
-    repeated id are documents like any other.
+    repeated id are documents like any other. Other columns are ignored, and an empty table gives no rows.
     """
     blocks, words = _word_blocks(docs, block_bytes)
     known_words = words

@@ -119,7 +119,8 @@ def check_turns(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
     last turn that may not be last, ``unfinished``. After a fault the machine goes on from that turn's role.
 
     No row is dropped. A null role or text is empty, and a null ``conv_id`` is one conversation. Turns without
-    a number come last. Ties are ordered by role and text, and a repeated row is a second turn.
+    a number come last. Ties are ordered by role and text, and a repeated row is a second turn. Other columns
+    are ignored, and an empty table gives no rows.
     """
 
     def neighbours(rows: DataFrame, timeline: Timeline) -> DataFrame:

@@ -70,6 +70,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text is used, all of it. A text that is null or has no letter is `UNDETERMINED` with score 0,
     as is every text if the model knows no language. A prediction below the model's lowest score keeps its
     language but is not accepted. Ties go to the first language by code point. Ids may be null or repeated.
+    Other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -59,7 +59,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     A null or empty text has size 0 and is copied at its source's rate. A null source is a source, and a
     null id an id. Rows with the same id, source and text are decided together, like one longer document.
-    Texts of any length are counted whole, and an empty table gives an empty plan.
+    Texts of any length are counted whole. Other columns are ignored, and an empty table gives an empty plan.
     """
     sizes, targets, copies = _decide(docs, mixture)
     planned = lookup(lookup(sizes, copies, _UNIT), targets, ["source"])

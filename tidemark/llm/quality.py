@@ -132,7 +132,8 @@ def judge_quality(
 
     A null or empty text has no words and fails the base rules. Texts of any length are counted whole. A
     null language or source is a group of its own. A signal exactly on a fence passes. Ids play no part,
-    so rows with a null or repeated id each get their verdict, and each counts in the sketches.
+    so rows with a null or repeated id each get their verdict, and each counts in the sketches. Other columns
+    are ignored, and an empty table gives no rows.
     """
     statistics = materialize(text_statistics(docs))
     sketches = signal_sketches(statistics, rules)

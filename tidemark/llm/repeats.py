@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, shard_bytes: int = 1 <
     transform, which needs about a hundred times as much memory; it never changes the result.
 
     A null text is empty. Texts of any length are searched whole. Ids play no part, so they may be null, and
-    a repeated row is a second occurrence of its text.
+    a repeated row is a second occurrence of its text. Other columns are ignored, and an empty table gives no rows.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be 8 or more")

@@ -54,7 +54,8 @@ def write_warc(
     ``gzip_level`` is None. Returns each file's ``name`` and number of ``records``.
 
     A null payload is empty, and a null URL is ``about:blank``. A page without an id is always a response.
-    Repeated rows each get a record; those that agree in id and payload share their record id.
+    Repeated rows each get a record; those that tie in id and payload have the same type and record id.
+    Payloads of any length are written whole. Other columns are ignored, and an empty table gives no file.
     """
     spark = pages.sparkSession
     folder, date = unused_folder(spark, folder), captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
