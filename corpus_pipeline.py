@@ -1,6 +1,9 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
-Every stage takes (spark, docs, sf_dir). All but the last return the columns of ``documents``.
+Every stage takes (spark, docs, sf_dir). All but the last return the rows of ``documents`` unchanged, with
+any further columns whatever their names. Every stage reads texts whole, takes a null language or source
+as a value of its own, keeps rows without an id unless their text is the reason to drop them, and makes
+an empty table of an empty one. Repeated rows share their fate, except that `near_dedup` keeps one.
 """
 
 from __future__ import annotations
