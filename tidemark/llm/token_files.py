@@ -6,7 +6,7 @@ share a dictionary that is trained on serialized id arrays. A folder holds:
     dictionary.zdict    the dictionary
     tokens-NNNNN.bin    `MAGIC`, the bytes per id, the dictionary's SHA-256, then frames in order of doc_id
     index/              Parquet: doc_id, start, n_tokens, shard, and the offset and length of its frame
-    manifest.json       the format and the hashes of dictionary and tokenizer; written last
+    manifest.json       the format, the number of shards, the hashes of dictionary and tokenizer; written last
 """
 
 from __future__ import annotations
@@ -88,6 +88,7 @@ def write_token_files(
 
     manifest = {
         "format": MAGIC.decode(),
+        "shards": index.selectExpr("coalesce(max(shard) + 1, 0)").first()[0],
         "id_bytes": vocabulary.id_bytes,
         "end_id": vocabulary.end_id,
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
@@ -144,7 +145,7 @@ def read_token_files(
     index, buffer_bytes = spark.read.schema(_INDEX).parquet(f"{folder}/index"), 1 << 20
     if wanted is not None:
         index, buffer_bytes = index.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi"), 4096
-    entries = index.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
+    entries = index.repartitionById(max(manifest["shards"], 1), "shard")
     schema = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, stored_bytes BIGINT, ids "
     return map_batches(
         entries.sortWithinPartitions("shard", "offset"), read_frames, schema + ("BINARY" if as_bytes else "ARRAY<INT>")
