@@ -18,7 +18,7 @@ from tests.support import all_jobs, assert_same_rows, at, rows_of
 from tidemark.jobs import collaborators, custom, tickets
 from tidemark.sinks.appends import SliceTable
 from tidemark.sinks.changes import AuditedLatestTable
-from tidemark.sinks.destination import RECEIVED
+from tidemark.sinks.destination import RECEIVED, LostProgressError
 from tidemark.sinks.snapshots import RefusedSnapshotError, SnapshotHistory
 from tidemark.sources.crm import CATALOG
 from tidemark.sources.landing import LANDED_SCHEMAS
@@ -97,6 +97,10 @@ def test_an_older_sync_that_lands_last_redoes_only_the_reports_from_it_on(spark,
     stored = AuditedLatestTable(spark, f"{zone.workspace}/tables/tickets_by_sync", tickets.RULES)
     assert rows_of(stored.read(), "ticket_id", "status") == [(7, "new"), (8, "open")]
 
+    without_first_sync = zone.read(tickets.CHANGES).where("sync_no > 1")
+    with pytest.raises(LostProgressError, match="sync 1"):
+        stored.merge_syncs(without_first_sync.union(without_first_sync), "sync_no")
+
 
 def test_a_backfill_fetches_only_the_days_that_are_new_or_have_grown(spark, zone):
     def land(*days):

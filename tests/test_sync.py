@@ -21,12 +21,11 @@ from tidemark.plans.export_files import ExportSync
 from tidemark.plans.resume import request_cursors
 from tidemark.plans.router import PageRouter
 from tidemark.plans.spec import entries_from_spec
-from tidemark.sinks.destination import Destination, RejectedRowsError
+from tidemark.sinks.destination import Destination, LostProgressError, RejectedRowsError
 from tidemark.sinks.snapshots import RefusedSnapshotError
 from tidemark.sources import code, usage
 from tidemark.sources.catalog import SourceCatalog
 from tidemark.sources.helpdesk import TICKET_FEED
-from tidemark.streaming.feed import LostProgressError
 
 
 def issue(number, day, state="open", **more):

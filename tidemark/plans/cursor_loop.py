@@ -33,6 +33,7 @@ def run_all_syncs(
     """
     sizes = version_sizes(changes, sync)
     if destination.progress.keys() & sync_progress(destination.pending_syncs(sizes)).keys():
+        destination.check_still_landed(sizes)
         cursors.reset()
         destination.reset()
     for run, size in sizes.items():

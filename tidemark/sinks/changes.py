@@ -110,6 +110,7 @@ class AuditedLatestTable(LatestTable):
         pending = self.pending_syncs(sizes)
         settled = {number: size for number, size in sizes.items() if number not in pending}
         if not self.is_loaded or self.progress.keys() & sync_progress(pending).keys():
+            self.check_still_landed(sizes)
             self._restart(changes.where(one_of(field_path(sync), settled)), settled, pending)
         for number, size in pending.items():
             batch = changes.where(f"{field_path(sync)} = {number}")

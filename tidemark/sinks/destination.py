@@ -6,6 +6,7 @@ import dataclasses
 import itertools
 import json
 import logging
+import math
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
@@ -21,6 +22,8 @@ from tidemark.sinks.folder import EVERYTHING, TableFolder
 
 RECEIVED, REJECTED, ROWS = "received", "rejected", "rows"
 
+_SYNC = "sync "
+
 _log = logging.getLogger(__name__)
 
 
@@ -28,9 +31,13 @@ class RejectedRowsError(ValueError):
     """A strict destination was given rows with faults."""
 
 
+class LostProgressError(RuntimeError):
+    """Stored rows, saved progress and landed input no longer belong together, so going on would skip or repeat rows."""
+
+
 def sync_progress(sizes: Mapping[int, int]) -> dict[str, int]:
     """Progress that records how many rows each numbered sync had. Rows that land later under its number then show."""
-    return {f"sync {number}": size for number, size in sizes.items()}
+    return {f"{_SYNC}{number}": size for number, size in sizes.items()}
 
 
 class Destination:
@@ -86,6 +93,13 @@ class Destination:
         """Of the rising syncs and their sizes, the first that `sync_progress` lacks or shows smaller, and all later."""
         return dict(itertools.dropwhile(lambda sync: self.has_applied(sync_progress(dict([sync]))), sizes.items()))
 
+    def check_still_landed(self, sizes: Mapping[int, int], since: float = -math.inf) -> None:
+        """Raise unless every applied sync from ``since`` on could be applied again from rows of these sizes."""
+        for feed, applied in self.progress.items():
+            number = int(feed.removeprefix(_SYNC))
+            if number >= since and sizes.get(number, 0) < applied:
+                raise LostProgressError(f"late rows need {feed} to be applied again, but rows of it have been removed")
+
     def holds(self, schema: T.StructType) -> bool:
         """Whether the table has been loaded, and already has every field of ``schema``."""
         stored = self.folder.schema(RECEIVED)

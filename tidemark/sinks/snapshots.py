@@ -144,6 +144,7 @@ class SnapshotHistory(_Versioned):
             raise RefusedSnapshotError(f"snapshot {older[0]} is older than the last one applied, {last}")
         with self.folder.commit():
             if again:
+                self.check_still_landed(sizes, since=again[0])
                 self._take_back(again)
             self._new_versions = list(pending)
             wanted = f"{self.rules.sequence} >= {min(pending)}" if self.is_loaded else "true"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.files import Files
-from tidemark.sinks.destination import Destination
+from tidemark.sinks.destination import Destination, LostProgressError
 
 STREAM = "stream"
 
@@ -17,10 +17,6 @@ STREAM = "stream"
 Store = Callable[[DataFrame, Mapping[str, int]], object]
 
 
-class LostProgressError(RuntimeError):
-    """Stored rows and saved offsets no longer belong together, so going on would skip or repeat input."""
-
-
 def start_batches(
     stream: DataFrame, destination: Destination, store: Store, feed: str = STREAM, every: str | None = None
 ) -> StreamingQuery:
