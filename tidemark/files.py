@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds ``location``. Nothing here deletes or overwrites."""
+    """The Hadoop file system that holds ``location``. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -58,3 +58,8 @@ class Files:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(path)
+
+    def create_scratch(self, path: str, rows: DataFrame) -> None:
+        """Write a new Parquet folder that is removed when the application ends. An existing path is an error."""
+        rows.write.mode("errorifexists").parquet(path)
+        self._system.deleteOnExit(self._path(path))

@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 CONCURRENT_JOBS = 8
@@ -55,9 +57,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     Unlike a cache this cuts the lineage, survives lost executors and lets each reader prune columns.
+    The files last until the application ends.
     """
     spark, path = rows.sparkSession, new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
+    Files(spark, path).create_scratch(path, rows)
     return spark.read.schema(rows.schema).parquet(path)
 
 
