@@ -26,6 +26,8 @@ from tidemark.operators.joins import lookup
 
 _LEAKS = "doc_id BIGINT, text_hash BIGINT, item_id BIGINT, cosine DOUBLE, lcs_share DOUBLE, has_answer BOOLEAN"
 _TILE = 512
+# The terms of a passage are marked in a table of this size. A clash lets a candidate pass, and never stops one.
+_TERM_SLOTS = 2048
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ def find_leaks(
     Beside ``doc_id``, its ``text_hash`` and ``item_id`` come the evidence: ``cosine``, ``lcs_share`` and
     ``has_answer``. Case and punctuation are ignored, and texts of any length are searched whole. Null and
     empty texts match nothing on either side, nor does an empty table. Ids play no part, so they may be null
-    or repeated.
+    or repeated; a repeated item counts once. A share exactly at its threshold is a leak. Other columns are ignored.
     """
     texts = docs.selectExpr(DOC_ID, "xxhash64(text) AS text_hash", TEXT)
     answer = F.make_valid_utf8(F.coalesce(benchmark[answer_column], F.lit(""))) if answer_column else F.lit("")
@@ -126,42 +128,38 @@ class _ItemIndex:
         self._items = Passages(items["text"].combine_chunks())
         self._answers = hashed_words(items["answer"].combine_chunks(), drop_punctuation=True)
         self._searched = np.flatnonzero(self._items.words.lengths[self._items.text] >= max(rules.min_item_words, 1))
-        self._vectors = space.embed(self._items)[self._searched]
+        self._vectors, terms = space.embed(self._items)[self._searched], self._items.terms_of(self._searched)
+        self._slots, self._shares = terms % _TERM_SLOTS, space.idf[terms] / space.idf[terms].sum(axis=1, keepdims=True)
 
     def leaks_in(self, rows: pa.RecordBatch) -> Columns:
-        passages, rules, best = Passages(rows["text"]), self._rules, {}
+        passages, best = Passages(rows["text"]), {}
         for own, theirs, cosine in self._candidates(passages):
             pair = int(passages.text[own]), int(self._items.text[theirs])
             if best.get(pair, ())[:2] != (1.0, True):
                 start = passages.first_word[own] - self._items.first_word[theirs]
-                share, has_answer = self._compare(passages.words.row(pair[0]), start, pair[1])
-                if share >= (rules.min_lcs_share_with_answer if has_answer else rules.min_lcs_share):
-                    best[pair] = max(best.get(pair, ()), (share, has_answer, cosine))
+                if evidence := self._compare(passages.words.row(pair[0]), start, pair[1]):
+                    best[pair] = max(best.get(pair, ()), (*evidence, cosine))
         docs, items = (pa.array([pair[side] for pair in best], pa.int64()) for side in (0, 1))
         shares, answers, cosines = ([evidence[part] for evidence in best.values()] for part in range(3))
         return rows["doc_id"].take(docs), rows["text_hash"].take(docs), self._ids.take(items), cosines, shares, answers
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """Pairs of a passage and an item's passage that are close in the latent space, with their cosine."""
-        vectors = self._space.embed(passages)
+        vectors, rules = self._space.embed(passages), self._rules
         for first in range(0, len(vectors), _TILE):
+            own = np.arange(first, min(first + _TILE, len(vectors)))
+            has_term = np.zeros((len(own), _TERM_SLOTS), bool)
+            np.put_along_axis(has_term, passages.terms_of(own) % _TERM_SLOTS, True, axis=1)
             for first_item in range(0, len(self._vectors), _TILE):
                 cosines = vectors[first : first + _TILE] @ self._vectors[first_item : first_item + _TILE].T
-                own, theirs = np.divmod(np.flatnonzero(cosines >= self._rules.min_cosine), cosines.shape[1])
-                for some in (slice(at, at + _TILE) for at in range(0, len(own), _TILE)):
-                    found = cosines[own[some], theirs[some]]
-                    pairs = first + own[some], self._searched[first_item + theirs[some]], found
-                    real = self._shared_weight(passages, *pairs[:2]) >= self._rules.min_shared_weight
-                    yield from zip(*(column[real].tolist() for column in pairs), strict=True)
-
-    def _shared_weight(self, passages: Passages, own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-        terms = self._items.terms_of(theirs)
-        present = (terms[:, :, None] == passages.terms_of(own)[:, None, :]).any(axis=2)
-        weights = self._space.idf[terms]
-        return (weights * present).sum(axis=1) / weights.sum(axis=1)
-
-    def _compare(self, document: np.ndarray, start: int, item: int) -> tuple[float, bool]:
-        """The best share of an item near the word ``start`` of a document, and whether its answer is there."""
+                close = np.flatnonzero(cosines >= rules.min_cosine)
+                rows, theirs = close // cosines.shape[1], first_item + close % cosines.shape[1]
+                shared = np.einsum("ij,ij->i", self._shares[theirs], has_term[rows[:, None], self._slots[theirs]])
+                pairs = own[rows], self._searched[theirs], cosines.ravel()[close]
+                yield from zip(*(column[shared >= rules.min_shared_weight].tolist() for column in pairs), strict=True)
+
+    def _compare(self, document: np.ndarray, start: int, item: int) -> tuple[float, bool] | None:
+        """If a document leaks an item near its word ``start``: the best share, and whether the answer is there."""
         words = self._items.words.row(item)
         answer = self._answers.row(item)
         answer = answer if len(answer) else words[-self._rules.closing_words :]
@@ -171,10 +169,13 @@ class _ItemIndex:
         for position, word in enumerate(words.tolist()):
             places[word] = places.get(word, 0) | 1 << position
 
-        most, best, first = common_subsequence(places, len(words), near_words), 0, 0
+        has_answer = answer.tobytes() in near.tobytes()
+        share = self._rules.min_lcs_share_with_answer if has_answer else self._rules.min_lcs_share
+        needed = math.ceil(round(share * len(words), 6))
+        most, best, first = common_subsequence(places, len(words), near_words), needed - 1, 0
         while best < most and first < len(near_words) - best:
             found = common_subsequence(places, len(words), near_words[first : first + span])
             best = max(best, found)
             # Moving on by one word gains one at most.
             first += best - found + 1
-        return best / len(words), answer.tobytes() in near.tobytes()
+        return (best / len(words), has_answer) if best >= needed else None

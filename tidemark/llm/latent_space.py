@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tidemark.llm.arrays import Ragged, hashed_words, ranges
+from tidemark.llm.arrays import Ragged, hashed_words, offsets_of, ranges
 from tidemark.llm.tasks import Columns, lean_execution, map_batches, text_slices
 
 CELL_WORDS = 16
@@ -26,6 +26,7 @@ PASSAGE_WORDS = 2 * CELL_WORDS
 TERMS = 1 << 20
 COLUMNS = 1 << 13
 
+_FEW_ROWS = 4
 _SUM_PARTS = 32
 _SUM_FAN_IN = 1024
 
@@ -36,7 +37,7 @@ class Passages:
     def __init__(self, texts: pa.Array):
         self.words = hashed_words(texts, drop_punctuation=True)
         cells = np.maximum(-(-self.words.lengths // CELL_WORDS), 2)
-        terms = Ragged(np.maximum(self.words.values % TERMS, 1).astype(np.int32), self.words.offsets)
+        terms = Ragged(np.maximum(self.words.values & (TERMS - 1), 1).astype(np.int32), self.words.offsets)
         padded = terms.padded(cells * CELL_WORDS)
         # A term counts once per cell, so that a word repeated over and over does not outweigh all others.
         self.terms = np.sort(padded.values.reshape(-1, CELL_WORDS), axis=1)
@@ -55,7 +56,7 @@ class TfIdf:
 
     def __init__(self, passages: Passages, idf: np.ndarray):
         self._cells = passages.first_cell
-        self._columns = (passages.terms % COLUMNS).astype(np.uint16)
+        self._columns = (passages.terms & (COLUMNS - 1)).astype(np.uint16)
         self._weights = np.where(passages.terms & COLUMNS, np.float32(-1), np.float32(1)) * idf[passages.terms]
         squares = np.einsum("ij,ij->i", self._weights, self._weights)
         self._scale = 1 / np.sqrt(np.maximum(squares[self._cells] + squares[self._cells + 1], 1e-12))[:, None]
@@ -76,8 +77,13 @@ class TfIdf:
             Ragged(values, offsets).padded(rows * CELL_WORDS).values.reshape(-1, CELL_WORDS)
             for values in (self._weights.ravel()[order], order // CELL_WORDS)
         )
-        used = np.flatnonzero(rows)
-        total[used] += np.add.reduceat(_weighted_sums(weights, cells, by_cell), (np.cumsum(rows) - rows)[used])
+        sums, firsts = _weighted_sums(weights, cells, by_cell), offsets_of(rows)
+        # Most columns have a few rows, which are added for all of them at once. The frequent words have many.
+        for layer in range(_FEW_ROWS):
+            columns = np.flatnonzero(rows > layer)
+            total[columns] += sums[firsts[columns] + layer]
+        for column in np.flatnonzero(rows > _FEW_ROWS):
+            total[column] += sums[firsts[column] + _FEW_ROWS : firsts[column + 1]].sum(axis=0)
 
 
 @dataclass(frozen=True)
