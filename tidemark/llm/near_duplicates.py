@@ -26,6 +26,7 @@ from tidemark.llm.bagminhash import Bags, band_keys, shingle_bags
 from tidemark.llm.tasks import DOC_ID, SLICE_BYTES, TEXT, Columns, map_groups, map_texts, written
 from tidemark.operators.groups import connected_groups
 from tidemark.operators.joins import lookup
+from tidemark.operators.timeline import greatest_per
 
 # What a document adds to a block: its shingles, and a constant that bounds a block of tiny documents.
 _LOAD = "(size + 128)"
@@ -70,10 +71,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = DEFAULT_SIM
     visits = suspects.selectExpr("explode(tiles) AS tile", "doc_id AS class_id", "buckets", "text")
     links = _merges(visits, similarity)
 
-    homes = suspects.selectExpr("doc_id", "tiles[0] AS home").distinct()
+    homes = suspects.selectExpr("doc_id", "tiles[0] AS home", "sha2(text, 256) AS content")
     classes = written(connected_groups(homes, "doc_id", links).withColumnRenamed("group_key", "class_id"))
     links = classes.select("doc_id", "class_id")
-    pending = _may_still_link(_unsettled(lookup(members, classes, ["doc_id"])), suspects, similarity)
+    # Exact copies within a class have the same links, so from here on one stands for all.
+    standing = greatest_per(classes, ["class_id", "content"], ["doc_id"]).drop("content")
+    pending = _may_still_link(_unsettled(lookup(members, standing, ["doc_id"])), suspects, similarity)
     if not pending.where("class_id != leader.class_id").isEmpty():
         visits = _remaining_tiles(pending, similarity).join(suspects, "doc_id")
         links = links.union(_merges(visits.select("tile", "class_id", "buckets", "text"), similarity))
