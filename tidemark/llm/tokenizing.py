@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import struct
 from dataclasses import dataclass
@@ -50,43 +51,52 @@ class Vocabulary:
 
     def serialize(self, texts: pa.Array) -> list[bytes]:
         """The ids of each whole text and the end id, as little-endian unsigned integers."""
-        end = self._packed([self.end_id])
-        encoded = self._encode_by_word(texts) if self.by_word else self._encode(texts.to_pylist())
+        encoder = _worker_encoder(self)
+        encoded = encoder.encode_by_word(texts) if self.by_word else encoder.encode(texts.to_pylist())
+        end = encoder.packed([self.end_id])
         return [ids + end for ids in encoded]
 
-    def _packed(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{'H' if self.id_bytes == 2 else 'I'}", *ids)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = _worker_state(self)[0].encode_batch_fast(texts, add_special_tokens=False)
-        return [self._packed(encoding.ids) for encoding in encodings]
+class _Encoder:
+    """A loaded tokenizer, and the ids of the words that it has seen."""
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Every text costs the tokenizer as much again as a word, so words go in as one text and are cut apart.
+    def __init__(self, vocabulary: Vocabulary):
+        self._tokenizer, self._id_bytes = _load(vocabulary.definition), vocabulary.id_bytes
+        self._known: dict[str, bytes] = {}
+        (self._divider,) = self.encode([_DIVIDER])
 
-        A word that encodes like the divider gives too many parts, and then they are encoded one by one.
-        """
-        joined, divider = self._encode([_DIVIDER.join(words), _DIVIDER])
-        parts = joined.split(divider) if divider else []
-        is_clean_cut = len(parts) == len(words) and not any(len(part) % self.id_bytes for part in parts)
-        return parts if is_clean_cut else self._encode(words)
+    def packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self._id_bytes == 2 else 'I'}", *ids)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [self.packed(encoding.ids) for encoding in encodings]
 
-    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+    def encode_by_word(self, texts: pa.Array) -> list[bytes]:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct, known = coded.dictionary.to_numpy(zero_copy_only=False), _worker_state(self)[1]
-        ids = list(map(known.get, distinct))
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = list(map(self._known.get, distinct))
         missing = [index for index, found in enumerate(ids) if found is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            indexes = missing[first : first + _WORDS_PER_CALL]
+        for indexes in map(list, itertools.batched(missing, _WORDS_PER_CALL)):
             new_words = distinct[indexes].tolist()
             for index, word, encoded in zip(indexes, new_words, self._encode_words(new_words), strict=True):
                 ids[index] = encoded
-                if len(known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
-                    known[word] = encoded
+                if len(self._known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
+                    self._known[word] = encoded
         pieces = pa.ListArray.from_arrays(words.offsets, pa.array(ids, pa.binary()).take(coded.indices))
         return pc.binary_join(pieces, b"").to_pylist()
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Every text costs the tokenizer as much again as a word, so words go in as one text and are cut apart.
+
+        A word that encodes like the divider gives too many parts, and then they are encoded one by one.
+        """
+        (joined,) = self.encode([_DIVIDER.join(words)])
+        parts = joined.split(self._divider) if self._divider else []
+        is_clean_cut = len(parts) == len(words) and not any(len(part) % self._id_bytes for part in parts)
+        return parts if is_clean_cut else self.encode(words)
+
 
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
@@ -96,8 +106,8 @@ def _load(definition: str) -> Tokenizer:
 
 
 @functools.lru_cache(maxsize=1)
-def _worker_state(vocabulary: Vocabulary) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The loaded tokenizer and the remembered words, kept from one task of a Python worker to the next."""
+def _worker_encoder(vocabulary: Vocabulary) -> _Encoder:
+    """Kept from one task of a Python worker to the next."""
     # A task has one core, so the library's own threads would only compete with other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _load(vocabulary.definition), {}
+    return _Encoder(vocabulary)
