@@ -64,6 +64,15 @@ def test_stored_counts_score_another_corpus(spark, tmp_path):
     assert_same_rows(scores, brute_force(rows, trusted=trusted))
 
 
+def test_an_ngram_in_every_block_is_summed_up_a_tree_of_teams(spark):
+    prose = Prose(3, vocabulary=40)
+    rows = [(n, f"the same start {prose.text(n)}") for n in range(24)] + [(24, None)]
+    docs, plan = documents(spark, rows), {"order": 2, "block_bytes": 1, "shard_ngrams": 100, "fan_in": 4}
+    assert_same_rows(backoff_scores(docs, **plan), brute_force(rows, order=2))
+    by_stored_counts = backoff_scores(docs, count_ngrams(docs, **plan), **plan)
+    assert_same_rows(by_stored_counts, brute_force(rows, order=2, trusted=[text for _, text in rows]))
+
+
 def test_tables_without_words(spark):
     assert backoff_scores(documents(spark, [])).count() == 0
     assert rows_of(backoff_scores(documents(spark, [None]))) == [(0, 0, 0.0, 0, None)]

@@ -5,9 +5,10 @@ been seen, times a constant for every step back to a shorter one. No task ever h
 
 1. Documents are stored as blocks of hashed words.
 2. For each n, every block is exploded into its distinct n-grams, which go to the shard of their hash.
-   A frequent n-gram thus arrives once per block, not once per occurrence.
+   A frequent n-gram thus arrives once per block, not once per occurrence. Where even that is too often for
+   one task, teams of blocks sum their n-grams first, in a tree of as many levels as it takes.
 3. Each shard sums its part of the count table and joins it to the n-grams that arrived.
-4. The counts return to their blocks, where the scores are summed per document.
+4. The counts return the same way to their blocks, where the scores are summed per document.
 
 The n-grams that one block sends to one shard travel as two parallel arrays in one row, and only the
 counts come back. That is a third of the bytes of a row per n-gram, and one order is on disk at a time.
@@ -16,8 +17,8 @@ counts come back. That is a third of the bytes of a row per n-gram, and one orde
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,28 +36,31 @@ _SCORES = "doc_id BIGINT, n_words BIGINT, log10_score DOUBLE, n_backed_off BIGIN
 
 BLOCK_BYTES = 6 << 20
 SHARD_NGRAMS = 1_000_000
+# One task hears of an n-gram from about this many blocks or teams at most. Like the sizes, it never changes a result.
+FAN_IN = 250_000
 
 
 def count_ngrams(
-    docs: DataFrame, order: int = 3, block_bytes: int = BLOCK_BYTES, shard_ngrams: int = SHARD_NGRAMS
+    docs: DataFrame,
+    order: int = 3,
+    block_bytes: int = BLOCK_BYTES,
+    shard_ngrams: int = SHARD_NGRAMS,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """The count of every n-gram up to ``order`` words, none pruned, to be stored and given to `backoff_scores`.
 
     A row is a shard of one length ``n``: the sorted 64-bit hashes ``ngrams``, and their ``counts``.
     """
     blocks, words = _word_blocks(docs, block_bytes)
+    levels = _teams_per_level(blocks.count(), fan_in)
 
-    def sum_shard(rows: pa.RecordBatch) -> Columns:
-        ngrams, totals, _ = _totals(rows)
-        return [Ragged(values, np.array([0, len(values)])).to_arrow() for values in (ngrams, totals)]
+    def counts_of(n: int) -> DataFrame:
+        summed = _exploded(blocks, n, words // shard_ngrams + 1, counted=True)
+        for teams in (*levels, 1):
+            summed = map_groups(_in_teams(summed, teams), "cell", _sum_team, _SHARDED)
+        return written(summed.selectExpr(f"{n} AS n", "ngrams", "counts"))
 
-    table = None
-    for n in range(1, order + 1):
-        exploded = _exploded(blocks, n, words // shard_ngrams + 1, counted=True)
-        summed = map_groups(exploded, "shard", sum_shard, "ngrams ARRAY<BIGINT>, counts ARRAY<BIGINT>")
-        summed = written(summed.selectExpr(f"{n} AS n", "*"))
-        table = summed if table is None else table.union(summed)
-    return table
+    return reduce(DataFrame.union, map(counts_of, range(1, order + 1)))
 
 
 def backoff_scores(
@@ -66,6 +70,7 @@ def backoff_scores(
     backoff: float = 0.4,
     block_bytes: int = BLOCK_BYTES,
     shard_ngrams: int = SHARD_NGRAMS,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """A row per input row: ``doc_id``, ``n_words``, ``log10_score``, ``n_backed_off`` and ``perplexity``.
 
@@ -82,15 +87,13 @@ def backoff_scores(
     if counts is not None:
         known_words = counts.where("n = 1").selectExpr("explode(counts) AS one").agg(F.sum("one")).first()[0] or 0
     shards = max(words, known_words) // shard_ngrams + 1
+    levels = _teams_per_level(blocks.count(), fan_in)
 
     gathered = blocks
     # The longest n-grams take the most room, so they go first, while the least else is on disk.
     for n in range(order, 0, -1):
-        arrivals = _exploded(blocks, n, shards, counted=counts is None)
-        if counts is not None:
-            stored = counts.where(f"n = {n}").select("ngrams", "counts")
-            arrivals = arrivals.union(map_batches(stored, partial(_deal_counts, shards=shards), _SHARDED))
-        replies = written(map_groups(arrivals, "shard", _join_shard, _REPLIES))
+        stored = None if counts is None else _resharded(counts.where(f"n = {n}"), shards)
+        replies = _replies(_exploded(blocks, n, shards, counted=counts is None), stored, levels)
         gathered = gathered.unionByName(replies.withColumn("n", F.lit(n)), allowMissingColumns=True)
 
     score = partial(_score_block, order=order, backoff=backoff, known_words=known_words, own_counted=counts is None)
@@ -133,11 +136,43 @@ def _exploded(blocks: DataFrame, n: int, shards: int, counted: bool) -> DataFram
     return map_batches(blocks.drop("doc_ids"), explode, _SHARDED)
 
 
-def _deal_counts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
-    for batch in batches:
-        ngrams, counts = Ragged.of_lists(batch["ngrams"]), Ragged.of_lists(batch["counts"])
-        for row in range(len(batch)):
-            yield _by_shard(None, ngrams.row(row).view(np.uint64), counts.row(row), shards)
+def _resharded(counts: DataFrame, shards: int) -> DataFrame:
+    """Stored counts by shard. They belong to no block, so they get no reply."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            ngrams, totals = Ragged.of_lists(batch["ngrams"]), Ragged.of_lists(batch["counts"])
+            for row in range(len(batch)):
+                yield _by_shard(None, ngrams.row(row).view(np.uint64), totals.row(row), shards)
+
+    return map_batches(counts.select("ngrams", "counts"), deal, _SHARDED)
+
+
+def _teams_per_level(blocks: int, fan_in: int) -> list[int]:
+    """How many teams each level between the blocks and the shards has."""
+    if fan_in < 2:
+        raise ValueError("fan_in must be 2 or more")
+    teams = math.ceil(blocks / fan_in)
+    return [teams, *_teams_per_level(teams, fan_in)] if teams > 1 else []
+
+
+def _in_teams(arrivals: DataFrame, teams: int) -> DataFrame:
+    """Add each block's ``team``, and the ``cell`` in which that team meets for one shard."""
+    team = f"pmod(xxhash64(block), {teams})"
+    return arrivals.selectExpr("*", f"{team} AS team", f"shard * {teams} + {team} AS cell")
+
+
+def _replies(arrivals: DataFrame, stored: DataFrame | None, levels: Sequence[int]) -> DataFrame:
+    """For each row of ``arrivals`` the total counts of its n-grams. A team asks the next level as if it were a block."""
+    if not levels:
+        known = arrivals if stored is None else arrivals.union(stored)
+        return written(map_groups(known, "shard", _join_shard, _REPLIES))
+    teams, *higher = levels
+    members = _in_teams(arrivals, teams)
+    answers = _replies(written(map_groups(members, "cell", _sum_team, _SHARDED)), stored, higher)
+    answers = answers.selectExpr(f"shard * {teams} + block AS cell", "counts")
+    cells = members.unionByName(answers, allowMissingColumns=True)
+    return written(map_groups(cells, "cell", _answer_team, _REPLIES, order=["block"]))
 
 
 def _by_shard(block: int | None, ngrams: np.ndarray, counts: np.ndarray, shards: int) -> Columns:
@@ -157,6 +192,19 @@ def _totals(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Ragged]:
     return ngrams, totals, Ragged(places, arrivals.offsets)
 
 
+def _sum_team(rows: pa.RecordBatch) -> Columns:
+    ngrams, totals, _ = _totals(rows)
+    whole = np.array([0, len(ngrams)])
+    return rows["shard"][:1], rows["team"][:1], Ragged(ngrams, whole).to_arrow(), Ragged(totals, whole).to_arrow()
+
+
+def _answer_team(rows: pa.RecordBatch) -> Columns:
+    """Share out the reply to a team, which is the first of ``rows``, among the members that follow it."""
+    totals, members = rows["counts"][0].values.to_numpy(), rows[1:]
+    _, _, places = _totals(members)
+    return members["block"], members["shard"], Ragged(totals[places.values], places.offsets).to_arrow()
+
+
 def _join_shard(rows: pa.RecordBatch) -> Columns:
     _, totals, places = _totals(rows)
     replies = rows["block"], rows["shard"], Ragged(totals[places.values], places.offsets).to_arrow()
