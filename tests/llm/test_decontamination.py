@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 from tests.llm.corpus import Prose, documents, with_clashing_columns
 from tests.support import frame, rows_of
 from tidemark.llm import queries
-from tidemark.llm.decontamination import LeakRules, common_subsequence, drop_contaminated, find_leaks, flag_contaminated
+from tidemark.llm.decontamination import (
+    LeakRules,
+    common_subsequence,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    has_common_run,
+)
 from tidemark.llm.latent_space import COLUMNS, Passages, TfIdf, fit_latent_space
 
 ITEMS = "item_id BIGINT, text STRING"
@@ -30,6 +37,10 @@ def best_share(item: str, text: str) -> float:
     return lcs_by_table(item, stretches).max() / len(item)
 
 
+def runs_of(words, length: int) -> set[tuple]:
+    return {tuple(words[first : first + length]) for first in range(len(words) - length + 1)}
+
+
 def paraphrase(prose: Prose, item: str, share: float) -> str:
     """Replace, drop or follow with a new word about ``share`` of the words."""
     words = []
@@ -46,6 +57,13 @@ def test_the_bit_parallel_subsequence_equals_the_table(item, words):
     assert common_subsequence(places, len(item), words) == lcs_by_table(item, np.array([words]))[0]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 1), max_size=70), st.lists(st.integers(0, 2), max_size=70), st.integers(1, 7))
+def test_common_runs_equal_the_intersection_of_all_runs(item, words, length):
+    places = {word: sum(1 << i for i, other in enumerate(item) if other == word) for word in item}
+    assert has_common_run(places, words, length) == bool(runs_of(item, length) & runs_of(words, length))
+
+
 def test_the_distributed_svd_finds_the_leading_singular_vectors(spark):
     topics = [Prose(seed, f"a{seed} b{seed} c{seed} d{seed}", 12 + 6 * seed) for seed in range(5)]
     texts = [topic.text(64) for topic in topics for _ in range(12)]
@@ -82,6 +100,22 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     assert rows_of(found, "doc_id", "item_id", "lcs_share", "has_answer") == [(0, 1, 0.6, True)]
 
 
+def test_an_excerpt_of_a_long_item_counts_from_the_least_quote_on(spark):
+    prose, least = Prose(7), LeakRules().min_quote_words
+    items = [prose.words(300) for _ in range(99)] + [prose.words(5000)]
+
+    def quoting(item: list[str], length: int) -> str:
+        first = prose.randint(0, len(item) - length)
+        before, after = (prose.text(prose.randint(0, 90)) for _ in range(2))
+        return f"{before} quote {' '.join(item[first : first + length])} unquote {after}"
+
+    texts = [quoting(item, length) for length in (least, 2 * least, least - 1) for item in items]
+    benchmark = frame(spark, ITEMS, [(number, " ".join(item)) for number, item in enumerate(items)])
+    found = rows_of(find_leaks(documents(spark, texts), benchmark), "doc_id", "item_id", "has_quote", "lcs_share < 0.5")
+    assert set(found) <= {(number, number % 100, True, True) for number in range(200)}
+    assert {row[0] for row in found} >= set(range(100, 200)) and len(found) >= 195
+
+
 def test_odd_rows(spark):
     prose = Prose(5)
     item = prose.text(20)

@@ -4,7 +4,7 @@ Passages of corpus and benchmark are embedded in one latent semantic space. Ever
 compared by cosine with the benchmark's, in blocks and where it lies, so the corpus is never shuffled.
 Around each candidate, the longest common subsequence of words with the whole item decides; it tolerates
 the insertions, omissions and replacements of a paraphrase. A looser match still counts if it gives away
-the item's answer.
+the item's answer, or quotes a long run of its words.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,12 @@ from tidemark.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, fit_
 from tidemark.llm.tasks import DOC_ID, TEXT, Columns, map_texts, written
 from tidemark.operators.joins import lookup
 
-_LEAKS = "doc_id BIGINT, text_hash BIGINT, item_id BIGINT, cosine DOUBLE, lcs_share DOUBLE, has_answer BOOLEAN"
+_LEAKS = (
+    "doc_id BIGINT, text_hash BIGINT, item_id BIGINT, "
+    "cosine DOUBLE, lcs_share DOUBLE, has_answer BOOLEAN, has_quote BOOLEAN"
+)
 _TILE = 512
+_REMEMBERED_COMPARISONS = 4096
 # The terms of a passage are marked in a table of this size. A clash lets a candidate pass, and never stops one.
 _TERM_SLOTS = 2048
 
@@ -37,6 +42,8 @@ class LeakRules:
     min_lcs_share: a document leaks an item if it holds this share of the item's words, in order, within a
         stretch half as long again as the item.
     min_lcs_share_with_answer: suffices if the answer follows or is near, word for word.
+    min_quote_words: so many words of an item in a row are a leak, however small a share of it they are.
+        Runs much shorter than the default are too little of a passage to be found reliably.
     closing_words: where an item has no answer of its own, its last words are taken for it.
     min_item_words: shorter items occur by chance, and are not searched for.
     rank, passes: of the randomised SVD.
@@ -47,6 +54,7 @@ class LeakRules:
 
     min_lcs_share: float = 0.7
     min_lcs_share_with_answer: float = 0.5
+    min_quote_words: int = 24
     closing_words: int = 4
     min_item_words: int = 8
     rank: int = 128
@@ -64,8 +72,8 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it leaks.
 
-    Beside ``doc_id``, its ``text_hash`` and ``item_id`` come the evidence: ``cosine``, ``lcs_share`` and
-    ``has_answer``. Case and punctuation are ignored, and texts of any length are searched whole. Null and
+    Beside ``doc_id``, its ``text_hash`` and ``item_id`` comes the evidence: ``cosine``, ``lcs_share``, ``has_answer``
+    and ``has_quote``. Case and punctuation are ignored, and texts of any length are searched whole. Null and
     empty texts match nothing on either side, nor does an empty table. Ids play no part, so they may be null
     or repeated; a repeated item counts once. A share exactly at its threshold is a leak. Other columns are ignored.
     """
@@ -92,7 +100,7 @@ def flag_contaminated(
     """A row per input row: ``doc_id``, whether it is ``contaminated``, its ``n_items`` and the best of `find_leaks`."""
     leaks = find_leaks(docs, benchmark, rules, answer_column).dropDuplicates(["doc_id", "text_hash", "item_id"])
     best = leaks.groupBy("doc_id", "text_hash").agg(
-        F.expr("count(*) AS n_items"), F.expr("max(struct(lcs_share, has_answer, item_id, cosine)) AS best")
+        F.expr("count(*) AS n_items"), F.expr("max(struct(lcs_share, has_answer, has_quote, item_id, cosine)) AS best")
     )
     rows = lookup(docs.selectExpr(DOC_ID, "xxhash64(text) AS text_hash"), best, ["doc_id", "text_hash"], "left")
     return rows.selectExpr("doc_id", "best IS NOT NULL AS contaminated", "zeroifnull(n_items) AS n_items", "best.*")
@@ -120,6 +128,25 @@ def common_subsequence(places: dict[int, int], length: int, words: Sequence[int]
     return length - row.bit_count()
 
 
+def has_common_run(places: dict[int, int], words: Sequence[int], length: int) -> bool:
+    """Whether ``length`` of the ``words`` in a row also stand in a row in the text that ``places`` describes."""
+    # For each word, the places in that text at which the next `covered` words start as well.
+    starts, covered = [places.get(word, 0) for word in words], 1
+    while covered < length:
+        step = min(covered, length - covered)
+        starts = [here & (later >> step) for here, later in zip(starts, starts[step:], strict=False)]
+        covered += step
+    return any(starts)
+
+
+class _Evidence(NamedTuple):
+    """Why a document leaks an item. The stronger of two compares as the greater."""
+
+    lcs_share: float
+    has_answer: bool
+    has_quote: bool
+
+
 class _ItemIndex:
     """One block of the benchmark, embedded and ready to be searched for."""
 
@@ -133,15 +160,21 @@ class _ItemIndex:
 
     def leaks_in(self, rows: pa.RecordBatch) -> Columns:
         passages, best = Passages(rows["text"]), {}
+
+        # All passages of one long quote point to the same few starts.
+        @lru_cache(_REMEMBERED_COMPARISONS)
+        def compare(doc: int, item: int, start: int) -> _Evidence | None:
+            return self._compare(passages.words.row(doc), start, item)
+
         for own, theirs, cosine in self._candidates(passages):
             pair = int(passages.text[own]), int(self._items.text[theirs])
             if best.get(pair, ())[:2] != (1.0, True):
-                start = passages.first_word[own] - self._items.first_word[theirs]
-                if evidence := self._compare(passages.words.row(pair[0]), start, pair[1]):
+                start = int(passages.first_word[own] - self._items.first_word[theirs])
+                if evidence := compare(*pair, start):
                     best[pair] = max(best.get(pair, ()), (*evidence, cosine))
         docs, items = (pa.array([pair[side] for pair in best], pa.int64()) for side in (0, 1))
-        shares, answers, cosines = ([evidence[part] for evidence in best.values()] for part in range(3))
-        return rows["doc_id"].take(docs), rows["text_hash"].take(docs), self._ids.take(items), cosines, shares, answers
+        *reasons, cosines = ([found[part] for found in best.values()] for part in range(len(_Evidence._fields) + 1))
+        return rows["doc_id"].take(docs), rows["text_hash"].take(docs), self._ids.take(items), cosines, *reasons
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """Pairs of a passage and an item's passage that are close in the latent space, with their cosine."""
@@ -158,8 +191,8 @@ class _ItemIndex:
                 pairs = own[rows], self._searched[theirs], cosines.ravel()[close]
                 yield from zip(*(column[shared >= rules.min_shared_weight].tolist() for column in pairs), strict=True)
 
-    def _compare(self, document: np.ndarray, start: int, item: int) -> tuple[float, bool] | None:
-        """If a document leaks an item near its word ``start``: the best share, and whether the answer is there."""
+    def _compare(self, document: np.ndarray, start: int, item: int) -> _Evidence | None:
+        """The evidence, if a document leaks an item that would begin near its word ``start``."""
         words = self._items.words.row(item)
         answer = self._answers.row(item)
         answer = answer if len(answer) else words[-self._rules.closing_words :]
@@ -178,4 +211,12 @@ class _ItemIndex:
             best = max(best, found)
             # Moving on by one word gains one at most.
             first += best - found + 1
-        return (best / len(words), has_answer) if best >= needed else None
+        quote = self._rules.min_quote_words
+        has_quote = most >= quote and has_common_run(places, near_words, quote)
+        if best < needed:
+            if not has_quote:
+                return None
+            # No stretch stands out around an excerpt, so its share is that of the one where the item would lie.
+            first = max(start - len(words) // 4, 0)
+            best = max(common_subsequence(places, len(words), document[first : first + span].tolist()), quote)
+        return _Evidence(best / len(words), has_answer, has_quote)
