@@ -565,13 +565,30 @@ def request_cursors(landed):
     changes = [(c.row, c.sequence, c.is_delete, 300 * t.startswith("code.")) for t in tables for c in landed.changes(t)]
     changes += [(commit, instant(commit["commit.author.date"]), False, 0) for commit in landed.valid("code.commits")]
     whole = {(p["read_id"], p["page_no"]) for p in landed.rows("api_pages") if landed.delivered(p) is not None}
-    times = defaultdict(list)
+    request_columns = f"service source_table account {REPO}"
+    requests, seen, counted = set(), defaultdict(list), defaultdict(list)
     for row, sequence, is_delete, lookback in changes:
-        when = EPOCH + timedelta(seconds=sequence) if isinstance(sequence, int) else sequence
-        counts = when and all((row["read_id"], earlier) in whole for earlier in range(1, row["page_no"]))
-        request = (*row.pick(f"service source_table account {REPO}"), is_delete)
-        times[request] += [when - timedelta(seconds=lookback)] if counts else []
-    yield from ((*request, max(reached, default=None)) for request, reached in times.items())
+        requests.add((*row.pick(request_columns), is_delete))
+        if when := EPOCH + timedelta(seconds=sequence) if isinstance(sequence, int) else sequence:
+            seen[row["read_id"]].append(when - timedelta(seconds=lookback))
+            if all((row["read_id"], earlier) in whole for earlier in range(1, row["page_no"])):
+                counted[row["read_id"]].append(when - timedelta(seconds=lookback))
+    reads = defaultdict(lambda: defaultdict(list))
+    for page in sorted(landed.rows("api_pages"), key=lambda page: (page["fetched_at"], page["read_id"])):
+        request = (*(page[name] for name in request_columns.split()), page["feed"] == "archived")
+        reads[request][page["read_id"]].append(page)
+
+    for request in requests:
+        passed, holes = [], []
+        for read, own_pages in reads[request].items():
+            if began := min(counted[read], default=None):
+                holes = [(edge, after) for edge, after in holes if (began > edge if edge else after and began >= after)]
+            passed += counted[read]
+            last, has_more = max((page["page_no"], page["has_more"]) for page in own_pages)
+            if has_more or any((read, number) not in whole for number in range(1, last + 1)):
+                holes.append((max(counted[read] or passed, default=None), min(seen[read], default=None)))
+        edges = [edge for edge, _ in holes]
+        yield *request, None if None in edges else min(edges, default=max(passed, default=None))
 
     exported = {(line["from_date"], line["to_date"]) for line in landed.rows("export_lines")}
     day = min(exported)[0]

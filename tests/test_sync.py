@@ -238,6 +238,44 @@ def test_options_may_be_text_and_fields_may_be_added_at_any_depth(zone):
     assert rows_of(request_cursors(zone, tables), "next_cursor") == [(at(-1),)]
 
 
+def cursor_day(zone):
+    entries = entries_from_spec(spec_of("issues", table_configuration={"lookback_seconds": 0}), SourceCatalog(zone))
+    ((cursor,),) = rows_of(request_cursors(zone, [entry.source for entry in entries]), "next_cursor")
+    return cursor and cursor.day
+
+
+def land_read(zone, read_id: int, *pages: list[int] | None, has_more: bool = False) -> None:
+    """One read of issues, each page given by the days of its changes. None is a page that arrived without a body."""
+    bodies = [days and [issue(day, day) for day in days] for days in pages]
+    zone.land_pages(
+        *(
+            zone.page("code.issues", body, read_id=read_id, page_no=number, has_more=has_more or number < len(bodies))
+            for number, body in enumerate(bodies, 1)
+        )
+    )
+
+
+def test_a_cursor_waits_at_a_lost_page_until_a_read_goes_back_to_it(zone):
+    land_read(zone, 1, [1, 2], None, [5, 6])
+    land_read(zone, 2, [6, 7])
+    assert cursor_day(zone) == 2
+    land_read(zone, 3, [2, 3], has_more=True)
+    assert cursor_day(zone) == 3
+    land_read(zone, 4, [3, 4], [5, 6, 7, 8])
+    assert cursor_day(zone) == 8
+    land_read(zone, 5, None)
+    land_read(zone, 6, [12])
+    assert cursor_day(zone) == 8
+
+
+def test_a_feed_whose_first_page_is_lost_starts_again_from_the_beginning(zone):
+    land_read(zone, 1, None, [3, 4])
+    land_read(zone, 2, [3, 4, 5])
+    assert cursor_day(zone) is None
+    land_read(zone, 3, [1, 2], [3, 4, 5])
+    assert cursor_day(zone) == 5
+
+
 def test_reviews_follow_the_present_state_of_their_pull_request(zone):
     spec = spec_of("reviews", table_configuration={"state": "open"})
     zone.land_pages(*(zone.page("code.reviews", [{"id": number}], parent=str(number)) for number in (7, 8)))

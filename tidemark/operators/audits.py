@@ -94,11 +94,11 @@ def audit_growth(written: DataFrame, changes: DataFrame, rules: ChangeRules, sco
 
 def first_holes(pages: DataFrame, is_whole: str) -> DataFrame:
     """Per ``read_id`` its ``first_hole``: the lowest page number from 1 for which no whole page has landed."""
-    judged = computed_once(pages, {"is_whole": is_whole})
+    judged = computed_once(pages, {"_whole": is_whole})
     # Page 1 is expected, and so is the successor of every whole page.
     numbers = judged.selectExpr(
         "read_id",
-        "stack(3, 1L, false, bigint(page_no), is_whole, IF(is_whole, page_no + 1L, 1L), false) AS (no, landed)",
+        "stack(3, 1L, false, bigint(page_no), _whole, IF(_whole, page_no + 1L, 1L), false) AS (no, landed)",
     )
     expected = numbers.where("no > 0").groupBy("read_id", "no").agg(F.expr("bool_or(landed) AS landed"))
     lacking = expected.where("NOT landed")

@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.audits import first_holes
+from tidemark.functions.sql import any_of, first_match
+from tidemark.operators.audits import first_holes, incomplete_reads
 from tidemark.operators.changes import IS_DELETE
 from tidemark.operators.conform import Columns
 from tidemark.operators.cursors import NEXT_CURSOR
 from tidemark.operators.joins import lookup
+from tidemark.runtime import materialize
 from tidemark.sources.landing import Landing
 from tidemark.sources.pages import PAGES, PageTable, page_records, read_together
 from tidemark.sources.table import SourceTable
 
 _REQUEST = ("account", "repository_owner", "repository_name")
 _FEED = ("service", "source_table", *_REQUEST, IS_DELETE)
+_READ = (*_FEED, "read_id")
 
 
 def request_cursors(landing: Landing, tables: Iterable[SourceTable]) -> DataFrame:
     """The ``next_cursor`` of those tables that are read in pages by a cursor: the newest change, less the lookback.
 
     There is one per account, table and repository, and a separate one for deletes. Of each read only the
-    pages before its first missing or broken one count, so the next read fetches what that one lost.
+    pages before its first missing or broken one count, so the next read fetches what that one lost. The
+    cursor then waits at that hole, whatever lands later, until a read begins with a record at or before it.
+    Pages do not say from where they were requested, so nothing else shows that the hole was read again.
     """
 
     def request(table: PageTable, columns: Columns) -> Columns:
@@ -34,8 +39,45 @@ def request_cursors(landing: Landing, tables: Iterable[SourceTable]) -> DataFram
     paged = list({table.full_name: table for table in tables if isinstance(table, PageTable) and table.cursor}.values())
     if not paged:
         raise ValueError("none of the tables is read in pages by a cursor")
-    by_page = read_together(landing, paged, request).groupBy(*_FEED, "read_id", "page_no")
-    holes = first_holes(landing.spread(PAGES, landing.read(PAGES)), is_whole=f"{page_records(paged)} IS NOT NULL")
-    marked = lookup(by_page.agg(F.max("resume_at").alias("resume_at")), holes, ["read_id"])
-    reached = "max(IF(page_no < first_hole, resume_at, NULL))"
-    return marked.groupBy(*_FEED).agg(F.expr(f"timestamp_seconds({reached}) AS {NEXT_CURSOR}"))
+    by_page = read_together(landing, paged, request).groupBy(*_READ, "page_no")
+    spans = by_page.agg(F.expr("min(resume_at) AS oldest"), F.expr("max(resume_at) AS newest"))
+    return _held_at_holes(_reads(_judged_pages(landing, paged), spans))
+
+
+def _judged_pages(landing: Landing, tables: Sequence[PageTable]) -> DataFrame:
+    """The pages of the tables without their bodies, and whether each ``is_whole``."""
+    pages = landing.spread(PAGES, landing.read(PAGES).where(any_of(table.reads_page for table in tables)))
+    is_delete = first_match({table.owns_page: table.lists_deletes for table in tables})
+    is_whole = f"{page_records(tables)} IS NOT NULL"
+    return materialize(pages.selectExpr("* EXCEPT (body)", f"{is_delete} AS {IS_DELETE}", f"{is_whole} AS is_whole"))
+
+
+def _reads(pages: DataFrame, spans: DataFrame) -> DataFrame:
+    """A row per read: whether it ``has_hole``, where it ``began`` and what it ``reached`` before that."""
+    marked = lookup(spans, first_holes(pages, "is_whole"), ["read_id"])
+    progress = marked.groupBy(*_READ).agg(
+        F.expr("min(IF(page_no < first_hole, oldest, NULL)) AS began"),
+        F.expr("max(IF(page_no < first_hole, newest, NULL)) AS reached"),
+        F.expr("min(oldest) AS oldest"),
+        F.expr("count(*) > 0 AS has_records"),
+    )
+    incomplete = incomplete_reads(pages, "is_whole").selectExpr("read_id", "true AS has_hole")
+    reads = pages.groupBy(*_READ).agg(F.expr("min(fetched_at) AS started_at"))
+    return lookup(lookup(reads, progress, _READ, "left"), incomplete, ["read_id"], "left")
+
+
+def _held_at_holes(reads: DataFrame) -> DataFrame:
+    """Per feed the ``edge`` of its earliest hole that no later read went back to, or else the newest position."""
+    feed, before = Window.partitionBy(*_FEED), (Window.unboundedPreceding, -1)
+    earlier = feed.orderBy("started_at", "read_id").rowsBetween(*before)
+    later = feed.orderBy(F.desc("started_at"), F.desc("read_id")).rowsBetween(*before)
+    edge, back_to = F.coalesce("reached", F.max("reached").over(earlier)), F.min("began").over(later)
+    # A hole at the very start of a feed has no edge, so there a later read must begin before all that follows it.
+    is_filled = "coalesce(back_to <= edge, back_to < oldest, back_to IS NOT NULL)"
+    held = f"min(IF(has_hole AND NOT {is_filled}, struct(edge), NULL))"
+    feeds = reads.withColumns({"edge": edge, "back_to": back_to}).groupBy(*_FEED)
+    cursors = feeds.agg(
+        F.expr(f"timestamp_seconds(IF({held} IS NULL, max(reached), {held}.edge)) AS {NEXT_CURSOR}"),
+        F.expr("bool_or(has_records) AS has_records"),
+    )
+    return cursors.where("has_records").drop("has_records")

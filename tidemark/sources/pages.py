@@ -98,6 +98,11 @@ class PageTable(JsonTable):
         """Whether `check` has any use for a page."""
         return self.reads_page
 
+    @property
+    def lists_deletes(self) -> str:
+        """Whether the records of a page delete their keys."""
+        return f"feed = '{ARCHIVED}'" if self.mode is Mode.CDC_WITH_DELETES else "false"
+
     def requested(self, options: Mapping[str, Any]) -> tuple[PageTable, dict[str, Any]]:
         """Options on the request's context select pages."""
         others = {option: value for option, value in options.items() if self.scopes.get(option) not in self.context}
@@ -112,7 +117,7 @@ class PageTable(JsonTable):
         typed = type_records(pages.where(self.reads_page), [self])
         columns = self.columns("_record0")
         if self.mode is Mode.CDC_WITH_DELETES:
-            columns[IS_DELETE] = f"feed = '{ARCHIVED}'"
+            columns[IS_DELETE] = self.lists_deletes
         return typed.selectExpr(*aliased({**columns, ORIGIN: PAGE_ORIGIN, FAULTS: FAULTS, RAW: DELIVERED_TEXT}))
 
     def columns(self, record: str) -> Columns:
@@ -235,5 +240,5 @@ def _change_columns(table: PageTable, columns: Columns) -> Columns:
     return {
         "_key": array_of(f"string({value_at(key, columns)})" for key in table.keys),
         SEQUENCE: table.cursor_value(columns),
-        IS_DELETE: f"feed = '{ARCHIVED}'" if table.mode is Mode.CDC_WITH_DELETES else "false",
+        IS_DELETE: table.lists_deletes,
     }
