@@ -18,7 +18,7 @@ from tidemark.llm.decontamination import (
     flag_contaminated,
     has_common_run,
 )
-from tidemark.llm.latent_space import COLUMNS, Passages, TfIdf, fit_latent_space
+from tidemark.llm.latent_space import COLUMNS, TERMS, Passages, SparseSigns, TfIdf, fit_latent_space
 
 ITEMS = "item_id BIGINT, text STRING"
 
@@ -64,6 +64,13 @@ def test_common_runs_equal_the_intersection_of_all_runs(item, words, length):
     assert has_common_run(places, words, length) == bool(runs_of(item, length) & runs_of(words, length))
 
 
+def test_the_sparse_probe_multiplies_like_its_dense_form():
+    prose, signs = Prose(1), SparseSigns(width=20, seed=0)
+    passages = Passages(pa.array([prose.text(words) for words in (0, 5, 32, 100)]))
+    rows = TfIdf(passages, np.linspace(0, 9, TERMS, dtype=np.float32))
+    assert np.allclose(rows.times_sparse(signs), rows.times(signs.dense()), atol=1e-5)
+
+
 def test_the_distributed_svd_finds_the_leading_singular_vectors(spark):
     topics = [Prose(seed, f"a{seed} b{seed} c{seed} d{seed}", 12 + 6 * seed) for seed in range(5)]
     texts = [topic.text(64) for topic in topics for _ in range(12)]

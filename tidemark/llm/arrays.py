@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_ALL_BITS = np.uint64(2**64 - 1)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _NOT_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 _NOT_SPACE_OR_MARK = bytes(chr(byte) not in string.whitespace + string.punctuation for byte in range(256))
 
@@ -108,13 +108,21 @@ def hashed_words(texts: pa.Array, drop_punctuation: bool = False) -> Ragged:
     continues[bounds] = False
     starts, ends = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
 
-    counts = (ends - starts + 7) >> 3
-    place = ranges(0, counts)
-    position = np.repeat(starts, counts) + 8 * place
-    surplus_bits = 8 * np.maximum(position + 8 - np.repeat(ends, counts), 0).astype(np.uint64)
-    pieces = mix((octets(data)[position] & (_ALL_BITS >> surplus_bits)) + (place.view(np.uint64) + 1) * GOLDEN)
-    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(pieces)])
-    return Ragged(np.diff(totals[offsets_of(counts)]), np.searchsorted(starts, bounds))
+    # A word's hash is the sum over its pieces of eight bytes. Most words have one, so first pieces go by themselves.
+    windows, lengths = octets(data), ends - starts
+    hashes = _hashed_pieces(windows[starts], lengths, GOLDEN)
+    long = np.flatnonzero(lengths > 8)
+    counts = (lengths[long] - 1) >> 3
+    owners, place = np.repeat(long, counts), ranges(1, counts)
+    position = starts[owners] + 8 * place
+    pieces = _hashed_pieces(windows[position], ends[owners] - position, (place.view(np.uint64) + 1) * GOLDEN)
+    np.add.at(hashes, owners, pieces)
+    return Ragged(hashes, np.searchsorted(starts, bounds))
+
+
+def _hashed_pieces(pieces: np.ndarray, lengths: np.ndarray, salt: np.ndarray | np.uint64) -> np.ndarray:
+    """A hash of the first ``lengths`` bytes, at most eight, of each piece."""
+    return mix((pieces & _FIRST_BYTES.take(lengths, mode="clip")) + salt)
 
 
 def hashed_ngrams(words: Ragged, n: int) -> Ragged:

@@ -157,6 +157,7 @@ class _ItemIndex:
         self._searched = np.flatnonzero(self._items.words.lengths[self._items.text] >= max(rules.min_item_words, 1))
         self._vectors, terms = space.embed(self._items)[self._searched], self._items.terms_of(self._searched)
         self._slots, self._shares = terms % _TERM_SLOTS, space.idf[terms] / space.idf[terms].sum(axis=1, keepdims=True)
+        self._least_share = min(rules.min_lcs_share, rules.min_lcs_share_with_answer)
 
     def leaks_in(self, rows: pa.RecordBatch) -> Columns:
         passages, best = Passages(rows["text"]), {}
@@ -187,7 +188,8 @@ class _ItemIndex:
                 cosines = vectors[first : first + _TILE] @ self._vectors[first_item : first_item + _TILE].T
                 close = np.flatnonzero(cosines >= rules.min_cosine)
                 rows, theirs = close // cosines.shape[1], first_item + close % cosines.shape[1]
-                shared = np.einsum("ij,ij->i", self._shares[theirs], has_term[rows[:, None], self._slots[theirs]])
+                held = has_term.take(self._slots.take(theirs, axis=0) + _TERM_SLOTS * rows[:, None])
+                shared = np.einsum("ij,ij->i", self._shares.take(theirs, axis=0), held)
                 pairs = own[rows], self._searched[theirs], cosines.ravel()[close]
                 yield from zip(*(column[shared >= rules.min_shared_weight].tolist() for column in pairs), strict=True)
 
@@ -198,8 +200,12 @@ class _ItemIndex:
         answer = answer if len(answer) else words[-self._rules.closing_words :]
         slack = PASSAGE_WORDS + len(words) // 2
         near = document[max(start - slack, 0) : start + len(words) + len(answer) + slack]
-        places, near_words, span = {}, near.tolist(), len(words) * 3 // 2
-        for position, word in enumerate(words.tolist()):
+        places, item_words, near_words, span = {}, words.tolist(), near.tolist(), len(words) * 3 // 2
+        # Most candidates have too few of the item's words in any order, which is much quicker to see.
+        present, quote = sum(map(set(near_words).__contains__, item_words)), self._rules.min_quote_words
+        if present < min(math.floor(self._least_share * len(words)), quote):
+            return None
+        for position, word in enumerate(item_words):
             places[word] = places.get(word, 0) | 1 << position
 
         has_answer = answer.tobytes() in near.tobytes()
@@ -211,7 +217,6 @@ class _ItemIndex:
             best = max(best, found)
             # Moving on by one word gains one at most.
             first += best - found + 1
-        quote = self._rules.min_quote_words
         has_quote = most >= quote and has_common_run(places, near_words, quote)
         if best < needed:
             if not has_quote:

@@ -26,6 +26,7 @@ PASSAGE_WORDS = 2 * CELL_WORDS
 TERMS = 1 << 20
 COLUMNS = 1 << 13
 
+_SIGNS_PER_ROW = 4
 _FEW_ROWS = 4
 _SUM_PARTS = 32
 _SUM_FAN_IN = 1024
@@ -51,6 +52,23 @@ class Passages:
         return np.hstack([self.terms[cells], self.terms[cells + 1]])
 
 
+class SparseSigns:
+    """A random matrix of `COLUMNS` rows with a few signs in each, which probes a range about as well as a dense one.
+
+    See section 9.2 of Martinsson and Tropp, "Randomized Numerical Linear Algebra" (2020).
+    """
+
+    def __init__(self, width: int, seed: int):
+        random, shape = np.random.default_rng(seed), (_SIGNS_PER_ROW, COLUMNS)
+        self.width, self.places = width, random.integers(width, size=shape)
+        self.signs = random.choice(np.float32([-1, 1]), shape)
+
+    def dense(self) -> np.ndarray:
+        matrix = np.zeros((COLUMNS, self.width), np.float32)
+        np.add.at(matrix, (np.arange(COLUMNS), self.places), self.signs)
+        return matrix
+
+
 class TfIdf:
     """The rows of A for some passages, scaled to about unit length."""
 
@@ -62,13 +80,26 @@ class TfIdf:
         self._scale = 1 / np.sqrt(np.maximum(squares[self._cells] + squares[self._cells + 1], 1e-12))[:, None]
 
     def times(self, dense: np.ndarray) -> np.ndarray:
-        by_cell = _weighted_sums(self._weights, self._columns, dense)
-        return (by_cell[:-1] + by_cell[1:])[self._cells] * self._scale
+        return self._by_passage(_weighted_sums(self._weights, self._columns, dense))
+
+    def times_sparse(self, matrix: SparseSigns) -> np.ndarray:
+        """Like `times`, at a few additions per word instead of a whole row."""
+        by_cell = np.zeros((len(self._weights), matrix.width), np.float32)
+        firsts, columns = matrix.width * np.arange(len(by_cell))[:, None], self._columns.astype(np.intp)
+        for places, signs in zip(matrix.places, matrix.signs, strict=True):
+            np.add.at(by_cell.ravel(), (firsts + places[columns]).ravel(), (self._weights * signs[columns]).ravel())
+        return self._by_passage(by_cell)
+
+    def _by_passage(self, by_cell: np.ndarray) -> np.ndarray:
+        sums = (by_cell[:-1] + by_cell[1:]).take(self._cells, axis=0)
+        sums *= self._scale
+        return sums
 
     def add_transposed_times(self, dense: np.ndarray, total: np.ndarray) -> None:
-        by_cell, dense = np.zeros((len(self._weights), dense.shape[1]), np.float32), dense * self._scale
-        by_cell[self._cells] = dense
-        by_cell[self._cells + 1] += dense
+        # A cell is in the passage that ends with it and in the one that starts with it.
+        ending = np.zeros((len(self._weights) + 1, dense.shape[1]), np.float32)
+        ending[self._cells + 1] = dense * self._scale
+        by_cell = ending[:-1] + ending[1:]
         # Sorted by column and padded, the entries make rows of equal width again.
         order = np.argsort(self._columns.ravel(), kind="stable")
         offsets = np.searchsorted(self._columns.ravel()[order], np.arange(COLUMNS + 1))
@@ -117,22 +148,23 @@ def fit_latent_space(texts: DataFrame, parts: int, rank: int, passes: int = 1, s
     idf = np.log((counts[:TERMS].sum() / CELL_WORDS + 2) / (counts[:TERMS] + 1)).astype(np.float32)
     idf[0] = 0
     row_weights = (1 / np.maximum(counts[TERMS:], 1)).astype(np.float32)
+    signs = SparseSigns(rank + 16, seed)
 
-    def gram_times(matrix: np.ndarray) -> np.ndarray:
-        shared = texts.sparkSession.sparkContext.broadcast((idf, np.ascontiguousarray(matrix, np.float32)))
+    def gram_times[Matrix](matrix: Matrix, times: Callable[[TfIdf, Matrix], np.ndarray]) -> np.ndarray:
+        shared = texts.sparkSession.sparkContext.broadcast((idf, matrix))
 
         def multiply(rows: pa.RecordBatch, total: np.ndarray) -> None:
             passages = Passages(rows["text"])
             own = TfIdf(passages, shared.value[0])
             weights = row_weights[rows["part"].to_numpy()[passages.text], None]
-            own.add_transposed_times(own.times(shared.value[1]) * weights, total)
+            own.add_transposed_times(times(own, shared.value[1]) * weights, total)
 
-        return _summed(texts, multiply, matrix.shape)
+        return _summed(texts, multiply, (COLUMNS, signs.width))
 
-    sketch = np.random.default_rng(seed).standard_normal((COLUMNS, rank + 16))
-    for _ in range(passes):
-        probe = np.linalg.qr(sketch).Q
-        sketch = gram_times(probe)
+    probe, sketch = signs.dense(), gram_times(signs, TfIdf.times_sparse)
+    for _ in range(passes - 1):
+        probe = np.ascontiguousarray(np.linalg.qr(sketch).Q, np.float32)
+        sketch = gram_times(probe, TfIdf.times)
     # The Nyström form: A'A is about Y (P'Y)^-1 Y' for the probe P and its product Y.
     strengths, directions = np.linalg.eigh(probe.T @ sketch)
     present = strengths > 1e-6 * strengths.max()
