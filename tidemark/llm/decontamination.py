@@ -31,7 +31,8 @@ _LEAKS = (
 )
 _TILE = 512
 _REMEMBERED_COMPARISONS = 4096
-# The terms of a passage are marked in a table of this size. A clash lets a candidate pass, and never stops one.
+# The terms of a passage are marked in a table of this size, a power of two.
+# A clash lets a candidate pass, and never stops one.
 _TERM_SLOTS = 2048
 
 
@@ -183,7 +184,8 @@ class _ItemIndex:
         for first in range(0, len(vectors), _TILE):
             own = np.arange(first, min(first + _TILE, len(vectors)))
             has_term = np.zeros((len(own), _TERM_SLOTS), bool)
-            np.put_along_axis(has_term, passages.terms_of(own) % _TERM_SLOTS, True, axis=1)
+            slots = passages.terms_of(own) & (_TERM_SLOTS - 1)
+            has_term.ravel()[slots + _TERM_SLOTS * np.arange(len(own))[:, None]] = True
             for first_item in range(0, len(self._vectors), _TILE):
                 cosines = vectors[first : first + _TILE] @ self._vectors[first_item : first_item + _TILE].T
                 close = np.flatnonzero(cosines >= rules.min_cosine)

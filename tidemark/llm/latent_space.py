@@ -9,6 +9,7 @@ matrix, the products are summed, and the leading right singular vectors follow f
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tidemark.llm.arrays import Ragged, hashed_words, offsets_of, ranges
-from tidemark.llm.tasks import Columns, lean_execution, map_batches, text_slices
+from tidemark.llm.tasks import SLICE_BYTES, Columns, lean_execution, map_batches, text_slices
 
 CELL_WORDS = 16
 PASSAGE_WORDS = 2 * CELL_WORDS
@@ -27,7 +28,8 @@ TERMS = 1 << 20
 COLUMNS = 1 << 13
 
 _SIGNS_PER_ROW = 4
-_FEW_ROWS = 4
+# The transposed product takes a step per column, so it is given enough text to fill them.
+_PRODUCT_SLICE_BYTES = 4 << 20
 _SUM_PARTS = 32
 _SUM_FAN_IN = 1024
 
@@ -75,7 +77,8 @@ class TfIdf:
     def __init__(self, passages: Passages, idf: np.ndarray):
         self._cells = passages.first_cell
         self._columns = (passages.terms & (COLUMNS - 1)).astype(np.uint16)
-        self._weights = np.where(passages.terms & COLUMNS, np.float32(-1), np.float32(1)) * idf[passages.terms]
+        signs = 1 - (passages.terms & COLUMNS).astype(np.float32) * (2 / COLUMNS)
+        self._weights = signs * idf.take(passages.terms)
         squares = np.einsum("ij,ij->i", self._weights, self._weights)
         self._scale = 1 / np.sqrt(np.maximum(squares[self._cells] + squares[self._cells + 1], 1e-12))[:, None]
 
@@ -100,21 +103,12 @@ class TfIdf:
         ending = np.zeros((len(self._weights) + 1, dense.shape[1]), np.float32)
         ending[self._cells + 1] = dense * self._scale
         by_cell = ending[:-1] + ending[1:]
-        # Sorted by column and padded, the entries make rows of equal width again.
-        order = np.argsort(self._columns.ravel(), kind="stable")
-        offsets = np.searchsorted(self._columns.ravel()[order], np.arange(COLUMNS + 1))
-        rows = -(-np.diff(offsets) // CELL_WORDS)
-        weights, cells = (
-            Ragged(values, offsets).padded(rows * CELL_WORDS).values.reshape(-1, CELL_WORDS)
-            for values in (self._weights.ravel()[order], order // CELL_WORDS)
-        )
-        sums, firsts = _weighted_sums(weights, cells, by_cell), offsets_of(rows)
-        # Most columns have a few rows, which are added for all of them at once. The frequent words have many.
-        for layer in range(_FEW_ROWS):
-            columns = np.flatnonzero(rows > layer)
-            total[columns] += sums[firsts[columns] + layer]
-        for column in np.flatnonzero(rows > _FEW_ROWS):
-            total[column] += sums[firsts[column] + _FEW_ROWS : firsts[column + 1]].sum(axis=0)
+        entries = np.flatnonzero(self._weights != 0)
+        columns = self._columns.take(entries)
+        entries = entries[np.argsort(columns, kind="stable")]
+        weights, cells = self._weights.take(entries), entries // CELL_WORDS
+        bounds = itertools.pairwise(offsets_of(np.bincount(columns, minlength=COLUMNS)).tolist())
+        total += np.array([weights[start:stop].dot(by_cell.take(cells[start:stop], 0)) for start, stop in bounds])
 
 
 @dataclass(frozen=True)
@@ -128,7 +122,8 @@ class LatentSpace:
     def embed(self, passages: Passages) -> np.ndarray:
         """A unit vector per passage; zeros for one without words."""
         vectors = TfIdf(passages, self.idf).times(self.basis)
-        return vectors / np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-20))[:, None]
+        vectors *= 1 / np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-20))[:, None]
+        return vectors
 
 
 def fit_latent_space(texts: DataFrame, parts: int, rank: int, passes: int = 1, seed: int = 0) -> LatentSpace:
@@ -144,7 +139,7 @@ def fit_latent_space(texts: DataFrame, parts: int, rank: int, passes: int = 1, s
         np.add.at(total, passages.terms.ravel(), np.float32(1))
         total[TERMS:] += np.bincount(rows["part"].to_numpy()[passages.text], minlength=parts)
 
-    counts = _summed(texts, count_cells, (TERMS + parts,))
+    counts = _summed(texts, count_cells, (TERMS + parts,), SLICE_BYTES)
     idf = np.log((counts[:TERMS].sum() / CELL_WORDS + 2) / (counts[:TERMS] + 1)).astype(np.float32)
     idf[0] = 0
     row_weights = (1 / np.maximum(counts[TERMS:], 1)).astype(np.float32)
@@ -159,7 +154,7 @@ def fit_latent_space(texts: DataFrame, parts: int, rank: int, passes: int = 1, s
             weights = row_weights[rows["part"].to_numpy()[passages.text], None]
             own.add_transposed_times(times(own, shared.value[1]) * weights, total)
 
-        return _summed(texts, multiply, (COLUMNS, signs.width))
+        return _summed(texts, multiply, (COLUMNS, signs.width), _PRODUCT_SLICE_BYTES)
 
     probe, sketch = signs.dense(), gram_times(signs, TfIdf.times_sparse)
     for _ in range(passes - 1):
@@ -182,13 +177,15 @@ def _weighted_sums(weights: np.ndarray, indexes: np.ndarray, dense: np.ndarray)
     return sums[:, 0]
 
 
-def _summed(texts: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, ...]) -> np.ndarray:
+def _summed(
+    texts: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, ...], slice_bytes: int
+) -> np.ndarray:
     """Let every task ``add`` its texts into an array, and sum those arrays piece by piece in a tree of two levels."""
     schema = "piece INT, team INT, numbers BINARY"
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = np.zeros(shape, np.float32)
-        for rows in text_slices(batches, 2 << 20):
+        for rows in text_slices(batches, slice_bytes):
             add(rows, total)
         if total.any():
             teams = [TaskContext.get().partitionId() // _SUM_FAN_IN] * _SUM_PARTS
