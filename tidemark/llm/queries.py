@@ -119,7 +119,7 @@ def export_tokens(docs: DataFrame, folder: str | None = None, tokenizer_dir: str
     """
     folder = folder or new_folder(docs.sparkSession, "tokens")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    write_token_files(docs, folder, Vocabulary.from_file(tokenizer, END_OF_DOCUMENT_ID, by_word=True))
+    write_token_files(docs, folder, Vocabulary.from_file(tokenizer, END_OF_DOCUMENT_ID, by_word=True, bare_words=True))
     stored = read_token_files(docs.sparkSession, folder, as_bytes=True)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32", "stored_bytes")
 

@@ -9,15 +9,19 @@ import struct
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tidemark.llm.arrays import Ragged
+
 # A worker remembers the ids of this many words, about 100 MB. Frequent words arrive early and stay.
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 40
 
 _WORDS_PER_CALL = 128
+_LOWER_CASE_BIT = 0x20
 _DIVIDER = " ^ "
 _SPACING_PROBE = " It's  2 o'clock,\n\nÜber\tall. "
 
@@ -30,14 +34,17 @@ class Vocabulary:
     end_id: int
     id_bytes: int
     by_word: bool
+    bare_words: bool
 
     @classmethod
-    def from_file(cls, path: str, end_id: int, by_word: bool = False) -> Vocabulary:
+    def from_file(cls, path: str, end_id: int, by_word: bool = False, bare_words: bool = False) -> Vocabulary:
         """Read a tokenizer's JSON file. Executors get it from here and need no copy of their own.
 
         end_id: is appended to every document.
         by_word: promises that the tokenizer drops white space and never looks across it. Each distinct word
             is then encoded only once, which gives the same ids several times faster.
+        bare_words: promises also that it ignores case, and never joins a letter to a full stop or comma after
+            it. "Word", "word" and "word," are then one word to encode, which about halves the work again.
         """
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = _load(definition)
@@ -46,12 +53,17 @@ class Vocabulary:
             whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
             if whole != [token for word in words for token in word]:
                 raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
+        if bare_words:
+            texts = [_SPACING_PROBE, _with_bare_words(pa.array([_SPACING_PROBE]))[0].as_py()]
+            whole, bare = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+            if whole != bare:
+                raise ValueError(f"{path} encodes case or the space before punctuation, so words must stay as they are")
         greatest = max(end_id, *tokenizer.get_vocab().values())
-        return cls(definition, end_id, 2 if greatest < 2**16 else 4, by_word)
+        return cls(definition, end_id, 2 if greatest < 2**16 else 4, by_word, bare_words)
 
     def serialize(self, texts: pa.Array) -> list[bytes]:
         """The ids of each whole text and the end id, as little-endian unsigned integers."""
-        encoder = _worker_encoder(self)
+        encoder, texts = _worker_encoder(self), _with_bare_words(texts) if self.bare_words else texts
         encoded = encoder.encode_by_word(texts) if self.by_word else encoder.encode(texts.to_pylist())
         end = encoder.packed([self.end_id])
         return [ids + end for ids in encoded]
@@ -98,6 +110,20 @@ class _Encoder:
         return parts if is_clean_cut else self.encode(words)
 
 
+def _with_bare_words(texts: pa.Array) -> pa.Array:
+    """The texts with ASCII initials in lower case, and a space between an ASCII letter and a full stop or comma."""
+    data, bounds = Ragged.of_bytes(texts)
+    data = data.copy()
+    capitals = 1 + np.flatnonzero((data[1:-1] >= ord("A")) & (data[1:-1] <= ord("Z")))
+    # An accent that follows may combine with only one of a letter's two cases.
+    data[capitals[(data[capitals - 1] <= ord(" ")) & (data[capitals + 1] < 0x80)]] |= _LOWER_CASE_BIT
+    marks = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    before = data[marks - 1] | _LOWER_CASE_BIT
+    cuts = marks[(before >= ord("a")) & (before <= ord("z"))]
+    spaced, bounds = np.insert(data, cuts, ord(" ")), bounds + np.searchsorted(cuts, bounds)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(spaced)).cast(texts.type)
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
