@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,7 +60,11 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(path)
 
-    def create_scratch(self, path: str, rows: DataFrame) -> None:
-        """Write a new Parquet folder that is removed when the application ends. An existing path is an error."""
+    def create_scratch(self, path: str, rows: DataFrame) -> Callable[[], object]:
+        """Write a new Parquet folder that is removed when the application ends, or when the result is called.
+
+        An existing path is an error.
+        """
         rows.write.mode("errorifexists").parquet(path)
         self._system.deleteOnExit(self._path(path))
+        return lambda: self._system.delete(self._path(path), True)

@@ -53,15 +53,22 @@ def new_folder(spark: SparkSession, purpose: str = "workspace") -> str:
     return f"{shared_folder(spark)}/tidemark/{purpose}-{uuid.uuid4().hex}"
 
 
+class ScratchTable:
+    """Rows computed once into a new place in the shared folder, for a loop that should `remove` them when done."""
+
+    def __init__(self, rows: DataFrame):
+        spark, path = rows.sparkSession, new_folder(rows.sparkSession, "scratch")
+        self.remove = Files(spark, path).create_scratch(path, rows)
+        self.rows = spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     Unlike a cache this cuts the lineage, survives lost executors and lets each reader prune columns.
     The files last until the application ends.
     """
-    spark, path = rows.sparkSession, new_folder(rows.sparkSession, "scratch")
-    Files(spark, path).create_scratch(path, rows)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchTable(rows).rows
 
 
 @contextmanager
