@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import Prose, documents, with_clashing_columns
 from tests.support import rows_of
-from tidemark.llm import queries
+from tidemark.llm import queries, repeats
 from tidemark.llm.burrows_wheeler import common_prefixes, sort_rotations
 from tidemark.llm.repeats import remove_repeats
 
@@ -73,6 +73,23 @@ def test_shared_passages_and_crowded_anchors_match_brute_force(spark, length, sh
     assert rows_of(found) == brute_force(enumerate(texts), length)
 
 
+@pytest.mark.parametrize("line_bytes", [162, 400])
+def test_a_common_line_costs_a_few_rows_for_each_occurrence(spark, monkeypatch, line_bytes):
+    chance, count, routed, join = random.Random(3), 600, [], repeats.lookup
+    line = chance.randbytes(line_bytes // 2).hex()
+    texts = [f"{chance.randbytes(100).hex()}{line}{chance.randbytes(100).hex()}" for _ in range(count)]
+
+    def counting(rows, table, on, *how):
+        if on == ["anchor"]:
+            routed.append(rows.count())
+        return join(rows, table, on, *how)
+
+    monkeypatch.setattr(repeats, "lookup", counting)
+    found = remove_repeats(documents(spark, texts), shard_bytes=20_000)
+    assert rows_of(found) == brute_force(enumerate(texts), 200)
+    assert len(routed) > 1 and max(routed[1:]) < 15 * count
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 

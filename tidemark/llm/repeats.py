@@ -8,7 +8,9 @@ One suffix array over a whole corpus fits no machine. So the corpus is split suc
 2. All windows of an anchor take the same route. A rare anchor follows one of the places that it occurs
    in, so that a copied text travels in long stretches. Equal stretches are counted and travel once.
 3. In each shard, breadth-first backward search finds the common prefixes up to the minimum length.
-4. An anchor with too many different surroundings for one shard is split again, by whole windows.
+4. The stretches of an anchor with too many different surroundings for one shard start over with wider
+   anchors, which take in some of those surroundings. Each time halves what a window has beside its anchor,
+   and so the stretches that can still be crowded: an occurrence costs a few rows, never one per window.
 
 Hashes only choose where bytes are compared. Texts and stretches are named by 128 bits of their SHA-256.
 """
@@ -84,7 +86,7 @@ def _repeated_runs(pieces: DataFrame, length: int, anchor_bytes: int, shard_byte
     else:
         again = written(lookup(distinct, crowded, ["route"], "left_semi").select("piece", "text", "copies"))
         found = search(lookup(distinct, crowded, ["route"], "left_anti"))
-        found = found.union(_repeated_runs(again, length, length, shard_bytes))
+        found = found.union(_repeated_runs(again, length, (anchor_bytes + length + 1) // 2, shard_bytes))
 
     places = stretches.selectExpr("piece", "start AS shift", "stretch")
     runs = lookup(places, found.withColumnRenamed("piece", "stretch"), ["stretch"]).selectExpr("*", "inline(runs)")
