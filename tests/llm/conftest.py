@@ -8,6 +8,6 @@ import pytest
 def corpus_tables(data_dir):
     """A DuckDB connection with a view for each sample table of a corpus."""
     with duckdb.connect() as connection:
-        for name in ("documents", "pages", "benchmark", "labels", "conversations"):
+        for name in ("documents", "pages", "benchmark", "labels", "conversations", "embeddings"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         yield connection

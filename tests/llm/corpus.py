@@ -16,6 +16,7 @@ DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 CLASHING = (
     *("size", "words", "lines", "kept", "text_hash", "copies", "class_id", "row", "place", "part", "piece"),
     *("block", "score", "target", "content", "original", "position", "state", "answer", "_lookup", "_key"),
+    *("term", "count", "value", "rank", "vector", "node", "weight", "cell", "cluster", "distance", "x"),
 )
 
 
@@ -50,5 +51,9 @@ def documents(spark, rows, partitions: int = 3) -> DataFrame:
     return frame(spark, DOCUMENTS, [(*row, None, None)[:4] for row in tuples]).repartition(partitions)
 
 
+def embeddings(spark, rows, component_type: str = "FLOAT") -> DataFrame:
+    return frame(spark, f"vec_id BIGINT, embedding ARRAY<{component_type}>", rows).repartition(3)
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(name) for name in CLASHING})

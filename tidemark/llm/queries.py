@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from datetime import UTC, datetime
 from importlib import resources
@@ -10,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.backoff import backoff_scores
+from tidemark.llm.clustering import KMeans, cluster_vectors
 from tidemark.llm.decontamination import flag_contaminated
+from tidemark.llm.divergence import Audit, audit_sources
 from tidemark.llm.language import identify_language, train_language_model
 from tidemark.llm.mixing import Mixture, plan_mix
 from tidemark.llm.near_duplicates import near_duplicate_classes
 from tidemark.llm.quality import judge_quality
+from tidemark.llm.range_join import RangeJoin, near_duplicate_vectors
 from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.tasks import written
 from tidemark.llm.token_files import read_token_files, write_token_files
@@ -26,8 +30,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 
 # Results stated as DuckDB queries over the same tables, to check the operators against.
-ARCHIVED_PAGES_SQL = (resources.files(__package__) / "sql" / "archived_pages.sql").read_text(encoding="utf-8")
-TEXT_COUNTS_SQL = (resources.files(__package__) / "sql" / "text_counts.sql").read_text(encoding="utf-8")
+_SQL = resources.files(__package__) / "sql"
+ARCHIVED_PAGES_SQL = (_SQL / "archived_pages.sql").read_text(encoding="utf-8")
+TEXT_COUNTS_SQL = (_SQL / "text_counts.sql").read_text(encoding="utf-8")
+SOURCE_DIVERGENCE_SQL = (_SQL / "source_divergence.sql").read_text(encoding="utf-8")
+LINKED_EMBEDDINGS_SQL = (_SQL / "linked_embeddings.sql").read_text(encoding="utf-8")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -127,3 +134,29 @@ def export_tokens(docs: DataFrame, folder: str | None = None, tokenizer_dir: str
 def token_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document starts in the token files, how many ids it has, and their checksum."""
     return export_tokens(read_table(spark, data_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source: its distance from every other source, and the fifty terms that set it off most."""
+    audit = Audit(min_documents=30, smoothing=5, scale=10**9, top_terms=50)
+    return audit_sources(read_table(spark, data_dir, "documents"), audit)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many others each embedding has a cosine of 0.9 or more with, its component, and whether it is kept."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), RangeJoin(threshold=0.9))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of forty and its distance, with the inertias and a digest of its centroid."""
+    kmeans = KMeans(dimensions=64, scale=256, clusters=40, seed=2, iterations=5)
+    assignments, centroids, _ = cluster_vectors(read_table(spark, data_dir, "embeddings"), kmeans)
+    inertias = dict(assignments.groupBy("cluster").sum("distance").collect())
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    by_cluster = [inertias.get(cluster, 0) for cluster in range(len(centroids))]
+    return assignments.select(
+        "*",
+        F.get(F.lit(by_cluster).cast("array<long>"), "cluster").alias("cluster_inertia"),
+        F.lit(sum(by_cluster)).cast("long").alias("inertia"),
+        F.get(F.lit(digests).cast("array<string>"), "cluster").alias("centroid_sha256"),
+    )
