@@ -8,9 +8,11 @@ import itertools
 import json
 import math
 import pkgutil
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark import jobs
+from tidemark.files import Files
 from tidemark.operators.conform import as_schema
 from tidemark.sources.landing import LANDED_SCHEMAS, Landing
 
@@ -68,6 +71,24 @@ def assert_same_rows(actual, expected) -> None:
         assert _same(got, wanted), f"{len(actual)} rows against {len(expected)} expected; got {got}, expected {wanted}"
 
 
+class Stopped(RuntimeError):
+    """Stands for a run being killed."""
+
+
+@contextmanager
+def stop_at_commit(path_part: str, count: int) -> Iterator[None]:
+    """Raise `Stopped` right after so many commits to tables whose path has that part."""
+    create, commits = Files.create_text, itertools.count(1)
+
+    def create_then_stop(files: Files, path: str, text: str) -> None:
+        create(files, path, text)
+        if f"/{path_part}/" in path.rpartition("commits/")[0] and next(commits) == count:
+            raise Stopped
+
+    with mock.patch.object(Files, "create_text", create_then_stop):
+        yield
+
+
 class LandingZone(Landing):
     """A landing zone that a test fills, one file per call."""
 

@@ -12,7 +12,7 @@ from tidemark.operators.changes import ChangeRules
 from tidemark.sinks.appends import AppendTable, DistinctTable
 from tidemark.sinks.changes import HistoryTable, LatestTable
 from tidemark.sinks.cursors import CursorTable
-from tidemark.sinks.destination import RECEIVED, ROWS, RejectedRowsError
+from tidemark.sinks.destination import RECEIVED, RejectedRowsError
 from tidemark.sinks.statistics import PeriodStatisticsTable, SampleColumns
 
 
@@ -24,22 +24,22 @@ def in_batches(spark, rows, sizes):
         start += size
 
 
-@pytest.mark.parametrize("buckets", [1, 5])
-def test_latest_state_is_the_same_in_any_batches_and_buckets(spark, tmp_path, buckets):
+@pytest.mark.parametrize("part_bytes", [None, 6000])
+def test_latest_state_is_the_same_in_any_batches_and_parts(spark, tmp_path, part_bytes):
     rows = random_feed(8, 100)
     for batch in in_batches(spark, rows, [60, 10, 10, 10, 10]):
-        table = LatestTable(spark, str(tmp_path), RULES, buckets=buckets)
+        table = LatestTable(spark, str(tmp_path), RULES, part_bytes=part_bytes)
         table.apply(batch)
     assert_same_rows(table.read().select("key", "value"), expected_latest(rows))
     assert {row for (row,) in rows_of(table.quarantine(), "delivery")} == {row[3] for row in rows if row[0] is None}
-    assert table.part_count <= buckets
+    assert table.part_count == len(table.ranges.names) and (table.part_count > 1) == bool(part_bytes)
 
 
-@pytest.mark.parametrize("buckets", [1, 5])
-def test_history_is_the_same_in_any_batches_and_buckets(spark, tmp_path, buckets):
+@pytest.mark.parametrize("part_bytes", [None, 6000])
+def test_history_is_the_same_in_any_batches_and_parts(spark, tmp_path, part_bytes):
     rows = random_feed(9, 200)
     for batch in in_batches(spark, rows, [180, 10, 10]):
-        table = HistoryTable(spark, str(tmp_path), RULES, buckets=buckets)
+        table = HistoryTable(spark, str(tmp_path), RULES, part_bytes=part_bytes)
         table.apply(batch)
     assert_same_rows(versions(table.read()), expected_history(rows))
     assert table.received().count() == len({row[:2] for row in rows if row[0] is not None})
@@ -52,18 +52,6 @@ def test_a_delete_that_comes_before_any_version_still_closes_one(spark, tmp_path
     assert rows_of(table.read(), "valid_from", "valid_to") == [(1, 5)]
 
 
-@pytest.mark.parametrize(("kind", "name"), [(LatestTable, RECEIVED), (HistoryTable, ROWS)])
-def test_a_batch_rewrites_only_the_buckets_that_it_touches(spark, tmp_path, kind, name):
-    table = kind(spark, str(tmp_path), RULES, buckets=4)
-    table.apply(frame(spark, FEED, [(str(key), 1, False, key, "A") for key in range(40)]))
-    before = set(table.folder.paths(name))
-    table = kind(spark, str(tmp_path), RULES, buckets=9)
-    table.apply(frame(spark, FEED, [("7", 2, False, 99, "B")]))
-    after = set(table.folder.paths(name))
-    assert (len(before), len(after), len(after - before)) == (4, 4, 1)
-    assert rows_of(table.read().where("value = 'B'"), "key") == [("7",)]
-
-
 def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     assert AppendTable(spark, str(tmp_path)).apply(spark.range(2), {"feed": 0})
     reopened = AppendTable(spark, str(tmp_path))

@@ -21,10 +21,12 @@ JOBS = [
     tickets.cdc_latest_state,
     tickets.cdc_latest_with_deletes,
     tickets.cdc_merge_by_sync,
+    tickets.deleted_ticket_histories,
     tickets.full_refresh_table,
     tickets.stream_append_only,
     tickets.stream_change_log,
     tickets.stream_dedupe_overlap,
+    tickets.stream_first_deliveries,
     tickets.stream_history,
     tickets.stream_latest_state,
     tickets.ticket_daily_backlog,
@@ -51,7 +53,11 @@ JOBS = [
 ]
 
 # Streams that must end up with the result of their batch counterpart.
-SAME_AS = {"stream_history": "cdc_history_with_deletes", "stream_latest_state": "cdc_latest_with_deletes"}
+SAME_AS = {
+    "stream_first_deliveries": "stream_dedupe_overlap",
+    "stream_history": "cdc_history_with_deletes",
+    "stream_latest_state": "cdc_latest_with_deletes",
+}
 
 
 def check(job, result, duck):

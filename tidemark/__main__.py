@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from tidemark.plans.resume import request_cursors
 from tidemark.plans.spec import entries_from_spec
-from tidemark.plans.sync import publish, sync_report, sync_tables
+from tidemark.plans.sync import sync_report, sync_tables
 from tidemark.runtime import session_builder
 from tidemark.sources.catalog import SourceCatalog
 from tidemark.sources.landing import Landing
@@ -35,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("spec", type=Path, help="a JSON or YAML file")
     sync.add_argument("--workspace", required=True, help="the folder of destinations and progress")
     sync.add_argument("--full-refresh", nargs="+", default=[], metavar="NAME", help="destinations to load from scratch")
-    sync.add_argument("--publish", action="store_true", help="expose each destination as a view in Spark's catalog")
+    sync.add_argument("--publish", action="store_true", help="give each destination its name in Spark's catalog")
     sync.set_defaults(command=_sync)
 
     cursors = commands.add_parser("cursors", help="write where the fetchers of a specification should resume")
@@ -53,9 +53,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _sync(catalog: SourceCatalog, arguments: argparse.Namespace) -> None:
     entries = entries_from_spec(_load_spec(arguments.spec), catalog)
-    destinations = sync_tables(catalog.landing, entries, arguments.workspace, arguments.full_refresh)
-    if arguments.publish:
-        publish(entries, destinations)
+    destinations = sync_tables(catalog.landing, entries, arguments.workspace, arguments.full_refresh, arguments.publish)
     sync_report(entries, destinations).show(len(entries), truncate=False)
 
 

@@ -8,6 +8,17 @@ from pyspark.sql import types as T
 
 from tidemark.functions.sql import quoted, tuple_of
 
+# JSON options under which a time keeps its microseconds, whatever the session's zone.
+EXACT_TIMES = (
+    "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', "
+    "'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', 'timeZone', 'UTC')"
+)
+
+
+def exact_text(value: str) -> str:
+    """A struct as JSON text that is the same in every session."""
+    return f"to_json({value}, {EXACT_TIMES})"
+
 
 def type_at(schema: T.StructType, path: str) -> T.DataType:
     """The type of a column or dotted path. Names are case-sensitive; an unknown one is an error."""

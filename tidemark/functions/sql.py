@@ -91,3 +91,10 @@ def first_match(cases: Mapping[str, str]) -> str:
 def let(name: str, value: str, body: str) -> str:
     """``body`` with ``name`` bound to ``value``, which is evaluated once however often it is used."""
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def count_reached(rising: str, size: int, value: str) -> str:
+    """How many elements of a sorted constant array of that size are at or below ``value``, by binary search."""
+    steps = array_of(str(2**power) for power in range(size.bit_length(), -1, -1))
+    reached = f"get({rising}, _count + _step - 1) <= {value}"
+    return f"aggregate({steps}, 0, (_count, _step) -> IF({reached}, _count + _step, _count))"

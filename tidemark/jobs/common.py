@@ -50,7 +50,7 @@ def sync_and_list(
 
 
 def batched(spark: SparkSession, data_dir: str, workspace: str | None) -> tuple[Landing, str]:
-    """A landing whose files stream in three batches or more, and the part of the workspace for such streams."""
+    """A landing whose tables stream in three batches or more, and the part of the workspace for such streams."""
     return Landing(spark, data_dir, min_batches=3), f"{workspace or new_folder(spark)}/batched"
 
 

@@ -19,7 +19,7 @@ from tidemark.operators.conform import RECORD, Columns
 from tidemark.operators.groups import connected_groups
 from tidemark.operators.joins import lookup
 from tidemark.plans.spec import ScdType, TableEntry
-from tidemark.plans.sync import buckets_for, load, open_destination
+from tidemark.plans.sync import load, open_destination
 from tidemark.runtime import materialize, new_folder
 from tidemark.sinks.appends import AppendTable
 from tidemark.sources.crm import ASSOCIATIONS, CATALOG, DELETABLE, association_rows, crm_tables
@@ -97,7 +97,7 @@ def crm_schema_evolution(
     for feed, (known, comparison) in runs.items():
         table = replace(crm_tables(known)["contacts"], only_pages=f"sync_no {comparison} {added_after_sync}")
         entry = TableEntry(table, "crm_contacts_by_sync")
-        contacts = open_destination(spark, entry, workspace, buckets_for(landing, table), split=str(added_after_sync))
+        contacts = open_destination(spark, entry, workspace, split=str(added_after_sync))
         load(landing, entry, contacts, feed)
     shown = (f"properties.{quoted(name)}" for name in ("email", *added_properties))
     return contacts.read().selectExpr("id", SYNC_NO, *shown)

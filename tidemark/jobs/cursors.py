@@ -21,6 +21,7 @@ from tidemark.operators.cursors import (
     next_batch,
     next_cursors,
     next_start_dates,
+    not_before_cursors,
     recent_days,
     recent_span,
     since_cursor,
@@ -28,12 +29,10 @@ from tidemark.operators.cursors import (
 from tidemark.operators.slices import day_slices, time_slices
 from tidemark.plans.cursor_loop import run_all_syncs
 from tidemark.plans.resume import request_cursors
-from tidemark.plans.sync import buckets_for
 from tidemark.runtime import materialize, new_folder
 from tidemark.sinks.changes import LatestTable
 from tidemark.sinks.cursors import CursorTable
 from tidemark.sources.catalog import SourceCatalog
-from tidemark.sources.helpdesk import TICKET_FEED
 from tidemark.sources.landing import Landing
 from tidemark.sources.table import ORIGIN
 from tidemark.sources.usage import EVENTS
@@ -54,7 +53,7 @@ def sync_by_cursor(spark: SparkSession, data_dir: str, workspace: str | None = N
     A change that lands behind its connection's cursor is never read; `lookback_miss_report` counts those.
     """
     landing, workspace = Landing(spark, data_dir), workspace or new_folder(spark)
-    tickets = LatestTable(spark, f"{workspace}/tables/polled_tickets", RULES, buckets=buckets_for(landing, TICKET_FEED))
+    tickets = LatestTable(spark, f"{workspace}/tables/polled_tickets", RULES)
     changes, cursors = landing.read(CHANGES), CursorTable(spark, f"{workspace}/cursors/polled_tickets", "subdomain")
     run_all_syncs(changes, "sync_no", _configured_bounds(landing), tickets, cursors)
     stored = tickets.read() if tickets.is_loaded else changes
@@ -64,7 +63,8 @@ def sync_by_cursor(spark: SparkSession, data_dir: str, workspace: str | None = N
 def changes_since_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each connection's changes from its stored cursor, else from its configured start, else all of them."""
     landing = Landing(spark, data_dir)
-    increment = since_cursor(landing.read(CHANGES), _configured_bounds(landing), "subdomain", "updated_at")
+    by_cursor = _configured_bounds(landing), "subdomain", "updated_at"
+    increment = since_cursor(not_before_cursors(landing.read(CHANGES), *by_cursor), *by_cursor)
     return increment.selectExpr("delivery_id", "subdomain", "ticket_id", "updated_at", "status", READ_FROM)
 
 

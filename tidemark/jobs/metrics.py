@@ -14,7 +14,6 @@ from tidemark.jobs.common import batched, sync_one
 from tidemark.operators.cursors import DEFAULT_LOOKBACK_SECONDS, NEXT_CURSOR
 from tidemark.operators.series import PERIOD_START, discover_series, find_gaps, long_form, period_summaries, roll_up
 from tidemark.runtime import new_folder
-from tidemark.sinks.appends import DistinctTable
 from tidemark.sinks.cursors import CursorTable
 from tidemark.sinks.statistics import PeriodStatisticsTable, SampleColumns
 from tidemark.sources.landing import Landing
@@ -29,7 +28,8 @@ from tidemark.sources.metrics import (
     result_points,
 )
 from tidemark.sources.table import ORIGIN, Mode
-from tidemark.streaming.feed import catch_up
+from tidemark.streaming.keyed_state import append_first_deliveries, upsert_period_statistics
+from tidemark.streaming.row_ranges import apply_landed
 
 SAMPLES = "metric_samples"
 SAMPLE = SampleColumns(
@@ -75,16 +75,14 @@ def stream_period_statistics(
     statistics = PeriodStatisticsTable(
         spark, f"{workspace}/tables/period_statistics", SAMPLE, period_seconds, lateness_seconds
     )
-    catch_up(with_clean_dimensions(landing.stream(SAMPLES)), statistics)
+    apply_landed(landing, [SAMPLES], statistics, lambda batch: with_clean_dimensions(batch.read(SAMPLES)))
     return statistics.read()
 
 
 def stream_distinct_samples(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Append each sample once, however late it or its repeats arrive."""
     landing, workspace = batched(spark, data_dir, workspace)
-    samples = DistinctTable(spark, f"{workspace}/tables/distinct_samples", SAMPLE.rules)
-    catch_up(landing.stream(SAMPLES), samples)
-    return samples.read()
+    return append_first_deliveries(landing.stream(SAMPLES), SAMPLE.rules, f"{workspace}/tables/distinct_samples").read()
 
 
 def stream_windowed_statistics(
@@ -92,9 +90,8 @@ def stream_windowed_statistics(
 ) -> DataFrame:
     """Maintain statistics per series and tumbling period in which every sample counts, however late it arrives."""
     landing, workspace = batched(spark, data_dir, workspace)
-    statistics = PeriodStatisticsTable(spark, f"{workspace}/tables/windowed_statistics", SAMPLE, period_seconds)
-    catch_up(with_clean_dimensions(landing.stream(SAMPLES)), statistics)
-    return statistics.read()
+    samples = with_clean_dimensions(landing.stream(SAMPLES))
+    return upsert_period_statistics(samples, SAMPLE, period_seconds, f"{workspace}/tables/windowed_statistics").read()
 
 
 def metric_period_statistics(

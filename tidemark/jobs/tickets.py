@@ -21,7 +21,7 @@ from tidemark.operators.changes import (
 from tidemark.operators.conform import add_faults
 from tidemark.operators.over_time import daily_counts, state_as_of, time_in_state
 from tidemark.plans.spec import ScdType, TableEntry
-from tidemark.plans.sync import buckets_for, sync_tables
+from tidemark.plans.sync import sync_tables
 from tidemark.runtime import new_folder
 from tidemark.sinks.appends import AppendTable, DistinctTable
 from tidemark.sinks.changes import AuditedLatestTable
@@ -30,7 +30,8 @@ from tidemark.sinks.folder import TableFolder
 from tidemark.sources.helpdesk import TICKET_FEED
 from tidemark.sources.landing import Landing
 from tidemark.sources.table import Mode
-from tidemark.streaming.feed import catch_up
+from tidemark.streaming.keyed_state import append_first_deliveries
+from tidemark.streaming.row_ranges import apply_landed
 
 CHANGES, DELETES = TICKET_FEED.name, TICKET_FEED.deletes
 RULES = ChangeRules(TICKET_FEED.keys, TICKET_FEED.cursor, TICKET_FEED.tie_breakers, TICKET_FEED.uncompared)
@@ -75,7 +76,7 @@ def cdc_history_with_deletes(
 def cdc_merge_by_sync(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Merge one sync after another into a stored table, and report what each of them changed."""
     landing, path = Landing(spark, data_dir), f"{workspace or new_folder(spark)}/tables/tickets_by_sync"
-    tickets = AuditedLatestTable(spark, path, RULES, buckets=buckets_for(landing, TICKET_FEED))
+    tickets = AuditedLatestTable(spark, path, RULES)
     tickets.merge_syncs(_both_feeds(landing), "sync_no")
     return tickets.merges().selectExpr("int(sync) AS sync_no", "inserted", "updated", "deleted", "live_rows")
 
@@ -111,7 +112,7 @@ def stream_change_log(spark: SparkSession, data_dir: str, workspace: str | None
     """Append the upsert stream and the narrower delete stream to one table, flagged by ``is_delete``."""
     landing, workspace = batched(spark, data_dir, workspace)
     log = AppendTable(spark, f"{workspace}/tables/ticket_change_log")
-    catch_up(union_feeds(landing.stream(CHANGES), landing.stream(DELETES)), log)
+    apply_landed(landing, [CHANGES, DELETES], log, _both_feeds)
     return log.read().selectExpr(
         IS_DELETE, "ticket_id", "updated_at", "subdomain", "landed_at", "delivery_id", "status", "assignee_id", "tags"
     )
@@ -121,10 +122,27 @@ def stream_dedupe_overlap(spark: SparkSession, data_dir: str, workspace: str | N
     """Append each distinct change once, however often and however late overlapping reads deliver it."""
     landing, workspace = batched(spark, data_dir, workspace)
     changes = DistinctTable(spark, f"{workspace}/tables/distinct_ticket_changes", RULES)
-    catch_up(landing.stream(CHANGES), changes)
+    apply_landed(landing, [CHANGES], changes, lambda batch: batch.read(CHANGES))
     return changes.read().selectExpr("ticket_id", "updated_at", *PAYLOAD)
 
 
+def stream_first_deliveries(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """The rows of `stream_dedupe_overlap`, with repeats recognised in Spark's state store and not in the table."""
+    landing, workspace = batched(spark, data_dir, workspace)
+    changes = append_first_deliveries(landing.stream(CHANGES), RULES, f"{workspace}/tables/first_ticket_deliveries")
+    return changes.read().selectExpr("ticket_id", "updated_at", *PAYLOAD)
+
+
+def deleted_ticket_histories(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """What the stored history still holds of each ticket that was ever deleted, for an erasure request.
+
+    Only the key ranges of those tickets are read.
+    """
+    landing = Landing(spark, data_dir)
+    versions = sync_one(landing, TICKET_FEED, workspace, scd_type=ScdType.HISTORY)
+    return versions.read_keys(landing.read(DELETES)).selectExpr(*_VERSION)
+
+
 def tickets_as_of(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 3, 16, tzinfo=UTC)) -> DataFrame:
     """The tickets as they stood at a past instant; ``known_then`` is false for versions that landed later."""
     changes = _changes_of(Landing(spark, data_dir), "status", "priority", "assignee_id", "landed_at")

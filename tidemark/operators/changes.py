@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.nested import comparable, comparable_row, type_at
+from tidemark.functions.nested import comparable, comparable_row, exact_text, type_at
 from tidemark.functions.sql import all_of, any_of, array_of, field_path, literal, quoted, struct_of, tuple_of
 from tidemark.operators.joins import lookup
 from tidemark.operators.timeline import Timeline, Walk, along_keys, greatest_per
 
+KEY = "key"
 IS_DELETE = "is_delete"
 # Marks an upsert that takes its key out of a table's scope. It acts as a delete, but does not win ties like one.
 OUT_OF_SCOPE = "_out_of_scope"
 VALID_FROM, VALID_TO, IS_CURRENT = INTERVAL = ("valid_from", "valid_to", "is_current")
 
 # Tells rows apart that nothing else does, the same way on every run.
-ROW_TEXT = "to_json(struct(*), map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS', 'timeZone', 'UTC'))"
+ROW_TEXT = exact_text("struct(*)")
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,10 @@ class ChangeRules:
     def key_values(self, schema: T.StructType) -> list[str]:
         return [comparable(field_path(key), type_at(schema, key)) for key in self.keys]
 
+    def key(self, schema: T.StructType) -> str:
+        """All key values as one struct."""
+        return tuple_of(self.key_values(schema))
+
     def precedence(self, schema: T.StructType) -> list[str]:
         """Expressions by which the greatest change of a key wins."""
         deletes = [IS_DELETE] if IS_DELETE in schema.names else []
@@ -144,13 +149,17 @@ def field_changes(changes: DataFrame, rules: ChangeRules, fields: Sequence[str])
     )
 
 
+def distinct_keys(rows: DataFrame, rules: ChangeRules) -> DataFrame:
+    """The keys of the rows, each once, in the one column `KEY`."""
+    return rows.selectExpr(f"{rules.key(rows.schema)} AS {KEY}").distinct()
+
+
 def split_by_keys(rows: DataFrame, touching: DataFrame, rules: ChangeRules) -> tuple[DataFrame, DataFrame]:
     """The rows whose key occurs in ``touching``, and the others.
 
     Spark broadcasts the keys when they are few, and then ``rows`` is scanned but never shuffled.
     """
-    keys = touching.selectExpr(f"{tuple_of(rules.key_values(touching.schema))} AS _touched").distinct()
-    on = {"_touched": tuple_of(rules.key_values(rows.schema))}
+    keys, on = distinct_keys(touching, rules), {KEY: rules.key(rows.schema)}
     return lookup(rows, keys, on, "left_semi"), lookup(rows, keys, on, "left_anti")
 
 

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.sql import array_of, literal, quoted, struct_of, tuple_of
+from tidemark.functions.sql import any_of, array_of, literal, one_of, quoted, struct_of, tuple_of
 from tidemark.functions.times import micros_between, plus_seconds, utc_date
 from tidemark.operators.joins import lookup
 from tidemark.operators.timeline import along_keys
@@ -24,6 +24,7 @@ PAGES_PER_BATCH = 50
 
 # `next_batch` looks this many batches ahead before it deduplicates the whole backlog.
 _HEADROOM = 4
+_MOST_NAMED_SCOPES = 1000
 
 
 def since_cursor(rows: DataFrame, bounds: DataFrame, scope: str, sequence_by: str) -> DataFrame:
@@ -35,6 +36,22 @@ def since_cursor(rows: DataFrame, bounds: DataFrame, scope: str, sequence_by: st
     return bounded.where(f"{READ_FROM} IS NULL OR {quoted(sequence_by)} >= {READ_FROM}")
 
 
+def not_before_cursors(rows: DataFrame, bounds: DataFrame, scope: str, sequence_by: str) -> DataFrame:
+    """Narrow stored rows for `since_cursor` by a filter that reaches their scan, which a join's condition does not.
+
+    It keeps what is at or after the earliest bound, and every row of the scopes without one. Finding those reads
+    only the scope column. If they are too many to name, the rows are left as they are.
+    """
+    present = lookup(rows.select(scope).distinct(), bounds.select(scope, READ_FROM), [scope], "left")
+    earliest = present.orderBy(F.asc_nulls_first(READ_FROM)).limit(_MOST_NAMED_SCOPES + 1).toArrow().to_pylist()
+    unbounded = [row[scope] for row in earliest if row[READ_FROM] is None]
+    if len(unbounded) == len(earliest):
+        return rows
+    since = f"{quoted(sequence_by)} >= {literal(earliest[len(unbounded)][READ_FROM])}"
+    named = one_of(quoted(scope), (name for name in unbounded if name is not None))
+    return rows.where(any_of([since, named, *([f"{quoted(scope)} IS NULL"] if None in unbounded else [])]))
+
+
 def since_cursor_lenient(rows: DataFrame, time: str, cursor: datetime) -> DataFrame:
     """The rows at or after the cursor, and those without a time, since they may have changed too."""
     return rows.where(f"{quoted(time)} IS NULL OR {quoted(time)} >= {literal(cursor)}")

@@ -60,12 +60,14 @@ class Link:
 
     choose: picks the parents that count, such as those now open, from all their versions. By default any does.
     chosen_by: the columns that parents only have for that.
+    parent_id: the columns or dotted paths that the versions of one parent share, if ``on`` may differ between them.
     """
 
     on: Sequence[str]
     carry: Sequence[str] = ()
     choose: Callable[[DataFrame], DataFrame] | None = None
     chosen_by: Sequence[str] = ()
+    parent_id: Sequence[str] = ()
 
     def children(self, records: DataFrame) -> DataFrame:
         return records.where(f"NOT {IS_PARENT}").drop(IS_PARENT, *self.carry, *self.chosen_by)
@@ -74,6 +76,20 @@ class Link:
         parents = records.where(IS_PARENT)
         return self.choose(parents) if self.choose else parents
 
+    def keys(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*map(quoted, self.on)).distinct()
+
+    def sharing_keys(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """The rows that have the link columns of one of the others."""
+        return lookup(rows, self.keys(others), self.on, "left_semi")
+
+    def versions(self, some: DataFrame, parents: DataFrame) -> DataFrame:
+        """The rows of ``parents`` that decide whether ``some`` of them count: all their versions, if there is a choice."""
+        if not self.choose:
+            return some
+        identity = tuple_of(map(field_path, self.parent_id or self.on))
+        return lookup(parents, some.selectExpr(f"{identity} AS _id").distinct(), {"_id": identity}, "left_semi")
+
     def attach(self, children: DataFrame, parents: DataFrame) -> DataFrame:
         """The children that have a parent, as finished rows."""
         return self.finish(children_of(children, parents, self.on, self.carry))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -11,10 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tidemark.functions.sql import quoted
 from tidemark.functions.times import SECONDS_PER_DAY, micros_between, period_start, plus_seconds
+from tidemark.runtime import materialize
 
 Fetch = Callable[[dict[str, Any]], Iterable[dict[str, Any] | pa.RecordBatch]]
 
+MAX_RECORDS_PER_CALL = 200_000
+
 _RECORDS_PER_BATCH = 2_000
 
 
@@ -79,3 +84,40 @@ def extract_partitioned(
 
     calls = slices.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS shard")
     return calls.repartition(tasks or slices.sparkSession.sparkContext.defaultParallelism).mapInArrow(fetch_all, schema)
+
+
+def extract_bisecting(
+    slices: DataFrame, fetch: Fetch, fields: str, max_records: int = MAX_RECORDS_PER_CALL, shards: int = 1
+) -> DataFrame:
+    """`extract_partitioned` for half-open time slices of unknown weight, by a ``fetch`` that need only know times.
+
+    A call that yields more than ``max_records`` is abandoned, and the two halves of its time are fetched instead, by
+    any tasks, until all are light enough. So a task holds that many records at most, and a heavy slice costs about twice
+    its records. Halves are cut at whole seconds from the start, and a single second is fetched whole however heavy.
+    Records keep the ``slice_start`` and ``slice_end`` that were asked for.
+    """
+
+    def fetch_if_light(piece: dict[str, Any]) -> Iterator[dict[str, Any] | pa.RecordBatch]:
+        part = {"slice_start": piece["_from"], "slice_end": piece["_to"], "shard": piece["_shard"], "shards": shards}
+        fetched, held, count = iter(fetch(piece | part)), [], 0
+        for item in fetched if piece["_middle"] else ():
+            held.append(item)
+            count += len(item) if isinstance(item, pa.RecordBatch) else 1
+            if count > max_records:
+                yield {"_heavy": True}
+                return
+        for item in itertools.chain(held, fetched):
+            is_batch = isinstance(item, pa.RecordBatch)
+            yield item.append_column("_heavy", pa.nulls(len(item), pa.bool_())) if is_batch else item
+
+    own, records = list(map(quoted, slices.columns)), []
+    middle = plus_seconds("_from", f"nullif({micros_between('_from', '_to')} DIV 2000000, 0)")
+    pending = slices.selectExpr("*", f"explode(sequence(0, {shards - 1})) AS _shard")
+    pending = pending.selectExpr("*", "slice_start AS _from", "slice_end AS _to")
+    while not records or not pending.isEmpty():
+        calls = pending.selectExpr("*", f"{middle} AS _middle")
+        fetched = materialize(extract_partitioned(calls, fetch_if_light, f"{fields}, _heavy BOOLEAN"))
+        records.append(fetched.where("_heavy IS NULL").drop("_shard", "_from", "_to", "_middle", "_heavy"))
+        halves = "stack(2, _from, _middle, _middle, _to) AS (_from, _to)"
+        pending = fetched.where("_heavy").selectExpr(*own, "_shard", halves)
+    return reduce(DataFrame.union, records)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.sql import array_of, literal, one_of, quoted, tuple_of
+from tidemark.functions.sql import count_reached, literal, one_of, quoted, tuple_of
 from tidemark.runtime import materialize
 
 # Session setting: a key with fewer rows than this is never split.
@@ -204,6 +204,4 @@ def _range_number(hot_rows: DataFrame, order: Sequence[str], hot: _HotKeys) -> s
     cuts = [row[0] for row in sample.orderBy("place").select(as_json).collect()][::_SAMPLES_PER_RANGE]
     cuts_type = T.ArrayType(sample.schema["place"].dataType).simpleString()
     sorted_cuts = f"sort_array(from_json({literal('[' + ','.join(cuts) + ']')}, {literal(cuts_type)}))"
-    steps = array_of(str(2**power) for power in range(len(cuts).bit_length(), -1, -1))
-    reached = f"get({sorted_cuts}, _count + _step - 1) <= {place}"
-    return f"aggregate({steps}, 0, (_count, _step) -> IF({reached}, _count + _step, _count))"
+    return count_reached(sorted_cuts, len(cuts), place)

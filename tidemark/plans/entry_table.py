@@ -2,7 +2,8 @@
 
 Such a specification grows with the number of repositories, so its entries are never listed or looped
 over. They are joined to the pages: each source table is parsed once, whatever number of entries read
-it, into one destination whose rows carry their ``entry_id``.
+it, into one destination whose rows carry their ``entry_id``. A revised specification is compared with the
+loaded one as a table too, and only the difference is removed or backfilled.
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.faults import IS_REJECTED, Fault, missing
+from tidemark.functions.spellings import EPOCH_RANGE
 from tidemark.functions.sql import matches, one_of
 from tidemark.functions.times import instant, plus_seconds
+from tidemark.operators.changes import ROW_TEXT
 from tidemark.operators.conform import add_faults
 from tidemark.operators.cursors import DEFAULT_LOOKBACK_SECONDS, NEXT_CURSOR
-from tidemark.operators.joins import IS_PARENT, Link
+from tidemark.operators.joins import IS_PARENT, Link, lookup
 from tidemark.plans.spec import deleted_outside, key_names
-from tidemark.plans.sync import buckets_for
-from tidemark.runtime import in_parallel
+from tidemark.runtime import in_parallel, materialize
 from tidemark.sinks.appends import AppendTable, ChildTable
 from tidemark.sinks.changes import LatestTable
 from tidemark.sinks.cursors import CursorTable
@@ -30,14 +32,15 @@ from tidemark.sources import code
 from tidemark.sources.code import REPOSITORY, current_pull_requests
 from tidemark.sources.landing import Landing
 from tidemark.sources.pages import PAGES, LinkedTable, PageTable
-from tidemark.sources.table import ALL, SEQUENCE
-from tidemark.streaming.feed import catch_up
+from tidemark.sources.table import ALL, ORIGIN, SEQUENCE
+from tidemark.streaming.row_ranges import apply_landed, catch_up_landed
 
 ENTRY = "entry_id"
 TABLES = (code.ISSUES, code.PULL_REQUESTS, code.COMMENTS, code.COMMITS, code.REVIEWS)
 
-# A lookback is cut to this, about three centuries, so that a cursor stays a valid time.
-_LONGEST_LOOKBACK_SECONDS = 10**10
+# Beside its rows a destination keeps the entries that they are for, those of them that are being backfilled,
+# and the pages that these have had ahead of the shared stream.
+_LOADED, _ADDED, _AHEAD = "entries", "added", "ahead"
 
 
 class EntryTableSync:
@@ -65,14 +68,17 @@ class EntryTableSync:
     def run(self, entries: DataFrame) -> None:
         """Load what is new. Unusable entries go to the quarantine of `entries`.
 
-        A table whose entries have changed since the last run is loaded from scratch.
+        An entry that has been added since the last run gets all landed pages of its repository, one that has been
+        removed loses its rows and its cursor, and one whose repository, state or start has changed does both.
+        The other entries keep their rows, also those whose pages have left the landing.
         """
-        checked = checked_entries(entries)
-        by_table = (f"string(sum(decimal(hash(*))) FILTER (WHERE source_table = '{t.name}'))" for t in self.tables)
-        everything, *fingerprints = entries.selectExpr("string(sum(decimal(hash(*))))", *by_table).first()
-        if _reset_unless(self.entries, everything) or not self.entries.is_loaded:
-            self.entries.apply(checked)
-        in_parallel(self._landing.spark, lambda pair: self._load(*pair), zip(self.tables, fingerprints, strict=True))
+        (fingerprint,) = entries.selectExpr(f"string(sum(CAST(xxhash64({ROW_TEXT}) AS DECIMAL(19))))").first()
+        if not self.entries.is_loaded or self.entries.folder.notes.get("fingerprint") != fingerprint:
+            with self.entries.folder.commit():
+                self.entries.reset()
+                self.entries.apply(checked_entries(entries))
+                self.entries.folder.notes["fingerprint"] = fingerprint
+        in_parallel(self._landing.spark, self._load, self.tables)
 
     def cursors(self, table: str) -> CursorTable:
         """Where each entry of a table should resume fetching. Reviews have no cursors."""
@@ -81,32 +87,70 @@ class EntryTableSync:
     def _open(self, table: PageTable) -> Destination:
         spark, path = self._landing.spark, f"{self._workspace}/tables/{table.name}"
         if isinstance(table, LinkedTable):
-            link = Link([ENTRY, "pull_number"], choose=_wanted_pull_requests, chosen_by=["_pull", "_state"])
-            return ChildTable(spark, path, link)
+            return ChildTable(spark, path, _REVIEWS_BY_ENTRY)
         if not table.mode.is_change_feed:
             return AppendTable(spark, path)
-        rules = replace(table.rules, keys=[ENTRY, *table.keys])
-        return LatestTable(spark, path, rules, buckets=buckets_for(self._landing, table))
+        return LatestTable(spark, path, replace(table.rules, keys=[ENTRY, *table.keys]))
 
-    def _load(self, table: PageTable, fingerprint: str | None) -> None:
+    def _load(self, table: PageTable) -> None:
         destination, cursors = self.destinations[table.name], self.cursors(table.name)
+        folder = destination.folder
         entries = self.entries.read().where(f"source_table = '{table.name}'").drop("source_table")
+        self._backfill(table)
+        if folder.notes.get("revision") != self.entries.folder.version:
+            self._revise(destination, cursors, entries.drop("_lookback"))
+            self._backfill(table)
+
+        def rows_of(batch: Landing) -> DataFrame:
+            rows = _for_entries(batch.read(PAGES), folder.read(_LOADED), table)
+            if folder.paths(_AHEAD):
+                rows = lookup(rows, folder.read(_AHEAD), {ENTRY: ENTRY, "page_id": f"{ORIGIN}.page_id"}, "left_anti")
+            return _in_scope(rows, table, destination)
+
+        apply_landed(self._landing, table.landed_feeds, destination, rows_of)
+        with folder.commit():
+            folder.drop(_AHEAD)
+        if table.cursor and cursors.last_run != folder.version:
+            cursors.save(_next_cursors(destination.received(), entries, table), folder.version)
+
+    def _revise(self, destination: Destination, cursors: CursorTable, wanted: DataFrame) -> None:
+        """In one commit, remove the rows of the entries that are not wanted as they are, and note those to backfill."""
+        folder = destination.folder
+        with folder.commit():
+            if destination.is_loaded:
+                loaded = folder.read(_LOADED)
+                withdrawn = materialize(loaded.subtract(wanted).select(ENTRY))
+                if not withdrawn.isEmpty():
+                    cursors.remove(withdrawn)
+                    destination.remove(withdrawn)
+                folder.replace(_ADDED, wanted.subtract(loaded))
+            folder.replace(_LOADED, wanted)
+            folder.notes["revision"] = self.entries.folder.version
+
+    def _backfill(self, table: PageTable) -> None:
+        """Stream the landing from its start for the added entries alone, and note which pages they have had.
+
+        Some of those may have landed since the last run. The shared stream will bring them too, and must skip them.
+        """
+        destination = self.destinations[table.name]
+        folder = destination.folder
 
-        def store(pages: DataFrame, progress: Mapping[str, int]) -> None:
-            checked = table.check(pages.join(entries, list(REPOSITORY), "left_semi"))
-            destination.apply(_in_scope(checked.join(entries, list(REPOSITORY)), table, destination), progress)
+        def store(batch: Landing, progress: Mapping[str, int]) -> None:
+            pages, added = batch.read(PAGES), folder.read(_ADDED)
+            with folder.commit():
+                destination.apply(_in_scope(_for_entries(pages, added, table), table, destination), progress)
+                folder.append(_AHEAD, pages.join(added, list(REPOSITORY)).select(ENTRY, "page_id"))
 
-        if destination.folder.notes.get("entries") != fingerprint:
-            cursors.reset()
-        _reset_unless(destination, fingerprint)
-        catch_up(self._landing.stream(PAGES).where(table.needs_page), destination, store=store)
-        if table.cursor and cursors.last_run != destination.folder.version:
-            cursors.save(_next_cursors(destination.received(), entries, table), destination.folder.version)
+        if folder.paths(_ADDED):
+            name = f"backfill-{folder.notes['revision']}"
+            catch_up_landed(self._landing, table.landed_feeds, destination, store, name)
+            with folder.commit():
+                folder.drop(_ADDED)
 
 
 def checked_entries(entries: DataFrame) -> DataFrame:
     """Entries with their options read, as checked rows. A null or empty option is unset."""
-    lookback = f"least(double(lookback_seconds), {_LONGEST_LOOKBACK_SECONDS})"
+    lookback = "try_cast(lookback_seconds AS BIGINT)"
     read = entries.selectExpr(
         ENTRY,
         "source_table",
@@ -125,14 +169,9 @@ def checked_entries(entries: DataFrame) -> DataFrame:
     return add_faults(read, faults).drop("start_date")
 
 
-def _reset_unless(destination: Destination, fingerprint: str | None) -> bool:
-    """Empty a destination unless it was loaded for the entries with this fingerprint; True if it was emptied."""
-    if destination.folder.notes.get("entries") == fingerprint:
-        return False
-    with destination.folder.commit():
-        destination.reset()
-        destination.folder.notes["entries"] = fingerprint
-    return True
+def _for_entries(pages: DataFrame, entries: DataFrame, table: PageTable) -> DataFrame:
+    """Checked rows, once for each entry of their repository. Pages that no entry wants are not parsed."""
+    return table.check(pages.join(entries, list(REPOSITORY), "left_semi")).join(entries, list(REPOSITORY))
 
 
 def _in_scope(rows: DataFrame, table: PageTable, destination: Destination) -> DataFrame:
@@ -149,8 +188,18 @@ def _wanted_pull_requests(parents: DataFrame) -> DataFrame:
     return current_pull_requests(parents, per=[ENTRY]).where("_state IS NULL OR _pull.state = _state")
 
 
+_REVIEWS_BY_ENTRY = Link(
+    [ENTRY, "pull_number"], choose=_wanted_pull_requests, chosen_by=["_pull", "_state"], parent_id=[ENTRY, "_pull.id"]
+)
+
+
 def _next_cursors(stored: DataFrame, entries: DataFrame, table: PageTable) -> DataFrame:
-    """An entry resumes at the newest change that it has read, less its lookback, but never before its start."""
+    """An entry resumes at the newest change that it has read, less its lookback, but never before its start.
+
+    A lookback that reaches before the year 1 leaves only the start.
+    """
     newest = stored.groupBy(ENTRY).agg(F.max(SEQUENCE).alias("newest"))
-    resume = plus_seconds("newest", "-_lookback") if table.mode.is_change_feed else "newest"
+    is_a_time = f"_lookback <= unix_seconds(newest) - ({EPOCH_RANGE[0]})"
+    looking_back = f"IF({is_a_time}, {plus_seconds('newest', '-_lookback')}, NULL)"
+    resume = looking_back if table.mode.is_change_feed else "newest"
     return entries.join(newest, ENTRY, "left").selectExpr(ENTRY, f"greatest(_start, {resume}) AS {NEXT_CURSOR}")

@@ -31,11 +31,11 @@ class ExportSync:
     records: the destination. Its quarantine names the ``file`` of each bad line in its origin.
     """
 
-    def __init__(self, spark: SparkSession, table: LineTable, workspace: str, buckets: int = 1):
+    def __init__(self, spark: SparkSession, table: LineTable, workspace: str):
         self._spark, self._table = spark, replace(table, origin=[*_ORDER, "line_id", "file"])
-        self.records = LatestTable(spark, f"{workspace}/tables/{table.name}", self._table.rules, buckets=buckets)
+        self.records = LatestTable(spark, f"{workspace}/tables/{table.name}", self._table.rules)
         earliest = ChangeRules(["key"], "earliness")
-        self._first_seen = LatestTable(spark, f"{workspace}/tables/{table.name}_first_seen", earliest, buckets=buckets)
+        self._first_seen = LatestTable(spark, f"{workspace}/tables/{table.name}_first_seen", earliest)
         self._progress = TableFolder(spark, f"{workspace}/cursors/{table.name}")
 
     def run(self, folder: str, files: DataFrame) -> None:

@@ -15,7 +15,7 @@ from tidemark.sinks.destination import Destination
 from tidemark.sources.landing import Landing
 from tidemark.sources.pages import DELIVERED_TEXT, PAGE_ORIGIN, PAGES, PageTable, type_records
 from tidemark.sources.table import ORIGIN
-from tidemark.streaming.feed import catch_up
+from tidemark.streaming.row_ranges import apply_landed
 
 _ROUTE = ("service", "source_table", "feed")
 _REQUEST = ("repository_owner", "repository_name", "parent")
@@ -35,7 +35,7 @@ class PageRouter(Destination):
 
     def run(self) -> None:
         """Route the pages that have landed since the last run."""
-        catch_up(self._landing.spread(PAGES, self._landing.stream(PAGES)), self)
+        apply_landed(self._landing, [PAGES], self, lambda batch: batch.spread(PAGES, batch.read(PAGES)))
 
     def log(self, table: PageTable) -> DataFrame:
         """A table's valid records with its declared fields, their ``_origin``, and their page as ``_page``."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
@@ -17,7 +18,9 @@ from tidemark.functions.sql import all_of, literal
 from tidemark.functions.times import parse_instant
 from tidemark.operators.changes import IS_DELETE, OUT_OF_SCOPE, ChangeRules
 from tidemark.operators.conform import as_schema, blanked
+from tidemark.operators.cursors import PAGE_SIZE, PAGES_PER_BATCH
 from tidemark.sources.catalog import SourceCatalog
+from tidemark.sources.pages import PageTable
 from tidemark.sources.table import ALL, Mode, SourceTable, scope_condition
 
 START_DATE = "start_date"
@@ -42,8 +45,9 @@ class TableEntry:
         may be one value, a list of them, a mapping of dimensions, or ``"all"``.
     strict: fail instead of quarantining.
     max_deleted_share: for a latest-state snapshot table, fail rather than delete more than this share.
-    buckets: for a change feed, into how many parts its keys are hashed; a batch rewrites those that it touches.
-        By default one per gigabyte that has landed when the table is first loaded.
+    part_bytes: for a change feed, the size at which a range of its keys is split; see `LatestTable`.
+    per_page, max_pages_per_batch: for a page table. If either is given, a commit stores at most their product of
+        records from each repository. The first is held within 1 to 100 and the second at 1 or more.
     """
 
     table: SourceTable
@@ -56,7 +60,9 @@ class TableEntry:
     scope: Mapping[str, Any] = field(default_factory=dict)
     strict: bool = False
     max_deleted_share: float | None = None
-    buckets: int | None = None
+    part_bytes: int | None = None
+    per_page: int | None = None
+    max_pages_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "scd_type", ScdType(str(self.scd_type).upper()))
@@ -69,6 +75,8 @@ class TableEntry:
             parse_instant(self.scope[START_DATE])
         if self.max_deleted_share is not None and (self.source.mode is not Mode.SNAPSHOT or self.keeps_history):
             raise ValueError("max_deleted_share only applies to the latest state of a snapshot table")
+        if self.batch_records and not isinstance(self.table, PageTable):
+            raise ValueError(f"{self.table.full_name} is not read in pages")
         for name in self.name_parts:
             if not isinstance(name, str) or name in ("", ".", "..") or "/" in name:
                 raise ValueError(f"{name!r} cannot be part of a destination's name")
@@ -82,6 +90,17 @@ class TableEntry:
     def keeps_history(self) -> bool:
         return self.scd_type is ScdType.HISTORY and self.table.mode is not Mode.APPEND
 
+    @property
+    def batch_records(self) -> int | None:
+        """How many records of a repository one commit may store, if that is bounded.
+
+        A snapshot never is, since a part of one would pass for deletions.
+        """
+        if (self.per_page is None and self.max_pages_per_batch is None) or self.source.mode is Mode.SNAPSHOT:
+            return None
+        per_page = PAGE_SIZE if self.per_page is None else min(max(self.per_page, 1), PAGE_SIZE)
+        return per_page * (PAGES_PER_BATCH if self.max_pages_per_batch is None else max(self.max_pages_per_batch, 1))
+
     @property
     def name_parts(self) -> list[str]:
         """The destination's name, qualified only if both catalog and schema are given."""
@@ -141,6 +160,10 @@ def _structured(value: Any) -> Any:
     return json.loads(value) if isinstance(value, str) and value.lstrip().startswith(("[", "{")) else value
 
 
+def _whole_number(value: Any, default: int) -> int:
+    return int(value) if re.fullmatch(r"\s*[+-]?\d+\s*", str(value), re.ASCII) else default
+
+
 def _flag(value: Any) -> bool:
     if (word := str(value).strip().lower()) not in ("true", "false"):
         raise ValueError(f"{value!r} is neither true nor false")
@@ -156,7 +179,9 @@ _CHOICES = {
     "sequence_by": str,
     "strict": _flag,
     "max_deleted_share": float,
-    "buckets": int,
+    "part_bytes": int,
+    "per_page": lambda value: _whole_number(value, PAGE_SIZE),
+    "max_pages_per_batch": lambda value: _whole_number(value, PAGES_PER_BATCH),
 }
 
 

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-import uuid
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.sql import literal, quoted
+from tidemark.functions.sql import literal
+from tidemark.plans.backlog import Backlog
 from tidemark.plans.spec import TableEntry, entries_from_spec
 from tidemark.runtime import in_parallel
-from tidemark.sinks.appends import WAITING, AppendTable, ChildTable
+from tidemark.sinks.appends import AppendTable, ChildTable
+from tidemark.sinks.catalog import CatalogName
 from tidemark.sinks.changes import HistoryTable, LatestTable
-from tidemark.sinks.destination import Destination
+from tidemark.sinks.destination import WAITING, Destination
 from tidemark.sinks.snapshots import ListingHistory, ListingTable
 from tidemark.sources.catalog import SourceCatalog
 from tidemark.sources.landing import Landing
-from tidemark.sources.metrics import RESULTS, SERIES, PointTable, unmatched_results
-from tidemark.sources.pages import PAGES, LinkedTable, PageTable
+from tidemark.sources.metrics import RESULTS, PointTable, unmatched_results
+from tidemark.sources.pages import LinkedTable
 from tidemark.sources.table import Mode, SourceTable
 from tidemark.streaming.feed import STREAM, catch_up, empty_like
-
-_LANDED_BYTES_PER_BUCKET = 1 << 30
+from tidemark.streaming.row_ranges import apply_landed, catch_up_landed
 
 
 def sync_spec(
@@ -33,21 +33,42 @@ def sync_spec(
     workspace: str,
     declared: Iterable[SourceTable] = (),
     full_refresh: Collection[str] = (),
+    publish: bool = False,
 ) -> dict[str, Destination]:
     """`sync_tables` for a specification given as plain data. ``declared`` adds the caller's own tables."""
-    return sync_tables(landing, entries_from_spec(spec, SourceCatalog(landing, declared)), workspace, full_refresh)
+    entries = entries_from_spec(spec, SourceCatalog(landing, declared))
+    return sync_tables(landing, entries, workspace, full_refresh, publish)
 
 
 def sync_tables(
-    landing: Landing, entries: Iterable[TableEntry | SourceTable], workspace: str, full_refresh: Collection[str] = ()
+    landing: Landing,
+    entries: Iterable[TableEntry | SourceTable],
+    workspace: str,
+    full_refresh: Collection[str] = (),
+    publish: bool = False,
 ) -> dict[str, Destination]:
     """Load what is new for each entry into its destination below ``workspace``; return those by name.
 
     Every entry is checked before anything is written. Tables then load side by side, each with its
     own progress: one that fails holds no other back, and the next run resumes it. A run without new
-    input changes nothing. The destinations named in ``full_refresh`` start again from scratch.
+    input changes nothing. The destinations named in ``full_refresh`` start again from scratch. With
+    ``publish``, any query can read a destination under its name in Spark's catalog; see `CatalogName`.
     """
     entries = [entry if isinstance(entry, TableEntry) else TableEntry(entry) for entry in entries]
+    destinations = open_all(landing, entries, workspace, full_refresh, publish)
+    in_parallel(landing.spark, lambda entry: load(landing, entry, destinations[entry.name]), entries)
+    return destinations
+
+
+def open_all(
+    landing: Landing,
+    entries: Sequence[TableEntry],
+    workspace: str,
+    full_refresh: Collection[str] = (),
+    publish: bool = False,
+    **settings: str,
+) -> dict[str, Destination]:
+    """Check all entries, and only then make their destinations ready to be loaded."""
     names = [entry.name for entry in entries]
     if repeated := sorted(name for name, count in Counter(names).items() if count > 1):
         raise ValueError(f"several entries write to {repeated}")
@@ -56,39 +77,45 @@ def sync_tables(
 
     def checked_destination(entry: TableEntry) -> Destination:
         entry.source.check_fields(landing)
-        destination = open_destination(landing.spark, entry, workspace, buckets_for(landing, entry.table))
+        destination = open_destination(landing.spark, entry, workspace, **settings)
         if entry.name not in full_refresh:
             destination.check_settings()
         return destination
 
     destinations = dict(zip(names, in_parallel(landing.spark, checked_destination, entries), strict=True))
+    for published in [CatalogName(destinations[entry.name], entry.name_parts) for entry in entries if publish]:
+        published.follow()
     for name in full_refresh:
         destinations[name].reset()
-    in_parallel(landing.spark, lambda entry: load(landing, entry, destinations[entry.name]), entries)
     return destinations
 
 
 def load(landing: Landing, entry: TableEntry, destination: Destination, feed: str = STREAM) -> None:
-    """Stream the landed files that the destination has not had under the name ``feed`` into it.
+    """Stream the landed rows that the destination has not had under the name ``feed`` into it.
 
     Every batch is typed and committed by itself, so a failure repeats one batch at most. If nothing is
     new, the destination still gains the fields that have been declared since.
     """
     table, version = entry.source, destination.folder.version
-
-    def store_pages(pages: DataFrame, progress: Mapping[str, int]) -> None:
-        destination.apply(entry.prepare(table.check(pages)), progress)
-
-    if isinstance(table, PageTable):
-        catch_up(landing.stream(PAGES).where(table.needs_page), destination, feed, store_pages)
+    if entry.batch_records:
+        Backlog(entry, destination).catch_up(landing, feed)
+    elif Backlog.is_pending(destination):
+        raise ValueError(f"{entry.name} has batches left to store; keep its per_page option until they are done")
     elif isinstance(table, PointTable):
         _load_points(landing, entry, destination, feed)
+    elif table.landed_feeds:
+        apply_landed(landing, table.landed_feeds, destination, lambda batch: entry.prepare(table.checked(batch)), feed)
     else:
         catch_up(entry.prepare(table.checked(landing, streaming=True)), destination, feed)
     if destination.folder.version == version:
-        declared = entry.prepare(table.checked(landing))
-        if not destination.holds(declared.schema):
-            destination.apply(empty_like(declared))
+        widen(landing, entry, destination)
+
+
+def widen(landing: Landing, entry: TableEntry, destination: Destination) -> None:
+    """Give the destination every field that its entry declares, without reading a row."""
+    declared = entry.prepare(entry.source.checked(landing))
+    if not destination.holds(declared.schema):
+        destination.apply(empty_like(declared))
 
 
 def sync_report(entries: Iterable[TableEntry], destinations: Mapping[str, Destination]) -> DataFrame:
@@ -108,24 +135,7 @@ def sync_report(entries: Iterable[TableEntry], destinations: Mapping[str, Destin
     return reduce(DataFrame.union, map(report, entries))
 
 
-def publish(entries: Iterable[TableEntry], destinations: Mapping[str, Destination]) -> None:
-    """Copy each destination's current rows to a new Parquet folder, and point a view of its name at that."""
-    for entry in entries:
-        destination, name = destinations[entry.name], ".".join(map(quoted, entry.name_parts))
-        copy = f"{destination.folder.path}/published/{uuid.uuid4().hex}"
-        destination.read().write.parquet(copy)
-        destination.folder.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{quoted(copy)}")
-
-
-def buckets_for(landing: Landing, table: SourceTable) -> int:
-    """A number of key buckets that suits what has landed for a table."""
-    name = table.landed_name
-    return 1 + landing.size(name) // _LANDED_BYTES_PER_BUCKET if landing.has(name) else 1
-
-
-def open_destination(
-    spark: SparkSession, entry: TableEntry, workspace: str, buckets: int = 1, **settings: str
-) -> Destination:
+def open_destination(spark: SparkSession, entry: TableEntry, workspace: str, **settings: str) -> Destination:
     """The destination that an entry writes to, of the kind that its mode and history type call for."""
     table = entry.source
     path = f"{workspace}/tables/{entry.name}"
@@ -140,14 +150,15 @@ def open_destination(
             return ListingHistory(spark, path, table.rules, table, **options)
         return ListingTable(spark, path, table.rules, table, max_deleted_share=entry.max_deleted_share, **options)
     kind = HistoryTable if entry.keeps_history else LatestTable
-    return kind(spark, path, table.rules, buckets=entry.buckets or buckets, **options)
+    return kind(spark, path, table.rules, part_bytes=entry.part_bytes, **options)
 
 
 def _load_points(landing: Landing, entry: TableEntry, destination: Destination, feed: str) -> None:
     """Results that land before their series wait in the destination, and are tried again with every batch."""
     table, folder = entry.source, destination.folder
 
-    def store(results: DataFrame, progress: Mapping[str, int]) -> None:
+    def store(batch: Landing, progress: Mapping[str, int]) -> None:
+        results = batch.read(RESULTS)
         if folder.paths(WAITING):
             results = results.unionByName(folder.read(WAITING))
         queries = table.queries(landing)
@@ -155,6 +166,4 @@ def _load_points(landing: Landing, entry: TableEntry, destination: Destination,
             folder.replace(WAITING, unmatched_results(results, queries))
             destination.apply(entry.prepare(table.check(results, queries)), progress)
 
-    # Listings add no rows to the stream, but each one that lands starts a batch.
-    listings = landing.stream(SERIES).select("listing_id").where("listing_id IS NULL")
-    catch_up(landing.stream(RESULTS).unionByName(listings, allowMissingColumns=True), destination, feed, store)
+    catch_up_landed(landing, table.landed_feeds, destination, store, feed)

@@ -17,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 CONCURRENT_JOBS = 8
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def session_builder(name: str = "tidemark") -> SparkSession.Builder:
     """A builder with the recommended settings. They affect speed, not results."""
@@ -30,6 +32,9 @@ def session_builder(name: str = "tidemark") -> SparkSession.Builder:
         "spark.sql.maxConcurrentOutputFileWriters": "3",
         # A sync of many tables cycles through more generated classes than the default 100.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # State without a watermark only grows, so it is kept on disk and not on the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }

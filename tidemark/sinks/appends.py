@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.faults import FAULTS, IS_VALID, RAW, missing
-from tidemark.functions.sql import one_of, tuple_of
+from tidemark.functions.nested import type_at
+from tidemark.functions.sql import any_of, one_of, tuple_of
 from tidemark.functions.times import SECONDS_PER_DAY
 from tidemark.operators.conform import add_faults
 from tidemark.operators.joins import IS_PARENT, Link, children_of, lookup
-from tidemark.sinks.destination import RECEIVED, ROWS, Destination, KeyedDestination
+from tidemark.runtime import materialize
+from tidemark.sinks.destination import RECEIVED, ROWS, WAITING, Destination, KeyedDestination
+
+_PARENTS, _CHILDREN = "parents", "children"
 
-WAITING = "waiting"
+# A batch's times are summed up in slots of this length, and then in at most so many spans.
+_SLOT_SECONDS = 600
+_MOST_SPANS = 32
 
 
 class AppendTable(Destination):
@@ -44,9 +54,24 @@ class DistinctTable(KeyedDestination):
 
     The table itself is the memory of what was seen, so no watermark is needed and no row is too late.
     A repeat shares its sequence, a time or epoch seconds, with the original. So the table is partitioned
-    by day, and a batch is compared only with the days that it has rows of, before it is written.
+    by day, and before a batch is written it is compared only with the minutes that it has rows of.
     """
 
+    def stored_beside(self, batch: DataFrame) -> DataFrame:
+        """The stored rows that a batch could repeat. Other days are not opened, and other times are skipped in the scan."""
+        day, sequence = self._partition(batch.schema), self.rules.sequence
+        second, kind = f"try_cast({sequence} AS BIGINT)", type_at(batch.schema, self.rules.sequence_by)
+        shared = batch.where(one_of(day, self.folder.partitions(RECEIVED)))
+        slots = shared.groupBy(F.expr(day), F.expr(f"{second} DIV {_SLOT_SECONDS}"))
+        slots = slots.agg(F.expr(f"min({second})"), F.expr(f"max({second})")).collect()
+        stored = self.received(partitions={slot[0] for slot in slots})
+        if not isinstance(kind, (T.TimestampType, T.IntegralType)):
+            return stored
+        bound = "timestamp_seconds({})" if isinstance(kind, T.TimestampType) else "{}"
+        spans = _joined_spans((first, last + 1) for *_, first, last in slots if first is not None)
+        within = (f"{sequence} >= {bound.format(first)} AND {sequence} < {bound.format(end)}" for first, end in spans)
+        return stored.where(any_of(within))
+
     def _identity(self, schema: T.StructType) -> str:
         return tuple_of([*self.rules.key_values(schema), self.rules.sequence, self.rules.payload(schema)])
 
@@ -57,9 +82,7 @@ class DistinctTable(KeyedDestination):
         checked = add_faults(batch, missing([*self.rules.keys, self.rules.sequence_by]))
         if not self.is_loaded:
             return self._winners(checked, per=[self._identity(checked.drop(FAULTS, RAW).schema)])
-        day = self._partition(checked.schema)
-        shared_days = checked.where(one_of(day, self.folder.partitions(RECEIVED))).selectExpr(day).distinct().collect()
-        stored = self.received(partitions={row[0] for row in shared_days})
+        stored = self.stored_beside(checked)
         # Either side may have fields that the other lacks.
         checked = stored.limit(0).unionByName(checked, allowMissingColumns=True)
         stored = checked.drop(FAULTS, RAW).limit(0).unionByName(stored, allowMissingColumns=True)
@@ -70,31 +93,58 @@ class DistinctTable(KeyedDestination):
 
 
 class ChildTable(Destination):
-    """Appends each child row once its parent is known. Children that come first wait for it.
+    """Holds each child row while it has a parent that counts. The others wait for one.
 
-    Where the link chooses among parents, a parent can stop counting, so every batch matches all children again.
+    The join is kept up by its changes. A batch matches its own children, the waiting ones whose parent it brings,
+    and, where the link chooses among parents, retracts the stored ones whose parent no longer counts. Other
+    children are not written again unless they share a part with those.
     """
 
     def __init__(self, spark: SparkSession, path: str, link: Link, **options):
         super().__init__(spark, path, **options)
         self._link = link
+        self._settings["layout"] = "parents apart"
 
     def read(self) -> DataFrame:
         return self._link.finish(self.folder.read(ROWS))
 
     def waiting(self) -> DataFrame:
-        """The children whose parent has not arrived so far."""
+        """The children that have no parent that counts so far."""
         return self.folder.read(WAITING).drop(IS_PARENT, *self._link.carry)
 
+    def _partition(self, schema: T.StructType) -> str:
+        return f"IF({IS_PARENT}, '{_PARENTS}', '{_CHILDREN}')"
+
     def _merge(self, first_new: int) -> None:
-        link = self._link
-        children = link.children(self.received(slice(0 if link.choose else first_new, None)))
-        if link.choose:
-            self.folder.drop(ROWS)
-        elif self.is_loaded:
-            children = children.unionByName(self.waiting(), allowMissingColumns=True)
-        matched = children_of(children, link.parents(self.received()), link.on, [*link.carry, IS_PARENT], "left")
+        link, new, brings_parents = self._link, slice(first_new, None), _PARENTS in self._touched(first_new)
+        children, arrived = link.children(self.received(new, [_CHILDREN])), self.received(new, [_PARENTS])
+        self.folder.drop(RECEIVED, partitions=[_CHILDREN])
+        known = self.received()
+        if self.folder.schema(ROWS) is None:
+            parents = link.parents(known)
+        else:
+            changed = link.keys(link.versions(arrived, known))
+            asked = materialize(changed.union(link.keys(children)))
+            parents = materialize(link.parents(link.versions(link.sharing_keys(known, asked), known)))
+            for moved in self._reconsidered(asked, parents) if brings_parents else ():
+                children = children.unionByName(moved.drop(IS_PARENT, *link.carry), allowMissingColumns=True)
+        matched = children_of(children, parents, link.on, [*link.carry, IS_PARENT], "left")
         for name in (ROWS, WAITING):
             self.folder.declare(name, matched.schema)
-        self.folder.drop(WAITING)
         self.folder.distribute(matched, f"IF({IS_PARENT}, '{ROWS}', '{WAITING}')")
+
+    def _reconsidered(self, asked: DataFrame, parents: DataFrame) -> list[DataFrame]:
+        """Take out the waiting children of the ``parents``, and the stored ones of the keys that none of those has."""
+        link, counting = self._link, self._link.keys(parents)
+        taken = [self._take(WAITING, counting, link.on)]
+        if link.choose:
+            taken.append(self._take(ROWS, lookup(asked, counting, link.on, "left_anti"), link.on))
+        return [rows for rows in taken if rows is not None]
+
+
+def _joined_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Disjoint spans, joined over all but their widest gaps so that a filter on them stays short."""
+    spans = sorted(spans)
+    after_gap = sorted(range(1, len(spans)), key=lambda index: spans[index - 1][1] - spans[index][0])
+    firsts = sorted({0, len(spans), *after_gap[: _MOST_SPANS - 1]})
+    return [(spans[first][0], spans[stop - 1][1]) for first, stop in itertools.pairwise(firsts)]

@@ -1,48 +1,74 @@
 """Destinations for change feeds: the latest state per key, or the full history.
 
-Every batch is merged when it is written, so reading a table is a plain scan. Keys are hashed into
-buckets, and only the buckets that a batch touches are rewritten.
+Every batch is merged when it is written, so reading a table is a plain scan. A table is stored as one
+part per range of keys. A batch rewrites only the parts that it touches, and splits those that have outgrown
+their size, so the cost of a merge follows the batch and not the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.sql import field_path, one_of
+from tidemark.functions.faults import FAULTS, IS_REJECTED
+from tidemark.functions.sql import field_path, literal, one_of
 from tidemark.operators.changes import (
+    KEY,
     ChangeRules,
     history,
+    is_delete,
     latest_changes,
     merge_counts,
     split_by_keys,
     without_deletes,
 )
+from tidemark.operators.key_ranges import KeyRanges
 from tidemark.operators.snapshots import version_sizes
 from tidemark.sinks.destination import RECEIVED, REJECTED, ROWS, KeyedDestination, sync_progress
 
+# Session setting: a part with more bytes than this is split, into parts of about half as many.
+PART_BYTES_SETTING = "spark.tidemark.partBytes"
+DEFAULT_PART_BYTES = 256 << 20
+
 _MERGES = "merges"
 
 
 class LatestTable(KeyedDestination):
     """SCD type 1. Deletes are kept as hidden tombstones, so a stale upsert cannot revive a key.
 
-    buckets: into how many parts the keys are hashed; aim at a gigabyte each. The first load fixes the number.
+    part_bytes: overrides `PART_BYTES_SETTING`. It may change between runs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: ChangeRules, *, buckets: int = 1, **options):
+    def __init__(self, spark: SparkSession, path: str, rules: ChangeRules, *, part_bytes: int | None = None, **options):
         super().__init__(spark, path, rules, **options)
-        self._wanted_buckets = buckets
+        self._part_bytes = part_bytes or int(spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+        self._settings["layout"] = "key ranges"
 
-    def read(self) -> DataFrame:
-        return without_deletes(self.received())
+    @property
+    def ranges(self) -> KeyRanges:
+        return KeyRanges(**self.folder.notes.get("ranges", {}))
 
     @property
-    def _buckets(self) -> int:
-        return self.folder.notes.get("buckets", self._wanted_buckets)
+    def visible(self) -> tuple[Sequence[str], str]:
+        return [RECEIVED], f"NOT {is_delete(self.folder.schema(RECEIVED) or T.StructType())}"
+
+    def read(self, ranges: Collection[str] | None = None) -> DataFrame:
+        return without_deletes(self.received(partitions=ranges))
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``wanted``. Only the parts that can hold them are opened."""
+        return split_by_keys(self.read(self.ranges_of(wanted)), wanted, self.rules)[0]
+
+    def ranges_of(self, rows: DataFrame) -> set[str]:
+        """The names of the ranges that the keys of the rows fall into."""
+        if not self.ranges.cuts:
+            return set(self.ranges.names)
+        return {name for (name,) in rows.selectExpr(self._range(rows.schema)).distinct().collect()}
 
     @property
     def _kept_per(self) -> Sequence[str]:
@@ -50,25 +76,46 @@ class LatestTable(KeyedDestination):
         return ()
 
     def _screen(self, batch: DataFrame) -> DataFrame:
-        return self._by_bucket(self._winners(super()._screen(batch), self._kept_per))
+        return self._by_range(self._winners(super()._screen(batch), self._kept_per))
 
-    def _partition(self, schema: T.StructType) -> str:
-        return f"pmod(xxhash64({', '.join(self.rules.key_values(schema))}), {self._buckets})"
+    def _range(self, schema: T.StructType) -> str:
+        if not self.ranges.cuts:
+            return literal(self.ranges.names[0])
+        return self.ranges.range_of(self.rules.key(schema), self._stored_keys(()).schema[KEY].dataType)
 
-    def _merge(self, first_new: int) -> None:
-        self.folder.notes["buckets"] = self._buckets
-        if mixed := self._touched(first_new) & self.folder.partitions(RECEIVED, slice(first_new)):
-            self._rewrite(RECEIVED, latest_changes(self.received(partitions=mixed), self.rules, self._kept_per), mixed)
+    def _partition(self, schema: T.StructType) -> str:
+        return f"IF({IS_REJECTED}, NULL, {self._range(schema)})" if FAULTS in schema.names else self._range(schema)
 
-    def _rewrite(self, name: str, rows: DataFrame, buckets: set[str]) -> None:
-        self.folder.replace(name, self._by_bucket(rows), self._partition(rows.schema), buckets)
+    def _stored_keys(self, ranges: Collection[str]) -> DataFrame:
+        stored = self.received(partitions=ranges)
+        return stored.selectExpr(f"{self.rules.key(stored.schema)} AS {KEY}")
 
-    def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        """Bring the rows of a bucket together, lest every task write a file to every bucket."""
-        if self._buckets == 1:
+    def _merge(self, first_new: int) -> None:
+        touched = self._touched(first_new)
+        if stale := touched & self.folder.partitions(RECEIVED, slice(first_new)) | self._split_large(touched):
+            self._rewrite(RECEIVED, latest_changes(self.received(partitions=stale), self.rules, self._kept_per), stale)
+
+    def _split_large(self, touched: set[str]) -> set[str]:
+        """Split the ranges that are too large, and return those whose rows now have to be dealt out."""
+        large = {name: size for name, size in self.folder.sizes(RECEIVED, touched).items() if size > self._part_bytes}
+        if large:
+            pieces = math.ceil(2 * sum(large.values()) / self._part_bytes)
+            self.folder.notes["ranges"] = asdict(self.ranges.split(self._stored_keys(large), pieces))
+        return set(large)
+
+    def _rewrite(self, name: str, rows: DataFrame, ranges: set[str]) -> None:
+        self.folder.drop(name, partitions=ranges)
+        self._put_back(name, rows)
+
+    def _put_back(self, name: str, rows: DataFrame) -> None:
+        self.folder.append(name, self._by_range(rows), self._partition(rows.schema))
+
+    def _by_range(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of a range together, lest every task write a file to every part."""
+        if not self.ranges.cuts:
             return rows
-        bucketed = rows.withColumn("_bucket", F.expr(self._partition(rows.schema)))
-        return bucketed.hint("rebalance", "_bucket").drop("_bucket")
+        placed = rows.withColumn("_range", F.expr(self._partition(rows.schema)))
+        return placed.hint("rebalance", "_range").drop("_range")
 
 
 class HistoryTable(LatestTable):
@@ -78,23 +125,29 @@ class HistoryTable(LatestTable):
     After A at 1 and A at 3 have become one version, a late B at 2 must bring back A at 3.
     """
 
-    def read(self) -> DataFrame:
-        return self.folder.read(ROWS)
+    @property
+    def visible(self) -> tuple[Sequence[str], str]:
+        return [ROWS], "true"
+
+    def read(self, ranges: Collection[str] | None = None) -> DataFrame:
+        return self.folder.read(ROWS, partitions=ranges)
 
     @property
     def _kept_per(self) -> Sequence[str]:
         return [self.rules.sequence]
 
     def _merge(self, first_new: int) -> None:
-        batch, buckets = self.received(slice(first_new, None)), self._touched(first_new)
+        batch = self.received(slice(first_new, None))
+        resting = set(self.ranges.names) - self._touched(first_new)
         super()._merge(first_new)
-        if not self.folder.paths(ROWS):
-            self._rewrite(ROWS, history(self.received(partitions=buckets), self.rules), buckets)
+        ranges = set(self.ranges.names) - resting
+        if not self.folder.paths(ROWS, partitions=ranges):
+            self._rewrite(ROWS, history(self.received(partitions=ranges), self.rules), ranges)
             return
         self.folder.declare(ROWS, without_deletes(batch).schema)
-        changes, _ = split_by_keys(self.received(partitions=buckets), batch, self.rules)
-        _, untouched = split_by_keys(self.folder.read(ROWS, partitions=buckets), batch, self.rules)
-        self._rewrite(ROWS, history(changes, self.rules).unionByName(untouched), buckets)
+        changes, _ = split_by_keys(self.received(partitions=ranges), batch, self.rules)
+        _, untouched = split_by_keys(self.read(ranges), batch, self.rules)
+        self._rewrite(ROWS, history(changes, self.rules).unionByName(untouched), ranges)
 
 
 class AuditedLatestTable(LatestTable):
@@ -123,7 +176,8 @@ class AuditedLatestTable(LatestTable):
         return self.folder.read(_MERGES).selectExpr("*", "sum(inserted - deleted) OVER (ORDER BY sync) AS live_rows")
 
     def _counts(self, batch: DataFrame, number: int) -> DataFrame:
-        counts = merge_counts(self.received(), batch.where(self.rules.has_key), self.rules)
+        keyed = batch.where(self.rules.has_key)
+        counts = merge_counts(self.received(partitions=self.ranges_of(keyed)), keyed, self.rules)
         return counts.selectExpr(f"{number}L AS sync", "*")
 
     def _restart(self, earlier: DataFrame, settled: Mapping[int, int], pending: Mapping[int, int]) -> None:

@@ -34,6 +34,12 @@ class CursorTable:
             self.folder.replace(ROWS, rows)
             self.folder.notes["run"] = run
 
+    def remove(self, scopes: DataFrame) -> None:
+        """Discard the cursors of some scopes, so that they may start again from an earlier one."""
+        if self.last_run is not None:
+            with self.folder.commit():
+                self.folder.replace(ROWS, self.read().join(scopes, self.scope, "left_anti"))
+
     def reset(self) -> None:
         """Discard all cursors."""
         with self.folder.commit():

@@ -17,10 +17,11 @@ from tidemark.functions.faults import FAULTS, IS_REJECTED, RAW, missing
 from tidemark.functions.nested import widened
 from tidemark.operators.changes import ROW_TEXT, ChangeRules
 from tidemark.operators.conform import add_faults
+from tidemark.operators.joins import lookup
 from tidemark.operators.timeline import greatest_per
 from tidemark.sinks.folder import EVERYTHING, TableFolder
 
-RECEIVED, REJECTED, ROWS = "received", "rejected", "rows"
+RECEIVED, REJECTED, ROWS, WAITING = "received", "rejected", "rows", "waiting"
 
 _SYNC = "sync "
 
@@ -114,11 +115,29 @@ class Destination:
         checked = self._screen(batch)
         with self.folder.commit():
             self._store(checked)
-            self.folder.notes["progress"] = {**self.progress, **(progress or {})}
-            self.folder.notes["settings"] = self._stored_settings()
+            self.advance(progress or {})
         _log.info("%s is at version %d, progress %s", self.folder.path, self.folder.version, self.progress)
         return True
 
+    def advance(self, progress: Mapping[str, int]) -> None:
+        """Record progress, within the commit that keeps the rows it stands for."""
+        self.folder.notes["progress"] = {**self.progress, **progress}
+        self.folder.notes["settings"] = self._stored_settings()
+
+    def remove(self, owners: DataFrame) -> None:
+        """Take out every stored or quarantined row that agrees with a row of ``owners`` in all its columns.
+
+        Only the parts that hold such rows are written again.
+        """
+        with self.folder.commit():
+            for name in (RECEIVED, REJECTED, ROWS, WAITING):
+                self._take(name, owners, owners.columns)
+
+    @property
+    def visible(self) -> tuple[Sequence[str], str]:
+        """The sets of the folder that `read` scans, and the condition on the rows that it shows of them."""
+        return [RECEIVED if self.folder.schema(ROWS) is None else ROWS], "true"
+
     def read(self) -> DataFrame:
         """The table as of the last commit."""
         return self.received()
@@ -153,6 +172,17 @@ class Destination:
     def _merge(self, first_new: int) -> None:
         """Called within the commit; the received parts from ``first_new`` on are the batch's."""
 
+    def _take(self, name: str, keys: DataFrame, on: Sequence[str] | Mapping[str, str]) -> DataFrame | None:
+        """Take the rows that match ``keys``, as for `lookup`, out of a set and return them; None if there are none."""
+        rows = self.folder.detach(name, lambda stored: lookup(stored, keys, on, "left_semi"))
+        if rows is None:
+            return None
+        self._put_back(name, lookup(rows, keys, on, "left_anti"))
+        return lookup(rows, keys, on, "left_semi")
+
+    def _put_back(self, name: str, rows: DataFrame) -> None:
+        self.folder.append(name, rows, self._partition(rows.schema) if name in (RECEIVED, REJECTED) else None)
+
     def _touched(self, first_new: int) -> set[str]:
         return self.folder.partitions(RECEIVED, slice(first_new, None))
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
@@ -35,6 +36,7 @@ class TableFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path).rstrip("/")
         self._files, self._committing = Files(spark, self.path), False
+        self.after_commit: Callable[[], object] = lambda: None
         pointers = [name for name in self._files.names(f"{self.path}/commits") if name.endswith(".json")]
         self.version = int(pointers[-1].removesuffix(".json")) if pointers else 0
         self.forget()
@@ -51,7 +53,7 @@ class TableFolder:
         before, is_inner, self._committing = copy.deepcopy(self._state), self._committing, True
         try:
             yield
-            if self._state != before and not is_inner:
+            if is_new := self._state != before and not is_inner:
                 self._files.create_text(self._pointer_path(self.version + 1), json.dumps(self._state))
                 self.version += 1
         except BaseException:
@@ -59,6 +61,8 @@ class TableFolder:
             raise
         finally:
             self._committing = is_inner
+        if is_new:
+            self.after_commit()
 
     def paths(self, name: str, parts: slice = EVERYTHING, partitions: Collection[str] | None = None) -> list[str]:
         """The folders of a set, oldest first."""
@@ -69,6 +73,14 @@ class TableFolder:
         """The partitions that have rows, by their value as text."""
         return set(map(_partition, self._parts(name)[parts]))
 
+    def sizes(self, name: str, partitions: Collection[str]) -> Counter[str]:
+        """The bytes in each of some partitions."""
+        sizes = Counter()
+        for part in self._parts(name):
+            if _partition(part) in partitions:
+                sizes[_partition(part)] += self._files.size(f"{self.path}/data/{part}")
+        return sizes
+
     def schema(self, name: str) -> T.StructType | None:
         stored = self._state["schemas"].get(name)
         return T.StructType.fromJson(stored) if stored else None
@@ -110,6 +122,17 @@ class TableFolder:
         if gone := set(self.paths(name, parts, partitions)):
             self._state["parts"][name] = [part for part in self._parts(name) if f"{self.path}/data/{part}" not in gone]
 
+    def detach(self, name: str, matching: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """Stop pointing at the folders of a set in which ``matching`` finds a row. Returns all their rows, if any."""
+        if not self._parts(name):
+            return None
+        part = "regexp_extract(_metadata.file_path, '([^/]+/[^/]+)/[^/]+$')"
+        found = matching(self.read(name).selectExpr("*", f"{part} AS _part")).select("_part").distinct().collect()
+        if not (holding := {unquote(row[0]) for row in found}):
+            return None
+        self._state["parts"][name] = [part for part in self._parts(name) if part not in holding]
+        return self.spark.read.schema(self.schema(name)).parquet(*(f"{self.path}/data/{part}" for part in holding))
+
     def forget(self) -> None:
         """Drop all sets and notes."""
         self._state: dict[str, Any] = {"notes": {}, "parts": {}, "schemas": {}}

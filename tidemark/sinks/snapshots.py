@@ -11,8 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.faults import FAULTS, IS_REJECTED
-from tidemark.operators.changes import IS_CURRENT, VALID_FROM, VALID_TO, ChangeRules, latest_changes, split_by_keys
-from tidemark.operators.joins import IS_PARENT
+from tidemark.functions.sql import literal
+from tidemark.operators.changes import (
+    IS_CURRENT,
+    KEY,
+    VALID_FROM,
+    VALID_TO,
+    ChangeRules,
+    distinct_keys,
+    latest_changes,
+    split_by_keys,
+)
+from tidemark.operators.joins import IS_PARENT, lookup
 from tidemark.operators.snapshots import (
     check_snapshots,
     snapshot_changes,
@@ -20,6 +30,7 @@ from tidemark.operators.snapshots import (
     version_sizes,
     versions_of,
 )
+from tidemark.runtime import materialize
 from tidemark.sinks.destination import RECEIVED, REJECTED, ROWS, KeyedDestination, sync_progress
 
 _OPEN, _CLOSED, _INCOMPLETE = "open", "closed", "incomplete"
@@ -87,13 +98,17 @@ class SnapshotTable(KeyedDestination):
 
 
 class _Versioned(KeyedDestination):
-    """Stores snapshot history so that closed versions are only appended, and never rewritten."""
+    """Stores snapshot history so that a new snapshot only appends to the closed versions."""
 
     @property
     def last_version(self) -> int | None:
         """The version of the newest snapshot applied."""
         return self.folder.notes.get("version")
 
+    @property
+    def visible(self) -> tuple[Sequence[str], str]:
+        return [_OPEN, _CLOSED], "true"
+
     def read(self) -> DataFrame:
         return self.folder.read(_CLOSED).union(self.folder.read(_OPEN)).drop(FAULTS)
 
@@ -103,9 +118,12 @@ class _Versioned(KeyedDestination):
         self.folder.notes["version"] = max(versions, default=self.last_version)
 
     def _write(self, checked: DataFrame) -> None:
+        self.folder.drop(_OPEN)
+        self._add(checked)
+
+    def _add(self, checked: DataFrame) -> None:
         for name in (_OPEN, _CLOSED):
             self.folder.declare(name, checked.schema)
-        self.folder.drop(_OPEN)
         route = f"CASE WHEN {IS_REJECTED} THEN '{REJECTED}' WHEN {IS_CURRENT} THEN '{_OPEN}' ELSE '{_CLOSED}' END"
         self.folder.distribute(checked, route, f"IF({IS_REJECTED}, {self.rules.sequence}, NULL)")
 
@@ -235,18 +253,36 @@ class ListingTable(_Pieced):
 
 
 class ListingHistory(_Pieced, _Versioned):
-    """SCD type 2. New snapshots extend the history; a late page of an applied one rebuilds it."""
+    """SCD type 2. New snapshots extend the history, and a late page of an applied one repairs only its own keys.
+
+    An older snapshot that had not been seen at all says something about every key, and so rebuilds the history.
+    """
 
     def _update(self, records: DataFrame, first_new: int) -> None:
-        if self.last_version is not None:
-            arrived = self.received(slice(first_new, None))
-            if arrived.where(f"{self.rules.sequence} <= {self.last_version}").isEmpty():
-                records = records.where(f"{self.rules.sequence} > {self.last_version}")
-            else:
-                for name in (_OPEN, _CLOSED):
-                    self.folder.drop(name)
-        listed = latest_changes(self._listing.assemble(records), self.rules, per=[self.rules.sequence])
-        self._extend(listed, self._listing.snapshot_versions(records))
+        applied, sequence = self.folder.notes.get("versions", []), self.rules.sequence
+        late = self.received(slice(first_new, None)).where(f"{sequence} <= {literal(self.last_version)}")
+        if applied and set(self._listing.snapshot_versions(late)) <= set(applied):
+            if any(int(version) <= self.last_version for version in filter(None, self._touched(first_new))):
+                self._repair(records.where(f"{sequence} <= {self.last_version}"), late, applied)
+            records = records.where(f"{sequence} > {self.last_version}")
+        else:
+            applied = []
+            for name in (_OPEN, _CLOSED):
+                self.folder.drop(name)
+        if (versions := self._listing.snapshot_versions(records)) or not applied:
+            self._extend(self._listed(self._listing.assemble(records)), versions)
+        self.folder.notes["versions"] = applied + versions
+
+    def _listed(self, rows: DataFrame) -> DataFrame:
+        return latest_changes(rows, self.rules, per=[self.rules.sequence])
+
+    def _repair(self, records: DataFrame, late: DataFrame, versions: Sequence[int]) -> None:
+        keys = materialize(distinct_keys(self._listing.affected(records, late), self.rules))
+        rows = self._listing.assemble(records)
+        on = {KEY: self.rules.key(rows.schema)}
+        for name in (_OPEN, _CLOSED):
+            self._take(name, keys, on)
+        self._add(snapshot_intervals(self._listed(lookup(rows, keys, on, "left_semi")), self.rules, versions))
 
 
 def _refuse_mass_deletion(stored: DataFrame, snapshot: DataFrame, rules: ChangeRules, max_share: float) -> None:

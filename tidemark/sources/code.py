@@ -166,7 +166,7 @@ REVIEWS = _Reviews(
     fields=f"id BIGINT NOT NULL, state STRING, body STRING, user {_USER}, commit_id STRING, submitted_at STRING",
     shape=lambda columns, _: {**columns, "pull_number": plain_number("parent")},
     parent=replace(PULL_REQUESTS, shape=_reviewed_pull_request),
-    link=Link(on=[*REPOSITORY, "pull_number"], chosen_by=["_pull"]),
+    link=Link(on=[*REPOSITORY, "pull_number"], chosen_by=["_pull"], parent_id=["_pull.id"]),
     scopes={**_BY_REPOSITORY, "pull_number": "pull_number", "state": "_pull.state"},
 )
 

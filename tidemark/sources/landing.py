@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -69,6 +71,14 @@ def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStre
     return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes or batch_bytes_of(spark))
 
 
+class LandedFeed(NamedTuple):
+    """The rows of a landed table that a stream wants, with the table's columns as DDL if it is no standard one."""
+
+    name: str
+    schema: str | None = None
+    where: str = "true"
+
+
 class Landing:
     """Reads the landed table ``name`` from ``<root>/<name>.parquet``, a single file or a growing folder.
 
@@ -97,13 +107,16 @@ class Landing:
 
     def stream(self, name: str, schema: str | None = None) -> DataFrame:
         """The same as a `file_stream`, read in place."""
-        path, limit = self.path(name), self._batch_bytes or batch_bytes_of(self.spark)
-        if self._min_batches > 1:
-            limit = min(limit, self.size(name) // self._min_batches + 1)
+        path, limit = self.path(name), self.batch_limit(name)
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         source = f"{path[:-1]}[{path[-1]}]" if Files(self.spark, path).is_file(path) else path
         return file_stream(self.spark, limit).schema(schema or self.schema(name)).parquet(source)
 
+    def batch_limit(self, name: str) -> int:
+        """How many landed bytes of a table one batch may hold."""
+        limit = self._batch_bytes or batch_bytes_of(self.spark)
+        return min(limit, self.size(name) // self._min_batches + 1) if self._min_batches > 1 else limit
+
     def scan(self, name: str, streaming: bool, schema: str | None = None) -> DataFrame:
         return self.stream(name, schema) if streaming else self.read(name, schema)
 

@@ -14,7 +14,7 @@ from tidemark.functions.json_text import Json
 from tidemark.functions.sql import matches, quoted, struct_of
 from tidemark.operators.changes import union_feeds
 from tidemark.operators.conform import Columns, blanked, conform
-from tidemark.sources.landing import Landing, file_stream
+from tidemark.sources.landing import LandedFeed, Landing, file_stream
 from tidemark.sources.table import ORIGIN, JsonTable, Mode
 
 
@@ -50,8 +50,8 @@ class LineTable(JsonTable):
             raise ValueError(f"{self.full_name} needs sync_no among its origin columns in mode {self.mode}")
 
     @property
-    def landed_name(self) -> str:
-        return self.landed
+    def landed_feeds(self) -> list[LandedFeed]:
+        return [LandedFeed(name, self.landed_schema) for name in self.feeds]
 
     def checked(self, landing: Landing, streaming: bool = False) -> DataFrame:
         return self.check(*(self.lines(landing, streaming, name) for name in self.feeds))

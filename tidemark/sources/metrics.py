@@ -18,7 +18,7 @@ from tidemark.functions.sql import array_of, literal, matches
 from tidemark.operators.conform import add_faults
 from tidemark.operators.series import STATISTICS, explode_series, has_dimensions
 from tidemark.operators.timeline import along_keys
-from tidemark.sources.landing import Landing
+from tidemark.sources.landing import LandedFeed, Landing
 from tidemark.sources.table import ALL, ORIGIN, Mode, SourceTable, scope_condition
 
 SERIES, RESULTS = "metric_series", "metric_results"
@@ -34,6 +34,13 @@ def listed_series(landing: Landing) -> DataFrame:
     return landing.read(SERIES).selectExpr("* EXCEPT (dimensions)", f"{pairs_to_map('dimensions')} AS dimensions")
 
 
+def gap_free(series: DataFrame) -> DataFrame:
+    """Of each listing, the series that come before its first position that has not landed."""
+    listed, position = series.where("list_position > 0"), ["list_position"]
+    counted = along_keys(listed, ["listing_id"], position, lambda rows, line: line.number(rows, "_count"), position)
+    return counted.where("_count = list_position").drop("_count")
+
+
 def plan_queries(
     series: DataFrame,
     namespace: str = ALL,
@@ -81,8 +88,9 @@ class PointTable(SourceTable):
     statistics: Sequence[str] = ALL_STATISTICS
 
     @property
-    def landed_name(self) -> str:
-        return RESULTS
+    def landed_feeds(self) -> list[LandedFeed]:
+        """Listings add no rows to the stream, but each one that lands starts a batch."""
+        return [LandedFeed(RESULTS), LandedFeed(SERIES, where="listing_id IS NULL")]
 
     def requested(self, options: Mapping[str, Any]) -> tuple[PointTable, dict[str, Any]]:
         request = {name: options[name] for name in ("namespace", "dimensions", "statistics") if name in options}
@@ -91,8 +99,14 @@ class PointTable(SourceTable):
         return replace(self, **request), {name: value for name, value in options.items() if name not in request}
 
     def queries(self, landing: Landing) -> DataFrame:
-        """What the connections asked for, by the listings landed so far."""
-        return plan_queries(listed_series(landing), self.namespace, self.dimensions, self.statistics)
+        """What the connections are known to have asked for, by the listings landed so far.
+
+        Under a filter, a query's id depends on every series listed before its own, so it waits for all of those.
+        """
+        series = listed_series(landing)
+        if self.namespace != ALL or self.dimensions:
+            series = gap_free(series)
+        return plan_queries(series, self.namespace, self.dimensions, self.statistics)
 
     def checked(self, landing: Landing, streaming: bool = False) -> DataFrame:
         return self.check(landing.scan(RESULTS, streaming), self.queries(landing))

@@ -28,7 +28,7 @@ from tidemark.functions.typed_json import read_record
 from tidemark.operators.changes import IS_DELETE, ChangeRules, latest_state
 from tidemark.operators.conform import RECORD, Columns, declared_columns, valid_rows
 from tidemark.operators.joins import IS_PARENT, Link, never_broadcast
-from tidemark.sources.landing import Landing
+from tidemark.sources.landing import LandedFeed, Landing
 from tidemark.sources.table import ORIGIN, SEQUENCE, JsonTable, Mode, scope_condition
 
 PAGES = "api_pages"
@@ -79,8 +79,8 @@ class PageTable(JsonTable):
     only_pages: str = "true"
 
     @property
-    def landed_name(self) -> str:
-        return PAGES
+    def landed_feeds(self) -> list[LandedFeed]:
+        return [LandedFeed(PAGES, where=self.needs_page)]
 
     @property
     def owns_page(self) -> str:
@@ -174,6 +174,9 @@ class LinkedTable(PageTable):
     def assemble(self, records: DataFrame) -> DataFrame:
         return self.link.attach(self.link.children(records), self.link.parents(records))
 
+    def affected(self, records: DataFrame, arrived: DataFrame) -> DataFrame:
+        return self.assemble(self.link.sharing_keys(records, arrived))
+
 
 def page_records(tables: Sequence[PageTable]) -> str:
     """The records in a page's ``body``; null if it is not JSON, lacks its envelope or is of no given table."""

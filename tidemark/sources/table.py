@@ -18,7 +18,7 @@ from tidemark.operators.changes import IS_DELETE, ChangeRules, latest_state, wit
 from tidemark.operators.conform import RECORD, Columns, Shape, as_declared, as_schema, declared_columns, valid_rows
 from tidemark.operators.series import has_dimensions
 from tidemark.operators.snapshots import newest_snapshot, versions_of
-from tidemark.sources.landing import Landing
+from tidemark.sources.landing import LandedFeed, Landing
 
 # A struct that says where a row came from. Its fields sort in landing order.
 ORIGIN = "_origin"
@@ -90,9 +90,9 @@ class SourceTable(ABC):
         return ChangeRules(self.keys, SEQUENCE, self.tie_breakers, [*self.uncompared, self.cursor])
 
     @property
-    def landed_name(self) -> str:
-        """The landed table that its rows come from."""
-        return self.name
+    def landed_feeds(self) -> list[LandedFeed]:
+        """The landed tables that a sync streams for it. Without any, it syncs the stream that `checked` gives."""
+        return []
 
     def requested(self, options: Mapping[str, Any]) -> tuple[SourceTable, dict[str, Any]]:
         """The table under those scope options that it applies as it reads, and the options left for its rows."""
@@ -147,6 +147,10 @@ class SourceTable(ABC):
         """The table's rows from its valid records, which differ only for tables joined from two requests."""
         return records
 
+    def affected(self, records: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The table's rows that the ``arrived`` ones among its valid records add or may change."""
+        return arrived
+
     def snapshot_versions(self, records: DataFrame) -> list[int]:
         """The syncs that count as a full listing of the table."""
         return versions_of(records, SYNC_NO)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.operators.changes import union_feeds
 from tidemark.operators.conform import add_faults
-from tidemark.sources.landing import Landing
+from tidemark.sources.landing import LandedFeed, Landing
 from tidemark.sources.table import Mode, SourceTable
 
 
@@ -21,6 +21,10 @@ class TypedFeed(SourceTable):
 
     deletes: str | None = None
 
+    @property
+    def landed_feeds(self) -> list[LandedFeed]:
+        return list(map(LandedFeed, [self.name, self.deletes] if self.mode is Mode.CDC_WITH_DELETES else [self.name]))
+
     def checked(self, landing: Landing, streaming: bool = False) -> DataFrame:
         changes = landing.scan(self.name, streaming)
         if self.mode is Mode.CDC_WITH_DELETES:

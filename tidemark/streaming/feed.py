@@ -18,17 +18,25 @@ Store = Callable[[DataFrame, Mapping[str, int]], object]
 
 
 def start_batches(
-    stream: DataFrame, destination: Destination, store: Store, feed: str = STREAM, every: str | None = None
+    stream: DataFrame,
+    destination: Destination,
+    store: Store,
+    feed: str = STREAM,
+    every: str | None = None,
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Pass each micro-batch to ``store``: until caught up, or for good at an interval such as ``"1 minute"``.
 
     After a stop Spark replays the batch that it had not yet marked as done. The destination records
     each batch's number under the name ``feed`` together with its rows, so a batch that it has is skipped.
+    A ``stateful`` stream gives the rows that each batch changes, and computes a skipped batch too, to rebuild its state.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         if not destination.has_applied({feed: number}):
             store(batch, {feed: number})
+        elif stateful:
+            batch.write.format("noop").mode("append").save()
 
     destination.check_settings()
     checkpoint = destination.checkpoint(feed)
@@ -36,7 +44,8 @@ def start_batches(
     if feed in destination.progress and not Files(stream.sparkSession, checkpoint).exists(checkpoint):
         raise LostProgressError(f"the checkpoint {checkpoint} is gone; restore it or load from scratch")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    writer = stream.writeStream.outputMode("update" if stateful else "append").foreachBatch(handle)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def start_feed(
@@ -46,7 +55,9 @@ def start_feed(
     return start_batches(stream, destination, destination.apply, feed, every)
 
 
-def catch_up(stream: DataFrame, destination: Destination, feed: str = STREAM, store: Store | None = None) -> None:
+def catch_up(
+    stream: DataFrame, destination: Destination, feed: str = STREAM, store: Store | None = None, stateful: bool = False
+) -> None:
     """Apply everything that has landed since the last run, a commit per batch.
 
     ``store`` stands in for the destination's `apply`, to prepare each batch first. What it raises is raised here.
@@ -61,7 +72,7 @@ def catch_up(stream: DataFrame, destination: Destination, feed: str = STREAM, st
             raise
 
     try:
-        start_batches(stream, destination, store_or_remember, feed).awaitTermination()
+        start_batches(stream, destination, store_or_remember, feed, stateful=stateful).awaitTermination()
     except StreamingQueryException:
         if failures:
             raise failures[0] from None
