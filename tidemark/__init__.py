@@ -2,6 +2,7 @@
 
 from tidemark.operators.changes import ChangeRules, history, latest_state, union_feeds
 from tidemark.operators.conform import conform, rejected_rows, valid_rows
+from tidemark.plans.connector import Connector, sync_connector
 from tidemark.plans.spec import ScdType, TableEntry
 from tidemark.plans.sync import sync_spec, sync_tables
 from tidemark.runtime import session_builder
@@ -14,6 +15,7 @@ from tidemark.sources.typed import TypedFeed
 
 __all__ = [
     "ChangeRules",
+    "Connector",
     "Landing",
     "LineTable",
     "Mode",
@@ -27,6 +29,7 @@ __all__ = [
     "latest_state",
     "rejected_rows",
     "session_builder",
+    "sync_connector",
     "sync_spec",
     "sync_tables",
     "union_feeds",

@@ -14,8 +14,9 @@ from tidemark.functions.sql import one_of
 from tidemark.functions.times import SECONDS_PER_DAY, utc_date
 from tidemark.jobs.common import sync_one
 from tidemark.operators.conform import conform, valid_rows
-from tidemark.operators.slices import Fetch, extract_partitioned
+from tidemark.operators.slices import MAX_RECORDS_PER_CALL, Fetch, extract_bisecting
 from tidemark.operators.snapshots import version_sizes
+from tidemark.plans.connector import Connector, read_by_time, sync_connector
 from tidemark.plans.spec import ScdType
 from tidemark.plans.sync import sync_spec
 from tidemark.runtime import new_folder
@@ -75,6 +76,26 @@ def sync_custom_with_deletes(
     return stored.read().selectExpr(*shown, f"{ORIGIN}.record_id")
 
 
+def sync_polled_connector(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, days_per_call: int = 7
+) -> DataFrame:
+    """Poll a connector for records and for deletions, each from its saved offset, until both have caught up.
+
+    The connector serves the two landed feeds a week at a time; `sync_connector` takes any other. Each current
+    record comes with the number of the call that returned it, and the times that this call's offsets stand for.
+    """
+    landing, table = Landing(spark, data_dir), RECORDS_WITH_DELETES
+    readers = (read_by_time(landing.read(feed), "landed_at", days_per_call * SECONDS_PER_DAY) for feed in table.feeds)
+    connector, workspace = Connector(table, *readers), workspace or new_folder(spark)
+    stored = sync_connector(spark, connector, workspace, destination_table="custom_records_polled").read()
+    offsets = (
+        f"timestamp_micros(from_json({ORIGIN}.{name}, 'micros BIGINT').micros) AS {name}"
+        for name in ("start_offset", "end_offset")
+    )
+    fields = ("id", "updated_at", "name", "quantity", "price", "active", "due", "tags")
+    return stored.selectExpr(*fields, f"{ORIGIN}.record_id", f"{ORIGIN}.call_no", *offsets)
+
+
 def conform_records(spark: SparkSession, data_dir: str, fields: str = RECORDS.fields) -> DataFrame:
     """Every distinct delivered record that is valid under ``fields``, typed."""
     records = RECORDS.lines(Landing(spark, data_dir)).select("record_id", RECORDS.text).distinct()
@@ -90,12 +111,18 @@ def quarantine_invalid_records(
 
 
 def backfill_partitioned_extract(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, fetch: Fetch | None = None, shards: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    fetch: Fetch | None = None,
+    shards: int = 1,
+    max_records: int = MAX_RECORDS_PER_CALL,
 ) -> DataFrame:
     """Fetch every UTC day of the connector's past in parallel, and land the raw records.
 
     ``fetch`` yields ``record_id`` and ``payload`` for a slice; by default it reads the connector's
     archive. Sources repeat records, so copies are removed, by Spark rather than within a slice.
+    A day of more than ``max_records`` is fetched in ever smaller halves, by several tasks.
     Progress is kept per day: a later run fetches only the days that are new or have gained records.
     """
     landing = Landing(spark, data_dir)
@@ -110,6 +137,6 @@ def backfill_partitioned_extract(
     if pending or not landed.is_loaded:
         midnights = (f"timestamp_seconds((id + {n}) * {SECONDS_PER_DAY})" for n in (0, 1))
         days = spark.range(span.start, span.stop).where(one_of("id", pending)).selectExpr(*midnights)
-        records = extract_partitioned(days.toDF("slice_start", "slice_end"), fetch, _FETCHED, shards)
+        records = extract_bisecting(days.toDF("slice_start", "slice_end"), fetch, _FETCHED, max_records, shards)
         landed.apply(records.distinct(), {f"day {day}": sizes.get(day, 0) for day in pending})
     return landed.read().selectExpr("record_id", "slice_start", "slice_end", "payload")
