@@ -194,7 +194,7 @@ class Landed:
         if table == "usage.events":
             return [(row, 0, parse(row["line_text"])) for row in self.rows("export_lines")]
         if table.startswith("custom."):
-            landed = "custom_deletes" if table == "custom.deletes" else "custom_records"
+            landed = "custom_deletes" if table.endswith("deletes") else "custom_records"
             return [(row, 0, parse(row["payload"])) for row in self.rows(landed)]
         found = []
         for page in self.rows("api_pages"):

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import string
 from collections import Counter, defaultdict
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
+from pyspark.sql import types as T
 
 from tests.brute_force.changes import Change, components, guard, history, latest, snapshot_history
-from tests.brute_force.landed import DELETABLE, KINDS, Landed, last_seen, missing_context
+from tests.brute_force.landed import DELETABLE, KINDS, Landed, last_landed, last_seen, missing_context, newest
 from tests.brute_force.values import EPOCH, Number, as_string, compact, faults, instant, parse
 from tests.support import assert_same_rows
 from tidemark.jobs import (
@@ -662,12 +664,106 @@ def verdicts(landed):
     return guard(((row["repository_owner"], row["repository_name"]), row["sync_no"], row["user_id"]) for row in rows)
 
 
+@expects(code.stream_open_pull_reviews)
+def reviews_of_open_pull_requests(landed):
+    pulls = landed.current("code.pull_requests")
+    wanted = {(*pull.pick(REPO), str(pull["number"])) for pull in pulls if pull["state"] == "open"}
+    reviews = [review for review in landed.valid("code.reviews") if review.pick(f"{REPO} parent") in wanted]
+    return [(*r.pick(f"id {REPO}"), int(r["parent"]), *r.pick("state page_id")) for r in reviews]
+
+
+@expects(code.sync_bounded_batches)
+def bounded_batches(landed):
+    rows = []
+    for name, bound in {"issues": 30, "commits": 25, "pull_requests": 50}.items():
+        valid, backlogs = landed.valid(f"code.{name}"), defaultdict(list)
+        current = valid if name == "commits" else landed.current(f"code.{name}")
+        places = [set(picked(records, "page_id position")) for records in (valid, current)]
+        for page in sorted(landed.rows("api_pages"), key=lambda page: (page["fetched_at"], page["page_id"])):
+            if (page["service"], page["source_table"]) == ("code", name):
+                records = enumerate(landed.records(page) or [], 1)
+                backlogs[page["repository_owner"], page["repository_name"]] += [(page["page_id"], n) for n, _ in records]
+        for repository, backlog in backlogs.items():
+            for number, batch in enumerate(itertools.batched(backlog, bound), 1):
+                rows.append((name, *repository, number, len(batch), *(len(p & set(batch)) for p in places), *batch[-1]))
+    return rows
+
+
+@expects(across_services.sync_to_catalog)
+def catalog_runs(landed):
+    def stored(table, syncs):
+        if table.startswith("code."):
+            records = [record for record in landed.valid(table) if record["sync_no"] in syncs]
+            return records if table == "code.commits" else last_landed(newest(records), "id")
+        return [change.row for change in latest([c for c in landed.changes(table) if c.row["sync_no"] in syncs])]
+
+    names = {"support.users": "helpdesk.users", "engineering.users": "code.users", "sales.people": "crm.contacts"}
+    names["commits"] = "code.commits"
+    loads = [(run, *entry, syncs) for entry in names.items() for run, syncs in ((1, range(4)), (2, range(99)))]
+    loads.append((2, "sales.customers", "billing.customers", range(2, 99)))
+    return [
+        (run, name, str(record["sha" if name == "commits" else "id"]), record["page_id"])
+        for run, name, table, syncs in loads
+        for record in stored(table, syncs)
+    ]
+
+
+@expects(custom.sync_polled_connector)
+def polled_records(landed):
+    calls, start, pending = {}, None, sorted({row["landed_at"] for row in landed.rows("custom_records")})
+    for number in itertools.takewhile(lambda _: pending, itertools.count(1)):
+        taken = [time for time in pending if time < pending[0] + timedelta(hours=168)]
+        calls |= dict.fromkeys(taken, (number, start, taken[-1]))
+        start, pending = taken[-1], pending[len(taken) :]
+    feeds = landed.valid("custom.records"), [r for r in landed.valid("custom.plain_deletes") if r["updated_at"]]
+    changes = [Change(r["id"], r["updated_at"], bool(n), r.order, None, r) for n, feed in enumerate(feeds) for r in feed]
+    shown = "id updated_at name quantity price active due tags record_id"
+    return [(*change.row.pick(shown), *calls[change.row["landed_at"]]) for change in latest(changes)]
+
+
+def undeclared(value, declared, path=()):
+    """The path, of keys and positions, and the value of everything that is not declared and not null."""
+    if isinstance(declared, T.ArrayType):
+        for position, item in enumerate(value if isinstance(value, list) else [value], 1):
+            yield from undeclared(item, declared.elementType, (*path, position))
+    elif isinstance(declared, T.StructType):
+        for key, inner in (value or {}).items():
+            if key in declared.names:
+                yield from undeclared(inner, declared[key].dataType, (*path, key))
+            elif inner is not None:
+                yield (*path, key), inner
+
+
+@expects(across_services.sync_widened_tables)
+def extra_values(landed):
+    def readings(value):
+        text = value.text if isinstance(value, Number) else None
+        whole = int(text) if text and text.lstrip("-").isdigit() and -(2**63) <= int(text) < 2**63 else None
+        return [value if isinstance(value, bool) else None, whole, text and float(text), as_string(value)]
+
+    def field(path):
+        return tuple(step for step in path if isinstance(step, str))
+
+    rows, tables = [], [f"billing.{name}" for name in landed.tables("billing")]
+    for table in [*tables, "code.issues", "code.pull_requests", "code.comments"]:
+        fitting = defaultdict(lambda: {0, 1, 2, 3})
+        for record in landed.valid(table):
+            for path, value in undeclared(record.raw, landed.schemas[table]):
+                fitting[field(path)] &= {n for n, reading in enumerate(readings(value)) if reading is not None}
+        for record in landed.current(table):
+            for path, value in undeclared(record.raw, landed.schemas[table]):
+                typed = (read if n == min(fitting[field(path)]) else None for n, read in enumerate(readings(value)))
+                rows.append((*table.split("."), str(record["id"]), ".".join(map(str, path)), *typed))
+    return rows
+
+
 @pytest.fixture(scope="module")
 def landed(spark, data_dir):
     tables = [*SourceCatalog(Landing(spark, data_dir)).delivered(), TICKET_COMMENTS, EVENTS, custom.RECORDS]
     schemas = {table.full_name: table.schema for table in tables}
     widened = custom.RECORDS.fields.replace("zip: STRING>", "zip: STRING>, nick: STRING")
     widened = as_schema(f"{widened.replace('qty: INT', 'qty: INT, note: STRING')}, extra STRING")
+    schemas["custom.plain_deletes"] = custom.RECORDS.schema
     return Landed(data_dir, schemas | {"custom.widened": widened, "custom.deletes": widened})
 
 

@@ -14,8 +14,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import all_jobs, assert_same_rows, at, rows_of
-from tidemark.jobs import collaborators, custom, tickets
+from tests.support import Stopped, all_jobs, assert_same_rows, at, rows_of, stop_at_commit
+from tests.test_sync import files_below
+from tidemark.jobs import across_services, collaborators, custom, tickets
 from tidemark.sinks.appends import SliceTable
 from tidemark.sinks.changes import AuditedLatestTable
 from tidemark.sinks.destination import RECEIVED, LostProgressError
@@ -23,7 +24,9 @@ from tidemark.sinks.snapshots import RefusedSnapshotError, SnapshotHistory
 from tidemark.sources.crm import CATALOG
 from tidemark.sources.landing import LANDED_SCHEMAS
 
-JOBS = [job for job in all_jobs() if "workspace" in inspect.signature(job).parameters]
+STORING = [job for job in all_jobs() if "workspace" in inspect.signature(job).parameters]
+# That job reports what each of its runs saw, which rows that land afterwards cannot change.
+JOBS = [job for job in STORING if job is not across_services.sync_to_catalog]
 
 
 def land_share(whole: Path, landing: Path, late: bool) -> None:
@@ -62,6 +65,20 @@ def test_two_runs_equal_one(job, resumed, job_results):
     assert_same_rows(second, job_results[job].result())
 
 
+def test_the_catalog_job_resumes_and_a_rerun_changes_nothing(spark, zone):
+    def run():
+        return rows_of(across_services.sync_to_catalog(spark, zone.root, zone.workspace), "run_no", "record_key")
+
+    zone.land(CATALOG, [("contacts", "email", "string")])
+    zone.land_pages(*(zone.page("code.commits", [{"sha": str(sync_no)}], sync_no) for sync_no in (1, 3, 4)))
+    with stop_at_commit("tables/commits", 2), pytest.raises(Stopped):
+        run()
+    expected = [(1, "1"), (1, "3"), (2, "1"), (2, "3"), (2, "4")]
+    assert run() == expected
+    before = files_below(zone.workspace)
+    assert run() == expected and files_below(zone.workspace) == before
+
+
 def test_a_snapshot_that_lands_after_a_later_one_is_refused_unless_accepted(spark, zone):
     def land(sync_no, *users):
         listed = {"sync_no": sync_no, "repository_owner": "acme", "repository_name": "site"}

@@ -19,6 +19,8 @@ from tidemark.functions.sql import any_of, let, quoted, struct_of
 
 # Field metadata that names the JSON key of a field whose column is called something else.
 JSON_KEY = "json_key"
+# DDL says the same in a comment that starts with this.
+KEY_COMMENT = "key: "
 
 _ALWAYS_READABLE = (T.StringType, T.BooleanType, T.VariantType)
 _OUTLINE_TYPES = {T.ArrayType: "array<variant>", T.MapType: "map<string,variant>", T.VariantType: "variant"}
@@ -27,6 +29,8 @@ _NOT_TEXT = (T.StructType, *_OUTLINE_TYPES)
 
 def json_key(field: T.StructField) -> str:
     """The key under which a declared field is delivered."""
+    if (comment := field.metadata.get("comment", "")).startswith(KEY_COMMENT):
+        return comment.removeprefix(KEY_COMMENT)
     return field.metadata.get(JSON_KEY, field.name)
 
 

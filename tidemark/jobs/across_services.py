@@ -10,15 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.reshape import value_at
-from tidemark.functions.sql import literal
+from tidemark.functions.sql import literal, quoted
+from tidemark.jobs.common import record_key, union_all
 from tidemark.operators.conform import Columns
-from tidemark.plans.spec import entries_from_spec
+from tidemark.plans.page_ledger import sync_unseen_pages
+from tidemark.plans.spec import TableEntry, entries_from_spec
 from tidemark.plans.sync import sync_report, sync_tables
+from tidemark.plans.widening import WidenedSync
 from tidemark.runtime import new_folder
-from tidemark.sources import billing
+from tidemark.sinks.destination import ROWS
+from tidemark.sinks.folder import TableFolder
+from tidemark.sources import billing, code
 from tidemark.sources.catalog import SourceCatalog
 from tidemark.sources.landing import Landing
 from tidemark.sources.pages import PageTable, current_together, read_together
+from tidemark.sources.table import ORIGIN, Mode
 
 # A specification that uses every mode and every kind of override.
 EXAMPLE_SPEC = {
@@ -69,6 +75,56 @@ def sync_from_spec(
     return sync_report(entries, sync_tables(landing, entries, workspace or new_folder(spark)))
 
 
+def sync_to_catalog(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Sync a specification into named tables of the session's catalog, then again with one more entry.
+
+    The first run has the pages of syncs up to 3. By the second, those of sync 1 have expired and all later ones
+    have landed; every destination takes each page once and keeps the rows of expired ones. Returns the rows that
+    each name gave after each run. Called again on a workspace, it repeats only the second run.
+    """
+    landing, workspace = Landing(spark, data_dir), f"{workspace or new_folder(spark)}/catalog"
+    here = {"destination_catalog": spark.catalog.currentCatalog()}
+    first = [
+        {"source_table": "helpdesk.users", **here, "destination_schema": "support"},
+        {"source_table": "code.users", **here, "destination_schema": "engineering"},
+        {"source_table": "crm.contacts", **here, "destination_schema": "sales", "destination_table": "people"},
+        {"source_table": "code.commits", "destination_schema": "engineering"},
+    ]
+    added = {"source_table": "billing.customers", **here, "destination_schema": "sales"}
+    runs = [(1, first, "sync_no <= 3"), (2, [*first, added], "sync_no >= 2")]
+
+    def by_name(entry: TableEntry, run_no: int) -> DataFrame:
+        rows, name = spark.table(".".join(map(quoted, entry.name_parts))), literal(".".join(entry.name_parts[-2:]))
+        shown = record_key(entry.table), f"{ORIGIN}.page_id"
+        return rows.selectExpr(f"{run_no} AS run_no", f"{name} AS destination", *shown)
+
+    report, sources = TableFolder(spark, f"{workspace}/report"), SourceCatalog(landing)
+    for run_no, tables, available in runs[1:] if report.version else runs:
+        entries = entries_from_spec({"objects": [{"table": table} for table in tables]}, sources)
+        stored = sync_unseen_pages(landing, entries, workspace, available, publish=True)
+        versions = {name: destination.folder.version for name, destination in stored.items()}
+        if report.notes.get("versions") != versions:
+            with report.commit():
+                report.replace(ROWS, union_all(by_name(entry, run_no) for entry in entries), "run_no", [str(run_no)])
+                report.notes["versions"] = versions
+    return report.read(ROWS)
+
+
+def sync_widened_tables(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Sync the change feeds of billing and code with every field they deliver, and list the undeclared values kept."""
+    tables = [table for table in (*billing.TABLES, *code.TABLES) if table.mode is Mode.CDC]
+    sync = WidenedSync(Landing(spark, data_dir), tables, f"{workspace or new_folder(spark)}/widened")
+    return union_all(
+        stored.read().selectExpr(
+            f"{literal(table.service)} AS service",
+            f"{literal(table.name)} AS source_table",
+            record_key(table),
+            f"inline({sync.extra_values(table)})",
+        )
+        for table, stored in zip(tables, sync.run(), strict=True)
+    )
+
+
 def read_any_source_table(
     spark: SparkSession, data_dir: str, table: str = "crm.contacts", streaming: bool = False
 ) -> DataFrame:

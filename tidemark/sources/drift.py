@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json_text import Json, json_kind
-from tidemark.functions.sql import array_of, first_match, literal
+from tidemark.functions.faults import IS_VALID
+from tidemark.functions.json_text import NUMBER_MARK, Json, json_kind
+from tidemark.functions.sql import any_of, array_of, first_match, let, literal, one_of, struct_of
 from tidemark.functions.typed_json import elements, json_key
 from tidemark.operators.conform import RECORD
-from tidemark.sources.pages import PageTable, unwrap_pages
+from tidemark.sources.pages import PageTable, type_records, unwrap_pages
 
 # The narrowest type that reads every value of a field, by the JSON types seen in it. STRING reads anything.
 _TYPE_FOR_KINDS = {
@@ -40,20 +41,46 @@ def suggested_types(pages: DataFrame, tables: Sequence[PageTable]) -> DataFrame:
 
     A field inside a declared struct, or inside the elements of a declared array, is named by its dotted path.
     """
-    extra = first_match({table.owns_page: _undeclared(RECORD, table.schema, "") for table in tables})
-    kind = f"IF(schema_of_variant(value) = 'BIGINT', 'integer', {json_kind('value')})"
+    extra, kind = _undeclared_in(tables), _kind("value")
     by_kinds = first_match({f"kinds = '{kinds}'": literal(name) for kinds, name in _TYPE_FOR_KINDS.items()})
     return (
         unwrap_pages(pages, tables)
         .selectExpr("service", "source_table", f"inline({extra})")
-        .groupBy("service", "source_table", "field")
+        .groupBy("service", "source_table", F.expr("parent || key AS field"))
         .agg(F.expr(f"array_join(sort_array(array_remove(collect_set({kind}), 'null')), ',') AS kinds"))
         .selectExpr("* EXCEPT (kinds)", f"coalesce({by_kinds}, 'STRING') AS suggested_type")
     )
 
 
+def undeclared_kinds(pages: DataFrame, tables: Sequence[PageTable]) -> DataFrame:
+    """Per table, each ``kind`` of JSON value that valid records have under each undeclared ``key``.
+
+    ``parent`` is the path of the declared struct that holds the key, with a dot after each name.
+    """
+    valid = type_records(pages, tables).where(IS_VALID)
+    extra = valid.selectExpr("service", "source_table", f"inline({_undeclared_in(tables)})")
+    from_page = any_of(f"{t.owns_page} AND parent = '' AND {one_of('key', t.context)}" for t in tables if t.context)
+    return extra.where(f"NOT {from_page}").selectExpr("* EXCEPT (value)", f"{_kind('value')} AS kind").distinct()
+
+
+def _kind(value: str) -> str:
+    """`json_kind`, with ``integer`` for a number written as a long and ``huge`` for one that no double holds."""
+    digits = f"replace(CAST({value} AS STRING), '{NUMBER_MARK}')"
+    finer = {
+        "_kind != 'number'": "_kind",
+        f"schema_of_variant({value}) = 'BIGINT' OR {digits} = '-0'": "'integer'",
+        f"abs(double({digits})) < double('inf')": "'number'",
+        "true": "'huge'",
+    }
+    return let("_kind", f"IF({value} IS NULL, 'null', {json_kind(value)})", first_match(finer))
+
+
+def _undeclared_in(tables: Sequence[PageTable]) -> str:
+    return first_match({table.owns_page: _undeclared(RECORD, table.schema, "") for table in tables})
+
+
 def _undeclared(place: Json, data_type: T.DataType, path: str) -> str | None:
-    """The ``field`` and ``value`` of each undeclared key at or below a place; None if its type cannot have any."""
+    """The ``parent``, ``key`` and ``value`` of all that is undeclared at or below a place; None if nothing can be."""
     if isinstance(data_type, T.ArrayType):
         item = f"_item{len(path)}"
         inside = _undeclared(Json(item), data_type.elementType, path)
@@ -61,7 +88,8 @@ def _undeclared(place: Json, data_type: T.DataType, path: str) -> str | None:
     if not isinstance(data_type, T.StructType):
         return None
     others = f"filter(map_entries({place.fields}), _entry -> NOT array_contains({_keys(data_type)}, _entry.key))"
-    named = f"transform({others}, _entry -> struct({literal(path)} || _entry.key AS field, _entry.value AS value))"
+    entry = struct_of({"parent": literal(path), "key": "_entry.key", "value": "_entry.value"})
+    named = f"transform({others}, _entry -> {entry})"
     deeper = (_undeclared(place[json_key(field)], field.dataType, f"{path}{json_key(field)}.") for field in data_type)
     return f"concat({', '.join([f'coalesce({named}, array())', *filter(None, deeper)])})"
 
