@@ -132,10 +132,27 @@ def test_odd_rows(spark):
     items = [(7, item), (7, item), (None, None), (8, ""), (9, "too short")]
     benchmark = with_clashing_columns(frame(spark, ITEMS, items))
     flags = rows_of(flag_contaminated(docs, benchmark), "doc_id", "n_items")
-    assert flags == [(None, 0), (None, 1), (1, 0), (2, 0), (3, 0), (3, 1), (4, 1), (5, 1), (5, 1), (6, 0)]
+    assert flags == [(None, 0), (None, 1), (1, 0), (2, 0), (3, 0), (3, 1), (4, 1), (5, 1), (5, 1), (6, 1)]
     clean = drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
-    assert rows_of(clean, "doc_id", "text") == [(None, "clean"), (1, None), (2, ""), (3, "clean"), (6, "too short")]
+    assert rows_of(clean, "doc_id", "text") == [(None, "clean"), (1, None), (2, ""), (3, "clean")]
+
+
+def test_short_items_are_found_word_for_word_and_marked(spark):
+    prose = Prose(8)
+    items = [[f"item{number}word{place}" for place in range(1 + number % 7)] for number in range(70)]
+    texts = [f"{prose.text(number)} {', '.join(item).upper()}" for number, item in enumerate(items)]
+    texts += [" ".join([*item[:-1], "not", item[-1]]) for item in items if len(item) > 1]
+    texts += [" ".join(items[6][:3]), " ".join(items[6][3:])]
+    benchmark = frame(spark, ITEMS, [(number, " ".join(item)) for number, item in enumerate(items)])
+    found = rows_of(find_leaks(documents(spark, texts, 1), benchmark), "doc_id", "item_id", "is_short", "cosine")
+    assert found == [(number, number, True, None) for number in range(70)]
+
+
+def test_the_greatest_id_is_the_best_of_equally_leaked_items(spark):
+    one, other = Prose(9).text(30), Prose(10).text(30)
+    flags = flag_contaminated(documents(spark, [f"{one} {other}"]), frame(spark, ITEMS, [(5, one), (4, other)]))
+    assert rows_of(flags, "n_items", "item_id", "is_short") == [(2, 5, False)]
 
 
 def test_empty_tables(spark):

@@ -4,7 +4,7 @@ Passages of corpus and benchmark are embedded in one latent semantic space. Ever
 compared by cosine with the benchmark's, in blocks and where it lies, so the corpus is never shuffled.
 Around each candidate, the longest common subsequence of words with the whole item decides; it tolerates
 the insertions, omissions and replacements of a paraphrase. A looser match still counts if it gives away
-the item's answer, or quotes a long run of its words.
+the item's answer, or quotes a long run of its words. An item too short to have a paraphrase must occur exactly.
 """
 
 from __future__ import annotations
@@ -20,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import hashed_words
+from tidemark.llm.arrays import Ragged, hashed_ngrams, hashed_words, ranges
 from tidemark.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
 from tidemark.llm.tasks import DOC_ID, TEXT, Columns, map_texts, written
 from tidemark.operators.joins import lookup
 
 _LEAKS = (
     "doc_id BIGINT, text_hash BIGINT, item_id BIGINT, "
-    "cosine DOUBLE, lcs_share DOUBLE, has_answer BOOLEAN, has_quote BOOLEAN"
+    "cosine DOUBLE, lcs_share DOUBLE, has_answer BOOLEAN, has_quote BOOLEAN, is_short BOOLEAN"
 )
 _TILE = 512
 _REMEMBERED_COMPARISONS = 4096
@@ -46,7 +46,7 @@ class LeakRules:
     min_quote_words: so many words of an item in a row are a leak, however small a share of it they are.
         Runs much shorter than the default are too little of a passage to be found reliably.
     closing_words: where an item has no answer of its own, its last words are taken for it.
-    min_item_words: shorter items occur by chance, and are not searched for.
+    min_item_words: loose matches of shorter items occur by chance, so those count only whole and word for word.
     rank, passes: of the randomised SVD.
     min_cosine: between two passages in the latent space, to be a candidate.
     min_shared_weight: the share of an item passage's TF-IDF weight that a candidate must really have.
@@ -74,7 +74,8 @@ def find_leaks(
     """A row for each document and each item of ``benchmark`` (``item_id``, ``text``) that it leaks.
 
     Beside ``doc_id``, its ``text_hash`` and ``item_id`` comes the evidence: ``cosine``, ``lcs_share``, ``has_answer``
-    and ``has_quote``. Case and punctuation are ignored, and texts of any length are searched whole. Null and
+    and ``has_quote``. ``is_short`` marks the exact match of an item under ``min_item_words``, which has no cosine.
+    Case and punctuation are ignored, and texts of any length are searched whole. Null and
     empty texts match nothing on either side, nor does an empty table. Ids play no part, so they may be null
     or repeated; a repeated item counts once. A share exactly at its threshold is a leak. Other columns are ignored.
     """
@@ -87,7 +88,9 @@ def find_leaks(
 
     def search(block: DataFrame) -> DataFrame:
         index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(block.toArrow(), space, rules))
-        return written(map_texts(texts, lambda rows: index.value.leaks_in(rows), _LEAKS))
+        leaks = written(map_texts(texts, lambda rows: index.value.leaks_in(rows), _LEAKS))
+        index.destroy()
+        return leaks
 
     item_bytes = items.selectExpr("sum(octet_length(text) + octet_length(answer) + 128)").first()[0] or 1
     blocks = math.ceil(item_bytes / rules.block_bytes)
@@ -98,10 +101,14 @@ def find_leaks(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = DEFAULT_LEAK_RULES, answer_column: str | None = None
 ) -> DataFrame:
-    """A row per input row: ``doc_id``, whether it is ``contaminated``, its ``n_items`` and the best of `find_leaks`."""
+    """A row per input row: ``doc_id``, whether it is ``contaminated``, its ``n_items`` and the best of `find_leaks`.
+
+    The best has the greatest share, then the answer, then a quote; among equal ones it is the greatest ``item_id``.
+    """
     leaks = find_leaks(docs, benchmark, rules, answer_column).dropDuplicates(["doc_id", "text_hash", "item_id"])
     best = leaks.groupBy("doc_id", "text_hash").agg(
-        F.expr("count(*) AS n_items"), F.expr("max(struct(lcs_share, has_answer, has_quote, item_id, cosine)) AS best")
+        F.expr("count(*) AS n_items"),
+        F.expr("max(struct(lcs_share, has_answer, has_quote, item_id, cosine, is_short)) AS best"),
     )
     rows = lookup(docs.selectExpr(DOC_ID, "xxhash64(text) AS text_hash"), best, ["doc_id", "text_hash"], "left")
     return rows.selectExpr("doc_id", "best IS NOT NULL AS contaminated", "zeroifnull(n_items) AS n_items", "best.*")
@@ -148,6 +155,28 @@ class _Evidence(NamedTuple):
     has_quote: bool
 
 
+class _ShortItems:
+    """The items of fewer than so many words, by their length and the hash of all their words."""
+
+    def __init__(self, items: Ragged, fewer_than: int):
+        self._by_length = {}
+        for length in sorted(set(items.lengths.tolist()) & set(range(1, fewer_than))):
+            runs, chosen = hashed_ngrams(items, length), np.flatnonzero(items.lengths == length)
+            hashes = runs.values[runs.offsets[chosen]]
+            self._by_length[length] = np.sort(hashes), chosen[np.argsort(hashes)]
+
+    def found_in(self, texts: Ragged) -> set[tuple[int, int]]:
+        """Each text and item such that the text has the item's words in a row."""
+        found = set()
+        for length, (hashes, items) in self._by_length.items():
+            runs = hashed_ngrams(texts, length)
+            hits = np.flatnonzero(hashes.take(np.searchsorted(hashes, runs.values), mode="clip") == runs.values)
+            first, stop = (np.searchsorted(hashes, runs.values[hits], side) for side in ("left", "right"))
+            owners = np.repeat(np.searchsorted(runs.offsets, hits, "right") - 1, stop - first)
+            found.update(zip(owners.tolist(), items[ranges(first, stop - first)].tolist(), strict=True))
+        return found
+
+
 class _ItemIndex:
     """One block of the benchmark, embedded and ready to be searched for."""
 
@@ -159,6 +188,7 @@ class _ItemIndex:
         self._vectors, terms = space.embed(self._items)[self._searched], self._items.terms_of(self._searched)
         self._slots, self._shares = terms % _TERM_SLOTS, space.idf[terms] / space.idf[terms].sum(axis=1, keepdims=True)
         self._least_share = min(rules.min_lcs_share, rules.min_lcs_share_with_answer)
+        self._short = _ShortItems(self._items.words, rules.min_item_words)
 
     def leaks_in(self, rows: pa.RecordBatch) -> Columns:
         passages, best = Passages(rows["text"]), {}
@@ -174,9 +204,12 @@ class _ItemIndex:
                 start = int(passages.first_word[own] - self._items.first_word[theirs])
                 if evidence := compare(*pair, start):
                     best[pair] = max(best.get(pair, ()), (*evidence, cosine))
+        for pair in self._short.found_in(passages.words):
+            best[pair] = (*_Evidence(lcs_share=1.0, has_answer=False, has_quote=False), None)
         docs, items = (pa.array([pair[side] for pair in best], pa.int64()) for side in (0, 1))
         *reasons, cosines = ([found[part] for found in best.values()] for part in range(len(_Evidence._fields) + 1))
-        return rows["doc_id"].take(docs), rows["text_hash"].take(docs), self._ids.take(items), cosines, *reasons
+        identities = rows["doc_id"].take(docs), rows["text_hash"].take(docs), self._ids.take(items)
+        return *identities, cosines, *reasons, [cosine is None for cosine in cosines]
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """Pairs of a passage and an item's passage that are close in the latent space, with their cosine."""
