@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import unicodedata
 
 import duckdb
 import numpy as np
 import pytest
 
-from tests.llm.corpus import Prose, documents, with_clashing_columns
+from tests.llm.corpus import Prose, documents, with_clashing_columns, words_of
 from tests.support import assert_same_rows, frame, rows_of
 from tidemark.llm import quantile_sketch, queries
-from tidemark.llm.quality import drop_low_quality, judge_quality, signal_sketches, text_statistics
+from tidemark.llm.quality import (
+    SIGNALS,
+    QualityRules,
+    Signal,
+    drop_low_quality,
+    judge_quality,
+    signal_sketches,
+    text_statistics,
+    thresholds,
+)
 
 BASE_COLUMNS = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -68,6 +79,47 @@ def test_thresholds_follow_language_and_source(spark):
     assert rows_of(by_earlier, "doc_id", "outliers", "kept") == found
 
 
+def test_sources_of_nearly_the_same_size_get_nearly_the_same_thresholds(spark):
+    prose = Prose(5)
+    rows = [(n, prose.text(60), "en", "prose") for n in range(600)]
+    rows += [(n, " | ".join(prose.words(30 + n)), "en", str(size)) for size in (49, 50) for n in range(size)]
+    bounds = thresholds(signal_sketches(text_statistics(documents(spark, rows))))
+    high = dict(rows_of(bounds, "source", "bounds['symbols'].high"))
+    assert high["49"] == pytest.approx(high["50"], rel=0.02) and high["prose"] < 0.5 < high["49"]
+
+
+def test_a_signal_exactly_on_its_fence_passes(spark):
+    prose, rules = Prose(6), QualityRules(signals=[Signal("symbols", "n_symbols / n_words", 0.125)], fence=2)
+    texts = [f"{prose.text(40)}{'#' * symbols}" for symbols in (10, 11, *[0] * 20)]
+    assert rows_of(judge_quality(documents(spark, texts), rules).where("NOT kept"), "doc_id") == [(1,)]
+
+
+def plain_signals(text: str, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) -> list[float]:
+    capitals = sum(unicodedata.category(letter) == "Lu" for letter in text)
+    stutters = sum(one == other for one, other in itertools.pairwise(words_of(text)))
+    lines = sum(bool(words_of(line)) for line in text.split("\n"))
+    ratios = [(word_chars, n_words), (n_symbols, n_words), (capitals, word_chars), (stutters, n_words)]
+    return [part / whole for part, whole in [*ratios, (n_dup_lines, lines), (n_repeat_words, n_words)]]
+
+
+def test_verdicts_match_exact_quartiles_unless_a_signal_is_within_the_sketchs_error(spark, data_dir, corpus_tables):
+    counts = {row[0]: row[1:6] for row in corpus_tables.sql(queries.TEXT_COUNTS_SQL).fetchall() if not row[6]}
+    docs = corpus_tables.sql("SELECT doc_id, text, lang, source FROM documents").fetchall()
+    ids, texts, langs, sources = np.array([row for row in docs if row[0] in counts], object).T
+    values = np.array([plain_signals(text, *counts[doc_id]) for doc_id, text in zip(ids, texts, strict=True)])
+    kept, decided = dict(rows_of(queries.quality_verdicts(spark, data_dir), "doc_id", "kept")), 0
+    for doc_id, lang, source, own in zip(ids, langs, sources, values, strict=True):
+        typical = np.quantile(values[langs == lang], (np.arange(50) + 0.5) / 50, axis=0, method="inverted_cdf")
+        kind = np.vstack([typical, values[(langs == lang) & (sources == source)]])
+        q1, q3 = np.quantile(kind, [0.25, 0.75], axis=0, method="inverted_cdf")
+        margin = 3 * np.maximum(q3 - q1, [signal.least_spread for signal in SIGNALS])
+        beyond = np.maximum(own - q3, np.where([signal.two_sided for signal in SIGNALS], q1 - own, 0)) - margin
+        if (abs(beyond) > 8 * quantile_sketch.RELATIVE_ERROR * q3 + 1e-9).all():
+            assert kept[doc_id] == (beyond < 0).all()
+            decided += 1
+    assert decided >= 0.98 * len(ids)
+
+
 def test_the_filter_keeps_odd_rows_unchanged(spark):
     good = Prose(4).text(50)
     kept = [(None, good, None, None), (1, good, "en", None), (1, good, "en", None), (2, good, None, "s")]

@@ -56,14 +56,15 @@ class QualityRules:
     min_words, max_repeat_percent: the base rules, which hold everywhere. Documents that fail them do not
         shape the thresholds.
     fence: how many spreads beyond a quartile a signal may lie.
-    min_group: a language and source with fewer documents use the merged sketches of the whole language.
+    language_weight: every source's sketch is merged with its language's, scaled to so many documents. A source
+        of a few documents is thus judged by its language, and a large one by itself.
     """
 
     signals: Sequence[Signal] = SIGNALS
     min_words: int = 20
     max_repeat_percent: int = 30
     fence: float = 3.0
-    min_group: int = 50
+    language_weight: int = 50
 
 
 DEFAULT_RULES = QualityRules()
@@ -109,17 +110,16 @@ def signal_sketches(statistics: DataFrame, rules: QualityRules = DEFAULT_RULES)
 
 def thresholds(sketches: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Per ``lang`` and ``source``, ``bounds``: a map from each signal to its ``low`` and ``high`` fence."""
-    quartiles = {"q1": 0.25, "q3": 0.75}
-    own = quantile_sketch.quantiles(sketches, ["lang", "source", "signal"], quartiles)
-    by_language = quantile_sketch.merge(sketches, ["lang", "signal"])
-    wider = quantile_sketch.quantiles(by_language, ["lang", "signal"], quartiles)
-    chosen = lookup(own, wider.selectExpr("lang", "signal", "struct(q1, q3) AS wider"), ["lang", "signal"]).selectExpr(
-        "lang", "source", "signal", f"IF(n >= {rules.min_group}, struct(q1, q3), wider) AS box"
-    )
+    in_language, in_source = ["lang", "signal"], ["lang", "source", "signal"]
+    typical = quantile_sketch.scaled(quantile_sketch.merge(sketches, in_language), in_language, rules.language_weight)
+    packed = typical.groupBy(*in_language).agg(F.expr("collect_list(struct(bucket, n)) AS buckets"))
+    lent = lookup(sketches.select(in_source).distinct(), packed, in_language).select(*in_source, F.inline("buckets"))
+    merged = quantile_sketch.merge(sketches.unionByName(lent), in_source)
+    boxes = quantile_sketch.quantiles(merged, in_source, {"q1": 0.25, "q3": 0.75})
     least = ", ".join(f"{literal(s.name)}, double({s.least_spread})" for s in rules.signals)
-    margin = f"{rules.fence} * greatest(box.q3 - box.q1, map({least})[signal])"
-    fences = f"struct(signal, struct(box.q1 - {margin} AS low, box.q3 + {margin} AS high))"
-    return chosen.groupBy("lang", "source").agg(F.expr(f"map_from_entries(collect_list({fences})) AS bounds"))
+    margin = f"{rules.fence} * greatest(q3 - q1, map({least})[signal])"
+    fences = f"struct(signal, struct(q1 - {margin} AS low, q3 + {margin} AS high))"
+    return boxes.groupBy("lang", "source").agg(F.expr(f"map_from_entries(collect_list({fences})) AS bounds"))
 
 
 def judge_quality(
@@ -139,7 +139,7 @@ def judge_quality(
     sketches = signal_sketches(statistics, rules)
     if earlier_sketches is not None:
         sketches = quantile_sketch.merge(sketches.unionByName(earlier_sketches), ["lang", "source", "signal"])
-    bounds = materialize(thresholds(sketches, rules))
+    bounds = materialize(thresholds(materialize(sketches), rules))
     outliers = f"array_compact({array_of(f'IF({_is_outlier(s)}, {literal(s.name)}, NULL)' for s in rules.signals)})"
     judged = lookup(statistics, bounds, ["lang", "source"], "left").selectExpr(
         "* EXCEPT (bounds)",

@@ -42,3 +42,11 @@ def quantiles(sketches: DataFrame, by: Sequence[str], ranks: Mapping[str, float]
     )
     found = (F.min(F.when(F.col("_rank") >= rank, F.col("_value"))).alias(name) for name, rank in ranks.items())
     return ranked.groupBy(*by).agg(F.sum("n").alias("n"), *found)
+
+
+def scaled(sketches: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """Each sketch as one of exactly ``size`` values at evenly spaced ranks, to give it that weight in a `merge`."""
+    group = Window.partitionBy(*by)
+    reached, total = F.sum("n").over(group.orderBy("bucket")), F.sum("n").over(group)
+    values = F.round(size * reached / total) - F.round(size * (reached - F.col("n")) / total)
+    return sketches.select(*by, "bucket", values.cast("long").alias("n")).where("n > 0")
