@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import json
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,10 +34,12 @@ from tidemark.operators.joins import lookup
 MAGIC = b"TOKZSTD1"
 
 _INDEX = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, shard INT, offset BIGINT, length BIGINT"
-# Longer texts gain nothing from a dictionary. Leaving them out also bounds the training sample in bytes.
-_SHORT_TEXT_BYTES = 4096
+# A longer document gives the dictionary's training sample this much of its serialized ids, from a random place.
+_SAMPLE_BYTES = 2048
 _BATCH_BYTES = 4 << 20
 
+_log = logging.getLogger(__name__)
+
 
 def write_token_files(
     docs: DataFrame,
@@ -50,10 +53,11 @@ def write_token_files(
     """Encode every whole text and write the ids to a new ``folder``, in ascending order of ``doc_id``.
 
     shards: how many files to aim at; by default as many as Spark makes shuffle partitions.
-    dictionary_samples: the dictionary is trained on at most this many short documents, chosen by hash.
+    dictionary_samples: the dictionary is trained on at most this many documents of any length, chosen by hash.
 
     A null or empty text becomes the end id alone. Null ids come first. Rows with the same id are all
-    written, in an order that their texts decide. An empty table gives a valid folder without shards.
+    written, in an order that their texts decide. Other columns are ignored. An empty table gives a valid
+    folder without shards.
     """
     spark = docs.sparkSession
     folder, texts = unused_folder(spark, folder), docs.selectExpr(DOC_ID, TEXT)
@@ -153,18 +157,23 @@ def read_token_files(
 
 
 def _train_dictionary(texts: DataFrame, vocabulary: Broadcast, size: int, most: int, level: int) -> bytes:
-    # Thinning first keeps each task from sending its own best `most` texts to the one that picks among them.
-    lot, one_in = F.xxhash64("doc_id", "text"), max(texts.count() // (2 * most), 1)
-    short = texts.where((F.octet_length("text") <= _SHORT_TEXT_BYTES) & (F.pmod(lot, F.lit(one_in)) == 0))
-    encoded = map_texts(
-        short.orderBy(lot).limit(most), lambda rows: [vocabulary.value.serialize(rows["text"])], "ids BINARY"
-    )
+    def excerpts(rows: pa.RecordBatch) -> Columns:
+        width, cut = vocabulary.value.id_bytes, []
+        for lot, ids in zip(rows["lot"].to_pylist(), vocabulary.value.serialize(rows["text"]), strict=True):
+            start = lot // one_in % (max(len(ids) - _SAMPLE_BYTES, 0) // width + 1) * width
+            cut.append(ids[start : start + _SAMPLE_BYTES])
+        return rows["lot"], cut
+
+    # Thinning first keeps each task from encoding its own best `most` texts for the one that picks among them.
+    one_in = max(texts.count() // most, 1)
+    drawn = texts.withColumn("lot", F.xxhash64("doc_id", "text")).where(f"pmod(lot, {one_in}) = 0")
+    encoded = map_texts(drawn, excerpts, "lot BIGINT, ids BINARY")
     with lean_execution(texts.sparkSession):
-        samples = [bytes(row.ids) for row in encoded.collect()]
+        samples = [bytes(row.ids) for row in encoded.orderBy("lot").limit(most).collect()]
     try:
         return zstandard.train_dictionary(size, samples, k=256, d=6, level=level).as_bytes()
-    except zstandard.ZstdError:
-        # Too little to learn from. Any bytes serve as a dictionary of raw content.
+    except zstandard.ZstdError as error:
+        _log.warning("%d documents are too little to train on (%s); their ids are the dictionary", len(samples), error)
         return b"".join(samples)[-size:]
 
 
