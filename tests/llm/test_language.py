@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
+
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import Prose, documents, with_clashing_columns
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 from tidemark.llm import queries
 from tidemark.llm.language import Training, identify_language, train_language_model
 from tidemark.llm.language_model import subwords
@@ -66,6 +69,14 @@ def test_the_sample_is_bounded_and_independent_of_row_order(spark):
         train_language_model(documents(spark, rows), Training(max_languages=2))
 
 
+def test_empty_and_repeated_texts_do_not_push_a_language_out_of_the_sample(spark):
+    filler = spark.range(0, 90_000, 1, 3).selectExpr("id", "elt(int(id % 3) + 1, '', '123', 'да')", "'cc'", "NULL")
+    rows = documents(spark, [*labelled(5, 5, 20), (0, "да", "cc")])
+    training = Training(sample_rows=30, steps=5)
+    plain, padded = (train_language_model(docs, training) for docs in (rows, rows.union(filler)))
+    assert padded.languages == ("aa", "bb", "cc") and (padded.weights == plain.weights).all()
+
+
 def test_with_no_label_or_a_single_one(spark):
     nothing = train_language_model(documents(spark, []))
     assert rows_of(identify_language(documents(spark, ["ba"]), nothing)) == [(0, "und", 0.0, False)]
@@ -74,9 +85,15 @@ def test_with_no_label_or_a_single_one(spark):
     assert identify_language(documents(spark, []), single).count() == 0
 
 
-def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
+def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir, tmp_path):
     docs = queries.read_table(spark, data_dir, "documents")
     predictions = queries.language_predictions(spark, data_dir)
     held_out = predictions.join(docs, "doc_id").where("held_out AND lang_pred != 'und'")
     count, accuracy = held_out.selectExpr("count(*)", "avg(int(lang_pred = lang))").first()
     assert count == pytest.approx(docs.count() / 4, rel=0.2) and accuracy >= 0.98
+
+    unseen = {doc_id for (doc_id,) in rows_of(docs, "doc_id") if zlib.crc32(str(doc_id).encode()) % 4 == 2}
+    assert {doc_id for (doc_id,) in rows_of(predictions.where("held_out"), "doc_id")} == unseen
+    relabelled = docs.withColumn("lang", F.when(F.col("doc_id").isin(unseen), "wrong").otherwise(F.col("lang")))
+    relabelled.write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(queries.language_predictions(spark, str(tmp_path)), predictions)

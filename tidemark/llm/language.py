@@ -49,7 +49,8 @@ def train_language_model(labelled: DataFrame, training: Training = DEFAULT_TRAIN
     language. The sample is chosen by a hash of the text, so it does not depend on the order of the rows,
     and a repeated text counts once.
     """
-    sample = _sample(labelled.selectExpr("string(lang) AS lang", TEXT).where("lang IS NOT NULL"), training)
+    teaching = labelled.selectExpr("string(lang) AS lang", TEXT).where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
+    sample = _sample(teaching, training)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     if not len(sample):
         return LanguageModel((), np.zeros((0, 0)), np.zeros((0, 0)))
@@ -88,7 +89,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
-    counts = labelled.groupBy("lang").count().take(training.max_languages + 1)
+    counts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).take(training.max_languages + 1)
     if len(counts) > training.max_languages:
         raise ValueError(f"lang has more than {training.max_languages} values")
     quota = training.sample_rows / max(len(counts), 1)
