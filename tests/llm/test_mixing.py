@@ -10,6 +10,7 @@ from tests.llm.corpus import documents, with_clashing_columns, words_of
 from tests.support import frame, rows_of
 from tidemark.llm import queries
 from tidemark.llm.mixing import Mixture, mix_sources, plan_mix, source_targets, trade
+from tidemark.operators.timeline import HOT_KEY_ROWS_SETTING
 
 
 def reshared_targets(sizes: dict, weights: dict, epochs: int = 3) -> dict:
@@ -70,6 +71,14 @@ def test_odd_rows_are_repeated_unchanged(spark):
     assert rows_of(mixed, *docs.columns[:4], "copies") == rows_of((*row, "copies") for row in rows[:4] * 3 + rows[4:5])
 
 
+def test_equal_rows_come_within_one_row_of_their_target(spark, session_settings):
+    session_settings({HOT_KEY_ROWS_SETTING: "100"})
+    rows = [(7, "w " * 10, None, "same")] * 1000 + [(n, "w " * 10, None, "other") for n in range(10, 410)]
+    docs, mixture = documents(spark, rows), Mixture({"same": 1, "other": 2})
+    assert_meets_targets(plan_mix(docs, mixture), [(n, text, source) for n, text, _, source in rows], mixture.weights)
+    assert rows_of(mix_sources(docs, mixture).groupBy("source").count()) == [("other", 933), ("same", 467)]
+
+
 def test_an_empty_table(spark):
     assert plan_mix(documents(spark, []), Mixture({"a": 1})).count() == 0
 

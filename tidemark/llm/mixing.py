@@ -22,11 +22,17 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.quality import WORD
 from tidemark.llm.tasks import DOC_ID, Columns, map_groups, written
+from tidemark.operators.changes import ROW_TEXT
 from tidemark.operators.joins import lookup
+from tidemark.operators.timeline import along_keys
 
-# Rows that agree in these are one unit, and get the same number of copies.
+# Rows that agree in these are one unit. It is rounded to a whole number of copies, which its rows then share.
 _UNIT = ("doc_id", "source", "text_hash")
-_TRADED = "doc_id BIGINT, source STRING, text_hash BIGINT, mass BIGINT, whole BIGINT, node BIGINT, chance DOUBLE"
+_UNIT_VALUES = (DOC_ID, "string(source) AS source", "xxhash64(text) AS text_hash")
+_TRADED = (
+    "doc_id BIGINT, source STRING, text_hash BIGINT, "
+    "n_rows BIGINT, mass BIGINT, whole BIGINT, node BIGINT, chance DOUBLE"
+)
 
 
 @dataclass(frozen=True)
@@ -58,20 +64,19 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     the seed only, not on their order or partitioning.
 
     A null or empty text has size 0 and is copied at its source's rate. A null source is a source, and a
-    null id an id. Rows with the same id, source and text are decided together, like one longer document.
+    null id an id. Rows with the same id, source and text share their copies as evenly as can be.
     Texts of any length are counted whole. Other columns are ignored, and an empty table gives an empty plan.
     """
     sizes, targets, copies = _decide(docs, mixture)
-    planned = lookup(lookup(sizes, copies, _UNIT), targets, ["source"])
+    planned = lookup(_dealt(sizes, copies), targets, ["source"])
     return planned.selectExpr("doc_id", "source", "size", "source_size", "target", "copies", "copies * size AS taken")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as `plan_mix` says."""
     copies = _decide(docs, mixture)[2].where("copies > 0")
-    same = [docs["doc_id"].eqNullSafe(copies["doc_id"]), docs["source"].cast("string").eqNullSafe(copies["source"])]
-    chosen = docs.join(copies, [*same, F.xxhash64(docs["text"]) == copies["text_hash"]])
-    return chosen.select(F.inline(F.array_repeat(F.struct(docs["*"]), copies["copies"].cast("int"))))
+    rows = docs.selectExpr(*_UNIT_VALUES, "struct(*) AS row")
+    return _dealt(rows, copies).selectExpr("inline(array_repeat(row, int(copies)))")
 
 
 def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
@@ -119,18 +124,20 @@ def trade(nodes: list[int], masses: list[int], chances: list[float], coins: list
 def _decide(docs: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The size of each row, the target of each source, and the copies of each unit."""
     size = f"bigint(regexp_count(coalesce(text, ''), {WORD})) AS size"
-    sizes = written(docs.selectExpr(DOC_ID, "string(source) AS source", "xxhash64(text) AS text_hash", size))
+    sizes = written(docs.selectExpr(*_UNIT_VALUES, size))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     targets = written(source_targets(sources, mixture))
 
-    rate = "zeroifnull(try_divide(target, source_size))"
+    expected = "(n_rows * zeroifnull(try_divide(target, source_size)))"
     unit = f"{', '.join(_UNIT)}, {mixture.seed}"
-    undecided = lookup(sizes.groupBy(*_UNIT).agg(F.sum("size").alias("mass")), targets, ["source"]).selectExpr(
+    units = sizes.groupBy(*_UNIT).agg(F.count("*").alias("n_rows"), F.max("size").alias("mass"))
+    undecided = lookup(units, targets, ["source"]).selectExpr(
         *_UNIT,
+        "n_rows",
         "mass",
-        f"floor({rate}) AS whole",
+        f"floor({expected}) AS whole",
         f"pmod(xxhash64({unit}), ceil(n_docs / {mixture.fan_in})) AS node",
-        f"{rate} % 1 AS chance",
+        f"{expected} % 1 AS chance",
     )
     largest, level, decided = targets.agg(F.max("n_docs")).first()[0] or 0, 1, []
     while True:
@@ -144,11 +151,24 @@ def _decide(docs: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame, Da
     for settled in decided:
         traded = traded.union(settled)
     # The one document left at a root has nobody to trade with. Rounding it misses the target least.
-    return sizes, targets, traded.selectExpr(*_UNIT, "whole + bigint(round(chance)) AS copies")
+    return sizes, targets, traded.selectExpr(*_UNIT, "n_rows", "whole + bigint(round(chance)) AS copies")
+
+
+def _dealt(rows: DataFrame, units: DataFrame) -> DataFrame:
+    """The rows of the units, each with its share of its unit's ``copies``."""
+    joined = lookup(rows, units.where("n_rows = 1"), _UNIT)
+    if (repeating := units.where("n_rows > 1")).isEmpty():
+        return joined
+    # The serial only tells equal rows apart, so that a unit of very many can be numbered in several tasks.
+    repeated = lookup(rows, repeating, _UNIT).selectExpr("*", f"xxhash64({ROW_TEXT}) AS content")
+    repeated = written(repeated.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = along_keys(repeated, _UNIT, ["content", "serial"], lambda some, line: line.number(some, "place"))
+    share = F.expr("copies DIV n_rows + int(place <= copies % n_rows)")
+    return joined.union(numbered.withColumn("copies", share).select(joined.columns))
 
 
 def _trade_rows(rows: pa.RecordBatch) -> Columns:
     # The high bits of a lot set the order, so its low bits are free to be the coin.
     coins = (rows["lot"].to_numpy() & 0xFFFFFFFF) / 2**32
     chances = trade(*(rows[name].to_numpy().tolist() for name in ("place", "mass", "chance")), coins.tolist())
-    return [*(rows[name] for name in (*_UNIT, "mass", "whole", "node")), np.clip(chances, 0, 1)]
+    return [*(rows[name] for name in (*_UNIT, "n_rows", "mass", "whole", "node")), np.clip(chances, 0, 1)]
