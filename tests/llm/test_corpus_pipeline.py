@@ -37,5 +37,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert [row[0] for row in stored] == [0, *(start + count for start, count, _ in stored[:-1])]
 
 
+def test_the_later_stages_take_the_null_and_empty_texts_that_the_first_would_drop(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, [(1, None), (2, ""), (None, "a few words")], "unrelated")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = [[doc_id for (doc_id,) in rows_of(run(spark, docs, folder), "doc_id")] for _, run in corpus_pipeline.STAGES]
+    assert kept == [[], [None, 1], [None, 1, 2], [None, 1, 2], [None, 1, 2]]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], "nothing")).count() == 0

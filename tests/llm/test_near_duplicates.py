@@ -14,7 +14,7 @@ from tidemark.llm.bagminhash import Bags, signatures
 from tidemark.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 
 
-def brute_force(rows) -> list[tuple[int, int, int]]:
+def brute_force(rows) -> list[tuple[int, int, int, bool]]:
     """Compare every two texts that have a shingle in common, and join those whose overlap is 4/5 of their union."""
     holders, sizes, overlaps = defaultdict(list), {}, Counter()
     for doc_id, text in rows:
@@ -30,7 +30,7 @@ def brute_force(rows) -> list[tuple[int, int, int]]:
     for (one, other), overlap in overlaps.items():
         if 5 * overlap >= 4 * (sizes[one] + sizes[other] - overlap) and classes[one] is not classes[other]:
             classes |= dict.fromkeys(united := classes[one] | classes[other], united)
-    return sorted((doc_id, min(members), len(members)) for doc_id, members in classes.items())
+    return sorted((doc_id, min(same), len(same), doc_id == min(same)) for doc_id, same in classes.items())
 
 
 def bags_of(*rows: dict[int, int]) -> Bags:
@@ -92,7 +92,16 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "row") == [(doc_id, "row") for doc_id in (None, None, -7, 1, 3, 5, 6, 9)]
+    assert rows_of(kept, "doc_id", "row") == [(doc_id, "row") for doc_id in (-7, 1, 3, 5, 6, 9)]
+
+
+def test_only_texts_link_rows_whatever_their_ids(spark):
+    a, b, c, d, e = map(Prose(3).text, [30] * 5)
+    docs = documents(spark, [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (None, e), (None, e)])
+    assert rows_of(drop_near_duplicates(docs), "doc_id", "text") == rows_of([(1, a), (2, b), (3, c), (3, d), (None, e)])
+    kept = [(None, None, 2, True), (1, 1, 2, True), (2, 2, 1, True), (3, 3, 1, True), (3, 3, 2, True)]
+    copies = [(None, None, 2, False), (2, 1, 2, False), (3, 3, 2, False)]
+    assert rows_of(near_duplicate_classes(docs)) == rows_of(kept + copies)
 
 
 def test_an_empty_table(spark):
@@ -101,4 +110,4 @@ def test_an_empty_table(spark):
 
 def test_the_sample_corpus_matches_brute_force(spark, data_dir, corpus_tables):
     expected = brute_force(corpus_tables.sql("SELECT doc_id, text FROM documents").fetchall())
-    assert rows_of(queries.near_duplicates(spark, data_dir)) == [(*row, row[0] == row[1]) for row in expected]
+    assert rows_of(queries.near_duplicates(spark, data_dir)) == expected

@@ -18,9 +18,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.nested import exact_text
 from tidemark.llm.arrays import Ragged, offsets_of, ranges
 from tidemark.llm.bagminhash import Bags, band_keys, shingle_bags
 from tidemark.llm.tasks import DOC_ID, SLICE_BYTES, TEXT, Columns, map_groups, map_texts, written
@@ -59,13 +60,47 @@ DEFAULT_SIMILARITY = Similarity()
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
-    """A row per input row: ``doc_id``, ``class_id`` (the smallest id of its class) and ``class_size``.
+    """A row per input row: ``doc_id``, ``class_id`` (the smallest id of its class), ``class_size`` and ``kept``.
 
-    Words are lower-cased and texts of any length are compared whole. A text shorter than a shingle matches
-    only the same words, so null and empty texts form one class. Rows with the same id are one document,
-    linked through any of its texts. A row without an id is compared with nothing and has no class id.
+    Exactly one row of a class is kept: that with the smallest id, null last, and among different texts of that id
+    the one with the smallest hash. Only texts link rows, so ids may be null or shared, and a repeated row is a copy.
+
+    Words are lower-cased and texts of any length are compared whole. A text shorter than a shingle matches only the
+    same words, so null and empty texts form one class. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = docs.selectExpr(DOC_ID, TEXT).where("doc_id IS NOT NULL")
+    return _classified(_identified(docs), similarity).select("doc_id", "class_id", "class_size", "kept")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
+    """The rows of ``docs`` that `near_duplicate_classes` keeps, unchanged."""
+    rows = _identified(docs)
+    classes = _classified(rows, similarity)
+    leading = rows.join(written(classes.where("NOT leads").select("key").distinct()), "key", "left_anti")
+    once = greatest_per(leading.where("is_ambiguous"), ["key"], [f"xxhash64({exact_text('row')})"])
+    return leading.where("is_ambiguous IS NULL").unionByName(once).select("row.*")
+
+
+def _identified(docs: DataFrame) -> DataFrame:
+    """Each ``row`` with the ``key`` of its document: its id, or where that is null or shared a hash of id and text."""
+    ambiguous = docs.groupBy(F.expr(DOC_ID)).count().where("count > 1 OR doc_id IS NULL")
+    rows = docs.selectExpr(DOC_ID, "text", "struct(*) AS row")
+    marked = lookup(rows, written(ambiguous.selectExpr("doc_id", "true AS is_ambiguous")), ["doc_id"], "left")
+    return marked.selectExpr("* EXCEPT (text)", "IF(is_ambiguous, xxhash64(doc_id, text), doc_id) AS key", TEXT)
+
+
+def _classified(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    links = _links(rows.selectExpr("key AS doc_id", "text"), similarity)
+    grouped = connected_groups(rows.select("key", "doc_id"), "key", links).drop("group_size")
+    rank = "struct(doc_id IS NULL AS is_unnamed, doc_id, key, monotonically_increasing_id() AS serial) AS rank"
+    ranked = written(grouped.selectExpr("*", rank))
+    classes = ranked.groupBy("group_key").agg(F.expr("min(rank) AS first"), F.expr("count(*) AS class_size"))
+    return lookup(ranked, classes, ["group_key"]).selectExpr(
+        "key", "doc_id", "first.doc_id AS class_id", "class_size", "key = first.key AS leads", "rank = first AS kept"
+    )
+
+
+def _links(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs that connect every class of the texts, of which each ``doc_id`` has only one."""
     members = _bucket_members(texts, similarity)
     suspects = written(lookup(texts, _first_tiles(members, similarity), ["doc_id"]).distinct())
     visits = suspects.selectExpr("explode(tiles) AS tile", "doc_id AS class_id", "buckets", "text")
@@ -80,18 +115,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = DEFAULT_SIM
     if not pending.where("class_id != leader.class_id").isEmpty():
         visits = _remaining_tiles(pending, similarity).join(suspects, "doc_id")
         links = links.union(_merges(visits.select("tile", "class_id", "buckets", "text"), similarity))
-    grouped = connected_groups(docs.selectExpr(DOC_ID), "doc_id", links)
-    return grouped.selectExpr("doc_id", "group_key AS class_id", "group_size AS class_size")
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
-    """One unchanged row of ``docs`` for each of the `near_duplicate_classes`, and all rows without an id."""
-    classes = near_duplicate_classes(docs, similarity)
-    copies = written(classes.where("doc_id != class_id").select("doc_id").distinct())
-    rows = docs.where("doc_id IS NOT NULL").select(F.expr(DOC_ID), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    once = rows.withColumn("place", place).where("place = 1")
-    return once.join(copies, "doc_id", "left_anti").select("row.*").union(docs.where("doc_id IS NULL"))
+    return links
 
 
 def _bucket_members(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -75,8 +75,7 @@ def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of each document, and whether it is the one of its class to keep."""
-    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
-    return classes.selectExpr("*", "doc_id <=> class_id AS kept")
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
