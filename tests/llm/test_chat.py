@@ -20,6 +20,7 @@ from tidemark.llm.chat import (
     chat_segments,
     check_turns,
     format_conversations,
+    training_examples,
 )
 from tidemark.operators.timeline import HOT_KEY_ROWS_SETTING
 
@@ -73,6 +74,14 @@ def test_any_text_is_read_back_exactly(spark):
     assert audited(formatted) == [expected_audit(n, turns) for n, turns in conversations.items()]
 
 
+def test_an_example_is_whole_however_its_parts_were_cut(spark):
+    roles = ["system", *["user", "assistant"] * 4, "tool"]
+    turns = frame(spark, TURNS, [(1, number, role, "é" * number) for number, role in enumerate(roles)])
+    assert rows_of(training_examples(format_conversations(turns, turns_per_row=3))) == rows_of(
+        format_conversations(turns).drop("part")
+    )
+
+
 def test_odd_rows(spark):
     long = "wörd " * 400_000
     rows = [(1, None, "assistant", "last"), (1, 0, "user", None), (1, 1, None, "who"), (None, 0, "assistant", long)]

@@ -159,10 +159,11 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, turns_per_row: int = 256
 ) -> DataFrame:
-    """Join the `chat_segments` into training examples: ``conv_id``, ``part``, ``text``, ``loss_spans``, ``faults``.
+    """Join the `chat_segments` into rows of bounded size: ``conv_id``, ``part``, ``text``, ``loss_spans``, ``faults``.
 
     Spans are half-open ranges of code points of ``text``, which holds every turn whole however long it is. A
-    conversation of more than ``turns_per_row`` turns continues in further parts, numbered from 0. Faulty
+    conversation of more than ``turns_per_row`` turns continues in further parts, numbered from 0. A part is a piece
+    of one example and no example itself: read the parts in order, or use `training_examples`. Faulty
     conversations are formatted too; ``faults`` lists the position and reason of each fault.
     """
     segments = chat_segments(turns, template).withColumn("part", F.expr(f"(position - 1) DIV {turns_per_row}"))
@@ -175,6 +176,17 @@ def format_conversations(
     )
 
 
+def training_examples(formatted: DataFrame) -> DataFrame:
+    """One row per conversation from the parts of `format_conversations`, the same however those were cut."""
+    chars = F.length("text")
+    before = F.sum(chars).over(Window.partitionBy("conv_id").orderBy("part")) - chars
+    shifted = "transform(loss_spans, span -> struct(before + span.start AS start, before + span.stop AS stop))"
+    parts = F.expr(f"sort_array(collect_list(struct(part, text, {shifted} AS loss_spans, faults))) AS parts")
+    whole = formatted.withColumn("before", before).groupBy("conv_id").agg(parts)
+    listed = (f"flatten(parts.{name}) AS {name}" for name in ("loss_spans", "faults"))
+    return whole.selectExpr("conv_id", "array_join(parts.text, '') AS text", *listed)
+
+
 def audit_formatted(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Digests of what `format_conversations` wrote, taken from its texts and spans alone, to compare with the source.
 
