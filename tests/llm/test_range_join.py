@@ -72,7 +72,8 @@ def test_odd_rows_and_a_cosine_on_the_threshold(spark):
     odd = [None, None, [], [0.0] * 4, [0.0] * 4, [-0.0] * 4, [1.0, None, 0, 0], [1.0, None, 0, 0]]
     odd += [[math.nan, 0, 0, 0], [math.inf, 0, 0, 0], [math.inf, 0, 0, 0]]
     rows = [(100 + n, vector) for n, vector in enumerate(odd)]
-    rows += [(1, [1.0, 0, 0, 0]), (2, [9.0, 3, 3, 1]), (3, [9.0, -3, -3, -1.000001]), (4, [1.0, 0, 0]), (5, [3e38, 0, 0])]
+    rows += [(1, [1.0, 0, 0, 0]), (2, [9.0, 3, 3, 1]), (3, [9.0, -3, -3, -1.000001])]
+    rows += [(4, [1.0, 0, 0]), (5, [3e38, 0, 0])]
     rows += [(6, [0, 1e-44]), (6, [0, 1e-44]), (None, [0, 2.0]), (6, [5.0, 0]), (None, [-1.0]), (7, [1.0] * 20_000)]
     found = rows_of(near_duplicate_vectors(with_clashing_columns(embeddings(spark, rows))))
     assert found == brute_force(rows)

@@ -134,7 +134,7 @@ class SourceProfiles:
         return both_ways.selectExpr("*", _RANK)
 
     def telling_terms(self) -> DataFrame:
-        """The terms (``item``) that each source has and makes likelier than its language does, by the greatest ``value``.
+        """The terms (``item``) of each source that are likelier there than in its language by the most (``value``).
 
         Ties in ``rank`` go to the term whose bytes come first.
         """
@@ -152,8 +152,9 @@ class SourceProfiles:
         """Terms of like frequency get neighbouring bits, so that a word of a bitset has few levels."""
         kept = written(terms.where(f"documents >= {self._audit.min_documents}"))
         sized = lookup(kept, kept.groupBy("lang").agg(F.expr("count(*) AS n_terms")), ["lang"])
-        dealt = sized.selectExpr("lang", "term", "count AS lang_count", f"pmod(xxhash64(term), {self._blocks}) AS block")
-        return dealt.selectExpr("*", "row_number() OVER (PARTITION BY lang, block ORDER BY lang_count, term) - 1 AS bit")
+        dealt = sized.selectExpr("*", f"pmod(xxhash64(term), {self._blocks}) AS block")
+        bit = "row_number() OVER (PARTITION BY lang, block ORDER BY count, term) - 1 AS bit"
+        return dealt.selectExpr("lang", "term", "count AS lang_count", "block", bit)
 
 
 def audit_sources(docs: DataFrame, audit: Audit = DEFAULT_AUDIT) -> DataFrame:

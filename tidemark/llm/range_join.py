@@ -164,7 +164,7 @@ class Pivots:
 
 
 def _place(nodes: DataFrame, dtype: np.dtype, join: RangeJoin) -> DataFrame:
-    """Each node with its ``width`` in bytes, the ``cell`` it resides in, whether that ``is_core``, and its ``visits``."""
+    """Each node with its ``width`` in bytes, its own ``cell``, whether that ``is_core``, and its ``visits``."""
     count, size = nodes.selectExpr("count(*)", "zeroifnull(sum(length(vector)))").first()
     most = min(max(math.ceil(size / join.block_bytes), join.min_pivots), join.max_pivots)
     samples, lot = most * _SAMPLES_PER_PIVOT, F.xxhash64("vector")
