@@ -111,7 +111,8 @@ def test_repeats_are_looked_for_only_in_the_minutes_of_a_batch(spark, tmp_path):
 
 def test_keyed_state_survives_a_replayed_batch_and_counts_a_row_that_is_weeks_late_once(spark, zone):
     def land(*samples):
-        zone.land("metric_samples", [(n, "space", "cpu", [], at(day * 1440), at(day * 1440), 1.0) for n, day in samples])
+        timed = ((number, at(day * 1440)) for number, day in samples)
+        zone.land("metric_samples", [(number, "space", "cpu", [], time, time, 1.0) for number, time in timed])
 
     jobs = metrics.stream_distinct_samples, metrics.stream_windowed_statistics
     land((1, 0), (2, 30))

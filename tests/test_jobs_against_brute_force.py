@@ -682,7 +682,8 @@ def bounded_batches(landed):
         for page in sorted(landed.rows("api_pages"), key=lambda page: (page["fetched_at"], page["page_id"])):
             if (page["service"], page["source_table"]) == ("code", name):
                 records = enumerate(landed.records(page) or [], 1)
-                backlogs[page["repository_owner"], page["repository_name"]] += [(page["page_id"], n) for n, _ in records]
+                repository = page["repository_owner"], page["repository_name"]
+                backlogs[repository] += [(page["page_id"], position) for position, _ in records]
         for repository, backlog in backlogs.items():
             for number, batch in enumerate(itertools.batched(backlog, bound), 1):
                 rows.append((name, *repository, number, len(batch), *(len(p & set(batch)) for p in places), *batch[-1]))
@@ -716,7 +717,7 @@ def polled_records(landed):
         calls |= dict.fromkeys(taken, (number, start, taken[-1]))
         start, pending = taken[-1], pending[len(taken) :]
     feeds = landed.valid("custom.records"), [r for r in landed.valid("custom.plain_deletes") if r["updated_at"]]
-    changes = [Change(r["id"], r["updated_at"], bool(n), r.order, None, r) for n, feed in enumerate(feeds) for r in feed]
+    changes = [Change(r["id"], r["updated_at"], gone, r.order, None, r) for gone in (False, True) for r in feeds[gone]]
     shown = "id updated_at name quantity price active due tags record_id"
     return [(*change.row.pick(shown), *calls[change.row["landed_at"]]) for change in latest(changes)]
 

@@ -87,7 +87,8 @@ def test_bounded_batches_cut_inside_pages_and_resume_between_commits(spark, zone
     def stored():
         table = open_destination(spark, entry, zone.workspace)
         columns = "backlog.repository_name", "batch_no", "records", "valid_records", "last_page_id", "last_position"
-        return "".join(sha for (sha,) in rows_of(table.read(), "sha")), rows_of(Backlog(entry, table).batches(), *columns)
+        shas = "".join(sha for (sha,) in rows_of(table.read(), "sha"))
+        return shas, rows_of(Backlog(entry, table).batches(), *columns)
 
     entry = TableEntry(code.COMMITS, per_page=2, max_pages_per_batch=1)
     first, second, other = commits(["a", None, "b"]), commits("cd"), commits("x", "shop")

@@ -84,7 +84,7 @@ class Link:
         return lookup(rows, self.keys(others), self.on, "left_semi")
 
     def versions(self, some: DataFrame, parents: DataFrame) -> DataFrame:
-        """The rows of ``parents`` that decide whether ``some`` of them count: all their versions, if there is a choice."""
+        """The ``parents`` that decide whether ``some`` of them count: all their versions, if there is a choice."""
         if not self.choose:
             return some
         identity = tuple_of(map(field_path, self.parent_id or self.on))

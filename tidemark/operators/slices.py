@@ -92,8 +92,8 @@ def extract_bisecting(
     """`extract_partitioned` for half-open time slices of unknown weight, by a ``fetch`` that need only know times.
 
     A call that yields more than ``max_records`` is abandoned, and the two halves of its time are fetched instead, by
-    any tasks, until all are light enough. So a task holds that many records at most, and a heavy slice costs about twice
-    its records. Halves are cut at whole seconds from the start, and a single second is fetched whole however heavy.
+    any tasks, until all are light enough. So a task holds that many records at most, and each halving wastes as many.
+    Halves are cut at whole seconds from the start, and a single second is fetched whole however heavy.
     Records keep the ``slice_start`` and ``slice_end`` that were asked for.
     """
 

@@ -75,7 +75,7 @@ def sync_connector(spark: SparkSession, connector: Connector, workspace: str, **
 
 
 class _Feed:
-    """One reader during a poll: how many ``calls`` have brought records, their ``offset``, and the latest ``records``."""
+    """One reader during a poll: its ``calls`` that brought records, their ``offset``, and the last ``records``."""
 
     def __init__(self, read: OffsetReader, poll: int, calls: int = 0, offset: str = _NO_OFFSET):
         self._read, self._poll, self._is_done = read, poll, False

@@ -58,7 +58,7 @@ class DistinctTable(KeyedDestination):
     """
 
     def stored_beside(self, batch: DataFrame) -> DataFrame:
-        """The stored rows that a batch could repeat. Other days are not opened, and other times are skipped in the scan."""
+        """The stored rows that a batch could repeat. Other days are not opened, and the scan skips other times."""
         day, sequence = self._partition(batch.schema), self.rules.sequence
         second, kind = f"try_cast({sequence} AS BIGINT)", type_at(batch.schema, self.rules.sequence_by)
         shared = batch.where(one_of(day, self.folder.partitions(RECEIVED)))

@@ -29,7 +29,7 @@ def start_batches(
 
     After a stop Spark replays the batch that it had not yet marked as done. The destination records
     each batch's number under the name ``feed`` together with its rows, so a batch that it has is skipped.
-    A ``stateful`` stream gives the rows that each batch changes, and computes a skipped batch too, to rebuild its state.
+    A ``stateful`` stream gives the rows that each batch changes, and computes a skipped batch too, for its state.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
