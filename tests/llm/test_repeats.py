@@ -73,18 +73,32 @@ def test_shared_passages_and_crowded_anchors_match_brute_force(spark, length, sh
     assert rows_of(found) == brute_force(enumerate(texts), length)
 
 
-@pytest.mark.parametrize("line_bytes", [162, 400])
-def test_a_common_line_costs_a_few_rows_for_each_occurrence(spark, monkeypatch, line_bytes):
-    chance, count, routed, join = random.Random(3), 600, [], repeats.lookup
-    line = chance.randbytes(line_bytes // 2).hex()
-    texts = [f"{chance.randbytes(100).hex()}{line}{chance.randbytes(100).hex()}" for _ in range(count)]
+@pytest.fixture
+def routed(monkeypatch) -> list[int]:
+    """How many runs of windows are joined to their anchors, for each width of anchor."""
+    counts, join = [], repeats.lookup
 
     def counting(rows, table, on, *how):
         if on == ["anchor"]:
-            routed.append(rows.count())
+            counts.append(rows.count())
         return join(rows, table, on, *how)
 
     monkeypatch.setattr(repeats, "lookup", counting)
+    return counts
+
+
+def test_periodic_texts_of_many_lengths_do_not_crowd_their_anchor(spark, routed):
+    texts = ["tick tock " * count for count in range(30, 330)]
+    found = remove_repeats(documents(spark, texts), shard_bytes=20_000)
+    assert rows_of(found) == brute_force(enumerate(texts), 200)
+    assert len(routed) == 1 and routed[0] < sum(map(len, texts)) / 100
+
+
+@pytest.mark.parametrize("line_bytes", [162, 400])
+def test_a_common_line_costs_a_few_rows_for_each_occurrence(spark, routed, line_bytes):
+    chance, count = random.Random(3), 600
+    line = chance.randbytes(line_bytes // 2).hex()
+    texts = [f"{chance.randbytes(100).hex()}{line}{chance.randbytes(100).hex()}" for _ in range(count)]
     found = remove_repeats(documents(spark, texts), shard_bytes=20_000)
     assert rows_of(found) == brute_force(enumerate(texts), 200)
     assert len(routed) > 1 and max(routed[1:]) < 15 * count

@@ -36,6 +36,9 @@ _RARE = 16
 _REGION_BYTES = 2048
 # Whole windows follow a region however frequent they are, as one this short has few distinct stretches.
 _WINDOW_REGION_BYTES = 64
+# Periodic text picks the same anchor again and again, however wide. Such runs are joined up to about this many
+# windows: few enough that its stretches come in few lengths, and so are mostly equal and travel once.
+_PERIODIC_WINDOWS = 128
 _SLICE_BYTES = 128 << 10
 
 _NAME = "unhex(left(sha2(text, 256), 32))"
@@ -123,8 +126,7 @@ def _anchor_runs(rows: pa.RecordBatch, length: int, width: int) -> Columns:
     firsts, bounds = np.flatnonzero(changes(chosen)), offsets_of(windows)
     anchors, owners = hashes[chosen[firsts] & 0xFFFFFFFF], np.searchsorted(bounds, firsts, "right") - 1
     starts = firsts - bounds[owners]
-    # Periodic text picks the same anchor again and again. Such runs are joined, within one region.
-    joined = np.flatnonzero(changes(anchors, owners, starts // _REGION_BYTES))
+    joined = np.flatnonzero(changes(anchors, owners, starts // _PERIODIC_WINDOWS))
     owners, starts = owners[joined], starts[joined]
     stops = starts + np.diff(firsts[joined], append=len(chosen))
     occurrences = np.diff(joined, append=len(firsts)) * rows["copies"].to_numpy()[owners]
