@@ -24,7 +24,7 @@ def in_batches(spark, rows, sizes):
         start += size
 
 
-@pytest.mark.parametrize("part_bytes", [None, 6000])
+@pytest.mark.parametrize("part_bytes", [None, 1500])
 def test_latest_state_is_the_same_in_any_batches_and_parts(spark, tmp_path, part_bytes):
     rows = random_feed(8, 100)
     for batch in in_batches(spark, rows, [60, 10, 10, 10, 10]):
@@ -35,7 +35,7 @@ def test_latest_state_is_the_same_in_any_batches_and_parts(spark, tmp_path, part
     assert table.part_count == len(table.ranges.names) and (table.part_count > 1) == bool(part_bytes)
 
 
-@pytest.mark.parametrize("part_bytes", [None, 6000])
+@pytest.mark.parametrize("part_bytes", [None, 1500])
 def test_history_is_the_same_in_any_batches_and_parts(spark, tmp_path, part_bytes):
     rows = random_feed(9, 200)
     for batch in in_batches(spark, rows, [180, 10, 10]):
