@@ -105,7 +105,9 @@ def _shared_stretches(pieces: DataFrame, length: int, anchor_bytes: int) -> Data
     anchors = runs.groupBy("anchor").agg(
         F.expr("sum(occurrences) AS total"), F.expr(f"min(xxhash64(piece, start DIV {region})) AS region")
     )
-    routes = written(anchors.where("total > 1").selectExpr("anchor", f"IF({follows}, region, anchor) AS route"))
+    # The route of a region is odd, and that of a frequent anchor even.
+    route = f"IF({follows}, region | 1, anchor & ~1) AS route"
+    routes = written(anchors.where("total > 1").selectExpr("anchor", route))
     routed = lookup(runs.drop("occurrences"), routes, ["anchor"]).groupBy("piece")
     routed = written(routed.agg(F.expr("sort_array(collect_set(struct(start, stop, route))) AS runs")))
     schema = "piece BINARY, start INT, route BIGINT, copies BIGINT, text BINARY"
@@ -142,10 +144,10 @@ def _widened(values: np.ndarray, covered: int, wanted: int, combine) -> np.ndarr
 
 
 def _cut_stretches(rows: pa.RecordBatch, length: int) -> Columns:
-    """Join adjoining runs that have the same route, and cut out the bytes of their windows."""
+    """Join adjoining runs that follow the same region, and cut out the bytes of their windows."""
     starts, stops, routes = (field.to_numpy() for field in rows["runs"].flatten().flatten())
     owners = np.repeat(np.arange(len(rows)), rows["runs"].value_lengths().to_numpy())
-    is_first = changes(routes, owners) | (starts != np.roll(stops, 1))
+    is_first = changes(routes, owners) | (starts != np.roll(stops, 1)) | (routes % 2 == 0)
     owners, starts, stops = owners[is_first], starts[is_first], stops[np.roll(is_first, -1)] + length - 1
     texts = rows["text"].to_pylist()
     cut = [texts[owner][start:stop] for owner, start, stop in np.stack([owners, starts, stops], 1).tolist()]
