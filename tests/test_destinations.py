@@ -24,22 +24,22 @@ def in_batches(spark, rows, sizes):
         start += size
 
 
-@pytest.mark.parametrize("part_bytes", [None, 1500])
-def test_latest_state_is_the_same_in_any_batches_and_parts(spark, tmp_path, part_bytes):
+@pytest.mark.parametrize("range_bytes", [None, 1500])
+def test_latest_state_is_the_same_in_any_batches_and_parts(spark, tmp_path, range_bytes):
     rows = random_feed(8, 100)
     for batch in in_batches(spark, rows, [60, 10, 10, 10, 10]):
-        table = LatestTable(spark, str(tmp_path), RULES, part_bytes=part_bytes)
+        table = LatestTable(spark, str(tmp_path), RULES, range_bytes=range_bytes)
         table.apply(batch)
     assert_same_rows(table.read().select("key", "value"), expected_latest(rows))
     assert {row for (row,) in rows_of(table.quarantine(), "delivery")} == {row[3] for row in rows if row[0] is None}
-    assert table.part_count == len(table.ranges.names) and (table.part_count > 1) == bool(part_bytes)
+    assert table.part_count == len(table.ranges.names) and (table.part_count > 1) == bool(range_bytes)
 
 
-@pytest.mark.parametrize("part_bytes", [None, 1500])
-def test_history_is_the_same_in_any_batches_and_parts(spark, tmp_path, part_bytes):
+@pytest.mark.parametrize("range_bytes", [None, 1500])
+def test_history_is_the_same_in_any_batches_and_parts(spark, tmp_path, range_bytes):
     rows = random_feed(9, 200)
     for batch in in_batches(spark, rows, [180, 10, 10]):
-        table = HistoryTable(spark, str(tmp_path), RULES, part_bytes=part_bytes)
+        table = HistoryTable(spark, str(tmp_path), RULES, range_bytes=range_bytes)
         table.apply(batch)
     assert_same_rows(versions(table.read()), expected_history(rows))
     assert table.received().count() == len({row[:2] for row in rows if row[0] is not None})
@@ -73,7 +73,7 @@ def test_a_batch_that_fails_midway_leaves_the_last_state(spark, tmp_path, monkey
     table.apply(frame(spark, FEED, [("a", 1, False, 1, "A")]), {"feed": 1})
     update = frame(spark, FEED, [("a", 2, False, 2, "B"), (None, 2, False, 3, "C")])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(LatestTable, "_rewrite", lambda *_, **__: 1 / 0)
+        patch.setattr(LatestTable, "_put_back", lambda *_, **__: 1 / 0)
         table.apply(update, {"feed": 2})
 
     reopened = LatestTable(spark, str(tmp_path), RULES)

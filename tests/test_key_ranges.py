@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tidemark.operators.changes import ChangeRules
@@ -18,7 +21,7 @@ def changes(spark, first: int, stop: int, seq: int = 1):
 
 
 def sizes(table, name: str) -> dict[str, int]:
-    return {path: table.folder._files.size(path) for path in table.folder.paths(name)}
+    return {path: sum(file.stat().st_size for file in Path(path).iterdir()) for path in table.folder.paths(name)}
 
 
 @pytest.mark.parametrize(
@@ -56,7 +59,7 @@ def test_a_key_with_most_of_the_rows_is_never_parted(spark):
 @pytest.mark.parametrize(("kind", "name"), [(LatestTable, RECEIVED), (HistoryTable, ROWS)])
 def test_a_small_table_gains_parts_and_recent_keys_rewrite_under_a_tenth(spark, tmp_path, kind, name):
     def apply(batch):
-        table = kind(spark, str(tmp_path), RULES, part_bytes=100_000)
+        table = kind(spark, str(tmp_path), RULES, range_bytes=100_000)
         table.apply(batch)
         return table, sizes(table, name)
 
@@ -71,3 +74,22 @@ def test_a_small_table_gains_parts_and_recent_keys_rewrite_under_a_tenth(spark,
     found = table.read_keys(spark.range(7, 20_000, 19_000))
     assert rows_of(found, "id") == [(7,), (19_007,)]
     assert len({file.rpartition("/")[0] for file in found.inputFiles()}) == 2
+
+
+@pytest.mark.parametrize(("kind", "name"), [(LatestTable, RECEIVED), (HistoryTable, ROWS)])
+def test_scattered_new_keys_and_their_changes_leave_the_large_parts_alone(spark, tmp_path, monkeypatch, kind, name):
+    def apply(first: int, stop: int, seq: int) -> set[str]:
+        table.apply(changes(spark, first, stop, seq).withColumn("id", F.xxhash64("id")))
+        return set(table.folder.paths(name))
+
+    monkeypatch.setattr("tidemark.sinks.changes._MOST_PARTS", 3)
+    table = kind(spark, str(tmp_path), RULES, range_bytes=300_000)
+    large = apply(0, 10_000, 1)
+    assert len(large) > 2 and large < apply(10_000, 10_100, 1)
+    after_changes = apply(10_000, 10_100, 2)
+    assert large < after_changes and len(after_changes) == 2 * len(large)
+    for first in (10_100, 10_200):
+        parts = apply(first, first + 100, 1)
+    assert not large & parts and len(parts) <= 2 * len(large)
+    kept = 10_300 if kind is LatestTable else 10_400
+    assert rows_of(table.read(), "count(*)", "count(DISTINCT id)", "count_if(seq = 2)") == [(kept, 10_300, 100)]

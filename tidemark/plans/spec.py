@@ -45,7 +45,7 @@ class TableEntry:
         may be one value, a list of them, a mapping of dimensions, or ``"all"``.
     strict: fail instead of quarantining.
     max_deleted_share: for a latest-state snapshot table, fail rather than delete more than this share.
-    part_bytes: for a change feed, the size at which a range of its keys is split; see `LatestTable`.
+    range_bytes: for a change feed, the size at which a range of its keys is split; see `LatestTable`.
     per_page, max_pages_per_batch: for a page table. If either is given, a commit stores at most their product of
         records from each repository. The first is held within 1 to 100 and the second at 1 or more.
     """
@@ -60,7 +60,7 @@ class TableEntry:
     scope: Mapping[str, Any] = field(default_factory=dict)
     strict: bool = False
     max_deleted_share: float | None = None
-    part_bytes: int | None = None
+    range_bytes: int | None = None
     per_page: int | None = None
     max_pages_per_batch: int | None = None
 
@@ -179,7 +179,7 @@ _CHOICES = {
     "sequence_by": str,
     "strict": _flag,
     "max_deleted_share": float,
-    "part_bytes": int,
+    "range_bytes": int,
     "per_page": lambda value: _whole_number(value, PAGE_SIZE),
     "max_pages_per_batch": lambda value: _whole_number(value, PAGES_PER_BATCH),
 }

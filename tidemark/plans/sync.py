@@ -150,7 +150,7 @@ def open_destination(spark: SparkSession, entry: TableEntry, workspace: str, **s
             return ListingHistory(spark, path, table.rules, table, **options)
         return ListingTable(spark, path, table.rules, table, max_deleted_share=entry.max_deleted_share, **options)
     kind = HistoryTable if entry.keeps_history else LatestTable
-    return kind(spark, path, table.rules, part_bytes=entry.part_bytes, **options)
+    return kind(spark, path, table.rules, range_bytes=entry.range_bytes, **options)
 
 
 def _load_points(landing: Landing, entry: TableEntry, destination: Destination, feed: str) -> None:

@@ -1,8 +1,9 @@
 """Destinations for change feeds: the latest state per key, or the full history.
 
-Every batch is merged when it is written, so reading a table is a plain scan. A table is stored as one
-part per range of keys. A batch rewrites only the parts that it touches, and splits those that have outgrown
-their size, so the cost of a merge follows the batch and not the table.
+Every batch is merged when it is written, so reading a table is a plain scan. A table is divided into ranges of
+keys, which split as they grow, and a range is stored in a few parts. A batch looks only at the ranges that it has
+keys of, and there rewrites only the parts that hold one of them. So new keys cost no rewrite however scattered
+they are, and their first changes cost little, because they stay in small parts for a while.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.faults import FAULTS, IS_REJECTED
-from tidemark.functions.sql import field_path, literal, one_of
+from tidemark.functions.faults import FAULTS, IS_REJECTED, RAW
+from tidemark.functions.sql import field_path, literal, one_of, tuple_of
 from tidemark.operators.changes import (
     KEY,
     ChangeRules,
@@ -27,13 +28,18 @@ from tidemark.operators.changes import (
     split_by_keys,
     without_deletes,
 )
+from tidemark.operators.joins import lookup
 from tidemark.operators.key_ranges import KeyRanges
 from tidemark.operators.snapshots import version_sizes
 from tidemark.sinks.destination import RECEIVED, REJECTED, ROWS, KeyedDestination, sync_progress
 
-# Session setting: a part with more bytes than this is split, into parts of about half as many.
-PART_BYTES_SETTING = "spark.tidemark.partBytes"
-DEFAULT_PART_BYTES = 256 << 20
+# Session setting: a range with more bytes than this is split, into ranges of about half as many.
+RANGE_BYTES_SETTING = "spark.tidemark.rangeBytes"
+DEFAULT_RANGE_BYTES = 256 << 20
+
+# A range becomes one part again when it has more than so many, or holds at most so many times what a batch brings.
+_MOST_PARTS = 8
+_CHEAP_REWRITE = 4
 
 _MERGES = "merges"
 
@@ -41,12 +47,14 @@ _MERGES = "merges"
 class LatestTable(KeyedDestination):
     """SCD type 1. Deletes are kept as hidden tombstones, so a stale upsert cannot revive a key.
 
-    part_bytes: overrides `PART_BYTES_SETTING`. It may change between runs.
+    range_bytes: overrides `RANGE_BYTES_SETTING`. It may change between runs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: ChangeRules, *, part_bytes: int | None = None, **options):
+    def __init__(
+        self, spark: SparkSession, path: str, rules: ChangeRules, *, range_bytes: int | None = None, **options
+    ):
         super().__init__(spark, path, rules, **options)
-        self._part_bytes = part_bytes or int(spark.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+        self._range_bytes = range_bytes or int(spark.conf.get(RANGE_BYTES_SETTING, str(DEFAULT_RANGE_BYTES)))
         self._settings["layout"] = "key ranges"
 
     @property
@@ -61,7 +69,7 @@ class LatestTable(KeyedDestination):
         return without_deletes(self.received(partitions=ranges))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``wanted``. Only the parts that can hold them are opened."""
+        """The rows whose key occurs in ``wanted``. Only the ranges that can hold them are opened."""
         return split_by_keys(self.read(self.ranges_of(wanted)), wanted, self.rules)[0]
 
     def ranges_of(self, rows: DataFrame) -> set[str]:
@@ -91,21 +99,34 @@ class LatestTable(KeyedDestination):
         return stored.selectExpr(f"{self.rules.key(stored.schema)} AS {KEY}")
 
     def _merge(self, first_new: int) -> None:
-        touched = self._touched(first_new)
-        if stale := touched & self.folder.partitions(RECEIVED, slice(first_new)) | self._split_large(touched):
-            self._rewrite(RECEIVED, latest_changes(self.received(partitions=stale), self.rules, self._kept_per), stale)
-
-    def _split_large(self, touched: set[str]) -> set[str]:
-        """Split the ranges that are too large, and return those whose rows now have to be dealt out."""
-        large = {name: size for name, size in self.folder.sizes(RECEIVED, touched).items() if size > self._part_bytes}
-        if large:
-            pieces = math.ceil(2 * sum(large.values()) / self._part_bytes)
-            self.folder.notes["ranges"] = asdict(self.ranges.split(self._stored_keys(large), pieces))
-        return set(large)
-
-    def _rewrite(self, name: str, rows: DataFrame, ranges: set[str]) -> None:
-        self.folder.drop(name, partitions=ranges)
-        self._put_back(name, rows)
+        self._merge_changes(first_new, self._due(self._touched(first_new)))
+
+    def _due(self, touched: set[str]) -> set[str]:
+        """The ranges to write anew as a whole: too large ones, which are split here, and those better made one part."""
+        sizes = self.folder.sizes(RECEIVED, touched)
+        due = {name for name, parts in sizes.items() if sum(parts) > self._range_bytes}
+        if due:
+            pieces = math.ceil(2 * sum(sum(sizes[name]) for name in due) / self._range_bytes)
+            self.folder.notes["ranges"] = asdict(self.ranges.split(self._stored_keys(due), pieces))
+        for name, (*stored, new) in sizes.items():
+            if len(stored) >= _MOST_PARTS or 0 < sum(stored) <= _CHEAP_REWRITE * new:
+                due.add(name)
+        return due
+
+    def _merge_changes(self, first_new: int, due: set[str]) -> None:
+        folder, old, new = self.folder, slice(first_new), slice(first_new, None)
+        others = self._touched(first_new) - due
+
+        def superseded(stored: DataFrame) -> DataFrame:
+            change = tuple_of([*self.rules.key_values(stored.schema), *self._kept_per])
+            arrived = self.received(new, others).selectExpr(f"{change} AS _change")
+            return lookup(stored, arrived, {"_change": change}, "left_semi")
+
+        stale = folder.holding(RECEIVED, superseded, old, others)
+        replacing = folder.paths(RECEIVED, new, set(stale.values()))
+        if merged := [*stale, *replacing, *folder.paths(RECEIVED, partitions=due)]:
+            rows = folder.detach(RECEIVED, merged).drop(FAULTS, RAW)
+            self._put_back(RECEIVED, latest_changes(rows, self.rules, self._kept_per))
 
     def _put_back(self, name: str, rows: DataFrame) -> None:
         self.folder.append(name, self._by_range(rows), self._partition(rows.schema))
@@ -137,17 +158,23 @@ class HistoryTable(LatestTable):
         return [self.rules.sequence]
 
     def _merge(self, first_new: int) -> None:
-        batch = self.received(slice(first_new, None))
-        resting = set(self.ranges.names) - self._touched(first_new)
-        super()._merge(first_new)
-        ranges = set(self.ranges.names) - resting
-        if not self.folder.paths(ROWS, partitions=ranges):
-            self._rewrite(ROWS, history(self.received(partitions=ranges), self.rules), ranges)
+        folder, batch, touched = self.folder, self.received(slice(first_new, None)), self._touched(first_new)
+        resting, due = set(self.ranges.names) - touched, self._due(touched)
+        had_changes = bool(folder.paths(RECEIVED, slice(first_new), touched))
+        self._merge_changes(first_new, due)
+        changes = self.received(partitions=set(self.ranges.names) - resting)
+        if not had_changes:
+            self._put_back(ROWS, history(changes, self.rules))
             return
-        self.folder.declare(ROWS, without_deletes(batch).schema)
-        changes, _ = split_by_keys(self.received(partitions=ranges), batch, self.rules)
-        _, untouched = split_by_keys(self.read(ranges), batch, self.rules)
-        self._rewrite(ROWS, history(changes, self.rules).unionByName(untouched), ranges)
+
+        def of_the_batch(rows: DataFrame) -> DataFrame:
+            return split_by_keys(rows, batch, self.rules)[0]
+
+        folder.declare(ROWS, without_deletes(batch).schema)
+        due |= {name for name, parts in folder.sizes(ROWS, touched - due).items() if len(parts) >= _MOST_PARTS}
+        stale = [*folder.holding(ROWS, of_the_batch, partitions=touched - due), *folder.paths(ROWS, partitions=due)]
+        _, untouched = split_by_keys(folder.detach(ROWS, stale), batch, self.rules)
+        self._put_back(ROWS, history(of_the_batch(changes), self.rules).unionByName(untouched))
 
 
 class AuditedLatestTable(LatestTable):

@@ -174,9 +174,9 @@ class Destination:
 
     def _take(self, name: str, keys: DataFrame, on: Sequence[str] | Mapping[str, str]) -> DataFrame | None:
         """Take the rows that match ``keys``, as for `lookup`, out of a set and return them; None if there are none."""
-        rows = self.folder.detach(name, lambda stored: lookup(stored, keys, on, "left_semi"))
-        if rows is None:
+        if not (holding := self.folder.holding(name, lambda stored: lookup(stored, keys, on, "left_semi"))):
             return None
+        rows = self.folder.detach(name, holding)
         self._put_back(name, lookup(rows, keys, on, "left_anti"))
         return lookup(rows, keys, on, "left_semi")
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
@@ -67,18 +67,18 @@ class TableFolder:
     def paths(self, name: str, parts: slice = EVERYTHING, partitions: Collection[str] | None = None) -> list[str]:
         """The folders of a set, oldest first."""
         chosen = (part for part in self._parts(name)[parts] if partitions is None or _partition(part) in partitions)
-        return [f"{self.path}/data/{part}" for part in chosen]
+        return list(map(self._path, chosen))
 
     def partitions(self, name: str, parts: slice = EVERYTHING) -> set[str]:
         """The partitions that have rows, by their value as text."""
         return set(map(_partition, self._parts(name)[parts]))
 
-    def sizes(self, name: str, partitions: Collection[str]) -> Counter[str]:
-        """The bytes in each of some partitions."""
-        sizes = Counter()
+    def sizes(self, name: str, partitions: Collection[str]) -> dict[str, list[int]]:
+        """For each of some partitions, the bytes in its folders, oldest first."""
+        sizes = defaultdict(list)
         for part in self._parts(name):
             if _partition(part) in partitions:
-                sizes[_partition(part)] += self._files.size(f"{self.path}/data/{part}")
+                sizes[_partition(part)].append(self._files.size(self._path(part)))
         return sizes
 
     def schema(self, name: str) -> T.StructType | None:
@@ -120,18 +120,27 @@ class TableFolder:
     def drop(self, name: str, parts: slice = EVERYTHING, partitions: Collection[str] | None = None) -> None:
         """Stop pointing at a set or some of it."""
         if gone := set(self.paths(name, parts, partitions)):
-            self._state["parts"][name] = [part for part in self._parts(name) if f"{self.path}/data/{part}" not in gone]
-
-    def detach(self, name: str, matching: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-        """Stop pointing at the folders of a set in which ``matching`` finds a row. Returns all their rows, if any."""
-        if not self._parts(name):
-            return None
-        part = "regexp_extract(_metadata.file_path, '([^/]+/[^/]+)/[^/]+$')"
-        found = matching(self.read(name).selectExpr("*", f"{part} AS _part")).select("_part").distinct().collect()
-        if not (holding := {unquote(row[0]) for row in found}):
-            return None
-        self._state["parts"][name] = [part for part in self._parts(name) if part not in holding]
-        return self.spark.read.schema(self.schema(name)).parquet(*(f"{self.path}/data/{part}" for part in holding))
+            self._state["parts"][name] = [part for part in self._parts(name) if self._path(part) not in gone]
+
+    def holding(
+        self,
+        name: str,
+        matching: Callable[[DataFrame], DataFrame],
+        parts: slice = EVERYTHING,
+        partitions: Collection[str] | None = None,
+    ) -> dict[str, str]:
+        """The folders of a set, or of some of it, in which ``matching`` finds a row, each with its partition."""
+        if not self.paths(name, parts, partitions):
+            return {}
+        place = "regexp_extract(_metadata.file_path, '([^/]+/[^/]+)/[^/]+$') AS _part"
+        found = matching(self.read(name, parts, partitions).selectExpr("*", place)).select("_part").distinct()
+        return {self._path(part): _partition(part) for part in (unquote(row[0]) for row in found.collect())}
+
+    def detach(self, name: str, paths: Iterable[str]) -> DataFrame:
+        """Stop pointing at some folders of a set, and return their rows."""
+        paths = set(paths)
+        self._state["parts"][name] = [part for part in self._parts(name) if self._path(part) not in paths]
+        return self.spark.read.schema(self.schema(name)).parquet(*paths)
 
     def forget(self) -> None:
         """Drop all sets and notes."""
@@ -140,6 +149,9 @@ class TableFolder:
     def _parts(self, name: str) -> list[str]:
         return self._state["parts"].get(name, [])
 
+    def _path(self, part: str) -> str:
+        return f"{self.path}/data/{part}"
+
     def _pointer_path(self, version: int) -> str:
         return f"{self.path}/commits/{version:010d}.json"
 
