@@ -580,16 +580,23 @@ def request_cursors(landed):
         request = (*(page[name] for name in request_columns.split()), page["feed"] == "archived")
         reads[request][page["read_id"]].append(page)
 
+    def is_open(began, edge, asked_from, after):
+        return began > (edge or asked_from) if edge or asked_from else after and began >= after
+
+    everything = datetime.min.replace(tzinfo=UTC)
+    asked = {row["read_id"]: row["requested_from"] or everything for row in landed.rows("read_requests")}
     for request in requests:
         passed, holes = [], []
         for read, own_pages in reads[request].items():
-            if began := min(counted[read], default=None):
-                holes = [(edge, after) for edge, after in holes if (began > edge if edge else after and began >= after)]
-            passed += counted[read]
             last, has_more = max((page["page_no"], page["has_more"]) for page in own_pages)
-            if has_more or any((read, number) not in whole for number in range(1, last + 1)):
-                holes.append((max(counted[read] or passed, default=None), min(seen[read], default=None)))
-        edges = [edge for edge, _ in holes]
+            has_hole = has_more or any((read, number) not in whole for number in range(1, last + 1))
+            if (counted[read] or not has_hole) and (began := asked.get(read) or min(counted[read], default=None)):
+                holes = [hole for hole in holes if is_open(began, *hole)]
+            passed += counted[read]
+            if has_hole:
+                edge = max(counted[read] or passed, default=None)
+                holes.append((edge, asked.get(read), min(seen[read], default=None)))
+        edges = [edge for edge, *_ in holes]
         yield *request, None if None in edges else min(edges, default=max(passed, default=None))
 
     exported = {(line["from_date"], line["to_date"]) for line in landed.rows("export_lines")}

@@ -268,6 +268,16 @@ def test_a_cursor_waits_at_a_lost_page_until_a_read_goes_back_to_it(zone):
     assert cursor_day(zone) == 8
 
 
+def test_a_logged_request_and_not_a_stray_old_record_shows_that_a_read_went_back(zone):
+    land_read(zone, 1, [1, 2], None, [5, 6])
+    land_read(zone, 2, [1, 7])
+    zone.land("read_requests", [(2, at(5 * 1440)), (3, None), (4, at(1440))])
+    land_read(zone, 3, None)
+    assert cursor_day(zone) == 2
+    land_read(zone, 4, [4, 9])
+    assert cursor_day(zone) == 9
+
+
 def test_a_feed_whose_first_page_is_lost_starts_again_from_the_beginning(zone):
     land_read(zone, 1, None, [3, 4])
     land_read(zone, 2, [3, 4, 5])

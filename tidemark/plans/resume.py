@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.spellings import EPOCH_RANGE
 from tidemark.functions.sql import any_of, first_match
 from tidemark.operators.audits import first_holes, incomplete_reads
 from tidemark.operators.changes import IS_DELETE
@@ -18,6 +19,8 @@ from tidemark.sources.landing import Landing
 from tidemark.sources.pages import PAGES, PageTable, page_records, read_together
 from tidemark.sources.table import SourceTable
 
+REQUESTS = "read_requests"
+
 _REQUEST = ("account", "repository_owner", "repository_name")
 _FEED = ("service", "source_table", *_REQUEST, IS_DELETE)
 _READ = (*_FEED, "read_id")
@@ -28,8 +31,8 @@ def request_cursors(landing: Landing, tables: Iterable[SourceTable]) -> DataFram
 
     There is one per account, table and repository, and a separate one for deletes. Of each read only the
     pages before its first missing or broken one count, so the next read fetches what that one lost. The
-    cursor then waits at that hole, whatever lands later, until a read begins with a record at or before it.
-    Pages do not say from where they were requested, so nothing else shows that the hole was read again.
+    cursor then waits at that hole, whatever lands later, until a read is requested from at or before it.
+    Where ``read_requests`` does not say from when that was, the read's oldest record stands in.
     """
 
     def request(table: PageTable, columns: Columns) -> Columns:
@@ -41,7 +44,7 @@ def request_cursors(landing: Landing, tables: Iterable[SourceTable]) -> DataFram
         raise ValueError("none of the tables is read in pages by a cursor")
     by_page = read_together(landing, paged, request).groupBy(*_READ, "page_no")
     spans = by_page.agg(F.expr("min(resume_at) AS oldest"), F.expr("max(resume_at) AS newest"))
-    return _held_at_holes(_reads(_judged_pages(landing, paged), spans))
+    return _held_at_holes(_as_requested(_reads(_judged_pages(landing, paged), spans), landing))
 
 
 def _judged_pages(landing: Landing, tables: Sequence[PageTable]) -> DataFrame:
@@ -66,14 +69,24 @@ def _reads(pages: DataFrame, spans: DataFrame) -> DataFrame:
     return lookup(lookup(reads, progress, _READ, "left"), incomplete, ["read_id"], "left")
 
 
+def _as_requested(reads: DataFrame, landing: Landing) -> DataFrame:
+    """A logged read ``began`` where it was ``asked`` to, in the year 1 for everything, unless it got nowhere."""
+    if not landing.has(REQUESTS):
+        return reads.withColumn("asked", F.lit(None))
+    asked = f"coalesce(try_cast(requested_from AS DECIMAL(18, 6)), {EPOCH_RANGE[0]}) AS asked"
+    logged = lookup(reads, landing.read(REQUESTS).selectExpr("read_id", asked), ["read_id"], "left")
+    return logged.withColumn("began", F.expr("IF(has_hole AND reached IS NULL, NULL, coalesce(asked, began))"))
+
+
 def _held_at_holes(reads: DataFrame) -> DataFrame:
     """Per feed the ``edge`` of its earliest hole that no later read went back to, or else the newest position."""
     feed, before = Window.partitionBy(*_FEED), (Window.unboundedPreceding, -1)
     earlier = feed.orderBy("started_at", "read_id").rowsBetween(*before)
     later = feed.orderBy(F.desc("started_at"), F.desc("read_id")).rowsBetween(*before)
     edge, back_to = F.coalesce("reached", F.max("reached").over(earlier)), F.min("began").over(later)
-    # A hole at the very start of a feed has no edge, so there a later read must begin before all that follows it.
-    is_filled = "coalesce(back_to <= edge, back_to < oldest, back_to IS NOT NULL)"
+    # A hole at the very start of a feed has no edge. There a later read must ask for as much again, or where that is
+    # not logged, begin before all that follows the hole.
+    is_filled = "coalesce(back_to <= edge, back_to <= asked, back_to < oldest, back_to IS NOT NULL)"
     held = f"min(IF(has_hole AND NOT {is_filled}, struct(edge), NULL))"
     feeds = reads.withColumns({"edge": edge, "back_to": back_to}).groupBy(*_FEED)
     cursors = feeds.agg(

@@ -17,6 +17,7 @@ LANDED_SCHEMAS = {
         page_id BIGINT, read_id BIGINT, page_no INT, has_more BOOLEAN, account STRING, service STRING,
         source_table STRING, feed STRING, repository_owner STRING, repository_name STRING, parent STRING,
         sync_no INT, fetched_at TIMESTAMP_LTZ, body STRING""",
+    "read_requests": "read_id BIGINT, requested_from TIMESTAMP_LTZ",
     "export_lines": """
         line_id BIGINT, chunk_id BIGINT, from_date DATE, to_date DATE, fetched_at TIMESTAMP_LTZ, line_text STRING""",
     "custom_records": "record_id BIGINT, landed_at TIMESTAMP_LTZ, payload STRING",
