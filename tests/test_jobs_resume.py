@@ -16,7 +16,7 @@ import pytest
 
 from tests.support import Stopped, all_jobs, assert_same_rows, at, rows_of, stop_at_commit
 from tests.test_sync import files_below
-from tidemark.jobs import across_services, collaborators, custom, tickets
+from tidemark.jobs import across_services, code, collaborators, custom, tickets
 from tidemark.sinks.appends import SliceTable
 from tidemark.sinks.changes import AuditedLatestTable
 from tidemark.sinks.destination import RECEIVED, LostProgressError
@@ -25,8 +25,9 @@ from tidemark.sources.crm import CATALOG
 from tidemark.sources.landing import LANDED_SCHEMAS
 
 STORING = [job for job in all_jobs() if "workspace" in inspect.signature(job).parameters]
-# That job reports what each of its runs saw, which rows that land afterwards cannot change.
-JOBS = [job for job in STORING if job is not across_services.sync_to_catalog]
+# These report the run, batch or call that brought each row, which depends on when it landed. They have their own tests.
+BY_ARRIVAL = (across_services.sync_to_catalog, code.sync_bounded_batches, custom.sync_polled_connector)
+JOBS = [job for job in STORING if job not in BY_ARRIVAL]
 
 
 def land_share(whole: Path, landing: Path, late: bool) -> None:
