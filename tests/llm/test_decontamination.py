@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import string
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -41,6 +44,31 @@ def runs_of(words, length: int) -> set[tuple]:
     return {tuple(words[first : first + length]) for first in range(len(words) - length + 1)}
 
 
+def leaks_by_brute_force(texts, items) -> dict[tuple[int, int], float]:
+    """The share of each item in each text that leaks it, from every stretch of every text."""
+    codes, leaks = {}, {}
+    word = re.compile(f"[^{re.escape(string.whitespace + string.punctuation)}\x80-\xbf\u2000-\u203f]+")
+
+    def coded(text: str | None) -> list[int]:
+        return [codes.setdefault(found, len(codes) + 1) for found in word.findall((text or "").lower())]
+
+    items = [(item_id, coded(text)) for item_id, text in items]
+    for doc_id, text in texts:
+        words = coded(text)
+        endings, quotes, row = runs_of(words, 4), runs_of(words, 24), np.array(words, int)
+        for item_id, item in items:
+            span = len(item) * 3 // 2
+            padded = np.pad(row, (0, span))
+            # A stretch with fewer of the item's words than this cannot pass any rule.
+            enough = np.convolve(np.isin(padded, item), np.ones(span, int), "valid") >= min(len(item) / 2, 24)
+            if enough.any():
+                stretches = np.lib.stride_tricks.sliding_window_view(padded, span)[enough]
+                share = lcs_by_table(item, stretches).max() / len(item)
+                if share >= (0.5 if tuple(item[-4:]) in endings else 0.7) or runs_of(item, 24) & quotes:
+                    leaks[doc_id, item_id] = share
+    return leaks
+
+
 def paraphrase(prose: Prose, item: str, share: float) -> str:
     """Replace, drop or follow with a new word about ``share`` of the words."""
     words = []
@@ -165,3 +193,12 @@ def test_every_quoted_item_in_the_sample_corpus_is_found(spark, data_dir, corpus
     quoted = corpus_tables.sql("SELECT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)").fetchall()
     assert quoted and {row[0] for row in quoted} <= {row[0] for row in found}
     assert len(found) <= 1.2 * len(quoted)
+
+
+def test_the_sample_corpus_matches_brute_force(spark, data_dir, corpus_tables):
+    texts = corpus_tables.sql("SELECT doc_id, text FROM documents").fetchall()
+    leaks = leaks_by_brute_force(texts, corpus_tables.sql("SELECT item_id, text FROM benchmark").fetchall())
+    shares = {doc_id: [share for pair, share in leaks.items() if pair[0] == doc_id] for doc_id, _ in texts}
+    expected = [(doc_id, bool(own), len(own), max(own, default=None)) for doc_id, own in shares.items()]
+    found = rows_of(queries.benchmark_contamination(spark, data_dir), "doc_id", "contaminated", "n_items", "lcs_share")
+    assert leaks and found == sorted(expected)

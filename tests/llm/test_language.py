@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -60,6 +61,13 @@ def test_odd_rows(spark, model):
     assert rows_of(found, "doc_id", "lang_pred", "score > 0", "accepted") == rows_of(undetermined + identified)
 
 
+def test_a_tie_goes_to_the_first_language_and_is_not_accepted(spark, model):
+    # The last two languages get the weights of the one that the text is written in.
+    twins = replace(model, weights=model.weights[:, [0, 2, 2]])
+    found = identify_language(documents(spark, [Prose(3, SYLLABLES["cc"]).text(200)]), twins)
+    assert rows_of(found, "lang_pred", "round(score, 2)", "accepted") == [("bb", 0.5, False)]
+
+
 def test_the_sample_is_bounded_and_independent_of_row_order(spark):
     rows, training = labelled(4, 100, 20), Training(sample_rows=30, steps=50)
     one = train_language_model(documents(spark, rows, 1), training)
