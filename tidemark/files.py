@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def exact_path(uri: str) -> str:
+    """The path by which Spark's readers find just the file that a scan reported as ``uri``."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 class Files:
     """The Hadoop file system that holds ``location``. Nothing here overwrites."""
 

@@ -8,6 +8,7 @@ from tidemark.operators.changes import INTERVAL, ChangeRules
 from tidemark.operators.deletion_guard import guard_deletions
 from tidemark.operators.snapshots import snapshot_changes
 from tidemark.runtime import new_folder
+from tidemark.sinks.census import Census
 from tidemark.sinks.snapshots import SnapshotHistory, SnapshotTable
 from tidemark.sources.code import REPOSITORY
 from tidemark.sources.landing import Landing
@@ -22,11 +23,9 @@ def snapshot_apply_changes(
     spark: SparkSession, data_dir: str, workspace: str | None = None, allow_empty: bool = False
 ) -> DataFrame:
     """Make the stored table match the newest snapshot, and say how each key changed from the one before."""
-    snapshots = Landing(spark, data_dir).read(SNAPSHOTS)
-    stored = SnapshotTable(
-        spark, f"{workspace or new_folder(spark)}/tables/collaborators", RULES, allow_empty=allow_empty
-    )
-    stored.catch_up(snapshots)
+    snapshots, workspace = Landing(spark, data_dir).read(SNAPSHOTS), workspace or new_folder(spark)
+    stored = SnapshotTable(spark, f"{workspace}/tables/collaborators", RULES, allow_empty=allow_empty)
+    stored.catch_up(snapshots, Census(snapshots, "sync_no", f"{workspace}/census/collaborators").sizes())
     changes = stored.last_changes() if stored.is_loaded else snapshot_changes(snapshots, snapshots, RULES)
     return changes.selectExpr(*RULES.keys, "change", *_PAYLOAD)
 
@@ -36,10 +35,12 @@ def snapshot_history(
 ) -> DataFrame:
     """Extend the stored history by the snapshots that are new or have grown; intervals are in sync numbers.
 
-    A snapshot that lands after a later one was applied is refused, unless ``accept_older`` is set.
+    Late rows of an applied snapshot repair the intervals of their own keys. A whole snapshot that lands after a
+    later one was applied is refused, unless ``accept_older`` is set.
     """
-    stored = SnapshotHistory(spark, f"{workspace or new_folder(spark)}/tables/collaborator_history", RULES)
-    stored.catch_up(Landing(spark, data_dir).read(SNAPSHOTS), accept_older)
+    snapshots, workspace = Landing(spark, data_dir).read(SNAPSHOTS), workspace or new_folder(spark)
+    stored = SnapshotHistory(spark, f"{workspace}/tables/collaborator_history", RULES)
+    stored.catch_up(snapshots, accept_older, Census(snapshots, "sync_no", f"{workspace}/census/collaborator_history"))
     return stored.read().selectExpr(*RULES.keys, *INTERVAL, *_PAYLOAD)
 
 

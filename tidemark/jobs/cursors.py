@@ -30,6 +30,7 @@ from tidemark.operators.slices import day_slices, time_slices
 from tidemark.plans.cursor_loop import run_all_syncs
 from tidemark.plans.resume import request_cursors
 from tidemark.runtime import materialize, new_folder
+from tidemark.sinks.census import Census
 from tidemark.sinks.changes import LatestTable
 from tidemark.sinks.cursors import CursorTable
 from tidemark.sources.catalog import SourceCatalog
@@ -55,7 +56,8 @@ def sync_by_cursor(spark: SparkSession, data_dir: str, workspace: str | None = N
     landing, workspace = Landing(spark, data_dir), workspace or new_folder(spark)
     tickets = LatestTable(spark, f"{workspace}/tables/polled_tickets", RULES)
     changes, cursors = landing.read(CHANGES), CursorTable(spark, f"{workspace}/cursors/polled_tickets", "subdomain")
-    run_all_syncs(changes, "sync_no", _configured_bounds(landing), tickets, cursors)
+    sizes = Census(changes, "sync_no", f"{workspace}/census/polled_tickets").sizes()
+    run_all_syncs(changes, "sync_no", _configured_bounds(landing), tickets, cursors, sizes)
     stored = tickets.read() if tickets.is_loaded else changes
     return stored.selectExpr("ticket_id", "updated_at", "delivery_id", "sync_no", "subdomain", "status", "assignee_id")
 

@@ -15,12 +15,12 @@ from tidemark.functions.times import SECONDS_PER_DAY, utc_date
 from tidemark.jobs.common import sync_one
 from tidemark.operators.conform import conform, valid_rows
 from tidemark.operators.slices import MAX_RECORDS_PER_CALL, Fetch, extract_bisecting
-from tidemark.operators.snapshots import version_sizes
 from tidemark.plans.connector import Connector, read_by_time, sync_connector
 from tidemark.plans.spec import ScdType
 from tidemark.plans.sync import sync_spec
 from tidemark.runtime import new_folder
 from tidemark.sinks.appends import SliceTable
+from tidemark.sinks.census import Census
 from tidemark.sources.archive import archive_fetch
 from tidemark.sources.landing import Landing
 from tidemark.sources.lines import LineTable
@@ -125,14 +125,14 @@ def backfill_partitioned_extract(
     A day of more than ``max_records`` is fetched in ever smaller halves, by several tasks.
     Progress is kept per day: a later run fetches only the days that are new or have gained records.
     """
-    landing = Landing(spark, data_dir)
-    archive = landing.read(RECORDS.landed)
+    landing, workspace = Landing(spark, data_dir), workspace or new_folder(spark)
+    census = Census(landing.read(RECORDS.landed), f"unix_date({utc_date('landed_at')})", f"{workspace}/census/backfill")
     if fetch is None:
-        fetch = archive_fetch(archive.inputFiles(), "landed_at", ["record_id", "payload"])
+        fetch = archive_fetch(census.spans(), "landed_at", ["record_id", "payload"])
         shards = landing.tasks_for(landing.size(RECORDS.landed))
-    sizes = version_sizes(archive.selectExpr(f"unix_date({utc_date('landed_at')}) AS day"), "day")
+    sizes = census.sizes()
     span = range(min(sizes, default=0), max(sizes, default=-1) + 1)
-    landed = SliceTable(spark, f"{workspace or new_folder(spark)}/landed/{RECORDS.landed}")
+    landed = SliceTable(spark, f"{workspace}/landed/{RECORDS.landed}")
     pending = [day for day in span if not landed.has_applied({f"day {day}": sizes.get(day, 0)})]
     if pending or not landed.is_loaded:
         midnights = (f"timestamp_seconds((id + {n}) * {SECONDS_PER_DAY})" for n in (0, 1))

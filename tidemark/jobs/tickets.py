@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 from datetime import UTC, date, datetime
 
@@ -24,6 +25,7 @@ from tidemark.plans.spec import ScdType, TableEntry
 from tidemark.plans.sync import sync_tables
 from tidemark.runtime import new_folder
 from tidemark.sinks.appends import AppendTable, DistinctTable
+from tidemark.sinks.census import Census
 from tidemark.sinks.changes import AuditedLatestTable
 from tidemark.sinks.destination import REJECTED
 from tidemark.sinks.folder import TableFolder
@@ -75,9 +77,12 @@ def cdc_history_with_deletes(
 
 def cdc_merge_by_sync(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Merge one sync after another into a stored table, and report what each of them changed."""
-    landing, path = Landing(spark, data_dir), f"{workspace or new_folder(spark)}/tables/tickets_by_sync"
-    tickets = AuditedLatestTable(spark, path, RULES)
-    tickets.merge_syncs(_both_feeds(landing), "sync_no")
+    landing, workspace = Landing(spark, data_dir), workspace or new_folder(spark)
+    feeds, sizes = {name: landing.read(name) for name in (CHANGES, DELETES)}, Counter()
+    for name, rows in feeds.items():
+        sizes.update(Census(rows, "sync_no", f"{workspace}/census/tickets_by_sync/{name}").sizes())
+    tickets = AuditedLatestTable(spark, f"{workspace}/tables/tickets_by_sync", RULES)
+    tickets.merge_syncs(union_feeds(*feeds.values()), "sync_no", dict(sorted(sizes.items())))
     return tickets.merges().selectExpr("int(sync) AS sync_no", "inserted", "updated", "deleted", "live_rows")
 
 

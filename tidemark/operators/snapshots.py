@@ -22,9 +22,9 @@ MAX_VERSIONS = 100_000
 _REPEATED_KEY = "repeated_key"
 
 
-def version_sizes(snapshots: DataFrame, version: str) -> dict[int, int]:
-    """The versions present, rising, with their numbers of rows. There is one per sync."""
-    counted = snapshots.groupBy(F.expr(field_path(version))).count().take(MAX_VERSIONS + 1)
+def version_sizes(snapshots: DataFrame, version: str, weight: str = "1") -> dict[int, int]:
+    """The versions present, rising, with their rows, each counted ``weight`` times. There is one per sync."""
+    counted = snapshots.groupBy(F.expr(field_path(version))).agg(F.expr(f"sum({weight})")).take(MAX_VERSIONS + 1)
     if len(counted) > MAX_VERSIONS:
         raise ValueError(f"{version} has more than {MAX_VERSIONS} values, which is too many for sync numbers")
     return dict(sorted((value, size) for value, size in counted if value is not None))

@@ -24,14 +24,19 @@ def current_bounds(configured: DataFrame, cursors: CursorTable) -> DataFrame:
 
 
 def run_all_syncs(
-    changes: DataFrame, sync: str, configured: DataFrame, destination: KeyedDestination, cursors: CursorTable
+    changes: DataFrame,
+    sync: str,
+    configured: DataFrame,
+    destination: KeyedDestination,
+    cursors: CursorTable,
+    sizes: Mapping[int, int] | None = None,
 ) -> None:
     """`run_by_cursor` for each value of the column ``sync`` among all landed ``changes``, rising.
 
     Rows that land late for a run that is done would have moved its cursors, and with them what every later
-    run read. All runs are then done again.
+    run read. All runs are then done again. The ``sizes`` of a `Census` spare counting the rows of each run.
     """
-    sizes = version_sizes(changes, sync)
+    sizes = sizes or version_sizes(changes, sync)
     if destination.progress.keys() & sync_progress(destination.pending_syncs(sizes)).keys():
         destination.check_still_landed(sizes)
         cursors.reset()

@@ -180,13 +180,14 @@ class HistoryTable(LatestTable):
 class AuditedLatestTable(LatestTable):
     """A `LatestTable` that is merged sync by sync, and records in the same commit what each sync changed."""
 
-    def merge_syncs(self, changes: DataFrame, sync: str) -> None:
+    def merge_syncs(self, changes: DataFrame, sync: str, sizes: Mapping[int, int] | None = None) -> None:
         """Merge those syncs of all landed ``changes`` that are new or have grown, in rising order of ``sync``.
 
         Rows that land late for a sync alter what it and all later ones changed. The table is then taken back
-        to the state before that sync, in one commit, and goes on from there.
+        to the state before that sync, in one commit, and goes on from there. The ``sizes`` of a `Census`
+        spare counting the rows of each sync.
         """
-        sizes = version_sizes(changes, sync)
+        sizes = sizes or version_sizes(changes, sync)
         pending = self.pending_syncs(sizes)
         settled = {number: size for number, size in sizes.items() if number not in pending}
         if not self.is_loaded or self.progress.keys() & sync_progress(pending).keys():

@@ -81,6 +81,10 @@ class TableFolder:
                 sizes[_partition(part)].append(self._files.size(self._path(part)))
         return sizes
 
+    def exists(self, path: str) -> bool:
+        """Whether a folder that `paths` once gave is still there, pointed at or not."""
+        return self._files.exists(path)
+
     def schema(self, name: str) -> T.StructType | None:
         stored = self._state["schemas"].get(name)
         return T.StructType.fromJson(stored) if stored else None

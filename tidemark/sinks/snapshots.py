@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from tidemark.operators.snapshots import (
     versions_of,
 )
 from tidemark.runtime import materialize
+from tidemark.sinks.census import Census
 from tidemark.sinks.destination import RECEIVED, REJECTED, ROWS, KeyedDestination, sync_progress
 
 _OPEN, _CLOSED, _INCOMPLETE = "open", "closed", "incomplete"
@@ -68,9 +70,12 @@ class SnapshotTable(KeyedDestination):
         previous = self.received(slice(self.folder.notes.get("previous_parts", 0)))
         return snapshot_changes(previous, self.read(), self.rules)
 
-    def catch_up(self, snapshots: DataFrame) -> None:
-        """Apply the last two of all landed ``snapshots``, in one commit, unless they are stored as they are now."""
-        last_two = dict(list(version_sizes(snapshots, self.rules.sequence_by).items())[-2:])
+    def catch_up(self, snapshots: DataFrame, sizes: Mapping[int, int] | None = None) -> None:
+        """Apply the last two of all landed ``snapshots``, in one commit, unless they are stored as they are now.
+
+        The ``sizes`` of a `Census` spare counting the rows of each snapshot.
+        """
+        last_two = dict(list((sizes or version_sizes(snapshots, self.rules.sequence_by)).items())[-2:])
         pending = self.pending_syncs(last_two)
         if self.progress.keys() & sync_progress(pending).keys():
             pending = last_two
@@ -145,14 +150,15 @@ class SnapshotHistory(_Versioned):
             return False
         return super().apply(batch, progress)
 
-    def catch_up(self, snapshots: DataFrame, accept_older: bool = False) -> None:
+    def catch_up(self, snapshots: DataFrame, accept_older: bool = False, census: Census | None = None) -> None:
         """Apply those of all landed ``snapshots`` that are new or have grown since they were applied.
 
-        For late rows of an applied snapshot the history is taken back to just before it, and goes on from
-        there in the same commit. A snapshot that is new but older than the last one applied is refused,
-        unless ``accept_older`` asks for the same treatment.
+        A ``census`` of the snapshots tells which rows are late, and then only the intervals of their keys are redone.
+        Without one the whole history is taken back to just before the grown snapshot, and goes on from there in the
+        same commit. A snapshot that is new but older than the last one applied says something about every key. It is
+        refused, unless ``accept_older`` asks for that same treatment.
         """
-        sizes = version_sizes(snapshots, self.rules.sequence_by)
+        sizes = census.sizes() if census else version_sizes(snapshots, self.rules.sequence_by)
         pending, last = self.pending_syncs(sizes), self.last_version
         if self.is_loaded and not pending:
             return
@@ -163,24 +169,50 @@ class SnapshotHistory(_Versioned):
         with self.folder.commit():
             if again:
                 self.check_still_landed(sizes, since=again[0])
-                self._take_back(again)
-            self._new_versions = list(pending)
-            wanted = f"{self.rules.sequence} >= {min(pending)}" if self.is_loaded else "true"
-            super().apply(snapshots.where(wanted), sync_progress(pending))
+                if census and not older:
+                    self._repair(snapshots, census.rows_since(self.folder.notes.get("census", [])), again)
+                    self.advance(sync_progress({version: pending.pop(version) for version in again}))
+                else:
+                    self._take_back(again)
+            if pending or not self.is_loaded:
+                self._new_versions = list(pending)
+                wanted = f"{self.rules.sequence} >= {min(pending)}" if self.is_loaded else "true"
+                super().apply(snapshots.where(wanted), sync_progress(pending))
+            if census:
+                self.folder.notes["census"] = census.edition
 
     def _take_back(self, versions: Sequence[int]) -> None:
-        ended = F.when(F.col(VALID_TO) < versions[0], F.col(VALID_TO))
-        earlier = self.folder.read(_CLOSED).union(self.folder.read(_OPEN)).where(f"{VALID_FROM} < {versions[0]}")
+        earlier = _before(self.folder.read(_CLOSED).union(self.folder.read(_OPEN)), versions[0])
         self.folder.drop(_CLOSED)
         self.folder.drop(REJECTED, partitions=set(map(str, versions)))
-        self._write(earlier.withColumns({VALID_TO: ended, IS_CURRENT: ended.isNull()}))
+        self._write(earlier)
+
+    def _repair(self, snapshots: DataFrame, unseen: DataFrame, versions: Sequence[int]) -> None:
+        """Redo the last applied ``versions`` for the keys that have ``unseen`` rows in them."""
+        redone = f"{self.rules.sequence} BETWEEN {versions[0]} AND {versions[-1]}"
+        key, keys = self.rules.key(snapshots.schema), materialize(distinct_keys(unseen.where(redone), self.rules))
+        self._take(REJECTED, keys, {KEY: f"IF({redone}, {key}, NULL)"})
+        # A version that ended before the first of them stays where it is.
+        reaching = {KEY: f"IF({VALID_TO} < {versions[0]}, NULL, {key})"}
+        taken = [rows for name in (_OPEN, _CLOSED) if (rows := self._take(name, keys, reaching)) is not None]
+        open_rows = _before(reduce(DataFrame.unionByName, taken), versions[0]).drop(FAULTS) if taken else None
+        listed, rejected_before = lookup(snapshots.where(redone), keys, {KEY: key}, "left_semi"), self._rejected_parts
+        self._add(snapshot_intervals(listed, self.rules, versions, open_rows))
+        self._report_rejected(rejected_before)
+
+    @property
+    def _rejected_parts(self) -> int:
+        return len(self.folder.paths(REJECTED))
+
+    def _partition(self, schema: T.StructType) -> str:
+        return self.rules.sequence
 
     def _screen(self, batch: DataFrame) -> DataFrame:
         return batch
 
     def _store(self, snapshots: DataFrame) -> None:
         """Only versions and rejected rows are written, and no copy of the snapshots."""
-        rejected_before = len(self.folder.paths(REJECTED))
+        rejected_before = self._rejected_parts
         self._extend(snapshots, self._new_versions)
         self.folder.declare(REJECTED, T.StructType([*snapshots.schema, self.folder.schema(_OPEN)[FAULTS]]))
         self._report_rejected(rejected_before)
@@ -285,6 +317,12 @@ class ListingHistory(_Pieced, _Versioned):
         self._add(snapshot_intervals(self._listed(lookup(rows, keys, on, "left_semi")), self.rules, versions))
 
 
+def _before(history: DataFrame, version: int) -> DataFrame:
+    """A history as it stood just before a snapshot."""
+    ended = F.when(F.col(VALID_TO) < version, F.col(VALID_TO))
+    return history.where(f"{VALID_FROM} < {version}").withColumns({VALID_TO: ended, IS_CURRENT: ended.isNull()})
+
+
 def _refuse_mass_deletion(stored: DataFrame, snapshot: DataFrame, rules: ChangeRules, max_share: float) -> None:
     _, gone = split_by_keys(stored, snapshot, rules)
     deleted, total = gone.count(), stored.count()

@@ -2,31 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Container, Iterator, Mapping, Sequence
+from datetime import UTC, datetime
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.dataset as ds
 
+from tidemark.functions.times import SECONDS_PER_DAY
 from tidemark.operators.slices import Fetch
 
 
-def archive_fetch(files: Sequence[str], time_column: str, columns: Sequence[str]) -> Fetch:
+def archive_fetch(files: Mapping[str, Container[int]], time_column: str, columns: Sequence[str]) -> Fetch:
     """Yield ``columns`` of the archived rows in a half-open slice, as a service's export endpoint would.
 
-    ``files`` are the archive's URIs, listed once by the caller. Shards share them out, or their row groups
-    if they are few. Row groups outside the slice are skipped by their statistics, and the rest are streamed.
+    ``files`` gives for each URI of the archive the UTC days since 1970 that it may hold, as `Census.spans` does, so a
+    slice opens only the files of its own days. Shards share those out, or their row groups if they are few.
+    Row groups outside the slice are skipped by their statistics, and the rest are streamed.
     """
-    files = sorted(files)
 
     def fetch(piece: dict[str, Any]) -> Iterator[pa.RecordBatch]:
-        share, by_row_group = slice(piece["shard"], None, piece["shards"]), len(files) < piece["shards"]
-        for uri in files if by_row_group else files[share]:
-            (file,) = ds.dataset(uri, format="parquet").get_fragments()
-            stored_as = file.physical_schema.field(time_column).type
-            start, end = (pa.scalar(piece[bound]).cast(stored_as) for bound in ("slice_start", "slice_end"))
-            within = (ds.field(time_column) >= start) & (ds.field(time_column) < end)
-            for part in file.split_by_row_group(within)[share] if by_row_group else [file]:
-                yield from part.to_batches(columns=list(columns), filter=within, use_threads=False)
+        start, end, share = piece["slice_start"], piece["slice_end"], slice(piece["shard"], None, piece["shards"])
+        # Sharing out day by day gives a row to the same shard however its slice is cut.
+        for day in range(int(start.timestamp() // SECONDS_PER_DAY), math.ceil(end.timestamp() / SECONDS_PER_DAY)):
+            opens, closes = (datetime.fromtimestamp(number * SECONDS_PER_DAY, UTC) for number in (day, day + 1))
+            uris = sorted(uri for uri, days in files.items() if day in days)
+            by_row_group = len(uris) < piece["shards"]
+            for uri in uris if by_row_group else uris[share]:
+                (file,) = ds.dataset(uri, format="parquet").get_fragments()
+                stored_as = file.physical_schema.field(time_column).type
+                low, high = (pa.scalar(bound).cast(stored_as) for bound in (max(start, opens), min(end, closes)))
+                within = (ds.field(time_column) >= low) & (ds.field(time_column) < high)
+                for part in file.split_by_row_group()[share] if by_row_group else [file]:
+                    yield from part.to_batches(columns=list(columns), filter=within, use_threads=False)
 
     return fetch

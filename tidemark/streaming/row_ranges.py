@@ -8,17 +8,15 @@ lies, and is committed together with the number of rows done, which is where a s
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.files import Files
+from tidemark.files import Files, exact_path
 from tidemark.functions.sql import array_of, count_reached, literal, quoted
 from tidemark.sinks.destination import Destination
 from tidemark.sources.landing import LandedFeed, Landing
@@ -84,8 +82,7 @@ class _Delivery:
     def _scan(self, *files: str) -> DataFrame:
         spark, table = self._landing.spark, self._landing.path(self._feed.name)
         partitioned = {} if Files(spark, table).is_file(table) else {"basePath": table}
-        paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in files)
-        return spark.read.options(**partitioned).schema(self._schema).parquet(*paths)
+        return spark.read.options(**partitioned).schema(self._schema).parquet(*map(exact_path, files))
 
     def _id_span(self, file: str, first: int) -> str:
         """A condition on the table's first column that every row of a range meets.
