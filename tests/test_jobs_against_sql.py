@@ -34,6 +34,8 @@ JOBS = [
     tickets.tickets_as_of,
     collaborators.snapshot_apply_changes,
     collaborators.snapshot_history,
+    collaborators.stream_snapshot_history,
+    collaborators.stream_snapshot_state,
     cursors.advance_cursors,
     cursors.backfill_time_slices,
     cursors.changes_since_cursor,
@@ -57,6 +59,7 @@ SAME_AS = {
     "stream_first_deliveries": "stream_dedupe_overlap",
     "stream_history": "cdc_history_with_deletes",
     "stream_latest_state": "cdc_latest_with_deletes",
+    "stream_snapshot_history": "snapshot_history",
 }
 
 

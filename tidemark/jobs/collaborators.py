@@ -4,17 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.jobs.common import batched, sync_one
 from tidemark.operators.changes import INTERVAL, ChangeRules
 from tidemark.operators.deletion_guard import guard_deletions
 from tidemark.operators.snapshots import snapshot_changes
+from tidemark.plans.spec import ScdType
 from tidemark.runtime import new_folder
 from tidemark.sinks.census import Census
 from tidemark.sinks.snapshots import SnapshotHistory, SnapshotTable
 from tidemark.sources.code import REPOSITORY
 from tidemark.sources.landing import Landing
+from tidemark.sources.table import Mode
+from tidemark.sources.typed import TypedFeed
 
 SNAPSHOTS = "collaborator_snapshots"
 RULES = ChangeRules([*REPOSITORY, "user_id"], "sync_no", tie_breakers=["row_id"], uncompared=["fetched_at"])
+LISTINGS = TypedFeed(
+    service="code",
+    name=SNAPSHOTS,
+    mode=Mode.SNAPSHOT,
+    keys=RULES.keys,
+    tie_breakers=RULES.tie_breakers,
+    uncompared=RULES.uncompared,
+)
 
 _PAYLOAD = ("login", "user_type", "site_admin", "permissions")
 
@@ -44,6 +56,29 @@ def snapshot_history(
     return stored.read().selectExpr(*RULES.keys, *INTERVAL, *_PAYLOAD)
 
 
+def stream_snapshot_state(
+    spark: SparkSession, data_dir: str, workspace: str | None = None, max_deleted_share: float | None = None
+) -> DataFrame:
+    """Stream the listings in bounded batches, and make the stored table match the newest once all have arrived.
+
+    Readers never see a listing that a batch has cut short. With ``max_deleted_share`` the run fails rather than
+    delete more, and succeeds when it is repeated after the rest of the listing has landed.
+    """
+    landing, workspace = batched(spark, data_dir, workspace)
+    stored = sync_one(landing, LISTINGS, workspace, max_deleted_share=max_deleted_share)
+    return stored.read().selectExpr(*RULES.keys, "sync_no", *_PAYLOAD)
+
+
+def stream_snapshot_history(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Keep the history of `snapshot_history` from a stream, whose batches may hold any rows of any listings.
+
+    Late rows repair the intervals of their own keys from the destination's copy, so landed files may expire.
+    """
+    landing, workspace = batched(spark, data_dir, workspace)
+    stored = sync_one(landing, LISTINGS, workspace, scd_type=ScdType.HISTORY)
+    return stored.read().selectExpr(*RULES.keys, *INTERVAL, *_PAYLOAD)
+
+
 def snapshot_deletion_guard(spark: SparkSession, data_dir: str, max_deleted_share: float = 0.5) -> DataFrame:
     """Accept or refuse each repository's listing in each sync, so a cut-short one cannot pass for deletions."""
     return guard_deletions(

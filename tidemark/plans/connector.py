@@ -65,7 +65,7 @@ def sync_connector(spark: SparkSession, connector: Connector, workspace: str, **
     folder, is_snapshot = destination.folder, table.mode is Mode.SNAPSHOT
     saved, poll = {} if is_snapshot else folder.notes.get("offsets", {}), folder.notes.get("polls", 0) + 1
     feeds = {name: _Feed(read, poll, *saved.get(name, ())) for name, read in readers.items()}
-    with folder.commit() if is_snapshot else nullcontext():
+    with folder.commit() if is_snapshot else nullcontext(), destination.catching_up():
         while any(in_parallel(spark, _Feed.call, feeds.values())) or not destination.is_loaded:
             with folder.commit():
                 destination.apply(entry.prepare(table.check(*(feed.records for feed in feeds.values()))))

@@ -47,11 +47,12 @@ def _load(landing: Landing, pages: DataFrame, entry: TableEntry, destination: De
     if folder.paths(_SEEN):
         unseen = unseen.join(folder.read(_SEEN), "page_id", "left_anti")
     unseen = materialize(unseen)
-    for span in _id_spans(landing, unseen):
-        batch = unseen.where(span)
-        with folder.commit():
-            destination.apply(entry.prepare(table.check(own.where(span).join(batch, "page_id", "left_semi"))))
-            folder.append(_SEEN, batch)
+    with destination.catching_up():
+        for span in _id_spans(landing, unseen):
+            batch = unseen.where(span)
+            with folder.commit():
+                destination.apply(entry.prepare(table.check(own.where(span).join(batch, "page_id", "left_semi"))))
+                folder.append(_SEEN, batch)
     if folder.version == version:
         widen(landing, entry, destination)
 

@@ -103,10 +103,9 @@ def load(landing: Landing, entry: TableEntry, destination: Destination, feed: st
         raise ValueError(f"{entry.name} has batches left to store; keep its per_page option until they are done")
     elif isinstance(table, PointTable):
         _load_points(landing, entry, destination, feed)
-    elif table.landed_feeds:
-        apply_landed(landing, table.landed_feeds, destination, lambda batch: entry.prepare(table.checked(batch)), feed)
     else:
-        catch_up(entry.prepare(table.checked(landing, streaming=True)), destination, feed)
+        with destination.catching_up():
+            _load_rows(landing, entry, destination, feed)
     if destination.folder.version == version:
         widen(landing, entry, destination)
 
@@ -153,6 +152,14 @@ def open_destination(spark: SparkSession, entry: TableEntry, workspace: str, **s
     return kind(spark, path, table.rules, range_bytes=entry.range_bytes, **options)
 
 
+def _load_rows(landing: Landing, entry: TableEntry, destination: Destination, feed: str) -> None:
+    table = entry.source
+    if table.landed_feeds:
+        apply_landed(landing, table.landed_feeds, destination, lambda batch: entry.prepare(table.checked(batch)), feed)
+    else:
+        catch_up(entry.prepare(table.checked(landing, streaming=True)), destination, feed)
+
+
 def _load_points(landing: Landing, entry: TableEntry, destination: Destination, feed: str) -> None:
     """Results that land before their series wait in the destination, and are tried again with every batch."""
     table, folder = entry.source, destination.folder

@@ -8,6 +8,7 @@ import json
 import logging
 import math
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,6 +120,10 @@ class Destination:
         _log.info("%s is at version %d, progress %s", self.folder.path, self.folder.version, self.progress)
         return True
 
+    def catching_up(self) -> AbstractContextManager[None]:
+        """A block whose batches are arbitrary pieces of one backlog, which matters to a table of full listings."""
+        return nullcontext()
+
     def advance(self, progress: Mapping[str, int]) -> None:
         """Record progress, within the commit that keeps the rows it stands for."""
         self.folder.notes["progress"] = {**self.progress, **progress}

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import Protocol
 
@@ -36,6 +38,8 @@ from tidemark.sinks.census import Census
 from tidemark.sinks.destination import RECEIVED, REJECTED, ROWS, KeyedDestination, sync_progress
 
 _OPEN, _CLOSED, _INCOMPLETE = "open", "closed", "incomplete"
+# The note that says from which received part on the rows do not show yet.
+_UNSETTLED = "unsettled"
 
 
 class RefusedSnapshotError(ValueError):
@@ -122,6 +126,12 @@ class _Versioned(KeyedDestination):
         self._write(snapshot_intervals(snapshots, self.rules, versions, open_rows))
         self.folder.notes["version"] = max(versions, default=self.last_version)
 
+    def _take_back_keys(self, keys: DataFrame, version: int) -> DataFrame | None:
+        """Take out what the snapshots from ``version`` on say of some keys, and return the rows that were open then."""
+        reaching = {KEY: f"IF({VALID_TO} < {version}, NULL, {self.rules.key(self.folder.schema(_OPEN))})"}
+        taken = [rows for name in (_OPEN, _CLOSED) if (rows := self._take(name, keys, reaching)) is not None]
+        return _before(reduce(DataFrame.unionByName, taken), version).drop(FAULTS) if taken else None
+
     def _write(self, checked: DataFrame) -> None:
         self.folder.drop(_OPEN)
         self._add(checked)
@@ -192,12 +202,8 @@ class SnapshotHistory(_Versioned):
         redone = f"{self.rules.sequence} BETWEEN {versions[0]} AND {versions[-1]}"
         key, keys = self.rules.key(snapshots.schema), materialize(distinct_keys(unseen.where(redone), self.rules))
         self._take(REJECTED, keys, {KEY: f"IF({redone}, {key}, NULL)"})
-        # A version that ended before the first of them stays where it is.
-        reaching = {KEY: f"IF({VALID_TO} < {versions[0]}, NULL, {key})"}
-        taken = [rows for name in (_OPEN, _CLOSED) if (rows := self._take(name, keys, reaching)) is not None]
-        open_rows = _before(reduce(DataFrame.unionByName, taken), versions[0]).drop(FAULTS) if taken else None
         listed, rejected_before = lookup(snapshots.where(redone), keys, {KEY: key}, "left_semi"), self._rejected_parts
-        self._add(snapshot_intervals(listed, self.rules, versions, open_rows))
+        self._add(snapshot_intervals(listed, self.rules, versions, self._take_back_keys(keys, versions[0])))
         self._report_rejected(rejected_before)
 
     @property
@@ -235,7 +241,22 @@ class _Pieced(KeyedDestination, ABC):
 
     def __init__(self, spark: SparkSession, path: str, rules: ChangeRules, listing: Listing, **options):
         super().__init__(spark, path, rules, **options)
-        self._listing = listing
+        self._listing, self._is_catching_up = listing, False
+
+    @contextmanager
+    def catching_up(self) -> Iterator[None]:
+        """Only receive the batches of the block, and bring the table up to date once, when it ends.
+
+        A batch may end inside a listing, whose other keys would pass for deleted. Each batch is still committed,
+        so a run that is stopped or refused leaves the earlier rows in view, and the next one goes on from there.
+        """
+        self._is_catching_up = True
+        try:
+            yield
+        finally:
+            self._is_catching_up = False
+        with self.folder.commit():
+            self._settle()
 
     def quarantine(self) -> DataFrame:
         """Faulty rows, and listed entries whose details have not arrived so far."""
@@ -252,7 +273,13 @@ class _Pieced(KeyedDestination, ABC):
         return self.rules.sequence
 
     def _merge(self, first_new: int) -> None:
-        if self.is_loaded and first_new == self.part_count:
+        if first_new < self.part_count or not self.is_loaded:
+            self.folder.notes.setdefault(_UNSETTLED, first_new)
+        if not self._is_catching_up:
+            self._settle()
+
+    def _settle(self) -> None:
+        if (first_new := self.folder.notes.pop(_UNSETTLED, None)) is None:
             return
         records = self.received()
         self._update(records, first_new)
@@ -271,12 +298,16 @@ class ListingTable(_Pieced):
         super().__init__(*arguments, **options)
         self._max_deleted_share = max_deleted_share
 
+    @property
+    def visible(self) -> tuple[Sequence[str], str]:
+        return [ROWS], "true"
+
     def read(self) -> DataFrame:
         return self.folder.read(ROWS)
 
     def _update(self, records: DataFrame, first_new: int) -> None:
         snapshot = latest_changes(self._listing.latest_snapshot(records), self.rules)
-        if self.is_loaded and self._max_deleted_share is not None:
+        if self.folder.paths(ROWS) and self._max_deleted_share is not None:
             _refuse_mass_deletion(self.read(), snapshot, self.rules, self._max_deleted_share)
         self.folder.replace(ROWS, snapshot)
         if IS_PARENT not in records.columns:
@@ -294,9 +325,11 @@ class ListingHistory(_Pieced, _Versioned):
         applied, sequence = self.folder.notes.get("versions", []), self.rules.sequence
         late = self.received(slice(first_new, None)).where(f"{sequence} <= {literal(self.last_version)}")
         if applied and set(self._listing.snapshot_versions(late)) <= set(applied):
-            if any(int(version) <= self.last_version for version in filter(None, self._touched(first_new))):
-                self._repair(records.where(f"{sequence} <= {self.last_version}"), late, applied)
-            records = records.where(f"{sequence} > {self.last_version}")
+            touched = [int(version) for version in self._touched(first_new) if version]
+            if redone := [version for version in applied if version >= min(touched, default=math.inf)]:
+                self._repair(self.received(partitions=set(map(str, redone))), late, redone)
+            held = filter(None, self.folder.partitions(RECEIVED))
+            records = self.received(partitions={version for version in held if int(version) > self.last_version})
         else:
             applied = []
             for name in (_OPEN, _CLOSED):
@@ -311,10 +344,8 @@ class ListingHistory(_Pieced, _Versioned):
     def _repair(self, records: DataFrame, late: DataFrame, versions: Sequence[int]) -> None:
         keys = materialize(distinct_keys(self._listing.affected(records, late), self.rules))
         rows = self._listing.assemble(records)
-        on = {KEY: self.rules.key(rows.schema)}
-        for name in (_OPEN, _CLOSED):
-            self._take(name, keys, on)
-        self._add(snapshot_intervals(self._listed(lookup(rows, keys, on, "left_semi")), self.rules, versions))
+        listed = self._listed(lookup(rows, keys, {KEY: self.rules.key(rows.schema)}, "left_semi"))
+        self._add(snapshot_intervals(listed, self.rules, versions, self._take_back_keys(keys, versions[0])))
 
 
 def _before(history: DataFrame, version: int) -> DataFrame:

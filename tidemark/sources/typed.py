@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from tidemark.operators.changes import union_feeds
+from tidemark.functions.faults import missing
+from tidemark.functions.sql import quoted
+from tidemark.operators.changes import ChangeRules, union_feeds
 from tidemark.operators.conform import add_faults
 from tidemark.sources.landing import LandedFeed, Landing
-from tidemark.sources.table import Mode, SourceTable
+from tidemark.sources.table import ORIGIN, Mode, SourceTable
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
@@ -17,9 +19,17 @@ class TypedFeed(SourceTable):
     """Upserts in the landed table ``name``, and deletes with at least key and cursor in ``deletes``.
 
     As a stream the two are separate sources, each with its own offsets in the checkpoint.
+
+    version: in snapshot mode, the whole-numbered column that says which full listing a row is part of.
     """
 
     deletes: str | None = None
+    version: str = "sync_no"
+
+    @property
+    def rules(self) -> ChangeRules:
+        rules = super().rules
+        return replace(rules, uncompared=[*rules.uncompared, self.version, ORIGIN]) if self._is_listed else rules
 
     @property
     def landed_feeds(self) -> list[LandedFeed]:
@@ -29,4 +39,11 @@ class TypedFeed(SourceTable):
         changes = landing.scan(self.name, streaming)
         if self.mode is Mode.CDC_WITH_DELETES:
             changes = union_feeds(changes, landing.scan(self.deletes, streaming))
+        if self._is_listed:
+            placed = changes.selectExpr("*", f"struct({quoted(self.version)} AS sync_no) AS {ORIGIN}")
+            return add_faults(placed, missing([self.version]))
         return add_faults(changes, [])
+
+    @property
+    def _is_listed(self) -> bool:
+        return self.mode is Mode.SNAPSHOT
