@@ -14,10 +14,11 @@ from tests.test_sync import files_below, issue, spec_of
 from tidemark import Landing, ScdType, TableEntry, sync_spec, sync_tables
 from tidemark.jobs import cursors, metrics
 from tidemark.operators.cursors import not_before_cursors, since_cursor
+from tidemark.operators.joins import MOST_LISTED_KEYS, scan_filter
 from tidemark.operators.slices import extract_bisecting
 from tidemark.plans.entry_table import EntryTableSync
 from tidemark.sinks.appends import DistinctTable
-from tidemark.sinks.destination import RECEIVED, ROWS
+from tidemark.sinks.destination import RECEIVED, ROWS, WAITING
 from tidemark.sources import code
 from tidemark.sources.metrics import METRICS
 from tidemark.sources.pages import PageTable
@@ -58,6 +59,25 @@ def test_an_added_entry_parses_only_its_own_pages_and_takes_each_once(zone, monk
     assert set(before) < set(stored.folder.paths(RECEIVED))
 
 
+def test_the_repository_of_an_added_entry_reaches_the_scan_of_its_backfill(zone, monkeypatch, capsys):
+    zone.land_pages(*(zone.page("code.commits", [{"sha": name}], repository_name=name) for name in ("site", "shop")))
+    run_entries(zone, "commits", (1, "site"))
+    check = PageTable.check
+    monkeypatch.setattr(PageTable, "check", lambda self, pages: pages.explain("formatted") or check(self, pages))
+    stored = run_entries(zone, "commits", (1, "site"), (2, "shop")).destinations["commits"]
+    assert rows_of(stored.read(), "entry_id", "sha") == [(1, "site"), (2, "shop")]
+    assert any("Pushed" in line and "(repository_name,shop)" in line for line in capsys.readouterr().out.splitlines())
+
+
+def test_a_scan_filter_keeps_every_row_of_its_keys_and_asks_nothing_of_many(spark):
+    schema, columns = "name STRING, id LONG, time TIMESTAMP", ["name", "id", "time"]
+    keys = [("it's", 2**63 - 1, at(1)), (None, 1, None), ("${x}\\", None, at(2))]
+    rows = frame(spark, schema, [*keys, ("other", 1, at(1)), ("it's", 2, at(1))])
+    assert rows_of(rows.where(scan_filter(frame(spark, schema, keys), columns))) == rows_of(keys)
+    assert rows.where(scan_filter(frame(spark, schema, []), columns)).isEmpty()
+    assert scan_filter(spark.range(MOST_LISTED_KEYS + 1), ["id"]) == scan_filter(rows, ["time"]) == "true"
+
+
 def test_a_changed_or_removed_entry_leaves_the_others_their_rows_and_cursors(zone):
     zone.land_pages(zone.page("code.issues", [issue(9, 9)], repository_name="shop"))
     zone.land_pages(zone.page("code.issues", [issue(1, 1), issue(2, 2, "closed"), 7]))
@@ -167,6 +187,19 @@ def test_results_of_a_filtered_listing_wait_until_every_earlier_series_has_lande
     assert files_below(zone.workspace) == before
 
 
+def test_results_whose_series_never_lands_are_not_written_again(zone):
+    def land(listing: int):
+        zone.land("metric_results", [(listing, listing, "m1", at(0), None, [at(0)], [float(listing)])])
+        return sync_tables(zone, [METRICS], zone.workspace)["metrics"]
+
+    stranded = land(1).folder.paths(WAITING)
+    land(2)
+    zone.land("metric_series", [(listing, 1, "north", "space", "cpu", []) for listing in (2, 3)])
+    stored = land(3)
+    assert rows_of(stored.read(), "value") == [(2,), (3,)]
+    assert stranded and stored.folder.paths(WAITING) == stranded
+
+
 def test_a_heavy_day_is_halved_over_several_tasks_by_a_fetch_that_knows_only_times(spark):
     times = [at(1440 + n * 7.2) for n in range(200)] + [at(n * 72) for n in range(200)]
     bursts = [at(30 * 1440) + timedelta(seconds=1)] * 90

@@ -7,13 +7,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.functions.sql import all_of, field_path, quoted, struct_of, tuple_of
+from tidemark.functions.sql import all_of, field_path, one_of, quoted, struct_of, tuple_of
 from tidemark.operators.timeline import along_keys
 from tidemark.runtime import materialize
 
 IS_PARENT = "_is_parent"
 
+# A longer list would let a scan skip little, and slow its planning.
+MOST_LISTED_KEYS = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table that has one row per value of its ``on`` columns. Null matches null.
@@ -29,6 +33,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, s
     return rows.join(keyed, F.expr(f"{tuple_of(values.values())} = _lookup"), how).drop("_lookup")
 
 
+def scan_filter(keys: DataFrame, columns: Sequence[str]) -> str:
+    """A condition that a row meets if it has the ``columns`` of one of the ``keys``; other rows may meet it too.
+
+    A join reads every row before it drops any, whereas Parquet skips whole row groups by such a condition. It goes
+    before the join and never replaces it, so it asks nothing if the keys are many, or are not text or whole numbers.
+    """
+    usable = [quoted(n) for n in columns if isinstance(keys.schema[n].dataType, (T.StringType, T.IntegralType))]
+    if not usable or len(listed := keys.selectExpr(*usable).distinct().take(MOST_LISTED_KEYS + 1)) > MOST_LISTED_KEYS:
+        return "true"
+    values = ({key[place] for key in listed} - {None} for place in range(len(usable)))
+    return all_of(f"({name} IS NULL OR {one_of(name, sorted(own))})" for name, own in zip(usable, values, strict=True))
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark a join side that comes straight from parsed JSON.
 
@@ -69,6 +86,11 @@ class Link:
     chosen_by: Sequence[str] = ()
     parent_id: Sequence[str] = ()
 
+    @property
+    def lasting(self) -> list[str]:
+        """The link columns in which a child agrees with every parent row that can bear on it."""
+        return [name for name in self.on if not self.choose or name in (self.parent_id or self.on)]
+
     def children(self, records: DataFrame) -> DataFrame:
         return records.where(f"NOT {IS_PARENT}").drop(IS_PARENT, *self.carry, *self.chosen_by)
 

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.faults import IS_REJECTED, Fault, missing
 from tidemark.functions.spellings import EPOCH_RANGE
-from tidemark.functions.sql import matches, one_of
+from tidemark.functions.sql import all_of, matches, one_of
 from tidemark.functions.times import instant, plus_seconds
 from tidemark.operators.changes import ROW_TEXT
 from tidemark.operators.conform import add_faults
 from tidemark.operators.cursors import DEFAULT_LOOKBACK_SECONDS, NEXT_CURSOR
-from tidemark.operators.joins import IS_PARENT, Link, lookup
+from tidemark.operators.joins import IS_PARENT, Link, lookup, scan_filter
 from tidemark.plans.spec import deleted_outside, key_names
 from tidemark.runtime import in_parallel, materialize
 from tidemark.sinks.appends import AppendTable, ChildTable
@@ -142,8 +142,9 @@ class EntryTableSync:
                 folder.append(_AHEAD, pages.join(added, list(REPOSITORY)).select(ENTRY, "page_id"))
 
         if folder.paths(_ADDED):
-            name = f"backfill-{folder.notes['revision']}"
-            catch_up_landed(self._landing, table.landed_feeds, destination, store, name)
+            own = scan_filter(folder.read(_ADDED), REPOSITORY)
+            feeds = [feed._replace(where=all_of([feed.where, own])) for feed in table.landed_feeds]
+            catch_up_landed(self._landing, feeds, destination, store, f"backfill-{folder.notes['revision']}")
             with folder.commit():
                 folder.drop(_ADDED)
 

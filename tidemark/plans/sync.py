@@ -20,7 +20,7 @@ from tidemark.sinks.destination import WAITING, Destination
 from tidemark.sinks.snapshots import ListingHistory, ListingTable
 from tidemark.sources.catalog import SourceCatalog
 from tidemark.sources.landing import Landing
-from tidemark.sources.metrics import RESULTS, PointTable, unmatched_results
+from tidemark.sources.metrics import QUERY, RESULTS, PointTable, unmatched_results
 from tidemark.sources.pages import LinkedTable
 from tidemark.sources.table import Mode, SourceTable
 from tidemark.streaming.feed import STREAM, catch_up, empty_like
@@ -161,16 +161,15 @@ def _load_rows(landing: Landing, entry: TableEntry, destination: Destination, fe
 
 
 def _load_points(landing: Landing, entry: TableEntry, destination: Destination, feed: str) -> None:
-    """Results that land before their series wait in the destination, and are tried again with every batch."""
+    """Results that land before their series wait in the destination, untouched until a batch finds it listed."""
     table, folder = entry.source, destination.folder
 
     def store(batch: Landing, progress: Mapping[str, int]) -> None:
-        results = batch.read(RESULTS)
-        if folder.paths(WAITING):
-            results = results.unionByName(folder.read(WAITING))
-        queries = table.queries(landing)
+        arrived, queries = batch.read(RESULTS), table.queries(landing)
         with folder.commit():
-            folder.replace(WAITING, unmatched_results(results, queries))
+            released = destination.release(queries.select(QUERY))
+            folder.append(WAITING, unmatched_results(arrived, queries))
+            results = arrived if released is None else arrived.unionByName(released)
             destination.apply(entry.prepare(table.check(results, queries)), progress)
 
     catch_up_landed(landing, table.landed_feeds, destination, store, feed)

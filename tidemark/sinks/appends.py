@@ -14,7 +14,7 @@ from tidemark.functions.nested import type_at
 from tidemark.functions.sql import any_of, one_of, tuple_of
 from tidemark.functions.times import SECONDS_PER_DAY
 from tidemark.operators.conform import add_faults
-from tidemark.operators.joins import IS_PARENT, Link, children_of, lookup
+from tidemark.operators.joins import IS_PARENT, Link, children_of, lookup, scan_filter
 from tidemark.runtime import materialize
 from tidemark.sinks.destination import RECEIVED, ROWS, WAITING, Destination, KeyedDestination
 
@@ -123,6 +123,7 @@ class ChildTable(Destination):
         if self.folder.schema(ROWS) is None:
             parents = link.parents(known)
         else:
+            known = known.where(scan_filter(link.keys(arrived).union(link.keys(children)), link.lasting))
             changed = link.keys(link.versions(arrived, known))
             asked = materialize(changed.union(link.keys(children)))
             parents = materialize(link.parents(link.versions(link.sharing_keys(known, asked), known)))

@@ -138,6 +138,10 @@ class Destination:
             for name in (RECEIVED, REJECTED, ROWS, WAITING):
                 self._take(name, owners, owners.columns)
 
+    def release(self, keys: DataFrame) -> DataFrame | None:
+        """Within a commit, take out and return the waiting rows that have one of the ``keys``; None if none has."""
+        return self._take(WAITING, keys, keys.columns)
+
     @property
     def visible(self) -> tuple[Sequence[str], str]:
         """The sets of the folder that `read` scans, and the condition on the rows that it shows of them."""

@@ -24,8 +24,8 @@ from tidemark.sources.table import ALL, ORIGIN, Mode, SourceTable, scope_conditi
 SERIES, RESULTS = "metric_series", "metric_results"
 LISTED_SERIES = ("listing_id", "list_position")
 ALL_STATISTICS = tuple(STATISTICS)
+QUERY = ["listing_id", "query_id"]
 
-_QUERY = ["listing_id", "query_id"]
 _POINT = ("namespace", "metric_name", "timestamp", "value", "statistic", "unit", "dimensions", "region")
 
 
@@ -68,7 +68,7 @@ def plan_queries(
 
 def result_points(results: DataFrame, queries: DataFrame) -> DataFrame:
     """One row per fetched point, with the columns of the one of `plan_queries` that its result answers."""
-    points = explode_series(results.join(queries, _QUERY).drop("query_id"), "point_times", "point_values")
+    points = explode_series(results.join(queries, QUERY).drop("query_id"), "point_times", "point_values")
     return points.selectExpr(
         "* EXCEPT (fetched_at, result_id, position)", f"struct(fetched_at, result_id, position, listing_id) AS {ORIGIN}"
     )
@@ -76,7 +76,7 @@ def result_points(results: DataFrame, queries: DataFrame) -> DataFrame:
 
 def unmatched_results(results: DataFrame, queries: DataFrame) -> DataFrame:
     """The results that answer none of the queries, but could once more of their listing has landed."""
-    return results.where(matches("query_id", r"m[1-9]\d*")).join(queries, _QUERY, "left_anti").select(results.columns)
+    return results.where(matches("query_id", r"m[1-9]\d*")).join(queries, QUERY, "left_anti").select(results.columns)
 
 
 @dataclass(frozen=True, kw_only=True, eq=False)
