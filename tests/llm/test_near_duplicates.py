@@ -5,12 +5,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import Prose, documents, with_clashing_columns, words_of
 from tests.support import rows_of
-from tidemark.llm import queries
+from tidemark.llm import near_duplicates, queries
 from tidemark.llm.arrays import Ragged, offsets_of
 from tidemark.llm.bagminhash import Bags, signatures
+from tidemark.llm.bitmap_filter import parity_bitmaps, possible_partners
 from tidemark.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 
 
@@ -62,7 +65,39 @@ def test_a_signature_does_not_depend_on_the_other_bags_of_its_batch():
     assert (signatures(bags_of(bag), 64)[0] == signatures(bags_of(large, bag, {1: 1}), 64)[1]).all()
 
 
-@pytest.mark.parametrize("block_load", [250_000, 1500])
+@settings(deadline=None, database=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 5), st.lists(st.integers(1, 70), min_size=1, max_size=3)), min_size=1),
+    st.sampled_from([1, 5, 8, 10]),
+)
+def test_bitmaps_never_rule_out_a_similar_pair(rows, tenths):
+    classes, counts = np.array([row[0] for row in rows]), [Counter(dict(enumerate(row[1]))) for row in rows]
+    bags = bags_of(*counts)
+    partners = possible_partners(parity_bitmaps(bags), bags.sizes, classes, tenths / 10)
+    found = [tuple(sorted((one, other))) for one, others in partners for other in others]
+    apart = {pair for pair in itertools.combinations(range(len(rows)), 2) if classes[pair[0]] != classes[pair[1]]}
+    unions = {(one, other): (counts[one] | counts[other]).total() for one, other in apart}
+    similar = {(a, b) for (a, b), union in unions.items() if 10 * (counts[a] & counts[b]).total() >= tenths * union}
+    assert similar <= set(found) <= apart and len(found) == len(set(found))
+
+
+def test_pages_of_one_template_travel_again_only_to_meet_a_likely_partner(spark, monkeypatch):
+    prose, verify, texts_sent = Prose(4), near_duplicates._merges, []
+    template = prose.text(150)
+    pages = [prose.edited(template, 3) for _ in range(300)]
+
+    def counted(visits, similarity):
+        texts_sent.append(visits.count())
+        return verify(visits, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_merges", counted)
+    # Over forty blocks, each of which shares a bucket with every other.
+    classes = near_duplicate_classes(documents(spark, pages), Similarity(block_load=2000))
+    assert rows_of(classes) == brute_force(enumerate(pages))
+    assert 0 < texts_sent[1] < 5 * len(pages)
+
+
+@pytest.mark.parametrize("block_load", [250_000, 1500, 300])
 def test_crowded_buckets_lose_no_link(spark, block_load):
     prose = Prose(1)
     base, copied, boilerplate, chain = prose.text(150), prose.text(60), prose.text(80), [prose.text(200)]

@@ -9,7 +9,9 @@ in *tiles* of bounded size, each of which reports only how its classes merge:
    bucket. This unites a group of copies of any size at linear cost.
 2. Buckets that still hold classes which have not met are finished exactly. A document that shares too
    few shingles with all other classes together cannot link to any, which settles buckets formed by
-   boilerplate. The rest are cut into blocks, and two blocks meet unless both belong to one class.
+   boilerplate. The rest are cut into *blocks*, and runs of blocks are *bundles*. Two bundles meet unless both
+   belong to one class, but only as bitmaps of a few bits per shingle, which rule out nearly all dissimilar pairs.
+   A text then travels only to meet the blocks in which it still has a possible partner.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.nested import exact_text
 from tidemark.llm.arrays import Ragged, offsets_of, ranges
 from tidemark.llm.bagminhash import Bags, band_keys, shingle_bags
+from tidemark.llm.bitmap_filter import parity_bitmaps, possible_partners
 from tidemark.llm.tasks import DOC_ID, SLICE_BYTES, TEXT, Columns, map_groups, map_texts, written
 from tidemark.operators.groups import connected_groups
 from tidemark.operators.joins import lookup
@@ -33,6 +36,10 @@ from tidemark.operators.timeline import greatest_per
 _LOAD = "(size + 128)"
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _TOLERANCE = 1e-6
+# The bitmaps of so many blocks take about as much memory as the texts of one.
+_BUNDLE_BLOCKS = 16
+# Small tiles of bitmaps are compared together, up to this size.
+_BITMAP_POOL_BYTES = 32 << 10
 
 
 @dataclass(frozen=True)
@@ -111,9 +118,12 @@ def _links(texts: DataFrame, similarity: Similarity) -> DataFrame:
     links = classes.select("doc_id", "class_id")
     # Exact copies within a class have the same links, so from here on one stands for all.
     standing = greatest_per(classes, ["class_id", "content"], ["doc_id"]).drop("content")
-    pending = _may_still_link(_unsettled(lookup(members, standing, ["doc_id"])), suspects, similarity)
+    unsettled = _unsettled(lookup(members, standing, ["doc_id"]))
+    bags = _bags(unsettled, suspects, similarity)
+    pending = _may_still_link(unsettled, bags, similarity)
     if not pending.where("class_id != leader.class_id").isEmpty():
-        visits = _remaining_tiles(pending, similarity).join(suspects, "doc_id")
+        bitmaps = _bundle_tiles(pending, similarity).join(bags.select("doc_id", "size", "bitmap"), "doc_id")
+        visits = _block_tiles(bitmaps, similarity).join(suspects, "doc_id")
         links = links.union(_merges(visits.select("tile", "class_id", "buckets", "text"), similarity))
     return links
 
@@ -134,9 +144,9 @@ def _bucket_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return written(lookup(members, buckets.where("shared").drop("shared"), ["bucket"]))
 
 
-def _block(group: str, load: str, similarity: Similarity) -> str:
-    """The block of a document within a group that is dealt out by hash."""
-    return f"xxhash64({group}, pmod(xxhash64(doc_id, {group}), ceil({load} / {similarity.block_load})))"
+def _block(group: str, load: str, similarity: Similarity, run: int = 1) -> str:
+    """The block, or the ``run`` of so many blocks, of a document within a group that is dealt out by hash."""
+    return f"xxhash64({group}, pmod(xxhash64(doc_id, {group}), ceil({load} / {similarity.block_load})) DIV {run})"
 
 
 def _with_blocks(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -170,18 +180,22 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return written(found.select("bucket", "doc_id", "size", "class_id", "group_size", "leader", "smallest"))
 
 
-def _may_still_link(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough with other classes to be similar to the smallest partner that their bucket has."""
+def _bags(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per document among the members: each ``shingle`` with its ``weight``, their ``size`` and their ``bitmap``."""
 
     def count_shingles(rows: pa.RecordBatch) -> Columns:
-        elements, weights = shingle_bags(rows["text"], similarity.shingle_words)
-        return rows["doc_id"], rows["class_id"], elements.to_arrow(), Ragged(weights, elements.offsets).to_arrow()
+        bags = shingle_bags(rows["text"], similarity.shingle_words)
+        lists = bags.elements, Ragged(bags.weights, bags.elements.offsets), parity_bitmaps(bags)
+        return rows["doc_id"], rows["class_id"], bags.sizes, *(column.to_arrow() for column in lists)
 
     texts = suspects.select("doc_id", "text").join(members.select("doc_id", "class_id").distinct(), "doc_id")
-    schema = "doc_id BIGINT, class_id BIGINT, shingle ARRAY<BIGINT>, weight ARRAY<BIGINT>"
-    shingles = written(map_texts(texts, count_shingles, schema)).selectExpr(
-        "doc_id", "class_id", "inline(arrays_zip(shingle, weight))"
-    )
+    lists = "shingle ARRAY<BIGINT>, weight ARRAY<BIGINT>, bitmap ARRAY<BIGINT>"
+    return written(map_texts(texts, count_shingles, f"doc_id BIGINT, class_id BIGINT, size BIGINT, {lists}"))
+
+
+def _may_still_link(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough with other classes to be similar to the smallest partner that their bucket has."""
+    shingles = bags.selectExpr("doc_id", "class_id", "inline(arrays_zip(shingle, weight))")
     common = shingles.groupBy("shingle").agg(F.expr("min(class_id) < max(class_id) AS common")).where("common")
     shared = lookup(shingles.drop("class_id"), common, ["shingle"], "left_semi")
     shared = shared.groupBy("doc_id").agg(F.expr("sum(weight) AS shared"))
@@ -189,27 +203,46 @@ def _may_still_link(members: DataFrame, suspects: DataFrame, similarity: Similar
     return written(members.join(shared, "doc_id").where(f"shared >= {needed}"))
 
 
-def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id``, ``class_id`` and a ``tile`` for each pair of blocks that may hold a link in some bucket."""
+def _bundle_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """``doc_id``, ``class_id``, ``block`` and a ``tile`` for each pair of bundles that may hold a link in a bucket."""
     # A large class gets blocks of its own. All others around it share a few, by following their largest leader.
     is_large = f"bool_or(group_size * {_LOAD} > {similarity.block_load})"
     documents = members.groupBy("doc_id").agg(
         F.expr("max(size) AS size"), F.expr(f"IF({is_large}, xxhash64(min(class_id)), xxhash64(max(leader))) AS family")
     )
-    placed = members.join(_with_blocks(documents, similarity).select("doc_id", "block"), "doc_id")
-    placed = written(placed.selectExpr("bucket", "block", "class_id = leader.class_id AS leads", "doc_id", "class_id"))
-    cell = ["bucket", "block", "leads"]
+    bundle = f"{_block('family', 'family_load', similarity, _BUNDLE_BLOCKS)} AS bundle"
+    placed = members.join(_with_blocks(documents, similarity).selectExpr("doc_id", "block", bundle), "doc_id")
+    cell, document = ["bucket", "bundle", "leads"], ["doc_id", "class_id", "block"]
+    placed = written(placed.withColumn("leads", F.expr("class_id = leader.class_id")).select(*cell, *document))
     cells = placed.select(cell).distinct()
-    pairs = cells.join(cells.where("NOT leads").selectExpr("bucket", "block AS other"), "bucket")
+    pairs = cells.join(cells.where("NOT leads").selectExpr("bucket", "bundle AS other"), "bucket")
     ends = pairs.selectExpr(
         "bucket",
-        "xxhash64(least(block, other), greatest(block, other)) AS tile",
-        "stack(2, block, leads, other, false) AS (block, leads)",
+        "xxhash64(least(bundle, other), greatest(bundle, other)) AS tile",
+        "stack(2, bundle, leads, other, false) AS (bundle, leads)",
     )
     # The buckets of a document mostly name the same tiles, so they are united before each becomes a row.
     tiles = lookup(placed, ends.groupBy(cell).agg(F.collect_set("tile").alias("tiles")), cell)
-    united = tiles.groupBy("doc_id", "class_id").agg(F.expr("array_distinct(flatten(collect_set(tiles))) AS tiles"))
-    return united.selectExpr("explode(tiles) AS tile", "doc_id", "class_id")
+    united = tiles.groupBy(document).agg(F.expr("array_distinct(flatten(collect_set(tiles))) AS tiles"))
+    return united.selectExpr("explode(tiles) AS tile", *document)
+
+
+def _block_tiles(bitmaps: DataFrame, similarity: Similarity) -> DataFrame:
+    """``doc_id``, ``class_id`` and a ``tile`` for each block in which the bitmaps leave a document a partner."""
+
+    def screen(rows: pa.RecordBatch) -> Columns:
+        blocks, own = np.unique(rows["block"].to_numpy(), return_inverse=True)
+        meets = np.zeros((len(rows), len(blocks)), bool)
+        described = Ragged.of_lists(rows["bitmap"]), rows["size"].to_numpy(), rows["class_id"].to_numpy()
+        for one, others in possible_partners(*described, similarity.threshold):
+            meets[one, own[others]] = meets[others, own[one]] = True
+        docs, met = np.nonzero(meets)
+        return rows["doc_id"].take(docs), rows["class_id"].take(docs), blocks[own[docs]], blocks[met]
+
+    schema = "doc_id BIGINT, class_id BIGINT, block BIGINT, other BIGINT"
+    meetings = map_groups(bitmaps, "tile", screen, schema, pool_bytes=_BITMAP_POOL_BYTES)
+    tile = "xxhash64(least(block, other), greatest(block, other)) AS tile"
+    return written(meetings.selectExpr(tile, "doc_id", "class_id").distinct())
 
 
 def _merges(visits: DataFrame, similarity: Similarity) -> DataFrame:
