@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.faults import IS_REJECTED, Fault, missing
 from tidemark.functions.spellings import EPOCH_RANGE
-from tidemark.functions.sql import all_of, matches, one_of
+from tidemark.functions.sql import all_of, any_of, matches, one_of
 from tidemark.functions.times import instant, plus_seconds
 from tidemark.operators.changes import ROW_TEXT
-from tidemark.operators.conform import add_faults
+from tidemark.operators.conform import add_faults, valid_rows
 from tidemark.operators.cursors import DEFAULT_LOOKBACK_SECONDS, NEXT_CURSOR
 from tidemark.operators.joins import IS_PARENT, Link, lookup, scan_filter
 from tidemark.plans.spec import deleted_outside, key_names
@@ -80,6 +81,17 @@ class EntryTableSync:
                 self.entries.folder.notes["fingerprint"] = fingerprint
         in_parallel(self._landing.spark, self._load, self.tables)
 
+    def preview(self, entries: DataFrame) -> DataFrame:
+        """What a `run` of these entries would do to each, found without storing anything or parsing a page.
+
+        Per ``entry_id`` and ``source_table``: its ``change`` (added, removed, changed or unchanged), the
+        ``pages_to_read`` for its backfill, the ``rows_to_drop`` before that, and how many of those are
+        ``rows_without_page`` in the landing, which no backfill can bring back. An unusable entry counts as absent,
+        and another lookback is no change. The result is computed at once, so a later run does not alter it.
+        """
+        usable = valid_rows(checked_entries(entries))
+        return materialize(reduce(DataFrame.union, (self._preview(table, usable) for table in self.tables)))
+
     def cursors(self, table: str) -> CursorTable:
         """Where each entry of a table should resume fetching. Reviews have no cursors."""
         return CursorTable(self._landing.spark, f"{self._workspace}/cursors/{table}", ENTRY)
@@ -92,6 +104,26 @@ class EntryTableSync:
             return AppendTable(spark, path)
         return LatestTable(spark, path, replace(table.rules, keys=[ENTRY, *table.keys]))
 
+    def _preview(self, table: PageTable, entries: DataFrame) -> DataFrame:
+        destination, wanted = self.destinations[table.name], entries.where(f"source_table = '{table.name}'")
+        if destination.is_loaded:
+            loaded, stored = destination.folder.read(_LOADED), destination.read().select(ENTRY, f"{ORIGIN}.page_id")
+        else:
+            loaded, stored = wanted.limit(0), wanted.limit(0).selectExpr(ENTRY, "0L AS page_id")
+        pages = self._landing.read(PAGES).where(any_of(feed.where for feed in table.landed_feeds))
+        landed = pages.groupBy(*REPOSITORY).agg(F.expr("count(*) AS pages"))
+        by_page = stored.groupBy(ENTRY, "page_id").count()
+        by_page = lookup(by_page, pages.selectExpr("page_id", "true AS is_landed"), ["page_id"], "left")
+        held = by_page.groupBy(ENTRY).agg(
+            F.expr("sum(count) AS held"), F.expr("sum(count) FILTER (WHERE is_landed IS NULL) AS without_page")
+        )
+        changes = lookup(lookup(_entry_changes(loaded, wanted), landed, REPOSITORY, "left"), held, [ENTRY], "left")
+        costs = {"pages": "pages_to_read", "held": "rows_to_drop", "without_page": "rows_without_page"}
+        return changes.selectExpr(
+            *(ENTRY, f"'{table.name}' AS source_table", "change"),
+            *(f"IF(change = 'unchanged', 0, zeroifnull({count})) AS {name}" for count, name in costs.items()),
+        )
+
     def _load(self, table: PageTable) -> None:
         destination, cursors = self.destinations[table.name], self.cursors(table.name)
         folder = destination.folder
@@ -170,6 +202,17 @@ def checked_entries(entries: DataFrame) -> DataFrame:
     return add_faults(read, faults).drop("start_date")
 
 
+def _entry_changes(loaded: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``change`` of each entry of either side, and the repository that it is now wanted for."""
+    scope = f"struct({', '.join(REPOSITORY)}, _state, _start)"
+    both = loaded.selectExpr(ENTRY, f"{scope} AS old").join(wanted.selectExpr(ENTRY, f"{scope} AS new"), ENTRY, "full")
+    change = (
+        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' "
+        "WHEN old = new THEN 'unchanged' ELSE 'changed' END AS change"
+    )
+    return both.selectExpr(ENTRY, change, *(f"new.{name}" for name in REPOSITORY))
+
+
 def _for_entries(pages: DataFrame, entries: DataFrame, table: PageTable) -> DataFrame:
     """Checked rows, once for each entry of their repository. Pages that no entry wants are not parsed."""
     return table.check(pages.join(entries, list(REPOSITORY), "left_semi")).join(entries, list(REPOSITORY))
