@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import io
 import itertools
 import json
 import math
 import pkgutil
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tidemark import jobs
 from tidemark.files import Files
 from tidemark.operators.conform import as_schema
+from tidemark.sinks.folder import TableFolder
 from tidemark.sources.landing import LANDED_SCHEMAS, Landing
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
@@ -71,6 +73,20 @@ def assert_same_rows(actual, expected) -> None:
         assert _same(got, wanted), f"{len(actual)} rows against {len(expected)} expected; got {got}, expected {wanted}"
 
 
+@contextmanager
+def plans_written() -> Iterator[io.StringIO]:
+    """Collects the plans of all rows that the block writes to stored tables."""
+    distribute, plans = TableFolder.distribute, io.StringIO()
+
+    def explain_then_write(folder: TableFolder, rows: DataFrame, *routing: str | None, **options: str) -> None:
+        with redirect_stdout(plans):
+            rows.explain()
+        distribute(folder, rows, *routing, **options)
+
+    with mock.patch.object(TableFolder, "distribute", explain_then_write):
+        yield plans
+
+
 class Stopped(RuntimeError):
     """Stands for a run being killed."""
 

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
-from tidemark.operators.changes import ChangeRules
+from tests.support import plans_written, rows_of
+from tidemark.operators.changes import ChangeRules, history
 from tidemark.operators.key_ranges import KeyRanges
 from tidemark.sinks.changes import HistoryTable, LatestTable
 from tidemark.sinks.destination import RECEIVED, ROWS
@@ -93,3 +93,26 @@ def test_scattered_new_keys_and_their_changes_leave_the_large_parts_alone(spark,
     assert not large & parts and len(parts) <= 2 * len(large)
     kept = 10_300 if kind is LatestTable else 10_400
     assert rows_of(table.read(), "count(*)", "count(DISTINCT id)", "count_if(seq = 2)") == [(kept, 10_300, 100)]
+
+
+def test_a_batch_that_changes_every_key_shuffles_the_history_once(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.adaptive.enabled": "false"})
+    table = HistoryTable(spark, str(tmp_path), RULES, range_bytes=300_000)
+    stored, late = changes(spark, 0, 10_000, seq=2), changes(spark, 0, 10_000, seq=1)
+    table.apply(stored)
+    with plans_written() as plans:
+        table.apply(late)
+    assert plans.getvalue().count("- Exchange ") == 1 and "Join" not in plans.getvalue()
+    assert rows_of(table.read()) == rows_of(history(stored.union(late), RULES))
+
+
+def test_a_history_goes_on_after_keys_were_removed_from_several_parts(spark, tmp_path):
+    table, gone = HistoryTable(spark, str(tmp_path), RULES), "id IN (0, 2000)"
+    batches = [changes(spark, 0, 2000), changes(spark, 2000, 2010), changes(spark, 2005, 2006, seq=0)]
+    batches = [batch.withColumn("is_delete", F.expr("id = 2000")) for batch in batches]
+    for batch in batches[:2]:
+        table.apply(batch)
+    table.remove(spark.range(3000).where(gone))
+    table.apply(batches[2])
+    kept = batches[0].union(batches[1]).union(batches[2]).where(f"NOT {gone}")
+    assert rows_of(table.read()) == rows_of(history(kept, RULES))

@@ -66,6 +66,14 @@ def test_each_feed_resumes_at_its_own_row_under_another_bound_and_with_more_file
     assert rows_of(log.read()) == [*((None, n) for n in range(3)), *((n, None) for n in range(21))]
 
 
+def test_files_that_do_not_fill_their_batches_cost_no_extra_commit(spark, zone):
+    for first in range(0, 12, 3):
+        zone.land(CHANGES, [{"delivery_id": number} for number in range(first, first + 3)])
+    log = AppendTable(spark, zone.workspace)
+    apply_landed(Landing(spark, zone.root, min_batches=3), [CHANGES, DELETES], log, both_feeds)
+    assert (log.folder.version, rows_of(log.read())) == (3, [(number, None) for number in range(12)])
+
+
 def test_the_stream_jobs_commit_the_sample_tables_in_several_batches(spark, data_dir, tmp_path):
     jobs = [
         tickets.stream_latest_state,
