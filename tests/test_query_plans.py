@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from tests.support import at, plans_written, rows_of
 from tidemark.jobs import billing, collaborators, metrics, tickets
 from tidemark.operators.changes import history, latest_state
 from tidemark.operators.joins import lookup
 from tidemark.operators.snapshots import snapshot_intervals
 from tidemark.plans.spec import TableEntry
 from tidemark.runtime import SHARED_FOLDER_SETTING, materialize, shared_folder
-from tidemark.sinks.changes import HistoryTable, LatestTable
+from tidemark.sinks.changes import RANGE_BYTES_SETTING, HistoryTable, LatestTable
 from tidemark.sources import code
 from tidemark.sources.landing import Landing
 
@@ -67,6 +69,18 @@ def test_reading_a_merged_table_is_a_plain_scan(spark, tmp_path, data_dir, plan_
     assert not re.search("Join|Window|Exchange", plan_of(table.read()))
 
 
+def test_a_first_load_that_splits_a_history_into_ranges_needs_one_shuffle(spark, zone, session_settings):
+    session_settings({"spark.sql.adaptive.enabled": "false", RANGE_BYTES_SETTING: "20000"})
+    changes = [{"delivery_id": n, "ticket_id": n // 2, "updated_at": at(n), "status": str(n % 2)} for n in range(2000)]
+    zone.land(tickets.CHANGES, changes)
+    zone.land(tickets.DELETES, [{"ticket_id": 7, "updated_at": at(20)}])
+    with plans_written() as plans:
+        found = tickets.deleted_ticket_histories(spark, zone.root, zone.workspace)
+    assert rows_of(found, "ticket_id", "valid_from", "valid_to") == [(7, at(14), at(15)), (7, at(15), at(20))]
+    assert len(list(Path(zone.workspace).glob("tables/*/data/*/_set=rows-*"))) > 1
+    assert plans.getvalue().count("- Exchange ") == 1
+
+
 def test_snapshots_become_history_and_rejects_in_one_shuffle(spark, data_dir, plan_of):
     snapshots = Landing(spark, data_dir).read(collaborators.SNAPSHOTS)
     plan = plan_of(snapshot_intervals(snapshots, collaborators.RULES, [1, 2, 3]))
