@@ -353,6 +353,24 @@ def test_export_files_are_read_once_and_the_export_resumes_at_its_first_gap(spar
     assert rows_of(export.records.quarantine(), "_origin.file", "_faults[0].reason") == [("a+b.jsonl", "not_json")]
 
 
+def test_many_small_export_files_share_tasks(spark, tmp_path, session_settings, monkeypatch):
+    def counting(table, lines):
+        tasks.append(lines.rdd.getNumPartitions())
+        return check(table, lines)
+
+    session_settings({"spark.sql.files.maxPartitionBytes": "4m", "spark.sql.files.minPartitionNum": "1"})
+    folder, day, check, tasks = tmp_path / "export", date(2025, 3, 1), LineTable.check, []
+    folder.mkdir()
+    for number in range(40):
+        (folder / str(number)).write_text(json.dumps({"properties": {"$insert_id": str(number)}}))
+    layout = "file STRING, chunk_id BIGINT, from_date DATE, to_date DATE, fetched_at TIMESTAMP"
+    files, settings = frame(spark, layout, [(str(n), n, day, day, at(n)) for n in range(40)]), spark.conf.getAll
+    monkeypatch.setattr(LineTable, "check", counting)
+    report = sync_event_files(spark, str(folder), files, str(tmp_path / "workspace"))
+    assert rows_of(report) == [(number, 1, 1, date(2025, 3, 2)) for number in range(40)]
+    assert tasks == [1] and spark.conf.getAll == settings
+
+
 def test_a_source_of_ones_own_with_a_delete_feed(zone):
     layout = "number INT, body STRING"
     orders = LineTable(

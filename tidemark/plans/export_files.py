@@ -14,7 +14,7 @@ from tidemark.functions.sql import field_path, tuple_of
 from tidemark.operators.changes import ChangeRules
 from tidemark.operators.conform import valid_rows
 from tidemark.operators.cursors import next_start_dates
-from tidemark.runtime import cached
+from tidemark.runtime import cached, session_with
 from tidemark.sinks.changes import LatestTable
 from tidemark.sinks.destination import ROWS
 from tidemark.sinks.folder import TableFolder
@@ -24,6 +24,22 @@ from tidemark.streaming.feed import catch_up
 
 _ORDER = ("fetched_at", "chunk_id")
 
+_LISTING_TASKS_PER_CORE = 4
+_BYTES_LIKE_OPENING_A_FILE = 64 << 10
+
+
+def for_many_files(spark: SparkSession) -> SparkSession:
+    """A session whose tasks follow the bytes of a folder, and not the number of its files.
+
+    By default Spark lists each file in a task of its own, and reads at most 32 in one however small they are.
+    """
+    listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": str(_BYTES_LIKE_OPENING_A_FILE),
+    }
+    return session_with(spark, settings)
+
 
 class ExportSync:
     """Keeps the latest record per key of the files, where the later file wins a tie, and where the export resumes.
@@ -58,7 +74,7 @@ class ExportSync:
                 self._first_seen.apply(self._sightings(valid_rows(checked)), progress)
                 self.records.apply(self._table.sequenced(checked), progress)
 
-        lines = scan_jsonl(self._spark, folder, streaming=True)
+        lines = scan_jsonl(for_many_files(self._spark), folder, streaming=True)
         catch_up(lines.selectExpr(name, "line_id", f"line_text AS {self._table.text}"), self.records, store=store)
         resuming = next_start_dates(files.join(landed, "file", "left_semi"), _ORDER)
         state = [self.records.folder.version, resuming.count()]
