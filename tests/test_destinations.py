@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, plans_written, rows_of
 from tests.test_changes import FEED, RULES, expected_history, expected_latest, random_feed, versions
 from tidemark.operators.changes import ChangeRules
 from tidemark.sinks.appends import AppendTable, DistinctTable
@@ -141,6 +141,18 @@ def test_repeats_are_recognised_in_any_later_batch(spark, tmp_path):
     assert rows_of(table.quarantine(), "delivery") == [(4,)]
 
 
+def test_repeats_within_a_batch_and_of_stored_rows_are_found_in_one_shuffle(spark, tmp_path):
+    table, layout = DistinctTable(spark, str(tmp_path), RULES), "key STRING, seq INT, delivery INT, tags ARRAY<STRING>"
+    table.apply(frame(spark, layout, [("a", 1, 1, ["x", None]), ("a", 1, 2, None)]))
+    tags = [["x", None], None, [None, "x"], [], []]
+    batch = [*(("a", 1, number, own) for number, own in enumerate(tags, 3)), *[(None, 1, 8, None)] * 2]
+    with plans_written() as plans:
+        table.apply(frame(spark, layout, batch))
+    assert rows_of(table.read(), "delivery", "tags") == [(1, ["x", None]), (2, None), (5, [None, "x"]), (7, [])]
+    assert rows_of(table.quarantine(), "delivery") == [(8,)]
+    assert plans.getvalue().count("- Exchange ") == 1 and "Join" not in plans.getvalue()
+
+
 def test_period_statistics_count_a_sample_once_and_set_late_ones_aside(spark, tmp_path):
     columns = SampleColumns(["series"], "id", "time", "received", "value")
     on_the_deadline, too_late = (1, "cpu", at(0), at(7), 1.0), (2, "cpu", at(1), at(7.01), 50.0)

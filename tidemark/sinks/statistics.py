@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidemark.functions.faults import FAULTS, IS_VALID, Fault
-from tidemark.functions.sql import quoted, tuple_of
+from tidemark.functions.sql import quoted
 from tidemark.functions.times import period_start, plus_seconds, utc_date
 from tidemark.operators.changes import ChangeRules
 from tidemark.operators.conform import add_faults, blanked, valid_rows
@@ -57,8 +57,8 @@ class PeriodStatisticsTable(DistinctTable):
     def read(self) -> DataFrame:
         return self.folder.read(ROWS)
 
-    def _identity(self, schema: T.StructType) -> str:
-        return tuple_of(self.rules.key_values(schema))
+    def _identity(self, schema: T.StructType) -> list[str]:
+        return []
 
     def _screen(self, batch: DataFrame) -> DataFrame:
         columns, late = self._columns, []
