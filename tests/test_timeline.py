@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from tests.brute_force.changes import components
 from tests.support import assert_same_rows, at, frame, rows_of
@@ -53,6 +54,17 @@ def test_split_windows_are_exact_and_no_part_is_large(spark, session_settings):
     assert max(row[-1] for row in result) < 100
 
 
+def test_rows_that_compress_well_are_not_merged_into_a_few_large_tasks(spark, session_settings, monkeypatch):
+    size = 2000 * spark.sparkContext.defaultParallelism
+    session_settings({HOT_KEY_ROWS_SETTING: "50", "spark.sql.shuffle.partitions": str(size // 500)})
+    monkeypatch.setattr("tidemark.operators.timeline._ROWS_PER_TASK", 400, raising=False)
+    rows = spark.range(0, size, 1, 2).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
+    walked = along_keys(rows, ["key"], ["id"], lambda some, line: line.previous(some, "before", "id"))
+    result = rows_of(walked, "id", "before", "spark_partition_id()")
+    assert [row[:2] for row in result] == [(n, n - 2 if n and n % 2 == 0 else None) for n in range(size)]
+    assert max(Counter(task for *_, task in result).values()) < 1500
+
+
 def test_as_of_join_with_a_hot_key(spark, session_settings):
     session_settings({HOT_KEY_ROWS_SETTING: "50"})
     rng, keys, times = random.Random(5), [1, 1, 1, 2, 3, None], [None, *range(60)]
