@@ -141,10 +141,10 @@ def stream_first_deliveries(spark: SparkSession, data_dir: str, workspace: str |
 def deleted_ticket_histories(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """What the stored history still holds of each ticket that was ever deleted, for an erasure request.
 
-    Only the key ranges of those tickets are read.
+    The whole history is brought up to date in one merge. Then only the key ranges of those tickets are read.
     """
     landing = Landing(spark, data_dir)
-    versions = sync_one(landing, TICKET_FEED, workspace, scd_type=ScdType.HISTORY)
+    versions = sync_one(landing, TICKET_FEED, workspace, scd_type=ScdType.HISTORY, merge_each_batch=False)
     return versions.read_keys(landing.read(DELETES)).selectExpr(*_VERSION)
 
 
