@@ -8,15 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import Stopped, at, frame, rows_of, stop_at_commit
+from tests.support import Stopped, at, frame, plans_written, rows_of, stop_at_commit
 from tidemark.jobs import tickets
-from tidemark.operators.changes import ChangeRules, history, split_by_keys
+from tidemark.operators.changes import ChangeRules, history, latest_changes, split_by_keys
 from tidemark.operators.joins import possible_matches
+from tidemark.operators.timeline import HOT_KEY_ROWS_SETTING
 from tidemark.sinks.changes import HistoryTable
+from tidemark.sinks.destination import RECEIVED, ROWS
 from tidemark.sources.landing import BATCH_BYTES_SETTING
 
 RULES = ChangeRules(["id"], "seq")
 FEED = "id BIGINT, seq INT, value STRING"
+FLAGGED = f"{FEED}, is_delete BOOLEAN"
 
 
 def test_a_backlog_is_written_as_versions_once_however_many_batches_and_runs_it_takes(spark, zone, session_settings):
@@ -61,6 +64,51 @@ def test_each_batch_shows_by_default_and_only_its_merge_is_sorted_into_folders(s
     assert len(sorted_writes) == 1
 
 
+def test_a_merge_walks_and_writes_each_change_once(spark, tmp_path):
+    table = HistoryTable(spark, str(tmp_path), RULES)
+    with plans_written() as plans:
+        table.apply(frame(spark, FEED, [(1, 1, "A"), (1, 2, "A"), (1, 3, "B"), (2, 1, "A")]))
+    assert (table.received().count(), table.read().count()) == (4, 3)
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("data/*/_set=*-0/*.parquet")) == 4
+    assert "rangepartitioning" not in plans.getvalue() and plans.getvalue().count("Exchange ") == 1
+
+
+@pytest.mark.parametrize("hot_key_rows", ["10", "50000"], ids=["hot", "ordinary"])
+def test_odd_changes_give_the_batch_history_and_are_all_kept(spark, tmp_path, session_settings, hot_key_rows):
+    long_spells = [(1, seq, str(seq // 70), seq in (100, 101)) for seq in range(200)]
+    odd = [(2, None, None, False), (2, 1, None, False), (2, 2, "", False), (3, None, None, True), (3, 1, "A", False)]
+    batches = [long_spells[::2] + odd, [], [(None, 1, "A", False)], long_spells[1::2] + odd]
+    everything = frame(spark, FLAGGED, sum(batches, []))
+    versions, changes = rows_of(history(everything, RULES)), rows_of(latest_changes(everything, RULES, ["seq"]))
+    session_settings({HOT_KEY_ROWS_SETTING: hot_key_rows})
+    table = HistoryTable(spark, str(tmp_path), RULES)
+    for batch in batches:
+        table.apply(frame(spark, FLAGGED, batch))
+    assert (rows_of(table.read()), rows_of(table.received()), table.quarantine().count()) == (versions, changes, 1)
+
+
+@pytest.mark.parametrize("removed", [3, 4], ids=["only a delete", "nothing"])
+def test_a_part_is_made_anew_with_the_deletes_of_its_other_keys(spark, tmp_path, monkeypatch, removed):
+    monkeypatch.setattr("tidemark.sinks.changes._CHEAP_REWRITE", 0)
+    table = HistoryTable(spark, str(tmp_path), RULES)
+    table.apply(frame(spark, FLAGGED, [(1, 1, "A", False), (2, 1, "A", False), (2, 2, None, True), (3, 1, None, True)]))
+    table.remove(spark.range(removed, removed + 1))
+    table.apply(frame(spark, FLAGGED, [(1, 5, "B", False)]))
+    assert rows_of(table.read(), "id", "valid_from", "valid_to") == [(1, 1, 5), (1, 5, None), (2, 1, 2)]
+
+
+def test_a_table_whose_versions_are_copies_of_its_changes_needs_no_refresh(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemark.sinks.changes._CHEAP_REWRITE", 0)
+    table = HistoryTable(spark, str(tmp_path), RULES)
+    changes = frame(spark, FLAGGED, [(1, 1, "A", False), (1, 3, "A", False)])
+    table.apply(changes.limit(0))
+    with table.folder.commit():
+        both = changes.unionByName(history(changes, RULES), allowMissingColumns=True)
+        table.folder.distribute(both, f"IF(is_current IS NULL, '{RECEIVED}', '{ROWS}')", "'0'")
+    table.apply(frame(spark, FLAGGED, [(1, 2, "B", False)]))
+    assert rows_of(table.read(), "valid_from", "valid_to", "value") == [(1, 2, "A"), (2, 3, "B"), (3, None, "A")]
+
+
 def test_versions_of_other_keys_are_dropped_before_the_shuffle_of_a_lookup(spark, tmp_path, session_settings, capsys):
     table = HistoryTable(spark, str(tmp_path), RULES)
     table.apply(spark.range(1000).selectExpr("id", "1 AS seq", "string(id) AS value"))
