@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import inspect
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import Stopped, all_jobs, assert_same_rows, at, rows_of, stop_at_commit
+from tests.support import Stopped, all_jobs, assert_same_rows, at, plans_written, rows_of, stop_at_commit
 from tests.test_sync import files_below
 from tidemark.jobs import across_services, code, collaborators, custom, tickets
 from tidemark.sinks.appends import SliceTable
@@ -120,6 +121,20 @@ def test_an_older_sync_that_lands_last_redoes_only_the_reports_from_it_on(spark,
         stored.merge_syncs(without_first_sync.union(without_first_sync), "sync_no")
 
 
+def test_a_sync_is_read_once_to_be_merged_and_counted_even_with_odd_rows(spark, zone):
+    names = "sync_no", "delivery_id", "ticket_id", "updated_at", "status"
+    first = [(1, 1, 7, None, None), (1, 1, 7, None, None), (1, 2, 8, at(5), "new"), (1, 3, 9, at(1), "new")]
+    without_a_key = [(2, 4, None, at(2), "new")]
+    last = [(3, 5, 7, None, ""), (3, 6, 8, at(6), "open"), (3, 7, 8, at(7), "new"), (3, 8, 9, at(2), "open")]
+    zone.land(tickets.CHANGES, [dict(zip(names, row, strict=True)) for row in first + without_a_key + last])
+    zone.land(tickets.DELETES, [{"sync_no": number, "ticket_id": 9, "updated_at": at(2)} for number in (3, 3, 4)])
+    with plans_written() as plans:
+        report = tickets.cdc_merge_by_sync(spark, zone.root, zone.workspace)
+    assert rows_of(report) == [(1, 3, 0, 0, 3), (2, 0, 0, 0, 3), (3, 0, 1, 1, 2), (4, 0, 0, 0, 2)]
+    scans_of_a_sync = re.findall(r"FileScan .* DataFilters: [^]]*\(sync_no#\d+ = 3\)", plans.getvalue())
+    assert len(scans_of_a_sync) == len([tickets.CHANGES, tickets.DELETES])
+
+
 def test_a_backfill_fetches_only_the_days_that_are_new_or_have_grown(spark, zone):
     def land(*days):
         zone.land(custom.RECORDS.landed, [(next(ids), at(1440 * day), None) for day in days])

Count what a sync changed from its stored winners

Symptom: cdc_merge_by_sync scanned both landed feeds four times for every sync, three of them only to report what the sync changed.
Evidence: on the small input it read 3.24M rows in 63 scans; on the tenfold one the reports took 10.5M of 16.8M rows read.
Fix: the report is made after the merge, in the same commit, from the one winning row per key that the merge has already written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1187 -> 840 s, shuffle 3.74 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.32 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4531 -> 2878 s, shuffle 33.91 -> 32.63 GB, spill 0.17 -> 0.00 GB, read 19.10 -> 14.25 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 1107 -> 1040 MB; with hot keys, at 1 GB of input CPU 1143 -> 818 s, shuffle 3.44 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.25 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.faults import FAULTS, IS_REJECTED, IS_VALID, RAW
-from tidemark.functions.sql import field_path, literal, one_of, tuple_of
+from tidemark.functions.sql import field_path, literal, one_of, quoted, tuple_of
 from tidemark.operators.changes import (
     IS_CURRENT,
     KEY,
@@ -269,6 +269,10 @@ class HistoryTable(LatestTable):
 class AuditedLatestTable(LatestTable):
     """A `LatestTable` that is merged sync by sync, and records in the same commit what each sync changed."""
 
+    def __init__(self, spark: SparkSession, path: str, rules: ChangeRules, **options):
+        super().__init__(spark, path, rules, **options)
+        self._last_merged: tuple[DataFrame, DataFrame] | None = None
+
     def merge_syncs(self, changes: DataFrame, sync: str, sizes: Mapping[int, int] | None = None) -> None:
         """Merge those syncs of all landed ``changes`` that are new or have grown, in rising order of ``sync``.
 
@@ -285,16 +289,23 @@ class AuditedLatestTable(LatestTable):
         for number, size in pending.items():
             batch = changes.where(f"{field_path(sync)} = {number}")
             with self.folder.commit():
-                self.folder.append(_MERGES, self._counts(batch, number), partition="sync")
                 self.apply(batch, sync_progress({number: size}))
+                self.folder.append(_MERGES, self._counts(batch.columns, number), partition="sync")
 
     def merges(self) -> DataFrame:
         """Per ``sync``: the keys ``inserted``, ``updated`` and ``deleted``, and the ``live_rows`` after it."""
         return self.folder.read(_MERGES).selectExpr("*", "sum(inserted - deleted) OVER (ORDER BY sync) AS live_rows")
 
-    def _counts(self, batch: DataFrame, number: int) -> DataFrame:
-        keyed = batch.where(self.rules.has_key)
-        counts = merge_counts(self.received(partitions=self.ranges_of(keyed)), keyed, self.rules)
+    def _merge(self, first_new: int) -> None:
+        """Remembers both sides of the merge. They stay readable, since replaced parts are never removed."""
+        winners = self.received(slice(first_new, None))
+        self._last_merged = self.received(slice(first_new), self.ranges_of(winners)), winners
+        super()._merge(first_new)
+
+    def _counts(self, columns: Sequence[str], number: int) -> DataFrame:
+        """What the last batch changed in the columns it had. Only its winners are read, which are one row per key."""
+        stored, winners = self._last_merged
+        counts = merge_counts(stored, winners.selectExpr(*map(quoted, columns)), self.rules)
         return counts.selectExpr(f"{number}L AS sync", "*")
 
     def _restart(self, earlier: DataFrame, settled: Mapping[int, int], pending: Mapping[int, int]) -> None:
@@ -304,4 +315,4 @@ class AuditedLatestTable(LatestTable):
             self.folder.drop(_MERGES, partitions=set(map(str, pending)))
             self.folder.notes["progress"] = {}
             self.apply(earlier, sync_progress(settled))
-            self.folder.declare(_MERGES, self._counts(earlier, 0).schema)
+            self.folder.declare(_MERGES, self._counts(earlier.columns, 0).schema)
