@@ -10,6 +10,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of
 from tidemark import LineTable, Mode, ScdType, TableEntry, TypedFeed, sync_spec, sync_tables
@@ -353,6 +354,25 @@ def test_export_files_are_read_once_and_the_export_resumes_at_its_first_gap(spar
     assert rows_of(export.records.quarantine(), "_origin.file", "_faults[0].reason") == [("a+b.jsonl", "not_json")]
 
 
+def test_the_descriptions_of_export_files_are_computed_once_even_with_odd_ones(spark, tmp_path):
+    def counted(name):
+        computed.add(1)
+        return name
+
+    folder, day, computed = tmp_path / "export", date(2025, 3, 1), spark.sparkContext.accumulator(0)
+    folder.mkdir()
+    events = [json.dumps({"properties": {"$insert_id": key}}) for key in ("x", "x", None)]
+    (folder / "full").write_text("\n".join([*events, ""]))
+    (folder / "empty").touch()
+    layout = "file STRING, chunk_id BIGINT, from_date DATE, to_date DATE, fetched_at TIMESTAMP"
+    names = ["full", "empty", "not landed", None, "full"]
+    files = frame(spark, layout, [(name, number, day, day, at(number)) for number, name in enumerate(names)])
+    files = files.withColumn("file", F.udf(counted)("file"))
+    report = sync_event_files(spark, str(folder), files, str(tmp_path / "workspace"))
+    assert rows_of(report) == [(*counts, date(2025, 3, 2)) for counts in [(0, 1, 0), (1, 0, 0), (4, 0, 1)]]
+    assert computed.value == len(names)
+
+
 def test_many_small_export_files_share_tasks(spark, tmp_path, session_settings, monkeypatch):
     def counting(table, lines):
         tasks.append(lines.rdd.getNumPartitions())

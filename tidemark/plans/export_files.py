@@ -23,6 +23,7 @@ from tidemark.sources.table import ORIGIN
 from tidemark.streaming.feed import catch_up
 
 _ORDER = ("fetched_at", "chunk_id")
+_IS_LANDED = "_is_landed"
 
 _LISTING_TASKS_PER_CORE = 4
 _BYTES_LIKE_OPENING_A_FILE = 64 << 10
@@ -64,24 +65,29 @@ class ExportSync:
         system = Files(self._spark, folder)
         # Listed first: whatever is there now will have been read when the stream has caught up.
         landed = self._spark.createDataFrame(pa.table({"file": pa.array(system.names(folder), pa.string())}))
+        marked = files.join(landed.withColumn(_IS_LANDED, F.lit(True)), "file", "left")
+        known = marked.repartition(self._spark.sparkContext.defaultParallelism)
+        all_files, landed_files = known.drop(_IS_LANDED), known.where(_IS_LANDED).drop(_IS_LANDED)
         depth = len([part for part in system.qualified(folder).split("/") if part])
         name = f"url_decode(replace(split(chunk_id, '/+')[{depth}], '+', '%2B')) AS file"
         described = F.expr("coalesce(chunk_id, raise_error('no dates and fetch time were given for ' || file))")
 
         def store(lines: DataFrame, progress: Mapping[str, int]) -> None:
-            checked = self._table.check(lines.join(files, "file", "left").withColumn("chunk_id", described))
+            checked = self._table.check(lines.join(all_files, "file", "left").withColumn("chunk_id", described))
             with cached(checked):
                 self._first_seen.apply(self._sightings(valid_rows(checked)), progress)
                 self.records.apply(self._table.sequenced(checked), progress)
 
         lines = scan_jsonl(for_many_files(self._spark), folder, streaming=True)
-        catch_up(lines.selectExpr(name, "line_id", f"line_text AS {self._table.text}"), self.records, store=store)
-        resuming = next_start_dates(files.join(landed, "file", "left_semi"), _ORDER)
-        state = [self.records.folder.version, resuming.count()]
-        if self._progress.notes.get("state") != state:
-            with self._progress.commit():
-                self._progress.replace(ROWS, resuming)
-                self._progress.notes["state"] = state
+        # The descriptions are one row per file, but may be costly to make, and every batch and the dates need them.
+        with cached(known):
+            landed_count = landed_files.count()
+            catch_up(lines.selectExpr(name, "line_id", f"line_text AS {self._table.text}"), self.records, store=store)
+            state = [self.records.folder.version, landed_count]
+            if self._progress.notes.get("state") != state:
+                with self._progress.commit():
+                    self._progress.replace(ROWS, next_start_dates(landed_files, _ORDER))
+                    self._progress.notes["state"] = state
 
     def report(self) -> DataFrame:
         """Per file read: the keys that it was first to have, the stored rows from it, and the next start date."""
